@@ -1,0 +1,27 @@
+"""The shuffle that replaces a broadcast when every row needs all of a model that is too large to broadcast."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trimeter.settings import SHUFFLE_PARTITIONS
+
+TILES_PER_PARTITION = 4
+
+
+def join_in_tiles(rows: DataFrame, model: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with every row of ``model`` that has the same ``keys``, which may be none.
+
+    Both sides are hashed into strips and each pair of strips meets in one tile, so no task holds more than a
+    strip of either side, however large a single key is.
+    """
+    n_strips = math.isqrt(TILES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession))
+    every_strip = F.explode(F.sequence(F.lit(0), F.lit(n_strips - 1)))
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.withColumn(own, F.pmod(F.hash(*side.columns), n_strips)).withColumn(other, every_strip)
+
+    left, right = in_tiles(rows, "_row_strip", "_model_strip"), in_tiles(model, "_model_strip", "_row_strip")
+    return left.join(right.hint("merge"), [*keys, "_row_strip", "_model_strip"], how).drop("_row_strip", "_model_strip")
