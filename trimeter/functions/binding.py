@@ -15,6 +15,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """``value`` as a column of a ``select`` that later filters will not compute again.
+
+    The optimizer copies a column's expression into every filter that uses it, but not past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def fields_of(record: Column) -> Column:
-    """Expand a struct into columns in such a way that later filters do not compute it again."""
+    """Like ``once``, for a struct that is to be expanded into columns."""
     return F.inline(F.array(record))

@@ -15,7 +15,7 @@ NOISE = 1e-9
 RANKING_DECIMALS = 6
 
 # Quantile sketches are off by at most one part in this many of a group's rows.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 400
 
 
 def is_finite(value: Column | str) -> Column:

@@ -23,8 +23,9 @@ def whitespace_words(text: Column) -> Column:
 
 def lines(content: Column) -> Column:
     """The lines of a file's content. LF, CR and CRLF end a line; a final one starts no new line."""
-    without_last_end = F.regexp_replace(content, r"(?:\r\n|\r|\n)\z", "")
-    return F.when(content != "", F.split(without_last_end, r"\r\n|\r|\n")).otherwise(F.array())
+    with_line_feeds = F.replace(F.replace(content, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    pieces = F.split(F.coalesce(with_line_feeds, F.lit("")), "\n")
+    return let(pieces, lambda each: F.slice(each, 1, F.size(each) - (F.element_at(each, -1) == "").cast("int")))
 
 
 def comma_fields(line: Column) -> Column:

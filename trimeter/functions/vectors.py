@@ -5,12 +5,19 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this dimension it pays to spell a computation out for each coordinate, which Spark then compiles.
+MAX_UNROLLED_DIMENSION = 4
+
+
+def all_finite(values: Column | str) -> Column:
+    """True if the array has entries and none is null, NaN or infinite; never null."""
+    # NaN sorts above infinity, and array_contains yields null when it meets a null entry but no match.
+    return F.coalesce((F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf), F.lit(False))
+
 
 def is_usable_vector(vector: Column | str, dimension: int) -> Column:
     """True if the vector has exactly ``dimension`` entries, all finite; never null."""
-    # NaN sorts above infinity, and array_contains yields null when it meets a null entry but no match.
-    finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf)
-    return F.coalesce((F.size(vector) == dimension) & finite, F.lit(False))
+    return (F.size(vector) == dimension) & all_finite(vector)
 
 
 def squared_distance(left: Column | str, right: Column | str) -> Column:

@@ -19,7 +19,8 @@ class CurrentLabels(MaintainedTable):
 
     def _update(self, rows: DataFrame, load: str) -> None:
         labels = rows.where(F.col("cluster_id").isNotNull()).select("run_id", "point_id", "cluster_id", "labelled_at")
-        self.result.merge(labels.withColumns({"first_labelled_at": F.col("labelled_at"), "relabelled": F.lit(False)}), load)
+        history = {"first_labelled_at": F.col("labelled_at"), "relabelled": F.lit(False)}
+        self.result.merge(labels.withColumns(history), load)
 
     @staticmethod
     def _standing(rows: DataFrame) -> DataFrame:

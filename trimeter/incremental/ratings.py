@@ -21,7 +21,8 @@ class CurrentRatings(MaintainedTable):
         self.result = MergedTable(spark, folder, self._winners)
 
     def _update(self, rows: DataFrame, load: str) -> None:
-        self.result.merge(usable_ratings(rows).select("user_id", "product_id", "rating", "rated_at", "arrived_at"), load)
+        ratings = usable_ratings(rows).select("user_id", "product_id", "rating", "rated_at", "arrived_at")
+        self.result.merge(ratings, load)
 
     @staticmethod
     def _winners(rows: DataFrame) -> DataFrame:

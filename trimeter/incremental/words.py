@@ -20,12 +20,9 @@ class WordCounts(MaintainedTable):
         self.result = MergedTable(spark, folder, self._add_up)
 
     def _update(self, rows: DataFrame, load: str) -> None:
-        month = F.col("month")
-        tallies = document_tallies(widen(rows.select("text", utc_month("arrived_at").alias("month"))), month)
-        self.result.merge(
-            tallies.select("word", "n", F.lit(1).alias("n_documents"), month.alias("first_load"), month.alias("last_load")),
-            load,
-        )
+        month = utc_month("arrived_at")
+        facts = {"n_documents": F.lit(1), "first_load": month, "last_load": month}
+        self.result.merge(document_tallies(widen(rows, "doc_id").withColumns(facts), *facts), load)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

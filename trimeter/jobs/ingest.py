@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trimeter.arguments import require_path
-from trimeter.plans.partitions import widen
 from trimeter.sinks.tables import save_table
 from trimeter.sources.documents import read_file_lines
 from trimeter.sources.lines import read_lines, rejected_lines
@@ -19,17 +18,17 @@ def quarantine(parsed: DataFrame, output: str) -> DataFrame:
 
 def check_ratings(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Validate rating lines without loading them; returns the quarantined ones."""
-    return quarantine(parse_rating_lines(widen(read_lines(spark, path))), output)
+    return quarantine(parse_rating_lines(read_lines(spark, path)), output)
 
 
 def check_clustering(spark: SparkSession, path: str, k: int, output: str, dimension: int | None = None) -> DataFrame:
     """Validate clustering lines without loading them; returns the quarantined ones."""
-    return quarantine(parse_point_lines(widen(read_lines(spark, path)), k, dimension), output)
+    return quarantine(parse_point_lines(read_lines(spark, path), k, dimension), output)
 
 
 def load_ratings(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:
     """Write the table ``ratings`` in ``output``. Bad lines are quarantined, or fail the job if ``strict``."""
-    parsed = parse_rating_lines(widen(read_lines(spark, path)), strict)
+    parsed = parse_rating_lines(read_lines(spark, path), strict)
     quarantine(parsed, output)
     return save_table(accepted_ratings(parsed), f"{output}/ratings")
 
@@ -38,7 +37,7 @@ def load_clustering(
     spark: SparkSession, path: str, k: int, output: str, dimension: int | None = None, strict: bool = False
 ) -> DataFrame:
     """Write the table ``points`` in ``output``. Bad lines are quarantined, or fail the job if ``strict``."""
-    parsed = parse_point_lines(widen(read_lines(spark, path)), k, dimension, strict)
+    parsed = parse_point_lines(read_lines(spark, path), k, dimension, strict)
     quarantine(parsed, output)
     return save_table(accepted_points(parsed), f"{output}/points")
 

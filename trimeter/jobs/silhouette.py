@@ -12,7 +12,6 @@ from trimeter.operators.clustering.runs import points_of_runs
 from trimeter.operators.clustering.sampling import DEFAULT_SEED
 from trimeter.operators.clustering.silhouette import silhouette_report
 from trimeter.operators.clustering.studies import silhouette_experiment_table
-from trimeter.plans.partitions import widen
 from trimeter.plans.scratch import checkpoint
 from trimeter.sinks.tables import save_table
 from trimeter.sources.lines import read_lines
@@ -44,11 +43,11 @@ def run_silhouette_job(
     """
     require_path(path=path, output=output)
     require_positive(k=k, t=t)
-    parsed = checkpoint(parse_point_lines(widen(read_lines(spark, path)), k, dimension, strict))
+    parsed = checkpoint(parse_point_lines(read_lines(spark, path), k, dimension, strict))
     n_rejected = quarantine(parsed, output).count()
-    timed = spark.createDataFrame(silhouette_report(accepted_points(parsed), t, seed, timed=True).toArrow())
-    result = timed.select(
-        "n_points", F.lit(n_rejected).cast("long").alias("n_rejected"), "n_sampled", "approx_silh_full", "exact_silh_sample"
+    timed = silhouette_report(accepted_points(parsed), t, seed, timed=True)
+    result = timed.withColumn("n_rejected", F.lit(n_rejected).cast("long")).select(
+        "n_points", "n_rejected", "n_sampled", "approx_silh_full", "exact_silh_sample"
     )
     return publish(result, fill_in(REPORT, timed.first().asDict()), output)
 

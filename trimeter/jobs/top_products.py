@@ -6,7 +6,6 @@ from trimeter.arguments import require_path, require_positive
 from trimeter.jobs.ingest import quarantine
 from trimeter.jobs.outcome import Outcome, publish
 from trimeter.operators.ratings.ranking import top_products_report
-from trimeter.plans.partitions import widen
 from trimeter.plans.scratch import checkpoint
 from trimeter.sources.lines import read_lines
 from trimeter.sources.ratings import accepted_ratings, parse_rating_lines
@@ -25,7 +24,7 @@ def run_top_products_job(
     """
     require_path(path=path, output=output)
     require_positive(partitions=partitions, top_t=top_t)
-    parsed = checkpoint(parse_rating_lines(widen(read_lines(spark, path), partitions), strict))
+    parsed = checkpoint(parse_rating_lines(read_lines(spark, path, partitions), strict))
     quarantine(parsed, output)
     top = top_products_report(accepted_ratings(parsed), top_t).toArrow().sort_by("rank")
     heading = [line.format(partitions=partitions, top_t=top_t, path=path) for line in HEADING]

@@ -19,17 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from trimeter.functions.vectors import squared_distance
+from trimeter.functions.vectors import MAX_UNROLLED_DIMENSION, squared_distance
 from trimeter.operators.clustering import kernels
-from trimeter.operators.clustering.kernels import as_matrix, compare_with_centres, rows_by_group
 from trimeter.operators.clustering.points import cluster_members, dimension_of
 from trimeter.plans.summaries import Summary
 from trimeter.plans.tiles import join_in_tiles
 
 cloudpickle.register_pickle_by_value(kernels)
 
-# Up to this dimension each coordinate gets aggregates of its own; beyond it, a row of its own.
-MAX_UNROLLED_DIMENSION = 4
+# Centres up to this size can be written into a query as a constant.
+MAX_LITERAL_BYTES = 256 * 1024
 
 
 def moment_aggregates(dimension: int) -> list[Column]:
@@ -85,7 +84,8 @@ class Centres(Summary):
     def of_members(cls, points: DataFrame, by: Sequence[str] = ()) -> "Centres":
         """The distance to a cluster is the mean squared distance to all its members."""
         members = cluster_members(points, by)
-        return cls(cluster_moments(members, by), dimension_of(members), F.lit(1.0), F.col("sse") / F.col("n_points"), by)
+        variance = F.col("sse") / F.col("n_points")
+        return cls(cluster_moments(members, by), dimension_of(members), F.lit(1.0), variance, by)
 
     @classmethod
     def of_sample(cls, sample: DataFrame, sizes: DataFrame, t: Column | int, by: Sequence[str] = ()) -> "Centres":
@@ -124,14 +124,14 @@ class Centres(Summary):
         wanted = {"cluster_id": "rival_id", **{name: name for name in carry}}
         if self.local is None:
             return self._compare_by_join(points, label, wanted)
-        centres, dimension = self.local, self.dimension
-        groups = rows_by_group([centres[key] for key in self.by], centres.num_rows)
+        arrays, details = kernels.CentreArrays(self.local, self.dimension, self.by), self.local.select(list(wanted))
+        detail_types = ", ".join(f"{new} {self._types[old]}" for old, new in wanted.items())
 
-        @F.arrow_udf(", ".join(["a double", "b double", *(f"{new} {self._types[old]}" for old, new in wanted.items())]))
+        @F.arrow_udf(f"a double, b double, {detail_types}")
         def distances(features: pa.Array, labels: pa.Array, *keys: pa.Array) -> pa.Array:
-            a, b, rivals = compare_with_centres(centres, groups, as_matrix(features, dimension), labels, keys)
-            details = [centres[name].combine_chunks().take(rivals) for name in wanted]
-            return pa.StructArray.from_arrays([a, b, *details], ["a", "b", *wanted.values()])
+            a, b, rivals = arrays.compare(features, labels, keys)
+            of_rivals = [column.combine_chunks().take(rivals) for column in details.columns]
+            return pa.StructArray.from_arrays([a, b, *of_rivals], ["a", "b", *wanted.values()])
 
         # The flag stops the optimizer from running the function a second time inside a pushed-down filter.
         found = distances.asNondeterministic()("features", label, *self.by)
@@ -145,7 +145,7 @@ class Centres(Summary):
     def beside_each(self, points: DataFrame, how: str = "inner") -> DataFrame:
         """One row per point and cluster, with the cluster's row as the struct ``target``."""
         targets = self.table.select(*self.by, F.struct(*self.table.drop(*self.by).columns).alias("target"))
-        if self.local is None or self.by:
+        if self.local is None or self.local.nbytes > MAX_LITERAL_BYTES or self.by:
             return join_in_tiles(points, targets, self.by, how)
         listed = F.from_json(F.lit(json.dumps(self.local.to_pylist())), ArrayType(targets.schema["target"].dataType))
         return points.withColumn("target", F.explode(listed))

@@ -39,14 +39,16 @@ def _importance_sample(members: DataFrame, t: int, seed: int) -> DataFrame:
     remoteness = F.coalesce(F.try_divide(squared_distance("features", "centroid"), "sse"), uniform)
     probability = F.when(F.col("n_points") <= t, 1.0).otherwise(F.least(t * (uniform + remoteness) / 2, F.lit(1.0)))
     drawn = Centres.of_members(members).attach(members).where(uniform_draw(F.col("point_id"), seed) < probability)
-    return drawn.select(F.col("cluster_id").alias("target"), F.col("features").alias("vector"), (1 / probability).alias("weight"))
+    return drawn.select(
+        F.col("cluster_id").alias("target"), F.col("features").alias("vector"), (1 / probability).alias("weight")
+    )
 
 
 def _compare_in_place(members: DataFrame, sample: pa.Table) -> DataFrame:
     dimension = dimension_of(members)
     vectors, weights = as_matrix(sample["vector"], dimension), np.asarray(sample["weight"])
     samples = {
-        label: (vectors[rows], weights[rows] / weights[rows].sum())
+        label: (vectors[:, rows], weights[rows] / weights[rows].sum())
         for (label,), rows in rows_by_group([sample["target"]], sample.num_rows).items()
     }
 

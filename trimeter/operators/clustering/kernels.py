@@ -2,6 +2,7 @@
 
 Spark interprets array lambdas one element at a time, which for 40 clusters in 24 dimensions is some twenty
 times slower than this. The module imports only NumPy and Arrow and travels to the executors by value.
+Matrices have one column per vector.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ BLOCK_CELLS = 1 << 16
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     if vectors.null_count or pc.any(pc.not_equal(pc.list_value_length(vectors), dimension)).as_py():
         raise ValueError(f"every vector must have {dimension} entries")
-    return np.asarray(pc.list_flatten(vectors)).reshape(-1, dimension)
+    return np.asarray(pc.list_flatten(vectors)).reshape(-1, dimension).T.copy()
 
 
 def rows_by_group(keys: Sequence[pa.Array], n_rows: int) -> dict[tuple, np.ndarray]:
@@ -31,31 +32,69 @@ def rows_by_group(keys: Sequence[pa.Array], n_rows: int) -> dict[tuple, np.ndarr
     return {key: rows.values.to_numpy() for key, rows in zip(values, groups["row_list"])}
 
 
-def compare_with_centres(
-    centres: pa.Table, groups: dict[tuple, np.ndarray], points: np.ndarray, labels: pa.Array, keys: Sequence[pa.Array]
-) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """For each point, its own centre's distance, the least distance of another, and that one's row number."""
-    a, b = np.full((2, len(points)), np.nan)
-    rivals = np.full(len(points), -1)
-    for key, rows in rows_by_group(keys, len(points)).items():
-        if key in groups:
-            group = centres.take(groups[key])
-            own = np.asarray(pc.index_in(labels.take(rows), group["cluster_id"].combine_chunks()).fill_null(-1))
-            terms = as_matrix(group["centroid"], points.shape[1]), np.asarray(group["weight"]), np.asarray(group["offset"])
-            a[rows], b[rows], nearest = _own_and_nearest(points[rows], own, *terms)
-            rivals[rows] = np.append(groups[key], -1)[nearest]
-    alone = rivals < 0
-    return pa.array(a, mask=np.isnan(a)), pa.array(b, mask=alone), pa.array(rivals, mask=alone)
+class CentreArrays:
+    """A table of centres, sorted by label within each value of the ``by`` columns."""
+
+    def __init__(self, centres: pa.Table, dimension: int, by: Sequence[str]):
+        self.groups = rows_by_group([centres[key] for key in by], centres.num_rows)
+        self.labels = pc.unique(centres["cluster_id"]).sort()
+        self.codes = self._encode(centres["cluster_id"])
+        self.centroids = as_matrix(centres["centroid"], dimension)
+        self.weights, self.offsets = np.asarray(centres["weight"]), np.asarray(centres["offset"])
+
+    def compare(self, features: pa.Array, labels: pa.Array, keys: Sequence[pa.Array]) -> tuple[pa.Array, ...]:
+        """For each point, its own centre's distance, the least distance of another, and that one's row number."""
+        points, codes = as_matrix(features, len(self.centroids)), self._encode(labels)
+        own, rivals = np.full((2, len(codes)), -1)
+        a, b = np.zeros((2, len(codes)))
+        for key, rows in rows_by_group(keys, len(codes)).items():
+            if (centres := self.groups.get(key)) is not None:
+                members, wanted = points.take(rows, axis=1), codes[rows]
+                match = centres.take(np.searchsorted(self.codes[centres], wanted), mode="clip")
+                own[rows] = home = np.where(self.codes[match] == wanted, match, -1)
+                a[rows] = self._distances(members, match)
+                b[rows], rivals[rows] = self._nearest_other(members, home, centres)
+        return pa.array(a, mask=own < 0), pa.array(b, mask=rivals < 0), pa.array(rivals, mask=rivals < 0)
+
+    def _nearest_other(self, points: np.ndarray, own: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The expanded square |x|^2 - 2x.c + |c|^2 is one matrix product but loses digits.
+
+        It only draws up a shortlist of the centres within its error of the least; those are then measured exactly.
+        """
+        centroids, weights, none = self.centroids[:, centres], self.weights[centres], len(self.codes)
+        origin = centroids[:, [weights.argmax()]]
+        left, right = _centre_factor(centroids - origin) * weights[:, None], _point_factor(points - origin)
+        left[:, -1] += self.offsets[centres]
+        slack = 8 * len(right) * np.finfo(float).eps * (right[-2] * weights.max() + left[:, -1].max())
+        least, nearest = np.full(len(own), np.inf), np.full(len(own), none)
+        for block in _blocks(len(own), len(centres)):
+            rough, is_own = left @ right[:, block], centres[:, None] == own[block]
+            np.putmask(rough, is_own, np.inf)
+            cells = np.flatnonzero(~(is_own | (rough > rough.min(axis=0) + slack[block])))
+            index = cells // rough.shape[1]
+            rows, candidates = cells - index * rough.shape[1] + block.start, centres[index]
+            distances = self._distances(points.take(rows, axis=1), candidates)
+            np.minimum.at(least, rows, distances)
+            np.minimum.at(nearest, rows, np.where(distances == least[rows], candidates, none))
+        return least, np.where(nearest == none, -1, nearest)
+
+    def _distances(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        gaps = self.centroids.take(centres, axis=1)
+        gaps -= points
+        return self.weights[centres] * np.square(gaps, out=gaps).sum(axis=0) + self.offsets[centres]
+
+    def _encode(self, labels: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return np.asarray(pc.index_in(labels, self.labels).fill_null(-1))
 
 
 def compare_with_samples(samples: dict, points: np.ndarray, labels: pa.Array) -> pa.StructArray:
     """``a`` and ``b`` under plain Euclidean distance; ``samples`` maps a label to its (vectors, weights)."""
-    a, b = np.full(len(points), np.nan), np.full(len(points), np.inf)
+    a, b = np.full(len(labels), np.nan), np.full(len(labels), np.inf)
     for label, (vectors, weights) in samples.items():
-        left, right = _centre_factor(vectors - vectors[0]), _point_factor(points - vectors[0])
-        mean = np.empty(len(points))
-        for block in _blocks(len(points), len(vectors)):
-            distances = left @ right[block].T
+        left, right = _centre_factor(vectors - vectors[:, :1]), _point_factor(points - vectors[:, :1])
+        mean = np.empty(len(labels))
+        for block in _blocks(len(labels), len(weights)):
+            distances = left @ right[:, block]
             mean[block] = weights @ np.sqrt(np.abs(distances, out=distances), out=distances)
         is_own = np.asarray(pc.equal(labels, label))
         a[is_own] = mean[is_own]
@@ -63,45 +102,13 @@ def compare_with_samples(samples: dict, points: np.ndarray, labels: pa.Array) ->
     return pa.StructArray.from_arrays([pa.array(a, mask=np.isnan(a)), pa.array(b, mask=np.isinf(b))], ["a", "b"])
 
 
-def _own_and_nearest(
-    points: np.ndarray, own: np.ndarray, centroids: np.ndarray, weights: np.ndarray, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Own distance, least other distance, and that centre's index (the lowest; ``len(centroids)`` if none).
-
-    The expanded square |x|^2 - 2x.c + |c|^2 is one matrix product but loses digits. It only draws up a
-    shortlist of the centres within its error of the least; those are then measured by their differences.
-    """
-
-    def exact(rows: np.ndarray | slice, indexes: np.ndarray) -> np.ndarray:
-        gaps = points[rows] - centroids[indexes]
-        return weights[indexes] * np.square(gaps, out=gaps).sum(axis=1) + offsets[indexes]
-
-    origin = centroids[np.argmax(weights)]
-    left, right = _centre_factor(centroids - origin) * weights[:, None], _point_factor(points - origin)
-    left[:, -1] += offsets
-    slack = 8 * right.shape[1] * np.finfo(float).eps * (right[:, -2] * weights.max() + left[:, -1].max())
-    least, nearest = np.full(len(points), np.inf), np.full(len(points), len(centroids))
-    for block in _blocks(len(points), len(centroids)):
-        rough = left @ right[block].T
-        members = np.flatnonzero(own[block] >= 0)
-        rough[own[block][members], members] = np.inf
-        indexes, rows = np.divmod(np.flatnonzero(~(rough > rough.min(axis=0) + slack[block])), rough.shape[1])
-        is_other = indexes != own[block][rows]
-        indexes, rows = indexes[is_other], rows[is_other] + block.start
-        distances = exact(rows, indexes)
-        np.minimum.at(least, rows, distances)
-        wins = distances == least[rows]
-        np.minimum.at(nearest, rows[wins], indexes[wins])
-    return np.where(own >= 0, exact(slice(None), own), np.nan), least, nearest
-
-
 def _centre_factor(vectors: np.ndarray) -> np.ndarray:
-    return np.column_stack([-2 * vectors, np.ones(len(vectors)), np.einsum("ij,ij->i", vectors, vectors)])
+    return np.column_stack([-2 * vectors.T, np.ones(vectors.shape[1]), np.einsum("ij,ij->j", vectors, vectors)])
 
 
 def _point_factor(vectors: np.ndarray) -> np.ndarray:
-    """Its product with a ``_centre_factor`` holds the squared distances."""
-    return np.column_stack([vectors, np.einsum("ij,ij->i", vectors, vectors), np.ones(len(vectors))])
+    """A ``_centre_factor`` times this holds the squared distances, with one row per centre."""
+    return np.vstack([vectors, np.einsum("ij,ij->j", vectors, vectors), np.ones(vectors.shape[1])])
 
 
 def _blocks(n_points: int, n_centres: int) -> list[slice]:

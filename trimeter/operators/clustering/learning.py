@@ -9,7 +9,6 @@ thus takes as many passes over the points as trying one.
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +21,17 @@ from trimeter.operators.clustering.points import as_features, checked_points, di
 from trimeter.operators.clustering.refine import move_centres
 from trimeter.operators.clustering.sampling import DEFAULT_SEED, count_members, with_each
 from trimeter.operators.clustering.silhouette import exact_silhouette
+from trimeter.plans.ranking import number_rows
 from trimeter.plans.scratch import checkpoint
+from trimeter.plans.skew import join_summary
 
 SEEDING_PASSES = 3
 SEEDS_PER_CLUSTER_AND_PASS = 2
 
+STARTS = pa.schema(
+    {"k": pa.int32(), "cluster_id": pa.int32(), "n_points": pa.int64(), "centroid": pa.list_(pa.float64())}
+)
+
 
 class ClusterCountChoice(NamedTuple):
     points: DataFrame
@@ -42,10 +47,10 @@ def learn_clustering(points: DataFrame, k: int, seed: int = DEFAULT_SEED, iterat
     trials = with_each(vectors, "k", [k])
     labelled = move_centres(trials, _starting_centres(vectors, [k], seed), iterations).assign(trials)
     # At most k rows. A centre may end up without points, and would leave a gap in the labels.
-    renumbered = count_members(labelled).table.withColumn("label", F.row_number().over(Window.orderBy("cluster_id")) - 1)
-    return labelled.join(F.broadcast(renumbered), "cluster_id").select(
-        "point_id", "features", F.col("label").alias("cluster_id")
-    )
+    label = F.row_number().over(Window.orderBy("cluster_id")) - 1
+    new_labels = count_members(labelled).table.withColumn("label", label)
+    relabelled = join_summary(labelled, new_labels, ["cluster_id"], "cluster_size")
+    return relabelled.select("point_id", "features", F.col("label").alias("cluster_id"))
 
 
 def choose_cluster_count(
@@ -65,20 +70,31 @@ def choose_cluster_count(
 
 
 def _starting_centres(vectors: DataFrame, k_values: Sequence[int], seed: int) -> Centres:
-    spark = vectors.sparkSession
-    seeds_per_pass = min(SEEDS_PER_CLUSTER_AND_PASS * max(k_values), most_mergeable(spark) // SEEDING_PASSES)
-    if seeds_per_pass * SEEDING_PASSES < max(k_values):
-        raise ValueError(f"k must be at most {seeds_per_pass * SEEDING_PASSES}, got {max(k_values)}")
-    fine = Hierarchy(_scattered_seeds(vectors, seeds_per_pass, seed).assign(vectors))
-    starts = []
+    spark, largest = vectors.sparkSession, max(k_values)
+    per_pass = min(SEEDS_PER_CLUSTER_AND_PASS * largest, most_mergeable(spark) // SEEDING_PASSES)
+    fine = None
+    if per_pass * SEEDING_PASSES >= largest:
+        fine = Hierarchy.if_small(_scattered_seeds(vectors, per_pass, seed).assign(vectors))
+    starts = _random_starts(vectors, k_values, seed) if fine is None else spark.createDataFrame(_merged(fine, k_values))
+    return Centres.at_centroids(starts, dimension_of(vectors), ["k"])
+
+
+def _merged(fine: Hierarchy, k_values: Sequence[int]) -> pa.Table:
+    """For each k, the centroids that are left when the fine clusters have been merged down to it."""
+    rows = []
     for k in sorted(k_values, reverse=True):
         list(fine.merge_down_to(k, fine.ward_linkage))
-        starts += [
-            {"k": k, "cluster_id": label, "n_points": int(fine.sizes[index]), "centroid": fine.centroids[index].tolist()}
-            for label, index in enumerate(np.flatnonzero(fine.alive))
-        ]
-    schema = pa.schema({"k": pa.int32(), "cluster_id": pa.int32(), "n_points": pa.int64(), "centroid": pa.list_(pa.float64())})
-    return Centres.at_centroids(spark.createDataFrame(pa.Table.from_pylist(starts, schema)), dimension_of(vectors), ["k"])
+        clusters = zip(fine.sizes[fine.alive].astype(int), fine.centroids[fine.alive])
+        rows += [dict(zip(STARTS.names, (k, label, *cluster))) for label, cluster in enumerate(clusters)]
+    return pa.Table.from_pylist(rows, STARTS)
+
+
+def _random_starts(vectors: DataFrame, k_values: Sequence[int], seed: int) -> DataFrame:
+    """For more clusters than can be merged in one place: k distinct vectors, drawn at random."""
+    distinct = vectors.groupBy(F.col("features").alias("centroid")).agg(F.count("*").alias("n_points"))
+    drawn = with_each(number_rows(distinct, [F.xxhash64(F.lit(seed), "centroid"), "centroid"]), "k", k_values)
+    first_k = drawn.where(F.col("rank") <= F.col("k")).withColumn("cluster_id", F.col("rank").cast("int") - 1)
+    return first_k.select(*STARTS.names)
 
 
 def _scattered_seeds(vectors: DataFrame, per_pass: int, seed: int) -> Centres:

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trimeter.operators.clustering.centres import cluster_moments
+from trimeter.operators.clustering.centres import Centres, cluster_moments
 from trimeter.operators.clustering.kernels import as_matrix
-from trimeter.operators.clustering.points import cluster_members, dimension_of
-from trimeter.operators.clustering.silhouette import exact_silhouette
+from trimeter.operators.clustering.points import as_features, cluster_members, dimension_of
+from trimeter.operators.clustering.silhouette import exact_silhouette, mean_silhouette, score_points
+from trimeter.plans.scratch import checkpoint
 from trimeter.plans.summaries import collect_if_small
 from trimeter.settings import MAX_BROADCAST_VALUES
 
@@ -26,19 +27,22 @@ class Merge(NamedTuple):
 class Hierarchy:
     """The moments of a bounded number of clusters, indexed in label order, as they are merged."""
 
-    def __init__(self, points: DataFrame):
-        members = cluster_members(points)
-        dimension, limit = dimension_of(members), most_mergeable(points.sparkSession)
-        moments = collect_if_small(cluster_moments(members), dimension)
-        if moments is None or moments.num_rows > limit:
-            raise ValueError(f"too many clusters to merge one pair at a time; see {MAX_BROADCAST_VALUES.key}")
+    def __init__(self, moments: pa.Table, dimension: int):
         moments = moments.sort_by("cluster_id")
         self.labels = moments["cluster_id"].combine_chunks()
         self.sizes = moments["n_points"].to_numpy().astype(float)
-        self.centroids = as_matrix(moments["centroid"], dimension).copy()
+        self.centroids = as_matrix(moments["centroid"], dimension).T
         self.sse = moments["sse"].to_numpy().copy()
         self.alive = np.ones(len(self.labels), dtype=bool)
 
+    @classmethod
+    def if_small(cls, members: DataFrame) -> "Hierarchy | None":
+        """The hierarchy of these points' clusters, or None if there are more than ``most_mergeable``."""
+        moments = collect_if_small(cluster_moments(members), dimension_of(members))
+        if moments is None or moments.num_rows > most_mergeable(members.sparkSession):
+            return None
+        return cls(moments, dimension_of(members))
+
     def average_linkage(self, index: int) -> np.ndarray:
         """Mean squared distance between the points of one cluster and those of each other."""
         variances = self.sse / self.sizes
@@ -83,28 +87,46 @@ def merge_closest_clusters(points: DataFrame) -> DataFrame:
     """Merge the two closest clusters until two remain, with the exact ``silhouette`` after every ``step``.
 
     Closeness is the mean squared distance between their points, and the union keeps the smaller label.
-    All steps are scored together, in two passes over the points.
     """
-    spark, members = points.sparkSession, cluster_members(points)
-    hierarchy = Hierarchy(members)
-    labels = hierarchy.labels
+    members = cluster_members(points)
+    hierarchy = Hierarchy.if_small(members)
+    return _merge_step_by_step(members) if hierarchy is None else _merge_all_at_once(members, hierarchy)
+
+
+def _merge_all_at_once(members: DataFrame, hierarchy: Hierarchy) -> DataFrame:
+    """Find all merges from the moments, and score all steps together in two passes over the points."""
+    spark, labels = members.sparkSession, hierarchy.labels
     merges = list(hierarchy.merge_down_to(2, hierarchy.average_linkage))
     homes = np.tile(np.arange(len(labels))[:, None], len(merges))
     for step, merge in enumerate(merges):
         homes[homes[:, step] == merge.absorbed, step:] = merge.kept
-    offsets = pa.array(np.arange(len(labels) + 1) * len(merges), pa.int32())
-    later_labels = pa.table({"cluster_id": labels, "later": pa.ListArray.from_arrays(offsets, labels.take(homes.ravel()))})
-    steps = pa.table(
-        {
-            "step": pa.array(range(1, len(merges) + 1), pa.int32()),
-            "kept_cluster_id": labels.take(pa.array([merge.kept for merge in merges], pa.int32())),
-            "absorbed_cluster_id": labels.take(pa.array([merge.absorbed for merge in merges], pa.int32())),
-            "linkage": pa.array([merge.linkage for merge in merges], pa.float64()),
-        }
-    )
+    later = pa.array([labels.take(row).to_pylist() for row in homes], pa.list_(labels.type))
     levels = (
-        members.join(F.broadcast(spark.createDataFrame(later_labels)), "cluster_id")
+        members.join(F.broadcast(spark.createDataFrame(pa.table({"cluster_id": labels, "later": later}))), "cluster_id")
         .select("point_id", "features", F.posexplode("later").alias("index", "cluster_id"))
         .withColumn("step", F.col("index") + 1)
     )
-    return spark.createDataFrame(steps).join(exact_silhouette(levels, by=["step"]).drop("n_points"), "step")
+    steps = {
+        "step": pa.array(range(1, len(merges) + 1), pa.int32()),
+        "kept_cluster_id": pa.array([labels[merge.kept] for merge in merges], labels.type),
+        "absorbed_cluster_id": pa.array([labels[merge.absorbed] for merge in merges], labels.type),
+        "linkage": pa.array([merge.linkage for merge in merges], pa.float64()),
+    }
+    return spark.createDataFrame(pa.table(steps)).join(exact_silhouette(levels, by=["step"]).drop("n_points"), "step")
+
+
+def _merge_step_by_step(members: DataFrame) -> DataFrame:
+    """For any number of clusters: each step finds its pair with a Spark job, and has its own passes."""
+    centres, steps = Centres.of_members(members), []
+    for step in range(1, centres.table.count() - 1):
+        spots = centres.table.select("cluster_id", as_features("centroid", centres.dimension), "offset")
+        pair = F.col("b") + F.col("offset"), F.least("cluster_id", "rival_id"), F.greatest("cluster_id", "rival_id")
+        linkage, kept, absorbed = centres.compare(spots).agg(F.min(F.struct(*pair))).first()[0]
+        relabelled = F.when(F.col("cluster_id") == absorbed, kept).otherwise(F.col("cluster_id"))
+        members = checkpoint(members.withColumn("cluster_id", relabelled))
+        centres = Centres.of_members(members)
+        _, n_clusters, silhouette = mean_silhouette(score_points(members, centres)).first()
+        steps.append((step, kept, absorbed, linkage, n_clusters, silhouette))
+    label = members.schema["cluster_id"].dataType.simpleString()
+    pair_schema = f"kept_cluster_id {label}, absorbed_cluster_id {label}, linkage double"
+    return members.sparkSession.createDataFrame(steps, f"step int, {pair_schema}, n_clusters bigint, silhouette double")

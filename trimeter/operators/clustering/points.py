@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
+from trimeter.functions.conditions import none_null
 from trimeter.functions.vectors import is_usable_vector
 
 DIMENSION = "dimension"
@@ -28,27 +29,26 @@ def usable_points(rows: DataFrame, dimension: int) -> DataFrame:
     return _with_features(rows.where(is_usable_vector("features", dimension)), F.col("features"), dimension)
 
 
-def checked_points(rows: DataFrame) -> DataFrame:
+def checked_points(rows: DataFrame, dimension: int | None = None) -> DataFrame:
     """The rows that have a vector, such that one of another length or with a non-finite entry fails the job.
 
-    Rows that ``usable_points`` chose pass unchanged.
+    The ``dimension`` defaults to that of the first vector. Rows that ``usable_points`` chose pass unchanged.
     """
-    if DIMENSION in rows.schema["features"].metadata:
+    if DIMENSION in rows.schema["features"].metadata and dimension in (None, dimension_of(rows)):
         return rows
     present = rows.where(F.col("features").isNotNull())
-    first = present.select(F.size("features")).first()
-    dimension = max(first[0], 1) if first else 1
+    if dimension is None:
+        first = present.select(F.size("features")).first()
+        dimension = max(first[0], 1) if first else 1
     complaint = F.raise_error(f"every vector must be {dimension} finite numbers; usable_points() skips the others")
     checked = F.when(is_usable_vector("features", dimension), F.col("features")).otherwise(complaint)
     return _with_features(present, checked, dimension)
 
 
-def cluster_members(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cluster_members(rows: DataFrame, by: Sequence[str] = (), dimension: int | None = None) -> DataFrame:
     """The checked points that belong to a cluster, as the ``by`` columns, id, label and features."""
-    members = checked_points(rows).select(*by, "point_id", "cluster_id", "features")
-    for name in (*by, "cluster_id"):
-        members = members.where(F.col(name).isNotNull())
-    return members
+    points = checked_points(rows, dimension).select(*by, "point_id", "cluster_id", "features")
+    return points.where(none_null(*by, "cluster_id"))
 
 
 def _with_features(rows: DataFrame, vector: Column, dimension: int) -> DataFrame:

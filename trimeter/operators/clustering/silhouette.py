@@ -11,13 +11,14 @@ everything, and one that draws none lies at distance 0.
 import time
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.functions.vectors import squared_distance
 from trimeter.operators.clustering.centres import Centres
-from trimeter.operators.clustering.points import cluster_members
+from trimeter.operators.clustering.points import cluster_members, dimension_of
 from trimeter.operators.clustering.sampling import DEFAULT_SEED, count_members, draw_samples
 from trimeter.plans.scratch import checkpoint
 from trimeter.plans.summaries import side_by_side
@@ -89,6 +90,7 @@ def cohesion_separation(points: DataFrame, sample: DataFrame, t: int | None = No
     and clusters that drew nothing are left out.
     """
     members = cluster_members(points)
+    sample = cluster_members(sample, dimension=dimension_of(members))
     centres = Centres.of_members(sample) if t is None else _centres_of_sample(members, sample, t)
     return centres.compare(members).drop("features", "rival_id")
 
@@ -128,13 +130,14 @@ def silhouette_report(points: DataFrame, t: int, seed: int = DEFAULT_SEED, timed
     columns = ["n_points", "n_sampled", "approx_silh_full", "exact_silh_sample"]
     if not timed:
         return side_by_side(estimate(), exact()).select(*columns)
-    both = side_by_side(_run_timed(estimate, "approx_ms"), _run_timed(exact, "exact_ms"))
-    return both.select(*columns, "approx_ms", "exact_ms")
+    figures = pa.table({**_run_timed(estimate, "approx_ms"), **_run_timed(exact, "exact_ms")})
+    return points.sparkSession.createDataFrame(figures).select(*columns, "approx_ms", "exact_ms")
 
 
 def _centres_of_sample(members: DataFrame, sample: DataFrame, t: int) -> Centres:
     require_positive(t=t)
-    return Centres.of_sample(sample, count_members(members).table, t)
+    sampled = cluster_members(sample, dimension=dimension_of(members))
+    return Centres.of_sample(sampled, count_members(members).table, t)
 
 
 def _draw_centres(members: DataFrame, t: int, seed: int) -> Centres:
@@ -143,9 +146,9 @@ def _draw_centres(members: DataFrame, t: int, seed: int) -> Centres:
     return Centres.of_sample(draw_samples(members, sizes, [t], [seed]), sizes.table, t)
 
 
-def _run_timed(one_row: Callable[[], DataFrame], name: str) -> DataFrame:
+def _run_timed(one_row: Callable[[], DataFrame], name: str) -> dict[str, pa.Array]:
+    """The columns of the row, and under ``name`` the milliseconds that it took."""
     started = time.perf_counter()
-    result = one_row()
-    row = result.toArrow()
+    row = one_row().toArrow()
     elapsed_ms = round((time.perf_counter() - started) * 1000)
-    return result.sparkSession.createDataFrame(row).withColumn(name, F.lit(elapsed_ms).cast("long"))
+    return {**dict(zip(row.column_names, row.columns)), name: pa.array([elapsed_ms])}

@@ -1,54 +1,52 @@
 """Ratings explained as a user's level plus a product's effect, fitted by alternating means."""
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.operators.ratings.normalize import usable_ratings
-from trimeter.plans.scratch import materialize
-from trimeter.plans.skew import SLICE, copy_into_slices, deal_into_slices, hot_keys
+from trimeter.plans.scratch import checkpoint
+from trimeter.plans.skew import SLICE, copy_into_slices, deal_into_slices, hot_keys, slice_count
+from trimeter.settings import SHUFFLE_PARTITIONS
 
 
 def product_effects(ratings: DataFrame, iterations: int = 10) -> DataFrame:
     """Each product's ``first_effect``, against plain user means, and its ``effect`` after all iterations.
 
-    Plain means mistake a user who rates only good products for a lenient one; alternating corrects that.
-    """
-    require_positive(iterations=iterations)
-    effects = [effect for _, effect in islice(alternate_means(ratings), iterations)]
-    first = effects[0].select("product_id", F.col("effect").alias("first_effect"))
-    return effects[-1].join(first, "product_id").select("product_id", "n_ratings", "first_effect", "effect")
-
+    Plain means mistake a user who rates only good products for a lenient one. Here effects start at 0, and in
+    each iteration a user's level becomes the mean of their ratings less the effects, and then a product's
+    effect the mean of its ratings less the new levels.
 
-def alternate_means(ratings: DataFrame, damping: float = 0.0) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Endless iterations of (``level`` per user, ``effect`` per product), both with ``n_ratings``.
-
-    Effects start at 0. A level is the mean of the user's ratings less the effects; an effect is then the mean
-    of the product's ratings less the new levels. ``damping`` counts as that many extra residuals of 0.
+    The ratings are partitioned once by user and once by product; after that only levels and effects move.
     """
-    spark = ratings.sparkSession
+    require_positive(iterations=iterations)
     rows = usable_ratings(ratings).select("user_id", "product_id", "rating")
-
-    def hot(key: str) -> DataFrame:
-        return spark.createDataFrame(hot_keys(rows.groupBy(key).count(), [key], "count").toArrow())
-
-    hots = {key: hot(key) for key in ("user_id", "product_id")}
-    sliced = {key: deal_into_slices(rows, hots[key], [key]) for key in hots}
-
-    def mean_residual(key: str, name: str, other_key: str, other: DataFrame | None, other_name: str) -> DataFrame:
-        if other is None:
-            joined, residual = rows, F.col("rating")
-        else:
-            copies = copy_into_slices(other.select(other_key, other_name), hots[other_key], [other_key])
-            joined, residual = sliced[other_key].join(copies, [other_key, SLICE]), F.col("rating") - F.col(other_name)
-        n = F.count("*")
-        return joined.groupBy(key).agg(n.alias("n_ratings"), (F.sum(residual) / (n + damping)).alias(name))
-
-    effects = None
-    while True:
-        levels = mean_residual("user_id", "level", "product_id", effects, "effect")
-        effects = materialize(mean_residual("product_id", "effect", "user_id", levels, "level"), "effects")
-        yield levels, effects
+    levels = checkpoint(_mean_residuals(rows.withColumn("offset", F.lit(0.0)), "user_id"))
+    by_user = _partitioned(rows, levels, "user_id")
+    first = effects = checkpoint(_mean_residuals(_with_offsets(by_user, levels, "user_id"), "product_id"))
+    by_product = _partitioned(rows, first, "product_id")
+    try:
+        for _ in range(iterations - 1):
+            levels = _mean_residuals(_with_offsets(by_product, effects, "product_id"), "user_id")
+            effects = checkpoint(_mean_residuals(_with_offsets(by_user, levels, "user_id"), "product_id"))
+    finally:
+        by_user.unpersist()
+        by_product.unpersist()
+    last = effects.select("product_id", F.col("offset").alias("effect"))
+    return first.withColumnRenamed("offset", "first_effect").join(last, "product_id")
+
+
+def _mean_residuals(rows: DataFrame, key: str) -> DataFrame:
+    """``offset`` is a user's level or a product's effect: each is the mean of the ratings less the other."""
+    return rows.groupBy(key).agg(F.count("*").alias("n_ratings"), F.expr("avg(rating - offset) AS offset"))
+
+
+def _partitioned(rows: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
+    sliced = deal_into_slices(rows, hot_keys(offsets, [key], "n_ratings"), [key])
+    n_partitions = SHUFFLE_PARTITIONS.of(rows.sparkSession)
+    return sliced.repartition(n_partitions, key, SLICE).sortWithinPartitions(key, SLICE).persist()
+
+
+def _with_offsets(partitioned: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
+    copies = copy_into_slices(offsets, slice_count(offsets.sparkSession, "n_ratings"))
+    return partitioned.join(copies.hint("merge"), [key, SLICE])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trimeter.functions.conditions import none_null
 from trimeter.functions.numbers import NOISE, QUANTILE_ACCURACY, is_finite
 from trimeter.plans.running import running_totals
 from trimeter.plans.skew import join_summary
@@ -12,11 +13,7 @@ from trimeter.plans.skew import join_summary
 
 def usable_ratings(ratings: DataFrame, *also_required: str) -> DataFrame:
     """The rows with both ids, a finite rating and no null in the ``also_required`` columns."""
-    present = [F.col(name).isNotNull() for name in ("product_id", "user_id", *also_required)]
-    usable = is_finite("rating")
-    for condition in present:
-        usable &= condition
-    return ratings.where(usable)
+    return ratings.where(none_null("product_id", "user_id", *also_required) & is_finite("rating"))
 
 
 def user_mean_rating(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:

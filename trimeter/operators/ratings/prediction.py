@@ -2,15 +2,13 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trimeter.arguments import require_positive
-from trimeter.operators.ratings.effects import alternate_means
-from trimeter.operators.ratings.normalize import usable_ratings, user_mean_rating
-from trimeter.plans.skew import hot_keys, sliced_join
+from trimeter.operators.ratings.normalize import usable_ratings
+from trimeter.plans.scratch import materialize
+from trimeter.plans.skew import join_lookup, join_summary
 
 
 @dataclass(frozen=True)
@@ -28,9 +26,8 @@ class RatingModel:
 
         An unseen user or product counts as average. Both are null only if there were no training ratings.
         """
-        scored = pairs
-        for key, table in (("user_id", self.users), ("product_id", self.products)):
-            scored = sliced_join(scored, table, hot_keys(pairs.groupBy(key).count(), [key], "count"), [key], "left")
+        with_users = join_lookup(pairs, self.users, "user_id", "left")
+        scored = join_lookup(with_users, self.products, "product_id", "left", pairs.groupBy("product_id").count())
         mean, lowest, highest = (F.lit(value).cast("double") for value in (self.mean, self.lowest, self.highest))
         unclamped = mean + F.zeroifnull("level") + F.zeroifnull("effect")
         return scored.select(
@@ -40,15 +37,23 @@ class RatingModel:
         )
 
 
-def fit_rating_model(ratings: DataFrame, damping: float = 2.0, iterations: int = 2) -> RatingModel:
-    """Fit levels and effects; ``damping`` pulls those of users and products with few ratings towards 0."""
-    require_positive(iterations=iterations)
-    training = usable_ratings(ratings)
+def fit_rating_model(ratings: DataFrame, damping: float = 2.0) -> RatingModel:
+    """Fit the effects to the ratings and then the levels to what is left (Koren's baseline predictor).
+
+    ``damping`` counts as that many extra average ratings, which pulls thinly supported values towards 0.
+    """
+    training = usable_ratings(ratings).select("user_id", "product_id", "rating")
     mean, lowest, highest = training.agg(F.avg("rating"), F.min("rating"), F.max("rating")).first()
-    centred = training.withColumn("rating", F.col("rating") - (mean or 0.0))
-    *_, (levels, effects) = islice(alternate_means(centred, damping), iterations)
-    users = levels.join(user_mean_rating(training), "user_id").select("user_id", "level", "mean_rating")
-    return RatingModel(mean, lowest, highest, users, effects.select("product_id", "effect"))
+    residual = F.col("rating") - (mean or 0.0)
+
+    def damped_mean(value: Column) -> Column:
+        return F.sum(value) / (F.count("*") + damping)
+
+    effects = training.groupBy("product_id").agg(F.count("*").alias("n"), damped_mean(residual).alias("effect"))
+    products = materialize(effects, "product-effects")
+    per_user = join_summary(training, products, ["product_id"], "n").groupBy("user_id")
+    users = per_user.agg(damped_mean(residual - F.col("effect")).alias("level"), F.avg("rating").alias("mean_rating"))
+    return RatingModel(mean, lowest, highest, materialize(users, "user-levels"), products.drop("n"))
 
 
 def predict_held_out(ratings: DataFrame, cutoff: datetime) -> DataFrame:
@@ -74,7 +79,7 @@ def predict_held_out(ratings: DataFrame, cutoff: datetime) -> DataFrame:
 def held_out_error(predictions: DataFrame) -> DataFrame:
     """One row with the root mean squared error, over all held-out ratings, of the model and of the baseline."""
 
-    def rmse(estimate: str):
+    def rmse(estimate: str) -> Column:
         squared = F.pow(F.col(estimate) - F.col("actual_mean"), 2) + F.col("actual_variance")
         return F.sqrt(F.sum(F.col("n_held_out") * squared) / F.sum("n_held_out"))
 

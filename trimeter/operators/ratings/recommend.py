@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from trimeter.arguments import require_positive
 from trimeter.functions.numbers import NOISE, ranking_score
 from trimeter.operators.ratings.similarity import nearest_products, taste_entries
-from trimeter.plans.ranking import rank_all, top_per_group
+from trimeter.plans.ranking import number_rows, top_per_group
 from trimeter.plans.scratch import materialize
-from trimeter.plans.skew import hot_keys, join_summary, sliced_join
+from trimeter.plans.skew import join_lookup, join_summary
 
 # Both averages are taken as if this much neutral evidence came with them, so that thin evidence counts for little.
 QUALITY_DAMPING = 5.0
@@ -45,10 +45,9 @@ def recommend_products(ratings: DataFrame, per_user: int = 10, neighbours: int =
         .drop("is_rated"),
         "candidates",
     )
-    favourites = hot_keys(candidates.groupBy("position").count(), ["position"], "count")
-    scored = sliced_join(candidates, catalogue.select("position", "product_id", "quality"), favourites, ["position"])
+    scored = join_lookup(candidates, catalogue.select("position", "product_id", "quality"), "position", "inner")
     scored = scored.withColumn("score", F.col("quality") + F.col("affinity"))
-    ranked = top_per_group(scored, ["user_id"], [ranking_score("score").desc(), "position"], per_user)
+    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "position"], per_user)
     return ranked.select("user_id", "rank", "product_id", "score", "affinity")
 
 
@@ -56,14 +55,10 @@ def _catalogue(entries: DataFrame, similar: DataFrame) -> DataFrame:
     """Each product's ``quality``, its ``position`` by quality, and its ``neighbours`` by their positions."""
     n_raters = F.count("*")
     products = entries.groupBy("product_id").agg(
-        n_raters.alias("n_raters"), (F.sum("value") / (n_raters + QUALITY_DAMPING)).alias("quality")
-    )
-    placed = materialize(
-        rank_all(products, ranking_score("quality"), "product_id").select(
-            *products.columns, F.col("rank").alias("position")
-        ),
-        "product-positions",
+        n_raters.alias("n_raters"), ranking_score(F.sum("value") / (n_raters + QUALITY_DAMPING)).alias("quality")
     )
+    ranked = number_rows(products, [F.desc("quality"), "product_id"])
+    placed = materialize(ranked.withColumnRenamed("rank", "position"), "product-positions")
     targets = placed.select(F.col("product_id").alias("neighbour_id"), "n_raters", "position")
     lists = (
         join_summary(similar.select("product_id", "neighbour_id", "similarity"), targets, ["neighbour_id"], "n_raters")

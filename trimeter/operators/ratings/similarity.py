@@ -10,10 +10,11 @@ products. Three things keep it affordable without leaving anybody out:
   with enough raters are ever shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
+from trimeter.functions.binding import once
 from trimeter.functions.numbers import NOISE, ranking_score
 from trimeter.functions.vectors import dot_product
 from trimeter.operators.ratings.normalize import normalize_ratings
@@ -51,35 +52,19 @@ def nearest_products(entries: DataFrame, neighbours: int, min_common: int) -> Da
     products = _product_table(entries, busy, min_common)
     others = ~F.col("user_id").isin(busy)
     pairs = _shared_ratings(_chunks(entries.where(others), users.where(others), products), min_common)
-
-    for side in ("p", "q"):
-        details = products.select(F.col("code").alias(side), "n_raters", F.struct(*products.columns).alias(f"{side}_is"))
-        pairs = join_summary(pairs, details, [side], "n_raters").drop("n_raters")
-    p, q = F.col("p_is"), F.col("q_is")
-    similarity = (F.col("dot") + dot_product(p["busy_values"], q["busy_values"])) / (p["length"] * q["length"])
-    both_ways = [
-        F.struct(one["product_id"].alias("product_id"), other["product_id"].alias("neighbour_id"))
-        for one, other in ((p, q), (q, p))
-    ]
-    similar = (
-        pairs.withColumn("similarity", similarity)
-        .withColumn("score", ranking_score("similarity"))
-        .where(F.col("score") > 0)
-        .select(F.inline(F.array(*both_ways)), "n_common", "similarity", "score")
-    )
-    ranked = top_per_group(similar, ["product_id"], [F.desc("score"), "neighbour_id"], neighbours)
+    ranked = top_per_group(_cosines(pairs, products), ["product_id"], [F.desc("score"), "neighbour_id"], neighbours)
     return ranked.select("product_id", "rank", "neighbour_id", "n_common", "similarity")
 
 
 def _product_table(entries: DataFrame, busy: list[str], min_common: int) -> DataFrame:
     """The products that can have a neighbour, with their ``code``, vector ``length`` and the busy users' entries."""
     busy_values = [F.max(F.when(F.col("user_id") == user, F.col("value"))) for user in busy]
-    busy_bits = sum((F.when(value.isNotNull(), 1 << bit).otherwise(0) for bit, value in enumerate(busy_values)), F.lit(0))
+    busy_bits = [F.when(value.isNotNull(), 1 << bit).otherwise(0) for bit, value in enumerate(busy_values)]
     products = entries.groupBy("product_id").agg(
         F.count("*").alias("n_raters"),
         F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"),
         F.array(*map(F.zeroifnull, busy_values)).cast("array<double>").alias("busy_values"),
-        busy_bits.alias("busy_bits"),
+        sum(busy_bits, F.lit(0)).alias("busy_bits"),
     )
     rank = F.shiftleft(F.floor(F.log2("n_raters")), SERIAL_BITS) + F.monotonically_increasing_id()
     eligible = products.where((F.col("n_raters") >= min_common) & (F.col("length") >= NOISE))
@@ -92,49 +77,66 @@ def _chunks(entries: DataFrame, users: DataFrame, products: DataFrame) -> DataFr
     coded = join_summary(entries, products.select("product_id", "n_raters", "code"), ["product_id"], "n_raters")
     sized = join_summary(coded.select("user_id", "code", "value"), users, ["user_id"], "n_products")
     n_chunks = F.ceil(F.col("n_products") / CHUNK_SIZE).cast("int")
+    dealt = sized.withColumns({"n_chunks": n_chunks, "chunk": F.pmod(F.hash("code"), n_chunks)})
+    # Shuffled first, because collecting lists before the shuffle would cost a sort and shrink nothing.
+    chunks = dealt.repartition("user_id", "chunk").groupBy("user_id", "chunk", "n_chunks")
     items = F.sort_array(F.collect_list(F.struct("code", "value")))
-    chunks = sized.groupBy("user_id", n_chunks.alias("n_chunks"), F.pmod(F.hash("code"), n_chunks).alias("chunk"))
     return materialize(chunks.agg(items["code"].alias("codes"), items["value"].alias("values")), "rating-chunks")
 
 
-def _shared_ratings(chunks: DataFrame, min_common: int) -> DataFrame:
-    """Codes ``p < q`` with at least ``min_common`` raters, as ``n_common``, and the ``dot`` of the chunks' values."""
-    spark = chunks.sparkSession
+def _tails(chunks: DataFrame) -> DataFrame:
+    """Each entry (``p``, ``p_value``) with the user's entries of higher code in one chunk (``qs``, ``q_values``)."""
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))
-    left = chunks.select("user_id", F.col("chunk").alias("i"), every_chunk.alias("j"), "codes", "values")
-    right = chunks.select(
-        "user_id", every_chunk.alias("i"), F.col("chunk").alias("j"), F.col("codes").alias("q"), F.col("values").alias("w")
+    left = chunks.withColumn("j", every_chunk).withColumnRenamed("chunk", "i")
+    right = chunks.withColumn("i", every_chunk).withColumnsRenamed({"chunk": "j", "codes": "qs", "values": "q_values"})
+    tiles = left.join(right.drop("n_chunks").hint("merge"), ["user_id", "i", "j"])
+    entries = tiles.select("*", F.posexplode("codes").alias("index", "p"))
+    n_lower = F.size(F.filter("qs", lambda q: q < F.col("p")))
+    start = F.when(F.col("i") == F.col("j"), F.col("index") + 2).otherwise(n_lower + 1)
+    return entries.withColumn("start", start).select(
+        "user_id",
+        "p",
+        F.get("values", "index").alias("p_value"),
+        *(F.slice(name, F.col("start"), F.size(name)).alias(name) for name in ("qs", "q_values")),
     )
-    tiles = left.join(right.hint("merge"), ["user_id", "i", "j"])
 
-    # Each entry takes along the entries of higher code, which are the tail of the other, sorted chunk.
-    n_before = F.when(F.col("i") == F.col("j"), F.col("index") + 1).otherwise(
-        F.size(F.filter("q", lambda code: code < F.col("p")))
-    )
-    tails = (
-        tiles.select("*", F.posexplode("codes").alias("index", "p"))
-        .select("user_id", "p", F.col("values")[F.col("index")].alias("v"), "q", "w", n_before.alias("n_before"))
-        .select(
-            "p",
-            F.pmod(F.xxhash64("user_id"), _n_slices(F.col("p"), ROWS_PER_SLICE.of(spark))).alias("slice"),
-            "v",
-            *(F.slice(name, F.col("n_before") + 1, F.size(name)).alias(name) for name in ("q", "w")),
-        )
-    )
+
+def _shared_ratings(chunks: DataFrame, min_common: int) -> DataFrame:
+    """Codes ``p < q`` with at least ``min_common`` raters, as ``n_common``, and the ``dot`` of the chunks' values."""
+    spark = chunks.sparkSession
     n_pairs = chunks.agg(F.sum(F.pow(F.size("codes"), 2) * F.col("n_chunks") / 2)).first()[0] or 0
     n_tasks = max(SHUFFLE_PARTITIONS.of(spark), int(n_pairs // PAIRS_PER_TASK))
+    n_slices = F.ceil(F.pow(2, F.shiftright("p", SERIAL_BITS + MAX_BUSY_USERS)) / ROWS_PER_SLICE.of(spark))
     n_busy = F.bit_count(F.col("p").bitwiseAND(F.col("q")).bitwiseAND(2**MAX_BUSY_USERS - 1))
-    partial = (
-        tails.repartition(n_tasks, "p", "slice")
-        .select("p", "slice", "v", "w", F.posexplode("q").alias("index", "q"))
+    per_slice = (
+        _tails(chunks)
+        .withColumn("slice", F.pmod(F.xxhash64("user_id"), n_slices))
+        .repartition(n_tasks, "p", "slice")
+        .select("p", "slice", "p_value", "q_values", F.posexplode("qs").alias("index", "q"))
         .groupBy("p", "slice", "q")
-        .agg(F.count("*").alias("n"), F.sum(F.col("v") * F.col("w")[F.col("index")]).alias("dot"))
-        .where((F.col("n") + n_busy >= min_common) | (_n_slices(F.col("p"), ROWS_PER_SLICE.of(spark)) > 1))
+        .agg(F.count("*").alias("n"), F.sum(F.col("p_value") * F.get("q_values", "index")).alias("dot"))
     )
-    whole = partial.groupBy("p", "q").agg((F.sum("n") + n_busy).alias("n_common"), F.sum("dot").alias("dot"))
+    # The raters of a very popular p are shared among several slices, so its pairs cannot be judged yet.
+    promising = per_slice.where((F.col("n") + n_busy >= min_common) | (n_slices > 1))
+    whole = promising.groupBy("p", "q").agg((F.sum("n") + n_busy).alias("n_common"), F.sum("dot").alias("dot"))
     return whole.where(F.col("n_common") >= min_common)
 
 
-def _n_slices(code: Column, rows_per_slice: int) -> Column:
-    """Among how many tasks the raters of a product are shared, going by the popularity class in its code."""
-    return F.ceil(F.pow(2, F.shiftright(code, SERIAL_BITS + MAX_BUSY_USERS)) / rows_per_slice)
+def _cosines(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Both directions of every pair whose rounded ``similarity``, the ``score``, is positive."""
+    for side in ("p", "q"):
+        details = F.struct("product_id", "length", "busy_values").alias(f"{side}_details")
+        by_code = products.select(F.col("code").alias(side), "n_raters", details)
+        pairs = join_summary(pairs, by_code, [side], "n_raters").drop("n_raters")
+    p, q = F.col("p_details"), F.col("q_details")
+    similarity = (F.col("dot") + dot_product(p["busy_values"], q["busy_values"])) / (p["length"] * q["length"])
+    both_ways = [
+        F.struct(one["product_id"].alias("product_id"), other["product_id"].alias("neighbour_id"))
+        for one, other in ((p, q), (q, p))
+    ]
+    return (
+        pairs.withColumn("similarity", once(similarity))
+        .withColumn("score", once(ranking_score("similarity")))
+        .where(F.col("score") > 0)
+        .select(F.inline(F.array(*both_ways)), "n_common", "similarity", "score")
+    )

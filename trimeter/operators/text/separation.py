@@ -7,13 +7,16 @@ from trimeter.functions.binding import let
 from trimeter.functions.text import tally, words
 from trimeter.operators.clustering.silhouette import silhouette_of
 from trimeter.operators.text.counts import Splitter
+from trimeter.plans.ranking import number_rows
 from trimeter.plans.scratch import materialize
-from trimeter.plans.skew import join_summary
+from trimeter.plans.skew import join_lookup, join_summary
 from trimeter.plans.summaries import Summary
 
 # A distance below this is what rounding leaves of 2 - 2 * 1, the distance between equal documents.
 ZERO_DISTANCE = 1e-12
 
+GROUPS_PER_BLOCK = 16
+
 
 def vocabulary_silhouette(docs: DataFrame, group: str, split: Splitter = words) -> DataFrame:
     """The mean exact silhouette of each ``group``, with documents as word-count vectors of length 1.
@@ -23,34 +26,42 @@ def vocabulary_silhouette(docs: DataFrame, group: str, split: Splitter = words)
     that word's weight in the groups that use it.
     """
     members = docs.where(F.col(group).isNotNull()).select("doc_id", group, split(F.col("text")).alias("words"))
-    counted = members.groupBy(group).agg(F.count_if(F.size("words") > 0).alias("n_documents"))
-    sizes = Summary(counted.where(F.col("n_documents") > 0), [group], "n_documents")
-    terms = sizes.attach(members).select("doc_id", group, "n_documents", F.inline(_unit_vector(F.col("words"))))
+    groups = _numbered_groups(members, group)
+    n_groups = groups.count()
+    width = min(max(n_groups, 1), GROUPS_PER_BLOCK)
+    numbered = join_summary(members, groups, [group], "n_documents")
+    terms = numbered.select("doc_id", "number", "n_documents", F.inline(_unit_vector(F.col("words"))))
 
-    means = terms.groupBy("word", F.col(group).alias("target")).agg(
-        F.count("*").alias("n_terms"), (F.sum("weight") / F.max("n_documents")).alias("mean_weight")
-    )
-    by_word = means.groupBy("word").agg(
-        F.sum("n_terms").alias("n_terms"), F.collect_list(F.struct("target", "mean_weight")).alias("targets")
+    # The groups are dealt into blocks, in which each has a column, so that one joined row serves a whole block.
+    block, slot, slots = F.floor(F.col("number") / width), F.col("number") % width, range(width)
+    share = F.col("weight") / F.col("n_documents")
+    means = terms.groupBy("word", block.alias("block")).agg(
+        F.count("*").alias("n_terms"), *(F.sum(F.when(slot == i, share).otherwise(0.0)).alias(f"m{i}") for i in slots)
     )
-    weighted = join_summary(terms.drop("n_documents"), materialize(by_word, "word-weights"), ["word"], "n_terms")
-    # Bringing a document's words together before they fan out over the groups keeps the fan-out out of the shuffle.
+    means = materialize(means, "word-weights")
+    counts = means.groupBy("word").agg(F.sum("n_terms").alias("count"))
     dots = (
-        weighted.repartition("doc_id")
-        .select("doc_id", group, "weight", F.inline("targets"))
-        .groupBy("doc_id", group, "target")
-        .agg(F.sum(F.col("weight") * F.col("mean_weight")).alias("dot"))
+        join_lookup(terms.drop("n_documents"), means.drop("n_terms"), "word", "inner", counts)
+        .groupBy("doc_id", "number", "block")
+        .agg(F.array(*(F.sum(F.col("weight") * F.col(f"m{i}")) for i in slots)).alias("dots"))
+        .select("doc_id", "number", "block", F.posexplode("dots").alias("slot", "dot"))
     )
-    is_own = F.col("target") == F.col(group)
-    # A group that shares no word with the document has no row here, and a dot product of 0.
+    is_own = F.col("block") * width + F.col("slot") == F.col("number")
+    # A block that shares no word with the document has no rows here, and dot products of 0.
     nearest_dot = F.zeroifnull(F.max(F.when(~is_own, F.col("dot"))))
-    documents = dots.groupBy("doc_id", group).agg(
+    documents = dots.groupBy("doc_id", "number").agg(
         _distance(F.max(F.when(is_own, F.col("dot")))).alias("a"),
-        F.when(F.lit(sizes.table.count() > 1), _distance(nearest_dot)).alias("b"),
-    )
-    return documents.groupBy(group).agg(
-        F.count("*").alias("n_documents"), F.avg(silhouette_of(F.col("a"), F.col("b"))).alias("silhouette")
+        F.when(F.lit(n_groups > 1), _distance(nearest_dot)).alias("b"),
     )
+    scores = documents.groupBy("number").agg(F.avg(silhouette_of(F.col("a"), F.col("b"))).alias("silhouette"))
+    return groups.join(scores, "number").drop("number")
+
+
+def _numbered_groups(members: DataFrame, group: str) -> DataFrame:
+    """The groups that have documents with words, with their ``n_documents`` and a ``number`` from 0."""
+    sizes = members.where(F.size("words") > 0).groupBy(group).agg(F.count("*").alias("n_documents"))
+    numbered = number_rows(sizes, [group]).withColumn("number", F.col("rank") - 1).drop("rank")
+    return Summary(numbered, [group], "n_documents").table
 
 
 def _unit_vector(document_words: Column) -> Column:

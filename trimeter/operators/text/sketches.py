@@ -58,11 +58,12 @@ def approx_frequent_words(docs: DataFrame, min_share: float = 0.001, split: Spli
     partial = tokens.groupBy("merge_group").agg(
         F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch")
     )
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     # Grouped, so that a corpus without words gives no row: Spark cannot combine zero sketches.
     merged = partial.groupBy(F.col("n") > 0).agg(
-        F.sum("n").alias("total_words"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch")
+        F.call_function("approx_top_k_estimate", combined, most_reported).alias("top"), F.sum("n").alias("total_words")
     )
-    top = merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)), "total_words")
+    top = merged.select(F.inline("top"), "total_words")
     frequent = top.where(F.col("count") >= F.col("total_words") * min_share * (1 - MAX_UNDERCOUNT))
     return frequent.toDF("word", "n_estimate", "total_words")
 

@@ -16,7 +16,7 @@ def spread(rows: DataFrame, num_partitions: int, cache: bool = False) -> DataFra
     return dealt.cache() if cache else dealt
 
 
-def widen(rows: DataFrame, min_partitions: int = 1) -> DataFrame:
+def widen(rows: DataFrame, unique_key: str, min_partitions: int = 1) -> DataFrame:
     """Spread a small input over the cores before costly per-row work; a large one is not shuffled.
 
     A compact file is read by one task, however long its rows then take to parse or split.
@@ -25,9 +25,14 @@ def widen(rows: DataFrame, min_partitions: int = 1) -> DataFrame:
     size = estimated_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min_partitions, min(cores, size // MIN_BYTES_PER_TASK))
-    return spread(rows, tasks) if tasks > 1 and size < tasks * AMPLE_BYTES_PER_TASK else rows
+    return rows.repartition(tasks, unique_key) if tasks > 1 and size < tasks * AMPLE_BYTES_PER_TASK else rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``, as ``explain("cost")`` prints it. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``, so that a join needs no shuffle."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -32,24 +32,28 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return first_rows(rows, *keys)
 
 
-def rank_all(rows: DataFrame, score: Column, tie_break: str) -> DataFrame:
-    """Rank every row by ``score`` descending, then by the unique column ``tie_break``.
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``rank``, each row's position from 1 in an ``order`` that has no ties.
 
-    ``rank`` runs from 1 without gaps; ``shared_rank`` is the best rank among rows of equal score.
     The rows are sorted in ranges and numbered within each, and the sizes of the earlier ranges are added.
     """
-    order = [F.desc("_score"), tie_break]
     ranges = checkpoint(
-        rows.withColumn("_score", score)
-        .repartitionByRange(*order)
+        rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     # One row per shuffle partition, so both the window and the broadcast are bounded.
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     shifts = sizes.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last")).alias("_shift"))
-    ranked = ranges.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, "_score", (F.col("_serial") + F.col("_shift")).alias("rank")
-    )
+    rank = (F.col("_serial") + F.col("_shift")).alias("rank")
+    return ranges.join(F.broadcast(shifts), "_range").select(*rows.columns, rank)
+
+
+def rank_all(rows: DataFrame, score: Column, tie_break: str) -> DataFrame:
+    """Rank every row by ``score`` descending, then by the unique column ``tie_break``.
+
+    ``rank`` runs from 1 without gaps; ``shared_rank`` is the best rank among rows of equal score.
+    """
+    ranked = number_rows(rows.withColumn("_score", score), [F.desc("_score"), tie_break])
     ties = ranked.groupBy("_score").agg(F.min("rank").alias("shared_rank"), F.count("*").alias("_n_tied"))
     return join_summary(ranked, ties, ["_score"], "_n_tied").select(*rows.columns, "rank", "shared_rank")

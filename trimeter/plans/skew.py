@@ -6,57 +6,71 @@ shape of every "subtract the group's mean" step. Here hot keys are cut into slic
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trimeter.plans.partitions import will_be_broadcast
 from trimeter.settings import ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/4096 of the rows.
 MAX_HOT_KEYS = 4096
 
 # A hot key gets up to this many slices per shuffle partition, so that hashing spreads them evenly.
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 
 SLICE = "_slice"
 _N_SLICES = "_n_slices"
 
 
 def row_salt(rows: DataFrame) -> Column:
-    """A hash that scatters rows, exact copies included, and comes out the same when a task is retried."""
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    """A hash that scatters rows, exact copies included, and comes out the same when a task is retried.
+
+    Floating-point and nested columns are left out, because a recomputed sum can differ in its last digit.
+    """
+    stable = [name for name, kind in rows.dtypes if kind not in ("float", "double") and "<" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *stable)
+
+
+def slice_count(spark: SparkSession, count: str) -> Column:
+    """The number of slices for a key with ``count`` rows."""
+    most = SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)
+    return F.expr(f"int(greatest(least(ceil(`{count}` / {ROWS_PER_SLICE.of(spark)}), {most}), 1))")
 
 
 def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """The heaviest keys and their numbers of slices, from a table whose ``count`` gives rows per key."""
     spark = counts.sparkSession
-    rows_per_slice = ROWS_PER_SLICE.of(spark)
-    most_slices = SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)
-    n_slices = F.least(F.ceil(F.col(count) / rows_per_slice), F.lit(most_slices)).cast("int")
     # Ordering by every column keeps them all, so Spark reuses the shuffle behind `counts` and scans no more.
-    heaviest = counts.where(F.col(count) > rows_per_slice).orderBy(F.desc(count), *keys, *counts.columns)
-    return heaviest.limit(MAX_HOT_KEYS).select(*keys, n_slices.alias(_N_SLICES))
+    heaviest = counts.where(F.col(count) > ROWS_PER_SLICE.of(spark)).orderBy(F.desc(count), *counts.columns)
+    return heaviest.limit(MAX_HOT_KEYS).select(*keys, slice_count(spark, count).alias(_N_SLICES))
 
 
 def deal_into_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``SLICE`` to the many side: 0 for an ordinary key, any of its slices for a hot one."""
-    number = F.coalesce(F.pmod(row_salt(rows), F.col(_N_SLICES)).cast("int"), F.lit(0))
-    return rows.join(F.broadcast(hot), list(keys), "left").select(*rows.columns, number.alias(SLICE))
-
-
-def copy_into_slices(table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``SLICE`` to the one side, repeating the row of a hot key for each of its slices."""
-    numbers = F.sequence(F.lit(0), F.coalesce(F.col(_N_SLICES) - 1, F.lit(0)))
-    return table.join(F.broadcast(hot), list(keys), "left").select(*table.columns, F.explode(numbers).alias(SLICE))
+    number = F.when(F.col(_N_SLICES).isNull(), 0).otherwise(F.pmod(row_salt(rows), F.col(_N_SLICES)).cast("int"))
+    return rows.join(F.broadcast(hot), list(keys), "left").withColumn(SLICE, number).drop(_N_SLICES)
 
 
-def sliced_join(
-    rows: DataFrame, table: DataFrame, hot: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join of ``rows`` with ``table`` in which the ``hot`` keys are shared among tasks."""
-    many, one = deal_into_slices(rows, hot, keys), copy_into_slices(table, hot, keys)
-    return many.join(one, [*keys, SLICE], how).drop(SLICE)
+def copy_into_slices(table: DataFrame, n_slices: Column) -> DataFrame:
+    """Add ``SLICE`` to the one side, repeating each row for every slice of its key."""
+    return table.withColumn(SLICE, F.explode(F.sequence(F.lit(0), n_slices - 1)))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Give each row the columns of its key's ``summary`` row, whose ``count`` says how heavy the key is."""
-    return sliced_join(rows, summary, hot_keys(summary, keys, count), keys)
+    if will_be_broadcast(summary):
+        return rows.join(F.broadcast(summary), list(keys))
+    many = deal_into_slices(rows, hot_keys(summary, keys, count), keys)
+    return many.join(copy_into_slices(summary, slice_count(rows.sparkSession, count)), [*keys, SLICE]).drop(SLICE)
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, counts: DataFrame | None = None) -> DataFrame:
+    """An inner or left join with a ``table`` that does not know which of its keys are hot.
+
+    They are found by counting ``rows``, unless ``counts`` gives each key's ``count`` more cheaply.
+    """
+    if will_be_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    hot = hot_keys(rows.groupBy(key).count() if counts is None else counts, [key], "count")
+    copies = copy_into_slices(table.join(F.broadcast(hot), key, "left"), F.coalesce(_N_SLICES, F.lit(1)))
+    return deal_into_slices(rows, hot, [key]).join(copies, [key, SLICE], how).drop(SLICE, _N_SLICES)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trimeter.plans.skew import row_salt
 from trimeter.settings import SHUFFLE_PARTITIONS
 
 TILES_PER_PARTITION = 4
@@ -21,7 +22,7 @@ def join_in_tiles(rows: DataFrame, model: DataFrame, keys: Sequence[str], how: s
     every_strip = F.explode(F.sequence(F.lit(0), F.lit(n_strips - 1)))
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.withColumn(own, F.pmod(F.hash(*side.columns), n_strips)).withColumn(other, every_strip)
+        return side.withColumn(own, F.pmod(row_salt(side), n_strips)).withColumn(other, every_strip)
 
     left, right = in_tiles(rows, "_row_strip", "_model_strip"), in_tiles(model, "_model_strip", "_row_strip")
     return left.join(right.hint("merge"), [*keys, "_row_strip", "_model_strip"], how).drop("_row_strip", "_model_strip")

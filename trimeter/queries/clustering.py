@@ -32,6 +32,11 @@ def _map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_points(load_table(spark, data_dir, "map_points"), MAP_DIMENSION)
 
 
+def _wide_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the queries that measure each point many times over."""
+    return widen(_map_points(spark, data_dir), "point_id")
+
+
 def _feature_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_points(load_table(spark, data_dir, "feature_points"), FEATURE_DIMENSION)
 
@@ -79,13 +84,13 @@ def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_distance_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed distance from every map point to the sample of every cluster."""
-    points = widen(_map_points(spark, data_dir))
+    points = _wide_map_points(spark, data_dir)
     return silhouette.cluster_distance_sums(points, sampling.stratified_sample(points, T))
 
 
 def cluster_mean_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed and the mean distance from every map point to the sample of every cluster."""
-    points = widen(_map_points(spark, data_dir))
+    points = _wide_map_points(spark, data_dir)
     return silhouette.cluster_mean_distances(points, sampling.stratified_sample(points, T), T)
 
 
@@ -129,7 +134,7 @@ def embedding_silhouette_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_euclidean_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the map points' silhouette under plain, unsquared distance."""
-    return euclidean.approx_euclidean_silhouette(widen(_map_points(spark, data_dir)))
+    return euclidean.approx_euclidean_silhouette(_wide_map_points(spark, data_dir))
 
 
 def silhouette_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +144,7 @@ def silhouette_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_seed_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the estimate varies over ten samples."""
-    return studies.silhouette_seed_spread(widen(_map_points(spark, data_dir)), T, seeds=range(1, 11))
+    return studies.silhouette_seed_spread(_wide_map_points(spark, data_dir), T, seeds=range(1, 11))
 
 
 def silhouette_experiment_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -202,17 +207,17 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Improve the map points' labels by moving them to the nearest centre, at most ten times."""
-    return refine.refine_clusters(widen(_map_points(spark, data_dir)), max_iterations=10)
+    return refine.refine_clusters(_wide_map_points(spark, data_dir), max_iterations=10)
 
 
 def trim_misplaced_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the clusters of map points to their well-fitting cores."""
-    return refine.trim_misplaced_points(widen(_map_points(spark, data_dir)))
+    return refine.trim_misplaced_points(_wide_map_points(spark, data_dir))
 
 
 def merge_closest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map points' silhouette as the two closest clusters are merged again and again."""
-    return merging.merge_closest_clusters(widen(_map_points(spark, data_dir)))
+    return merging.merge_closest_clusters(_wide_map_points(spark, data_dir))
 
 
 def learn_clustering(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -223,7 +228,7 @@ def learn_clustering(spark: SparkSession, data_dir: str, output: str | None = No
 
 def choose_cluster_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster the map points for every k from 2 to 12 and keep the clustering with the best silhouette."""
-    best = run_cluster_count_job(widen(_map_points(spark, data_dir)), range(2, 13), output_folder(spark, output))
+    best = run_cluster_count_job(_wide_map_points(spark, data_dir), range(2, 13), output_folder(spark, output))
     return best.select("point_id", F.col("cluster_id").alias("learned_cluster_id"), "k", "silhouette")
 
 
@@ -237,7 +242,8 @@ def stream_cluster_profiles(spark: SparkSession, data_dir: str, output: str | No
     """Keep each cluster's size, centre and cohesion current while map points stream in."""
     table = LiveClusterProfiles(spark, output_folder(spark, output), MAP_DIMENSION)
     x, y = F.col("centroid")[0].alias("centre_x"), F.col("centroid")[1].alias("centre_y")
-    return replay_into(table, data_dir, "map_points").select("cluster_id", "n_points", x, y, "cohesion", "last_observed_at")
+    profiles = replay_into(table, data_dir, "map_points")
+    return profiles.select("cluster_id", "n_points", x, y, "cohesion", "last_observed_at")
 
 
 def stream_cluster_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -248,5 +254,6 @@ def stream_cluster_sample(spark: SparkSession, data_dir: str, output: str | None
 def stream_score_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each arriving map point against the clustering of those observed before April 2025."""
     is_member = F.col("observed_at") < F.lit(MEMBERS_UNTIL)
-    table = LivePointScores(spark, output_folder(spark, output), _map_points(spark, data_dir).where(is_member), is_member)
+    members = _map_points(spark, data_dir).where(is_member)
+    table = LivePointScores(spark, output_folder(spark, output), members, skip=is_member)
     return replay_into(table, data_dir, "map_points")

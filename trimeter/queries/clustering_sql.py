@@ -8,6 +8,9 @@ Point sets have the columns ``trial``, ``point_id``, ``cluster_id`` and ``featur
 
 from trimeter.queries.common_sql import FIELDS, is_decimal, utc_day
 
+# Rounded, because the mean of twelve equal distances and that of three can differ in the last digit.
+_NEAREST = "first(target ORDER BY round(distance, 11), target)"
+
 
 def _is_usable(vector: str, dimension: int) -> str:
     finite = f"len(list_filter({vector}, lambda x: isfinite(x)))"
@@ -37,7 +40,7 @@ def _scores(name: str) -> str:
         SELECT *, CASE WHEN a = b THEN 0 ELSE (b - a) / greatest(a, b) END AS silhouette
         FROM (SELECT trial, point_id, cluster_id, min(distance) FILTER (target = cluster_id) AS a,
                      min(distance) FILTER (target <> cluster_id) AS b,
-                     first(target ORDER BY distance, target) FILTER (target <> cluster_id) AS rival_id
+                     {_NEAREST} FILTER (target <> cluster_id) AS rival_id
               FROM {name}_distances GROUP BY trial, point_id, cluster_id))"""
 
 
@@ -116,7 +119,8 @@ WITH points AS MATERIALIZED (
 
 CLUSTER_SIZES = f"""
 WITH {_MAP}
-SELECT cluster_id, count(*) AS cluster_size, count(*) / sum(count(*)) OVER () AS share FROM points GROUP BY cluster_id"""
+SELECT cluster_id, count(*) AS cluster_size, count(*) / sum(count(*)) OVER () AS share
+FROM points GROUP BY cluster_id"""
 
 STRATIFIED_SAMPLE = f"""
 WITH {_FEATURES}, {_sample("20")}
@@ -225,7 +229,7 @@ UNLABELLED_POINT_ASSIGNMENTS = f"""
 WITH {_FEATURES}, unlabelled AS MATERIALIZED ({_VECTOR_ROWS} AND cluster_id IS NULL),
 {_exact(points="unlabelled", members="points")},
 nearest AS (
-    SELECT point_id, first(target ORDER BY distance, target) AS cluster_id, min(distance) AS a,
+    SELECT point_id, {_NEAREST} AS cluster_id, min(distance) AS a,
            list(distance ORDER BY distance)[2] AS b
     FROM unlabelled LEFT JOIN exact_distances USING (point_id) GROUP BY point_id)
 SELECT *, CASE WHEN a = b THEN 0 ELSE (b - a) / b END AS margin FROM nearest"""
@@ -254,14 +258,16 @@ _MOVES = ",".join(
     f"""
 labels_{i} AS MATERIALIZED (
     SELECT point_id, features, first(c.cluster_id ORDER BY {_squared("features", "centre")}, c.cluster_id) AS cluster_id
-    FROM points, (SELECT cluster_id, [favg(features[1]), favg(features[2])] AS centre FROM labels_{i - 1} GROUP BY ALL) c
+    FROM points,
+         (SELECT cluster_id, [favg(features[1]), favg(features[2])] AS centre FROM labels_{i - 1} GROUP BY ALL) c
     GROUP BY point_id, features)"""
     for i in range(1, 11)
 )
 
 REFINED_LABELS = f"""
 WITH {_MAP}, labels_0 AS (FROM points), {_MOVES}
-SELECT point_id, points.cluster_id AS given_cluster_id, labels_10.cluster_id FROM points JOIN labels_10 USING (point_id)"""
+SELECT point_id, points.cluster_id AS given_cluster_id, labels_10.cluster_id
+FROM points JOIN labels_10 USING (point_id)"""
 
 CURRENT_LABELS = """
 SELECT run_id, point_id, first(cluster_id ORDER BY labelled_at DESC, cluster_id) AS cluster_id,

@@ -16,8 +16,8 @@ from trimeter.streaming.words import LiveWordCount
 BUCKETS = 4
 
 
-def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return widen(load_table(spark, data_dir, "doc_lines"))
+def _docs(spark: SparkSession, data_dir: str, table: str = "doc_lines") -> DataFrame:
+    return widen(load_table(spark, data_dir, table), "doc_id")
 
 
 def corpus_summary_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,12 +83,12 @@ def average_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, vocabulary size and average word length of the multi-line texts, split at any white space."""
-    return statistics.corpus_summary(widen(load_table(spark, data_dir, "documents")), whitespace_words)
+    return statistics.corpus_summary(_docs(spark, data_dir, "documents"), whitespace_words)
 
 
 def corpus_summary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the multi-line texts for each language."""
-    return statistics.corpus_summary_by(widen(load_table(spark, data_dir, "documents")), "lang", whitespace_words)
+    return statistics.corpus_summary_by(_docs(spark, data_dir, "documents"), "lang", whitespace_words)
 
 
 def top_words_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ AVERAGE_WORD_LENGTH = f"SELECT avg_word_length, avg_word_length_exact FROM ({ONE
 
 LANGUAGE_SUMMARIES = f"""
 WITH {_WHITESPACE_TOKENS},
-counts AS (SELECT lang, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_langs FROM tokens GROUP BY lang, word),
+counts AS (
+    SELECT lang, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_langs FROM tokens GROUP BY lang, word),
 langs AS (SELECT lang, count(*) AS n_documents FROM docs GROUP BY lang)
 SELECT langs.lang, n_documents, coalesce(sum(n), 0)::BIGINT AS n_words, count(word) AS n_distinct_words,
        count(*) FILTER (n_langs = 1) AS n_exclusive_words, (sum({_LENGTH}) // count(word))::BIGINT AS avg_word_length

@@ -8,17 +8,19 @@ from trimeter.plans.partitions import widen
 from trimeter.sources.lines import is_table, read_text_files
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, min_partitions: int = 1) -> DataFrame:
     """``doc_id`` and ``text`` from a table with those columns, or from the lines of text files."""
     if is_table(path):
-        return spark.read.parquet(path).select("doc_id", "text")
-    return read_text_files(spark, path).select(F.col("line_id").alias("doc_id"), F.col("line").alias("text"))
+        docs = spark.read.parquet(path)
+    else:
+        docs = read_text_files(spark, path).withColumnsRenamed({"line_id": "doc_id", "line": "text"})
+    return widen(docs.select("doc_id", "text"), "doc_id", min_partitions)
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_id``, ``line_no`` and ``text`` from text files, or from a table with one file's content per row."""
     if is_table(path):
-        return split_into_lines(widen(read_documents(spark, path)))
+        return split_into_lines(read_documents(spark, path))
     return read_text_files(spark, path).select("file_id", F.col("line_no").cast("int"), F.col("line").alias("text"))
 
 

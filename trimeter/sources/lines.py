@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_path
-from trimeter.functions.binding import fields_of
+from trimeter.functions.binding import once
+from trimeter.functions.text import comma_fields
+from trimeter.plans.partitions import widen
 from trimeter.plans.scratch import materialize
 from trimeter.plans.summaries import Summary
 
@@ -19,10 +21,10 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, min_partitions: int = 1) -> DataFrame:
     """``line_id`` and ``line`` from a table with those columns, or from a text file, folder or glob."""
     source = spark.read.parquet(path) if is_table(path) else read_text_files(spark, path)
-    return source.select("line_id", "line")
+    return widen(source.select("line_id", "line"), "line_id", min_partitions)
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -65,14 +67,18 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def apply_parser(lines: DataFrame, outcome: Column, strict: bool) -> DataFrame:
-    """Expand a parser's ``outcome`` struct beside each line. With ``strict``, a bad line fails the job."""
-    parsed = lines.select("line_id", "line", fields_of(outcome))
-    is_bad = F.col("reason").isNotNull()
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Each line with its comma-separated ``fields``, which are null for a blank line."""
+    return lines.select("line_id", "line", once(comma_fields(F.col("line"))).alias("fields"))
+
+
+def judge_lines(lines: DataFrame, reason: Column, strict: bool, *content: Column | str) -> DataFrame:
+    """A parser's result from its ``reason`` and the ``content`` it found. With ``strict``, a bad line fails the job."""
     if strict:
-        message = F.format_string("rejected line %d (%s): %s", "line_id", "reason", "line")
-        parsed = parsed.withColumn("reason", F.when(is_bad, F.raise_error(message)).otherwise(F.col("reason")))
-    return parsed.withColumn("line", F.when(is_bad, F.col("line")))
+        complaint = F.raise_error(F.format_string("rejected line %d (%s): %s", "line_id", reason, "line"))
+        reason = F.when(reason.isNotNull(), complaint).otherwise(reason)
+    judged = lines.select("line_id", "line", once(reason).alias("reason"), *content)
+    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

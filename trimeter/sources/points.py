@@ -1,14 +1,15 @@
 """Clustering files: headerless lines of ``x1,...,xd,label``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
-from trimeter.functions.binding import let
+from trimeter.functions.binding import once
 from trimeter.functions.numbers import INTEGER_PATTERN, parse_decimal
 from trimeter.functions.text import comma_fields
+from trimeter.functions.vectors import MAX_UNROLLED_DIMENSION, all_finite
 from trimeter.operators.clustering.points import as_features
-from trimeter.sources.lines import apply_parser, read_lines
+from trimeter.sources.lines import judge_lines, read_lines, split_fields
 
 
 def read_clustering(
@@ -33,24 +34,23 @@ def parse_point_lines(
         dimension = commonest_dimension(lines)
     require_positive(dimension=dimension)
 
-    def verdict(fields: Column, coordinates: Column) -> Column:
-        label_text = F.get(fields, dimension)
-        label = label_text.try_cast("int")
-        in_range = label.isNotNull() if k is None else label.between(0, k - 1).eqNullSafe(True)
-        reason = (
-            F.when(fields.isNull(), "blank")
-            .when(F.size(fields) != dimension + 1, "field_count")
-            .when(F.exists(coordinates, lambda value: value.isNull()), "bad_coordinate")
-            .when(~label_text.rlike(INTEGER_PATTERN), "bad_label")
-            .when(~in_range, "label_range")
-        )
-        return F.struct(reason.alias("reason"), coordinates.alias("features"), label.alias("cluster_id"))
-
-    def outcome(fields: Column) -> Column:
-        return let(F.transform(F.slice(fields, 1, dimension), parse_decimal), lambda values: verdict(fields, values))
-
-    parsed = apply_parser(lines, let(comma_fields(F.col("line")), outcome), strict)
-    return parsed.select("line_id", "line", "reason", as_features("features", dimension), "cluster_id")
+    fields = F.col("fields")
+    if dimension <= MAX_UNROLLED_DIMENSION:
+        coordinates = F.array(*(parse_decimal(F.get(fields, index)) for index in range(dimension)))
+    else:
+        coordinates = F.transform(F.slice(fields, 1, dimension), parse_decimal)
+    label_text = F.get(fields, dimension)
+    label = label_text.try_cast("int")
+    in_range = label.isNotNull() if k is None else label.between(0, k - 1).eqNullSafe(True)
+    reason = (
+        F.when(fields.isNull(), "blank")
+        .when(F.size(fields) != dimension + 1, "field_count")
+        .when(~all_finite("coordinates"), "bad_coordinate")
+        .when(~label_text.rlike(INTEGER_PATTERN), "bad_label")
+        .when(~in_range, "label_range")
+    )
+    located = split_fields(lines).withColumn("coordinates", once(coordinates))
+    return judge_lines(located, reason, strict, as_features("coordinates", dimension), label.alias("cluster_id"))
 
 
 def accepted_points(parsed: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trimeter.functions.binding import let
+from trimeter.functions.binding import once
 from trimeter.functions.numbers import parse_decimal
-from trimeter.functions.text import comma_fields
-from trimeter.sources.lines import apply_parser, read_lines
+from trimeter.functions.vectors import all_finite
+from trimeter.sources.lines import judge_lines, read_lines, split_fields
 
 FIELDS_PER_RECORD = 4
 
@@ -22,15 +22,9 @@ def parse_rating_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     Ids are kept verbatim. The time field is never read, and a line's last record may lack it. The reasons are
     ``blank`` (no fields), ``short_record`` (it ends before a rating) and ``bad_rating`` (not a finite number).
     """
-    return apply_parser(lines, let(comma_fields(F.col("line")), _outcome), strict)
-
-
-def accepted_ratings(parsed: DataFrame) -> DataFrame:
-    """One row per record of a good line: ``line_id``, ``record_no`` from 1, product, user and rating."""
-    return parsed.where(F.col("reason").isNull()).select("line_id", F.inline("records"))
-
+    fields = F.col("fields")
+    n_fields = F.array_size(fields)
 
-def _outcome(fields: Column) -> Column:
     def record(start: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).alias("record_no"),
@@ -39,14 +33,15 @@ def _outcome(fields: Column) -> Column:
             parse_decimal(F.get(fields, start + 2)).alias("rating"),
         )
 
-    def verdict(records: Column) -> Column:
-        reason = (
-            F.when(fields.isNull(), "blank")
-            .when((n_fields % FIELDS_PER_RECORD).isin(1, 2), "short_record")
-            .when(F.exists(records, lambda each: each["rating"].isNull()), "bad_rating")
-        )
-        return F.struct(reason.alias("reason"), records.alias("records"))
+    records = F.transform(F.sequence(F.lit(0), n_fields - 1, F.lit(FIELDS_PER_RECORD)), record)
+    reason = (
+        F.when(fields.isNull(), "blank")
+        .when((n_fields % FIELDS_PER_RECORD).isin(1, 2), "short_record")
+        .when(~all_finite("records.rating"), "bad_rating")
+    )
+    return judge_lines(split_fields(lines).withColumn("records", once(records)), reason, strict, "records")
 
-    n_fields = F.array_size(fields)
-    starts = F.sequence(F.lit(0), n_fields - 1, F.lit(FIELDS_PER_RECORD))
-    return let(F.transform(starts, record), verdict)
+
+def accepted_ratings(parsed: DataFrame) -> DataFrame:
+    """One row per record of a good line: ``line_id``, ``record_no`` from 1, product, user and rating."""
+    return parsed.where(F.col("reason").isNull()).select("line_id", F.inline("records"))

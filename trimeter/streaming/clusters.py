@@ -11,16 +11,16 @@ from trimeter.operators.clustering.sampling import DEFAULT_SEED
 from trimeter.operators.clustering.silhouette import score_points
 from trimeter.plans.ranking import top_per_group
 from trimeter.sinks.tables import MergedTable, StoredTable
-from trimeter.streaming.live import LiveTable
+from trimeter.streaming.live import LiveTable, LiveTotals
 
 
-class LiveClusterProfiles(LiveTable):
+class LiveClusterProfiles(LiveTotals):
     """Each cluster's size, ``centroid``, ``cohesion`` (mean squared distance within it) and ``last_observed_at``."""
 
     def __init__(self, spark: SparkSession, folder: str, dimension: int):
         super().__init__(spark, folder)
         self._dimension = dimension
-        self.result = MergedTable(spark, f"{folder}/profiles", self._latest)
+        self.result = self.totals = MergedTable(spark, f"{folder}/profiles", self._latest)
 
     def read(self) -> DataFrame:
         cohesion = (2 * F.col("sse") / F.col("n_points")).alias("cohesion")
@@ -31,9 +31,6 @@ class LiveClusterProfiles(LiveTable):
         latest = F.max("observed_at").alias("last_observed_at")
         return members.groupBy("cluster_id").agg(*moment_aggregates(self._dimension), latest)
 
-    def _update(self, rows: DataFrame, load: str) -> None:
-        self.result.merge(rows, load)
-
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.drop("cluster_id").columns), "n_points").alias("newest")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trimeter.arguments import require_path, require_positive
 from trimeter.incremental.loads import MaintainedTable
-from trimeter.sinks.tables import StoredTable
+from trimeter.sinks.tables import MergedTable, StoredTable
 
 
 class LiveTable(MaintainedTable):
@@ -45,18 +45,28 @@ class LiveTable(MaintainedTable):
             copy.replace(table, "copy", maxRecordsPerFile=math.ceil(table.count() / batches))
         if copy.loads:
             table, (path,) = copy.read(), copy.folders()
-        files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+        files_per_batch = max(round(len(table.inputFiles()) / batches), 1)
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         return self.catch_up(reader.parquet(path))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the work. If it aggregates, a batch holds the new totals of the changed keys."""
+        """The part of the work that is done on the stream, before it is cut into batches."""
         return stream
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
-        load = f"batch-{number}"
-        if self.has_applied(load):
-            # Spark advances the state of an aggregation only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.apply(batch, load)
+        self.apply(batch, f"batch-{number}")
+
+
+class LiveTotals(LiveTable):
+    """A live table whose stream aggregates in Spark's state store: a batch has the new totals of changed keys."""
+
+    totals: MergedTable
+
+    def apply(self, rows: DataFrame, load: str) -> None:
+        if load in self.totals.loads:
+            # A repeated batch has nothing new for the table, but the state advances only if it is computed.
+            rows.write.format("noop").mode("append").save()
+        super().apply(rows, load)
+
+    def _update(self, rows: DataFrame, load: str) -> None:
+        self.totals.merge(rows, load)

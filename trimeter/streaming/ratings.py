@@ -29,12 +29,12 @@ class RatingIntake(LiveTable):
         return self.result.read().select("user_id", "n_ratings", mean.alias("mean_rating"))
 
     def _update(self, rows: DataFrame, load: str) -> None:
-        parsed = parse_rating_lines(widen(rows)).persist()
+        parsed = parse_rating_lines(widen(rows, "line_id")).persist()
         try:
             ratings = accepted_ratings(parsed)
             self.quarantine.append(rejected_lines(parsed), load)
             self.ratings.append(ratings, load)
-            self.result.merge(ratings.select("user_id", F.lit(1).alias("n_ratings"), F.col("rating").alias("total")), load)
+            self.result.merge(ratings.selectExpr("user_id", "1 AS n_ratings", "rating AS total"), load)
         finally:
             parsed.unpersist()
 
@@ -79,8 +79,8 @@ class DailyProductRatings(LiveTable):
         if self._seen.loads:
             days = [day for (day,) in dated.select("day").distinct().collect()]
             known = self._seen.read().where(F.col("day").isin(days))
-            both = dated.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
-            fresh = both.groupBy(*dated.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+            # The semi join comes first because it can broadcast a small batch, and leave the history unshuffled.
+            fresh = fresh.join(known.join(fresh, fresh.columns, "left_semi"), fresh.columns, "left_anti")
         self._seen.append(fresh, load)
         rating = F.col("rating")
         singles = self._seen.read_load(load).select(
@@ -91,5 +91,7 @@ class DailyProductRatings(LiveTable):
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("day", "product_id").agg(
-            F.sum("n_ratings").alias("n_ratings"), F.sum("total").alias("total"), F.max("max_rating").alias("max_rating")
+            F.sum("n_ratings").alias("n_ratings"),
+            F.sum("total").alias("total"),
+            F.max("max_rating").alias("max_rating"),
         )

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from trimeter.functions.text import words
 from trimeter.operators.text.statistics import vocabulary_aggregates
 from trimeter.sinks.tables import MergedTable, StoredTable
-from trimeter.streaming.live import LiveTable
+from trimeter.streaming.live import LiveTotals
 
 
-class LiveWordCount(LiveTable):
+class LiveWordCount(LiveTotals):
     """Each word's count ``n`` and the first and last ``arrived_at`` with it, plus a corpus summary per batch."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = MergedTable(spark, f"{folder}/counts", self._latest)
+        self.totals = MergedTable(spark, f"{folder}/counts", self._latest)
         self.result = StoredTable(spark, f"{folder}/summaries")
 
     def read(self) -> DataFrame:
-        return self._counts.read().where(F.col("word").isNotNull())
+        return self.totals.read().where(F.col("word").isNotNull())
 
     def summaries(self) -> DataFrame:
         """The number of documents, the vocabulary size and the average word length after each ``batch``."""
@@ -33,10 +33,10 @@ class LiveWordCount(LiveTable):
         )
 
     def _update(self, rows: DataFrame, load: str) -> None:
-        self._counts.merge(rows, load)
+        super()._update(rows, load)
         n_documents = F.zeroifnull(F.max(F.when(F.col("word").isNull(), F.col("n")))).alias("n_documents")
         batch = F.lit(len(self.result.loads) + 1).alias("batch")
-        self.result.append(self._counts.read().agg(batch, n_documents, *vocabulary_aggregates()), load)
+        self.result.append(self.totals.read().agg(batch, n_documents, *vocabulary_aggregates()), load)
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
