@@ -1,21 +1,43 @@
 """Helpers for comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
+from trimeter.settings import MAX_BROADCAST_VALUES, ROWS_PER_SLICE
 from trimeter.sources.tables import SCHEMAS, table_path
 
+# Makes small tables take the plans meant for huge ones: nothing passes a size check, and most keys are hot.
+LARGE_SCALE_PLANS = {MAX_BROADCAST_VALUES.key: 0, ROWS_PER_SLICE.key: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark, rows: list[tuple], schema: str):
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def plan_of(rows) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def rows_of(table) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table as tuples, with instants in UTC."""
     arrow = table if isinstance(table, pa.Table) else table.toArrow()
@@ -30,12 +52,19 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert _close(got, wanted, tolerance), f"{got} is not {wanted}"
 
 
+def is_near_quantile(estimate: float, values: list[float], fraction: float) -> bool:
+    """Whether the estimate's rank among the values is within one percent of the wanted one."""
+    ordered, n = sorted(values), len(values)
+    low, high = max(math.floor((fraction - 0.01) * n), 1), min(math.ceil((fraction + 0.01) * n + 1), n)
+    return ordered[low - 1] - 1e-7 <= estimate <= ordered[high - 1] + 1e-7
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as db:
         for name in SCHEMAS:
             if Path(table_path(data_dir, name)).exists():
                 db.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
-        return db.execute(sql).to_arrow_table()
+        return db.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result, sql: str, data_dir: str) -> None:
@@ -62,7 +91,7 @@ def settings(spark, values: dict):
 
 def _order(row) -> tuple:
     """Exact values first, so that rounding noise cannot change how rows pair up."""
-    exact = [repr(value) if not isinstance(value, datetime) else repr(value.timestamp()) for value in row if not _is_inexact(value)]
+    exact = [(value is None, str(value)) for value in row if not _is_inexact(value)]
     return exact, [round(value, 7) for value in row if isinstance(value, float)]
 
 

@@ -1,8 +1,10 @@
 """Every ready-made query whose result SQL can state must agree with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import LARGE_SCALE_PLANS, assert_matches_sql, settings
 from trimeter.queries import clustering, clustering_sql, ratings, ratings_sql, text, text_sql
 
 CASES = [
@@ -82,9 +84,35 @@ CASES = [
     (clustering.stream_score_points, clustering_sql.LATER_POINT_SILHOUETTES),
 ]
 
-every_case = pytest.mark.parametrize("query, sql", CASES, ids=[query.__name__ for query, _ in CASES])
+# The fixture that names the tables, and the session settings under which they are read.
+SCENARIOS = {
+    "sample_dir": {},
+    "awkward_dir": {**LARGE_SCALE_PLANS, "spark.sql.session.timeZone": "Pacific/Kiritimati"},
+    "empty_dir": {},
+}
+
+
+def compare(spark, scenario: str, folder: str, query, sql: str) -> None:
+    session = spark.newSession()
+    with settings(session, SCENARIOS[scenario]):
+        assert_matches_sql(query(session, folder), sql, folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons ahead of their tests: on tables this small, each mostly waits for Spark."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        started = {}
+        for item in request.session.items:
+            if item.module is request.module:
+                scenario, query, sql = (item.callspec.params[name] for name in ("scenario", "query", "sql"))
+                folder = request.getfixturevalue(scenario)
+                started[scenario, query, sql] = pool.submit(compare, spark, scenario, folder, query, sql)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
-@every_case
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+@pytest.mark.parametrize("query, sql", CASES, ids=[query.__name__ for query, _ in CASES])
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_query_matches_its_sql(comparisons, scenario, query, sql):
+    comparisons[scenario, query, sql].result()
