@@ -12,13 +12,16 @@ from tests.support import arrow_table, assert_matches_sql, assert_same_rows, fra
 from trimeter.incremental.loads import apply_monthly_loads
 from trimeter.incremental.ratings import ProductScores
 from trimeter.incremental.words import WordCounts
+from trimeter.operators.ratings.ranking import top_products
 from trimeter.queries import clustering, clustering_sql, ratings, ratings_sql, text, text_sql
 from trimeter.sinks import tables
 from trimeter.sinks.tables import MergedTable, StoredTable, read_table, save_table
 from trimeter.sources.tables import SCHEMAS
-from trimeter.streaming.ratings import RatingIntake
+from trimeter.streaming.ratings import LiveTopProducts, RatingIntake
 from trimeter.streaming.words import LiveWordCount
 
+RATINGS = "product_id string, user_id string, rating double"
+
 RESUMABLE = [
     (ratings.upsert_current_ratings, ratings_sql.CURRENT_RATINGS),
     (ratings.refresh_product_scores, ratings_sql.PRODUCT_SCORES_AFTER_LOADS),
@@ -95,10 +98,9 @@ def test_a_running_stream_is_current_after_each_delivery(spark, tmp_path):
 
 
 def test_a_score_moves_when_only_its_raters_mean_does(spark, tmp_path):
-    schema = "product_id string, user_id string, rating double"
     scores = ProductScores(spark, str(tmp_path))
-    scores.apply(frame(spark, [("a", "u", 5.0), ("b", "u", 1.0), ("still", "v", 2.0)], schema), "first")
-    scores.apply(frame(spark, [("c", "u", 6.0)], schema), "second")
+    scores.apply(frame(spark, [("a", "u", 5.0), ("b", "u", 1.0), ("still", "v", 2.0)], RATINGS), "first")
+    scores.apply(frame(spark, [("c", "u", 6.0)], RATINGS), "second")
     expected = [("a", 1, 1.0, "second"), ("b", 1, -3.0, "second"), ("c", 1, 2.0, "second"), ("still", 1, 0.0, "first")]
     assert_same_rows(scores.read(), expected)
 
@@ -121,13 +123,36 @@ def test_a_failed_save_leaves_the_earlier_version_and_deletes_nothing(spark, tmp
     assert Path(first).is_dir()
 
 
-def test_a_merged_table_is_rewritten_ever_more_rarely(spark, tmp_path):
+def test_a_merged_table_keeps_few_folders_and_is_seldom_rewritten_whole(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    ones, n_folders = spark.range(2).withColumn("n", F.lit(1)), []
     for number in range(1, 13):
-        table.merge(spark.range(2).withColumn("n", F.lit(1)), f"load-{number}")
-        table.merge(spark.range(2).withColumn("n", F.lit(1)), "load-1")
+        table.merge(ones, f"load-{number}")
+        table.merge(ones, "load-1")
         assert_same_rows(table.read(), [(0, number), (1, number)])
-    assert 2 < len(list(tmp_path.glob("*.full.*"))) <= 6
+        n_folders.append(len(table.folders()))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+
+
+def test_two_writers_at_once_are_noticed(spark, tmp_path):
+    for load, table in {"a": StoredTable(spark, str(tmp_path)), "b": StoredTable(spark, str(tmp_path))}.items():
+        table.append(spark.range(1), load)
+    with pytest.raises(RuntimeError, match="two writers"):
+        read_table(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("top_t, shortlist", [(1, 1), (1, 2), (2, 3), (5, 3)])
+def test_the_live_top_list_equals_the_batch_one_after_every_load(spark, tmp_path, monkeypatch, top_t, shortlist):
+    monkeypatch.setattr("trimeter.streaming.ratings.SHORTLISTED_USERS", shortlist)
+    loads = [
+        [("z", "u", 5.0), ("y", "u", 5.0), ("low", "u", -1.0), ("x", "v", 4.0), ("low", "v", 2.0)],
+        [("a", "almost", 4.9999996), ("low", "almost", 1.0)],
+        [("z", "u", 5.0)] * 30 + [("a", "almost", 4.0)] * 30,
+    ]
+    table = LiveTopProducts(spark, str(tmp_path), top_t)
+    for number, rows in enumerate(loads, 1):
+        table.apply(frame(spark, rows, RATINGS), f"load-{number}")
+        assert_same_rows(table.read(), top_products(frame(spark, sum(loads[:number], []), RATINGS), top_t))
 
 
 def test_bad_load_names_and_missing_tables_are_refused(spark, tmp_path):

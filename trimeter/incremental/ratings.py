@@ -1,6 +1,8 @@
 """Rating tables that follow re-ratings, copies and late deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimeter.functions.numbers import NOISE
@@ -31,9 +33,21 @@ class CurrentRatings(MaintainedTable):
         return pairs.select("user_id", "product_id", "winner.rating", "winner.rated_at", "winner.arrived_at")
 
 
-def add_up_users(rows: DataFrame) -> DataFrame:
-    """Combine partial ``n_ratings`` and rating ``total`` by user."""
-    return rows.groupBy("user_id").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("total").alias("total"))
+def as_totals(ratings: DataFrame, *keep: str) -> DataFrame:
+    """Each usable rating as a summary of itself alone: ``n_ratings``, their ``total`` and the ``best``."""
+    summary = "1 AS n_ratings", "rating AS total", "rating AS best"
+    return usable_ratings(ratings).selectExpr("user_id", "product_id", *keep, *summary)
+
+
+def add_up_totals(totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Combine such summaries by ``keys``."""
+    return totals.groupBy(*keys).agg(
+        F.sum("n_ratings").alias("n_ratings"), F.sum("total").alias("total"), F.max("best").alias("best"), *more
+    )
+
+
+def mean_of_totals() -> Column:
+    return F.col("total") / F.col("n_ratings")
 
 
 class RatingHistory:
@@ -43,32 +57,23 @@ class RatingHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._pairs = MergedTable(spark, folder, self._add_up_pairs, lazy=True)
+        # Pairs seldom repeat, so merging their folders saves little and can be rare.
+        self._pairs = MergedTable(spark, folder, lambda rows: add_up_totals(rows, ["user_id", "product_id"]), fan_in=10)
 
     def add(self, ratings: DataFrame, load: str) -> None:
-        rating = F.col("rating")
-        singles = usable_ratings(ratings).select(
-            "user_id", "product_id", F.lit(1).alias("n_ratings"), rating.alias("total"), rating.alias("best")
-        )
-        self._pairs.merge(singles, load)
+        self._pairs.merge(as_totals(ratings), load)
 
-    def scores(self) -> DataFrame:
-        """Each product's ``n_ratings`` and ``max_norm_rating`` under the users' present means."""
+    def scores(self, users: DataFrame | None = None) -> DataFrame:
+        """Each product's ``n_ratings`` and ``max_norm_rating``, from everybody or from ``users`` with their totals."""
         pairs = self._pairs.read_unmerged()
-        means = add_up_users(pairs).select(
-            "user_id", F.col("n_ratings").alias("user_ratings"), (F.col("total") / F.col("n_ratings")).alias("mean")
+        means = (add_up_totals(pairs, ["user_id"]) if users is None else users).select(
+            "user_id", F.col("n_ratings").alias("user_ratings"), mean_of_totals().alias("mean")
         )
         per_product = join_summary(pairs.drop("total"), means, ["user_id"], "user_ratings").groupBy("product_id")
         return per_product.agg(
             F.sum("n_ratings").alias("n_ratings"), F.max(F.col("best") - F.col("mean")).alias("max_norm_rating")
         )
 
-    @staticmethod
-    def _add_up_pairs(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id", "product_id").agg(
-            F.sum("n_ratings").alias("n_ratings"), F.sum("total").alias("total"), F.max("best").alias("best")
-        )
-
 
 class ProductScores(MaintainedTable):
     """Each product's ``max_norm_rating``; ``changed_in`` names the last load in which it appeared or moved."""

@@ -23,7 +23,7 @@ from trimeter.operators.clustering.sampling import DEFAULT_SEED, count_members,
 from trimeter.operators.clustering.silhouette import exact_silhouette
 from trimeter.plans.ranking import number_rows
 from trimeter.plans.scratch import checkpoint
-from trimeter.plans.skew import join_summary
+from trimeter.plans.summaries import Summary
 
 SEEDING_PASSES = 3
 SEEDS_PER_CLUSTER_AND_PASS = 2
@@ -49,7 +49,7 @@ def learn_clustering(points: DataFrame, k: int, seed: int = DEFAULT_SEED, iterat
     # At most k rows. A centre may end up without points, and would leave a gap in the labels.
     label = F.row_number().over(Window.orderBy("cluster_id")) - 1
     new_labels = count_members(labelled).table.withColumn("label", label)
-    relabelled = join_summary(labelled, new_labels, ["cluster_id"], "cluster_size")
+    relabelled = Summary(new_labels, ["cluster_id"], "cluster_size").attach(labelled)
     return relabelled.select("point_id", "features", F.col("label").alias("cluster_id"))
 
 

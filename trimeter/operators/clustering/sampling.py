@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import positive_set, require_positive
+from trimeter.functions.binding import once
 from trimeter.functions.numbers import uniform_draw
 from trimeter.operators.clustering.centres import Centres
 from trimeter.operators.clustering.points import cluster_members
@@ -39,10 +40,9 @@ def with_each(rows: DataFrame, name: str, values: Iterable[int]) -> DataFrame:
 
 def draw_samples(members: DataFrame, sizes: Summary, t_values: Sequence[int], seeds: Sequence[int]) -> DataFrame:
     """The samples for every ``seed`` and ``t``, in one pass: a point appears once for each that it is in."""
-    drawn = with_each(sizes.attach(members), "seed", seeds)
-    draw = uniform_draw(F.col("point_id"), F.col("seed"))
-    in_largest = drawn.where(draw < inclusion_probability(max(t_values)))
-    return with_each(in_largest, "t", t_values).where(draw < inclusion_probability(F.col("t")))
+    seeded = with_each(sizes.attach(members), "seed", seeds)
+    drawn = seeded.withColumn("draw", once(uniform_draw(F.col("point_id"), F.col("seed"))))
+    return with_each(drawn, "t", t_values).where(F.col("draw") < inclusion_probability(F.col("t")))
 
 
 def stratified_sample(points: DataFrame, t: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -59,18 +59,22 @@ def exact_silhouette(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return mean_silhouette(exact_scores(points, by), by)
 
 
-def cluster_distance_sums(points: DataFrame, sample: DataFrame) -> DataFrame:
-    """``dist_sum``: each point's summed distance to the sampled points of each ``target_cluster_id``."""
-    return cluster_mean_distances(points, sample, t=1).select("point_id", "target_cluster_id", "dist_sum")
+def cluster_distance_sums(points: DataFrame, sample: DataFrame | None = None, t: int | None = None) -> DataFrame:
+    """``dist_sum``: each point's summed distance to the sampled points of each ``target_cluster_id``.
+
+    Here and in the next two operators, ``sample`` defaults to ``stratified_sample(points, t)``.
+    """
+    distances = cluster_mean_distances(points, sample, t if sample is None else 1)
+    return distances.select("point_id", "target_cluster_id", "dist_sum")
 
 
-def cluster_mean_distances(points: DataFrame, sample: DataFrame, t: int) -> DataFrame:
+def cluster_mean_distances(points: DataFrame, sample: DataFrame | None = None, t: int | None = None) -> DataFrame:
     """``cluster_distance_sums`` divided by the expected sample size and by the drawn one (null if it is 0)."""
     members = cluster_members(points)
     target = F.col("target")
     dist_sum = target["n_points"] * squared_distance("features", target["centroid"]) + target["sse"]
     return (
-        _centres_of_sample(members, sample, t)
+        _estimated_centres(members, t, sample=sample)
         .beside_each(members)
         .withColumn("dist_sum", dist_sum)
         .select(
@@ -83,28 +87,30 @@ def cluster_mean_distances(points: DataFrame, sample: DataFrame, t: int) -> Data
     )
 
 
-def cohesion_separation(points: DataFrame, sample: DataFrame, t: int | None = None) -> DataFrame:
-    """Every point's ``a`` and ``b`` against a given sample.
+def cohesion_separation(points: DataFrame, sample: DataFrame | None = None, t: int | None = None) -> DataFrame:
+    """Every point's ``a`` and ``b`` against a sample.
 
     With ``t``, sums are divided by the expected sample size. Without it they are divided by the drawn size,
     and clusters that drew nothing are left out.
     """
     members = cluster_members(points)
-    sample = cluster_members(sample, dimension=dimension_of(members))
-    centres = Centres.of_members(sample) if t is None else _centres_of_sample(members, sample, t)
+    if t is None and sample is not None:
+        centres = Centres.of_members(cluster_members(sample, dimension=dimension_of(members)))
+    else:
+        centres = _estimated_centres(members, t, sample=sample)
     return centres.compare(members).drop("features", "rival_id")
 
 
 def approx_silhouette_points(points: DataFrame, t: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every point's ``a``, ``b`` and ``silhouette``, estimated against ``stratified_sample(points, t, seed)``."""
     members = cluster_members(points)
-    return score_points(members, _draw_centres(members, t, seed)).drop("features", "rival_id")
+    return score_points(members, _estimated_centres(members, t, seed)).drop("features", "rival_id")
 
 
 def approx_silhouette(points: DataFrame, t: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n_points``, ``n_clusters``, ``n_sampled`` and the mean estimated ``silhouette`` of all points."""
     members = cluster_members(points)
-    centres = _draw_centres(members, t, seed)
+    centres = _estimated_centres(members, t, seed)
     n_sampled = centres.table.agg(F.zeroifnull(F.sum("n_points"))).scalar().alias("n_sampled")
     return mean_silhouette(score_points(members, centres)).select("n_points", "n_clusters", n_sampled, "silhouette")
 
@@ -134,16 +140,14 @@ def silhouette_report(points: DataFrame, t: int, seed: int = DEFAULT_SEED, timed
     return points.sparkSession.createDataFrame(figures).select(*columns, "approx_ms", "exact_ms")
 
 
-def _centres_of_sample(members: DataFrame, sample: DataFrame, t: int) -> Centres:
-    require_positive(t=t)
-    sampled = cluster_members(sample, dimension=dimension_of(members))
-    return Centres.of_sample(sampled, count_members(members).table, t)
-
-
-def _draw_centres(members: DataFrame, t: int, seed: int) -> Centres:
+def _estimated_centres(
+    members: DataFrame, t: int | None, seed: int = DEFAULT_SEED, sample: DataFrame | None = None
+) -> Centres:
     require_positive(t=t)
     sizes = count_members(members)
-    return Centres.of_sample(draw_samples(members, sizes, [t], [seed]), sizes.table, t)
+    if sample is None:
+        sample = draw_samples(members, sizes, [t], [seed])
+    return Centres.of_sample(cluster_members(sample, dimension=dimension_of(members)), sizes.table, t)
 
 
 def _run_timed(one_row: Callable[[], DataFrame], name: str) -> dict[str, pa.Array]:

@@ -13,15 +13,21 @@ from trimeter.operators.clustering.silhouette import exact_scores, score_points
 from trimeter.plans.scratch import checkpoint
 from trimeter.plans.summaries import side_by_side
 
+# With this t every cluster is sampled whole, which makes the estimate exact.
+ABOVE_EVERY_SIZE = 2**62
+
 
 def silhouette_accuracy_sweep(points: DataFrame, t_values: Iterable[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """For each ``t``, the ``estimate`` beside the ``exact_value``, to help choose a sample size."""
-    members = cluster_members(points)
-    t_values = positive_set("t", t_values)
-    exact = exact_scores(members).agg(F.avg("silhouette")).first()[0]
-    exact_value = F.lit(exact).cast("double")
-    return _estimates(members, t_values, [seed], "t", t_values).withColumns(
-        {"exact_value": exact_value, "abs_error": F.abs(F.col("estimate") - exact_value)}
+    trials = [*positive_set("t", t_values), ABOVE_EVERY_SIZE]
+    is_exact = F.col("t") == ABOVE_EVERY_SIZE
+    # One row for each t that the caller listed.
+    exact_value = F.max(F.when(is_exact, F.col("estimate"))).over(Window.partitionBy())
+    return (
+        _estimates(cluster_members(points), trials, [seed], "t", trials)
+        .withColumn("exact_value", exact_value)
+        .where(~is_exact)
+        .withColumns({"t": F.col("t").cast("int"), "abs_error": F.abs(F.col("estimate") - F.col("exact_value"))})
     )
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.operators.ratings.normalize import usable_ratings
-from trimeter.plans.scratch import checkpoint
+from trimeter.plans.partitions import fixed_partitions_for
+from trimeter.plans.scratch import cached, checkpoint
 from trimeter.plans.skew import SLICE, copy_into_slices, deal_into_slices, hot_keys, slice_count
-from trimeter.settings import SHUFFLE_PARTITIONS
 
 
 def product_effects(ratings: DataFrame, iterations: int = 10) -> DataFrame:
@@ -22,16 +22,12 @@ def product_effects(ratings: DataFrame, iterations: int = 10) -> DataFrame:
     require_positive(iterations=iterations)
     rows = usable_ratings(ratings).select("user_id", "product_id", "rating")
     levels = checkpoint(_mean_residuals(rows.withColumn("offset", F.lit(0.0)), "user_id"))
-    by_user = _partitioned(rows, levels, "user_id")
-    first = effects = checkpoint(_mean_residuals(_with_offsets(by_user, levels, "user_id"), "product_id"))
-    by_product = _partitioned(rows, first, "product_id")
-    try:
-        for _ in range(iterations - 1):
-            levels = _mean_residuals(_with_offsets(by_product, effects, "product_id"), "user_id")
-            effects = checkpoint(_mean_residuals(_with_offsets(by_user, levels, "user_id"), "product_id"))
-    finally:
-        by_user.unpersist()
-        by_product.unpersist()
+    with cached(_partitioned(rows, levels, "user_id")) as by_user:
+        first = effects = checkpoint(_mean_residuals(_with_offsets(by_user, levels, "user_id"), "product_id"))
+        with cached(_partitioned(rows, first, "product_id")) as by_product:
+            for _ in range(iterations - 1):
+                levels = _mean_residuals(_with_offsets(by_product, effects, "product_id"), "user_id")
+                effects = checkpoint(_mean_residuals(_with_offsets(by_user, levels, "user_id"), "product_id"))
     last = effects.select("product_id", F.col("offset").alias("effect"))
     return first.withColumnRenamed("offset", "first_effect").join(last, "product_id")
 
@@ -43,8 +39,7 @@ def _mean_residuals(rows: DataFrame, key: str) -> DataFrame:
 
 def _partitioned(rows: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
     sliced = deal_into_slices(rows, hot_keys(offsets, [key], "n_ratings"), [key])
-    n_partitions = SHUFFLE_PARTITIONS.of(rows.sparkSession)
-    return sliced.repartition(n_partitions, key, SLICE).sortWithinPartitions(key, SLICE).persist()
+    return sliced.repartition(fixed_partitions_for(rows), key, SLICE).sortWithinPartitions(key, SLICE)
 
 
 def _with_offsets(partitioned: DataFrame, offsets: DataFrame, key: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trimeter.functions.binding import let
+from trimeter.functions.binding import once
 from trimeter.functions.text import tally, words
 from trimeter.operators.clustering.silhouette import silhouette_of
 from trimeter.operators.text.counts import Splitter
 from trimeter.plans.ranking import number_rows
 from trimeter.plans.scratch import materialize
-from trimeter.plans.skew import join_lookup, join_summary
+from trimeter.plans.skew import join_lookup
 from trimeter.plans.summaries import Summary
 
 # A distance below this is what rounding leaves of 2 - 2 * 1, the distance between equal documents.
@@ -27,10 +27,9 @@ def vocabulary_silhouette(docs: DataFrame, group: str, split: Splitter = words)
     """
     members = docs.where(F.col(group).isNotNull()).select("doc_id", group, split(F.col("text")).alias("words"))
     groups = _numbered_groups(members, group)
-    n_groups = groups.count()
+    n_groups = groups.table.count()
     width = min(max(n_groups, 1), GROUPS_PER_BLOCK)
-    numbered = join_summary(members, groups, [group], "n_documents")
-    terms = numbered.select("doc_id", "number", "n_documents", F.inline(_unit_vector(F.col("words"))))
+    terms = _unit_vectors(groups.attach(members).drop(group))
 
     # The groups are dealt into blocks, in which each has a column, so that one joined row serves a whole block.
     block, slot, slots = F.floor(F.col("number") / width), F.col("number") % width, range(width)
@@ -54,27 +53,22 @@ def vocabulary_silhouette(docs: DataFrame, group: str, split: Splitter = words)
         F.when(F.lit(n_groups > 1), _distance(nearest_dot)).alias("b"),
     )
     scores = documents.groupBy("number").agg(F.avg(silhouette_of(F.col("a"), F.col("b"))).alias("silhouette"))
-    return groups.join(scores, "number").drop("number")
+    return groups.table.join(scores, "number").drop("number")
 
 
-def _numbered_groups(members: DataFrame, group: str) -> DataFrame:
+def _numbered_groups(members: DataFrame, group: str) -> Summary:
     """The groups that have documents with words, with their ``n_documents`` and a ``number`` from 0."""
     sizes = members.where(F.size("words") > 0).groupBy(group).agg(F.count("*").alias("n_documents"))
     numbered = number_rows(sizes, [group]).withColumn("number", F.col("rank") - 1).drop("rank")
-    return Summary(numbered, [group], "n_documents").table
+    return Summary(numbered, [group], "n_documents")
 
 
-def _unit_vector(document_words: Column) -> Column:
-    def scaled(counts: Column) -> Column:
-        length = F.sqrt(F.aggregate(counts["n"], F.lit(0.0), lambda acc, n: acc + n * n))
-        return let(
-            length,
-            lambda norm: F.transform(
-                counts, lambda term: F.struct(term["word"].alias("word"), (term["n"] / norm).alias("weight"))
-            ),
-        )
-
-    return let(tally(document_words), scaled)
+def _unit_vectors(members: DataFrame) -> DataFrame:
+    """One row per document and distinct ``word``, with its ``weight`` in the document's vector of length 1."""
+    length = F.sqrt(F.aggregate("counts.n", F.lit(0.0), lambda total, n: total + n * n))
+    tallied = members.withColumn("counts", once(tally(F.col("words")))).withColumn("length", once(length))
+    terms = tallied.select("*", F.inline("counts"))
+    return terms.select(*members.drop("words").columns, "word", (F.col("n") / F.col("length")).alias("weight"))
 
 
 def _distance(dot: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from trimeter.arguments import require_positive
+from trimeter.settings import SHUFFLE_PARTITIONS
 
 # Below the first size a task costs more than it saves; from the second on, file splits are parallel enough.
 MIN_BYTES_PER_TASK = 256 * 1024
@@ -23,11 +24,16 @@ def widen(rows: DataFrame, unique_key: str, min_partitions: int = 1) -> DataFram
     """
     require_positive(min_partitions=min_partitions)
     size = estimated_bytes(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min_partitions, min(cores, size // MIN_BYTES_PER_TASK))
+    tasks = max(min_partitions, _busy_cores(rows, size))
     return rows.repartition(tasks, unique_key) if tasks > 1 and size < tasks * AMPLE_BYTES_PER_TASK else rows
 
 
+def fixed_partitions_for(rows: DataFrame) -> int:
+    """The partitions for a shuffle that Spark cannot shrink later: the session's number, or fewer for a small input."""
+    size = estimated_bytes(rows)
+    return min(max(1, _busy_cores(rows, size), size // AMPLE_BYTES_PER_TASK), SHUFFLE_PARTITIONS.of(rows.sparkSession))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``, as ``explain("cost")`` prints it. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -36,3 +42,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``, so that a join needs no shuffle."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _busy_cores(rows: DataFrame, size: int) -> int:
+    return min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)

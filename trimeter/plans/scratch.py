@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Their lineage stays, so a lost part is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

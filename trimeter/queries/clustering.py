@@ -84,20 +84,17 @@ def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_distance_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed distance from every map point to the sample of every cluster."""
-    points = _wide_map_points(spark, data_dir)
-    return silhouette.cluster_distance_sums(points, sampling.stratified_sample(points, T))
+    return silhouette.cluster_distance_sums(_wide_map_points(spark, data_dir), t=T)
 
 
 def cluster_mean_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summed and the mean distance from every map point to the sample of every cluster."""
-    points = _wide_map_points(spark, data_dir)
-    return silhouette.cluster_mean_distances(points, sampling.stratified_sample(points, T), T)
+    return silhouette.cluster_mean_distances(_wide_map_points(spark, data_dir), t=T)
 
 
 def cohesion_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature point's estimated distance to its own cluster and to the nearest other."""
-    points = _feature_points(spark, data_dir)
-    return silhouette.cohesion_separation(points, sampling.stratified_sample(points, T), T)
+    return silhouette.cohesion_separation(_feature_points(spark, data_dir), t=T)
 
 
 def approx_silhouette_points(spark: SparkSession, data_dir: str) -> DataFrame:

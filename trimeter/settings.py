@@ -1,5 +1,7 @@
 """Tuning knobs, read from the Spark session. They choose between plans and never change a result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,16 @@ class Setting(NamedTuple):
     def of(self, spark: SparkSession) -> int:
         return int(spark.conf.get(self.key, str(self.default)))
 
+    @contextmanager
+    def set_to(self, spark: SparkSession, value: int) -> Iterator[None]:
+        """Change the setting for the length of a block."""
+        before = self.of(spark)
+        spark.conf.set(self.key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(self.key, before)
+
 
 # A summary is broadcast only if it holds at most this many numbers (32 MB of doubles).
 MAX_BROADCAST_VALUES = Setting("spark.trimeter.maxBroadcastValues", 4_000_000)

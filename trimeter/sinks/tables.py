@@ -11,18 +11,24 @@ from pyspark.sql.types import StructType
 from trimeter.arguments import require_path
 from trimeter.sinks.files import list_names, write_lines
 
-# A merged table is rewritten at the latest when this many loads have piled up beside it.
-MAX_PENDING_LOADS = 16
-
 
 class Commit(NamedTuple):
-    """The parts of a data folder's name, such as ``00000002.full.2025-02-01.5f3a9c1e``."""
+    """A folder that stands for the commits from ``first`` up to its own ``number``, the one that applied ``load``."""
 
-    number: str
-    kind: str
+    number: int
+    first: int
     load: str
     attempt: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}.{self.first:08d}.{self.load}.{self.attempt}"
+
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        number, first, load, attempt = name.split(".")
+        return cls(int(number), int(first), load, attempt)
+
 
 class StoredTable:
     """A table that changes by whole commits, each named after the load that it applies.
@@ -38,51 +44,50 @@ class StoredTable:
         require_path(path=path)
         self.spark = spark
         self.path = path.rstrip("/")
-        self._commits = [Commit(*name.split(".")) for name in list_names(spark, f"{self.path}/_commits")]
+        self._commits = [Commit.named(name) for name in list_names(spark, f"{self.path}/_commits")]
         self._schema: StructType | None = None
+        if any(commit.number != place for place, commit in enumerate(self._commits, 1)):
+            raise RuntimeError(f"the markers in {self.path}/_commits have a gap, or come from two writers at once")
 
     @property
     def loads(self) -> list[str]:
         """The names of the loads applied so far, in order."""
         return [commit.load for commit in self._commits]
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table: the last full version and what was appended since."""
-        full = [index for index, commit in enumerate(self._commits) if commit.kind == "full"]
-        return [self._folder(commit) for commit in self._commits[max(full, default=0) :]]
+    def folders(self, since: int = 1) -> list[str]:
+        """The Parquet folders that make up the table, or its part from the commit numbered ``since`` on."""
+        found, number = [], len(self._commits)
+        while number >= since:
+            commit = self._commits[number - 1]
+            found.append(f"{self.path}/{commit.name}")
+            number = commit.first - 1
+        return found
 
     def read(self) -> DataFrame:
-        if not self._commits:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return self._read(self.folders())
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows that one commit wrote."""
-        return self._read([self._folder(self._commits[self.loads.index(load)])])
-
     def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows`` to the table, unless ``load`` has been applied."""
-        self._commit(rows, "more", load)
+        self._commit(rows, load, first=len(self._commits) + 1)
 
     def replace(self, rows: DataFrame, load: str, **write_options: object) -> None:
         """Make ``rows`` the whole table, unless ``load`` has been applied. They may derive from ``read()``."""
-        self._commit(rows, "full", load, **write_options)
+        self._commit(rows, load, first=1, **write_options)
 
-    def _commit(self, rows: DataFrame, kind: str, load: str, **write_options: object) -> None:
+    def _commit(self, rows: DataFrame, load: str, first: int, **write_options: object) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", load):
             raise ValueError(f"a load's name may hold only letters, digits, '-' and '_', got {load!r}")
         if load in self.loads:
             return
-        commit = Commit(f"{len(self._commits) + 1:08d}", kind, load, uuid.uuid4().hex[:8])
-        rows.write.options(**write_options).parquet(self._folder(commit))
-        write_lines(self.spark, f"{self.path}/_commits/{'.'.join(commit)}", [])
+        commit = Commit(len(self._commits) + 1, first, load, uuid.uuid4().hex[:8])
+        rows.write.options(**write_options).parquet(f"{self.path}/{commit.name}")
+        write_lines(self.spark, f"{self.path}/_commits/{commit.name}", [])
         self._commits.append(commit)
         self._schema = rows.schema
 
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{'.'.join(commit)}"
-
     def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*folders)
 
@@ -91,15 +96,19 @@ class MergedTable(StoredTable):
     """A stored table with one row per key, into which loads are merged.
 
     ``combine`` reduces rows with the same key to one row of the same schema, and must give the same result
-    however the rows are split into groups first. Rewriting a large table for every small load would make the
-    total cost quadratic, so loads wait beside it until they are worth a rewrite, and ``read`` merges them in.
-    A table that is only ever read unmerged can be ``lazy``, and then waits as long as is allowed.
+    however the rows are split into groups first.
+
+    Rewriting the whole table for every load would make the total cost quadratic. Instead, every ``fan_in``
+    folders of equally many loads are merged into one, so a row is rewritten a logarithmic number of times,
+    and ``read`` merges the few folders that remain.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], lazy: bool = False):
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 3):
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, got {fan_in!r}")
         super().__init__(spark, path)
         self._combine = combine
-        self._lazy = lazy
+        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
         return self.read_unmerged() if len(self.folders()) == 1 else self._combine(self.read_unmerged())
@@ -110,14 +119,13 @@ class MergedTable(StoredTable):
 
     def merge(self, changes: DataFrame, load: str) -> None:
         """Insert the new keys of ``changes`` and update the known ones, unless ``load`` has been applied."""
-        pending = len(self.folders())
-        rewritten = len(self.loads) - pending + 1
-        if not self.loads:
-            self.replace(self._combine(changes), load)
-        elif pending >= MAX_PENDING_LOADS or (not self._lazy and pending >= rewritten / 2):
-            self.replace(self._combine(self.read_unmerged().unionByName(changes)), load)
-        else:
-            self.append(self._combine(changes), load)
+        number, span = len(self._commits) + 1, 1
+        while number % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        first = number - span + 1
+        if span > 1:
+            changes = self._read(self.folders(since=first)).unionByName(changes)
+        self._commit(self._combine(changes), load, first)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -131,5 +139,5 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a table that ``save_table`` or ``StoredTable`` wrote."""
+    """The current content of a table that ``save_table`` or a plain ``StoredTable`` wrote."""
     return StoredTable(spark, path).read()

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trimeter.arguments import require_path, require_positive
 from trimeter.incremental.loads import MaintainedTable
+from trimeter.plans.partitions import fixed_partitions_for
+from trimeter.settings import SHUFFLE_PARTITIONS
 from trimeter.sinks.tables import MergedTable, StoredTable
 
 
@@ -22,15 +24,20 @@ class LiveTable(MaintainedTable):
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Follow ``stream`` until it is stopped; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Follow ``stream`` until it is stopped; ``trigger`` is as for ``DataStreamWriter.trigger``.
+
+        ``partitions`` replaces the session's number of shuffle partitions, which a stream keeps for life.
+        """
         writer = self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._take_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/_progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        session = stream.sparkSession
+        with SHUFFLE_PARTITIONS.set_to(session, partitions or SHUFFLE_PARTITIONS.of(session)):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process all that ``stream`` has at present, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
         return self.read()
 
     def replay(self, path: str, schema: str, batches: int = 3) -> DataFrame:
@@ -47,7 +54,7 @@ class LiveTable(MaintainedTable):
             table, (path,) = copy.read(), copy.folders()
         files_per_batch = max(round(len(table.inputFiles()) / batches), 1)
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-        return self.catch_up(reader.parquet(path))
+        return self.catch_up(reader.parquet(path), fixed_partitions_for(table))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream, before it is cut into batches."""

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.functions.dates import utc_day
-from trimeter.incremental.ratings import RatingHistory, add_up_users
+from trimeter.functions.numbers import RANKING_DECIMALS
+from trimeter.incremental.ratings import RatingHistory, add_up_totals, as_totals, mean_of_totals
 from trimeter.operators.ratings.normalize import usable_ratings
 from trimeter.operators.ratings.ranking import top_scores
-from trimeter.plans.partitions import widen
+from trimeter.plans.partitions import widen, will_be_broadcast
+from trimeter.plans.scratch import cached, checkpoint
 from trimeter.sinks.tables import MergedTable, StoredTable
 from trimeter.sources.lines import rejected_lines
 from trimeter.sources.ratings import accepted_ratings, parse_rating_lines
 from trimeter.streaming.live import LiveTable
 
+SHORTLISTED_USERS = 2000
+
 
 class RatingIntake(LiveTable):
     """From a stream of raw lines: the typed ``ratings``, a ``quarantine`` of bad lines, and each user's mean."""
@@ -22,36 +26,60 @@ class RatingIntake(LiveTable):
         super().__init__(spark, folder)
         self.ratings = StoredTable(spark, f"{folder}/ratings")
         self.quarantine = StoredTable(spark, f"{folder}/rejected")
-        self.result = MergedTable(spark, f"{folder}/users", add_up_users)
+        self.result = MergedTable(spark, f"{folder}/users", lambda rows: add_up_totals(rows, ["user_id"]))
 
     def read(self) -> DataFrame:
-        mean = F.col("total") / F.col("n_ratings")
-        return self.result.read().select("user_id", "n_ratings", mean.alias("mean_rating"))
+        return self.result.read().select("user_id", "n_ratings", mean_of_totals().alias("mean_rating"))
 
     def _update(self, rows: DataFrame, load: str) -> None:
-        parsed = parse_rating_lines(widen(rows, "line_id")).persist()
-        try:
+        with cached(parse_rating_lines(widen(rows, "line_id"))) as parsed:
             ratings = accepted_ratings(parsed)
             self.quarantine.append(rejected_lines(parsed), load)
             self.ratings.append(ratings, load)
-            self.result.merge(ratings.selectExpr("user_id", "1 AS n_ratings", "rating AS total"), load)
-        finally:
-            parsed.unpersist()
+            self.result.merge(as_totals(ratings).drop("product_id"), load)
 
 
 class LiveTopProducts(LiveTable):
-    """The ``top_t`` products, rescored after each batch because new ratings shift their users' means."""
+    """The ``top_t`` products, revised after each batch because new ratings shift their users' means.
+
+    Only the few users whose best rating lies far enough above their mean can decide the list, so only their
+    ratings are scored again, and the rest of the history is never shuffled.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, top_t: int):
         require_positive(top_t=top_t)
         super().__init__(spark, folder)
         self._top_t = top_t
         self._history = RatingHistory(spark, f"{folder}/history")
+        self._users = MergedTable(spark, f"{folder}/users", self._add_up_users)
         self.result = StoredTable(spark, f"{folder}/top")
 
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return usable_ratings(stream).select("user_id", "product_id", "rating")
+
     def _update(self, rows: DataFrame, load: str) -> None:
         self._history.add(rows, load)
-        self.result.replace(top_scores(self._history.scores(), self._top_t), load)
+        self._users.merge(as_totals(rows).withColumn("favourite", F.xxhash64("product_id")).drop("product_id"), load)
+        self.result.replace(top_scores(self._history.scores(self._contenders()), self._top_t), load)
+
+    def _contenders(self) -> DataFrame:
+        """The users who can put a product on the list: a shortlist if that provably holds them all, else everyone.
+
+        A user's favourite product scores at least their lead, the best rating less the mean. The list's last
+        score is thus no lower than the lead of the ``top_t``-th favourite, and a smaller lead cannot reach it.
+        """
+        users = self._users.read().withColumn("lead", F.col("best") - mean_of_totals())
+        leaders = users.orderBy(F.desc("lead")).limit(SHORTLISTED_USERS).toArrow().sort_by([("lead", "descending")])
+        leads = leaders.to_pandas()
+        favourites = leads.drop_duplicates("favourite")["lead"]
+        tie_margin = 2 * 10.0**-RANKING_DECIMALS
+        if len(favourites) >= self._top_t and leads["lead"].min() < favourites.iloc[self._top_t - 1] - tie_margin:
+            return self.spark.createDataFrame(leaders)
+        return users
+
+    @staticmethod
+    def _add_up_users(rows: DataFrame) -> DataFrame:
+        return add_up_totals(rows, ["user_id"], F.max_by("favourite", "best").alias("favourite"))
 
 
 class DailyProductRatings(LiveTable):
@@ -63,35 +91,29 @@ class DailyProductRatings(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = StoredTable(spark, f"{folder}/seen")
-        self.result = MergedTable(spark, f"{folder}/days", self._add_up)
+        self._days = MergedTable(spark, f"{folder}/days", lambda rows: add_up_totals(rows, ["day", "product_id"]))
+        # Committed last, so that a batch which is repeated after a stop finds the same ratings new again.
+        self.result = self._seen = MergedTable(
+            spark, f"{folder}/seen", lambda rows: rows.sortWithinPartitions("day"), fan_in=10
+        )
 
     def read(self) -> DataFrame:
-        mean = F.col("total") / F.col("n_ratings")
-        return self.result.read().select("day", "product_id", "n_ratings", mean.alias("mean_rating"), "max_rating")
+        mean, best = mean_of_totals().alias("mean_rating"), F.col("best").alias("max_rating")
+        return self._days.read().select("day", "product_id", "n_ratings", mean, best)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_ratings(stream, "rated_at").select("rated_at", "product_id", "user_id", "rating")
+        ratings = usable_ratings(stream, "rated_at").select("rated_at", "product_id", "user_id", "rating")
+        return ratings.withColumn("day", utc_day("rated_at"))
 
     def _update(self, rows: DataFrame, load: str) -> None:
-        dated = rows.withColumn("day", utc_day("rated_at"))
-        fresh = dated.distinct()
-        if self._seen.loads:
-            days = [day for (day,) in dated.select("day").distinct().collect()]
-            known = self._seen.read().where(F.col("day").isin(days))
-            # The semi join comes first because it can broadcast a small batch, and leave the history unshuffled.
-            fresh = fresh.join(known.join(fresh, fresh.columns, "left_semi"), fresh.columns, "left_anti")
-        self._seen.append(fresh, load)
-        rating = F.col("rating")
-        singles = self._seen.read_load(load).select(
-            "day", "product_id", F.lit(1).alias("n_ratings"), rating.alias("total"), rating.alias("max_rating")
-        )
-        self.result.merge(singles, load)
-
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "product_id").agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            F.sum("total").alias("total"),
-            F.max("max_rating").alias("max_rating"),
-        )
+        fresh = checkpoint(self._unseen(rows) if self._seen.loads else rows.distinct())
+        self._days.merge(as_totals(fresh, "day").drop("user_id"), load)
+        self._seen.merge(fresh, load)
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        days = [day for (day,) in rows.select("day").distinct().collect()]
+        known = self._seen.read_unmerged().where(F.col("day").isin(days))
+        if will_be_broadcast(rows):
+            known = known.join(F.broadcast(rows), rows.columns, "left_semi")
+        both = rows.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+        return both.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
