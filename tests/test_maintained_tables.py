@@ -12,7 +12,8 @@ from tests.support import arrow_table, assert_matches_sql, assert_same_rows, fra
 from trimeter.incremental.loads import apply_monthly_loads
 from trimeter.incremental.ratings import ProductScores
 from trimeter.incremental.words import WordCounts
-from trimeter.operators.ratings.ranking import top_products
+from trimeter.operators.ratings.normalize import max_normalized_rating
+from trimeter.operators.ratings.ranking import top_products, top_scores
 from trimeter.queries import clustering, clustering_sql, ratings, ratings_sql, text, text_sql
 from trimeter.sinks import tables
 from trimeter.sinks.tables import MergedTable, StoredTable, read_table, save_table
@@ -142,8 +143,8 @@ def test_two_writers_at_once_are_noticed(spark, tmp_path):
 
 
 @pytest.mark.parametrize("top_t, shortlist", [(1, 1), (1, 2), (2, 3), (5, 3)])
-def test_the_live_top_list_equals_the_batch_one_after_every_load(spark, tmp_path, monkeypatch, top_t, shortlist):
-    monkeypatch.setattr("trimeter.streaming.ratings.SHORTLISTED_USERS", shortlist)
+def test_top_lists_are_exact_whatever_the_shortlist_holds(spark, tmp_path, monkeypatch, top_t, shortlist):
+    monkeypatch.setattr("trimeter.operators.ratings.ranking.SHORTLISTED_USERS", shortlist)
     loads = [
         [("z", "u", 5.0), ("y", "u", 5.0), ("low", "u", -1.0), ("x", "v", 4.0), ("low", "v", 2.0)],
         [("a", "almost", 4.9999996), ("low", "almost", 1.0)],
@@ -152,7 +153,10 @@ def test_the_live_top_list_equals_the_batch_one_after_every_load(spark, tmp_path
     table = LiveTopProducts(spark, str(tmp_path), top_t)
     for number, rows in enumerate(loads, 1):
         table.apply(frame(spark, rows, RATINGS), f"load-{number}")
-        assert_same_rows(table.read(), top_products(frame(spark, sum(loads[:number], []), RATINGS), top_t))
+        so_far = frame(spark, sum(loads[:number], []), RATINGS)
+        from_all_users = rows_of(top_scores(max_normalized_rating(so_far), top_t))
+        assert_same_rows(table.read(), from_all_users)
+        assert_same_rows(top_products(so_far, top_t), from_all_users)
 
 
 def test_bad_load_names_and_missing_tables_are_refused(spark, tmp_path):

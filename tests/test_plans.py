@@ -112,9 +112,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
-def test_top_products_sorts_nothing_whole_and_reads_three_columns(spark, sample_dir):
+def test_top_products_shuffles_no_rating_and_reads_three_columns(spark, sample_dir, large_scale_plans):
     plan = plan_of(ratings.top_products(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "rated_at" not in plan and "IsNotNull(user_id)" in plan
+    assert "hashpartitioning(user_id" not in plan
 
 
 def test_groups_are_trimmed_before_their_shuffle(spark, sample_dir):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.functions.conditions import none_null
@@ -16,10 +16,13 @@ def usable_ratings(ratings: DataFrame, *also_required: str) -> DataFrame:
     return ratings.where(none_null("product_id", "user_id", *also_required) & is_finite("rating"))
 
 
+def mean_aggregates() -> list[Column]:
+    return [F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")]
+
+
 def user_mean_rating(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each user's ``n_ratings`` and ``mean_rating``, separately for every value of the ``by`` columns."""
-    per_user = usable_ratings(ratings, *by).groupBy(*by, "user_id")
-    return per_user.agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    return usable_ratings(ratings, *by).groupBy(*by, "user_id").agg(*mean_aggregates())
 
 
 def with_user_means(ratings: DataFrame, means: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.functions.dates import utc_month
-from trimeter.functions.numbers import ranking_score, short_decimal
-from trimeter.operators.ratings.normalize import max_normalized_rating, user_mean_rating, with_user_means
+from trimeter.functions.numbers import RANKING_DECIMALS, ranking_score, short_decimal
+from trimeter.operators.ratings.normalize import max_normalized_rating, mean_aggregates, usable_ratings, with_user_means
 from trimeter.plans.ranking import rank_all, top_per_group, top_rows
-from trimeter.plans.summaries import Summary
+from trimeter.plans.scratch import checkpoint
+from trimeter.plans.summaries import side_by_side
+
+SHORTLISTED_USERS = 2000
+
+# Scores further apart than this cannot be rounded to the same value.
+TIE_MARGIN = 2 * 10.0**-RANKING_DECIMALS
 
 
 def best_first() -> list[Column]:
@@ -24,9 +30,29 @@ def top_scores(scores: DataFrame, top_t: int) -> DataFrame:
     return top_rows(scores, best_first(), top_t).select("rank", "product_id", "max_norm_rating")
 
 
+def contenders(users: DataFrame, top_t: int) -> DataFrame:
+    """Of ``users``, those who can put a product among the ``top_t``: a shortlist if it provably holds them all.
+
+    A row has the user's ``n_ratings``, ``mean_rating``, ``best`` rating, and a hash of the ``favourite`` product
+    that got it. No rating of theirs scores more than their lead, ``best - mean_rating``, and their favourite
+    scores at least that. The list thus ends no lower than the lead behind the ``top_t``-th distinct favourite.
+    If the shortlist does not reach clearly below that, all users are returned.
+    """
+    require_positive(top_t=top_t)
+    by_lead = users.withColumn("lead", F.col("best") - F.col("mean_rating")).orderBy(F.desc("lead"))
+    shortlist = by_lead.limit(SHORTLISTED_USERS).toArrow()
+    leads = shortlist.group_by("favourite").aggregate([("lead", "max")])["lead_max"].sort("descending").to_pylist()
+    if len(leads) >= top_t and min(shortlist["lead"].to_pylist()) < leads[top_t - 1] - TIE_MARGIN:
+        return users.sparkSession.createDataFrame(shortlist)
+    return users
+
+
 def top_products(ratings: DataFrame, top_t: int) -> DataFrame:
-    """The ``top_t`` products rated furthest above a rater's own mean."""
-    return top_scores(max_normalized_rating(ratings), top_t)
+    """The ``top_t`` products rated furthest above a rater's own mean.
+
+    One scan finds the few users who can decide the list and another their ratings, so no rating is shuffled.
+    """
+    return _top_among(ratings, _contenders_in(ratings, top_t), top_t)
 
 
 def top_products_report(ratings: DataFrame, top_t: int) -> DataFrame:
@@ -48,19 +74,14 @@ def top_products_explained(ratings: DataFrame, top_t: int) -> DataFrame:
 
     Where several ratings reach the score, the lowest ``user_id`` and then the highest rating is shown.
     """
-    require_positive(top_t=top_t)
-    means = user_mean_rating(ratings)
-    scores = (
-        with_user_means(ratings, means)
-        .groupBy("product_id")
-        .agg(F.max("norm_rating").alias("max_norm_rating"), F.count("*").alias("product_ratings"))
-    )
-    top = Summary(top_rows(scores, best_first(), top_t), ["product_id"], "product_ratings")
-    # Only the ratings of the winners take the second trip to the user means.
-    contenders = with_user_means(top.attach(ratings.select("product_id", "user_id", "rating")), means)
+    users = _contenders_in(ratings, top_t)
+    top = checkpoint(_top_among(ratings, users, top_t))
+    # At most top_t rows are broadcast, and only the ratings of these products go any further.
+    winning = usable_ratings(ratings).join(F.broadcast(top.select("product_id")), "product_id")
+    counts = winning.groupBy("product_id").agg(F.count("*").alias("product_ratings"))
     decisive_first = [ranking_score("norm_rating").desc(), "user_id", F.desc("rating")]
-    decisive = top_per_group(contenders, ["product_id"], decisive_first, 1).drop("rank")
-    return top.attach(decisive).select(
+    decisive = top_per_group(with_user_means(winning, users), ["product_id"], decisive_first, 1).drop("rank")
+    return side_by_side(top, counts, decisive, keys=["product_id"]).select(
         "rank",
         "product_id",
         "max_norm_rating",
@@ -75,3 +96,14 @@ def top_products_explained(ratings: DataFrame, top_t: int) -> DataFrame:
 def product_ranking(ratings: DataFrame) -> DataFrame:
     """Every product's ``rank`` in the whole catalogue, and the ``shared_rank`` that tied products have in common."""
     return rank_all(max_normalized_rating(ratings), ranking_score("max_norm_rating"), "product_id")
+
+
+def _contenders_in(ratings: DataFrame, top_t: int) -> DataFrame:
+    favourite = F.max_by(F.xxhash64("product_id"), "rating").alias("favourite")
+    per_user = usable_ratings(ratings).groupBy("user_id")
+    return contenders(per_user.agg(*mean_aggregates(), F.max("rating").alias("best"), favourite), top_t)
+
+
+def _top_among(ratings: DataFrame, users: DataFrame, top_t: int) -> DataFrame:
+    per_product = with_user_means(ratings, users).groupBy("product_id")
+    return top_scores(per_product.agg(F.max("norm_rating").alias("max_norm_rating")), top_t)

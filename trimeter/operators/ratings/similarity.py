@@ -18,10 +18,11 @@ from trimeter.functions.binding import once
 from trimeter.functions.numbers import NOISE, ranking_score
 from trimeter.functions.vectors import dot_product
 from trimeter.operators.ratings.normalize import normalize_ratings
+from trimeter.plans.partitions import fixed_partitions_for
 from trimeter.plans.ranking import top_per_group
 from trimeter.plans.scratch import materialize
 from trimeter.plans.skew import join_summary
-from trimeter.settings import ROWS_PER_SLICE, SHUFFLE_PARTITIONS
+from trimeter.settings import ROWS_PER_SLICE
 
 # A product's code is one sortable number: popularity class, serial number, and a bit per busy user who rated it.
 MAX_BUSY_USERS = 4
@@ -105,7 +106,7 @@ def _shared_ratings(chunks: DataFrame, min_common: int) -> DataFrame:
     """Codes ``p < q`` with at least ``min_common`` raters, as ``n_common``, and the ``dot`` of the chunks' values."""
     spark = chunks.sparkSession
     n_pairs = chunks.agg(F.sum(F.pow(F.size("codes"), 2) * F.col("n_chunks") / 2)).first()[0] or 0
-    n_tasks = max(SHUFFLE_PARTITIONS.of(spark), int(n_pairs // PAIRS_PER_TASK))
+    n_tasks = max(fixed_partitions_for(chunks), int(n_pairs // PAIRS_PER_TASK))
     n_slices = F.ceil(F.pow(2, F.shiftright("p", SERIAL_BITS + MAX_BUSY_USERS)) / ROWS_PER_SLICE.of(spark))
     n_busy = F.bit_count(F.col("p").bitwiseAND(F.col("q")).bitwiseAND(2**MAX_BUSY_USERS - 1))
     per_slice = (

@@ -39,9 +39,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``, so that a join needs no shuffle."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` have already been collected, or are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return rows.isLocal() or estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def hashed_if_it_fits(rows: DataFrame) -> DataFrame:
+    """Ask for a hash join if one partition of ``rows`` easily fits in memory, which spares the other side its sort."""
+    fits = estimated_bytes(rows) <= SHUFFLE_PARTITIONS.of(rows.sparkSession) * AMPLE_BYTES_PER_TASK
+    return rows.hint("shuffle_hash") if fits else rows
 
 
 def _busy_cores(rows: DataFrame, size: int) -> int:

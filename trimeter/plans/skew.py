@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trimeter.plans.partitions import will_be_broadcast
+from trimeter.plans.partitions import fits_broadcast, hashed_if_it_fits
 from trimeter.settings import ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/4096 of the rows.
@@ -58,10 +58,11 @@ def copy_into_slices(table: DataFrame, n_slices: Column) -> DataFrame:
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Give each row the columns of its key's ``summary`` row, whose ``count`` says how heavy the key is."""
-    if will_be_broadcast(summary):
+    if fits_broadcast(summary):
         return rows.join(F.broadcast(summary), list(keys))
     many = deal_into_slices(rows, hot_keys(summary, keys, count), keys)
-    return many.join(copy_into_slices(summary, slice_count(rows.sparkSession, count)), [*keys, SLICE]).drop(SLICE)
+    copies = copy_into_slices(summary, slice_count(rows.sparkSession, count))
+    return many.join(hashed_if_it_fits(copies), [*keys, SLICE]).drop(SLICE)
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, counts: DataFrame | None = None) -> DataFrame:
@@ -69,8 +70,8 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, counts: D
 
     They are found by counting ``rows``, unless ``counts`` gives each key's ``count`` more cheaply.
     """
-    if will_be_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys(rows.groupBy(key).count() if counts is None else counts, [key], "count")
     copies = copy_into_slices(table.join(F.broadcast(hot), key, "left"), F.coalesce(_N_SLICES, F.lit(1)))
-    return deal_into_slices(rows, hot, [key]).join(copies, [key, SLICE], how).drop(SLICE, _N_SLICES)
+    return deal_into_slices(rows, hot, [key]).join(hashed_if_it_fits(copies), [key, SLICE], how).drop(SLICE, _N_SLICES)

@@ -5,19 +5,16 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.functions.dates import utc_day
-from trimeter.functions.numbers import RANKING_DECIMALS
 from trimeter.incremental.ratings import RatingHistory, add_up_totals, as_totals, mean_of_totals
 from trimeter.operators.ratings.normalize import usable_ratings
-from trimeter.operators.ratings.ranking import top_scores
-from trimeter.plans.partitions import widen, will_be_broadcast
+from trimeter.operators.ratings.ranking import contenders, top_scores
+from trimeter.plans.partitions import fits_broadcast, widen
 from trimeter.plans.scratch import cached, checkpoint
 from trimeter.sinks.tables import MergedTable, StoredTable
 from trimeter.sources.lines import rejected_lines
 from trimeter.sources.ratings import accepted_ratings, parse_rating_lines
 from trimeter.streaming.live import LiveTable
 
-SHORTLISTED_USERS = 2000
-
 
 class RatingIntake(LiveTable):
     """From a stream of raw lines: the typed ``ratings``, a ``quarantine`` of bad lines, and each user's mean."""
@@ -60,22 +57,8 @@ class LiveTopProducts(LiveTable):
     def _update(self, rows: DataFrame, load: str) -> None:
         self._history.add(rows, load)
         self._users.merge(as_totals(rows).withColumn("favourite", F.xxhash64("product_id")).drop("product_id"), load)
-        self.result.replace(top_scores(self._history.scores(self._contenders()), self._top_t), load)
-
-    def _contenders(self) -> DataFrame:
-        """The users who can put a product on the list: a shortlist if that provably holds them all, else everyone.
-
-        A user's favourite product scores at least their lead, the best rating less the mean. The list's last
-        score is thus no lower than the lead of the ``top_t``-th favourite, and a smaller lead cannot reach it.
-        """
-        users = self._users.read().withColumn("lead", F.col("best") - mean_of_totals())
-        leaders = users.orderBy(F.desc("lead")).limit(SHORTLISTED_USERS).toArrow().sort_by([("lead", "descending")])
-        leads = leaders.to_pandas()
-        favourites = leads.drop_duplicates("favourite")["lead"]
-        tie_margin = 2 * 10.0**-RANKING_DECIMALS
-        if len(favourites) >= self._top_t and leads["lead"].min() < favourites.iloc[self._top_t - 1] - tie_margin:
-            return self.spark.createDataFrame(leaders)
-        return users
+        users = contenders(self._users.read().withColumn("mean_rating", mean_of_totals()), self._top_t)
+        self.result.replace(top_scores(self._history.scores(users), self._top_t), load)
 
     @staticmethod
     def _add_up_users(rows: DataFrame) -> DataFrame:
@@ -113,7 +96,7 @@ class DailyProductRatings(LiveTable):
     def _unseen(self, rows: DataFrame) -> DataFrame:
         days = [day for (day,) in rows.select("day").distinct().collect()]
         known = self._seen.read_unmerged().where(F.col("day").isin(days))
-        if will_be_broadcast(rows):
+        if fits_broadcast(rows):
             known = known.join(F.broadcast(rows), rows.columns, "left_semi")
         both = rows.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
         return both.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
