@@ -36,6 +36,12 @@ def either_plan(request, spark):
         yield
 
 
+@pytest.fixture
+def tables(request) -> str:
+    """The folder of the fixture that an indirect parameter names."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

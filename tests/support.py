@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,11 @@ from trimeter.sources.tables import SCHEMAS, table_path
 LARGE_SCALE_PLANS = {MAX_BROADCAST_VALUES.key: 0, ROWS_PER_SLICE.key: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
+def on_tables(*fixtures: str):
+    """Run a test once for each named set of tables, which it gets as ``tables``."""
+    return pytest.mark.parametrize("tables", fixtures, indirect=True)
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 

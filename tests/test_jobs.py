@@ -80,7 +80,7 @@ def test_loading_twice_does_not_double_a_table(spark, run, tmp_path, command, co
     ["silhouette {input} 3 2", "top-products 1 1 {input}", "load-ratings {input}", "load-clustering {input} 3"],
 )
 def test_strict_jobs_fail_and_publish_nothing(run, tmp_path, command):
-    with pytest.raises(Exception, match="rejected line 2"):
+    with pytest.raises(SystemExit, match="rejected line 2"):
         run(f"{command} --strict", "1,2,0\noops\n3,4,1\n")
     assert not list(tmp_path.rglob("_commits")) and not list(tmp_path.rglob("report.txt"))
 

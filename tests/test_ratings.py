@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, is_near_quantile, rows_of, run_sql, utc
+from tests.support import assert_same_rows, frame, is_near_quantile, on_tables, rows_of, run_sql, utc
 from trimeter.operators.ratings import recommend, similarity
 from trimeter.operators.ratings.normalize import normalize_ratings, user_mean_rating
 from trimeter.operators.ratings.prediction import held_out_error, predict_held_out
@@ -85,11 +85,12 @@ def test_each_users_normalized_ratings_sum_to_zero(spark, sample_dir):
     assert max(abs(total) for _, total in rows_of(sums)) < 1e-9
 
 
-def test_quantiles_are_within_one_percent_by_rank(spark, large_dir):
+@on_tables("large_dir", "awkward_dir", "empty_dir")
+def test_quantiles_are_within_one_percent_by_rank(spark, tables):
     values = defaultdict(list)
-    for product, _, _, value in rows_of(run_sql(ratings_sql.NORMALIZED_RATINGS, large_dir)):
+    for product, _, _, value in rows_of(run_sql(ratings_sql.NORMALIZED_RATINGS, tables)):
         values[product].append(value)
-    estimates = rows_of(queries.approx_norm_rating_quantiles(spark, large_dir))
+    estimates = rows_of(queries.approx_norm_rating_quantiles(spark, tables))
     assert len(estimates) == len(values)
     for product, n, p50, p90 in estimates:
         assert n == len(values[product]) and p50 <= p90
@@ -154,3 +155,28 @@ def test_predictions_never_see_the_held_out_ratings(spark):
     assert_same_rows(low, predict(5.0, "2025-06-01"))
     assert low[0] == ("new", "new", pytest.approx(24 / 9))
     assert {prediction for _, _, prediction in predict(1.0, "2020-01-01")} == {None}
+
+
+def test_predictions_recover_planted_levels_and_effects(spark, either_plan):
+    chance = np.random.default_rng(9)
+    levels, effects = chance.normal(0, 0.5, 30), chance.normal(0, 1, 20)
+    pairs = zip(np.minimum(chance.integers(0, 45, 900), 29), chance.integers(0, 20, 900))
+    rows = [(f"p{p}", f"u{u}", 3 + levels[u] + effects[p] + chance.normal(0, 0.1)) for u, p in pairs] + UNUSABLE
+    dated = [(*row, utc("2025-06-02" if index % 5 == 0 else "2025-05-31")) for index, row in enumerate(rows)]
+    predictions = predict_held_out(frame(spark, dated, f"{RATINGS}, rated_at timestamp"), utc("2025-06-01"))
+    n_held_out, model_rmse, baseline_rmse = held_out_error(predictions).first()
+    assert n_held_out == 180 and model_rmse < 0.25 * baseline_rmse
+
+
+@on_tables("awkward_dir", "empty_dir")
+def test_every_user_gets_as_many_unrated_products_as_there_are_up_to_ten(spark, large_scale_plans, tables):
+    rated, offered = defaultdict(set), defaultdict(dict)
+    for product, user, _, _ in rows_of(run_sql(ratings_sql.NORMALIZED_RATINGS, tables)):
+        rated[user].add(product)
+    for user, rank, product, _, _ in rows_of(queries.recommend_products(spark, tables)):
+        offered[user][product] = rank
+    catalogue = set().union(*rated.values())
+    assert offered.keys() <= rated.keys()
+    for user, known in rated.items():
+        assert offered[user].keys() <= catalogue - known
+        assert sorted(offered[user].values()) == list(range(1, min(len(catalogue - known), 10) + 1))

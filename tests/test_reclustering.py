@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import POINTS, blobs, point_rows
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, on_tables, rows_of
 from trimeter.operators.clustering.learning import choose_cluster_count, learn_clustering
 from trimeter.operators.clustering.merging import merge_closest_clusters
 from trimeter.operators.clustering.points import usable_points
@@ -67,9 +67,10 @@ def test_merging_equals_brute_force(spark, either_plan, layout):
     assert_same_rows(found, expected)
 
 
-def test_learned_clusters_are_as_tight_as_the_given_ones_and_can_be_read_back(spark, medium_dir, tmp_path):
-    learned = queries.learn_clustering(spark, medium_dir, str(tmp_path))
-    points = beside_given(spark, medium_dir, "feature_points", 24, learned)
+@on_tables("medium_dir", "awkward_dir")
+def test_learned_clusters_are_as_tight_as_the_given_ones_and_can_be_read_back(spark, tables, tmp_path):
+    learned = queries.learn_clustering(spark, tables, str(tmp_path))
+    points = beside_given(spark, tables, "feature_points", 24, learned)
     used = sorted(set(points.learned_cluster_id))
     assert used == list(range(len(used))) and len(used) <= 40
     assert points.groupby(points.features.map(tuple)).learned_cluster_id.nunique().max() == 1
@@ -98,9 +99,10 @@ def test_the_true_number_of_well_separated_clusters_is_chosen(spark):
     assert set(found.k) == {5} and len(set(zip(found.cluster_id, labels))) == 5
 
 
-def test_the_chosen_clustering_reports_its_true_silhouette_and_beats_the_given_one(spark, medium_dir, tmp_path):
-    chosen = queries.choose_cluster_count(spark, medium_dir, str(tmp_path))
-    points = beside_given(spark, medium_dir, "map_points", 2, chosen)
+@on_tables("medium_dir", "awkward_dir")
+def test_the_chosen_clustering_reports_its_true_silhouette_and_beats_the_given_one(spark, tables, tmp_path):
+    chosen = queries.choose_cluster_count(spark, tables, str(tmp_path))
+    points = beside_given(spark, tables, "map_points", 2, chosen)
     ((k, reported),) = set(zip(points.k, points.silhouette))
     true = brute_force.silhouettes(np.stack(points.features), points.learned_cluster_id.to_numpy()).mean()
     labelled = points[points.cluster_id.notna()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import POINTS, blobs, point_rows
-from tests.support import assert_matches_sql, assert_same_rows, frame, is_near_quantile, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, is_near_quantile, on_tables, rows_of
 from trimeter.operators.clustering import silhouette
 from trimeter.operators.clustering.euclidean import approx_euclidean_silhouette
 from trimeter.operators.clustering.sampling import stratified_sample
@@ -112,22 +112,23 @@ def test_t_must_be_a_positive_integer(spark, operator, t):
         operator(hand_made(spark, [1, 3]), t)
 
 
-def test_a_large_sample_is_close_and_a_whole_one_exact(spark, large_dir):
-    scores = queries.exact_silhouette_points(spark, large_dir).toPandas()
+@on_tables("large_dir", "awkward_dir")
+def test_a_large_sample_is_close_and_a_whole_one_exact(spark, tables):
+    scores = queries.exact_silhouette_points(spark, tables).toPandas()
     sizes = scores.cluster_id.value_counts()
     expected = (len(scores), len(sizes), pytest.approx(sizes.clip(upper=2000).sum(), rel=0.1))
-    assert rows_of(queries.approx_silhouette(spark, large_dir)) == [
+    assert rows_of(queries.approx_silhouette(spark, tables)) == [
         (*expected, pytest.approx(scores.silhouette.mean(), abs=0.04))
     ]
     assert_same_rows(silhouette.approx_silhouette(hand_made(spark, [1, 2, 3, 4]), t=2), [(4, 2, 4, 8 / 9)])
 
 
-@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
-def test_percentiles_are_within_one_percent_by_rank(spark, request, tables):
-    folder, values = request.getfixturevalue(tables), defaultdict(list)
-    for _, cluster, _, _, value in rows_of(queries.exact_silhouette_points(spark, folder)):
+@on_tables("large_dir", "awkward_dir")
+def test_percentiles_are_within_one_percent_by_rank(spark, tables):
+    values = defaultdict(list)
+    for _, cluster, _, _, value in rows_of(queries.exact_silhouette_points(spark, tables)):
         values[cluster].append(value)
-    estimates = rows_of(queries.approx_silhouette_quantiles(spark, folder))
+    estimates = rows_of(queries.approx_silhouette_quantiles(spark, tables))
     assert len(estimates) == 5 * len(values)
     for cluster, percentile, n, estimate in estimates:
         assert n == len(values[cluster]) and is_near_quantile(estimate, values[cluster], percentile / 100)

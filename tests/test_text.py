@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, on_tables, rows_of, run_sql
 from trimeter.operators.text import counts, sketches
 from trimeter.operators.text.separation import vocabulary_silhouette
 from trimeter.operators.text.statistics import corpus_summary, document_word_stats
@@ -68,26 +68,24 @@ def test_vocabulary_silhouette_of_equal_feeds_and_of_a_single_one(spark):
     assert rows_of(vocabulary_silhouette(as_feeds(spark, same[:3]), "feed")) == [("x", 3, None)]
 
 
-@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir", "empty_dir"])
-def test_vocabulary_estimates_are_within_five_percent(spark, request, monkeypatch, tables):
+@on_tables("large_dir", "awkward_dir", "empty_dir")
+def test_vocabulary_estimates_are_within_five_percent(spark, monkeypatch, tables):
     monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
-    folder = request.getfixturevalue(tables)
     months = f"""
         SELECT {utc_month("arrived_at")} AS month, count(DISTINCT doc_id), list(DISTINCT word)
         FROM doc_lines LEFT JOIN ({text_sql.TERM_FREQUENCIES}) USING (doc_id) GROUP BY month ORDER BY month"""
-    estimates, so_far = sorted(rows_of(queries.approx_vocabulary_size(spark, folder))), set()
-    for estimate, (month, n_documents, listed) in zip(estimates, rows_of(run_sql(months, folder)), strict=True):
+    estimates, so_far = sorted(rows_of(queries.approx_vocabulary_size(spark, tables))), set()
+    for estimate, (month, n_documents, listed) in zip(estimates, rows_of(run_sql(months, tables)), strict=True):
         distinct = set(listed) - {None}
         so_far |= distinct
         assert estimate == (month, n_documents, *(pytest.approx(len(x), rel=0.05) for x in (distinct, so_far)))
 
 
-@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir", "empty_dir"])
-def test_frequent_words_are_all_found_and_closely_counted(spark, request, monkeypatch, tables):
+@on_tables("large_dir", "awkward_dir", "empty_dir")
+def test_frequent_words_are_all_found_and_closely_counted(spark, monkeypatch, tables):
     monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
-    folder = request.getfixturevalue(tables)
-    true = Counter(dict(rows_of(run_sql(text_sql.WORD_COUNTS, folder))))
-    reported = rows_of(queries.approx_frequent_words(spark, folder))
+    true = Counter(dict(rows_of(run_sql(text_sql.WORD_COUNTS, tables))))
+    reported = rows_of(queries.approx_frequent_words(spark, tables))
     assert {word for word, _, _ in reported} >= {word for word, n in true.items() if n >= 0.001 * true.total()}
     for word, estimate, total in reported:
         assert total == true.total() and true[word] >= 0.0008 * total

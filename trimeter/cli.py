@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from trimeter.jobs import ingest
@@ -79,7 +80,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
-    outcome = job(SparkSession.builder.appName("trimeter").getOrCreate(), **arguments)
+    try:
+        outcome = job(SparkSession.builder.appName("trimeter").getOrCreate(), **arguments)
+    except (AnalysisException, SparkRuntimeException, FileExistsError) as error:
+        raise SystemExit(f"trimeter: {error}") from error
     if isinstance(outcome, Outcome):
         print(*outcome.report, sep="\n")
     else:

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from trimeter.arguments import require_path, require_positive
 from trimeter.jobs.outcome import Outcome, fill_in, publish
 from trimeter.operators.text.statistics import corpus_summary
+from trimeter.sinks.tables import save_table
 from trimeter.sources.documents import read_documents
 
 # The wording of the report.
@@ -19,5 +20,5 @@ def run_corpus_summary_job(spark: SparkSession, partitions: int, path: str, outp
     """Summarize the corpus at ``path``, one document per line, read in at least ``partitions`` partitions."""
     require_path(path=path, output=output)
     require_positive(partitions=partitions)
-    summary = corpus_summary(read_documents(spark, path, partitions)).toArrow()
-    return publish(spark.createDataFrame(summary), fill_in(REPORT, summary.to_pylist()[0]), output)
+    summary = save_table(corpus_summary(read_documents(spark, path, partitions)), f"{output}/summary")
+    return publish(summary, fill_in(REPORT, summary), output)

@@ -9,6 +9,7 @@ from trimeter.arguments import require_path
 from trimeter.jobs.outcome import Outcome, fill_in, publish
 from trimeter.operators.clustering.learning import choose_cluster_count, learn_clustering
 from trimeter.operators.ratings.prediction import held_out_error, predict_held_out
+from trimeter.sinks.files import list_names
 from trimeter.sinks.tables import save_table
 from trimeter.sources.points import format_point_lines
 
@@ -22,6 +23,8 @@ ERROR_REPORT = (
 def run_clustering_job(points: DataFrame, k: int, output: str) -> DataFrame:
     """Learn a clustering and write it, as the silhouette job reads it, to the new folder ``lines`` in ``output``."""
     require_path(output=output)
+    if list_names(points.sparkSession, f"{output}/lines"):
+        raise FileExistsError(f"{output}/lines already holds a clustering")
     learned = learn_clustering(points, k)
     format_point_lines(learned).write.text(f"{output}/lines")
     return learned
@@ -39,6 +42,5 @@ def run_prediction_job(ratings: DataFrame, cutoff: datetime, output: str) -> Out
     """Save ``predictions`` of the ratings from ``cutoff`` on, and report their error and the baseline's."""
     require_path(output=output)
     predictions = save_table(predict_held_out(ratings, cutoff), f"{output}/predictions")
-    figures = held_out_error(predictions).first().asDict()
     result = predictions.select("user_id", "product_id", "n_held_out", "prediction")
-    return publish(result, fill_in(ERROR_REPORT, figures), output)
+    return publish(result, fill_in(ERROR_REPORT, held_out_error(predictions)), output)

@@ -1,6 +1,6 @@
-"""What a reporting job hands back."""
+"""What a reporting job hands back, and leaves in its output folder."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ def publish(result: DataFrame, report: list[str], output: str) -> Outcome:
     return Outcome(result, report)
 
 
-def fill_in(template: Iterable[str], figures: Mapping[str, object]) -> list[str]:
-    """The lines of a report with the figures put in; a null one reads ``undefined``."""
-    shown = {name: "undefined" if value is None else value for name, value in figures.items()}
-    return [line.format(**shown) for line in template]
+def fill_in(template: Iterable[str], one_row: DataFrame) -> list[str]:
+    """The lines of a report with the row's figures put in; a null one reads ``undefined``."""
+    figures = {name: "undefined" if value is None else value for name, value in one_row.first().asDict().items()}
+    return [line.format(**figures) for line in template]

@@ -46,10 +46,9 @@ def run_silhouette_job(
     parsed = checkpoint(parse_point_lines(read_lines(spark, path), k, dimension, strict))
     n_rejected = quarantine(parsed, output).count()
     timed = silhouette_report(accepted_points(parsed), t, seed, timed=True)
-    result = timed.withColumn("n_rejected", F.lit(n_rejected).cast("long")).select(
-        "n_points", "n_rejected", "n_sampled", "approx_silh_full", "exact_silh_sample"
-    )
-    return publish(result, fill_in(REPORT, timed.first().asDict()), output)
+    summary = save_table(timed.withColumn("n_rejected", F.lit(n_rejected).cast("long")), f"{output}/summary")
+    result = summary.select("n_points", "n_rejected", "n_sampled", "approx_silh_full", "exact_silh_sample")
+    return publish(result, fill_in(REPORT, summary), output)
 
 
 def run_silhouette_experiments(points: DataFrame, log: DataFrame, t_values: Iterable[int], output: str) -> DataFrame:

@@ -7,6 +7,7 @@ from trimeter.jobs.ingest import quarantine
 from trimeter.jobs.outcome import Outcome, publish
 from trimeter.operators.ratings.ranking import top_products_report
 from trimeter.plans.scratch import checkpoint
+from trimeter.sinks.tables import save_table
 from trimeter.sources.lines import read_lines
 from trimeter.sources.ratings import accepted_ratings, parse_rating_lines
 
@@ -26,6 +27,6 @@ def run_top_products_job(
     require_positive(partitions=partitions, top_t=top_t)
     parsed = checkpoint(parse_rating_lines(read_lines(spark, path, partitions), strict))
     quarantine(parsed, output)
-    top = top_products_report(accepted_ratings(parsed), top_t).toArrow().sort_by("rank")
+    top = save_table(top_products_report(accepted_ratings(parsed), top_t), f"{output}/summary")
     heading = [line.format(partitions=partitions, top_t=top_t, path=path) for line in HEADING]
-    return publish(spark.createDataFrame(top), heading + top["line"].to_pylist(), output)
+    return publish(top, heading + [line for _, line in sorted(top.select("rank", "line").collect())], output)

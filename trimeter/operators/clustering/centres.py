@@ -13,19 +13,18 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from trimeter.functions.vectors import MAX_UNROLLED_DIMENSION, squared_distance
-from trimeter.operators.clustering import kernels
+from trimeter.functions.vectors import MAX_UNROLLED_DIMENSION
+from trimeter.operators.clustering import nearest
 from trimeter.operators.clustering.points import cluster_members, dimension_of
 from trimeter.plans.summaries import Summary
 from trimeter.plans.tiles import join_in_tiles
 
-cloudpickle.register_pickle_by_value(kernels)
+# At about twice this many centres, a formula grows into a method that the JVM declines to optimize.
+MAX_FORMULA_CENTRES = 12
 
 # Centres up to this size can be written into a query as a constant.
 MAX_LITERAL_BYTES = 256 * 1024
@@ -76,7 +75,7 @@ class Centres(Summary):
         super().__init__(table, [*by, "cluster_id"], "n_points", dimension)
         self.by = list(by)
         self.dimension = dimension
-        self._types = dict(table.dtypes)
+        self._label_type = table.schema["cluster_id"].dataType
         if self.local is not None:
             self.local = self.local.sort_by([(key, "ascending") for key in self.keys])
 
@@ -120,27 +119,18 @@ class Centres(Summary):
         Ties go to the lowest label. ``carry`` names further columns of the rival to add. Each added column is
         null where there is no such cluster.
         """
-        label = (F.col(own) if own else F.lit(None)).cast(self._types["cluster_id"])
+        label = (F.col(own) if own else F.lit(None)).cast(self._label_type)
         wanted = {"cluster_id": "rival_id", **{name: name for name in carry}}
         if self.local is None:
-            return self._compare_by_join(points, label, wanted)
-        arrays, details = kernels.CentreArrays(self.local, self.dimension, self.by), self.local.select(list(wanted))
-        detail_types = ", ".join(f"{new} {self._types[old]}" for old, new in wanted.items())
-
-        @F.arrow_udf(f"a double, b double, {detail_types}")
-        def distances(features: pa.Array, labels: pa.Array, *keys: pa.Array) -> pa.Array:
-            a, b, rivals = arrays.compare(features, labels, keys)
-            of_rivals = [column.combine_chunks().take(rivals) for column in details.columns]
-            return pa.StructArray.from_arrays([a, b, *of_rivals], ["a", "b", *wanted.values()])
-
-        # The flag stops the optimizer from running the function a second time inside a pushed-down filter.
-        found = distances.asNondeterministic()("features", label, *self.by)
-        return points.withColumn("_found", found).select(*points.columns, "_found.*")
+            return nearest.by_aggregation(self.beside_each(points, "left"), label, wanted)
+        if not self.by and 0 < self.local.num_rows <= MAX_FORMULA_CENTRES and self.dimension <= MAX_UNROLLED_DIMENSION:
+            return nearest.by_formula(points, label, self.local, wanted)
+        return nearest.by_matrix_product(points, label, self.local, wanted, self.dimension, self.by)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """The points with ``cluster_id`` set to their nearest cluster."""
-        nearest = self.compare(points.drop("cluster_id"), own=None)
-        return nearest.drop("a", "b").withColumnRenamed("rival_id", "cluster_id")
+        compared = self.compare(points.drop("cluster_id"), own=None)
+        return compared.drop("a", "b").withColumnRenamed("rival_id", "cluster_id")
 
     def beside_each(self, points: DataFrame, how: str = "inner") -> DataFrame:
         """One row per point and cluster, with the cluster's row as the struct ``target``."""
@@ -149,14 +139,3 @@ class Centres(Summary):
             return join_in_tiles(points, targets, self.by, how)
         listed = F.from_json(F.lit(json.dumps(self.local.to_pylist())), ArrayType(targets.schema["target"].dataType))
         return points.withColumn("target", F.explode(listed))
-
-    def _compare_by_join(self, points: DataFrame, label: Column, wanted: dict[str, str]) -> DataFrame:
-        target = F.col("target")
-        distance = target["weight"] * squared_distance("features", target["centroid"]) + target["offset"]
-        is_own = label.eqNullSafe(target["cluster_id"])
-        candidate = F.struct(distance.alias("b"), *(target[old].alias(new) for old, new in wanted.items()))
-        per_point = self.beside_each(points, "left").groupBy(*points.columns)
-        return per_point.agg(
-            F.max(F.when(is_own, distance)).alias("a"),
-            F.min(F.when(target.isNotNull() & ~is_own, candidate)).alias("_rival"),
-        ).select(*points.columns, "a", "_rival.*")

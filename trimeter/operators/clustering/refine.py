@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
@@ -45,9 +45,8 @@ def trim_misplaced_points(points: DataFrame) -> DataFrame:
     is_misplaced = (F.col("silhouette") < -NOISE).eqNullSafe(True)
     remaining, outcomes = cluster_members(points), []
     while True:
-        seen = Observation()
-        scored = checkpoint(exact_scores(remaining).observe(seen, F.count_if(is_misplaced).alias("n_misplaced")))
-        if not seen.get.get("n_misplaced"):
+        scored = checkpoint(exact_scores(remaining).drop("a", "b", "rival_id"))
+        if scored.where(is_misplaced).isEmpty():
             break
         outcomes.append(scored.where(is_misplaced).withColumn("removed_in", F.lit(len(outcomes) + 1)))
         remaining = scored.where(~is_misplaced)

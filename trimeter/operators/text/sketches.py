@@ -15,10 +15,10 @@ HLL_LOG_REGISTERS = 14
 # The sketches of this many tasks are merged in one place before the final merge.
 TASKS_PER_MERGE = 512
 
-# A frequent-items sketch of m words undercounts by at most 3.5/m of the corpus. With m this many times
+# A frequent-items sketch of m words is off by at most 3.5/m of the corpus. With m this many times
 # 1/min_share, that is less than a tenth of the smallest count of interest.
 TRACKED_PER_FREQUENT_WORD = 40
-MAX_UNDERCOUNT = 0.1
+MAX_RELATIVE_ERROR = 0.1
 
 
 def approx_vocabulary_size(docs: DataFrame, split: Splitter = words) -> DataFrame:
@@ -53,7 +53,7 @@ def approx_frequent_words(docs: DataFrame, min_share: float = 0.001, split: Spli
     if not 0 < min_share <= 1:
         raise ValueError(f"min_share must be above 0 and at most 1, got {min_share!r}")
     tracked = F.lit(math.ceil(TRACKED_PER_FREQUENT_WORD / min_share))
-    most_reported = F.lit(math.ceil(1 / (min_share * (1 - 2 * MAX_UNDERCOUNT))))
+    most_reported = F.lit(math.ceil(1 / (min_share * (1 - 2 * MAX_RELATIVE_ERROR))))
     tokens = occurrences(_with_merge_group(docs.select("text")), "merge_group", split=split)
     partial = tokens.groupBy("merge_group").agg(
         F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch")
@@ -64,7 +64,7 @@ def approx_frequent_words(docs: DataFrame, min_share: float = 0.001, split: Spli
         F.call_function("approx_top_k_estimate", combined, most_reported).alias("top"), F.sum("n").alias("total_words")
     )
     top = merged.select(F.inline("top"), "total_words")
-    frequent = top.where(F.col("count") >= F.col("total_words") * min_share * (1 - MAX_UNDERCOUNT))
+    frequent = top.where(F.col("count") >= F.col("total_words") * min_share * (1 - MAX_RELATIVE_ERROR))
     return frequent.toDF("word", "n_estimate", "total_words")
 
 
