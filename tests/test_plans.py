@@ -8,13 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of, settings
+from trimeter.plans.blocks import join_in_blocks
 from trimeter.plans.partitions import spread, widen
 from trimeter.plans.ranking import rank_all, top_per_group
 from trimeter.plans.running import running_totals
 from trimeter.plans.scratch import scratch_path, shared_folder
 from trimeter.plans.skew import join_summary
 from trimeter.plans.summaries import collect_if_small, side_by_side
-from trimeter.plans.tiles import join_in_tiles
 from trimeter.queries import clustering, ratings, text
 from trimeter.settings import MAX_BROADCAST_VALUES
 
@@ -69,10 +69,12 @@ def test_top_per_group(spark, limit):
     assert_same_rows(top_per_group(rows, ["group"], ["id"], limit), expected)
 
 
-def test_tiles_bring_each_row_to_all_of_its_model(spark):
-    rows = frame(spark, [(1, 10), (1, 11), (2, 12)], "key int, x int")
-    model = frame(spark, [(1, 20), (1, 21), (3, 22)], "key int, y int")
-    assert_same_rows(join_in_tiles(rows, model, ["key"]), [(1, x, y) for x in (10, 11) for y in (20, 21)])
+def test_blocks_bring_each_row_to_all_of_its_model_once(spark, either_plan):
+    rows = frame(spark, [(1, x) for x in range(10)] + [(2, 10)], "key int, x int")
+    model = frame(spark, [(1, y) for y in range(5)] + [(3, 5)], "key int, y int")
+    joined = join_in_blocks(rows, model, ["key"])
+    assert_same_rows(joined.select("x", F.inline("block")), [(x, y) for x in range(10) for y in range(5)])
+    assert_same_rows(joined.select("key", "x").distinct(), rows)
 
 
 def test_nothing_beyond_the_bound_is_collected(spark):

@@ -20,8 +20,8 @@ from pyspark.sql.types import ArrayType
 from trimeter.functions.vectors import MAX_UNROLLED_DIMENSION
 from trimeter.operators.clustering import nearest
 from trimeter.operators.clustering.points import cluster_members, dimension_of
+from trimeter.plans.blocks import join_in_blocks
 from trimeter.plans.summaries import Summary
-from trimeter.plans.tiles import join_in_tiles
 
 # At about twice this many centres, a formula grows into a method that the JVM declines to optimize.
 MAX_FORMULA_CENTRES = 12
@@ -67,7 +67,7 @@ class Centres(Summary):
     """Clusters, each at the distance ``weight * |p - centroid|^2 + offset`` from a point p.
 
     If they pass the broadcast check, points are measured where they lie, with no shuffle. Otherwise points
-    and centres meet in a tiled join, which gives the same result for any number of clusters.
+    are joined to blocks of centres, which gives the same result for any number of clusters.
     """
 
     def __init__(self, moments: DataFrame, dimension: int, weight: Column, offset: Column, by: Sequence[str] = ()):
@@ -122,7 +122,7 @@ class Centres(Summary):
         label = (F.col(own) if own else F.lit(None)).cast(self._label_type)
         wanted = {"cluster_id": "rival_id", **{name: name for name in carry}}
         if self.local is None:
-            return nearest.by_aggregation(self.beside_each(points, "left"), label, wanted)
+            return nearest.by_blocks(self._beside_blocks(points), label, wanted)
         if not self.by and 0 < self.local.num_rows <= MAX_FORMULA_CENTRES and self.dimension <= MAX_UNROLLED_DIMENSION:
             return nearest.by_formula(points, label, self.local, wanted)
         return nearest.by_matrix_product(points, label, self.local, wanted, self.dimension, self.by)
@@ -132,10 +132,12 @@ class Centres(Summary):
         compared = self.compare(points.drop("cluster_id"), own=None)
         return compared.drop("a", "b").withColumnRenamed("rival_id", "cluster_id")
 
-    def beside_each(self, points: DataFrame, how: str = "inner") -> DataFrame:
+    def beside_each(self, points: DataFrame) -> DataFrame:
         """One row per point and cluster, with the cluster's row as the struct ``target``."""
-        targets = self.table.select(*self.by, F.struct(*self.table.drop(*self.by).columns).alias("target"))
         if self.local is None or self.local.nbytes > MAX_LITERAL_BYTES or self.by:
-            return join_in_tiles(points, targets, self.by, how)
-        listed = F.from_json(F.lit(json.dumps(self.local.to_pylist())), ArrayType(targets.schema["target"].dataType))
+            return self._beside_blocks(points).withColumn("target", F.explode("block")).drop("block")
+        listed = F.from_json(F.lit(json.dumps(self.local.to_pylist())), ArrayType(self.table.schema))
         return points.withColumn("target", F.explode(listed))
+
+    def _beside_blocks(self, points: DataFrame) -> DataFrame:
+        return join_in_blocks(points, self.table, self.by, self.dimension)

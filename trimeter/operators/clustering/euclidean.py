@@ -13,8 +13,9 @@ from trimeter.operators.clustering.kernels import as_matrix, compare_with_sample
 from trimeter.operators.clustering.points import cluster_members, dimension_of
 from trimeter.operators.clustering.sampling import DEFAULT_SEED
 from trimeter.operators.clustering.silhouette import mean_silhouette, silhouette_of
+from trimeter.plans.blocks import join_in_blocks
+from trimeter.plans.scratch import checkpoint
 from trimeter.plans.summaries import collect_if_small
-from trimeter.plans.tiles import join_in_tiles
 
 
 def approx_euclidean_silhouette(points: DataFrame, t: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -62,7 +63,8 @@ def _compare_in_place(members: DataFrame, sample: pa.Table) -> DataFrame:
 def _compare_by_join(members: DataFrame, sample: DataFrame) -> DataFrame:
     weighted = F.col("weight") * F.sqrt(squared_distance("features", "vector"))
     means = (
-        join_in_tiles(members, sample, [])
+        join_in_blocks(members, checkpoint(sample), [], dimension_of(members))
+        .select(*members.columns, F.inline("block"))
         .groupBy("point_id", "cluster_id", "target")
         .agg((F.sum(weighted) / F.sum("weight")).alias("distance"))
     )

@@ -61,16 +61,19 @@ def by_matrix_product(
     return points.withColumn("_found", found).select(*points.columns, "_found.*")
 
 
-def by_aggregation(beside_targets: DataFrame, label: Column, wanted: dict[str, str]) -> DataFrame:
-    """For any number of centres: reduce the rows of a join that has put each point beside each ``target``."""
-    columns, target = beside_targets.drop("target").columns, F.col("target")
-    distance = target["weight"] * squared_distance("features", target["centroid"]) + target["offset"]
-    is_own = label.eqNullSafe(target["cluster_id"])
-    candidate = F.struct(distance.alias("b"), *(target[old].alias(new) for old, new in wanted.items()))
-    per_point = beside_targets.groupBy(*columns).agg(
-        F.max(F.when(is_own, distance)).alias("a"),
-        F.min(F.when(target.isNotNull() & ~is_own, candidate)).alias("_rival"),
-    )
+def by_blocks(beside_blocks: DataFrame, label: Column, wanted: dict[str, str]) -> DataFrame:
+    """For any number of centres: find the best in each ``block`` that a join put beside a point, then overall."""
+
+    def measured(centre: Column) -> Column:
+        distance = centre["weight"] * squared_distance("features", centre["centroid"]) + centre["offset"]
+        return F.struct(distance.alias("b"), *(centre[old].alias(new) for old, new in wanted.items()))
+
+    def best(own: bool) -> Column:
+        centres = F.filter("block", lambda centre: label.eqNullSafe(centre["cluster_id"]) == own)
+        return F.min(F.array_min(F.transform(centres, measured)))
+
+    columns = beside_blocks.drop("block").columns
+    per_point = beside_blocks.groupBy(*columns).agg(best(own=True)["b"].alias("a"), best(own=False).alias("_rival"))
     return per_point.select(*columns, "a", "_rival.*")
 
 

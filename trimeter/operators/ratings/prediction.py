@@ -26,8 +26,8 @@ class RatingModel:
 
         An unseen user or product counts as average. Both are null only if there were no training ratings.
         """
-        with_users = join_lookup(pairs, self.users, "user_id", "left")
-        scored = join_lookup(with_users, self.products, "product_id", "left", pairs.groupBy("product_id").count())
+        with_users = join_lookup(pairs, self.users, ["user_id"], "left")
+        scored = join_lookup(with_users, self.products, ["product_id"], "left", pairs.groupBy("product_id").count())
         mean, lowest, highest = (F.lit(value).cast("double") for value in (self.mean, self.lowest, self.highest))
         unclamped = mean + F.zeroifnull("level") + F.zeroifnull("effect")
         return scored.select(

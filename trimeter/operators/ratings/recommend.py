@@ -45,7 +45,7 @@ def recommend_products(ratings: DataFrame, per_user: int = 10, neighbours: int =
         .drop("is_rated"),
         "candidates",
     )
-    scored = join_lookup(candidates, catalogue.select("position", "product_id", "quality"), "position", "inner")
+    scored = join_lookup(candidates, catalogue.select("position", "product_id", "quality"), ["position"], "inner")
     scored = scored.withColumn("score", F.col("quality") + F.col("affinity"))
     ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "position"], per_user)
     return ranked.select("user_id", "rank", "product_id", "score", "affinity")

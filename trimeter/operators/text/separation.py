@@ -40,7 +40,7 @@ def vocabulary_silhouette(docs: DataFrame, group: str, split: Splitter = words)
     means = materialize(means, "word-weights")
     counts = means.groupBy("word").agg(F.sum("n_terms").alias("count"))
     dots = (
-        join_lookup(terms.drop("n_documents"), means.drop("n_terms"), "word", "inner", counts)
+        join_lookup(terms.drop("n_documents"), means.drop("n_terms"), ["word"], "inner", counts)
         .groupBy("doc_id", "number", "block")
         .agg(F.array(*(F.sum(F.col("weight") * F.col(f"m{i}")) for i in slots)).alias("dots"))
         .select("doc_id", "number", "block", F.posexplode("dots").alias("slot", "dot"))

@@ -65,13 +65,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], count
     return many.join(hashed_if_it_fits(copies), [*keys, SLICE]).drop(SLICE)
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, counts: DataFrame | None = None) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, counts: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join with a ``table`` that does not know which of its keys are hot.
 
     They are found by counting ``rows``, unless ``counts`` gives each key's ``count`` more cheaply.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows.groupBy(key).count() if counts is None else counts, [key], "count")
-    copies = copy_into_slices(table.join(F.broadcast(hot), key, "left"), F.coalesce(_N_SLICES, F.lit(1)))
-    return deal_into_slices(rows, hot, [key]).join(hashed_if_it_fits(copies), [key, SLICE], how).drop(SLICE, _N_SLICES)
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot = hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys, "count")
+    copies = copy_into_slices(table.join(F.broadcast(hot), list(keys), "left"), F.coalesce(_N_SLICES, F.lit(1)))
+    return deal_into_slices(rows, hot, keys).join(hashed_if_it_fits(copies), [*keys, SLICE], how).drop(SLICE, _N_SLICES)

@@ -12,12 +12,14 @@ from trimeter.plans.skew import join_summary
 from trimeter.settings import MAX_BROADCAST_VALUES
 
 
-def collect_if_small(table: DataFrame, array_length: int = 0) -> pa.Table | None:
-    """The whole table if it is within the broadcast bound, otherwise None.
+def max_broadcast_rows(table: DataFrame, array_length: int = 0) -> int:
+    """How many rows of ``table`` may be broadcast, if each has ``array_length`` array entries besides its columns."""
+    return MAX_BROADCAST_VALUES.of(table.sparkSession) // (len(table.columns) + array_length)
 
-    ``array_length`` is the number of array entries in each row. No more than the bound is ever fetched.
-    """
-    max_rows = MAX_BROADCAST_VALUES.of(table.sparkSession) // (len(table.columns) + array_length)
+
+def collect_if_small(table: DataFrame, array_length: int = 0) -> pa.Table | None:
+    """The whole table if it is within ``max_broadcast_rows``, otherwise None. No more than that is ever fetched."""
+    max_rows = max_broadcast_rows(table, array_length)
     head = table.limit(max_rows + 1).toArrow()
     return head if head.num_rows <= max_rows else None
 
