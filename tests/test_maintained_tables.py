@@ -61,9 +61,9 @@ def test_stops_and_repeats_change_nothing(spark, awkward_dir, tmp_path, query, s
         with stopped_at(1 if after_marker else 2, after_marker):
             query(spark, awkward_dir, str(tmp_path))
     query(spark, awkward_dir, str(tmp_path))
-    commits = set(tmp_path.rglob("_commits/*"))
+    commits = set(tmp_path.rglob("*_commits/*"))
     assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)
-    assert set(tmp_path.rglob("_commits/*")) == commits
+    assert set(tmp_path.rglob("*_commits/*")) == commits
 
 
 def test_intake_stores_each_line_once_despite_a_stop(spark, awkward_dir, tmp_path):
@@ -133,6 +133,8 @@ def test_a_merged_table_keeps_few_folders_and_is_seldom_rewritten_whole(spark, t
         assert_same_rows(table.read(), [(0, number), (1, number)])
         n_folders.append(len(table.folders()))
     assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+    with pytest.raises(ValueError, match="merged on reading"):
+        read_table(spark, str(tmp_path))
 
 
 def test_two_writers_at_once_are_noticed(spark, tmp_path):

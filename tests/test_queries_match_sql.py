@@ -86,15 +86,16 @@ CASES = [
 
 # The fixture that names the tables, and the session settings under which they are read.
 SCENARIOS = {
-    "sample_dir": {},
-    "awkward_dir": {**LARGE_SCALE_PLANS, "spark.sql.session.timeZone": "Pacific/Kiritimati"},
-    "empty_dir": {},
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {"spark.sql.session.timeZone": "Pacific/Kiritimati"}),
+    "large_scale_plans": ("awkward_dir", LARGE_SCALE_PLANS),
+    "empty": ("empty_dir", {}),
 }
 
 
-def compare(spark, scenario: str, folder: str, query, sql: str) -> None:
+def compare(spark, options: dict, folder: str, query, sql: str) -> None:
     session = spark.newSession()
-    with settings(session, SCENARIOS[scenario]):
+    with settings(session, options):
         assert_matches_sql(query(session, folder), sql, folder)
 
 
@@ -106,8 +107,9 @@ def comparisons(spark, request):
         for item in request.session.items:
             if item.module is request.module:
                 scenario, query, sql = (item.callspec.params[name] for name in ("scenario", "query", "sql"))
-                folder = request.getfixturevalue(scenario)
-                started[scenario, query, sql] = pool.submit(compare, spark, scenario, folder, query, sql)
+                fixture, options = SCENARIOS[scenario]
+                folder = request.getfixturevalue(fixture)
+                started[scenario, query, sql] = pool.submit(compare, spark, options, folder, query, sql)
         yield started
         pool.shutdown(cancel_futures=True)
 

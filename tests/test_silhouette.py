@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import POINTS, blobs, point_rows
-from tests.support import assert_matches_sql, assert_same_rows, frame, is_near_quantile, on_tables, rows_of
+from tests.support import assert_same_rows, frame, is_near_quantile, on_tables, rows_of
 from trimeter.operators.clustering import silhouette
 from trimeter.operators.clustering.euclidean import approx_euclidean_silhouette
 from trimeter.operators.clustering.sampling import stratified_sample
 from trimeter.operators.clustering.studies import silhouette_experiment_table
 from trimeter.queries import clustering as queries
-from trimeter.queries import clustering_sql
 
 HAND_MADE = {
     1: ([0.0, 0.0], 0),
@@ -67,23 +66,6 @@ def test_labels_may_be_strings(spark, either_plan):
     assert_same_rows(silhouette.exact_silhouette(named), [(4, 2, 8 / 9)])
 
 
-@pytest.mark.parametrize(
-    "query, sql",
-    [
-        (queries.exact_silhouette_points, clustering_sql.EXACT_POINT_SILHOUETTES),
-        (queries.cluster_pair_distances, clustering_sql.CLUSTER_PAIR_DISTANCES),
-        (queries.nearest_sample_point, clustering_sql.NEAREST_SAMPLE_POINTS),
-        (queries.assign_unlabelled_points, clustering_sql.UNLABELLED_POINT_ASSIGNMENTS),
-        (queries.daily_silhouette, clustering_sql.DAILY_SILHOUETTES),
-        (queries.silhouette_accuracy_sweep, clustering_sql.ESTIMATES_BY_SAMPLE_SIZE),
-        (queries.refine_clusters, clustering_sql.REFINED_LABELS),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
-)
-def test_broadcast_centres_settle_ties_and_coincident_clusters(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
-
-
 @pytest.mark.parametrize("bad", [[1.0], [1.0, math.nan], [None, 1.0]])
 def test_unchecked_bad_vectors_fail_loudly(spark, bad):
     points = frame(spark, [(1, [0.0, 0.0], 0), (2, None, 0), (3, bad, 1)], POINTS)

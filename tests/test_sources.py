@@ -26,6 +26,12 @@ def test_a_line_may_hold_several_ratings(spark):
     assert_same_rows(accepted_ratings(parsed), expected)
 
 
+def test_a_very_long_line_is_read_whole(spark):
+    line = ",".join(f"p{index},u,3,0" for index in range(100_000))
+    ratings = accepted_ratings(parse_rating_lines(as_lines(spark, [line]).repartition(1)))
+    assert max(rows_of(ratings)) == (0, 100_000, "p99999", "u", 3.0)
+
+
 def test_rating_lines_get_the_first_reason_that_applies(spark):
     expected = {
         **dict.fromkeys([None, "", ",,,"], "blank"),
@@ -66,7 +72,9 @@ def test_points_survive_a_trip_through_text(spark, tmp_path, dimension):
     assert_same_rows(read_clustering(spark, str(tmp_path / "lines")).drop("point_id"), points.drop("point_id"), 0)
 
 
-def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, either_plan):
+@pytest.mark.parametrize("splits_per_core", [0, 1000], ids=["read in place", "copied first"])
+def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, monkeypatch, either_plan, splits_per_core):
+    monkeypatch.setattr("trimeter.sources.lines.STABLE_SPLITS_PER_CORE", splits_per_core)
     first, second = [f"line {number}" for number in range(300)], ["zipped", "", "end"]
     (tmp_path / "a.txt").write_text("\n".join(first))
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress("\r\n".join(second).encode()))
@@ -76,8 +84,16 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, either_plan):
         assert_same_rows(read_text_files(spark, str(tmp_path)).drop("file"), expected)
 
 
+def test_a_change_of_splits_between_passes_fails_instead_of_misnumbering(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("trimeter.sources.lines.STABLE_SPLITS_PER_CORE", 0)
+    (tmp_path / "a.txt").write_text("line\n" * 300)
+    numbered = read_text_files(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}), pytest.raises(Exception, match="differently"):
+        numbered.collect()
+
+
 def test_every_line_of_a_file_is_a_document(spark, tmp_path):
     (tmp_path / "corpus.txt").write_bytes("one\r\n\n two \r\u00e9\n".encode() + b"\xff")
     texts = ["one", "", " two ", "\u00e9", "\ufffd"]
-    assert_same_rows(read_documents(spark, str(tmp_path)), list(enumerate(texts, 1)))
+    assert sorted(dict(rows_of(read_documents(spark, str(tmp_path)))).values()) == sorted(texts)
     assert_same_rows(read_file_lines(spark, str(tmp_path)), [(1, *numbered) for numbered in enumerate(texts, 1)])

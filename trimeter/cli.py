@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -14,6 +15,7 @@ from trimeter.jobs.silhouette import run_silhouette_job
 from trimeter.jobs.top_products import run_top_products_job
 from trimeter.operators.clustering.sampling import DEFAULT_SEED
 from trimeter.queries import clustering, ratings, text
+from trimeter.queries.inputs import output_folder
 from trimeter.sinks.tables import save_table
 
 QUERIES = {
@@ -41,7 +43,7 @@ ARGUMENTS = {
     "--dimension": {"type": positive_integer, "help": "coordinates per point (default: what most lines have)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the sample (default: %(default)s)"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
-    "--output": {"required": True, "help": "folder for the tables and the report"},
+    "--output": {"help": "folder for the tables and the report (default: a new one in spark.checkpoint.dir)"},
 }
 
 
@@ -79,12 +81,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
+    spark = SparkSession.builder.appName("trimeter").getOrCreate()
+    job, output = arguments.pop("job"), output_folder(spark, arguments.pop("output"))
     try:
-        outcome = job(SparkSession.builder.appName("trimeter").getOrCreate(), **arguments)
+        outcome = job(spark, output=output, **arguments)
     except (AnalysisException, SparkRuntimeException, FileExistsError) as error:
         raise SystemExit(f"trimeter: {error}") from error
-    if isinstance(outcome, Outcome):
-        print(*outcome.report, sep="\n")
-    else:
-        print(f"{outcome.count()} rows written under {arguments['output']}")
+    print("\n".join(outcome.report) if isinstance(outcome, Outcome) else f"{outcome.count()} rows written")
+    print(f"The output is in {output}", file=sys.stderr)

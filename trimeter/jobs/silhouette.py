@@ -12,7 +12,7 @@ from trimeter.operators.clustering.runs import points_of_runs
 from trimeter.operators.clustering.sampling import DEFAULT_SEED
 from trimeter.operators.clustering.silhouette import silhouette_report
 from trimeter.operators.clustering.studies import silhouette_experiment_table
-from trimeter.plans.scratch import checkpoint
+from trimeter.plans.scratch import materialize
 from trimeter.sinks.tables import save_table
 from trimeter.sources.lines import read_lines
 from trimeter.sources.points import accepted_points, parse_point_lines
@@ -43,7 +43,7 @@ def run_silhouette_job(
     """
     require_path(path=path, output=output)
     require_positive(k=k, t=t)
-    parsed = checkpoint(parse_point_lines(read_lines(spark, path), k, dimension, strict))
+    parsed = materialize(parse_point_lines(read_lines(spark, path), k, dimension, strict), "parsed-points")
     n_rejected = quarantine(parsed, output).count()
     timed = silhouette_report(accepted_points(parsed), t, seed, timed=True)
     summary = save_table(timed.withColumn("n_rejected", F.lit(n_rejected).cast("long")), f"{output}/summary")

@@ -6,7 +6,7 @@ from trimeter.arguments import require_path, require_positive
 from trimeter.jobs.ingest import quarantine
 from trimeter.jobs.outcome import Outcome, publish
 from trimeter.operators.ratings.ranking import top_products_report
-from trimeter.plans.scratch import checkpoint
+from trimeter.plans.scratch import materialize
 from trimeter.sinks.tables import save_table
 from trimeter.sources.lines import read_lines
 from trimeter.sources.ratings import accepted_ratings, parse_rating_lines
@@ -25,7 +25,7 @@ def run_top_products_job(
     """
     require_path(path=path, output=output)
     require_positive(partitions=partitions, top_t=top_t)
-    parsed = checkpoint(parse_rating_lines(read_lines(spark, path, partitions), strict))
+    parsed = materialize(parse_rating_lines(read_lines(spark, path, partitions), strict), "parsed-ratings")
     quarantine(parsed, output)
     top = save_table(top_products_report(accepted_ratings(parsed), top_t), f"{output}/summary")
     heading = [line.format(partitions=partitions, top_t=top_t, path=path) for line in HEADING]

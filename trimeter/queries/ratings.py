@@ -13,6 +13,7 @@ from trimeter.jobs.top_products import run_top_products_job
 from trimeter.operators.ratings import effects, normalize, ranking, recommend, similarity
 from trimeter.plans import partitions
 from trimeter.queries.inputs import PARTITIONS, output_folder, replay_into
+from trimeter.settings import SHUFFLE_PARTITIONS
 from trimeter.sources.tables import load_table, table_path
 from trimeter.streaming.ratings import DailyProductRatings, LiveTopProducts, RatingIntake
 
@@ -42,8 +43,8 @@ def rejected_rating_lines(spark: SparkSession, data_dir: str, output: str | None
 
 def spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rating lines, unchanged, dealt evenly over the session's shuffle partitions."""
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return partitions.spread(load_table(spark, data_dir, "rating_lines").select("line_id", "line"), n_partitions)
+    lines = load_table(spark, data_dir, "rating_lines").select("line_id", "line")
+    return partitions.spread(lines, SHUFFLE_PARTITIONS.of(spark))
 
 
 def user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:

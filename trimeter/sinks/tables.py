@@ -40,14 +40,17 @@ class StoredTable:
     An instance sees the commits made before it was opened and its own. One writer at a time.
     """
 
+    MARKERS = "_commits"
+
     def __init__(self, spark: SparkSession, path: str):
         require_path(path=path)
         self.spark = spark
         self.path = path.rstrip("/")
-        self._commits = [Commit.named(name) for name in list_names(spark, f"{self.path}/_commits")]
+        self._markers = f"{self.path}/{self.MARKERS}"
+        self._commits = [Commit.named(name) for name in list_names(spark, self._markers)]
         self._schema: StructType | None = None
         if any(commit.number != place for place, commit in enumerate(self._commits, 1)):
-            raise RuntimeError(f"the markers in {self.path}/_commits have a gap, or come from two writers at once")
+            raise RuntimeError(f"the markers in {self._markers} have a gap, or come from two writers at once")
 
     @property
     def loads(self) -> list[str]:
@@ -81,7 +84,7 @@ class StoredTable:
             return
         commit = Commit(len(self._commits) + 1, first, load, uuid.uuid4().hex[:8])
         rows.write.options(**write_options).parquet(f"{self.path}/{commit.name}")
-        write_lines(self.spark, f"{self.path}/_commits/{commit.name}", [])
+        write_lines(self.spark, f"{self._markers}/{commit.name}", [])
         self._commits.append(commit)
         self._schema = rows.schema
 
@@ -103,6 +106,8 @@ class MergedTable(StoredTable):
     and ``read`` merges the few folders that remain.
     """
 
+    MARKERS = "_merged_commits"
+
     def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 3):
         if fan_in < 2:
             raise ValueError(f"fan_in must be at least 2, got {fan_in!r}")
@@ -140,4 +145,6 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current content of a table that ``save_table`` or a plain ``StoredTable`` wrote."""
+    if list_names(spark, f"{path}/{MergedTable.MARKERS}"):
+        raise ValueError(f"{path} holds loads that are merged on reading; read it through the class that maintains it")
     return StoredTable(spark, path).read()

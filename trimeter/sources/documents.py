@@ -9,11 +9,16 @@ from trimeter.sources.lines import is_table, read_text_files
 
 
 def read_documents(spark: SparkSession, path: str, min_partitions: int = 1) -> DataFrame:
-    """``doc_id`` and ``text`` from a table with those columns, or from the lines of text files."""
+    """``doc_id`` and ``text`` from a table with those columns, or from the lines of text files.
+
+    The ids of lines are unique but depend on how the files are split; ``read_file_lines`` gives true line numbers.
+    """
     if is_table(path):
         docs = spark.read.parquet(path)
     else:
-        docs = read_text_files(spark, path).withColumnsRenamed({"line_id": "doc_id", "line": "text"})
+        docs = spark.read.text(path).select(
+            F.monotonically_increasing_id().alias("doc_id"), F.make_valid_utf8("value").alias("text")
+        )
     return widen(docs.select("doc_id", "text"), "doc_id", min_partitions)
 
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from trimeter.arguments import require_path
 from trimeter.functions.binding import once
 from trimeter.functions.text import comma_fields
-from trimeter.plans.partitions import widen
+from trimeter.plans.partitions import estimated_bytes, widen
 from trimeter.plans.scratch import materialize
-from trimeter.plans.summaries import Summary
+from trimeter.plans.skew import join_lookup
+
+# With this many full-size splits per core, even a cluster that grows as much keeps cutting the input the same way.
+STABLE_SPLITS_PER_CORE = 16
 
 
 def is_table(path: str) -> bool:
@@ -33,40 +36,49 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     Files are numbered from 1 in path order. ``line_no`` counts within a file and ``line_id`` through all
     of them, so neither depends on how Spark splits the files, and a sample drawn by id is repeatable.
     """
-    # Written once, because the counting pass and the numbering pass must see the very same splits.
-    scanned = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.make_valid_utf8("value").alias("line"),
-        ),
-        "lines",
+    files = spark.read.text(path)
+    scanned = files.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.make_valid_utf8("value").alias("line"),
     )
+    if not _has_stable_splits(files):
+        scanned = materialize(scanned, "lines")
     # One row per file split: the same short list that Spark holds in order to plan the scan.
-    splits = scanned.groupBy("file", "start").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
-    overall, in_file = Window.orderBy("file", "start"), Window.partitionBy("file").orderBy("start")
-    shifts = splits.select(
-        "file",
-        "start",
-        "n_lines",
-        F.dense_rank().over(Window.orderBy("file")).cast("long").alias("file_id"),
-        (F.sum("n_lines").over(in_file) - F.col("last")).alias("to_line_no"),
-        (F.sum("n_lines").over(overall) - F.col("last")).alias("to_line_id"),
+    splits = scanned.groupBy("file", "start").agg(F.count("*").alias("count"), F.max("serial").alias("last"))
+    ends = materialize(
+        splits.withColumns(
+            {
+                "file_id": F.dense_rank().over(Window.orderBy("file")).cast("long"),
+                "last_line_no": F.sum("count").over(Window.partitionBy("file").orderBy("start")),
+                "last_line_id": F.sum("count").over(Window.orderBy("file", "start")),
+            }
+        ),
+        "splits",
     )
-    return (
-        Summary(shifts, ["file", "start"], "n_lines")
-        .attach(scanned)
-        .select(
-            "file",
-            "file_id",
-            (F.col("serial") + F.col("to_line_no")).alias("line_no"),
-            (F.col("serial") + F.col("to_line_id")).alias("line_id"),
-            "line",
-        )
+    to_go = F.col("last") - F.col("serial")
+    resplit = F.raise_error(f"{path} was split differently in two passes; were the file settings changed?")
+
+    def counted_back_from(end: str) -> Column:
+        return F.when(to_go.between(0, F.col("count") - 1), F.col(end) - to_go).otherwise(resplit)
+
+    return join_lookup(scanned, ends, ["file", "start"], "left", counts=ends).select(
+        "file",
+        "file_id",
+        counted_back_from("last_line_no").alias("line_no"),
+        counted_back_from("last_line_id").alias("line_id"),
+        "line",
     )
 
 
+def _has_stable_splits(files: DataFrame) -> bool:
+    """Whether every scan will cut the files alike. The splits of a small input depend on the cores at hand."""
+    spark = files.sparkSession
+    full_splits = estimated_bytes(files) // spark._jconf.filesMaxPartitionBytes()
+    return full_splits >= STABLE_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """Each line with its comma-separated ``fields``, which are null for a blank line."""
     return lines.select("line_id", "line", once(comma_fields(F.col("line"))).alias("fields"))
