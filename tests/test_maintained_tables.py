@@ -98,6 +98,25 @@ def test_a_running_stream_is_current_after_each_delivery(spark, tmp_path):
     assert_same_rows(table.summaries(), [(1, 2, 1, 1, 1.0), (2, 3, 2, 2, 2.5)])
 
 
+def test_a_second_replay_takes_in_new_files_or_says_that_it_cannot(spark, tmp_path):
+    source, schema = tmp_path / "source", SCHEMAS["rating_lines"]
+    source.mkdir()
+
+    def deliver(number: int) -> None:
+        pq.write_table(arrow_table([(number, f"p,u,{number}", utc("2025-01-01"))], schema), source / f"part{number}")
+
+    def replay(folder: str, batches: int) -> list[tuple]:
+        return rows_of(RatingIntake(spark, str(tmp_path / folder)).replay(str(source), schema, batches))
+
+    deliver(1)
+    deliver(2)
+    assert replay("in_place", batches=2) == replay("copied", batches=3) == [("u", 2, 1.5)]
+    deliver(3)
+    assert replay("in_place", batches=2) == [("u", 3, 2.0)]
+    with pytest.raises(RuntimeError, match="have changed"):
+        replay("copied", batches=3)
+
+
 def test_a_score_moves_when_only_its_raters_mean_does(spark, tmp_path):
     scores = ProductScores(spark, str(tmp_path))
     scores.apply(frame(spark, [("a", "u", 5.0), ("b", "u", 1.0), ("still", "v", 2.0)], RATINGS), "first")
@@ -121,7 +140,7 @@ def test_a_failed_save_leaves_the_earlier_version_and_deletes_nothing(spark, tmp
         save_table(spark.range(50), str(tmp_path))
     assert read_table(spark, str(tmp_path)).count() == 3
     assert save_table(spark.range(5), str(tmp_path)).count() == 5
-    assert Path(first).is_dir()
+    assert Path(first).is_dir() and StoredTable(spark, str(tmp_path)).obsolete_folders() == [first]
 
 
 def test_a_merged_table_keeps_few_folders_and_is_seldom_rewritten_whole(spark, tmp_path):

@@ -76,7 +76,11 @@ class RatingHistory:
 
 
 class ProductScores(MaintainedTable):
-    """Each product's ``max_norm_rating``; ``changed_in`` names the last load in which it appeared or moved."""
+    """Each product's ``max_norm_rating``; ``changed_in`` names the last load in which it appeared or moved.
+
+    One busy rater in a load moves much of the catalogue, so every product is rescored, from the stored summaries.
+    Earlier loads are never read again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._history = RatingHistory(spark, f"{folder}/history")

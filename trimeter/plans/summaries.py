@@ -1,5 +1,6 @@
 """Summaries that are usually small, such as one row per cluster, but that nothing promises to be."""
 
+import logging
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
@@ -11,6 +12,8 @@ from trimeter.plans.scratch import checkpoint
 from trimeter.plans.skew import join_summary
 from trimeter.settings import MAX_BROADCAST_VALUES
 
+logger = logging.getLogger(__name__)
+
 
 def max_broadcast_rows(table: DataFrame, array_length: int = 0) -> int:
     """How many rows of ``table`` may be broadcast, if each has ``array_length`` array entries besides its columns."""
@@ -21,7 +24,10 @@ def collect_if_small(table: DataFrame, array_length: int = 0) -> pa.Table | None
     """The whole table if it is within ``max_broadcast_rows``, otherwise None. No more than that is ever fetched."""
     max_rows = max_broadcast_rows(table, array_length)
     head = table.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows else None
+    if head.num_rows > max_rows:
+        logger.info("a table of %s has over %d rows, and is joined instead of broadcast", table.columns, max_rows)
+        return None
+    return head
 
 
 class Summary:

@@ -1,5 +1,6 @@
 """Parquet tables that take each load exactly once, without needing a table format on the class path."""
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from trimeter.arguments import require_path
 from trimeter.sinks.files import list_names, write_lines
 
+logger = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     """A folder that stands for the commits from ``first`` up to its own ``number``, the one that applied ``load``."""
@@ -35,7 +38,7 @@ class StoredTable:
 
     A commit writes a new folder and then an empty marker in ``_commits``. A write that stops halfway has
     no marker and is never read, and a load that has a marker is not applied again. Nothing is ever
-    deleted: folders that ``folders()`` no longer lists are left to the owner's retention policy.
+    deleted: the ``obsolete_folders()`` are left to the owner's retention policy.
 
     An instance sees the commits made before it was opened and its own. One writer at a time.
     """
@@ -66,7 +69,12 @@ class StoredTable:
             number = commit.first - 1
         return found
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of superseded commits, which may be removed once no reader uses them any more."""
+        return sorted({f"{self.path}/{commit.name}" for commit in self._commits} - set(self.folders()))
+
     def read(self) -> DataFrame:
+        """The table as of its last commit."""
         return self._read(self.folders())
 
     def append(self, rows: DataFrame, load: str) -> None:
@@ -81,12 +89,14 @@ class StoredTable:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", load):
             raise ValueError(f"a load's name may hold only letters, digits, '-' and '_', got {load!r}")
         if load in self.loads:
+            logger.info("%s already has load %s", self.path, load)
             return
         commit = Commit(len(self._commits) + 1, first, load, uuid.uuid4().hex[:8])
         rows.write.options(**write_options).parquet(f"{self.path}/{commit.name}")
         write_lines(self.spark, f"{self._markers}/{commit.name}", [])
         self._commits.append(commit)
         self._schema = rows.schema
+        logger.info("%s took load %s", self.path, load)
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:

@@ -1,5 +1,6 @@
 """Connecting a stream to a maintained table, and replaying a stored table as a stream."""
 
+import hashlib
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,20 +42,25 @@ class LiveTable(MaintainedTable):
         return self.read()
 
     def replay(self, path: str, schema: str, batches: int = 3) -> DataFrame:
-        """Backfill: consume the Parquet table at ``path`` as a stream of about ``batches`` micro-batches.
-
-        A file is the smallest unit of a file stream, so a table with too few files is first copied, once and
-        with its rows unchanged, into more of them.
-        """
+        """Backfill: consume the Parquet table at ``path`` as a stream of about ``batches`` micro-batches."""
         require_positive(batches=batches)
-        table, copy = self.spark.read.schema(schema).parquet(path), StoredTable(self.spark, f"{self.folder}/replay")
-        if not copy.loads and len(table.inputFiles()) < max(batches, 2):
-            copy.replace(table, "copy", maxRecordsPerFile=math.ceil(table.count() / batches))
-        if copy.loads:
-            table, (path,) = copy.read(), copy.folders()
+        source = self._in_enough_files(path, schema, batches)
+        table = self.spark.read.schema(schema).parquet(source)
         files_per_batch = max(round(len(table.inputFiles()) / batches), 1)
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-        return self.catch_up(reader.parquet(path), fixed_partitions_for(table))
+        stream = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        return self.catch_up(stream, fixed_partitions_for(table))
+
+    def _in_enough_files(self, path: str, schema: str, batches: int) -> str:
+        """A file is the smallest unit of a file stream, so a table with too few is copied, once, into more of them."""
+        table, copy = self.spark.read.schema(schema).parquet(path), StoredTable(self.spark, f"{self.folder}/replay")
+        files = sorted(table.inputFiles())
+        if not copy.loads and len(files) >= max(batches, 2):
+            return path
+        fingerprint = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+        if copy.loads not in ([], [fingerprint]):
+            raise RuntimeError(f"the files of {path} have changed since their replay began; use a new output folder")
+        copy.replace(table, fingerprint, maxRecordsPerFile=math.ceil(table.count() / batches))
+        return copy.folders()[0]
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream, before it is cut into batches."""
