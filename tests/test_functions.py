@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, settings, utc
 from trimeter.functions.dates import utc_day, utc_month
-from trimeter.functions.numbers import parse_decimal, short_decimal, uniform_draw
+from trimeter.functions.draws import fine_draw, portable_draw
+from trimeter.functions.numbers import parse_decimal, short_decimal
 from trimeter.functions.text import comma_fields, lines, tally, utf16_length, whitespace_words, words
 from trimeter.functions.vectors import is_usable_vector, squared_distance
 
@@ -68,7 +69,14 @@ def test_short_decimal(spark):
 
 def test_draw_is_the_start_of_an_md5(spark):
     cases = {key: int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) / 2**32 for key in (0, -5, 2**40)}
-    assert_maps(spark, lambda key: uniform_draw(key, 42), cases, "bigint")
+    assert_maps(spark, lambda key: portable_draw(key, 42), cases, "bigint")
+
+
+def test_fine_draws_are_uniform_and_resolve_tiny_probabilities(spark):
+    draws = evaluate(spark, lambda key: fine_draw(key, 42), range(10_000), "bigint")
+    tenths = Counter(int(draw * 10) for draw in draws)
+    assert sorted(tenths) == list(range(10)) and all(880 < count < 1120 for count in tenths.values())
+    assert not any((draw * 2**32).is_integer() for draw in draws)
 
 
 def test_periods_ignore_the_session_time_zone(spark):

@@ -28,8 +28,9 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_silhouette_job(spark, run, tmp_path):
-    printed = run("silhouette {input} 3 2", POINT_LINES)
+@pytest.mark.parametrize("options", ["", "--dimension 3 --seed 7 --fine-draw"])
+def test_silhouette_job(spark, run, tmp_path, options):
+    printed = run(f"silhouette {{input}} 3 2 {options}", POINT_LINES)
     assert re.fullmatch(
         r"Value of approxSilhFull = 0\.888888888888\d+\nTime to compute approxSilhFull = \d+ms\n"
         r"Value of exactSilhSample = 0\.888888888888\d+\nTime to compute exactSilhSample = \d+ms\n",

@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
+from trimeter.functions.draws import DEFAULT_SEED, fine_draw, portable_draw
 from trimeter.jobs import ingest
 from trimeter.jobs.corpus_summary import run_corpus_summary_job
 from trimeter.jobs.outcome import Outcome
 from trimeter.jobs.silhouette import run_silhouette_job
 from trimeter.jobs.top_products import run_top_products_job
-from trimeter.operators.clustering.sampling import DEFAULT_SEED
 from trimeter.queries import clustering, ratings, text
 from trimeter.queries.inputs import output_folder
 from trimeter.sinks.tables import save_table
@@ -42,6 +42,13 @@ ARGUMENTS = {
     "data_dir": {"help": "folder with the Parquet tables"},
     "--dimension": {"type": positive_integer, "help": "coordinates per point (default: what most lines have)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the sample (default: %(default)s)"},
+    "--fine-draw": {
+        "dest": "draw",
+        "action": "store_const",
+        "const": fine_draw,
+        "default": portable_draw,
+        "help": "sample by a 53-bit hash instead of MD5, as clusters of billions of points need",
+    },
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
     "--output": {"help": "folder for the tables and the report (default: a new one in spark.checkpoint.dir)"},
 }
@@ -65,9 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in (*arguments, "--output"):
             subparser.add_argument(argument, **ARGUMENTS[argument])
 
-    command(
-        "silhouette", run_silhouette_job, "score a clustering", "path", "k", "t", "--dimension", "--seed", "--strict"
-    )
+    sampling = "t", "--seed", "--fine-draw"
+    command("silhouette", run_silhouette_job, "score a clustering", "path", "k", *sampling, "--dimension", "--strict")
     command("top-products", run_top_products_job, "rank products", "partitions", "top_t", "path", "--strict")
     command("corpus-summary", run_corpus_summary_job, "count documents and words", "partitions", "path")
     command("load-ratings", ingest.load_ratings, "rating lines to a table", "path", "--strict")

@@ -42,13 +42,3 @@ def short_decimal(value: Column) -> Column:
 def whole_quotient(total: Column, count: Column) -> Column:
     """``total / count`` truncated to an integer; null when ``count`` is 0."""
     return F.call_function("div", total, F.nullifzero(count))
-
-
-def uniform_draw(row_id: Column, seed: Column | int) -> Column:
-    """A number in [0, 1) that looks random but depends only on the seed and the id.
-
-    It is the first 32 bits of the MD5 of ``<seed>:<id>``. Unlike ``rand``, it does not change with
-    partitioning or when a task is retried, and any other system can reproduce it.
-    """
-    digest = F.md5(F.concat_ws(":", F.lit(seed), row_id))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / 2.0**32

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimeter.arguments import positive_set, require_path, require_positive
+from trimeter.functions.draws import DEFAULT_SEED, Draw, portable_draw
 from trimeter.jobs.ingest import quarantine
 from trimeter.jobs.outcome import Outcome, fill_in, publish
 from trimeter.operators.clustering.runs import points_of_runs
-from trimeter.operators.clustering.sampling import DEFAULT_SEED
 from trimeter.operators.clustering.silhouette import silhouette_report
 from trimeter.operators.clustering.studies import silhouette_experiment_table
 from trimeter.plans.scratch import materialize
@@ -34,6 +34,7 @@ def run_silhouette_job(
     output: str,
     dimension: int | None = None,
     seed: int = DEFAULT_SEED,
+    draw: Draw = portable_draw,
     strict: bool = False,
 ) -> Outcome:
     """Estimate the silhouette of the ``k`` clusters at ``path`` from about ``t`` points of each.
@@ -45,7 +46,7 @@ def run_silhouette_job(
     require_positive(k=k, t=t)
     parsed = materialize(parse_point_lines(read_lines(spark, path), k, dimension, strict), "parsed-points")
     n_rejected = quarantine(parsed, output).count()
-    timed = silhouette_report(accepted_points(parsed), t, seed, timed=True)
+    timed = silhouette_report(accepted_points(parsed), t, seed, timed=True, draw=draw)
     summary = save_table(timed.withColumn("n_rejected", F.lit(n_rejected).cast("long")), f"{output}/summary")
     result = summary.select("n_points", "n_rejected", "n_sampled", "approx_silh_full", "exact_silh_sample")
     return publish(result, fill_in(REPORT, summary), output)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
-from trimeter.functions.numbers import uniform_draw
+from trimeter.functions.draws import DEFAULT_SEED, fine_draw
 from trimeter.functions.vectors import squared_distance
 from trimeter.operators.clustering.centres import Centres
 from trimeter.operators.clustering.kernels import as_matrix, compare_with_samples, rows_by_group
 from trimeter.operators.clustering.points import cluster_members, dimension_of
-from trimeter.operators.clustering.sampling import DEFAULT_SEED
 from trimeter.operators.clustering.silhouette import mean_silhouette, silhouette_of
 from trimeter.plans.blocks import join_in_blocks
 from trimeter.plans.scratch import checkpoint
@@ -39,7 +38,7 @@ def _importance_sample(members: DataFrame, t: int, seed: int) -> DataFrame:
     uniform = 1 / F.col("n_points")
     remoteness = F.coalesce(F.try_divide(squared_distance("features", "centroid"), "sse"), uniform)
     probability = F.when(F.col("n_points") <= t, 1.0).otherwise(F.least(t * (uniform + remoteness) / 2, F.lit(1.0)))
-    drawn = Centres.of_members(members).attach(members).where(uniform_draw(F.col("point_id"), seed) < probability)
+    drawn = Centres.of_members(members).attach(members).where(fine_draw(F.col("point_id"), seed) < probability)
     return drawn.select(
         F.col("cluster_id").alias("target"), F.col("features").alias("vector"), (1 / probability).alias("weight")
     )

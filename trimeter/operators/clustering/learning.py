@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trimeter.arguments import positive_set, require_positive
-from trimeter.functions.numbers import uniform_draw
+from trimeter.functions.draws import DEFAULT_SEED, fine_draw
 from trimeter.operators.clustering.centres import Centres
 from trimeter.operators.clustering.merging import Hierarchy, most_mergeable
 from trimeter.operators.clustering.points import as_features, checked_points, dimension_of
 from trimeter.operators.clustering.refine import move_centres
-from trimeter.operators.clustering.sampling import DEFAULT_SEED, count_members, with_each
+from trimeter.operators.clustering.sampling import count_members, with_each
 from trimeter.operators.clustering.silhouette import exact_silhouette
 from trimeter.plans.ranking import number_rows
 from trimeter.plans.scratch import checkpoint
@@ -102,7 +102,7 @@ def _scattered_seeds(vectors: DataFrame, per_pass: int, seed: int) -> Centres:
     candidates, chosen = vectors.withColumn("b", F.lit(1.0)), vectors.limit(0)
     for number in range(SEEDING_PASSES):
         # The smallest of exponential waiting times divided by the weights make a weighted sample.
-        wait = -F.log1p(-uniform_draw(F.col("point_id"), F.lit(f"{seed}.{number}")))
+        wait = -F.log1p(-fine_draw(F.col("point_id"), seed * SEEDING_PASSES + number))
         drawn = candidates.where(F.col("b") > 0).orderBy(wait / F.col("b"), "point_id").limit(per_pass)
         seeds = Centres.at_points(chosen.union(drawn.select(*vectors.columns)))
         chosen = seeds.table.select(F.col("cluster_id").alias("point_id"), as_features("centroid", seeds.dimension))

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import positive_set, require_positive
 from trimeter.functions.binding import once
-from trimeter.functions.numbers import uniform_draw
+from trimeter.functions.draws import DEFAULT_SEED, Draw, portable_draw
 from trimeter.operators.clustering.centres import Centres
 from trimeter.operators.clustering.points import cluster_members
 from trimeter.plans.scratch import checkpoint
 from trimeter.plans.summaries import Summary
 
-DEFAULT_SEED = 42
-
 
 def count_members(points: DataFrame, by: Sequence[str] = ()) -> Summary:
     """Each cluster's ``cluster_size``, counted once and ready to be attached to the points."""
@@ -38,22 +36,25 @@ def with_each(rows: DataFrame, name: str, values: Iterable[int]) -> DataFrame:
     return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
-def draw_samples(members: DataFrame, sizes: Summary, t_values: Sequence[int], seeds: Sequence[int]) -> DataFrame:
+def draw_samples(
+    members: DataFrame, sizes: Summary, t_values: Sequence[int], seeds: Sequence[int], draw: Draw = portable_draw
+) -> DataFrame:
     """The samples for every ``seed`` and ``t``, in one pass: a point appears once for each that it is in."""
     seeded = with_each(sizes.attach(members), "seed", seeds)
-    drawn = seeded.withColumn("draw", once(uniform_draw(F.col("point_id"), F.col("seed"))))
+    drawn = seeded.withColumn("draw", once(draw(F.col("point_id"), F.col("seed"))))
     return with_each(drawn, "t", t_values).where(F.col("draw") < inclusion_probability(F.col("t")))
 
 
-def stratified_sample(points: DataFrame, t: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def stratified_sample(points: DataFrame, t: int, seed: int = DEFAULT_SEED, draw: Draw = portable_draw) -> DataFrame:
     """Keep each point independently with ``probability`` min(t / cluster size, 1).
 
     A cluster of at most ``t`` points is kept whole; a larger one may yield more or fewer than ``t``, even none.
     The draw depends only on seed and id, so the sample for a smaller ``t`` lies within that for a larger one.
+    Clusters of billions of points need ``fine_draw`` to hit their expected size.
     """
     require_positive(t=t)
     members = cluster_members(points)
-    sample = draw_samples(members, count_members(members), [t], [seed])
+    sample = draw_samples(members, count_members(members), [t], [seed], draw)
     return sample.select(*members.columns, inclusion_probability(t).alias("probability"))
 
 
@@ -61,7 +62,7 @@ def sample_sizes(points: DataFrame, t: int | Iterable[int], seed: int = DEFAULT_
     """Expected against drawn sample size for each cluster and each ``t``, clusters that drew nothing included."""
     t_values = positive_set("t", t)
     members = cluster_members(points)
-    drawn = count_members(members).attach(members).withColumn("draw", uniform_draw(F.col("point_id"), seed))
+    drawn = count_members(members).attach(members).withColumn("draw", portable_draw(F.col("point_id"), seed))
     is_sampled = F.col("draw") < inclusion_probability(F.col("t"))
     counts = checkpoint(
         with_each(drawn, "t", t_values)

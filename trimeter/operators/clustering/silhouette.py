@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
+from trimeter.functions.draws import DEFAULT_SEED, Draw, portable_draw
 from trimeter.functions.vectors import squared_distance
 from trimeter.operators.clustering.centres import Centres
 from trimeter.operators.clustering.points import cluster_members, dimension_of
-from trimeter.operators.clustering.sampling import DEFAULT_SEED, count_members, draw_samples
+from trimeter.operators.clustering.sampling import count_members, draw_samples
 from trimeter.plans.scratch import checkpoint
 from trimeter.plans.summaries import side_by_side
 
@@ -101,21 +102,25 @@ def cohesion_separation(points: DataFrame, sample: DataFrame | None = None, t: i
     return centres.compare(members).drop("features", "rival_id")
 
 
-def approx_silhouette_points(points: DataFrame, t: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def approx_silhouette_points(
+    points: DataFrame, t: int, seed: int = DEFAULT_SEED, draw: Draw = portable_draw
+) -> DataFrame:
     """Every point's ``a``, ``b`` and ``silhouette``, estimated against ``stratified_sample(points, t, seed)``."""
     members = cluster_members(points)
-    return score_points(members, _estimated_centres(members, t, seed)).drop("features", "rival_id")
+    return score_points(members, _estimated_centres(members, t, seed, draw)).drop("features", "rival_id")
 
 
-def approx_silhouette(points: DataFrame, t: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def approx_silhouette(points: DataFrame, t: int, seed: int = DEFAULT_SEED, draw: Draw = portable_draw) -> DataFrame:
     """``n_points``, ``n_clusters``, ``n_sampled`` and the mean estimated ``silhouette`` of all points."""
     members = cluster_members(points)
-    centres = _estimated_centres(members, t, seed)
+    centres = _estimated_centres(members, t, seed, draw)
     n_sampled = centres.table.agg(F.zeroifnull(F.sum("n_points"))).scalar().alias("n_sampled")
     return mean_silhouette(score_points(members, centres)).select("n_points", "n_clusters", n_sampled, "silhouette")
 
 
-def silhouette_report(points: DataFrame, t: int, seed: int = DEFAULT_SEED, timed: bool = False) -> DataFrame:
+def silhouette_report(
+    points: DataFrame, t: int, seed: int = DEFAULT_SEED, timed: bool = False, draw: Draw = portable_draw
+) -> DataFrame:
     """One row: ``approx_silh_full``, the estimate for all points, and ``exact_silh_sample`` of the same sample.
 
     With ``timed``, both are computed at once, and ``approx_ms`` and ``exact_ms`` say how long each took once
@@ -124,7 +129,7 @@ def silhouette_report(points: DataFrame, t: int, seed: int = DEFAULT_SEED, timed
     require_positive(t=t)
     members = cluster_members(points)
     sizes = count_members(members)
-    sample = checkpoint(draw_samples(members, sizes, [t], [seed]).select(*members.columns))
+    sample = checkpoint(draw_samples(members, sizes, [t], [seed], draw).select(*members.columns))
 
     def estimate() -> DataFrame:
         scored = score_points(members, Centres.of_sample(sample, sizes.table, t))
@@ -141,12 +146,16 @@ def silhouette_report(points: DataFrame, t: int, seed: int = DEFAULT_SEED, timed
 
 
 def _estimated_centres(
-    members: DataFrame, t: int | None, seed: int = DEFAULT_SEED, sample: DataFrame | None = None
+    members: DataFrame,
+    t: int | None,
+    seed: int = DEFAULT_SEED,
+    draw: Draw = portable_draw,
+    sample: DataFrame | None = None,
 ) -> Centres:
     require_positive(t=t)
     sizes = count_members(members)
     if sample is None:
-        sample = draw_samples(members, sizes, [t], [seed])
+        sample = draw_samples(members, sizes, [t], [seed], draw)
     return Centres.of_sample(cluster_members(sample, dimension=dimension_of(members)), sizes.table, t)
 
 

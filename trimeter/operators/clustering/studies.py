@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trimeter.arguments import positive_set, require_positive
+from trimeter.functions.draws import DEFAULT_SEED
 from trimeter.operators.clustering.centres import Centres
 from trimeter.operators.clustering.points import cluster_members
-from trimeter.operators.clustering.sampling import DEFAULT_SEED, count_members, draw_samples, with_each
+from trimeter.operators.clustering.sampling import count_members, draw_samples, with_each
 from trimeter.operators.clustering.silhouette import exact_scores, score_points
 from trimeter.plans.scratch import checkpoint
 from trimeter.plans.summaries import side_by_side

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trimeter.functions.draws import fine_draw
 from trimeter.incremental.labels import CurrentLabels
 from trimeter.incremental.loads import apply_monthly_loads
 from trimeter.jobs.ingest import check_clustering, load_clustering
@@ -104,7 +105,7 @@ def approx_silhouette_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of the map points, estimated from about 2,000 points per cluster."""
-    return silhouette.approx_silhouette(_map_points(spark, data_dir), t=2000)
+    return silhouette.approx_silhouette(_map_points(spark, data_dir), t=2000, draw=fine_draw)
 
 
 def exact_silhouette_points(spark: SparkSession, data_dir: str) -> DataFrame:

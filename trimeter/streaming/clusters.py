@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
-from trimeter.functions.numbers import uniform_draw
+from trimeter.functions.draws import DEFAULT_SEED, portable_draw
 from trimeter.operators.clustering.centres import Centres, moment_aggregates
 from trimeter.operators.clustering.points import cluster_members, usable_points
-from trimeter.operators.clustering.sampling import DEFAULT_SEED
 from trimeter.operators.clustering.silhouette import score_points
 from trimeter.plans.ranking import top_per_group
 from trimeter.sinks.tables import MergedTable, StoredTable
@@ -58,7 +57,7 @@ class LiveClusterSample(LiveTable):
             kept = self.result.read()
             candidates = candidates.union(kept.select(*rows.columns))
             counts = counts.union(kept.select(*counts.columns).distinct())
-        lowest_draw_first = [uniform_draw(F.col("point_id"), self._seed), "point_id"]
+        lowest_draw_first = [portable_draw(F.col("point_id"), self._seed), "point_id"]
         sample = top_per_group(candidates, ["cluster_id"], lowest_draw_first, self._t)
         sizes = counts.groupBy("cluster_id").agg(F.sum("cluster_size").alias("cluster_size"))
         self.result.replace(sample.join(sizes, "cluster_id").select(*rows.columns, "cluster_size"), load)

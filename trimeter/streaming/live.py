@@ -12,6 +12,9 @@ from trimeter.plans.partitions import fixed_partitions_for
 from trimeter.settings import SHUFFLE_PARTITIONS
 from trimeter.sinks.tables import MergedTable, StoredTable
 
+# With at least this many files to a batch, batches can be made about equally large.
+FILES_PER_BATCH = 2
+
 
 class LiveTable(MaintainedTable):
     """A maintained table whose loads are the micro-batches of a stream.
@@ -46,7 +49,8 @@ class LiveTable(MaintainedTable):
         require_positive(batches=batches)
         source = self._in_enough_files(path, schema, batches)
         table = self.spark.read.schema(schema).parquet(source)
-        files_per_batch = max(round(len(table.inputFiles()) / batches), 1)
+        n_files = len(table.inputFiles())
+        files_per_batch = math.ceil(n_files / batches) if n_files >= FILES_PER_BATCH * batches else 1
         stream = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
         return self.catch_up(stream, fixed_partitions_for(table))
 
@@ -59,7 +63,7 @@ class LiveTable(MaintainedTable):
         fingerprint = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
         if copy.loads not in ([], [fingerprint]):
             raise RuntimeError(f"the files of {path} have changed since their replay began; use a new output folder")
-        copy.replace(table, fingerprint, maxRecordsPerFile=math.ceil(table.count() / batches))
+        copy.replace(table, fingerprint, maxRecordsPerFile=table.count() // (FILES_PER_BATCH * batches) or 1)
         return copy.folders()[0]
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
