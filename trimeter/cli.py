@@ -63,6 +63,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> Dat
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, whose arguments are named like the job's parameters."""
     parser = argparse.ArgumentParser(prog="trimeter", description="Measure clusterings, ratings and corpora on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
 
@@ -86,6 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print its report."""
     arguments = vars(build_parser().parse_args(argv))
     spark = SparkSession.builder.appName("trimeter").getOrCreate()
     job, output = arguments.pop("job"), output_folder(spark, arguments.pop("output"))

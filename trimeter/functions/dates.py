@@ -9,6 +9,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The instant's date in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 

@@ -28,4 +28,5 @@ def squared_distance(left: Column | str, right: Column | str) -> Column:
 
 
 def dot_product(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two vectors of equal length."""
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda acc, term: acc + term)

@@ -47,6 +47,7 @@ def add_up_totals(totals: DataFrame, keys: Sequence[str], *more: Column) -> Data
 
 
 def mean_of_totals() -> Column:
+    """The mean rating of such a summary."""
     return F.col("total") / F.col("n_ratings")
 
 
@@ -79,7 +80,7 @@ class ProductScores(MaintainedTable):
     """Each product's ``max_norm_rating``; ``changed_in`` names the last load in which it appeared or moved.
 
     One busy rater in a load moves much of the catalogue, so every product is rescored, from the stored summaries.
-    Earlier loads are never read again.
+    The raw ratings of earlier loads are never read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

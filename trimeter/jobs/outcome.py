@@ -9,6 +9,8 @@ from trimeter.sinks.files import write_lines
 
 
 class Outcome(NamedTuple):
+    """The job's figures as a table, and as the lines of its report."""
+
     result: DataFrame
     report: list[str]
 

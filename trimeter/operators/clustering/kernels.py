@@ -16,6 +16,7 @@ BLOCK_CELLS = 1 << 16
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    """A list array as a matrix with one column per vector."""
     if vectors.null_count or pc.any(pc.not_equal(pc.list_value_length(vectors), dimension)).as_py():
         raise ValueError(f"every vector must have {dimension} entries")
     return np.asarray(pc.list_flatten(vectors)).reshape(-1, dimension).T.copy()

@@ -34,6 +34,8 @@ STARTS = pa.schema(
 
 
 class ClusterCountChoice(NamedTuple):
+    """The result of ``choose_cluster_count``."""
+
     points: DataFrame
     """Each point's ``cluster_id`` in the best clustering, with that clustering's ``k`` and ``silhouette``."""
     scores: DataFrame

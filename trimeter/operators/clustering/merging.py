@@ -19,6 +19,8 @@ from trimeter.settings import MAX_BROADCAST_VALUES
 
 
 class Merge(NamedTuple):
+    """Two clusters that became one, by their indexes in the ``Hierarchy``."""
+
     kept: int
     absorbed: int
     linkage: float

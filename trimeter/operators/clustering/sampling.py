@@ -28,6 +28,7 @@ def cluster_sizes(points: DataFrame) -> DataFrame:
 
 
 def inclusion_probability(t: Column | int) -> Column:
+    """The chance that a point of a cluster with ``cluster_size`` members is sampled."""
     return F.least(F.lit(t) / F.col("cluster_size"), F.lit(1.0))
 
 

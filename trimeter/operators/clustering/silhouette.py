@@ -26,6 +26,7 @@ from trimeter.plans.summaries import side_by_side
 
 
 def silhouette_of(a: Column, b: Column) -> Column:
+    """A point's silhouette from its two distances; null if either is."""
     return F.when(a == b, 0.0).otherwise(F.try_divide(b - a, F.greatest(a, b)))
 
 

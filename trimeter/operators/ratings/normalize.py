@@ -17,6 +17,7 @@ def usable_ratings(ratings: DataFrame, *also_required: str) -> DataFrame:
 
 
 def mean_aggregates() -> list[Column]:
+    """``n_ratings`` and ``mean_rating`` of a group of ratings."""
     return [F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")]
 
 

@@ -21,6 +21,7 @@ TIE_MARGIN = 2 * 10.0**-RANKING_DECIMALS
 
 
 def best_first() -> list[Column]:
+    """The order of every ranking here."""
     return [ranking_score("max_norm_rating").desc(), F.asc("product_id")]
 
 

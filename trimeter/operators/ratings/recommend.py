@@ -11,8 +11,8 @@ from trimeter.plans.scratch import materialize
 from trimeter.plans.skew import join_lookup, join_summary
 
 # Both averages are taken as if this much neutral evidence came with them, so that thin evidence counts for little.
-QUALITY_DAMPING = 5.0
-AFFINITY_DAMPING = 1.0
+QUALITY_DAMPING = 25.0
+AFFINITY_DAMPING = 0.25
 
 POSITIONS_PER_ROW = 1024
 

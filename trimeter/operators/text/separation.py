@@ -28,25 +28,9 @@ def vocabulary_silhouette(docs: DataFrame, group: str, split: Splitter = words)
     members = docs.where(F.col(group).isNotNull()).select("doc_id", group, split(F.col("text")).alias("words"))
     groups = _numbered_groups(members, group)
     n_groups = groups.table.count()
-    width = min(max(n_groups, 1), GROUPS_PER_BLOCK)
     terms = _unit_vectors(groups.attach(members).drop(group))
-
-    # The groups are dealt into blocks, in which each has a column, so that one joined row serves a whole block.
-    block, slot, slots = F.floor(F.col("number") / width), F.col("number") % width, range(width)
-    share = F.col("weight") / F.col("n_documents")
-    means = terms.groupBy("word", block.alias("block")).agg(
-        F.count("*").alias("n_terms"), *(F.sum(F.when(slot == i, share).otherwise(0.0)).alias(f"m{i}") for i in slots)
-    )
-    means = materialize(means, "word-weights")
-    counts = means.groupBy("word").agg(F.sum("n_terms").alias("count"))
-    dots = (
-        join_lookup(terms.drop("n_documents"), means.drop("n_terms"), ["word"], "inner", counts)
-        .groupBy("doc_id", "number", "block")
-        .agg(F.array(*(F.sum(F.col("weight") * F.col(f"m{i}")) for i in slots)).alias("dots"))
-        .select("doc_id", "number", "block", F.posexplode("dots").alias("slot", "dot"))
-    )
-    is_own = F.col("block") * width + F.col("slot") == F.col("number")
-    # A block that shares no word with the document has no rows here, and dot products of 0.
+    dots = _dots_with_group_means(terms, width=min(max(n_groups, 1), GROUPS_PER_BLOCK))
+    is_own = F.col("target") == F.col("number")
     nearest_dot = F.zeroifnull(F.max(F.when(~is_own, F.col("dot"))))
     documents = dots.groupBy("doc_id", "number").agg(
         _distance(F.max(F.when(is_own, F.col("dot")))).alias("a"),
@@ -71,6 +55,26 @@ def _unit_vectors(members: DataFrame) -> DataFrame:
     return terms.select(*members.drop("words").columns, "word", (F.col("n") / F.col("length")).alias("weight"))
 
 
+def _dots_with_group_means(terms: DataFrame, width: int) -> DataFrame:
+    """Each document's ``dot`` product with the mean of each ``target`` group; those that are 0 may be missing.
+
+    The groups are dealt into blocks of ``width``, in which each has a column, so one joined row serves a block.
+    """
+    block, slot, slots = F.floor(F.col("number") / width), F.col("number") % width, range(width)
+    share = F.col("weight") / F.col("n_documents")
+    mean_weights = [F.sum(F.when(slot == i, share).otherwise(0.0)).alias(f"mean{i}") for i in slots]
+    per_word = terms.groupBy("word", block.alias("block"))
+    means = materialize(per_word.agg(F.count("*").alias("n_terms"), *mean_weights), "word-weights")
+    counts = means.groupBy("word").agg(F.sum("n_terms").alias("count"))
+    return (
+        join_lookup(terms.drop("n_documents"), means.drop("n_terms"), ["word"], "inner", counts)
+        .groupBy("doc_id", "number", "block")
+        .agg(F.array(*(F.sum(F.col("weight") * F.col(f"mean{i}")) for i in slots)).alias("dots"))
+        .select("doc_id", "number", "block", F.posexplode("dots").alias("slot", "dot"))
+        .withColumn("target", F.col("block") * width + F.col("slot"))
+    )
+
+
 def _distance(dot: Column) -> Column:
     distance = 2 - 2 * dot
     return F.when(distance < ZERO_DISTANCE, 0.0).otherwise(distance)

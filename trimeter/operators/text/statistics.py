@@ -14,6 +14,7 @@ from trimeter.functions.numbers import whole_quotient
 from trimeter.functions.text import tally, utf16_length, words
 from trimeter.operators.text.counts import Splitter, document_tallies, occurrences, word_count
 from trimeter.plans.ranking import top_per_group
+from trimeter.plans.scratch import checkpoint
 from trimeter.plans.summaries import side_by_side
 
 
@@ -92,9 +93,10 @@ def top_words_by(docs: DataFrame, group: str, limit: int, split: Splitter = word
     """The commonest words of each ``group``, null included, with their ``share`` and the documents holding them."""
     require_positive(limit=limit)
     tallies = document_tallies(docs, group, split=split)
-    counts = tallies.groupBy(group, "word").agg(F.sum("n").alias("n"), F.count("*").alias("n_documents"))
+    per_word = tallies.groupBy(group, "word")
+    counts = checkpoint(per_word.agg(F.sum("n").alias("n"), F.count("*").alias("n_documents")))
     top = top_per_group(counts, [group], [F.desc("n"), "word"], limit)
-    totals = docs.groupBy(F.col(group).alias("_group")).agg(F.sum(F.size(split(F.col("text")))).alias("_total"))
+    totals = counts.groupBy(F.col(group).alias("_group")).agg(F.sum("n").alias("_total"))
     return top.join(totals, F.col(group).eqNullSafe(F.col("_group"))).select(
         group, "rank", "word", "n", "n_documents", (F.col("n") / F.col("_total")).alias("share")
     )

@@ -11,6 +11,7 @@ PARTITIONS = 4
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The caller's folder, or else a fresh one in the shared checkpoint folder."""
     return output or scratch_path(spark, "output")
 
 

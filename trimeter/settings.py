@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 
 class Setting(NamedTuple):
+    """An integer setting of the session."""
+
     key: str
     default: int
 

@@ -45,18 +45,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
     if not _has_stable_splits(files):
         scanned = materialize(scanned, "lines")
-    # One row per file split: the same short list that Spark holds in order to plan the scan.
-    splits = scanned.groupBy("file", "start").agg(F.count("*").alias("count"), F.max("serial").alias("last"))
-    ends = materialize(
-        splits.withColumns(
-            {
-                "file_id": F.dense_rank().over(Window.orderBy("file")).cast("long"),
-                "last_line_no": F.sum("count").over(Window.partitionBy("file").orderBy("start")),
-                "last_line_id": F.sum("count").over(Window.orderBy("file", "start")),
-            }
-        ),
-        "splits",
-    )
+    ends = materialize(_split_ends(scanned), "splits")
     to_go = F.col("last") - F.col("serial")
     resplit = F.raise_error(f"{path} was split differently in two passes; were the file settings changed?")
 
@@ -72,6 +61,20 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _split_ends(scanned: DataFrame) -> DataFrame:
+    """Each split's ``count`` of lines, the serial of its ``last`` one, and that line's numbers.
+
+    There is one row per file split: the same short list that Spark holds in order to plan the scan.
+    """
+    splits = scanned.groupBy("file", "start").agg(F.count("*").alias("count"), F.max("serial").alias("last"))
+    return splits.select(
+        "*",
+        F.dense_rank().over(Window.orderBy("file")).cast("long").alias("file_id"),
+        F.sum("count").over(Window.partitionBy("file").orderBy("start")).alias("last_line_no"),
+        F.sum("count").over(Window.orderBy("file", "start")).alias("last_line_id"),
+    )
+
+
 def _has_stable_splits(files: DataFrame) -> bool:
     """Whether every scan will cut the files alike. The splits of a small input depend on the cores at hand."""
     spark = files.sparkSession

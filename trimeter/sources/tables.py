@@ -21,4 +21,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the known tables. Its schema is given, so no file is opened to infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
