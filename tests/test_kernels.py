@@ -38,6 +38,12 @@ def test_equals_a_plain_loop(by_key, batch):
         assert result == [a, *min(distances.values(), default=(None, None))]
 
 
+def test_among_identical_centres_the_lowest_other_label_wins():
+    arrays = centre_arrays({(0, label): ([1.0, 1.0, 1.0], 1.0, 0.0) for label in range(1000)})
+    _, _, rivals = arrays.compare(pa.array([[0.0, 0.0, 0.0]] * 3), pa.array([0, 1, 999]), [pa.array([0, 0, 0])])
+    assert rivals.to_pylist() == [1, 0, 0] and len(arrays.contenders[0,]) == 2
+
+
 def test_vectors_of_another_length_are_refused():
     arrays = centre_arrays({(0, 0): ([0.0, 0.0, 0.0], 1.0, 0.0)})
     with pytest.raises(ValueError, match="3 entries"):

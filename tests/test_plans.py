@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of, settings
 from trimeter.plans.blocks import join_in_blocks
-from trimeter.plans.partitions import spread, widen
+from trimeter.plans.partitions import fixed_partitions_for, spread, widen
 from trimeter.plans.ranking import rank_all, top_per_group
 from trimeter.plans.running import running_totals
 from trimeter.plans.scratch import scratch_path, shared_folder
@@ -41,16 +41,23 @@ def test_join_summary_spreads_exact_copies(spark, large_scale_plans):
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 40])
-def test_running_totals_equal_a_plain_window(spark, large_scale_plans, partitions):
+def test_running_totals_equal_a_plain_window(spark, large_scale_plans, monkeypatch, partitions):
     chance = random.Random(partitions)
     times = [chance.choice([5, 5, chance.randrange(30)]) for _ in range(600)]
     made = [(chance.choice("aaaabcdefg"), time, chance.random()) for time in times]
     rows = frame(spark, made + [("a", 5, 1.0)] * 200 + [("z", 1, 2.0)], "key string, time int, value double")
     so_far = Window.partitionBy("key").orderBy("time")
     expected = rows.select("*", F.count("*").over(so_far).alias("n"), F.sum("value").over(so_far).alias("total"))
-    uncoalesced = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, uncoalesced):
-        assert_same_rows(running_totals(rows, "key", "time", "value"), expected)
+    monkeypatch.setattr("trimeter.plans.running.fixed_partitions_for", lambda _: partitions)
+    assert_same_rows(running_totals(rows, "key", "time", "value"), expected)
+
+
+def test_running_totals_share_copies_of_one_row_among_tasks(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 200_000, numPartitions=16).select(key, F.lit(1).alias("time"), F.lit(1.0).alias("value"))
+    totals = running_totals(rows, "key", "time", "value")
+    assert largest_partition_share(totals) < 1.5 / fixed_partitions_for(rows)
+    assert_same_rows(totals.select("running_count").distinct(), [(1,), (100_000,)])
 
 
 def test_rank_all_carries_ties_across_ranges(spark, either_plan):

@@ -14,6 +14,10 @@ import pyarrow.compute as pc
 # Distances are computed in blocks of this many, which fit in a core's cache.
 BLOCK_CELLS = 1 << 16
 
+# With many centres, a block grows so as to hold enough points for an efficient product, up to 32 MB.
+MIN_BLOCK_POINTS = 128
+MAX_BLOCK_CELLS = 1 << 22
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """A list array as a matrix with one column per vector."""
@@ -42,6 +46,7 @@ class CentreArrays:
         self.codes = self._encode(centres["cluster_id"])
         self.centroids = as_matrix(centres["centroid"], dimension)
         self.weights, self.offsets = np.asarray(centres["weight"]), np.asarray(centres["offset"])
+        self.contenders = {key: self._without_surplus_copies(rows) for key, rows in self.groups.items()}
 
     def compare(self, features: pa.Array, labels: pa.Array, keys: Sequence[pa.Array]) -> tuple[pa.Array, ...]:
         """For each point, its own centre's distance, the least distance of another, and that one's row number."""
@@ -54,7 +59,7 @@ class CentreArrays:
                 match = centres.take(np.searchsorted(self.codes[centres], wanted), mode="clip")
                 own[rows] = home = np.where(self.codes[match] == wanted, match, -1)
                 a[rows] = self._distances(members, match)
-                b[rows], rivals[rows] = self._nearest_other(members, home, centres)
+                b[rows], rivals[rows] = self._nearest_other(members, home, self.contenders[key])
         return pa.array(a, mask=own < 0), pa.array(b, mask=rivals < 0), pa.array(rivals, mask=rivals < 0)
 
     def _nearest_other(self, points: np.ndarray, own: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +84,14 @@ class CentreArrays:
             np.minimum.at(nearest, rows, np.where(distances == least[rows], candidates, none))
         return least, np.where(nearest == none, -1, nearest)
 
+    def _without_surplus_copies(self, centres: np.ndarray) -> np.ndarray:
+        """Of identical centres only the first can be a point's rival, or the second if the first is its own."""
+        terms = np.column_stack([self.centroids[:, centres].T, self.weights[centres], self.offsets[centres]])
+        kinds = np.unique(terms, axis=0, return_inverse=True)[1].ravel()
+        order = np.argsort(kinds, kind="stable")
+        copy_number = np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order])
+        return centres[order[copy_number < 2]]
+
     def _distances(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         gaps = self.centroids.take(centres, axis=1)
         gaps -= points
@@ -113,5 +126,5 @@ def _point_factor(vectors: np.ndarray) -> np.ndarray:
 
 
 def _blocks(n_points: int, n_centres: int) -> list[slice]:
-    step = max(BLOCK_CELLS // n_centres, 8)
+    step = max(BLOCK_CELLS // n_centres, min(MIN_BLOCK_POINTS, MAX_BLOCK_CELLS // n_centres), 1)
     return [slice(start, start + step) for start in range(0, n_points, step)]

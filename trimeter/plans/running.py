@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trimeter.plans.partitions import fixed_partitions_for
 from trimeter.plans.scratch import checkpoint
 from trimeter.plans.skew import row_salt
 
@@ -15,15 +16,18 @@ def running_totals(rows: DataFrame, key: str, time: str, value: str) -> DataFram
     comes from the edges of the other ranges: the last key of earlier ones, and the ties that later ones
     begin with. Neither ``key`` nor ``time`` may be null.
     """
+    # A fixed number, because Spark would merge ranges by their compressed size, which for copies is next to none.
+    n_ranges = fixed_partitions_for(rows)
     ranges = checkpoint(
         rows.withColumn("_salt", row_salt(rows))
-        .repartitionByRange(key, time, "_salt")
+        .repartitionByRange(n_ranges, key, time, "_salt")
         .select(*rows.columns, F.spark_partition_id().alias("_range"))
     )
     earlier, later = _totals_outside_range(ranges, key, time, value)
     so_far = Window.partitionBy(key, "_range").orderBy(time)
     return (
-        ranges.withColumns({"_n": F.count("*").over(so_far), "_sum": F.sum(value).over(so_far)})
+        ranges.repartitionById(n_ranges, "_range")
+        .withColumns({"_n": F.count("*").over(so_far), "_sum": F.sum(value).over(so_far)})
         .join(F.broadcast(earlier), [key, "_range"], "left")
         .join(F.broadcast(later), [key, time, "_range"], "left")
         .select(
