@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
-from tests.support import LARGE_SCALE_PLANS, settings
+from tests.support import LARGE_SCALE_PLANS
+from trimeter.settings import temporarily
 
 
 @pytest.fixture(scope="session")
@@ -26,13 +27,13 @@ def spark():
 
 @pytest.fixture
 def large_scale_plans(spark):
-    with settings(spark, LARGE_SCALE_PLANS):
+    with temporarily(spark, LARGE_SCALE_PLANS):
         yield
 
 
 @pytest.fixture(params=["small_scale", "large_scale"])
 def either_plan(request, spark):
-    with settings(spark, LARGE_SCALE_PLANS if request.param == "large_scale" else {}):
+    with temporarily(spark, LARGE_SCALE_PLANS if request.param == "large_scale" else {}):
         yield
 
 

@@ -2,7 +2,7 @@
 
 import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -79,22 +79,6 @@ def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     assert_same_rows(result, expected)
 
 
-@contextmanager
-def settings(spark, values: dict):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _order(row) -> tuple:
     """Exact values first, so that rounding noise cannot change how rows pair up."""
     exact = [(value is None, str(value)) for value in row if not _is_inexact(value)]

@@ -4,17 +4,17 @@ from collections import Counter
 from datetime import date
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, settings, utc
+from tests.support import frame, rows_of, utc
 from trimeter.functions.dates import utc_day, utc_month
 from trimeter.functions.draws import fine_draw, portable_draw
 from trimeter.functions.numbers import parse_decimal, short_decimal
 from trimeter.functions.text import comma_fields, lines, tally, utf16_length, whitespace_words, words
 from trimeter.functions.vectors import is_usable_vector, squared_distance
+from trimeter.settings import temporarily
 
 
 def evaluate(spark, function, values, data_type="string") -> list:
@@ -45,7 +45,7 @@ def test_comma_fields_drop_trailing_empty_ones(spark):
     assert_maps(spark, comma_fields, cases)
 
 
-@hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.text("ab\U0001f331\uffee", max_size=2), max_size=30), min_size=20))
 def test_tally_counts_like_a_counter(spark, documents):
     expected = [[{"word": word, "n": n} for word, n in sorted(Counter(document).items())] for document in documents]
@@ -80,7 +80,7 @@ def test_fine_draws_are_uniform_and_resolve_tiny_probabilities(spark):
 
 
 def test_periods_ignore_the_session_time_zone(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with temporarily(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert_maps(spark, utc_day, {utc("1969-12-31 23:59:59.5"): date(1969, 12, 31), None: None}, "timestamp")
         assert_maps(spark, utc_month, {utc("2025-01-31 23:59"): date(2025, 1, 1)}, "timestamp")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of, settings
+from tests.support import assert_same_rows, frame, plan_of
 from trimeter.plans.blocks import join_in_blocks
 from trimeter.plans.partitions import fixed_partitions_for, spread, widen
 from trimeter.plans.ranking import rank_all, top_per_group
@@ -16,7 +16,7 @@ from trimeter.plans.scratch import scratch_path, shared_folder
 from trimeter.plans.skew import join_summary
 from trimeter.plans.summaries import collect_if_small, side_by_side
 from trimeter.queries import clustering, ratings, text
-from trimeter.settings import MAX_BROADCAST_VALUES
+from trimeter.settings import MAX_BROADCAST_VALUES, temporarily
 
 
 def largest_partition_share(rows) -> float:
@@ -27,7 +27,7 @@ def largest_partition_share(rows) -> float:
 def test_join_summary_shares_a_hot_key_among_tasks(spark, large_scale_plans):
     rows = spark.range(6000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
     summary = rows.groupBy("key").agg(F.count("*").alias("n"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = join_summary(rows, summary, ["key"], "n")
         assert_same_rows(joined, rows.join(summary, "key"))
         assert largest_partition_share(rows.join(summary, "key")) > 0.5
@@ -36,7 +36,7 @@ def test_join_summary_shares_a_hot_key_among_tasks(spark, large_scale_plans):
 
 def test_join_summary_spreads_exact_copies(spark, large_scale_plans):
     rows = spark.range(0, 4000, numPartitions=16).select(F.least("id", F.lit(0)).alias("key"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_partition_share(join_summary(rows, rows.groupBy("key").count(), ["key"], "count")) < 0.5
 
 
@@ -65,7 +65,7 @@ def test_rank_all_carries_ties_across_ranges(spark, either_plan):
     by_score = Window.orderBy(F.desc("score"))
     rank = F.row_number().over(Window.orderBy(F.desc("score"), "id"))
     expected = rows.select("*", rank.alias("rank"), F.rank().over(by_score).alias("shared_rank"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(rank_all(rows, F.col("score"), "id"), expected)
 
 
@@ -85,7 +85,7 @@ def test_blocks_bring_each_row_to_all_of_its_model_once(spark, either_plan):
 
 
 def test_nothing_beyond_the_bound_is_collected(spark):
-    with settings(spark, {MAX_BROADCAST_VALUES.key: 10}):
+    with temporarily(spark, {MAX_BROADCAST_VALUES.key: 10}):
         assert collect_if_small(spark.range(10)).num_rows == 10
         assert collect_if_small(spark.range(11)) is None
         assert collect_if_small(spark.range(3), array_length=4) is None

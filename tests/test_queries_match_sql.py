@@ -4,8 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import LARGE_SCALE_PLANS, assert_matches_sql, settings
+from tests.support import LARGE_SCALE_PLANS, assert_matches_sql
 from trimeter.queries import clustering, clustering_sql, ratings, ratings_sql, text, text_sql
+from trimeter.settings import temporarily
 
 CASES = [
     (clustering.silhouette_job, clustering_sql.SILHOUETTE_REPORT_OF_LINES),
@@ -95,7 +96,7 @@ SCENARIOS = {
 
 def compare(spark, options: dict, folder: str, query, sql: str) -> None:
     session = spark.newSession()
-    with settings(session, options):
+    with temporarily(session, options):
         assert_matches_sql(query(session, folder), sql, folder)
 
 

@@ -5,7 +5,8 @@ import gzip
 import pytest
 
 from tests.brute_force import POINTS
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, rows_of
+from trimeter.settings import temporarily
 from trimeter.sources.documents import read_documents, read_file_lines
 from trimeter.sources.lines import read_text_files, rejected_lines
 from trimeter.sources.points import accepted_points, format_point_lines, parse_point_lines, read_clustering
@@ -80,7 +81,7 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, monkeypatch, eith
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress("\r\n".join(second).encode()))
     expected = [(1, n, n, line) for n, line in enumerate(first, 1)]
     expected += [(2, n, 300 + n, line) for n, line in enumerate(second, 1)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0}):
+    with temporarily(spark, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 0}):
         assert_same_rows(read_text_files(spark, str(tmp_path)).drop("file"), expected)
 
 
@@ -88,7 +89,7 @@ def test_a_change_of_splits_between_passes_fails_instead_of_misnumbering(spark,
     monkeypatch.setattr("trimeter.sources.lines.STABLE_SPLITS_PER_CORE", 0)
     (tmp_path / "a.txt").write_text("line\n" * 300)
     numbered = read_text_files(spark, str(tmp_path))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}), pytest.raises(Exception, match="differently"):
+    with temporarily(spark, {"spark.sql.files.maxPartitionBytes": 500}), pytest.raises(Exception, match="differently"):
         numbered.collect()
 
 

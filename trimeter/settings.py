@@ -1,6 +1,6 @@
 """Tuning knobs, read from the Spark session. They choose between plans and never change a result."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -16,16 +16,6 @@ class Setting(NamedTuple):
     def of(self, spark: SparkSession) -> int:
         return int(spark.conf.get(self.key, str(self.default)))
 
-    @contextmanager
-    def set_to(self, spark: SparkSession, value: int) -> Iterator[None]:
-        """Change the setting for the length of a block."""
-        before = self.of(spark)
-        spark.conf.set(self.key, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(self.key, before)
-
 
 # A summary is broadcast only if it holds at most this many numbers (32 MB of doubles).
 MAX_BROADCAST_VALUES = Setting("spark.trimeter.maxBroadcastValues", 4_000_000)
@@ -34,3 +24,19 @@ MAX_BROADCAST_VALUES = Setting("spark.trimeter.maxBroadcastValues", 4_000_000)
 ROWS_PER_SLICE = Setting("spark.trimeter.rowsPerSlice", 10_000)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+@contextmanager
+def temporarily(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

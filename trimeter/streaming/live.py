@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trimeter.arguments import require_path, require_positive
 from trimeter.incremental.loads import MaintainedTable
 from trimeter.plans.partitions import fixed_partitions_for
-from trimeter.settings import SHUFFLE_PARTITIONS
+from trimeter.settings import SHUFFLE_PARTITIONS, temporarily
 from trimeter.sinks.tables import MergedTable, StoredTable
 
 # With at least this many files to a batch, batches can be made about equally large.
@@ -23,6 +24,9 @@ class LiveTable(MaintainedTable):
     same number, which the table then finishes or skips, so every row counts exactly once.
     """
 
+    # Spark settings for the stream, where the session has not chosen its own.
+    DEFAULT_SETTINGS: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         require_path(folder=folder)
         self.spark = spark
@@ -36,7 +40,8 @@ class LiveTable(MaintainedTable):
         writer = self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._take_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/_progress")
         session = stream.sparkSession
-        with SHUFFLE_PARTITIONS.set_to(session, partitions or SHUFFLE_PARTITIONS.of(session)):
+        options = {key: session.conf.get(key, value) for key, value in self.DEFAULT_SETTINGS.items()}
+        with temporarily(session, {**options, SHUFFLE_PARTITIONS.key: partitions or SHUFFLE_PARTITIONS.of(session)}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from trimeter.incremental.ratings import RatingHistory, add_up_totals, as_totals
 from trimeter.operators.ratings.normalize import usable_ratings
 from trimeter.operators.ratings.ranking import contenders, top_scores
 from trimeter.plans.partitions import fits_broadcast, widen
-from trimeter.plans.scratch import cached, checkpoint
+from trimeter.plans.scratch import cached
 from trimeter.sinks.tables import MergedTable, StoredTable
 from trimeter.sources.lines import rejected_lines
 from trimeter.sources.ratings import accepted_ratings, parse_rating_lines
@@ -89,9 +89,9 @@ class DailyProductRatings(LiveTable):
         return ratings.withColumn("day", utc_day("rated_at"))
 
     def _update(self, rows: DataFrame, load: str) -> None:
-        fresh = checkpoint(self._unseen(rows) if self._seen.loads else rows.distinct())
-        self._days.merge(as_totals(fresh, "day").drop("user_id"), load)
-        self._seen.merge(fresh, load)
+        with cached(self._unseen(rows) if self._seen.loads else rows.distinct()) as fresh:
+            self._days.merge(as_totals(fresh, "day").drop("user_id"), load)
+            self._seen.merge(fresh, load)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         days = [day for (day,) in rows.select("day").distinct().collect()]

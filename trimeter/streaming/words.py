@@ -8,10 +8,19 @@ from trimeter.operators.text.statistics import vocabulary_aggregates
 from trimeter.sinks.tables import MergedTable, StoredTable
 from trimeter.streaming.live import LiveTotals
 
+# The state is the vocabulary, which never stops growing, so it must not have to fit in the executors' memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_OFF_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveWordCount(LiveTotals):
     """Each word's count ``n`` and the first and last ``arrived_at`` with it, plus a corpus summary per batch."""
 
+    DEFAULT_SETTINGS = STATE_OFF_HEAP
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.totals = MergedTable(spark, f"{folder}/counts", self._latest)
