@@ -65,6 +65,7 @@ def test_only_plain_decimals_are_numbers(spark):
 
 def test_short_decimal(spark):
     assert_maps(spark, short_decimal, {3.0: "3.0", 8 / 3: "2.6666667", -4 / 3: "-1.3333334", -0.0: "0.0"}, "double")
+    assert_maps(spark, short_decimal, {0.1 - (0.1 + 0.1 + 0.1) / 3: "0.0", 0.0001: "1.0E-4"}, "double")
 
 
 def test_draw_is_the_start_of_an_md5(spark):

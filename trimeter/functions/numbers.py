@@ -12,6 +12,9 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 # Differences smaller than this are rounding noise: they make nothing "negative", "above" or "changed".
 NOISE = 1e-9
 
+# What is left when two equal numbers of ordinary size, summed in different orders, are subtracted.
+ALMOST_ZERO = 1e-12
+
 RANKING_DECIMALS = 6
 
 # Quantile sketches are off by at most one part in this many of a group's rows.
@@ -35,8 +38,8 @@ def ranking_score(score: Column | str) -> Column:
 
 
 def short_decimal(value: Column) -> Column:
-    """A value printed at 32-bit precision, such as ``3.0`` or ``2.6666667``, and never ``-0.0``."""
-    return (value + 0.0).cast("float").cast("string")
+    """A value printed at 32-bit precision, such as ``3.0`` or ``2.6666667``; what rounding left of 0 is ``0.0``."""
+    return F.when(F.abs(value) < ALMOST_ZERO, 0.0).otherwise(value).cast("float").cast("string")
 
 
 def whole_quotient(total: Column, count: Column) -> Column:

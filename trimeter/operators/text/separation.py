@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.functions.binding import once
+from trimeter.functions.numbers import ALMOST_ZERO
 from trimeter.functions.text import tally, words
 from trimeter.operators.clustering.silhouette import silhouette_of
 from trimeter.operators.text.counts import Splitter
@@ -12,9 +13,6 @@ from trimeter.plans.scratch import materialize
 from trimeter.plans.skew import join_lookup
 from trimeter.plans.summaries import Summary
 
-# A distance below this is what rounding leaves of 2 - 2 * 1, the distance between equal documents.
-ZERO_DISTANCE = 1e-12
-
 GROUPS_PER_BLOCK = 16
 
 
@@ -76,5 +74,6 @@ def _dots_with_group_means(terms: DataFrame, width: int) -> DataFrame:
 
 
 def _distance(dot: Column) -> Column:
+    """Exactly 0 between equal documents, so that equal groups tie instead of dividing noise by noise."""
     distance = 2 - 2 * dot
-    return F.when(distance < ZERO_DISTANCE, 0.0).otherwise(distance)
+    return F.when(distance < ALMOST_ZERO, 0.0).otherwise(distance)
