@@ -1,14 +1,23 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor.
+
+An application's tables all lie in ``<spark.checkpoint.dir>/trimeter-<application id>``, so a retention policy can
+remove that one folder once the application has ended.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trimeter.sinks.files import resolve
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -17,15 +26,21 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="trimeter-")
-    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trimeter-"))
+        folder = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that belongs to the running application."""
+    return f"{shared_folder(spark)}/trimeter-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the application's folder that nothing has used before."""
+    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -36,9 +51,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: Spark then knows the true size and reads only needed columns."""
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for the steps of a loop. Its tables go to a new folder, which is removed after the block.
+
+    Nothing that is used after the block may depend on them.
+    """
+    folder, serials = scratch_path(spark, "working"), count()
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{next(serials)}")
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -48,3 +75,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

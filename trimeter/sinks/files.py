@@ -5,24 +5,30 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 
-def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
-    """Write a few lines, such as a report, as one UTF-8 file."""
-    file_system, location = _resolve(spark, path)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write("".join(f"{line}\n" for line in lines).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write a few lines, such as a report, as one UTF-8 file."""
+    write_bytes(spark, path, "".join(f"{line}\n" for line in lines).encode())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as Hadoop takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
