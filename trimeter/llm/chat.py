@@ -48,7 +48,9 @@ class ChatTemplate:
     ) -> tuple[str, list[tuple[int, int]]]:
         """The text and loss spans of (role, content) ``turns`` that begin at place ``first`` among ``n_turns``."""
         n_turns = len(turns) if n_turns is None else n_turns
-        messages = [{"role": self.escape(role).replace("\n", r"\n"), "content": self.escape(text)} for role, text in turns]
+        messages = [
+            {"role": self.escape(role).replace("\n", r"\n"), "content": self.escape(text)} for role, text in turns
+        ]
         variables, output = dict(self._constants), Output()
         self._head(variables, Output() if first else output)
         self._turns(variables, output, messages, first, n_turns)
@@ -113,18 +115,21 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
         texts, spans = [], []
         for place in range(batch.num_rows):
             (row,) = batch.slice(place, 1).to_pylist()
-            text, marked = template.render([*zip(row["role"], row["text"])], row["part"] * turns_per_part, row["n_turns"])
+            said = list(zip(row["role"], row["text"]))
+            text, marked = template.render(said, row["part"] * turns_per_part, row["n_turns"])
             texts.append(text)
             spans.append(marked)
         return [batch["id"], batch["part"], texts, spans]
 
-    return map_slices(parts, render, "conv_id long, part int, text string, loss_spans array<struct<start: int, end: int>>")
+    schema = "conv_id long, part int, text string, loss_spans array<struct<start: int, end: int>>"
+    return map_slices(parts, render, schema)
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Add ``part``, and ``n_turns`` if there are several. Long conversations are numbered by a sort in ranges."""
     whole = {"part": F.lit(0), "n_turns": F.lit(None).cast("long")}
-    long = materialize(rows.groupBy("conversation").count().where(F.col("count") > turns_per_part), "long-conversations")
+    lengths = rows.groupBy("conversation").count()
+    long = materialize(lengths.where(F.col("count") > turns_per_part), "long-conversations")
     if long.isEmpty():
         return rows.withColumns(whole)
     marked = join_lookup(rows, long, ["conversation"], "left", long)

@@ -31,7 +31,8 @@ def drop_recurring_lines(
     doomed = hashed_if_it_fits(recurring_lines(docs, min_documents, keep_first, tree).toDF(key, numbers))
     shortened = F.when(F.isnull(numbers), F.col("text")).otherwise(_without_lines(F.col("text"), F.col(numbers)))
     counted = {count_column: F.zeroifnull(F.array_size(numbers)).cast("long")} if count_column else {}
-    return docs.join(doomed, row_key() == F.col(key), "left").withColumns({"text": shortened} | counted).drop(key, numbers)
+    joined = docs.join(doomed, row_key() == F.col(key), "left")
+    return joined.withColumns({"text": shortened} | counted).drop(key, numbers)
 
 
 def recurring_lines(
@@ -53,7 +54,8 @@ def recurring_lines(
         if keep_first:
             found = found.where("key.content != first_content")
         # A set has at most as many numbers as its text has lines.
-        return materialize(found.groupBy("key").agg(F.collect_set("line_number").alias("line_numbers")), "recurring-lines")
+        numbers = found.groupBy("key").agg(F.collect_set("line_number").alias("line_numbers"))
+        return materialize(numbers, "recurring-lines")
 
 
 def _recurring_templates(lines: DataFrame, template: list[str], min_documents: int) -> DataFrame:

@@ -120,7 +120,8 @@ class TemplateTree:
         tokens = lines.select("leaf", "line_id", F.posexplode(F.split("line", " ")).alias("place", "token"))
         supported = join_summary(tokens, tokens.groupBy(*field).agg(F.count("*").alias("support")), field, "support")
         in_order = F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("fields")
-        least = f"element_at(sort_array(fields.support), -int((size(fields) * {self.similarity_percent}L + 99) div 100))"
+        n_kept = f"int((size(fields) * {self.similarity_percent}L + 99) div 100)"
+        least = f"element_at(sort_array(fields.support), -{n_kept})"
         kept = f"transform(fields, field -> if(field.support >= least, field.token, '{WILDCARD.decode()}'))"
         return (
             supported.groupBy("leaf", "line_id")

@@ -57,18 +57,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, n_ranges: int = 8)
     """
     require_positive(capacity=capacity, n_ranges=n_ranges)
     row = unused_name(pieces, "row")
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
+    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
+    stored = materialize(numbered, "pieces")
     refusal = F.raise_error(F.lit(f"the length of a piece must be from 1 to {capacity}"))
     size = F.when(F.col("length").between(1, capacity), F.col("length").cast("long")).otherwise(refusal)
     sizes = stored.select(row, "doc_id", "piece", size.alias("size"))
     ranked = number_rows(sizes, [F.desc("size"), "doc_id", "piece", row])
     with working_tables(pieces.sparkSession) as store:
-        places = materialize(_places(ranked.select(row, "rank"), place_runs(ranked, capacity, n_ranges, store)), "layout")
+        runs = place_runs(ranked, capacity, n_ranges, store)
+        places = materialize(_places(ranked.select(row, "rank"), runs), "layout")
     return stored.join(hashed_if_it_fits(places), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``n_tokens``, ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: ``n_tokens``, ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     # A sequence has at most as many pieces as its capacity.
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (

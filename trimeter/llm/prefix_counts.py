@@ -56,7 +56,8 @@ def tokens_in_prefix(counts: Column, n_chars: Column | int) -> Column:
 def longest_prefix_within(counts: Column, budget: Column | int) -> Column:
     """The most code points that the text can keep and still have at most ``budget`` tokens; null if it is negative."""
     from_end = F.array_position(F.transform(F.reverse(counts), lambda count: count <= budget), True)
-    return F.when(total_tokens(counts) <= budget, F.size(counts) - 1).when(F.lit(budget) >= 0, F.size(counts) - from_end)
+    whole = F.when(total_tokens(counts) <= budget, F.size(counts) - 1)
+    return whole.when(F.lit(budget) >= 0, F.size(counts) - from_end)
 
 
 class PrefixCounter:

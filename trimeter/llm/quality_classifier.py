@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
+from trimeter.functions.numbers import is_finite
 from trimeter.llm.batches import map_slices, offsets_of, per_worker, slices, to_lists
 from trimeter.llm.corpus import row_key, texts_of, whole_text
 from trimeter.llm.hashed_features import FeatureHasher
@@ -73,7 +74,7 @@ def train_quality_model(
     finite or no document are ignored. Repeated rows count once, while different grades for one document each count.
     """
     require_positive(max_examples=max_examples, n_buckets=n_buckets, max_weights=max_weights)
-    graded = ratings.selectExpr("bigint(doc_id) AS doc_id", "double(grade) AS grade").where("abs(grade) < double('inf')")
+    graded = ratings.selectExpr("bigint(doc_id) AS doc_id", "double(grade) AS grade").where(is_finite("grade"))
     rated = graded.distinct().join(docs.select("doc_id"), "doc_id", "semi")
     sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_examples)
     texts = docs.select("doc_id", row_key()["content"].alias("content"), whole_text().alias("text"))

@@ -47,10 +47,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def model_from_labels(docs: DataFrame, data_dir: str) -> QualityModel:
-    """A quality model for ``docs``. Low quality is junk whatever else it is; a label that leaves the grade open is unused."""
-    grade = f"CASE WHEN quality = 0 THEN {JUNK} WHEN toxic = 1 THEN {TOXIC} WHEN quality = 1 AND toxic = 0 THEN {GOOD} END"
+    """A model for ``docs``. Low quality is junk whatever else it is; labels that leave the grade open go unused."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    grade = F.when(quality == 0, JUNK).when(toxic == 1, TOXIC).when((quality == 1) & (toxic == 0), GOOD)
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return train_quality_model(docs, labels.selectExpr("doc_id", f"{grade} AS grade"))
+    return train_quality_model(docs, labels.select("doc_id", grade.alias("grade")))
 
 
 def token_file_contents(
@@ -58,14 +59,18 @@ def token_file_contents(
 ) -> DataFrame:
     """Write the corpus as token files, and report from those files where each document lies, with a checksum."""
     folder = output_folder(spark, output)
-    write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer_file(WORD_BPE, tokenizer_dir), WORD_BPE_END_ID)
+    docs = read_corpus_table(spark, data_dir)
+    write_token_files(docs, folder, tokenizer_file(WORD_BPE, tokenizer_dir), WORD_BPE_END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of both results."""
     return round_trip(read_corpus_table(spark, data_dir), tokenizer_file(WORD_BPE, tokenizer_dir)).selectExpr(
-        "doc_id", "length(ids) div 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -88,18 +93,21 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the lowest id among its near duplicates."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir)).withColumn("fingerprint", fingerprint_hex("fingerprint"))
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir))
+    return groups.withColumn("fingerprint", fingerprint_hex("fingerprint"))
 
 
 def packed_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document goes in the training sequences, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(read_corpus_table(spark, data_dir), tokenizer_file(BYTE_BPE, tokenizer_dir), BYTE_BPE_END_ID)
+    docs = read_corpus_table(spark, data_dir)
+    pieces = cut_into_pieces(docs, tokenizer_file(BYTE_BPE, tokenizer_dir), BYTE_BPE_END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs, and how many it lost."""
-    return drop_recurring_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"), count_column="n_dropped_lines")
+    texts = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return drop_recurring_lines(texts, count_column="n_dropped_lines")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,10 @@ class _Model:
             "start",
             "n",
             *(f"if(start = 'mean', m{i}, q{i}[1]) AS m{i}" for i in self.axes),
-            *(f"if(start = 'mean', p{i}_{j} - m{i} * m{j}, {spreads.get((i, j), 0)}) AS p{i}_{j}" for i, j in self.pairs),
+            *(
+                f"if(start = 'mean', p{i}_{j} - m{i} * m{j}, {spreads.get((i, j), 0)}) AS p{i}_{j}"
+                for i, j in self.pairs
+            ),
         )
         # A start is no half of the points, so its determinant is not one to improve on.
         return self._invert(starts).withColumn("log_det", F.lit(math.inf))
@@ -112,19 +115,23 @@ class _Model:
         keys = ["cohort", "start", "n", "last_log_det"]
         band = F.floor(F.log(self.squared_distance() + 1e-9) * BANDS_PER_LOG_UNIT).alias("band")
         joined = join_summary(trials, estimates, keys[:2], "n").withColumn("last_log_det", F.col("log_det"))
-        bands = joined.groupBy(*keys, band).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items()))
+        bands = joined.groupBy(*keys, band).agg(*self._moments())
         nearer = "sum(w) OVER (PARTITION BY cohort, start ORDER BY band) - w"
         taken = bands.withColumn("share", F.expr(f"least((floor(n * {self.support}D) + 1 - ({nearer})) / w, 1)"))
-        sums = taken.where("share > 0").groupBy(*keys).agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in self.terms))
+        shares = (F.expr(f"sum(share * {name}) AS {name}") for name in self.terms)
+        sums = taken.where("share > 0").groupBy(*keys).agg(*shares)
         return self._estimate(sums, keys, self.support)
 
     def _reweight(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """Estimate again from all points that are not far out, which wins back the precision lost by halving."""
         cutoff = chi_square_quantile(self.REWEIGHTING_SHARE, len(self.axes))
         regular = join_summary(points, estimates, ["cohort"], "n").where(self.squared_distance() <= cutoff)
-        sums = regular.groupBy("cohort", "n").agg(*(F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items()))
+        sums = regular.groupBy("cohort", "n").agg(*self._moments())
         return self._estimate(sums, ["cohort", "n"], self.REWEIGHTING_SHARE)
 
+    def _moments(self) -> list[Column]:
+        return [F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items()]
+
     def _estimate(self, sums: DataFrame, keys: list[str], share: float) -> DataFrame:
         """From the moments of the central ``share`` of a group, scaled to be unbiased for normal data."""
         degrees = len(self.axes)

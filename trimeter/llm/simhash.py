@@ -76,7 +76,8 @@ def simhash(text: bytes, shingle_words: int) -> int:
     size = min(shingle_words, len(words))
     n_shingles, votes = len(words) - size + 1, np.zeros(64, np.int64)
     for first in range(0, n_shingles, HASHES_PER_COUNT):
-        shingles = map(b" ".join, zip(*(words[start : start + HASHES_PER_COUNT] for start in range(first, first + size))))
+        shifted = (words[start : start + HASHES_PER_COUNT] for start in range(first, first + size))
+        shingles = map(b" ".join, zip(*shifted))
         digests = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(SEED))), np.uint8)
         votes += np.unpackbits(digests).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), "big", signed=True)
@@ -94,7 +95,8 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     texts = texts_of(docs, row_key()["content"].alias("content"))
     rows = materialize(map_slices(texts, fingerprints, "doc_id long, content long, fingerprint long"), "simhashes")
     with working_tables(docs.sparkSession) as store:
-        distinct = store(rows.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id")))
+        copies = rows.groupBy("fingerprint")
+        distinct = store(copies.agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id")))
         links = hamming_links(widen(distinct, "fingerprint"), max_distance, store)
         roots = connected_components(links).withColumnRenamed("node", "fingerprint")
         classes = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

@@ -102,7 +102,9 @@ class Codec:
         spellings = dict(zip(vocabulary.ids, vocabulary.spellings))
         to_bytes = str.maketrans(dict(zip(BYTE_SPELLINGS, range(256))))
         word_end = re.compile(re.escape(vocabulary.word_end) + "$" if vocabulary.word_end else "(?!)")
-        contents = {key: word_end.sub(" ", text).translate(to_bytes).encode("latin-1") for key, text in spellings.items()}
+        contents = {
+            key: word_end.sub(" ", text).translate(to_bytes).encode("latin-1") for key, text in spellings.items()
+        }
         for special, token_id in vocabulary.special_ids.items():
             spellings[token_id], contents[token_id] = special, special.encode()
         # One entry more than there are ids, which stands for all unknown ones.

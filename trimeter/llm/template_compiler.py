@@ -123,7 +123,8 @@ def _fold_statement(statement: Statement, known: dict[str, Expression]) -> Itera
         case Generation(body):
             yield Generation(fold(body, known))
         case For(name, items, body):
-            yield For(name, _fold_expression(items, known), fold(body, known | {name: Name(name), "loop": Name("loop")}))
+            inside = known | {name: Name(name), "loop": Name("loop")}
+            yield For(name, _fold_expression(items, known), fold(body, inside))
         case If(test, body, otherwise):
             test = _fold_expression(test, known)
             if isinstance(test, Constant):
@@ -166,8 +167,17 @@ def _generate_statement(statement: Statement) -> Renderer:
             holds, then, orelse = _generate_expression(test), generate(body), generate(otherwise)
             return lambda variables, output: (then if holds(variables) else orelse)(variables, output)
         case For(_, items, _):
-            evaluate, loop = _generate_expression(items), generate_loop(statement)
-            return lambda variables, output: loop(variables, output, listed := evaluate(variables) or (), 0, len(listed))
+            return _repeater(_generate_expression(items), generate_loop(statement))
+
+
+def _repeater(evaluate: Callable[[dict], object], loop: Callable) -> Renderer:
+    def run(variables: dict, output: Output) -> None:
+        items = evaluate(variables) or ()
+        if not isinstance(items, Sequence):
+            raise TemplateError(f"cannot loop over {items!r}")
+        loop(variables, output, items, 0, len(items))
+
+    return run
 
 
 def _printer(evaluate: Callable[[dict], object]) -> Renderer:

@@ -49,8 +49,8 @@ def write_token_files(
 
     Blocks are as wide as the ``percentile`` of their values needs. A file is closed at the end of the batch with which
     it reaches ``tokens_per_file``, so no document is split. A null or empty text is just the end id. Rows with equal
-    ids are all written, ordered by a hash of their texts, and those with a null id come last. Other columns are ignored,
-    and an empty table gives an empty manifest.
+    ids are all written, ordered by a hash of their texts, and those with a null id come last. Other columns are
+    ignored, and an empty table gives an empty manifest.
     """
     require_path(folder=folder)
     require_positive(tokens_per_file=tokens_per_file)
