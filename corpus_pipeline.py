@@ -36,7 +36,7 @@ def keep_usual(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut recurring lines out of all but the first text that has them, so widely copied content survives once.
 
-    Every row stays, with ``n_chars`` brought up to date if it lost a line. Null texts stay null; equal texts stay equal.
+    Every row stays, with a new ``n_chars`` if it lost a line. Null texts stay null, and equal texts stay equal.
     """
     dropped = unused_name(docs, "dropped")
     stripped = drop_recurring_lines(docs, keep_first=True, count_column=dropped)
@@ -50,7 +50,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row's text, with its ids and its place in a sequence; a null text is the end id alone."""
+    """One row per piece of each text, with its ids and its place in a sequence; a null text is the end id alone."""
     return pack_pieces(cut_into_pieces(docs, tokenizer_file(BYTE_BPE), BYTE_BPE_END_ID))
 
 
