@@ -66,8 +66,8 @@ def _accurate_mean(x: Column) -> Column:
 class Centres(Summary):
     """Clusters, each at the distance ``weight * |p - centroid|^2 + offset`` from a point p.
 
-    If they pass the broadcast check, points are measured where they lie, with no shuffle. Otherwise points
-    are joined to blocks of centres, which gives the same result for any number of clusters.
+    If they pass the broadcast check, points are measured where they lie, with no shuffle. Otherwise the
+    centres stream past slices of the points, which gives the same result for any number of clusters.
     """
 
     def __init__(self, moments: DataFrame, dimension: int, weight: Column, offset: Column, by: Sequence[str] = ()):
@@ -83,8 +83,12 @@ class Centres(Summary):
     def of_members(cls, points: DataFrame, by: Sequence[str] = ()) -> "Centres":
         """The distance to a cluster is the mean squared distance to all its members."""
         members = cluster_members(points, by)
-        variance = F.col("sse") / F.col("n_points")
-        return cls(cluster_moments(members, by), dimension_of(members), F.lit(1.0), variance, by)
+        return cls.of_moments(cluster_moments(members, by), dimension_of(members), by)
+
+    @classmethod
+    def of_moments(cls, moments: DataFrame, dimension: int, by: Sequence[str] = ()) -> "Centres":
+        """``of_members`` from ready ``cluster_moments``."""
+        return cls(moments, dimension, F.lit(1.0), F.col("sse") / F.col("n_points"), by)
 
     @classmethod
     def of_sample(cls, sample: DataFrame, sizes: DataFrame, t: Column | int, by: Sequence[str] = ()) -> "Centres":
@@ -122,7 +126,7 @@ class Centres(Summary):
         label = (F.col(own) if own else F.lit(None)).cast(self._label_type)
         wanted = {"cluster_id": "rival_id", **{name: name for name in carry}}
         if self.local is None:
-            return nearest.by_blocks(self._beside_blocks(points), label, wanted)
+            return nearest.by_blocks(points, label, self.table, wanted, self.dimension, self.by)
         if not self.by and 0 < self.local.num_rows <= MAX_FORMULA_CENTRES and self.dimension <= MAX_UNROLLED_DIMENSION:
             return nearest.by_formula(points, label, self.local, wanted)
         return nearest.by_matrix_product(points, label, self.local, wanted, self.dimension, self.by)
@@ -135,9 +139,7 @@ class Centres(Summary):
     def beside_each(self, points: DataFrame) -> DataFrame:
         """One row per point and cluster, with the cluster's row as the struct ``target``."""
         if self.local is None or self.local.nbytes > MAX_LITERAL_BYTES or self.by:
-            return self._beside_blocks(points).withColumn("target", F.explode("block")).drop("block")
+            beside_blocks = join_in_blocks(points, self.table, self.by, self.dimension)
+            return beside_blocks.withColumn("target", F.explode("block")).drop("block")
         listed = F.from_json(F.lit(json.dumps(self.local.to_pylist())), ArrayType(self.table.schema))
         return points.withColumn("target", F.explode(listed))
-
-    def _beside_blocks(self, points: DataFrame) -> DataFrame:
-        return join_in_blocks(points, self.table, self.by, self.dimension)

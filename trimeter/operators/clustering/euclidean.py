@@ -1,20 +1,24 @@
 """The silhouette under plain, unsquared distance, for which no per-cluster summary is exact."""
 
-import numpy as np
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from trimeter.arguments import require_positive
 from trimeter.functions.draws import DEFAULT_SEED, fine_draw
 from trimeter.functions.vectors import squared_distance
 from trimeter.operators.clustering.centres import Centres
-from trimeter.operators.clustering.kernels import as_matrix, compare_with_samples, rows_by_group
+from trimeter.operators.clustering.kernels import compare_with_samples
 from trimeter.operators.clustering.points import cluster_members, dimension_of
 from trimeter.operators.clustering.silhouette import mean_silhouette, silhouette_of
-from trimeter.plans.blocks import join_in_blocks
-from trimeter.plans.scratch import checkpoint
-from trimeter.plans.summaries import collect_if_small
+from trimeter.plans.blocks import stream_past
+from trimeter.plans.summaries import Summary
+
+_DISTANCES = StructType().add("a", DoubleType()).add("b", DoubleType())
+_MEASURED = ["cluster_id", *_DISTANCES.names]
 
 
 def approx_euclidean_silhouette(points: DataFrame, t: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -24,13 +28,23 @@ def approx_euclidean_silhouette(points: DataFrame, t: int = 1000, seed: int = DE
     """
     require_positive(t=t)
     members = cluster_members(points)
-    sample = _importance_sample(members, t, seed)
-    local = collect_if_small(sample, dimension_of(members))
-    measured = _compare_by_join(members, sample) if local is None else _compare_in_place(members, local)
+    dimension = dimension_of(members)
+    samples = Summary(_importance_samples(members, t, seed), ["target"], "n_points", t * (dimension + 1))
+
+    def measure(part: pa.RecordBatch, blocks: Iterable[pa.Table]) -> list[pa.Array]:
+        return compare_with_samples(blocks, part["features"], part["cluster_id"], dimension)
+
+    if (local := samples.local) is None:
+        measured = stream_past(members, samples.table, [], "target", dimension, measure, _DISTANCES)
+    else:
+        measured = members.select("cluster_id", "features").mapInArrow(
+            lambda parts: (pa.record_batch([part[0], *measure(part, [local])], _MEASURED) for part in parts),
+            StructType([members.schema["cluster_id"], *_DISTANCES]),
+        )
     return mean_silhouette(measured.withColumn("silhouette", silhouette_of(F.col("a"), F.col("b"))))
 
 
-def _importance_sample(members: DataFrame, t: int, seed: int) -> DataFrame:
+def _importance_samples(members: DataFrame, t: int, seed: int) -> DataFrame:
     """Half of each cluster's draws are uniform and half favour far points, which sway a mean distance most.
 
     This is the lightweight coreset of Bachem, Lucic and Krause (2018); ``weight`` undoes the favour.
@@ -39,35 +53,7 @@ def _importance_sample(members: DataFrame, t: int, seed: int) -> DataFrame:
     remoteness = F.coalesce(F.try_divide(squared_distance("features", "centroid"), "sse"), uniform)
     probability = F.when(F.col("n_points") <= t, 1.0).otherwise(F.least(t * (uniform + remoteness) / 2, F.lit(1.0)))
     drawn = Centres.of_members(members).attach(members).where(fine_draw(F.col("point_id"), seed) < probability)
-    return drawn.select(
-        F.col("cluster_id").alias("target"), F.col("features").alias("vector"), (1 / probability).alias("weight")
-    )
-
-
-def _compare_in_place(members: DataFrame, sample: pa.Table) -> DataFrame:
-    dimension = dimension_of(members)
-    vectors, weights = as_matrix(sample["vector"], dimension), np.asarray(sample["weight"])
-    samples = {
-        label: (vectors[:, rows], weights[rows] / weights[rows].sum())
-        for (label,), rows in rows_by_group([sample["target"]], sample.num_rows).items()
-    }
-
-    @F.arrow_udf("a double, b double")
-    def distances(features: pa.Array, labels: pa.Array) -> pa.Array:
-        return compare_with_samples(samples, as_matrix(features, dimension), labels)
-
-    return members.withColumn("found", distances("features", "cluster_id")).select("cluster_id", "found.*")
-
-
-def _compare_by_join(members: DataFrame, sample: DataFrame) -> DataFrame:
-    weighted = F.col("weight") * F.sqrt(squared_distance("features", "vector"))
-    means = (
-        join_in_blocks(members, checkpoint(sample), [], dimension_of(members))
-        .select(*members.columns, F.inline("block"))
-        .groupBy("point_id", "cluster_id", "target")
-        .agg((F.sum(weighted) / F.sum("weight")).alias("distance"))
-    )
-    is_own = F.col("target") == F.col("cluster_id")
-    return means.groupBy("point_id", "cluster_id").agg(
-        F.max(F.when(is_own, F.col("distance"))).alias("a"), F.min(F.when(~is_own, F.col("distance"))).alias("b")
-    )
+    # A cluster draws about t points, whatever its size.
+    listed = F.collect_list(F.struct("features", (1 / probability).alias("weight")))
+    per_cluster = drawn.groupBy(F.col("cluster_id").alias("target"), "n_points")
+    return per_cluster.agg(listed["features"].alias("vectors"), listed["weight"].alias("weights"))

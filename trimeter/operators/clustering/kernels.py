@@ -5,7 +5,7 @@ times slower than this. The module imports only NumPy and Arrow and travels to t
 Matrices have one column per vector.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -101,19 +101,46 @@ class CentreArrays:
         return np.asarray(pc.index_in(labels, self.labels).fill_null(-1))
 
 
-def compare_with_samples(samples: dict, points: np.ndarray, labels: pa.Array) -> pa.StructArray:
-    """``a`` and ``b`` under plain Euclidean distance; ``samples`` maps a label to its (vectors, weights)."""
-    a, b = np.full(len(labels), np.nan), np.full(len(labels), np.inf)
-    for label, (vectors, weights) in samples.items():
-        left, right = _centre_factor(vectors - vectors[:, :1]), _point_factor(points - vectors[:, :1])
-        mean = np.empty(len(labels))
-        for block in _blocks(len(labels), len(weights)):
-            distances = left @ right[:, block]
-            mean[block] = weights @ np.sqrt(np.abs(distances, out=distances), out=distances)
-        is_own = np.asarray(pc.equal(labels, label))
-        a[is_own] = mean[is_own]
-        np.minimum(b, mean, out=b, where=~is_own)
-    return pa.StructArray.from_arrays([pa.array(a, mask=np.isnan(a)), pa.array(b, mask=np.isinf(b))], ["a", "b"])
+def compare_with_samples(
+    blocks: Iterable[pa.Table], features: pa.Array, labels: pa.Array, dimension: int
+) -> list[pa.Array]:
+    """``a`` and ``b`` under plain distance, from rows with a ``target`` cluster's sample ``vectors`` and ``weights``.
+
+    A mean distance lies between the distance to the sample's centroid and the root of its mean square. So a point is
+    measured only against its own cluster and those whose lower bound is within the least upper bound.
+    """
+    points, a, b = as_matrix(features, dimension), np.full(len(labels), np.nan), np.full(len(labels), np.inf)
+    for block in blocks:
+        homes = np.asarray(pc.index_in(labels, block["target"].combine_chunks()).fill_null(-1))
+        samples = [
+            _WeightedSample(as_matrix(vectors.values, dimension), np.asarray(weights.values))
+            for vectors, weights in zip(block["vectors"], block["weights"])
+        ]
+        for index, sample in enumerate(samples):
+            np.minimum(b, np.sqrt(sample.squared_gaps(points) + sample.variance), out=b, where=homes != index)
+        for index, sample in enumerate(samples):
+            own, rivals = homes == index, (homes != index) & (sample.squared_gaps(points) < b * b)
+            a[own] = sample.mean_distances(points[:, own])
+            b[rivals] = np.minimum(b[rivals], sample.mean_distances(points[:, rivals]))
+    return [pa.array(a, mask=np.isnan(a)), pa.array(b, mask=np.isinf(b))]
+
+
+class _WeightedSample:
+    def __init__(self, vectors: np.ndarray, weights: np.ndarray):
+        self._origin, self._weights = vectors[:, :1], weights / weights.sum()
+        self._factor = _centre_factor(vectors - self._origin)
+        self._centroid = self._origin + (vectors - self._origin) @ self._weights[:, None]
+        self.variance = self._weights @ self.squared_gaps(vectors)
+
+    def squared_gaps(self, points: np.ndarray) -> np.ndarray:
+        return np.square(points - self._centroid).sum(axis=0)
+
+    def mean_distances(self, points: np.ndarray) -> np.ndarray:
+        right, means = _point_factor(points - self._origin), np.empty(points.shape[1])
+        for block in _blocks(len(means), len(self._weights)):
+            distances = self._factor @ right[:, block]
+            means[block] = self._weights @ np.sqrt(np.abs(distances, out=distances), out=distances)
+        return means
 
 
 def _centre_factor(vectors: np.ndarray) -> np.ndarray:

@@ -4,18 +4,19 @@
 maps the columns of the rival centre that are to be returned to their new names.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trimeter.functions.binding import fields_of
-from trimeter.functions.vectors import squared_distance
 from trimeter.operators.clustering import kernels
+from trimeter.plans.blocks import stream_past
 
 cloudpickle.register_pickle_by_value(kernels)
 
@@ -61,20 +62,25 @@ def by_matrix_product(
     return points.withColumn("_found", found).select(*points.columns, "_found.*")
 
 
-def by_blocks(beside_blocks: DataFrame, label: Column, wanted: dict[str, str]) -> DataFrame:
-    """For any number of centres: find the best in each ``block`` that a join put beside a point, then overall."""
-
-    def measured(centre: Column) -> Column:
-        distance = centre["weight"] * squared_distance("features", centre["centroid"]) + centre["offset"]
-        return F.struct(distance.alias("b"), *(centre[old].alias(new) for old, new in wanted.items()))
-
-    def best(own: bool) -> Column:
-        centres = F.filter("block", lambda centre: label.eqNullSafe(centre["cluster_id"]) == own)
-        return F.min(F.array_min(F.transform(centres, measured)))
-
-    columns = beside_blocks.drop("block").columns
-    per_point = beside_blocks.groupBy(*columns).agg(best(own=True)["b"].alias("a"), best(own=False).alias("_rival"))
-    return per_point.select(*columns, "a", "_rival.*")
+def by_blocks(
+    points: DataFrame, label: Column, centres: DataFrame, wanted: dict[str, str], dimension: int, by: Sequence[str]
+) -> DataFrame:
+    """For any number of centres: they pass each slice of the points in label order, and meet the same kernel."""
+    result = _result_type(to_arrow_schema(centres.schema).empty_table(), wanted)
+    types = to_arrow_schema(result).types
+
+    def measure(members: pa.RecordBatch, blocks: Iterator[pa.Table]) -> list[pa.Array]:
+        a, *best = (pa.nulls(members.num_rows, kind) for kind in types)
+        for block in blocks:
+            arrays = kernels.CentreArrays(block, dimension, ())
+            own, b, rivals = arrays.compare(members["features"], members["_own"], ())
+            offers = [b, *(block[name].combine_chunks().take(rivals) for name in wanted)]
+            is_nearer = pc.coalesce(pc.less(b, best[0]), b.is_valid())
+            a, best = pc.coalesce(a, own), [pc.if_else(is_nearer, new, old) for new, old in zip(offers, best)]
+        return [a, *best]
+
+    labelled = points.withColumn("_own", label)
+    return stream_past(labelled, centres, by, "cluster_id", dimension, measure, result).drop("_own")
 
 
 def _result_type(centres: pa.Table, wanted: dict[str, str]) -> StructType:

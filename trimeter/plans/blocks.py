@@ -1,18 +1,27 @@
-"""The shuffle that replaces a broadcast when every row needs all of a model that is too large to broadcast."""
+"""The shuffles that replace a broadcast when every row needs all of a model that is too large to broadcast."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trimeter.plans.scratch import materialize
-from trimeter.plans.skew import join_lookup, row_salt
+from trimeter.plans.shipping import ship_package
+from trimeter.plans.skew import join_lookup, join_summary, row_salt
 from trimeter.plans.summaries import max_broadcast_rows
+from trimeter.settings import ROWS_PER_SLICE
 
 # A block is about this fraction of what could be broadcast: a megabyte, by default.
 BLOCKS_PER_BROADCAST = 32
 
+# A task that a model streams past holds about this many numbers for each row of a slice: 32 MB, by default.
+VALUES_PER_SLICE_ROW = 400
+
 
 def join_in_blocks(rows: DataFrame, model: DataFrame, keys: Sequence[str], array_length: int = 0) -> DataFrame:
     """Each row once for every ``block`` of the model rows with the same ``keys``, of which there may be none.
@@ -32,3 +41,55 @@ def join_in_blocks(rows: DataFrame, model: DataFrame, keys: Sequence[str], array
     counts = for_each_block(rows.groupBy(*keys).count())
     joined = join_lookup(for_each_block(rows), materialize(blocks, "blocks"), [*keys, "_block"], "left", counts)
     return joined.drop("_block")
+
+
+def stream_past(
+    rows: DataFrame,
+    model: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    array_length: int,
+    kernel: Callable[[pa.RecordBatch, Iterator[pa.Table]], list[pa.Array]],
+    added: StructType,
+) -> DataFrame:
+    """``rows`` with the ``added`` columns that ``kernel`` computes from the model rows with the same ``keys``.
+
+    The rows are shuffled once, into parts of bounded size. A kernel holds one part, and gets its own copy of the model
+    block by block, sorted by the column ``order``. ``array_length`` is the number of array entries in each row.
+    """
+    per_part = max(VALUES_PER_SLICE_ROW * ROWS_PER_SLICE.of(rows.sparkSession) // (len(rows.columns) + array_length), 1)
+    group = (F.struct(*keys) if keys else F.lit(0)).alias("group")
+    counts = materialize(rows.groupBy(group).count().withColumn("number", F.monotonically_increasing_id()), "groups")
+    n_parts = F.ceil(F.col("count") / per_part)
+    dealt = rows.select(group, F.struct(*rows.columns).alias("row"), row_salt(rows).alias("salt"))
+    dealt = join_summary(dealt, counts, ["group"], "count")
+    dealt = dealt.select("number", F.pmod("salt", n_parts).alias("part"), "row")
+    copies = join_summary(model.select(group, F.struct(*model.columns).alias("entry")), counts, ["group"], "count")
+    copies = copies.select("number", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"), "entry")
+    names = rows.columns + added.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(chain.from_iterable(map(_runs_by_part, batches)), _part_of):
+            held = []
+            for last in runs:
+                held.append(last["row"].drop_null())
+                if last["row"].null_count:
+                    break
+            part = pa.RecordBatch.from_struct_array(pa.concat_arrays(held))
+            entries = (later["entry"].drop_null() for later in chain([last], runs))
+            found = kernel(part, (pa.Table.from_struct_array(block) for block in entries if len(block)))
+            yield pa.record_batch([*part.columns, *found], names)
+
+    ship_package(rows.sparkSession)
+    both = dealt.unionByName(copies, allowMissingColumns=True).repartition("number", "part")
+    in_order = both.sortWithinPartitions("number", "part", F.isnull("row"), F.col("entry")[order])
+    return in_order.mapInArrow(run, StructType([*rows.schema, *added]))
+
+
+def _runs_by_part(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    changes = np.diff(batch["number"].to_numpy(), prepend=-1) | np.diff(batch["part"].to_numpy(), prepend=-1)
+    return [batch[first:end] for first, end in pairwise([*np.flatnonzero(changes).tolist(), batch.num_rows])]
+
+
+def _part_of(run: pa.RecordBatch) -> tuple[int, int]:
+    return run["number"][0].as_py(), run["part"][0].as_py()

@@ -18,14 +18,16 @@ def spread(rows: DataFrame, num_partitions: int, cache: bool = False) -> DataFra
 
 
 def widen(rows: DataFrame, unique_key: str, min_partitions: int = 1) -> DataFrame:
-    """Spread a small input over the cores before costly per-row work; a large one is not shuffled.
+    """Spread a small input over the cores before costly per-row work, unless it has a file for each of them.
 
     A compact file is read by one task, however long its rows then take to parse or split.
     """
     require_positive(min_partitions=min_partitions)
     size = estimated_bytes(rows)
     tasks = max(min_partitions, _busy_cores(rows, size))
-    return rows.repartition(tasks, unique_key) if tasks > 1 and size < tasks * AMPLE_BYTES_PER_TASK else rows
+    if tasks == 1 or size >= tasks * AMPLE_BYTES_PER_TASK or (min_partitions == 1 and len(rows.inputFiles()) >= tasks):
+        return rows
+    return rows.repartition(tasks, unique_key)
 
 
 def fixed_partitions_for(rows: DataFrame) -> int:
@@ -44,9 +46,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.isLocal() or estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hashed_if_it_fits(rows: DataFrame) -> DataFrame:
-    """Ask for a hash join if one partition of ``rows`` easily fits in memory, which spares the other side its sort."""
-    fits = estimated_bytes(rows) <= SHUFFLE_PARTITIONS.of(rows.sparkSession) * AMPLE_BYTES_PER_TASK
+def hashed_if_it_fits(rows: DataFrame, as_large_as: DataFrame | None = None) -> DataFrame:
+    """Ask for a hash join if one partition of ``rows`` easily fits in memory, which spares the other side its sort.
+
+    ``as_large_as`` is a table of about the same size that the optimizer can estimate better.
+    """
+    size = estimated_bytes(rows if as_large_as is None else as_large_as)
+    fits = size <= SHUFFLE_PARTITIONS.of(rows.sparkSession) * AMPLE_BYTES_PER_TASK
     return rows.hint("shuffle_hash") if fits else rows
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimeter.plans.partitions import fits_broadcast, hashed_if_it_fits
-from trimeter.settings import ROWS_PER_SLICE, SHUFFLE_PARTITIONS
+from trimeter.settings import MAX_BROADCAST_VALUES, ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 1/4096 of the rows.
-MAX_HOT_KEYS = 4096
+# The list of hot keys is as long as the broadcast bound allows, at this many values a key: 250,000 keys by default.
+# A key that misses a list of n keys holds under 1/n of the rows.
+VALUES_PER_HOT_KEY = 16
+MIN_HOT_KEYS = 4096
 
 # A hot key gets up to this many slices per shuffle partition, so that hashing spreads them evenly.
 SLICES_PER_PARTITION = 8
@@ -41,8 +43,10 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """The heaviest keys and their numbers of slices, from a table whose ``count`` gives rows per key."""
     spark = counts.sparkSession
     # Ordering by every column keeps them all, so Spark reuses the shuffle behind `counts` and scans no more.
-    heaviest = counts.where(F.col(count) > ROWS_PER_SLICE.of(spark)).orderBy(F.desc(count), *counts.columns)
-    return heaviest.limit(MAX_HOT_KEYS).select(*keys, slice_count(spark, count).alias(_N_SLICES))
+    sortable = [name for name, kind in counts.dtypes if "map<" not in kind]
+    heaviest = counts.where(F.col(count) > ROWS_PER_SLICE.of(spark)).orderBy(F.desc(count), *sortable)
+    most = max(MAX_BROADCAST_VALUES.of(spark) // VALUES_PER_HOT_KEY, MIN_HOT_KEYS)
+    return heaviest.limit(most).select(*keys, slice_count(spark, count).alias(_N_SLICES))
 
 
 def deal_into_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,9 +64,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], count
     """Give each row the columns of its key's ``summary`` row, whose ``count`` says how heavy the key is."""
     if fits_broadcast(summary):
         return rows.join(F.broadcast(summary), list(keys))
-    many = deal_into_slices(rows, hot_keys(summary, keys, count), keys)
-    copies = copy_into_slices(summary, slice_count(rows.sparkSession, count))
-    return many.join(hashed_if_it_fits(copies), [*keys, SLICE]).drop(SLICE)
+    return _join_in_slices(rows, summary, keys, "inner", hot_keys(summary, keys, count))
 
 
 def join_lookup(
@@ -75,5 +77,10 @@ def join_lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys, "count")
+    return _join_in_slices(rows, table, keys, how, hot)
+
+
+def _join_in_slices(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
     copies = copy_into_slices(table.join(F.broadcast(hot), list(keys), "left"), F.coalesce(_N_SLICES, F.lit(1)))
-    return deal_into_slices(rows, hot, keys).join(hashed_if_it_fits(copies), [*keys, SLICE], how).drop(SLICE, _N_SLICES)
+    copies = hashed_if_it_fits(copies.drop(_N_SLICES), as_large_as=table)
+    return deal_into_slices(rows, hot, keys).join(copies, [*keys, SLICE], how).drop(SLICE)

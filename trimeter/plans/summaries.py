@@ -2,18 +2,22 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trimeter.plans.scratch import checkpoint
+from trimeter.plans.partitions import estimated_bytes
+from trimeter.plans.scratch import cached, checkpoint
 from trimeter.plans.skew import join_summary
 from trimeter.settings import MAX_BROADCAST_VALUES
 
 logger = logging.getLogger(__name__)
 
+BYTES_PER_VALUE = 8
+
 
 def max_broadcast_rows(table: DataFrame, array_length: int = 0) -> int:
     """How many rows of ``table`` may be broadcast, if each has ``array_length`` array entries besides its columns."""
@@ -39,15 +43,18 @@ class Summary:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], count: str, array_length: int = 0):
         self.keys = list(keys)
-        self.local = collect_if_small(table, array_length)
-        self._source = table
         self._count = count
+        # Unless it is surely cheap to compute again, the table is kept while its size is tested.
+        is_cheap = estimated_bytes(table) <= BYTES_PER_VALUE * MAX_BROADCAST_VALUES.of(table.sparkSession)
+        with nullcontext() if is_cheap else cached(table):
+            self.local = collect_if_small(table, array_length)
+            self._source = checkpoint(table.select("*")) if self.local is None else table
 
     @cached_property
     def table(self) -> DataFrame:
         """The computed rows, cheap to use again."""
         if self.local is None:
-            return checkpoint(self._source)
+            return self._source
         return self._source.sparkSession.createDataFrame(self.local, self._source.schema)
 
     def attach(self, rows: DataFrame) -> DataFrame:
