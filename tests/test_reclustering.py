@@ -7,12 +7,13 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import POINTS, blobs, point_rows
-from tests.support import assert_same_rows, frame, on_tables, rows_of
+from tests.support import LARGE_SCALE_PLANS, assert_same_rows, frame, on_tables, rows_of
 from trimeter.operators.clustering.learning import choose_cluster_count, learn_clustering
 from trimeter.operators.clustering.merging import merge_closest_clusters
 from trimeter.operators.clustering.points import usable_points
 from trimeter.operators.clustering.refine import trim_misplaced_points
 from trimeter.queries import clustering as queries
+from trimeter.settings import temporarily
 from trimeter.sinks.tables import read_table
 from trimeter.sources.points import read_clustering
 from trimeter.sources.tables import load_table
@@ -27,7 +28,10 @@ def beside_given(spark, folder: str, table: str, dimension: int, learned):
     return both
 
 
-def test_trimming_equals_brute_force(spark, either_plan):
+@pytest.mark.parametrize(
+    "options", [{}, {"spark.sql.autoBroadcastJoinThreshold": -1}, LARGE_SCALE_PLANS], ids=["ids", "centres", "joins"]
+)
+def test_trimming_equals_brute_force(spark, options):
     vectors, labels = blobs([250, 120, 60, 8], apart=1.2)
     ids, expected = np.arange(len(labels)), []
     for iteration in itertools.count(1):
@@ -39,7 +43,8 @@ def test_trimming_equals_brute_force(spark, either_plan):
         expected += [(int(i), int(labels[i]), iteration, float(s)) for i, s in zip(ids[misplaced], scores[misplaced])]
         ids = ids[~misplaced]
     assert iteration > 2
-    assert_same_rows(trim_misplaced_points(frame(spark, point_rows(vectors, labels) + IGNORED, POINTS)), expected)
+    with temporarily(spark, options):
+        assert_same_rows(trim_misplaced_points(frame(spark, point_rows(vectors, labels) + IGNORED, POINTS)), expected)
 
 
 def test_a_single_cluster_is_never_trimmed_or_merged(spark):
@@ -84,6 +89,13 @@ def test_learned_clusters_are_as_tight_as_the_given_ones_and_can_be_read_back(sp
     assert sorted(rows_of(written)) == sorted(zip(points.features.map(list), points.learned_cluster_id))
 
 
+@pytest.mark.parametrize("query", [queries.learn_clustering, queries.choose_cluster_count])
+def test_learning_does_not_depend_on_the_plan(spark, medium_dir, query):
+    usual = rows_of(query(spark, medium_dir))
+    with temporarily(spark, LARGE_SCALE_PLANS):
+        assert_same_rows(query(spark, medium_dir), usual)
+
+
 def test_more_clusters_than_distinct_vectors(spark, either_plan):
     points = frame(spark, [(index, [float(index % 2), 0.1], None) for index in range(10)] + IGNORED[:1], POINTS)
     labels = {(features[0], label) for _, features, label in rows_of(learn_clustering(points, k=5))}

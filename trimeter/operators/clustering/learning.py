@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import positive_set, require_positive
 from trimeter.functions.draws import DEFAULT_SEED, fine_draw
-from trimeter.operators.clustering.centres import Centres
-from trimeter.operators.clustering.merging import Hierarchy, most_mergeable
+from trimeter.operators.clustering.centres import Centres, cluster_moments
+from trimeter.operators.clustering.merging import Hierarchy
 from trimeter.operators.clustering.points import as_features, checked_points, dimension_of
 from trimeter.operators.clustering.refine import move_centres
 from trimeter.operators.clustering.sampling import count_members, with_each
 from trimeter.operators.clustering.silhouette import exact_silhouette
-from trimeter.plans.ranking import number_rows
 from trimeter.plans.scratch import checkpoint
 from trimeter.plans.summaries import Summary
 
@@ -72,33 +71,22 @@ def choose_cluster_count(
 
 
 def _starting_centres(vectors: DataFrame, k_values: Sequence[int], seed: int) -> Centres:
-    spark, largest = vectors.sparkSession, max(k_values)
-    per_pass = min(SEEDS_PER_CLUSTER_AND_PASS * largest, most_mergeable(spark) // SEEDING_PASSES)
-    fine = None
-    if per_pass * SEEDING_PASSES >= largest:
-        fine = Hierarchy.if_small(_scattered_seeds(vectors, per_pass, seed).assign(vectors))
-    starts = _random_starts(vectors, k_values, seed) if fine is None else spark.createDataFrame(_merged(fine, k_values))
-    return Centres.at_centroids(starts, dimension_of(vectors), ["k"])
+    seeds = _scattered_seeds(vectors, SEEDS_PER_CLUSTER_AND_PASS * max(k_values), seed)
+    # One row per seed, so at most six for each cluster asked for, however many points there are.
+    fine = Hierarchy(cluster_moments(seeds.assign(vectors)).toArrow(), seeds.dimension)
+    return Centres.at_centroids(vectors.sparkSession.createDataFrame(_merged(fine, k_values)), seeds.dimension, ["k"])
 
 
 def _merged(fine: Hierarchy, k_values: Sequence[int]) -> pa.Table:
     """For each k, the centroids that are left when the fine clusters have been merged down to it."""
     rows = []
     for k in sorted(k_values, reverse=True):
-        list(fine.merge_down_to(k, fine.ward_linkage))
+        fine.merge_down_to(k, fine.ward_linkage)
         clusters = zip(fine.sizes[fine.alive].astype(int), fine.centroids[fine.alive])
         rows += [dict(zip(STARTS.names, (k, label, *cluster))) for label, cluster in enumerate(clusters)]
     return pa.Table.from_pylist(rows, STARTS)
 
 
-def _random_starts(vectors: DataFrame, k_values: Sequence[int], seed: int) -> DataFrame:
-    """For more clusters than can be merged in one place: k distinct vectors, drawn at random."""
-    distinct = vectors.groupBy(F.col("features").alias("centroid")).agg(F.count("*").alias("n_points"))
-    drawn = with_each(number_rows(distinct, [F.xxhash64(F.lit(seed), "centroid"), "centroid"]), "k", k_values)
-    first_k = drawn.where(F.col("rank") <= F.col("k")).withColumn("cluster_id", F.col("rank").cast("int") - 1)
-    return first_k.select(*STARTS.names)
-
-
 def _scattered_seeds(vectors: DataFrame, per_pass: int, seed: int) -> Centres:
     """Seeds drawn uniformly at first, and then in proportion to the squared distance from those before."""
     candidates, chosen = vectors.withColumn("b", F.lit(1.0)), vectors.limit(0)

@@ -1,33 +1,41 @@
 """Merging clusters pair by pair. The order of the merges follows from their moments, without the points."""
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.operators.clustering.centres import Centres, cluster_moments
 from trimeter.operators.clustering.kernels import as_matrix
 from trimeter.operators.clustering.points import as_features, cluster_members, dimension_of
-from trimeter.operators.clustering.silhouette import exact_silhouette, mean_silhouette, score_points
-from trimeter.plans.scratch import checkpoint
-from trimeter.plans.summaries import collect_if_small
-from trimeter.settings import MAX_BROADCAST_VALUES
+from trimeter.operators.clustering.silhouette import mean_silhouette, score_points
+from trimeter.plans.scratch import working_tables
+from trimeter.plans.shipping import ship_package
+from trimeter.plans.skew import join_summary
+from trimeter.plans.summaries import Summary
 
 
-class Merge(NamedTuple):
-    """Two clusters that became one, by their indexes in the ``Hierarchy``."""
+class Branch(NamedTuple):
+    """A cluster just before a merge: its index in the ``Hierarchy``, its moments, and the given clusters in it."""
+
+    index: int
+    centroid: np.ndarray
+    variance: float
+    n_leaves: int
 
-    kept: int
-    absorbed: int
+
+class Merge(NamedTuple):
+    kept: Branch
+    absorbed: Branch
     linkage: float
 
 
 class Hierarchy:
-    """The moments of a bounded number of clusters, indexed in label order, as they are merged."""
+    """The moments of clusters, indexed in label order, as they are merged. Takes memory linear in their number."""
 
     def __init__(self, moments: pa.Table, dimension: int):
         moments = moments.sort_by("cluster_id")
@@ -35,16 +43,9 @@ class Hierarchy:
         self.sizes = moments["n_points"].to_numpy().astype(float)
         self.centroids = as_matrix(moments["centroid"], dimension).T
         self.sse = moments["sse"].to_numpy().copy()
+        self.n_leaves = np.ones(len(self.labels), dtype=int)
         self.alive = np.ones(len(self.labels), dtype=bool)
 
-    @classmethod
-    def if_small(cls, members: DataFrame) -> "Hierarchy | None":
-        """The hierarchy of these points' clusters, or None if there are more than ``most_mergeable``."""
-        moments = collect_if_small(cluster_moments(members), dimension_of(members))
-        if moments is None or moments.num_rows > most_mergeable(members.sparkSession):
-            return None
-        return cls(moments, dimension_of(members))
-
     def average_linkage(self, index: int) -> np.ndarray:
         """Mean squared distance between the points of one cluster and those of each other."""
         variances = self.sse / self.sizes
@@ -54,81 +55,126 @@ class Hierarchy:
         """The scatter that merging one cluster with each other would add."""
         return self._squared_gaps(index) * (self.sizes * self.sizes[index]) / (self.sizes + self.sizes[index])
 
-    def merge_down_to(self, n_clusters: int, linkage: Callable[[int], np.ndarray]) -> Iterator[Merge]:
-        """Merge the pair with the least ``linkage`` (ties: lowest indexes) until ``n_clusters`` remain."""
-        costs = np.full((len(self.labels),) * 2, np.inf)
-
-        def measure(index: int) -> None:
-            costs[index] = costs[:, index] = np.where(self.alive & self.alive[index], linkage(index), np.inf)
-            costs[index, index] = np.inf
+    def merge_down_to(self, n_clusters: int, linkage: Callable[[int], np.ndarray]) -> list[Merge]:
+        """Merge the pair with the least ``linkage`` (ties: lowest indexes) until ``n_clusters`` remain.
 
-        for index in np.flatnonzero(self.alive):
-            measure(index)
+        Each cluster remembers its closest partner of higher index. Under both linkages a union is never closer to a
+        third cluster than the closer of its parts, so only those who had chosen one of the two must look again.
+        """
+        indexes = np.arange(len(self.labels))
+        partners, costs = indexes.copy(), np.full(len(indexes), np.inf)
+        stale, merges = self.alive.copy(), []
         while self.alive.sum() > n_clusters:
-            kept, absorbed = divmod(int(costs.argmin()), len(costs))
-            merge = Merge(kept, absorbed, float(costs[kept, absorbed]))
-            self.sse[kept] += self.sse[absorbed] + self.ward_linkage(kept)[absorbed]
-            self.sizes[kept] += self.sizes[absorbed]
-            pull = self.sizes[absorbed] / self.sizes[kept]
-            self.centroids[kept] += (self.centroids[absorbed] - self.centroids[kept]) * pull
-            self.alive[absorbed] = False
-            measure(kept)
-            measure(absorbed)
-            yield merge
+            for index in np.flatnonzero(stale):
+                offers = np.where(self.alive & (indexes > index), linkage(index), np.inf)
+                partners[index], costs[index] = offers.argmin(), offers.min()
+            kept = int(costs.argmin())
+            absorbed = int(partners[kept])
+            merges.append(Merge(self._branch(kept), self._branch(absorbed), float(costs[kept])))
+            self._absorb(kept, absorbed)
+            costs[absorbed] = np.inf
+            stale = self.alive & np.isin(partners, [kept, absorbed])
+        return merges
+
+    def _absorb(self, kept: int, absorbed: int) -> None:
+        self.sse[kept] += self.sse[absorbed] + self.ward_linkage(kept)[absorbed]
+        self.sizes[kept] += self.sizes[absorbed]
+        self.n_leaves[kept] += self.n_leaves[absorbed]
+        pull = self.sizes[absorbed] / self.sizes[kept]
+        self.centroids[kept] += (self.centroids[absorbed] - self.centroids[kept]) * pull
+        self.alive[absorbed] = False
+
+    def _branch(self, index: int) -> Branch:
+        return Branch(index, self.centroids[index].copy(), self.sse[index] / self.sizes[index], self.n_leaves[index])
 
     def _squared_gaps(self, index: int) -> np.ndarray:
         return np.square(self.centroids - self.centroids[index]).sum(axis=1)
 
 
-def most_mergeable(spark: SparkSession) -> int:
-    """The number of clusters whose table of linkages, one for every two, is within the broadcast bound."""
-    return math.isqrt(MAX_BROADCAST_VALUES.of(spark))
-
-
 def merge_closest_clusters(points: DataFrame) -> DataFrame:
     """Merge the two closest clusters until two remain, with the exact ``silhouette`` after every ``step``.
 
     Closeness is the mean squared distance between their points, and the union keeps the smaller label.
     """
     members = cluster_members(points)
-    hierarchy = Hierarchy.if_small(members)
-    return _merge_step_by_step(members) if hierarchy is None else _merge_all_at_once(members, hierarchy)
+    moments = Summary(cluster_moments(members), ["cluster_id"], "n_points", dimension_of(members))
+    if moments.local is None:
+        return _merge_step_by_step(members, moments.table)
+    return _merge_all_at_once(members, Hierarchy(moments.local, dimension_of(members)))
 
 
 def _merge_all_at_once(members: DataFrame, hierarchy: Hierarchy) -> DataFrame:
-    """Find all merges from the moments, and score all steps together in two passes over the points."""
-    spark, labels = members.sparkSession, hierarchy.labels
-    merges = list(hierarchy.merge_down_to(2, hierarchy.average_linkage))
-    homes = np.tile(np.arange(len(labels))[:, None], len(merges))
-    for step, merge in enumerate(merges):
-        homes[homes[:, step] == merge.absorbed, step:] = merge.kept
-    later = pa.array([labels.take(row).to_pylist() for row in homes], pa.list_(labels.type))
-    levels = (
-        members.join(F.broadcast(spark.createDataFrame(pa.table({"cluster_id": labels, "later": later}))), "cluster_id")
-        .select("point_id", "features", F.posexplode("later").alias("index", "cluster_id"))
-        .withColumn("step", F.col("index") + 1)
-    )
+    """Find all merges from the moments, and score all steps in one pass that neither copies nor shuffles points."""
+    spark, labels, n_points = members.sparkSession, hierarchy.labels, hierarchy.sizes.sum()
+    merges, dimension = hierarchy.merge_down_to(1, hierarchy.average_linkage), dimension_of(members)
+    reported = merges[:-1]
+    numbers = pa.array(range(1, len(reported) + 1), pa.int32())
+    ship_package(spark)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(numbers))
+        for batch in batches:
+            leaves = pc.index_in(batch["cluster_id"], labels).to_numpy()
+            totals += _silhouette_sums(as_matrix(batch["features"], dimension), leaves, merges)
+        yield pa.record_batch({"step": numbers, "total": totals})
+
+    sums = members.select("cluster_id", "features").mapInArrow(add_up, "step int, total double")
     steps = {
-        "step": pa.array(range(1, len(merges) + 1), pa.int32()),
-        "kept_cluster_id": pa.array([labels[merge.kept] for merge in merges], labels.type),
-        "absorbed_cluster_id": pa.array([labels[merge.absorbed] for merge in merges], labels.type),
-        "linkage": pa.array([merge.linkage for merge in merges], pa.float64()),
+        "step": numbers,
+        "kept_cluster_id": pa.array([labels[merge.kept.index] for merge in reported], labels.type),
+        "absorbed_cluster_id": pa.array([labels[merge.absorbed.index] for merge in reported], labels.type),
+        "linkage": pa.array([merge.linkage for merge in reported], pa.float64()),
+        "n_clusters": pa.array(range(len(labels) - 1, 1, -1), pa.int64()),
     }
-    return spark.createDataFrame(pa.table(steps)).join(exact_silhouette(levels, by=["step"]).drop("n_points"), "step")
-
-
-def _merge_step_by_step(members: DataFrame) -> DataFrame:
-    """For any number of clusters: each step finds its pair with a Spark job, and has its own passes."""
-    centres, steps = Centres.of_members(members), []
-    for step in range(1, centres.table.count() - 1):
-        spots = centres.table.select("cluster_id", as_features("centroid", centres.dimension), "offset")
-        pair = F.col("b") + F.col("offset"), F.least("cluster_id", "rival_id"), F.greatest("cluster_id", "rival_id")
-        linkage, kept, absorbed = centres.compare(spots).agg(F.min(F.struct(*pair))).first()[0]
-        relabelled = F.when(F.col("cluster_id") == absorbed, kept).otherwise(F.col("cluster_id"))
-        members = checkpoint(members.withColumn("cluster_id", relabelled))
-        centres = Centres.of_members(members)
-        _, n_clusters, silhouette = mean_silhouette(score_points(members, centres)).first()
-        steps.append((step, kept, absorbed, linkage, n_clusters, silhouette))
+    silhouettes = sums.groupBy("step").agg((F.sum("total") / float(n_points)).alias("silhouette"))
+    return spark.createDataFrame(pa.table(steps)).join(silhouettes, "step")
+
+
+def _silhouette_sums(points: np.ndarray, leaves: np.ndarray, merges: Sequence[Merge]) -> np.ndarray:
+    """The points' summed silhouette after each merge but the last, which leaves one cluster.
+
+    The merges are undone from the last. The distance to a union is a mean of the distances to its parts, so a split can
+    only lower ``b``, and each step needs just the distances to the two parts.
+    """
+    # Lay the given clusters out in a row in which every branch is a stretch that begins with its own index.
+    places = np.zeros(len(merges) + 1, dtype=int)
+    for kept, absorbed, _ in reversed(merges):
+        places[absorbed.index] = places[kept.index] + kept.n_leaves
+    homes, a, b, sums = places[leaves], np.zeros(len(leaves)), np.full(len(leaves), np.inf), []
+    for merge in reversed(merges[1:]):
+        for branch in (merge.kept, merge.absorbed):
+            distances = np.square(points - branch.centroid[:, None]).sum(axis=0) + branch.variance
+            is_own = (homes >= places[branch.index]) & (homes < places[branch.index] + branch.n_leaves)
+            a, b = np.where(is_own, distances, a), np.where(is_own, b, np.minimum(b, distances))
+        sums.append(np.divide(b - a, np.maximum(a, b), out=np.zeros(len(a)), where=a != b).sum())
+    return np.array(sums[::-1])
+
+
+def _merge_step_by_step(members: DataFrame, moments: DataFrame) -> DataFrame:
+    """For more clusters than can be broadcast: each step finds its pair with a Spark job, and stores only moments."""
+    spark, dimension, steps = members.sparkSession, dimension_of(members), []
+    centres = Centres.of_moments(moments, dimension)
+    homes = moments.select("cluster_id", "n_points", F.col("cluster_id").alias("home"))
+    with working_tables(spark) as store:
+        for step in range(1, moments.count() - 1):
+            spots = centres.table.select("cluster_id", as_features("centroid", dimension), "offset")
+            pair = F.col("b") + F.col("offset"), F.least("cluster_id", "rival_id"), F.greatest("cluster_id", "rival_id")
+            linkage, kept, absorbed = centres.compare(spots).agg(F.min(F.struct(*pair))).first()[0]
+            centres = _with_merged(centres, kept, absorbed)
+            homes = store(homes.withColumn("home", F.when(F.col("home") == absorbed, kept).otherwise(F.col("home"))))
+            housed = join_summary(members, homes, ["cluster_id"], "n_points")
+            relabelled = housed.withColumn("cluster_id", F.col("home"))
+            _, n_clusters, silhouette = mean_silhouette(score_points(relabelled, centres)).first()
+            steps.append((step, kept, absorbed, linkage, n_clusters, silhouette))
     label = members.schema["cluster_id"].dataType.simpleString()
     pair_schema = f"kept_cluster_id {label}, absorbed_cluster_id {label}, linkage double"
-    return members.sparkSession.createDataFrame(steps, f"step int, {pair_schema}, n_clusters bigint, silhouette double")
+    return spark.createDataFrame(steps, f"step int, {pair_schema}, n_clusters bigint, silhouette double")
+
+
+def _with_merged(centres: Centres, kept: object, absorbed: object) -> Centres:
+    moments, in_pair = centres.table.drop("weight", "offset"), F.col("cluster_id").isin(kept, absorbed)
+    pair = Hierarchy(moments.where(in_pair).toArrow(), centres.dimension)
+    pair.merge_down_to(1, pair.average_linkage)
+    row = [pair.labels[:1], [int(pair.sizes[0])], [pair.centroids[0].tolist()], pair.sse[:1]]
+    union = moments.sparkSession.createDataFrame(pa.table(row, moments.columns))
+    return Centres.of_moments(moments.where(~in_pair).union(union).hint("rebalance"), centres.dimension)

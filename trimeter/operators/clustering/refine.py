@@ -9,8 +9,9 @@ from trimeter.arguments import require_positive
 from trimeter.functions.numbers import NOISE
 from trimeter.operators.clustering.centres import Centres, cluster_moments
 from trimeter.operators.clustering.points import cluster_members, dimension_of
-from trimeter.operators.clustering.silhouette import exact_scores
-from trimeter.plans.scratch import checkpoint
+from trimeter.operators.clustering.silhouette import score_points
+from trimeter.plans.partitions import fits_broadcast
+from trimeter.plans.scratch import checkpoint, materialize
 
 
 def move_centres(points: DataFrame, centres: Centres, iterations: int) -> Centres:
@@ -40,15 +41,23 @@ def trim_misplaced_points(points: DataFrame) -> DataFrame:
     """Remove all points with a negative silhouette, and rescore the rest, until none is left.
 
     Every point is returned, with the iteration that it was ``removed_in`` (null if it stays) and its last
-    ``silhouette``.
+    ``silhouette``. Only the removed rows are stored. Later iterations pass over them by their ids or, where those are
+    too many to broadcast, by testing the points against that iteration's centres again, so no point is copied.
     """
     is_misplaced = (F.col("silhouette") < -NOISE).eqNullSafe(True)
-    remaining, outcomes = cluster_members(points), []
+    remaining = tested = cluster_members(points)
+    outcomes, listed = [], []
     while True:
-        scored = checkpoint(exact_scores(remaining).drop("a", "b", "rival_id"))
-        if scored.where(is_misplaced).isEmpty():
+        centres = Centres.of_members(remaining)
+        scored = score_points(remaining, centres).select("point_id", "cluster_id", "silhouette")
+        removed = materialize(scored.where(is_misplaced), "misplaced-points")
+        if removed.isEmpty():
             break
-        outcomes.append(scored.where(is_misplaced).withColumn("removed_in", F.lit(len(outcomes) + 1)))
-        remaining = scored.where(~is_misplaced)
+        outcomes.append(removed.withColumn("removed_in", F.lit(len(outcomes) + 1)))
+        if fits_broadcast(removed) or centres.local is None:
+            listed.append(removed)
+        else:
+            tested = cluster_members(score_points(tested, centres).where(~is_misplaced))
+        remaining = tested.join(reduce(DataFrame.union, listed), "point_id", "anti") if listed else tested
     outcomes.append(scored.withColumn("removed_in", F.lit(None).cast("int")))
     return reduce(DataFrame.union, outcomes).select("point_id", "cluster_id", "removed_in", "silhouette")

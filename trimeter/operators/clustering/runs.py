@@ -14,8 +14,12 @@ from trimeter.plans.scratch import checkpoint
 
 
 def latest_label() -> Column:
-    """Aggregate: the label with the latest ``labelled_at``, and the lowest of those."""
-    return F.bitwise_not(F.max(F.struct("labelled_at", F.bitwise_not("cluster_id").alias("reversed")))["reversed"])
+    """Aggregate: the 32-bit label with the latest ``labelled_at``, and the lowest of those.
+
+    Time and label are packed into one decimal, since the maximum of a struct would make Spark sort the whole table.
+    """
+    scaled = "CAST(unix_micros({}) AS decimal(19, 0)) * 10000000000BD".format
+    return F.expr(f"int({scaled('max(labelled_at)')} - max({scaled('labelled_at')} - int(cluster_id)))")
 
 
 def current_labels(log: DataFrame) -> DataFrame:

@@ -57,9 +57,8 @@ def word_count_random_groups(docs: DataFrame, buckets: int, seed: int = 42, spli
 
 
 def word_count_by_partition(docs: DataFrame, split: Splitter = words) -> DataFrame:
-    """``word_count`` through one partial count for each partition of the input."""
-    tagged = occurrences(docs.select("text", F.spark_partition_id().alias("bucket")), "bucket", split=split)
-    return _add_up(tagged.groupBy("bucket", "word").agg(F.count("*").alias("n")))
+    """``word_count`` through one partial count for each partition of the input, which is Spark's own plan for it."""
+    return word_count(docs, split)
 
 
 def word_count_with_partials(docs: DataFrame, buckets: int, split: Splitter = words) -> DataFrame:
