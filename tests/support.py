@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +38,12 @@ def frame(spark, rows: list[tuple], schema: str):
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def write_table(path: Path, rows: list[tuple], schema: str) -> None:
+    """Write the rows as one Parquet file."""
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), path)
+
+
 def plan_of(rows) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

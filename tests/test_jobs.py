@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_table
 from trimeter.cli import main
 from trimeter.jobs.corpus_summary import run_corpus_summary_job
 from trimeter.jobs.silhouette import run_silhouette_job
 from trimeter.jobs.top_products import run_top_products_job
+from trimeter.plans.scratch import application_folder
+from trimeter.sinks.files import list_names
 from trimeter.sinks.tables import read_table
 
 POINT_LINES = "x,y,z,label\n0,0,7,0\n0,2,7,0\n4,0,7,1\n4,2,7,1\n1,1,0\n"
@@ -73,7 +75,21 @@ def test_corpus_summary_job(run):
 )
 def test_loading_twice_does_not_double_a_table(spark, run, tmp_path, command, content, table, n_rows):
     assert run(command, content) == run(command, content)
-    assert read_table(spark, str(tmp_path / "out" / table)).count() == n_rows
+    assert spark.read.parquet(str(tmp_path / "out" / table)).count() == n_rows
+
+
+def test_parquet_is_known_by_its_content_and_never_read_as_text(spark, tmp_path):
+    write_table(tmp_path / "my corpus/part-0", [(1, "a tree"), (2, "a")], "doc_id long, text string")
+    arguments = spark, 1, f"{tmp_path}/my corpus", f"{tmp_path}/out"
+    assert run_corpus_summary_job(*arguments).result.first()[:3] == (2, 2, 2)
+    with pytest.raises(ValueError, match="is a Parquet file"):
+        run_corpus_summary_job(*arguments, file_format="text")
+
+
+def test_a_job_removes_its_parsed_copy_of_the_input(spark, run):
+    before = set(list_names(spark, application_folder(spark)))
+    run("top-products 1 3 {input} --format text", RATING_LINES)
+    assert not any(name.startswith("working") for name in set(list_names(spark, application_folder(spark))) - before)
 
 
 @pytest.mark.parametrize(
@@ -83,7 +99,7 @@ def test_loading_twice_does_not_double_a_table(spark, run, tmp_path, command, co
 def test_strict_jobs_fail_and_publish_nothing(run, tmp_path, command):
     with pytest.raises(SystemExit, match="rejected line 2"):
         run(f"{command} --strict", "1,2,0\noops\n3,4,1\n")
-    assert not list(tmp_path.rglob("_commits")) and not list(tmp_path.rglob("report.txt"))
+    assert not (tmp_path / "out").exists()
 
 
 @pytest.mark.parametrize("command", ["silhouette {input} 3", "silhouette {input} 0 5", "top-products 4 -1 {input}"])

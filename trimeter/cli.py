@@ -17,6 +17,7 @@ from trimeter.jobs.top_products import run_top_products_job
 from trimeter.queries import clustering, ratings, text
 from trimeter.queries.inputs import output_folder
 from trimeter.sinks.tables import save_table
+from trimeter.sources.lines import FORMATS
 
 QUERIES = {
     name: function
@@ -33,7 +34,7 @@ def positive_integer(argument: str) -> int:
 
 
 ARGUMENTS = {
-    "path": {"help": "text file, folder or glob; or a table, if it ends in .parquet"},
+    "path": {"help": "a file, folder or glob of text, or a Parquet table"},
     "k": {"type": positive_integer, "help": "number of clusters; labels run from 0 to k-1"},
     "t": {"type": positive_integer, "help": "expected sample size per cluster"},
     "partitions": {"type": positive_integer, "metavar": "K", "help": "least number of partitions to read the input in"},
@@ -49,6 +50,7 @@ ARGUMENTS = {
         "default": portable_draw,
         "help": "sample by a 53-bit hash instead of MD5, as clusters of billions of points need",
     },
+    "--format": {"dest": "file_format", "choices": FORMATS, "help": "how to read the path (default: by its content)"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
     "--output": {"help": "folder for the tables and the report (default: a new one in spark.checkpoint.dir)"},
 }
@@ -70,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
     def command(name: str, job: Callable, summary: str, *arguments: str) -> None:
         subparser = commands.add_parser(name, help=summary, description=inspect.getdoc(job).replace("``", "'"))
         subparser.set_defaults(job=job)
-        for argument in (*arguments, "--output"):
+        for argument in (*arguments, *(["--format"] if "path" in arguments else []), "--output"):
             subparser.add_argument(argument, **ARGUMENTS[argument])
 
     sampling = "t", "--seed", "--fine-draw"
@@ -93,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, output = arguments.pop("job"), output_folder(spark, arguments.pop("output"))
     try:
         outcome = job(spark, output=output, **arguments)
-    except (AnalysisException, SparkRuntimeException, FileExistsError) as error:
+    except (AnalysisException, SparkRuntimeException, FileExistsError, ValueError) as error:
         raise SystemExit(f"trimeter: {error}") from error
     print("\n".join(outcome.report) if isinstance(outcome, Outcome) else f"{outcome.count()} rows written")
     print(f"The output is in {output}", file=sys.stderr)

@@ -1,5 +1,5 @@
 """Whole jobs: from a path with raw input to tables and a report in an output folder.
 
 An input path that ends in ``.parquet`` is a table; any other is a text file, a folder of them or a glob.
-Tables in the output folder are read back with ``trimeter.sinks.tables.read_table``.
+Tables in the output folder are plain Parquet.
 """

@@ -16,9 +16,11 @@ REPORT = (
 )
 
 
-def run_corpus_summary_job(spark: SparkSession, partitions: int, path: str, output: str) -> Outcome:
+def run_corpus_summary_job(
+    spark: SparkSession, partitions: int, path: str, output: str, file_format: str | None = None
+) -> Outcome:
     """Summarize the corpus at ``path``, one document per line, read in at least ``partitions`` partitions."""
     require_path(path=path, output=output)
     require_positive(partitions=partitions)
-    summary = save_table(corpus_summary(read_documents(spark, path, partitions)), f"{output}/summary")
+    summary = save_table(corpus_summary(read_documents(spark, path, partitions, file_format)), f"{output}/summary")
     return publish(summary, fill_in(REPORT, summary), output)

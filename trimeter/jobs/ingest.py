@@ -1,8 +1,11 @@
 """Loading raw text into typed tables. Each job returns what it wrote; running it again replaces the table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trimeter.arguments import require_path
+from trimeter.plans.scratch import working_tables
 from trimeter.sinks.tables import save_table
 from trimeter.sources.documents import read_file_lines
 from trimeter.sources.lines import read_lines, rejected_lines
@@ -16,33 +19,50 @@ def quarantine(parsed: DataFrame, output: str) -> DataFrame:
     return save_table(rejected_lines(parsed).hint("rebalance"), f"{output}/rejected")
 
 
-def check_ratings(spark: SparkSession, path: str, output: str) -> DataFrame:
+def check_ratings(spark: SparkSession, path: str, output: str, file_format: str | None = None) -> DataFrame:
     """Validate rating lines without loading them; returns the quarantined ones."""
-    return quarantine(parse_rating_lines(read_lines(spark, path)), output)
+    return quarantine(parse_rating_lines(read_lines(spark, path, file_format=file_format)), output)
 
 
-def check_clustering(spark: SparkSession, path: str, k: int, output: str, dimension: int | None = None) -> DataFrame:
+def check_clustering(
+    spark: SparkSession, path: str, k: int, output: str, dimension: int | None = None, file_format: str | None = None
+) -> DataFrame:
     """Validate clustering lines without loading them; returns the quarantined ones."""
-    return quarantine(parse_point_lines(read_lines(spark, path), k, dimension), output)
+    return quarantine(parse_point_lines(read_lines(spark, path, file_format=file_format), k, dimension), output)
 
 
-def load_ratings(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:
+def load_ratings(
+    spark: SparkSession, path: str, output: str, strict: bool = False, file_format: str | None = None
+) -> DataFrame:
     """Write the table ``ratings`` in ``output``. Bad lines are quarantined, or fail the job if ``strict``."""
-    parsed = parse_rating_lines(read_lines(spark, path), strict)
-    quarantine(parsed, output)
-    return save_table(accepted_ratings(parsed), f"{output}/ratings")
+    parsed = parse_rating_lines(read_lines(spark, path, file_format=file_format), strict)
+    return _load(parsed, accepted_ratings, output, "ratings")
 
 
 def load_clustering(
-    spark: SparkSession, path: str, k: int, output: str, dimension: int | None = None, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    k: int,
+    output: str,
+    dimension: int | None = None,
+    strict: bool = False,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Write the table ``points`` in ``output``. Bad lines are quarantined, or fail the job if ``strict``."""
-    parsed = parse_point_lines(read_lines(spark, path), k, dimension, strict)
-    quarantine(parsed, output)
-    return save_table(accepted_points(parsed), f"{output}/points")
+    parsed = parse_point_lines(read_lines(spark, path, file_format=file_format), k, dimension, strict)
+    return _load(parsed, accepted_points, output, "points")
 
 
-def load_documents(spark: SparkSession, path: str, output: str) -> DataFrame:
+def load_documents(spark: SparkSession, path: str, output: str, file_format: str | None = None) -> DataFrame:
     """Write the table ``documents`` in ``output``, with one row for every line of every file."""
     require_path(output=output)
-    return save_table(read_file_lines(spark, path), f"{output}/documents")
+    return save_table(read_file_lines(spark, path, file_format), f"{output}/documents")
+
+
+def _load(parsed: DataFrame, accepted: Callable[[DataFrame], DataFrame], output: str, name: str) -> DataFrame:
+    """Parse once, and write both the quarantine and the table from that result."""
+    require_path(output=output)
+    with working_tables(parsed.sparkSession) as store:
+        judged = store(parsed)
+        quarantine(judged, output)
+        return save_table(accepted(judged), f"{output}/{name}")

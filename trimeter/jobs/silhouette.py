@@ -12,7 +12,7 @@ from trimeter.jobs.outcome import Outcome, fill_in, publish
 from trimeter.operators.clustering.runs import points_of_runs
 from trimeter.operators.clustering.silhouette import silhouette_report
 from trimeter.operators.clustering.studies import silhouette_experiment_table
-from trimeter.plans.scratch import materialize
+from trimeter.plans.scratch import working_tables
 from trimeter.sinks.tables import save_table
 from trimeter.sources.lines import read_lines
 from trimeter.sources.points import accepted_points, parse_point_lines
@@ -36,6 +36,7 @@ def run_silhouette_job(
     seed: int = DEFAULT_SEED,
     draw: Draw = portable_draw,
     strict: bool = False,
+    file_format: str | None = None,
 ) -> Outcome:
     """Estimate the silhouette of the ``k`` clusters at ``path`` from about ``t`` points of each.
 
@@ -44,10 +45,11 @@ def run_silhouette_job(
     """
     require_path(path=path, output=output)
     require_positive(k=k, t=t)
-    parsed = materialize(parse_point_lines(read_lines(spark, path), k, dimension, strict), "parsed-points")
-    n_rejected = quarantine(parsed, output).count()
-    timed = silhouette_report(accepted_points(parsed), t, seed, timed=True, draw=draw)
-    summary = save_table(timed.withColumn("n_rejected", F.lit(n_rejected).cast("long")), f"{output}/summary")
+    with working_tables(spark) as store:
+        parsed = store(parse_point_lines(read_lines(spark, path, file_format=file_format), k, dimension, strict))
+        n_rejected = quarantine(parsed, output).count()
+        timed = silhouette_report(accepted_points(parsed), t, seed, timed=True, draw=draw)
+        summary = save_table(timed.withColumn("n_rejected", F.lit(n_rejected).cast("long")), f"{output}/summary")
     result = summary.select("n_points", "n_rejected", "n_sampled", "approx_silh_full", "exact_silh_sample")
     return publish(result, fill_in(REPORT, summary), output)
 

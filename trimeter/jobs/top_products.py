@@ -6,7 +6,7 @@ from trimeter.arguments import require_path, require_positive
 from trimeter.jobs.ingest import quarantine
 from trimeter.jobs.outcome import Outcome, publish
 from trimeter.operators.ratings.ranking import top_products_report
-from trimeter.plans.scratch import materialize
+from trimeter.plans.scratch import working_tables
 from trimeter.sinks.tables import save_table
 from trimeter.sources.lines import read_lines
 from trimeter.sources.ratings import accepted_ratings, parse_rating_lines
@@ -16,7 +16,13 @@ HEADING = ("INPUT PARAMETERS: K={partitions} T={top_t} file={path}", "", "OUTPUT
 
 
 def run_top_products_job(
-    spark: SparkSession, partitions: int, top_t: int, path: str, output: str, strict: bool = False
+    spark: SparkSession,
+    partitions: int,
+    top_t: int,
+    path: str,
+    output: str,
+    strict: bool = False,
+    file_format: str | None = None,
 ) -> Outcome:
     """Report the ``top_t`` products among the rating lines at ``path``.
 
@@ -25,8 +31,9 @@ def run_top_products_job(
     """
     require_path(path=path, output=output)
     require_positive(partitions=partitions, top_t=top_t)
-    parsed = materialize(parse_rating_lines(read_lines(spark, path, partitions), strict), "parsed-ratings")
-    quarantine(parsed, output)
-    top = save_table(top_products_report(accepted_ratings(parsed), top_t), f"{output}/summary")
+    with working_tables(spark) as store:
+        parsed = store(parse_rating_lines(read_lines(spark, path, partitions, file_format), strict))
+        quarantine(parsed, output)
+        top = save_table(top_products_report(accepted_ratings(parsed), top_t), f"{output}/summary")
     heading = [line.format(partitions=partitions, top_t=top_t, path=path) for line in HEADING]
     return publish(top, heading + [line for _, line in sorted(top.select("rank", "line").collect())], output)

@@ -20,6 +20,24 @@ def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
     write_bytes(spark, path, "".join(f"{line}\n" for line in lines).encode())
 
 
+def read_bytes(spark: SparkSession, path: str, limit: int = 2**31 - 1) -> bytes:
+    """The content of a small file, or the first ``limit`` bytes of any."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(limit))
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that nothing else has."""
+    file_system, location = resolve(spark, path)
+    _, target = resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
     file_system, location = resolve(spark, folder)

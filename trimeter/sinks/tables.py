@@ -3,17 +3,20 @@
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trimeter.arguments import require_path
-from trimeter.sinks.files import list_names, write_lines
+from trimeter.sinks.files import list_names, read_bytes, rename, resolve, write_lines
 
 logger = logging.getLogger(__name__)
 
+# The file that marks a folder as written by save_table.
+NOTE = "_SAVED"
+
 
 class Commit(NamedTuple):
     """A folder that stands for the commits from ``first`` up to its own ``number``, the one that applied ``load``."""
@@ -81,18 +84,18 @@ class StoredTable:
         """Add ``rows`` to the table, unless ``load`` has been applied."""
         self._commit(rows, load, first=len(self._commits) + 1)
 
-    def replace(self, rows: DataFrame, load: str, **write_options: object) -> None:
+    def replace(self, rows: DataFrame, load: str) -> None:
         """Make ``rows`` the whole table, unless ``load`` has been applied. They may derive from ``read()``."""
-        self._commit(rows, load, first=1, **write_options)
+        self._commit(rows, load, first=1)
 
-    def _commit(self, rows: DataFrame, load: str, first: int, **write_options: object) -> None:
+    def _commit(self, rows: DataFrame, load: str, first: int) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", load):
             raise ValueError(f"a load's name may hold only letters, digits, '-' and '_', got {load!r}")
         if load in self.loads:
             logger.info("%s already has load %s", self.path, load)
             return
         commit = Commit(len(self._commits) + 1, first, load, uuid.uuid4().hex[:8])
-        rows.write.options(**write_options).parquet(f"{self.path}/{commit.name}")
+        rows.write.parquet(f"{self.path}/{commit.name}")
         write_lines(self.spark, f"{self._markers}/{commit.name}", [])
         self._commits.append(commit)
         self._schema = rows.schema
@@ -132,6 +135,10 @@ class MergedTable(StoredTable):
         """The stored rows, among which a key may repeat. Saves a shuffle for a reader that aggregates anyway."""
         return super().read()
 
+    def read_part(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``choose(read())`` for a filter on the keys, which is applied first so that only its rows are shuffled."""
+        return self._combine(choose(self.read_unmerged()))
+
     def merge(self, changes: DataFrame, load: str) -> None:
         """Insert the new keys of ``changes`` and update the known ones, unless ``load`` has been applied."""
         number, span = len(self._commits) + 1, 1
@@ -143,18 +150,36 @@ class MergedTable(StoredTable):
         self._commit(self._combine(changes), load, first)
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the table at ``path`` and return what was written.
+def save_table(rows: DataFrame, path: str, note: Iterable[str] = (), **write_options: object) -> DataFrame:
+    """Make ``rows`` the plain Parquet table at ``path``, with the lines of a ``note``, and return what was written.
 
-    Saving again replaces the content; until the new version is complete, readers get the old one.
+    The table is written under a hidden name and renamed when complete, so a failure leaves an earlier version in place.
+    Nothing is deleted: that version moves to ``_<name>.superseded-*`` beside it, where Spark's readers do not look.
+    A folder that this function did not write is refused.
     """
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows, f"version-{len(table.loads) + 1}")
-    return table.read()
+    require_path(path=path)
+    spark, (parent, slash, name) = rows.sparkSession, path.rstrip("/").rpartition("/")
+    file_system, location = resolve(spark, path)
+    is_taken = file_system.exists(location)
+    if is_taken and NOTE not in list_names(spark, path):
+        raise FileExistsError(f"{path} exists, and is not a table that was saved by this library")
+    draft, superseded = (f"{parent}{slash}_{name}.{state}-{uuid.uuid4().hex[:8]}" for state in ("draft", "superseded"))
+    rows.write.options(**write_options).parquet(draft)
+    write_lines(spark, f"{draft}/{NOTE}", note)
+    if is_taken:
+        rename(spark, path, superseded)
+    rename(spark, draft, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def read_note(spark: SparkSession, path: str) -> list[str]:
+    """The lines that were saved with a table."""
+    return read_bytes(spark, f"{path}/{NOTE}").decode().splitlines()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a table that ``save_table`` or a plain ``StoredTable`` wrote."""
-    if list_names(spark, f"{path}/{MergedTable.MARKERS}"):
+    """The current content of a plain Parquet table, or of a plain ``StoredTable``."""
+    names = list_names(spark, path)
+    if MergedTable.MARKERS in names:
         raise ValueError(f"{path} holds loads that are merged on reading; read it through the class that maintains it")
-    return StoredTable(spark, path).read()
+    return spark.read.parquet(path) if names and StoredTable.MARKERS not in names else StoredTable(spark, path).read()

@@ -8,12 +8,14 @@ from trimeter.plans.partitions import widen
 from trimeter.sources.lines import is_table, read_text_files
 
 
-def read_documents(spark: SparkSession, path: str, min_partitions: int = 1) -> DataFrame:
+def read_documents(
+    spark: SparkSession, path: str, min_partitions: int = 1, file_format: str | None = None
+) -> DataFrame:
     """``doc_id`` and ``text`` from a table with those columns, or from the lines of text files.
 
     The ids of lines are unique but depend on how the files are split; ``read_file_lines`` gives true line numbers.
     """
-    if is_table(path):
+    if is_table(spark, path, file_format):
         docs = spark.read.parquet(path)
     else:
         docs = spark.read.text(path).select(
@@ -22,10 +24,10 @@ def read_documents(spark: SparkSession, path: str, min_partitions: int = 1) -> D
     return widen(docs.select("doc_id", "text"), "doc_id", min_partitions)
 
 
-def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_file_lines(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """``file_id``, ``line_no`` and ``text`` from text files, or from a table with one file's content per row."""
-    if is_table(path):
-        return split_into_lines(read_documents(spark, path))
+    if is_table(spark, path, file_format):
+        return split_into_lines(read_documents(spark, path, file_format="parquet"))
     return read_text_files(spark, path).select("file_id", F.col("line_no").cast("int"), F.col("line").alias("text"))
 
 

@@ -4,6 +4,8 @@ A parser returns every line with a ``reason`` that is null if the line is good.
 its text, in ``line``.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,20 +15,37 @@ from trimeter.functions.text import comma_fields
 from trimeter.plans.partitions import estimated_bytes, widen
 from trimeter.plans.scratch import materialize
 from trimeter.plans.skew import join_lookup
+from trimeter.sinks.files import read_bytes
+
+FORMATS = ("parquet", "text")
+
+# Parquet's magic number, and the first byte of the page header or footer that follows it.
+PARQUET_START = b"PAR1\x15"
 
 # With this many full-size splits per core, even a cluster that grows as much keeps cutting the input the same way.
 STABLE_SPLITS_PER_CORE = 16
 
 
-def is_table(path: str) -> bool:
-    """A path that ends in ``.parquet`` is a table; any other names text files."""
-    require_path(path=path)
-    return path.rstrip("/").endswith(".parquet")
+def is_table(spark: SparkSession, path: str, file_format: str | None = None) -> bool:
+    """Whether ``path`` is to be read as Parquet and not as text. Parquet content is never read as text.
 
-
-def read_lines(spark: SparkSession, path: str, min_partitions: int = 1) -> DataFrame:
+    Without a ``file_format``, it is Parquet if its name ends in ``.parquet`` or its first file begins as Parquet does.
+    """
+    require_path(path=path)
+    if file_format not in (None, *FORMATS):
+        raise ValueError(f"file_format must be one of {FORMATS}, got {file_format!r}")
+    if file_format == "parquet" or (file_format is None and path.rstrip("/").endswith(".parquet")):
+        return True
+    first = min(spark.read.text(path).inputFiles(), default=None)
+    is_parquet = first is not None and read_bytes(spark, unquote(first), len(PARQUET_START)) == PARQUET_START
+    if is_parquet and file_format == "text":
+        raise ValueError(f"{first} is a Parquet file, and cannot be read as text")
+    return is_parquet
+
+
+def read_lines(spark: SparkSession, path: str, min_partitions: int = 1, file_format: str | None = None) -> DataFrame:
     """``line_id`` and ``line`` from a table with those columns, or from a text file, folder or glob."""
-    source = spark.read.parquet(path) if is_table(path) else read_text_files(spark, path)
+    source = spark.read.parquet(path) if is_table(spark, path, file_format) else read_text_files(spark, path)
     return widen(source.select("line_id", "line"), "line_id", min_partitions)
 
 

@@ -13,10 +13,15 @@ from trimeter.sources.lines import judge_lines, read_lines, split_fields
 
 
 def read_clustering(
-    spark: SparkSession, path: str, k: int | None = None, dimension: int | None = None, strict: bool = True
+    spark: SparkSession,
+    path: str,
+    k: int | None = None,
+    dimension: int | None = None,
+    strict: bool = True,
+    file_format: str | None = None,
 ) -> DataFrame:
     """The points in text files or a table of lines. A bad line fails the job, or is skipped if not ``strict``."""
-    return accepted_points(parse_point_lines(read_lines(spark, path), k, dimension, strict))
+    return accepted_points(parse_point_lines(read_lines(spark, path, file_format=file_format), k, dimension, strict))
 
 
 def parse_point_lines(

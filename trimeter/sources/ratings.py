@@ -11,9 +11,9 @@ from trimeter.sources.lines import judge_lines, read_lines, split_fields
 FIELDS_PER_RECORD = 4
 
 
-def read_ratings(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, strict: bool = True, file_format: str | None = None) -> DataFrame:
     """The ratings in text files or a table of lines. A bad line fails the job, or is skipped if not ``strict``."""
-    return accepted_ratings(parse_rating_lines(read_lines(spark, path), strict))
+    return accepted_ratings(parse_rating_lines(read_lines(spark, path, file_format=file_format), strict))
 
 
 def parse_rating_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
