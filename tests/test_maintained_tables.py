@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows_of, utc
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows_of, utc, write_table
 from trimeter.incremental.loads import apply_monthly_loads
 from trimeter.incremental.ratings import ProductScores
 from trimeter.incremental.words import WordCounts
@@ -18,6 +18,7 @@ from trimeter.queries import clustering, clustering_sql, ratings, ratings_sql, t
 from trimeter.sinks import tables
 from trimeter.sinks.tables import MergedTable, StoredTable, read_table, save_table
 from trimeter.sources.tables import SCHEMAS
+from trimeter.streaming.live import LiveTable
 from trimeter.streaming.ratings import LiveTopProducts, RatingIntake
 from trimeter.streaming.words import LiveWordCount
 
@@ -98,23 +99,51 @@ def test_a_running_stream_is_current_after_each_delivery(spark, tmp_path):
     assert_same_rows(table.summaries(), [(1, 2, 1, 1, 1.0), (2, 3, 2, 2, 2.5)])
 
 
-def test_a_second_replay_takes_in_new_files_or_says_that_it_cannot(spark, tmp_path):
-    source, schema = tmp_path / "source", SCHEMAS["rating_lines"]
-    source.mkdir()
+def deliver_lines(path: Path, *numbers: int) -> None:
+    write_table(path, [(number, f"p,u,{number}", utc("2025-01-01")) for number in numbers], SCHEMAS["rating_lines"])
 
-    def deliver(number: int) -> None:
-        pq.write_table(arrow_table([(number, f"p,u,{number}", utc("2025-01-01"))], schema), source / f"part{number}")
 
-    def replay(folder: str, batches: int) -> list[tuple]:
-        return rows_of(RatingIntake(spark, str(tmp_path / folder)).replay(str(source), schema, batches))
+def test_a_replay_takes_in_new_files_and_refuses_rewritten_ones(spark, tmp_path):
+    source = tmp_path / "landing zone"
 
-    deliver(1)
-    deliver(2)
-    assert replay("in_place", batches=2) == replay("copied", batches=3) == [("u", 2, 1.5)]
-    deliver(3)
-    assert replay("in_place", batches=2) == [("u", 3, 2.0)]
-    with pytest.raises(RuntimeError, match="have changed"):
-        replay("copied", batches=3)
+    def replay() -> list[tuple]:
+        return rows_of(RatingIntake(spark, str(tmp_path / "out")).replay(str(source), SCHEMAS["rating_lines"]))
+
+    deliver_lines(source / "first", 1)
+    assert replay() == [("u", 1, 1.0)]
+    deliver_lines(source / "second", 2)
+    deliver_lines(source / "third", 6)
+    assert replay() == [("u", 3, 3.0)]
+    deliver_lines(source / "first", 5)
+    with pytest.raises(RuntimeError, match="first has been rewritten"):
+        replay()
+
+
+def test_the_number_of_batches_grows_with_the_input(spark, tmp_path):
+    class Copy(LiveTable):
+        def _update(self, rows, load):
+            self.result.append(rows, load)
+
+    def batches_for(n_lines: int) -> int:
+        deliver_lines(tmp_path / f"in{n_lines}", *range(n_lines))
+        copy = Copy(spark, f"{tmp_path}/out{n_lines}")
+        copy.result = StoredTable(spark, f"{copy.folder}/rows")
+        copied = copy.replay(f"{tmp_path}/in{n_lines}", SCHEMAS["rating_lines"], bytes_per_batch=50_000)
+        assert copied.count() == n_lines
+        return len(copy.result.loads)
+
+    assert batches_for(5_000) == 3 and batches_for(40_000) > 6
+
+
+def test_a_small_load_rescores_and_writes_little(spark, tmp_path):
+    made = "string(id div 4) AS product_id", "string(id % 4999) AS user_id", "id % 5 + 1D AS rating"
+    history = spark.range(20_000).selectExpr(*made)
+    load = frame(spark, [("3", "7", 5.0), ("new", "8", 1.0)], RATINGS)
+    scores = ProductScores(spark, str(tmp_path))
+    scores.apply(history, "history")
+    scores.apply(load, "small")
+    assert spark.read.parquet(*scores.result.folders(since=2)).count() < 20
+    assert_same_rows(scores.read().select("product_id", "max_norm_rating"), max_normalized_rating(history.union(load)))
 
 
 def test_a_score_moves_when_only_its_raters_mean_does(spark, tmp_path):
@@ -131,16 +160,22 @@ def test_an_unfinished_month_can_be_held_back(spark, tmp_path):
     held_back = apply_monthly_loads(table, docs, "arrived_at", before=date(2025, 1, 15))
     assert rows_of(held_back) == [("a", 1, 1, december, december)]
     assert rows_of(apply_monthly_loads(table, docs, "arrived_at")) == [("a", 2, 2, december, january)]
+    with pytest.raises(RuntimeError, match="2024-12-01 has gained rows"):
+        apply_monthly_loads(table, docs.union(docs), "arrived_at")
 
 
 def test_a_failed_save_leaves_the_earlier_version_and_deletes_nothing(spark, tmp_path):
-    save_table(spark.range(3), str(tmp_path))
-    (first,) = StoredTable(spark, str(tmp_path)).folders()
+    path = str(tmp_path / "table")
+    save_table(spark.range(3), path)
     with stopped_at(1, after_marker=False):
-        save_table(spark.range(50), str(tmp_path))
-    assert read_table(spark, str(tmp_path)).count() == 3
-    assert save_table(spark.range(5), str(tmp_path)).count() == 5
-    assert Path(first).is_dir() and StoredTable(spark, str(tmp_path)).obsolete_folders() == [first]
+        save_table(spark.range(50), path)
+    assert read_table(spark, path).count() == 3
+    assert save_table(spark.range(5), path).count() == 5
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 5
+    (first,) = tmp_path.glob("_table.superseded-*")
+    assert pq.read_table(first).num_rows == 3
+    with pytest.raises(FileExistsError, match="not a table that was saved"):
+        save_table(spark.range(1), str(tmp_path))
 
 
 def test_a_merged_table_keeps_few_folders_and_is_seldom_rewritten_whole(spark, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.functions.dates import utc_midnight, utc_month
+from trimeter.sinks.files import list_names, write_lines
 from trimeter.sinks.tables import StoredTable
 
 
@@ -40,15 +41,22 @@ def apply_monthly_loads(table: MaintainedTable, rows: DataFrame, time: str, befo
     """Apply each UTC month of the ``time`` column as one load, in order, and return the resulting table.
 
     A load is named after its month's first day, and months already applied are skipped. A month is never
-    reopened, so while one is still receiving rows, pass its first day as ``before``.
+    reopened, so while one is still receiving rows, pass its first day as ``before``. If an applied month has gained
+    rows all the same, that is an error.
     """
     if before is not None:
         rows = rows.where(F.col(time) < F.lit(utc_midnight(before.replace(day=1))))
-    months = sorted(month for (month,) in rows.select(utc_month(time)).dropna().distinct().collect())
-    for month in months:
-        following = (month + timedelta(days=31)).replace(day=1)
-        in_month = (F.col(time) >= F.lit(utc_midnight(month))) & (F.col(time) < F.lit(utc_midnight(following)))
-        table.apply(rows.where(in_month), month.isoformat())
+    spark, receipts = rows.sparkSession, f"{table.result.path}/_months"
+    applied = dict(name.split(".") for name in list_names(spark, receipts))
+    # One row per month.
+    for month, n_rows in sorted(rows.groupBy(utc_month(time).alias("month")).count().dropna().collect()):
+        load, following = month.isoformat(), (month + timedelta(days=31)).replace(day=1)
+        if not table.has_applied(load):
+            write_lines(spark, f"{receipts}/{load}.{n_rows:020d}", [])
+            in_month = (F.col(time) >= F.lit(utc_midnight(month))) & (F.col(time) < F.lit(utc_midnight(following)))
+            table.apply(rows.where(in_month), load)
+        elif n_rows > int(applied.get(load, n_rows)):
+            raise RuntimeError(f"{load} has gained rows since it was applied; apply those as a load of their own")
     if not table.result.loads:
         table.apply(rows.limit(0), "empty")
     return table.read()

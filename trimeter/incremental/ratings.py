@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from trimeter.functions.numbers import NOISE
 from trimeter.incremental.loads import MaintainedTable
 from trimeter.operators.ratings.normalize import usable_ratings
+from trimeter.plans.scratch import working_tables
+from trimeter.plans.sieve import flag_wanted, sift
 from trimeter.plans.skew import join_summary
-from trimeter.sinks.tables import MergedTable, StoredTable
+from trimeter.plans.summaries import side_by_side
+from trimeter.sinks.tables import MergedTable
 
 
 class CurrentRatings(MaintainedTable):
@@ -52,47 +55,102 @@ def mean_of_totals() -> Column:
 
 
 class RatingHistory:
-    """All that product scores need to know of past ratings: count, total and best rating per user and product.
+    """All that product scores need to know of past ratings: each user's totals, and their best rating of each product.
 
     A stored maximum alone would not do, because it falls when the rater behind it rates something else highly.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         # Pairs seldom repeat, so merging their folders saves little and can be rare.
-        self._pairs = MergedTable(spark, folder, lambda rows: add_up_totals(rows, ["user_id", "product_id"]), fan_in=10)
+        self._pairs = MergedTable(spark, f"{folder}/pairs", self._best_ratings, fan_in=10)
+        self._users = MergedTable(spark, f"{folder}/users", self._add_up_users)
 
     def add(self, ratings: DataFrame, load: str) -> None:
-        self._pairs.merge(as_totals(ratings), load)
+        totals = as_totals(ratings)
+        self._pairs.merge(totals.select("user_id", "product_id", "best"), load)
+        self._users.merge(totals.withColumn("favourite", F.xxhash64("product_id")).drop("product_id"), load)
 
-    def scores(self, users: DataFrame | None = None) -> DataFrame:
-        """Each product's ``n_ratings`` and ``max_norm_rating``, from everybody or from ``users`` with their totals."""
-        pairs = self._pairs.read_unmerged()
-        means = (add_up_totals(pairs, ["user_id"]) if users is None else users).select(
-            "user_id", F.col("n_ratings").alias("user_ratings"), mean_of_totals().alias("mean")
-        )
-        per_product = join_summary(pairs.drop("total"), means, ["user_id"], "user_ratings").groupBy("product_id")
-        return per_product.agg(
-            F.sum("n_ratings").alias("n_ratings"), F.max(F.col("best") - F.col("mean")).alias("max_norm_rating")
-        )
+    def pairs(self) -> DataFrame:
+        """``user_id``, ``product_id`` and ``best``; a pair may repeat. A filter on a few users skips most pages."""
+        return self._pairs.read_unmerged()
+
+    def users(self, among: DataFrame | None = None) -> DataFrame:
+        """The totals, ``mean_rating`` and ``favourite`` of all users, or at least of those in ``among``."""
+        chosen = self._users.read_part(lambda rows: rows if among is None else sift(rows, among.select("user_id")))
+        return chosen.withColumn("mean_rating", mean_of_totals())
+
+    @staticmethod
+    def _best_ratings(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "product_id").agg(F.max("best").alias("best")).sortWithinPartitions("user_id")
+
+    @staticmethod
+    def _add_up_users(rows: DataFrame) -> DataFrame:
+        return add_up_totals(rows, ["user_id"], F.max_by("favourite", "best").alias("favourite"))
+
+
+def score_pairs(pairs: DataFrame, users: DataFrame, *by: str) -> DataFrame:
+    """Each product's ``max_norm_rating`` among these pairs and users, and ``holder``, a hash of the user behind it."""
+    rated = join_summary(pairs, users.select("user_id", "n_ratings", "mean_rating"), ["user_id"], "n_ratings")
+    lead = F.col("best") - F.col("mean_rating")
+    holder = F.max_by(F.xxhash64("user_id"), lead).alias("holder")
+    return rated.groupBy("product_id", *by).agg(F.max(lead).alias("max_norm_rating"), holder)
 
 
 class ProductScores(MaintainedTable):
     """Each product's ``max_norm_rating``; ``changed_in`` names the last load in which it appeared or moved.
 
-    One busy rater in a load moves much of the catalogue, so every product is rescored, from the stored summaries.
-    The raw ratings of earlier loads are never read again.
+    A load changes the means of its own users only. Their ratings are scored again and may raise a product; a product
+    can fall only if one of them holds its score, and only then are its other raters consulted. The rest of the history
+    is scanned but not shuffled, and only the products reached are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._history = RatingHistory(spark, f"{folder}/history")
-        self.result = StoredTable(spark, f"{folder}/scores")
+        self.result = MergedTable(spark, f"{folder}/scores", self._latest)
+
+    def read(self) -> DataFrame:
+        changed_in = F.element_at(F.lit(self.result.loads), F.col("changed_at")).alias("changed_in")
+        return self.result.read().select("product_id", "n_ratings", "max_norm_rating", changed_in)
 
     def _update(self, rows: DataFrame, load: str) -> None:
         self._history.add(rows, load)
-        scores, changed_in = self._history.scores(), F.lit(load)
-        if self.result.loads:
-            before = self.result.read().select("product_id", F.col("max_norm_rating").alias("was"), "changed_in")
-            scores = scores.join(before, "product_id", "left")
-            is_steady = F.abs(F.col("max_norm_rating") - F.col("was")) <= NOISE
-            changed_in = F.when(is_steady, F.col("changed_in")).otherwise(changed_in)
-        self.result.replace(scores.withColumn("changed_in", changed_in).drop("was"), load)
+        ratings, version = usable_ratings(rows), len(self.result.loads) + 1
+        counts = ratings.groupBy("product_id").agg(F.count("*").alias("n_ratings"))
+        with working_tables(rows.sparkSession) as store:
+            pairs = store(self._pairs_to_score(ratings.select("user_id")))
+            offers = score_pairs(pairs, self._history.users(pairs), "is_whole")
+            products = side_by_side(offers, counts, self._standing(pairs), keys=["product_id"])
+            reached = products.where("holder IS NOT NULL")
+            stands = "NOT is_whole AND was >= max_norm_rating"
+            changes = reached.selectExpr(
+                "product_id",
+                "zeroifnull(n_ratings) AS n_ratings",
+                f"if({stands}, was, max_norm_rating) AS max_norm_rating",
+                f"if({stands}, held_by, holder) AS holder",
+                f"if({stands} OR abs(max_norm_rating - was) <= {NOISE}, NULL, {version}) AS changed_at",
+                f"{version} AS version",
+            )
+            self.result.merge(changes, load)
+
+    def _pairs_to_score(self, raters: DataFrame) -> DataFrame:
+        """The pairs of these users, and all pairs, marked ``is_whole``, of the products whose score they may hold."""
+        if not self.result.loads:
+            return self._history.pairs().withColumn("is_whole", F.lit(True))
+        held = flag_wanted(self.result.read_unmerged(), F.col("holder"), raters, "is_held").where("is_held")
+        pairs = flag_wanted(self._history.pairs(), F.xxhash64("product_id"), held.select("product_id"), "is_whole")
+        return flag_wanted(pairs, F.xxhash64("user_id"), raters, "is_theirs").where("is_whole OR is_theirs")
+
+    def _standing(self, pairs: DataFrame) -> DataFrame:
+        """The score that each of these products had before, as ``was`` and ``held_by``."""
+        if not self.result.loads:
+            return pairs.limit(0).selectExpr("product_id", "0D AS was", "0L AS held_by")
+        before = self.result.read_part(lambda rows: sift(rows, pairs.select("product_id")))
+        return before.selectExpr("product_id", "max_norm_rating AS was", "holder AS held_by")
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product_id").agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            *(F.max_by(name, "version").alias(name) for name in ("max_norm_rating", "holder")),
+            *(F.max(name).alias(name) for name in ("changed_at", "version")),
+        )

@@ -3,6 +3,11 @@
 All of them order by the score rounded to six places, descending, and then by ``product_id``.
 """
 
+import math
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,21 +36,33 @@ def top_scores(scores: DataFrame, top_t: int) -> DataFrame:
     return top_rows(scores, best_first(), top_t).select("rank", "product_id", "max_norm_rating")
 
 
-def contenders(users: DataFrame, top_t: int) -> DataFrame:
-    """Of ``users``, those who can put a product among the ``top_t``: a shortlist if it provably holds them all.
+class Shortlist(NamedTuple):
+    """The ``users`` with the greatest ``lead``, ``best - mean_rating``, and a ``ceiling`` on the lead of all others.
 
-    A row has the user's ``n_ratings``, ``mean_rating``, ``best`` rating, and a hash of the ``favourite`` product
-    that got it. No rating of theirs scores more than their lead, ``best - mean_rating``, and their favourite
-    scores at least that. The list thus ends no lower than the lead behind the ``top_t``-th distinct favourite.
-    If the shortlist does not reach clearly below that, all users are returned.
+    A user's row has ``n_ratings``, ``mean_rating``, their ``best`` rating, and a hash of the ``favourite`` product that
+    got it. No rating of theirs scores more than their lead, and their favourite scores at least that.
     """
-    require_positive(top_t=top_t)
-    by_lead = users.withColumn("lead", F.col("best") - F.col("mean_rating")).orderBy(F.desc("lead"))
-    shortlist = by_lead.limit(SHORTLISTED_USERS).toArrow()
-    leads = shortlist.group_by("favourite").aggregate([("lead", "max")])["lead_max"].sort("descending").to_pylist()
-    if len(leads) >= top_t and min(shortlist["lead"].to_pylist()) < leads[top_t - 1] - TIE_MARGIN:
-        return users.sparkSession.createDataFrame(shortlist)
-    return users
+
+    users: pa.Table
+    ceiling: float
+
+    @classmethod
+    def of(cls, users: DataFrame, ceiling: float = -math.inf) -> "Shortlist":
+        """From all users, or from some and the ``ceiling`` of the rest."""
+        by_lead = users.withColumn("lead", F.col("best") - F.col("mean_rating")).orderBy(F.desc("lead"))
+        first = by_lead.limit(SHORTLISTED_USERS).toArrow()
+        is_full = first.num_rows == SHORTLISTED_USERS
+        return cls(first, max(ceiling, pc.min(first["lead"]).as_py()) if is_full else ceiling)
+
+    def contenders(self, top_t: int) -> pa.Table | None:
+        """All who can put a product among the ``top_t``, or None if some of them may be missing from the shortlist.
+
+        The top list ends no lower than the lead behind the ``top_t``-th distinct favourite.
+        """
+        leads = self.users.group_by("favourite").aggregate([("lead", "max")])["lead_max"].sort("descending").to_pylist()
+        if len(leads) < top_t or self.ceiling >= leads[top_t - 1] - TIE_MARGIN:
+            return None
+        return self.users.filter(pc.greater_equal(self.users["lead"], leads[top_t - 1] - TIE_MARGIN))
 
 
 def top_products(ratings: DataFrame, top_t: int) -> DataFrame:
@@ -100,9 +117,12 @@ def product_ranking(ratings: DataFrame) -> DataFrame:
 
 
 def _contenders_in(ratings: DataFrame, top_t: int) -> DataFrame:
+    require_positive(top_t=top_t)
     favourite = F.max_by(F.xxhash64("product_id"), "rating").alias("favourite")
     per_user = usable_ratings(ratings).groupBy("user_id")
-    return contenders(per_user.agg(*mean_aggregates(), F.max("rating").alias("best"), favourite), top_t)
+    users = per_user.agg(*mean_aggregates(), F.max("rating").alias("best"), favourite)
+    few = Shortlist.of(users).contenders(top_t)
+    return users if few is None else ratings.sparkSession.createDataFrame(few)
 
 
 def _top_among(ratings: DataFrame, users: DataFrame, top_t: int) -> DataFrame:

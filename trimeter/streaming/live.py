@@ -1,20 +1,31 @@
 """Connecting a stream to a maintained table, and replaying a stored table as a stream."""
 
-import hashlib
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trimeter.arguments import require_path, require_positive
 from trimeter.incremental.loads import MaintainedTable
-from trimeter.plans.partitions import fixed_partitions_for
+from trimeter.plans.partitions import estimated_bytes, fixed_partitions_for
 from trimeter.settings import SHUFFLE_PARTITIONS, temporarily
-from trimeter.sinks.tables import MergedTable, StoredTable
+from trimeter.sinks.tables import MergedTable
+from trimeter.streaming.staging import MIN_BATCHES, stage_new_files
 
-# With at least this many files to a batch, batches can be made about equally large.
-FILES_PER_BATCH = 2
+# For state that never stops growing, and so must not have to fit in the executors' memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_OFF_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def aggregate_stream(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A stream's running ``aggregates`` per key, and ``is_new``: whether this batch is the first with that key."""
+    # In a stream, the current time is that of the batch, and stays the same when the batch is repeated.
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(*aggregates, (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"))
 
 
 class LiveTable(MaintainedTable):
@@ -49,27 +60,23 @@ class LiveTable(MaintainedTable):
         self.start(stream, partitions, availableNow=True).awaitTermination()
         return self.read()
 
-    def replay(self, path: str, schema: str, batches: int = 3) -> DataFrame:
-        """Backfill: consume the Parquet table at ``path`` as a stream of about ``batches`` micro-batches."""
-        require_positive(batches=batches)
-        source = self._in_enough_files(path, schema, batches)
-        table = self.spark.read.schema(schema).parquet(source)
-        n_files = len(table.inputFiles())
-        files_per_batch = math.ceil(n_files / batches) if n_files >= FILES_PER_BATCH * batches else 1
-        stream = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-        return self.catch_up(stream, fixed_partitions_for(table))
-
-    def _in_enough_files(self, path: str, schema: str, batches: int) -> str:
-        """A file is the smallest unit of a file stream, so a table with too few is copied, once, into more of them."""
-        table, copy = self.spark.read.schema(schema).parquet(path), StoredTable(self.spark, f"{self.folder}/replay")
-        files = sorted(table.inputFiles())
-        if not copy.loads and len(files) >= max(batches, 2):
-            return path
-        fingerprint = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-        if copy.loads not in ([], [fingerprint]):
-            raise RuntimeError(f"the files of {path} have changed since their replay began; use a new output folder")
-        copy.replace(table, fingerprint, maxRecordsPerFile=table.count() // (FILES_PER_BATCH * batches) or 1)
-        return copy.folders()[0]
+    def replay(self, path: str, schema: str, bytes_per_batch: int | None = None) -> DataFrame:
+        """Backfill: consume the files of the Parquet table at ``path`` that earlier replays have not taken.
+
+        A micro-batch reads at most about ``bytes_per_batch``, by default one full split for every core, and even a
+        small table makes several. A file that has been rewritten since it was taken is an error. The new files are
+        copied first, to cut them to size; ``catch_up`` on a file stream reads them in place.
+        """
+        if bytes_per_batch is None:
+            bytes_per_batch = self.spark.sparkContext.defaultParallelism * self.spark._jconf.filesMaxPartitionBytes()
+        require_positive(bytes_per_batch=bytes_per_batch)
+        inbox = f"{self.folder}/replay"
+        stage_new_files(self.spark, path, schema, inbox, bytes_per_batch)
+        staged = self.spark.read.schema(schema).parquet(inbox, recursiveFileLookup=True)
+        # The half makes room for files that are only about equally large.
+        limit = min(bytes_per_batch, int(estimated_bytes(staged) / (MIN_BATCHES - 0.5)) + 1)
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
+        return self.catch_up(reader.parquet(inbox, recursiveFileLookup=True), fixed_partitions_for(staged))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream, before it is cut into batches."""

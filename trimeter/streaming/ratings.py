@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.functions.dates import utc_day
-from trimeter.incremental.ratings import RatingHistory, add_up_totals, as_totals, mean_of_totals
+from trimeter.incremental.ratings import RatingHistory, add_up_totals, as_totals, mean_of_totals, score_pairs
 from trimeter.operators.ratings.normalize import usable_ratings
-from trimeter.operators.ratings.ranking import contenders, top_scores
-from trimeter.plans.partitions import fits_broadcast, widen
+from trimeter.operators.ratings.ranking import Shortlist, top_scores
+from trimeter.plans.partitions import widen
 from trimeter.plans.scratch import cached
 from trimeter.sinks.tables import MergedTable, StoredTable
 from trimeter.sources.lines import rejected_lines
 from trimeter.sources.ratings import accepted_ratings, parse_rating_lines
-from trimeter.streaming.live import LiveTable
+from trimeter.streaming.live import STATE_OFF_HEAP, LiveTable, LiveTotals, aggregate_stream
 
 
 class RatingIntake(LiveTable):
@@ -39,8 +39,9 @@ class RatingIntake(LiveTable):
 class LiveTopProducts(LiveTable):
     """The ``top_t`` products, revised after each batch because new ratings shift their users' means.
 
-    Only the few users whose best rating lies far enough above their mean can decide the list, so only their
-    ratings are scored again, and the rest of the history is never shuffled.
+    Only the few users whose best rating lies far enough above their mean can decide the list. A stored shortlist of
+    them is revised from the users in each batch, and only its contenders' ratings are read. All users are merged again
+    only if the shortlist no longer provably holds every contender.
     """
 
     def __init__(self, spark: SparkSession, folder: str, top_t: int):
@@ -48,7 +49,7 @@ class LiveTopProducts(LiveTable):
         super().__init__(spark, folder)
         self._top_t = top_t
         self._history = RatingHistory(spark, f"{folder}/history")
-        self._users = MergedTable(spark, f"{folder}/users", self._add_up_users)
+        self._shortlist = StoredTable(spark, f"{folder}/shortlist")
         self.result = StoredTable(spark, f"{folder}/top")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
@@ -56,47 +57,46 @@ class LiveTopProducts(LiveTable):
 
     def _update(self, rows: DataFrame, load: str) -> None:
         self._history.add(rows, load)
-        self._users.merge(as_totals(rows).withColumn("favourite", F.xxhash64("product_id")).drop("product_id"), load)
-        users = contenders(self._users.read().withColumn("mean_rating", mean_of_totals()), self._top_t)
-        self.result.replace(top_scores(self._history.scores(users), self._top_t), load)
-
-    @staticmethod
-    def _add_up_users(rows: DataFrame) -> DataFrame:
-        return add_up_totals(rows, ["user_id"], F.max_by("favourite", "best").alias("favourite"))
-
-
-class DailyProductRatings(LiveTable):
+        shortlist = self._revised_shortlist(rows)
+        listed = self.spark.createDataFrame(shortlist.users.select(["user_id"]))
+        self._shortlist.replace(listed.withColumn("ceiling", F.lit(shortlist.ceiling)).coalesce(1), load)
+        if (few := shortlist.contenders(self._top_t)) is None:
+            scores = score_pairs(self._history.pairs(), self._history.users())
+        else:
+            theirs = self._history.pairs().where(F.col("user_id").isin(few["user_id"].to_pylist()))
+            scores = score_pairs(theirs, self.spark.createDataFrame(few))
+        self.result.replace(top_scores(scores, self._top_t), load)
+
+    def _revised_shortlist(self, ratings: DataFrame) -> Shortlist:
+        if self._shortlist.loads and (listed := self._shortlist.read().first()):
+            known = self._shortlist.read().select("user_id").union(ratings.select("user_id"))
+            revised = Shortlist.of(self._history.users(known), listed["ceiling"])
+            if revised.contenders(self._top_t) is not None:
+                return revised
+        return Shortlist.of(self._history.users())
+
+
+class DailyProductRatings(LiveTotals):
     """Count, mean and maximum rating per product and UTC day of ``rated_at``; a redelivered rating counts once.
 
-    A copy may come any time later, so no rating can ever be forgotten. They are therefore remembered in a table
-    rather than in the state store, and a batch looks up only the days that it touches.
+    A copy may come any time later, so no rating can ever be forgotten. They are remembered in Spark's state store, on
+    disk and without a watermark, where a batch looks up only its own ratings.
     """
 
+    DEFAULT_SETTINGS = STATE_OFF_HEAP
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = MergedTable(spark, f"{folder}/days", lambda rows: add_up_totals(rows, ["day", "product_id"]))
-        # Committed last, so that a batch which is repeated after a stop finds the same ratings new again.
-        self.result = self._seen = MergedTable(
-            spark, f"{folder}/seen", lambda rows: rows.sortWithinPartitions("day"), fan_in=10
-        )
+        days = MergedTable(spark, f"{folder}/days", lambda rows: add_up_totals(rows, ["day", "product_id"]))
+        self.result = self.totals = days
 
     def read(self) -> DataFrame:
         mean, best = mean_of_totals().alias("mean_rating"), F.col("best").alias("max_rating")
-        return self._days.read().select("day", "product_id", "n_ratings", mean, best)
+        return self.totals.read().select("day", "product_id", "n_ratings", mean, best)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        ratings = usable_ratings(stream, "rated_at").select("rated_at", "product_id", "user_id", "rating")
-        return ratings.withColumn("day", utc_day("rated_at"))
+        return aggregate_stream(usable_ratings(stream, "rated_at"), ["rated_at", "product_id", "user_id", "rating"])
 
     def _update(self, rows: DataFrame, load: str) -> None:
-        with cached(self._unseen(rows) if self._seen.loads else rows.distinct()) as fresh:
-            self._days.merge(as_totals(fresh, "day").drop("user_id"), load)
-            self._seen.merge(fresh, load)
-
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        days = [day for (day,) in rows.select("day").distinct().collect()]
-        known = self._seen.read_unmerged().where(F.col("day").isin(days))
-        if fits_broadcast(rows):
-            known = known.join(F.broadcast(rows), rows.columns, "left_semi")
-        both = rows.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-        return both.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+        fresh = rows.where("is_new").withColumn("day", utc_day("rated_at"))
+        super()._update(as_totals(fresh, "day").drop("user_id"), load)

@@ -3,17 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trimeter.functions.text import words
-from trimeter.operators.text.statistics import vocabulary_aggregates
+from trimeter.functions.numbers import whole_quotient
+from trimeter.functions.text import utf16_length, words
+from trimeter.plans.scratch import cached
 from trimeter.sinks.tables import MergedTable, StoredTable
-from trimeter.streaming.live import LiveTotals
-
-# The state is the vocabulary, which never stops growing, so it must not have to fit in the executors' memory.
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_OFF_HEAP = {
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from trimeter.streaming.live import STATE_OFF_HEAP, LiveTotals, aggregate_stream
 
 
 class LiveWordCount(LiveTotals):
@@ -31,21 +25,34 @@ class LiveWordCount(LiveTotals):
 
     def summaries(self) -> DataFrame:
         """The number of documents, the vocabulary size and the average word length after each ``batch``."""
-        return self.result.read()
+        n_words, length = F.col("n_distinct_words"), F.col("total_length")
+        averages = {
+            "avg_word_length": whole_quotient(length, n_words),
+            "avg_word_length_exact": F.try_divide(length, n_words),
+        }
+        return self.result.read().withColumns(averages).drop("total_length")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         # Every document also gives one null word, so that the same aggregation counts the documents.
         word = F.explode(F.array_append(words(F.col("text")), F.lit(None).cast("string"))).alias("word")
-        per_word = stream.select(word, "arrived_at").groupBy("word")
-        return per_word.agg(
-            F.count("*").alias("n"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
-        )
+        times = F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
+        return aggregate_stream(stream.select(word, "arrived_at"), ["word"], F.count("*").alias("n"), *times)
 
     def _update(self, rows: DataFrame, load: str) -> None:
-        super()._update(rows, load)
-        n_documents = F.zeroifnull(F.max(F.when(F.col("word").isNull(), F.col("n")))).alias("n_documents")
-        batch = F.lit(len(self.result.loads) + 1).alias("batch")
-        self.result.append(self.totals.read().agg(batch, n_documents, *vocabulary_aggregates()), load)
+        """The summary is the last one plus the batch's new words, so the stored vocabulary is not read."""
+        number = len(self.result.loads) + 1
+        with cached(rows):
+            super()._update(rows.drop("is_new"), load)
+            new_word = F.when(F.col("is_new"), F.col("word"))
+            terms = rows.select(
+                F.when(F.isnull("word"), F.col("n")).alias("n_documents"),
+                F.isnotnull(new_word).cast("long").alias("n_distinct_words"),
+                utf16_length(new_word).alias("total_length"),
+            )
+            if self.result.loads:
+                terms = terms.unionByName(self.spark.read.parquet(*self.result.folders(since=number - 1)).drop("batch"))
+            totals = F.max("n_documents"), F.sum("n_distinct_words"), F.sum("total_length")
+            self.result.append(terms.agg(F.lit(number), *map(F.zeroifnull, totals)).toDF("batch", *terms.columns), load)
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
