@@ -100,6 +100,8 @@ def test_quantiles_are_within_one_percent_by_rank(spark, tables):
 @pytest.mark.parametrize("min_common", [1, 3, 8])
 def test_similarity_is_exact_with_many_heavy_users(spark, large_scale_plans, monkeypatch, min_common):
     monkeypatch.setattr(similarity, "CHUNK_SIZE", 4)
+    monkeypatch.setattr(similarity, "HEAVY_BASKET", 5)
+    monkeypatch.setattr(similarity, "MAX_HEAVY_USERS", 15)
     rows = two_tastes(n_users=40, n_products=20, density=0.25)
     rows += rows[:9] + [("flat", f"single{user}", 3.0) for user in range(9)]
     found = similarity.similar_products(frame(spark, rows + UNUSABLE, RATINGS), neighbours=4, min_common=min_common)

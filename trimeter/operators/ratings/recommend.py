@@ -16,6 +16,9 @@ AFFINITY_DAMPING = 0.25
 
 POSITIONS_PER_ROW = 1024
 
+# Every mention of a product carries all that ranking needs, so candidates are neither stored nor joined again.
+PRODUCT = ("position", "product_id", "quality")
+
 
 def recommend_products(ratings: DataFrame, per_user: int = 10, neighbours: int = 10, min_common: int = 5) -> DataFrame:
     """For every user, the ``per_user`` unrated products with the highest ``score``; fewer only if fewer exist.
@@ -32,38 +35,32 @@ def recommend_products(ratings: DataFrame, per_user: int = 10, neighbours: int =
     catalogue = _catalogue(entries, nearest_products(entries, neighbours, min_common))
     rated = join_summary(entries, catalogue, ["product_id"], "n_raters")
     evidence = rated.where(F.col("value") > NOISE).select("user_id", "value", F.inline("neighbours"))
-    mentions = (
-        _leading_positions(entries, per_user)
-        .unionByName(evidence, allowMissingColumns=True)
-        .unionByName(rated.select("user_id", "position", F.lit(True).alias("is_rated")), allowMissingColumns=True)
-    )
+    leading = join_lookup(_leading_positions(entries, per_user), catalogue.select(*PRODUCT), ["position"], "inner")
+    known = rated.select("user_id", *PRODUCT, F.lit(True).alias("is_rated"))
+    mentions = leading.unionByName(evidence, allowMissingColumns=True).unionByName(known, allowMissingColumns=True)
     affinity = F.sum(F.col("similarity") * F.col("value")) / (F.sum("similarity") + AFFINITY_DAMPING)
-    candidates = materialize(
-        mentions.groupBy("user_id", "position")
+    scored = (
+        mentions.groupBy("user_id", *PRODUCT)
         .agg(F.zeroifnull(affinity).alias("affinity"), F.max("is_rated").alias("is_rated"))
         .where(F.col("is_rated").isNull())
-        .drop("is_rated"),
-        "candidates",
+        .withColumn("score", F.col("quality") + F.col("affinity"))
     )
-    scored = join_lookup(candidates, catalogue.select("position", "product_id", "quality"), ["position"], "inner")
-    scored = scored.withColumn("score", F.col("quality") + F.col("affinity"))
     ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "position"], per_user)
     return ranked.select("user_id", "rank", "product_id", "score", "affinity")
 
 
 def _catalogue(entries: DataFrame, similar: DataFrame) -> DataFrame:
-    """Each product's ``quality``, its ``position`` by quality, and its ``neighbours`` by their positions."""
+    """Each product's ``quality``, its ``position`` by quality, and its ``neighbours`` with the same."""
     n_raters = F.count("*")
     products = entries.groupBy("product_id").agg(
         n_raters.alias("n_raters"), ranking_score(F.sum("value") / (n_raters + QUALITY_DAMPING)).alias("quality")
     )
-    ranked = number_rows(products, [F.desc("quality"), "product_id"])
-    placed = materialize(ranked.withColumnRenamed("rank", "position"), "product-positions")
-    targets = placed.select(F.col("product_id").alias("neighbour_id"), "n_raters", "position")
+    placed = number_rows(products, [F.desc("quality"), "product_id"]).withColumnRenamed("rank", "position")
+    links = similar.selectExpr("product_id AS source_id", "neighbour_id AS product_id", "similarity")
     lists = (
-        join_summary(similar.select("product_id", "neighbour_id", "similarity"), targets, ["neighbour_id"], "n_raters")
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("position", "similarity")).alias("neighbours"))
+        join_summary(links, placed, ["product_id"], "n_raters")
+        .groupBy(F.col("source_id").alias("product_id"))
+        .agg(F.collect_list(F.struct(*PRODUCT, "similarity")).alias("neighbours"))
     )
     return materialize(placed.join(lists, "product_id", "left"), "catalogue")
 

@@ -3,8 +3,9 @@
 The dot products are a sparse matrix product, whose cost is the sum of each user's squared number of
 products. Three things keep it affordable without leaving anybody out:
 
-* Neighbours need ``min_common`` shared raters, so the ``min_common - 1`` busiest users can never make a pair
-  on their own. They propose no pairs; their terms are added to the pairs that the others find.
+* Neighbours need ``min_common`` shared raters, so no ``min_common - 1`` raters of a product can make a pair on their
+  own (prefix filtering). Each product therefore spares that many of its heaviest raters from proposing pairs, and
+  their terms are looked up for the pairs that its other raters find.
 * A pair is summed under its less popular product, so a best-seller causes next to no work of its own.
 * Ratings travel as short arrays, and pairs are summed and filtered in the task that unpacks them. Only pairs
   with enough raters are ever shuffled.
@@ -16,21 +17,26 @@ from pyspark.sql import functions as F
 from trimeter.arguments import require_positive
 from trimeter.functions.binding import once
 from trimeter.functions.numbers import NOISE, ranking_score
-from trimeter.functions.vectors import dot_product
 from trimeter.operators.ratings.normalize import normalize_ratings
 from trimeter.plans.partitions import fixed_partitions_for
-from trimeter.plans.ranking import top_per_group
+from trimeter.plans.ranking import top_per_group, top_rows
 from trimeter.plans.scratch import materialize
 from trimeter.plans.skew import join_summary
-from trimeter.settings import ROWS_PER_SLICE
+from trimeter.settings import ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
-# A product's code is one sortable number: popularity class, serial number, and a bit per busy user who rated it.
-MAX_BUSY_USERS = 4
+# A product's code is one sortable number: its popularity class, a serial number, and how many raters it spares.
+SPARED_BITS = 4
 SERIAL_BITS = 53
 
+# Sparing pays only for users with more products than this. The list of them is broadcast, so it holds only the
+# heaviest; any others propose their pairs like everybody else.
+HEAVY_BASKET = 1024
+MAX_HEAVY_USERS = 4096
+
 # A user's ratings are cut into chunks of about this many, which are paired up in different tasks.
 CHUNK_SIZE = 256
 PAIRS_PER_TASK = 500_000
+MAX_TASKS_PER_PARTITION = 16
 
 
 def taste_entries(ratings: DataFrame) -> DataFrame:
@@ -48,52 +54,55 @@ def similar_products(ratings: DataFrame, neighbours: int = 10, min_common: int =
 def nearest_products(entries: DataFrame, neighbours: int, min_common: int) -> DataFrame:
     """``similar_products`` from ready ``taste_entries``."""
     users = entries.groupBy("user_id").agg(F.count("*").alias("n_products"))
-    busiest = users.orderBy(F.desc("n_products"), "user_id").take(min(min_common - 1, MAX_BUSY_USERS))
-    busy = [row["user_id"] for row in busiest]
-    products = _product_table(entries, busy, min_common)
-    others = ~F.col("user_id").isin(busy)
-    pairs = _shared_ratings(_chunks(entries.where(others), users.where(others), products), min_common)
-    ranked = top_per_group(_cosines(pairs, products), ["product_id"], [F.desc("score"), "neighbour_id"], neighbours)
+    heaviest_first = [F.desc("n_products"), "user_id"]
+    heavy = top_rows(users.where(F.col("n_products") > HEAVY_BASKET), heaviest_first, MAX_HEAVY_USERS)
+    marked = entries.join(F.broadcast(heavy.select("user_id", F.col("rank").alias("heavy_rank"))), "user_id", "left")
+    products = _product_table(marked, min_common)
+    pairs = _shared_ratings(_chunks(marked, users, products), min_common)
+    cosines = _cosines(pairs, products, min_common)
+    ranked = top_per_group(cosines, ["product_id"], [F.desc("score"), "neighbour_id"], neighbours)
     return ranked.select("product_id", "rank", "neighbour_id", "n_common", "similarity")
 
 
-def _product_table(entries: DataFrame, busy: list[str], min_common: int) -> DataFrame:
-    """The products that can have a neighbour, with their ``code``, vector ``length`` and the busy users' entries."""
-    busy_values = [F.max(F.when(F.col("user_id") == user, F.col("value"))) for user in busy]
-    busy_bits = [F.when(value.isNotNull(), 1 << bit).otherwise(0) for bit, value in enumerate(busy_values)]
-    products = entries.groupBy("product_id").agg(
-        F.count("*").alias("n_raters"),
-        F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"),
-        F.array(*map(F.zeroifnull, busy_values)).cast("array<double>").alias("busy_values"),
-        sum(busy_bits, F.lit(0)).alias("busy_bits"),
+def _product_table(entries: DataFrame, min_common: int) -> DataFrame:
+    """The products that can have a neighbour, with ``code``, vector ``length``, ``heavy`` and ``spared`` entries."""
+    totals = entries.groupBy("product_id").agg(
+        F.count("*").alias("n_raters"), F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length")
     )
+    listed = F.sort_array(F.collect_list(F.struct("heavy_rank", "value"))).alias("heavy")
+    lists = entries.where("heavy_rank IS NOT NULL").groupBy("product_id").agg(listed)
+    eligible = totals.where((F.col("n_raters") >= min_common) & (F.col("length") >= NOISE))
+    spared = F.slice(F.coalesce("heavy", F.array()), 1, min(min_common, 2**SPARED_BITS) - 1)
     rank = F.shiftleft(F.floor(F.log2("n_raters")), SERIAL_BITS) + F.monotonically_increasing_id()
-    eligible = products.where((F.col("n_raters") >= min_common) & (F.col("length") >= NOISE))
-    coded = eligible.withColumn("code", F.shiftleft(rank, MAX_BUSY_USERS) + F.col("busy_bits")).drop("busy_bits")
-    return materialize(coded, "product-codes")
+    code = F.shiftleft(rank, SPARED_BITS) + F.size(spared)
+    described = {"spared": spared, "heavy": F.map_from_entries("heavy"), "code": code}
+    return materialize(eligible.join(lists, "product_id", "left").withColumns(described), "product-codes")
 
 
 def _chunks(entries: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Each user's entries in ``n_chunks`` rows of parallel arrays ``codes`` and ``values``, sorted by code."""
-    coded = join_summary(entries, products.select("product_id", "n_raters", "code"), ["product_id"], "n_raters")
-    sized = join_summary(coded.select("user_id", "code", "value"), users, ["user_id"], "n_products")
+    """Each user's entries in ``n_chunks`` rows of parallel arrays ``codes``, ``values`` and ``proposes``, by code."""
+    codes = products.select("product_id", "n_raters", "code", F.array_max("spared.heavy_rank").alias("last_spared"))
+    proposes = F.coalesce(F.col("heavy_rank") > F.col("last_spared"), F.lit(True)).alias("proposes")
+    coded = join_summary(entries, codes, ["product_id"], "n_raters").select("user_id", "code", "value", proposes)
+    sized = join_summary(coded, users, ["user_id"], "n_products")
     n_chunks = F.ceil(F.col("n_products") / CHUNK_SIZE).cast("int")
     dealt = sized.withColumns({"n_chunks": n_chunks, "chunk": F.pmod(F.hash("code"), n_chunks)})
     # Shuffled first, because collecting lists before the shuffle would cost a sort and shrink nothing.
     chunks = dealt.repartition("user_id", "chunk").groupBy("user_id", "chunk", "n_chunks")
-    items = F.sort_array(F.collect_list(F.struct("code", "value")))
-    return materialize(chunks.agg(items["code"].alias("codes"), items["value"].alias("values")), "rating-chunks")
+    items = F.sort_array(F.collect_list(F.struct("code", "value", "proposes")))
+    arrays = items["code"].alias("codes"), items["value"].alias("values"), items["proposes"].alias("proposes")
+    return materialize(chunks.agg(*arrays), "rating-chunks")
 
 
 def _tails(chunks: DataFrame) -> DataFrame:
-    """Each entry (``p``, ``p_value``) with the user's entries of higher code in one chunk (``qs``, ``q_values``)."""
+    """Each proposing entry (``p``, ``p_value``) with its user's later entries in one chunk (``qs``, ``q_values``)."""
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))
-    left = chunks.withColumn("j", every_chunk).withColumnRenamed("chunk", "i")
-    right = chunks.withColumn("i", every_chunk).withColumnsRenamed({"chunk": "j", "codes": "qs", "values": "q_values"})
-    tiles = left.join(right.drop("n_chunks").hint("merge"), ["user_id", "i", "j"])
-    entries = tiles.select("*", F.posexplode("codes").alias("index", "p"))
+    left = chunks.where(F.array_contains("proposes", True)).withColumn("j", every_chunk)
+    right = chunks.select("user_id", "chunk", "codes", "values").toDF("user_id", "j", "qs", "q_values")
+    tiles = left.join(right.hint("merge"), ["user_id", "j"])
+    entries = tiles.select("*", F.posexplode("codes").alias("index", "p")).where(F.get("proposes", "index"))
     n_lower = F.size(F.filter("qs", lambda q: q < F.col("p")))
-    start = F.when(F.col("i") == F.col("j"), F.col("index") + 2).otherwise(n_lower + 1)
+    start = F.when(F.col("chunk") == F.col("j"), F.col("index") + 2).otherwise(n_lower + 1)
     return entries.withColumn("start", start).select(
         "user_id",
         "p",
@@ -103,12 +112,13 @@ def _tails(chunks: DataFrame) -> DataFrame:
 
 
 def _shared_ratings(chunks: DataFrame, min_common: int) -> DataFrame:
-    """Codes ``p < q`` with at least ``min_common`` raters, as ``n_common``, and the ``dot`` of the chunks' values."""
+    """Codes ``p < q`` that may have ``min_common`` raters, with ``n`` and ``dot`` of those not spared by ``p``."""
     spark = chunks.sparkSession
-    n_pairs = chunks.agg(F.sum(F.pow(F.size("codes"), 2) * F.col("n_chunks") / 2)).first()[0] or 0
-    n_tasks = max(fixed_partitions_for(chunks), int(n_pairs // PAIRS_PER_TASK))
-    n_slices = F.ceil(F.pow(2, F.shiftright("p", SERIAL_BITS + MAX_BUSY_USERS)) / ROWS_PER_SLICE.of(spark))
-    n_busy = F.bit_count(F.col("p").bitwiseAND(F.col("q")).bitwiseAND(2**MAX_BUSY_USERS - 1))
+    proposed = "array_size(array_remove(proposes, false)) * double(array_size(codes)) * n_chunks / 2"
+    wanted = int((chunks.agg(F.sum(F.expr(proposed))).first()[0] or 0) // PAIRS_PER_TASK)
+    n_tasks = max(fixed_partitions_for(chunks), min(wanted, MAX_TASKS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)))
+    n_slices = F.ceil(F.pow(2, F.shiftright("p", SERIAL_BITS + SPARED_BITS)) / ROWS_PER_SLICE.of(spark))
+    is_enough = F.col("n") + F.col("p").bitwiseAND(2**SPARED_BITS - 1) >= min_common
     per_slice = (
         _tails(chunks)
         .withColumn("slice", F.pmod(F.xxhash64("user_id"), n_slices))
@@ -118,26 +128,25 @@ def _shared_ratings(chunks: DataFrame, min_common: int) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum(F.col("p_value") * F.get("q_values", "index")).alias("dot"))
     )
     # The raters of a very popular p are shared among several slices, so its pairs cannot be judged yet.
-    promising = per_slice.where((F.col("n") + n_busy >= min_common) | (n_slices > 1))
-    whole = promising.groupBy("p", "q").agg((F.sum("n") + n_busy).alias("n_common"), F.sum("dot").alias("dot"))
-    return whole.where(F.col("n_common") >= min_common)
+    promising = per_slice.where(is_enough | (n_slices > 1))
+    return promising.groupBy("p", "q").agg(F.sum("n").alias("n"), F.sum("dot").alias("dot")).where(is_enough)
 
 
-def _cosines(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Both directions of every pair whose rounded ``similarity``, the ``score``, is positive."""
-    for side in ("p", "q"):
-        details = F.struct("product_id", "length", "busy_values").alias(f"{side}_details")
-        by_code = products.select(F.col("code").alias(side), "n_raters", details)
+def _cosines(pairs: DataFrame, products: DataFrame, min_common: int) -> DataFrame:
+    """Both directions of every pair with enough raters whose rounded ``similarity``, the ``score``, is positive."""
+    for side, entries in (("p", "spared"), ("q", "heavy")):
+        details = products.select("code", "n_raters", "product_id", "length", entries)
+        by_code = details.toDF(side, "n_raters", f"{side}_id", f"{side}_length", entries)
         pairs = join_summary(pairs, by_code, [side], "n_raters").drop("n_raters")
-    p, q = F.col("p_details"), F.col("q_details")
-    similarity = (F.col("dot") + dot_product(p["busy_values"], q["busy_values"])) / (p["length"] * q["length"])
-    both_ways = [
-        F.struct(one["product_id"].alias("product_id"), other["product_id"].alias("neighbour_id"))
-        for one, other in ((p, q), (q, p))
-    ]
+    places = range(min(min_common, 2**SPARED_BITS) - 1)
+    terms = [F.expr(f"get(spared, {place}).value * heavy[get(spared, {place}).heavy_rank]") for place in places]
+    n_common = sum((F.isnotnull(term).cast("int") for term in terms), F.col("n"))
+    similarity = sum(map(F.zeroifnull, terms), F.col("dot")) / (F.col("p_length") * F.col("q_length"))
     return (
-        pairs.withColumn("similarity", once(similarity))
+        pairs.withColumn("n_common", n_common)
+        .where(F.col("n_common") >= min_common)
+        .withColumn("similarity", once(similarity))
         .withColumn("score", once(ranking_score("similarity")))
         .where(F.col("score") > 0)
-        .select(F.inline(F.array(*both_ways)), "n_common", "similarity", "score")
+        .selectExpr("stack(2, p_id, q_id, q_id, p_id) AS (product_id, neighbour_id)", "n_common", "similarity", "score")
     )
