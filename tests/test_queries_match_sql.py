@@ -19,6 +19,8 @@ CASES = [
     (ratings.spread, ratings_sql.RAW_RATING_LINES),
     (ratings.rejected_rating_lines, ratings_sql.REJECTED_RATING_LINES),
     (clustering.rejected_point_lines, clustering_sql.REJECTED_POINT_LINES),
+    (clustering.compare_clusterings, clustering_sql.RUN_AGREEMENTS),
+    (ratings.rater_agreement, ratings_sql.RATER_AGREEMENTS),
     (clustering.validate_clustering_runs, clustering_sql.RUN_VALIDATION),
     (ratings.user_mean_rating, ratings_sql.USER_MEANS),
     (ratings.normalize_ratings, ratings_sql.NORMALIZED_RATINGS),

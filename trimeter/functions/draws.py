@@ -18,10 +18,19 @@ def portable_draw(row_id: Column, seed: Column | int) -> Column:
 
     With so few bits, a probability is in effect rounded up to a multiple of 2^-32.
     """
-    digest = F.md5(F.concat_ws(":", F.lit(seed), row_id))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / 2.0**32
+    return _md5_digits(row_id, seed, 8) / 2.0**32
+
+
+def fine_portable_draw(row_id: Column, seed: Column | int) -> Column:
+    """``portable_draw`` with all the 53 bits that a double holds, for clusters of billions of points."""
+    return F.shiftright(_md5_digits(row_id, seed, 14), 3) / 2.0**53
 
 
 def fine_draw(row_id: Column, seed: Column | int) -> Column:
     """53 bits of Spark's own hash: much cheaper, and fit for picking a few rows out of trillions."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), row_id), 11) / 2.0**53
+
+
+def _md5_digits(row_id: Column, seed: Column | int, n_digits: int) -> Column:
+    digest = F.md5(F.concat_ws(":", F.lit(seed), row_id))
+    return F.conv(F.substring(digest, 1, n_digits), 16, 10).cast("long")

@@ -1,12 +1,14 @@
-"""Jobs that learn something, and leave the evidence of how well beside the result."""
+"""Jobs that learn or compare something, and leave the evidence beside the result."""
 
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trimeter.arguments import require_path
 from trimeter.jobs.outcome import Outcome, fill_in, publish
+from trimeter.operators.clustering.agreement import agreement_scores, label_overlaps
+from trimeter.operators.clustering.density import density_clusters
 from trimeter.operators.clustering.learning import choose_cluster_count, learn_clustering
 from trimeter.operators.ratings.prediction import held_out_error, predict_held_out
 from trimeter.sinks.files import list_names
@@ -22,14 +24,26 @@ ERROR_REPORT = (
 
 def run_clustering_job(points: DataFrame, k: int, output: str) -> DataFrame:
     """Learn a clustering and write it, as the silhouette job reads it, to the new folder ``lines`` in ``output``."""
-    require_path(output=output)
-    if list_names(points.sparkSession, f"{output}/lines"):
-        raise FileExistsError(f"{output}/lines already holds a clustering")
+    folder = _new_lines_folder(points.sparkSession, output)
     learned = learn_clustering(points, k)
-    format_point_lines(learned).write.text(f"{output}/lines")
+    format_point_lines(learned).write.text(folder)
     return learned
 
 
+def run_density_job(points: DataFrame, radius: float, min_points: int, output: str) -> DataFrame:
+    """Find the dense clusters, and write their points like ``run_clustering_job``; noise is only returned."""
+    folder = _new_lines_folder(points.sparkSession, output)
+    found = density_clusters(points, radius, min_points)
+    format_point_lines(found.where("cluster_id IS NOT NULL")).write.text(folder)
+    return found
+
+
+def run_comparison_job(log: DataFrame, output: str) -> DataFrame:
+    """Score the agreement of every two runs in a label log, and save which of their clusters meet as ``overlaps``."""
+    require_path(output=output)
+    return agreement_scores(save_table(label_overlaps(log), f"{output}/overlaps"))
+
+
 def run_cluster_count_job(points: DataFrame, k_values: Iterable[int], output: str) -> DataFrame:
     """Return the best of the clusterings for ``k_values``, and save each one's silhouette as ``scores``."""
     require_path(output=output)
@@ -44,3 +58,10 @@ def run_prediction_job(ratings: DataFrame, cutoff: datetime, output: str) -> Out
     predictions = save_table(predict_held_out(ratings, cutoff), f"{output}/predictions")
     result = predictions.select("user_id", "product_id", "n_held_out", "prediction")
     return publish(result, fill_in(ERROR_REPORT, held_out_error(predictions)), output)
+
+
+def _new_lines_folder(spark: SparkSession, output: str) -> str:
+    require_path(output=output)
+    if list_names(spark, f"{output}/lines"):
+        raise FileExistsError(f"{output}/lines already holds a clustering")
+    return f"{output}/lines"

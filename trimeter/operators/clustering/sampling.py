@@ -51,7 +51,7 @@ def stratified_sample(points: DataFrame, t: int, seed: int = DEFAULT_SEED, draw:
 
     A cluster of at most ``t`` points is kept whole; a larger one may yield more or fewer than ``t``, even none.
     The draw depends only on seed and id, so the sample for a smaller ``t`` lies within that for a larger one.
-    Clusters of billions of points need ``fine_draw`` to hit their expected size.
+    Clusters of billions of points need ``fine_portable_draw`` or ``fine_draw`` to hit their expected size.
     """
     require_positive(t=t)
     members = cluster_members(points)

@@ -5,11 +5,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trimeter.functions.draws import fine_draw
+from trimeter.functions.draws import fine_draw, fine_portable_draw
 from trimeter.incremental.labels import CurrentLabels
 from trimeter.incremental.loads import apply_monthly_loads
 from trimeter.jobs.ingest import check_clustering, load_clustering
-from trimeter.jobs.models import run_cluster_count_job, run_clustering_job
+from trimeter.jobs.models import run_cluster_count_job, run_clustering_job, run_comparison_job, run_density_job
 from trimeter.jobs.silhouette import run_silhouette_experiments, run_silhouette_job
 from trimeter.operators.clustering import diagnostics, euclidean, merging, refine, runs, sampling, silhouette, studies
 from trimeter.operators.clustering.points import usable_points
@@ -26,6 +26,10 @@ EMBEDDING_DIMENSION = 64
 K = 3
 T = 20
 
+# A map point is in a dense area if so many points lie within this distance of it.
+DENSE_POINTS = 5
+DENSE_RADIUS = 0.00505
+
 MEMBERS_UNTIL = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
@@ -65,7 +69,7 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of about twenty feature points from every cluster."""
-    return sampling.stratified_sample(_feature_points(spark, data_dir), T)
+    return sampling.stratified_sample(_feature_points(spark, data_dir), T, draw=fine_portable_draw)
 
 
 def sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,6 +234,23 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, output: str | None
     return best.select("point_id", F.col("cluster_id").alias("learned_cluster_id"), "k", "silhouette")
 
 
+def density_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    radius: float = DENSE_RADIUS,
+    min_points: int = DENSE_POINTS,
+) -> DataFrame:
+    """Find the dense areas among the map points, whatever their number and shape, and set the noise apart."""
+    found = run_density_job(_map_points(spark, data_dir), radius, min_points, output_folder(spark, output))
+    return found.select("point_id", "role", F.col("cluster_id").alias("density_cluster_id"))
+
+
+def compare_clusterings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How far every two clustering runs agree on the points that both label."""
+    return run_comparison_job(load_table(spark, data_dir, "run_labels"), output_folder(spark, output))
+
+
 def apply_label_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain every point's current label in every run, one month's load at a time."""
     table = CurrentLabels(spark, output_folder(spark, output))

@@ -124,7 +124,8 @@ FROM points GROUP BY cluster_id"""
 
 STRATIFIED_SAMPLE = f"""
 WITH {_FEATURES}, {_sample("20")}
-SELECT point_id, cluster_id, features, least(t / cluster_size, 1) AS probability FROM sample"""
+SELECT point_id, cluster_id, features, least(t / cluster_size, 1) AS probability FROM sized
+WHERE (('0x' || left(md5('42:' || point_id), 14))::BIGINT // 8) / 2 ** 53 < t / cluster_size"""
 
 SAMPLE_SIZES = f"""
 WITH {_trials(_FEATURE_ROWS, "[1, 20]")}, {_sample("trial")}
@@ -292,3 +293,21 @@ members AS (FROM points WHERE {utc_day("observed_at")} < DATE '2025-04-01'),
 later AS (FROM points ANTI JOIN members USING (point_id)),
 {_exact(points="later", members="members")}
 SELECT point_id, cluster_id, a, b, silhouette FROM later LEFT JOIN exact USING (point_id, cluster_id)"""
+
+RUN_AGREEMENTS = f"""
+WITH standing AS ({CURRENT_LABELS}),
+common AS (
+    SELECT a.run_id, b.run_id AS other_run_id,
+           count(*) OVER (PARTITION BY a.run_id, b.run_id) AS n,
+           count(*) OVER (PARTITION BY a.run_id, b.run_id, a.cluster_id) AS n_first,
+           count(*) OVER (PARTITION BY a.run_id, b.run_id, b.cluster_id) AS n_second,
+           count(*) OVER (PARTITION BY a.run_id, b.run_id, a.cluster_id, b.cluster_id) AS n_both
+    FROM standing a JOIN standing b ON a.point_id = b.point_id AND a.run_id < b.run_id),
+sums AS (
+    SELECT run_id, other_run_id, n, sum(n_first - 1) / 2 AS f, sum(n_second - 1) / 2 AS s, sum(n_both - 1) / 2 AS b,
+           f * s / nullif(n * (n - 1) / 2, 0) AS e, avg(ln(n * n_both / (n_first * n_second))) AS information,
+           avg(ln(n / n_first) + ln(n / n_second)) / 2 AS entropy
+    FROM common GROUP BY run_id, other_run_id, n)
+SELECT run_id, other_run_id, n AS n_points, coalesce((b - e) / nullif((f + s) / 2 - e, 0), 1) AS adjusted_rand,
+       coalesce(information / nullif(entropy, 0), 1) AS nmi
+FROM sums"""

@@ -10,7 +10,7 @@ from trimeter.incremental.ratings import CurrentRatings, ProductScores
 from trimeter.jobs.ingest import check_ratings, load_ratings
 from trimeter.jobs.models import run_prediction_job
 from trimeter.jobs.top_products import run_top_products_job
-from trimeter.operators.ratings import effects, normalize, ranking, recommend, similarity
+from trimeter.operators.ratings import agreement, effects, normalize, ranking, recommend, similarity
 from trimeter.plans import partitions
 from trimeter.queries.inputs import PARTITIONS, output_folder, replay_into
 from trimeter.settings import SHUFFLE_PARTITIONS
@@ -107,6 +107,11 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_products(_ratings(spark, data_dir), neighbours=10, min_common=5)
 
 
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each user follows the other raters of the same products."""
+    return agreement.rater_agreement(_ratings(spark, data_dir))
+
+
 def product_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product effects after one and after ten alternations with the user levels."""
     return effects.product_effects(_ratings(spark, data_dir), iterations=10)

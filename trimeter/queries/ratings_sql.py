@@ -137,3 +137,14 @@ WITH {_USABLE}
 SELECT {utc_day("rated_at")} AS day, product_id, count(*) AS n_ratings, avg(rating) AS mean_rating,
        max(rating) AS max_rating
 FROM (SELECT DISTINCT product_id, user_id, rating, rated_at FROM usable WHERE rated_at IS NOT NULL) GROUP BY ALL"""
+
+RATER_AGREEMENTS = f"""
+WITH {_USABLE}, {_SCORES},
+opinions AS (SELECT user_id, product_id, avg(norm_rating) AS opinion FROM normalized GROUP BY ALL),
+compared AS (
+    SELECT own.user_id, own.product_id, own.opinion, avg(other.opinion) AS consensus
+    FROM opinions own JOIN opinions other ON own.product_id = other.product_id AND own.user_id <> other.user_id
+    GROUP BY ALL)
+SELECT user_id, count(consensus) AS n_compared, sqrt(avg((opinion - consensus) ** 2)) AS rms_gap,
+       CASE WHEN least(var_pop(opinion), var_pop(consensus)) >= 1e-9 THEN corr(opinion, consensus) END AS agreement
+FROM (SELECT DISTINCT user_id FROM usable) LEFT JOIN compared USING (user_id) GROUP BY user_id"""
