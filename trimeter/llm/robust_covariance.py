@@ -6,13 +6,13 @@ estimate until the determinant stops falling; the better result is then reweight
 the covariance invertible where a feature is constant on that half (Boudt et al., 2020).
 
 Every step reads all points, but none sorts or gathers a group: moments are summed per narrow band of distance, and
-the nearest bands are added up. A table of estimates has a row per ``cohort``, the group's key, with the mean in
-columns ``m<i>`` and the inverse covariance in ``p<i>_<j>``.
+the nearest bands are added up. A table of estimates has a row per ``cohort``, the group's key, with the arrays
+``centre`` and ``precision``, the inverse covariance row by row.
 """
 
 import math
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,11 @@ BANDS_PER_LOG_UNIT = 16
 TOLERANCE = 0.01
 MAX_STEPS = 30
 
+REWEIGHTING_SHARE = 0.975
 GROUPS_PER_TASK = 1000
 
+_STARTS = "explode(array('median', 'mean'))"
+
 
 def robust_distances(points: DataFrame, floors: Sequence[float], support: float = 0.5) -> DataFrame:
     """Add ``distance``: each point's Mahalanobis distance from the robust estimate of its group.
@@ -43,7 +46,7 @@ def robust_distances(points: DataFrame, floors: Sequence[float], support: float
         raise ValueError(f"every feature needs a positive floor, got {floors!r}")
     model = _Model(floors, support)
     estimates = model.fit(points.select("cohort", *(f"x{i}" for i in model.axes)))
-    distance = F.sqrt(model.squared_distance()).alias("distance")
+    distance = F.sqrt(model.squared_distance).alias("distance")
     return join_summary(points, estimates, ["cohort"], "n").select(*points.columns, distance)
 
 
@@ -63,18 +66,23 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 class _Model:
-    REWEIGHTING_SHARE = 0.975
-
     def __init__(self, floors: Sequence[float], support: float):
         self.floors = floors
         self.support = support
-        self.axes = range(len(floors))
+        self.size = len(floors)
+        self.axes = range(self.size)
         self.pairs = list(combinations_with_replacement(self.axes, 2))
-        self.terms = {"w": "1D"} | {f"m{i}": f"x{i}" for i in self.axes}
-        self.terms |= {f"p{i}_{j}": f"x{i} * x{j}" for i, j in self.pairs}
+        self.terms = {"weight": "1D"} | {f"sum{i}": f"x{i}" for i in self.axes}
+        self.terms |= {f"sum{i}_{j}": f"x{i} * x{j}" for i, j in self.pairs}
+        self.moments = [F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items()]
+        products = (
+            f"{1 if i == j else 2} * precision[{i * self.size + j}] * (x{i} - centre[{i}]) * (x{j} - centre[{j}])"
+            for i, j in self.pairs
+        )
+        self.squared_distance = F.expr(f"greatest({' + '.join(products)}, 0D)")
 
     def fit(self, points: DataFrame) -> DataFrame:
-        trials = points.withColumn("start", F.expr("explode(array('median', 'mean'))"))
+        trials = points.withColumn("start", F.expr(_STARTS))
         with working_tables(points.sparkSession) as store:
             estimates = store(self._starts(points))
             tasks = estimates.count() // GROUPS_PER_TASK + 1
@@ -86,77 +94,57 @@ class _Model:
             best = store(estimates.withColumn("place", place).where("place = 1").coalesce(tasks))
             return materialize(self._reweight(points, best).coalesce(tasks), "robust-estimates")
 
-    def squared_distance(self) -> Column:
-        products = (f"{1 if i == j else 2} * p{i}_{j} * (x{i} - m{i}) * (x{j} - m{j})" for i, j in self.pairs)
-        return F.expr(f"greatest({' + '.join(products)}, 0D)")
-
     def _starts(self, points: DataFrame) -> DataFrame:
-        """Medians with interquartile ranges, and the plain mean and covariance."""
-        summary = points.groupBy("cohort").agg(
-            F.count("*").alias("n"),
-            *(F.expr(f"avg({term}) AS {name}") for name, term in self.terms.items()),
-            *(F.expr(f"approx_percentile(x{i}, array(0.25, 0.5, 0.75)) AS q{i}") for i in self.axes),
-        )
-        spreads = {(i, i): f"pow((q{i}[2] - q{i}[0]) / 1.349, 2)" for i in self.axes}
-        starts = summary.selectExpr("*", "explode(array('median', 'mean')) AS start").selectExpr(
-            "cohort",
-            "start",
-            "n",
-            *(f"if(start = 'mean', m{i}, q{i}[1]) AS m{i}" for i in self.axes),
-            *(
-                f"if(start = 'mean', p{i}_{j} - m{i} * m{j}, {spreads.get((i, j), 0)}) AS p{i}_{j}"
-                for i, j in self.pairs
-            ),
-        )
+        """The medians with the interquartile ranges, and the plain mean and covariance."""
+        quartiles = (F.expr(f"approx_percentile(x{i}, array(0.25, 0.5, 0.75)) AS q{i}") for i in self.axes)
+        summary = points.groupBy("cohort").agg(F.count("*").alias("n"), *self.moments, *quartiles)
+        medians = f"array({', '.join(f'q{i}[1]' for i in self.axes)})"
+        ranges = self._matrix(lambda i, j: f"pow((q{i}[2] - q{i}[0]) / 1.349, 2)" if i == j else "0D")
+        mean, covariance = self._mean_and_covariance(scale=1)
+        either = f"if(start = 'mean', {mean}, {medians})", f"if(start = 'mean', {covariance}, {ranges})"
+        starts = self._estimates(summary.withColumn("start", F.expr(_STARTS)), ["cohort", "start", "n"], *either)
         # A start is no half of the points, so its determinant is not one to improve on.
-        return self._invert(starts).withColumn("log_det", F.lit(math.inf))
+        return starts.withColumn("log_det", F.lit(math.inf))
 
     def _concentrate(self, trials: DataFrame, estimates: DataFrame) -> DataFrame:
         keys = ["cohort", "start", "n", "last_log_det"]
-        band = F.floor(F.log(self.squared_distance() + 1e-9) * BANDS_PER_LOG_UNIT).alias("band")
         joined = join_summary(trials, estimates, keys[:2], "n").withColumn("last_log_det", F.col("log_det"))
-        bands = joined.groupBy(*keys, band).agg(*self._moments())
-        nearer = "sum(w) OVER (PARTITION BY cohort, start ORDER BY band) - w"
-        taken = bands.withColumn("share", F.expr(f"least((floor(n * {self.support}D) + 1 - ({nearer})) / w, 1)"))
-        shares = (F.expr(f"sum(share * {name}) AS {name}") for name in self.terms)
-        sums = taken.where("share > 0").groupBy(*keys).agg(*shares)
-        return self._estimate(sums, keys, self.support)
+        band = F.floor(F.log(self.squared_distance + 1e-9) * BANDS_PER_LOG_UNIT).alias("band")
+        nearer = "sum(weight) OVER (PARTITION BY cohort, start ORDER BY band) - weight"
+        share = F.expr(f"least((floor(n * {self.support}D) + 1 - ({nearer})) / weight, 1)")
+        taken = joined.groupBy(*keys, band).agg(*self.moments).withColumn("share", share).where("share > 0")
+        sums = taken.groupBy(*keys).agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in self.terms))
+        return self._estimates(sums, keys, *self._mean_and_covariance(self._unbiasing(self.support)))
 
     def _reweight(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """Estimate again from all points that are not far out, which wins back the precision lost by halving."""
-        cutoff = chi_square_quantile(self.REWEIGHTING_SHARE, len(self.axes))
-        regular = join_summary(points, estimates, ["cohort"], "n").where(self.squared_distance() <= cutoff)
-        sums = regular.groupBy("cohort", "n").agg(*self._moments())
-        return self._estimate(sums, ["cohort", "n"], self.REWEIGHTING_SHARE)
-
-    def _moments(self) -> list[Column]:
-        return [F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items()]
-
-    def _estimate(self, sums: DataFrame, keys: list[str], share: float) -> DataFrame:
-        """From the moments of the central ``share`` of a group, scaled to be unbiased for normal data."""
-        degrees = len(self.axes)
-        scale = share / chi_square_cdf(chi_square_quantile(share, degrees), degrees + 2)
-        means = (f"m{i} / w AS m{i}" for i in self.axes)
-        covariances = (f"{scale}D * (p{i}_{j} - m{i} * m{j} / w) / w AS p{i}_{j}" for i, j in self.pairs)
-        return self._invert(sums.selectExpr(*keys, *means, *covariances))
-
-    def _invert(self, covariances: DataFrame) -> DataFrame:
-        """Add the ridge and invert by sweeping each axis in turn; the product of the pivots is the determinant."""
-
-        def cell(i: int, j: int) -> str:
-            return f"p{min(i, j)}_{max(i, j)}"
-
-        def swept(i: int, j: int, k: int) -> str:
-            if i == j == k:
-                return f"-1 / {cell(k, k)}"
-            if k in (i, j):
-                return f"{cell(i, j)} / {cell(k, k)}"
-            return f"{cell(i, j)} - {cell(i, k)} * {cell(k, j)} / {cell(k, k)}"
-
-        others = [name for name in covariances.columns if name not in {cell(i, j) for i, j in self.pairs}]
-        ridged = (f"{cell(i, j)} + {self.floors[i] ** 2 * (i == j)}D AS {cell(i, j)}" for i, j in self.pairs)
-        matrix = covariances.selectExpr(*others, "0D AS log_det", *ridged)
-        for k in self.axes:
-            cells = (f"{swept(i, j, k)} AS {cell(i, j)}" for i, j in self.pairs)
-            matrix = matrix.selectExpr(*others, f"log_det + ln({cell(k, k)}) AS log_det", *cells)
-        return matrix.selectExpr(*others, "log_det", *(f"-{cell(i, j)} AS {cell(i, j)}" for i, j in self.pairs))
+        cutoff = chi_square_quantile(REWEIGHTING_SHARE, self.size)
+        regular = join_summary(points, estimates, ["cohort"], "n").where(self.squared_distance <= cutoff)
+        sums = regular.groupBy("cohort", "n").agg(*self.moments)
+        return self._estimates(sums, ["cohort", "n"], *self._mean_and_covariance(self._unbiasing(REWEIGHTING_SHARE)))
+
+    def _unbiasing(self, share: float) -> float:
+        """The factor from the covariance of the central ``share`` of normal data to that of all."""
+        return share / chi_square_cdf(chi_square_quantile(share, self.size), self.size + 2)
+
+    def _mean_and_covariance(self, scale: float) -> tuple[str, str]:
+        mean = f"array({', '.join(f'sum{i} / weight' for i in self.axes)})"
+        return mean, self._matrix(lambda i, j: f"{scale}D * (sum{i}_{j} - sum{i} * sum{j} / weight) / weight")
+
+    def _matrix(self, cell: Callable[[int, int], str]) -> str:
+        """SQL for a symmetric matrix, row by row, with the ridge added."""
+        places = map(sorted, product(self.axes, self.axes))
+        cells = (f"{cell(i, j)} + {self.floors[i] ** 2}D" if i == j else cell(i, j) for i, j in places)
+        return f"array({', '.join(cells)})"
+
+    def _estimates(self, rows: DataFrame, keys: list[str], centre: str, covariance: str) -> DataFrame:
+        """Invert by Gauss-Jordan elimination in place, axis ``k`` by axis; the pivots multiply to the determinant."""
+        row, column, pivot = f"(i div {self.size})", f"(i % {self.size})", f"m.precision[k * {self.size + 1}]"
+        eliminated = f"""CASE
+            WHEN {row} = k THEN if({column} = k, 1, cell) / {pivot}
+            WHEN {column} = k THEN -cell / {pivot}
+            ELSE cell - m.precision[i - {column} + k] * m.precision[k * {self.size} + {column}] / {pivot} END"""
+        step = f"struct(transform(m.precision, (cell, i) -> {eliminated}) precision, m.log_det + ln({pivot}) log_det)"
+        initial = f"struct({covariance} precision, 0D log_det)"
+        inverse = f"aggregate(sequence(0, {self.size - 1}), {initial}, (m, k) -> {step})"
+        return rows.selectExpr(*keys, f"{centre} AS centre", f"inline(array({inverse}))")
