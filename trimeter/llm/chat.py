@@ -28,10 +28,11 @@ class ChatTemplate:
     """
 
     def __init__(self, source: str, control_strings: Sequence[str], constants: Mapping[str, object] | None = None):
-        if any(len(control) < 2 or "\\" in control or control[1] == "n" for control in control_strings):
+        if any(len(control) < 2 or "\\" in control or control[1] in "nN" for control in control_strings):
             raise ValueError("a control string needs two characters, no backslash, and no 'n' in second place")
         within = (f"(?<={re.escape(control[0])})(?={re.escape(control[1:])})" for control in control_strings)
-        self._to_escape = re.compile("|".join([r"(?=\\)", *within]))
+        # In any case, since a template may change that.
+        self._to_escape = re.compile("|".join([r"(?=\\)", *within]), re.IGNORECASE)
         self._constants = dict(constants or {})
 
         tree = parse_template(source)

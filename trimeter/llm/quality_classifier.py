@@ -47,7 +47,8 @@ class QualityModel:
             columns = [pa.array(column, mask=unknown) for column in columns]
             return pa.StructArray.from_arrays(columns, ["expected_grade", "tail_probability"])
 
-        return predicted(whole_text(text))
+        # The flag keeps the optimizer from moving or repeating the function along with a filter on its result.
+        return predicted.asNondeterministic()(whole_text(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a Parquet table of one row."""

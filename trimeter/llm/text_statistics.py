@@ -41,16 +41,17 @@ def _count_of(characters: str, text: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Most texts repeat no window, which the windows' hashes prove cheaply. The others compare the windows' words."""
+
+    def window(items: Column, start: Column) -> list[Column]:
+        return [items[start + place] for place in range(WINDOW_WORDS)]
+
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
     hashes = let(
         F.transform(words, lambda word: F.xxhash64(word)),
-        lambda coded: F.transform(starts, lambda start: F.xxhash64(F.slice(coded, start + 1, WINDOW_WORDS))),
+        lambda coded: F.transform(starts, lambda start: F.xxhash64(*window(coded, start))),
     )
     windows = F.transform(
-        starts,
-        lambda start: F.struct(
-            F.array_join(F.slice(words, start + 1, WINDOW_WORDS), " ").alias("words"), start.alias("start")
-        ),
+        starts, lambda start: F.struct(F.concat_ws(" ", *window(words, start)).alias("words"), start.alias("start"))
     )
     all_differ = F.size(F.array_distinct(hashes)) == F.size(words) - WINDOW_WORDS + 1
     repeated = let(F.sort_array(windows), _starts_of_equal_neighbours)

@@ -67,7 +67,8 @@ def matches(left: Column, right: Column) -> Column:
     @F.arrow_udf("array<struct<position: int, other_position: int>>")
     def aligned(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         found = []
-        for one, other in zip(lefts.to_pylist(), rights.to_pylist()):
+        for pair in zip(lefts, rights):
+            one, other = (side.as_py() for side in pair)
             first = dict(zip(reversed(other["hashes"]), reversed(other["positions"]))) if other else {}
             marks = zip(one["hashes"], one["positions"]) if one else ()
             found.append([(position, first[value]) for value, position in marks if value in first])
