@@ -14,7 +14,7 @@ from trimeter.llm.quality_classifier import select_documents
 from trimeter.llm.quality_rules import drop_outliers
 from trimeter.llm.queries import BYTE_BPE, BYTE_BPE_END_ID, GOOD, model_from_labels, read_corpus_table, tokenizer_file
 from trimeter.llm.simhash import drop_near_duplicates
-from trimeter.plans.scratch import materialize, working_tables
+from trimeter.plans.scratch import working_tables
 
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +66,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. An empty table gives an empty result."""
     docs = read_corpus_table(spark, sf_dir)
-    *cleaning, (last_name, last_stage) = STAGES
+    *cleaning, (_, packing) = STAGES
     with working_tables(spark) as store:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        # Packing stores its pieces itself, so its result outlives the tables between the stages.
+        return packing(spark, docs, sf_dir)
