@@ -9,11 +9,14 @@ from trimeter.llm.corpus import row_key, texts_of, unused_name
 from trimeter.llm.line_templates import TemplateTree
 from trimeter.plans.partitions import hashed_if_it_fits
 from trimeter.plans.scratch import materialize, working_tables
-from trimeter.plans.skew import join_lookup, join_summary
+from trimeter.plans.sieve import sift
+from trimeter.plans.skew import join_summary
 
 MIN_DOCUMENTS = 3
 TREE = TemplateTree()
 
+_TEMPLATE = ["leaf", "template_id"]
+
 
 def drop_recurring_lines(
     docs: DataFrame,
@@ -47,10 +50,11 @@ def recurring_lines(
     require_positive(min_documents=min_documents)
     with working_tables(docs.sparkSession) as store:
         parsed = store(tree.parse(texts_of(docs, row_key().alias("key"))))
-        lines = join_lookup(parsed.drop("line"), store(tree.generalize(parsed, store)), ["leaf", "line_id"], "left")
-        template = ["leaf", "template_id"]
-        lines = store(lines.select("key", "line_number", "leaf", F.coalesce("template_id", "line_id").alias(template[1])))
-        found = join_summary(lines, store(_recurring_templates(lines, template, min_documents)), template, "n_lines")
+        frequent = store(tree.generalize(parsed, min_documents, store))
+        # Most lines are unique, and go no further than this.
+        places = sift(parsed.select("key", "line_number", "leaf", "line_id"), frequent.select("line_id"))
+        lines = store(join_summary(places, frequent, ["leaf", "line_id"], "n_lines").drop("line_id", "n_lines"))
+        found = join_summary(lines, _recurring_templates(lines, min_documents), _TEMPLATE, "n_lines")
         if keep_first:
             found = found.where("key.content != first_content")
         # A set has at most as many numbers as its text has lines.
@@ -58,10 +62,10 @@ def recurring_lines(
         return materialize(numbers, "recurring-lines")
 
 
-def _recurring_templates(lines: DataFrame, template: list[str], min_documents: int) -> DataFrame:
-    by_text = lines.groupBy(*template, "key.content").agg(F.count("*").alias("n"), F.min("key.doc_id").alias("doc_id"))
+def _recurring_templates(lines: DataFrame, min_documents: int) -> DataFrame:
+    by_text = lines.groupBy(*_TEMPLATE, "key.content").agg(F.count("*").alias("n"), F.min("key.doc_id").alias("doc_id"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content"))["content"].alias("first_content")
-    totals = by_text.groupBy(*template).agg(F.count("*").alias("n_texts"), F.sum("n").alias("n_lines"), first)
+    totals = by_text.groupBy(*_TEMPLATE).agg(F.count("*").alias("n_texts"), F.sum("n").alias("n_lines"), first)
     return totals.where(F.col("n_texts") >= min_documents)
 
 

@@ -10,10 +10,9 @@ merging lines one by one, this depends on no order, and lets many tasks share a
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,47 +47,50 @@ class TemplateTree:
     def parse(self, texts: DataFrame) -> DataFrame:
         """For each line with a token: its row's ``key``, its ``line_number`` from 0, its ``leaf`` and its ``line_id``.
 
-        ``line`` holds the masked tokens between single spaces, but only where a batch has the line for the first time.
+        Where a batch has a line for the first time, ``line`` holds its masked tokens between single spaces and
+        ``n_lines`` its occurrences in that batch; elsewhere they are null and 0.
         """
 
         def parse_slice(part: pa.RecordBatch) -> list:
-            rows, numbers, leaves, line_ids, lines, seen = [], [], [], [], [], set()
+            rows, numbers, leaves, lines = [], [], [], []
             for row, text in enumerate(part["text"].cast(pa.binary()).to_pylist()):
                 for number, raw in enumerate(text.split(b"\n")):
                     if tokens := masked_tokens(raw):
-                        line = b" ".join(tokens)
                         rows.append(row)
                         numbers.append(number)
                         leaves.append(xxhash.xxh64_intdigest(b" ".join(tokens[: self.leading_tokens]), len(tokens)))
-                        line_ids.append(_line_id(line))
-                        lines.append(None if line_ids[-1] in seen else line)
-                        seen.add(line_ids[-1])
-            return [part["key"].take(np.array(rows, np.int64)), numbers, _signed(leaves), _signed(line_ids), lines]
+                        lines.append(b" ".join(tokens))
+            line_ids, n_lines = _line_ids(lines), np.zeros(len(lines), np.int64)
+            _, firsts, counts = np.unique(line_ids, return_index=True, return_counts=True)
+            n_lines[firsts] = counts
+            keys, once = part["key"].take(np.array(rows, np.int64)), pa.array(lines, pa.binary(), mask=n_lines == 0)
+            return [keys, numbers, np.array(leaves, np.uint64).view(np.int64), line_ids, n_lines, once]
 
         key = texts.schema["key"].dataType.simpleString()
-        return map_slices(texts, parse_slice, f"key {key}, line_number int, leaf long, line_id long, line string")
+        schema = f"key {key}, line_number int, leaf long, line_id long, n_lines long, line string"
+        return map_slices(texts, parse_slice, schema)
 
-    def generalize(self, parsed: DataFrame, store: Store) -> DataFrame:
-        """``leaf``, ``line_id`` and ``template_id`` of the distinct lines in which the leaf shows a variable field.
+    def generalize(self, parsed: DataFrame, min_lines: int, store: Store) -> DataFrame:
+        """``leaf``, ``line_id``, ``n_lines`` and ``template_id`` of the distinct lines in a stored ``parse``.
 
-        Every other line is its own template. An ordinary leaf is handled whole in a task, and a crowded one, with the
-        same result, by aggregating its tokens.
+        Lines whose template occurs fewer than ``min_lines`` times may be left out. An ordinary leaf is handled whole
+        in a task, and a crowded one, with the same templates, by aggregating its tokens.
         """
-        lines = parsed.where("line IS NOT NULL").select("leaf", "line_id", "line")
-        sizes = lines.groupBy("leaf").count()
-        crowded = store(sizes.where(F.col("count") > ROWS_PER_SLICE.of(parsed.sparkSession)))
+        lines = parsed.where("n_lines > 0").select("leaf", "line_id", "n_lines", "line")
+        crowded = store(lines.groupBy("leaf").count().where(F.col("count") > ROWS_PER_SLICE.of(parsed.sparkSession)))
         if crowded.isEmpty():
-            return self._generalize_in_tasks(lines)
+            return self._generalize_in_tasks(lines, min_lines)
         marked = join_lookup(lines, crowded, ["leaf"], "left", crowded)
-        ordinary = self._generalize_in_tasks(marked.where("count IS NULL").drop("count"))
-        shared = store(marked.where("count IS NOT NULL").drop("count").distinct())
-        return ordinary.unionByName(self._generalize_by_token(shared))
+        shared = marked.where("count IS NOT NULL").groupBy("leaf", "line_id", "line")
+        by_token = self._generalize_by_token(store(shared.agg(F.sum("n_lines").alias("n_lines"))))
+        return self._generalize_in_tasks(marked.where("count IS NULL"), min_lines).unionByName(by_token)
 
     def templates(self, lines: list[bytes]) -> Iterator[bytes]:
         """The template of each of the distinct masked lines of one leaf."""
         rows = [line.split(b" ") for line in lines]
         n_kept = -(-len(rows[0]) * self.similarity_percent // 100)
-        supports = (map(Counter(column).__getitem__, column) for column in zip(*rows))
+        ones, columns = (1,) * len(rows), zip(*rows)
+        supports = (ones if len(set(column)) == len(rows) else map(Counter(column).get, column) for column in columns)
         for line, tokens, counts in zip(lines, rows, zip(*supports)):
             ranked = sorted(counts)
             if (least := ranked[-n_kept]) == ranked[0]:
@@ -96,39 +98,46 @@ class TemplateTree:
             else:
                 yield b" ".join([token if count >= least else WILDCARD for token, count in zip(tokens, counts)])
 
-    def _generalize_in_tasks(self, lines: DataFrame) -> DataFrame:
+    def _generalize_in_tasks(self, lines: DataFrame, min_lines: int) -> DataFrame:
         def generalize_leaves(part: pa.RecordBatch) -> list:
-            leaves, lines = part["leaf"].to_numpy(), part["line"].cast(pa.binary()).to_numpy(zero_copy_only=False)
-            rows, line_ids, template_ids = [], [], []
-            for first, end in pairwise([0, *(np.flatnonzero(leaves[1:] != leaves[:-1]) + 1).tolist(), len(leaves)]):
-                if end - first > 1 and len(distinct := list(set(lines[first:end]))) > 1:
-                    for line, template in zip(distinct, self.templates(distinct)):
-                        if template != line:
-                            rows.append(first)
-                            line_ids.append(_line_id(line))
-                            template_ids.append(_line_id(template))
-            return [leaves[rows], _signed(line_ids), _signed(template_ids)]
+            leaves, counts, texts = part["leaf"].to_numpy(), part["n_lines"].to_numpy(), part["line"].cast(pa.binary())
+            _, firsts, sizes = np.unique(leaves, return_index=True, return_counts=True)
+            is_large, found = np.add.reduceat(counts, firsts) >= min_lines, []
+            for first, end in zip(firsts[is_large], (firsts + sizes)[is_large]):
+                occurrences = zip(texts[first:end].to_pylist(), counts[first:end].tolist())
+                found += ((leaves[first], *line) for line in self._frequent_lines(occurrences, min_lines))
+            found_leaves, frequent, n_lines, templates = zip(*found) if found else [()] * 4
+            return [list(found_leaves), _line_ids(frequent), list(n_lines), _line_ids(templates)]
 
         return map_partitions(
-            lines.select("leaf", "line").repartition("leaf").sortWithinPartitions("leaf"),
+            lines.select("leaf", "n_lines", "line").repartition("leaf").sortWithinPartitions("leaf"),
             lambda parts: map(generalize_leaves, whole_groups(parts, "leaf")),
-            "leaf long, line_id long, template_id long",
+            "leaf long, line_id long, n_lines long, template_id long",
         )
 
+    def _frequent_lines(self, occurrences: Iterable[tuple[bytes, int]], min_lines: int) -> list[tuple]:
+        """(line, count, template) for the lines of one leaf whose template occurs at least ``min_lines`` times."""
+        by_line, by_template = defaultdict(int), defaultdict(int)
+        for line, count in occurrences:
+            by_line[line] += count
+        described = list(zip(by_line, by_line.values(), self.templates(list(by_line))))
+        for _, count, template in described:
+            by_template[template] += count
+        return [row for row in described if by_template[row[2]] >= min_lines]
+
     def _generalize_by_token(self, lines: DataFrame) -> DataFrame:
-        field = ["leaf", "place", "token"]
-        tokens = lines.select("leaf", "line_id", F.posexplode(F.split("line", " ")).alias("place", "token"))
+        line, field = ["leaf", "line_id", "n_lines"], ["leaf", "place", "token"]
+        tokens = lines.select(*line, F.posexplode(F.split("line", " ")).alias("place", "token"))
         supported = join_summary(tokens, tokens.groupBy(*field).agg(F.count("*").alias("support")), field, "support")
         in_order = F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("fields")
         n_kept = f"int((size(fields) * {self.similarity_percent}L + 99) div 100)"
         least = f"element_at(sort_array(fields.support), -{n_kept})"
         kept = f"transform(fields, field -> if(field.support >= least, field.token, '{WILDCARD.decode()}'))"
         return (
-            supported.groupBy("leaf", "line_id")
+            supported.groupBy(*line)
             .agg(in_order)
             .selectExpr("*", f"explode(array({least})) AS least")
-            .selectExpr("leaf", "line_id", f"explode(array(xxhash64(array_join({kept}, ' ')))) AS template_id")
-            .where("template_id != line_id")
+            .selectExpr(*line, f"xxhash64(array_join({kept}, ' ')) AS template_id")
         )
 
 
@@ -141,10 +150,6 @@ def masked_tokens(line: bytes) -> list[bytes]:
     return tokens if masked.count(WILDCARD) == len(masked) else masked
 
 
-def _line_id(line: bytes) -> int:
-    """The same bits as Spark's ``xxhash64``. Ids are compared only within a leaf, so they are as good as unique."""
-    return xxhash.xxh64_intdigest(line, 42)
-
-
-def _signed(hashes: list[int]) -> np.ndarray:
-    return np.array(hashes, np.uint64).view(np.int64)
+def _line_ids(lines: Iterable[bytes]) -> np.ndarray:
+    """The same as Spark's ``xxhash64``. Ids are compared only within a leaf, so they are as good as unique."""
+    return np.array([xxhash.xxh64_intdigest(line, 42) for line in lines], np.uint64).view(np.int64)
