@@ -84,10 +84,14 @@ def penalized_loss(
 
 
 def _screen(rows: SparseRows, levels: np.ndarray, n_columns: int, n_chosen: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns that alone explain most of the levels' variance, and the absolute slope of each."""
+    """The columns that alone explain most, and the absolute slope of each.
+
+    Every threshold is tried on its own, since a word that marks a middle level has no slope on the levels as a whole.
+    """
     sums = np.bincount(rows.columns, rows.values, n_columns)
     scatter = np.bincount(rows.columns, np.square(rows.values), n_columns) - sums**2 / len(levels)
-    products = np.abs(rows.transposed_times(levels - levels.mean(), n_columns))
+    splits = (levels > level for level in range(levels.max()))
+    products = np.max([np.abs(rows.transposed_times(above - above.mean(), n_columns)) for above in splits], axis=0)
     slopes = products / (np.maximum(scatter, 0) + SLOPE_DAMPING)
     chosen = np.argsort(-slopes * products, kind="stable")[:n_chosen]
     return chosen, slopes[chosen]
