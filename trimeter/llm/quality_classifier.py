@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +72,22 @@ def train_quality_model(
     """Fit a model to ``ratings``, with ``doc_id`` and a numeric ``grade`` that takes a few values, higher being better.
 
     At most ``max_examples`` rated documents are used, chosen by a hash of their ids. Their feature vectors, of at most
-    ``n_buckets`` entries each, are the only data that reach the driver. Ratings with a null id, a grade that is not
+    ``n_buckets`` entries each, are the only data that are collected. Ratings with a null id, a grade that is not
     finite or no document are ignored. Repeated rows count once, while different grades for one document each count.
     """
     require_positive(max_examples=max_examples, n_buckets=n_buckets, max_weights=max_weights)
+    given, rows = _training_set(docs, ratings, max_examples, n_buckets)
+    grades, levels = np.unique(given, return_inverse=True)
+    if len(grades) < 2:
+        return QualityModel(grades, np.empty(0), np.zeros(n_buckets))
+    weights, thresholds = fit_ordinal(rows, levels, n_buckets, max_weights, penalty)
+    return QualityModel(grades, thresholds, weights)
+
+
+def _training_set(
+    docs: DataFrame, ratings: DataFrame, max_examples: int, n_buckets: int
+) -> tuple[np.ndarray, SparseRows]:
+    """The grades and the feature vectors of the sample."""
     graded = ratings.selectExpr("bigint(doc_id) AS doc_id", "double(grade) AS grade").where(is_finite("grade"))
     rated = graded.distinct().join(docs.select("doc_id"), "doc_id", "semi")
     sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_examples)
@@ -89,14 +102,9 @@ def train_quality_model(
     schema = "doc_id long, content long, grade double, columns array<int>, values array<float>"
     # This second limit matters only if ids repeat with different texts.
     table = map_slices(examples, vectorize, schema).orderBy("content", "doc_id", "grade").limit(max_examples).toArrow()
-    grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        return QualityModel(grades, np.empty(0), np.zeros(n_buckets))
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    entries = columns.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy()
-    rows = SparseRows(*entries, offsets_of(columns.value_lengths().to_numpy()))
-    weights, thresholds = fit_ordinal(rows, levels, n_buckets, max_weights, penalty)
-    return QualityModel(grades, thresholds, weights)
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
+    offsets = offsets_of(pc.list_value_length(table["columns"]).to_numpy())
+    return table["grade"].to_numpy(), SparseRows(columns, values, offsets)
 
 
 def grade_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:

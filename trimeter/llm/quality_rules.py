@@ -42,20 +42,20 @@ def judge_documents(docs: DataFrame, by: Sequence[str] = GROUPS, quantile: float
     ``base_failed`` means under ten words, as in a null or empty text, or over a fifth of the words in repeated windows;
     such rows have no distance and do not shape their group. The others are kept unless their squared distance is above
     the chi-square ``quantile``. A null in a ``by`` column is a value like any other. Repeated rows each count and get
-    the same verdict, as do ties, and a group of one or two rejects nothing. Other columns are ignored.
+    the same result, as do ties, and a group of one or two rejects nothing. Other columns are ignored.
     """
-    verdicts = _verdicts(docs, by, quantile)
-    return verdicts.select("key.doc_id", *_COUNTS, "base_failed", "kept", "n_capitals", "distance")
+    decisions = _decisions(docs, by, quantile)
+    return decisions.select("key.doc_id", *_COUNTS, "base_failed", "kept", "n_capitals", "distance")
 
 
 def drop_outliers(docs: DataFrame, by: Sequence[str] = GROUPS, quantile: float = QUANTILE) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns."""
     key = unused_name(docs, "rejected")
-    rejected = _verdicts(docs, by, quantile).where("NOT kept").select(F.col("key").alias(key))
+    rejected = _decisions(docs, by, quantile).where("NOT kept").select(F.col("key").alias(key))
     return docs.join(rejected, row_key(*by) == F.col(key), "anti")
 
 
-def _verdicts(docs: DataFrame, by: Sequence[str], quantile: float) -> DataFrame:
+def _decisions(docs: DataFrame, by: Sequence[str], quantile: float) -> DataFrame:
     if not 0.5 < quantile < 1:
         raise ValueError(f"quantile must be between 0.5 and 1, got {quantile!r}")
     cohort = F.to_json(F.struct(*by)) if by else F.lit("")
