@@ -146,7 +146,17 @@ def test_a_small_load_rescores_and_writes_little(spark, tmp_path):
     assert_same_rows(scores.read().select("product_id", "max_norm_rating"), max_normalized_rating(history.union(load)))
 
 
-def test_a_score_moves_when_only_its_raters_mean_does(spark, tmp_path):
+@pytest.fixture
+def every_load_is_small(monkeypatch):
+    monkeypatch.setattr("trimeter.incremental.ratings.LARGE_SHARE", 2)
+
+
+def test_rescoring_only_the_products_reached_gives_the_same_scores(spark, sample_dir, every_load_is_small):
+    scores = ratings.refresh_product_scores(spark, sample_dir)
+    assert_matches_sql(scores, ratings_sql.PRODUCT_SCORES_AFTER_LOADS, sample_dir)
+
+
+def test_a_score_moves_when_only_its_raters_mean_does(spark, tmp_path, every_load_is_small):
     scores = ProductScores(spark, str(tmp_path))
     scores.apply(frame(spark, [("a", "u", 5.0), ("b", "u", 1.0), ("still", "v", 2.0)], RATINGS), "first")
     scores.apply(frame(spark, [("c", "u", 6.0)], RATINGS), "second")

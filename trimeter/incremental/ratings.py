@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from trimeter.functions.numbers import NOISE
 from trimeter.incremental.loads import MaintainedTable
 from trimeter.operators.ratings.normalize import usable_ratings
+from trimeter.plans.partitions import estimated_bytes
 from trimeter.plans.scratch import working_tables
 from trimeter.plans.sieve import flag_wanted, sift
 from trimeter.plans.skew import join_summary
 from trimeter.plans.summaries import side_by_side
 from trimeter.sinks.tables import MergedTable
 
+LARGE_SHARE = 1 / 8
+
 
 class CurrentRatings(MaintainedTable):
     """Each user's current rating of each product.
@@ -70,6 +73,11 @@ class RatingHistory:
         self._pairs.merge(totals.select("user_id", "product_id", "best"), load)
         self._users.merge(totals.withColumn("favourite", F.xxhash64("product_id")).drop("product_id"), load)
 
+    def newest_share(self) -> float:
+        """The share of the stored pairs, by size, that the last load wrote."""
+        newest = self._pairs.spark.read.schema(self.pairs().schema).parquet(self._pairs.folders()[0])
+        return estimated_bytes(newest) / estimated_bytes(self.pairs())
+
     def pairs(self) -> DataFrame:
         """``user_id``, ``product_id`` and ``best``; a pair may repeat. A filter on a few users skips most pages."""
         return self._pairs.read_unmerged()
@@ -101,7 +109,8 @@ class ProductScores(MaintainedTable):
 
     A load changes the means of its own users only. Their ratings are scored again and may raise a product; a product
     can fall only if one of them holds its score, and only then are its other raters consulted. The rest of the history
-    is scanned but not shuffled, and only the products reached are written.
+    is scanned but not shuffled, and only the products reached are written. A load that is itself a large share of the
+    history rescores everything, which gives the same scores and still costs a fixed multiple of the load.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -114,38 +123,37 @@ class ProductScores(MaintainedTable):
 
     def _update(self, rows: DataFrame, load: str) -> None:
         self._history.add(rows, load)
-        ratings, version = usable_ratings(rows), len(self.result.loads) + 1
-        counts = ratings.groupBy("product_id").agg(F.count("*").alias("n_ratings"))
+        ratings = usable_ratings(rows)
+        if not self.result.loads or self._history.newest_share() >= LARGE_SHARE:
+            offers = score_pairs(self._history.pairs(), self._history.users()).withColumn("is_whole", F.lit(True))
+            self._merge(offers, self.result.read() if self.result.loads else offers.limit(0), ratings, load)
+            return
         with working_tables(rows.sparkSession) as store:
             pairs = store(self._pairs_to_score(ratings.select("user_id")))
-            offers = score_pairs(pairs, self._history.users(pairs), "is_whole")
-            products = side_by_side(offers, counts, self._standing(pairs), keys=["product_id"])
-            reached = products.where("holder IS NOT NULL")
-            stands = "NOT is_whole AND was >= max_norm_rating"
-            changes = reached.selectExpr(
-                "product_id",
-                "zeroifnull(n_ratings) AS n_ratings",
-                f"if({stands}, was, max_norm_rating) AS max_norm_rating",
-                f"if({stands}, held_by, holder) AS holder",
-                f"if({stands} OR abs(max_norm_rating - was) <= {NOISE}, NULL, {version}) AS changed_at",
-                f"{version} AS version",
-            )
-            self.result.merge(changes, load)
+            before = self.result.read_part(lambda scores: sift(scores, pairs.select("product_id")))
+            self._merge(score_pairs(pairs, self._history.users(pairs), "is_whole"), before, ratings, load)
 
     def _pairs_to_score(self, raters: DataFrame) -> DataFrame:
         """The pairs of these users, and all pairs, marked ``is_whole``, of the products whose score they may hold."""
-        if not self.result.loads:
-            return self._history.pairs().withColumn("is_whole", F.lit(True))
         held = flag_wanted(self.result.read_unmerged(), F.col("holder"), raters, "is_held").where("is_held")
         pairs = flag_wanted(self._history.pairs(), F.xxhash64("product_id"), held.select("product_id"), "is_whole")
         return flag_wanted(pairs, F.xxhash64("user_id"), raters, "is_theirs").where("is_whole OR is_theirs")
 
-    def _standing(self, pairs: DataFrame) -> DataFrame:
-        """The score that each of these products had before, as ``was`` and ``held_by``."""
-        if not self.result.loads:
-            return pairs.limit(0).selectExpr("product_id", "0D AS was", "0L AS held_by")
-        before = self.result.read_part(lambda rows: sift(rows, pairs.select("product_id")))
-        return before.selectExpr("product_id", "max_norm_rating AS was", "holder AS held_by")
+    def _merge(self, offers: DataFrame, before: DataFrame, ratings: DataFrame, load: str) -> None:
+        """An offer from all of a product's raters replaces its score; one from some of them only if it is higher."""
+        counts = ratings.groupBy("product_id").agg(F.count("*").alias("n_ratings"))
+        standing = before.selectExpr("product_id", "max_norm_rating AS was", "holder AS held_by")
+        reached = side_by_side(offers, counts, standing, keys=["product_id"]).where("holder IS NOT NULL")
+        stands, version = "NOT is_whole AND was >= max_norm_rating", len(self.result.loads) + 1
+        changes = reached.selectExpr(
+            "product_id",
+            "zeroifnull(n_ratings) AS n_ratings",
+            f"if({stands}, was, max_norm_rating) AS max_norm_rating",
+            f"if({stands}, held_by, holder) AS holder",
+            f"if({stands} OR abs(max_norm_rating - was) <= {NOISE}, NULL, {version}) AS changed_at",
+            f"{version} AS version",
+        )
+        self.result.merge(changes, load)
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from trimeter.arguments import positive_set, require_positive
 from trimeter.functions.draws import DEFAULT_SEED, fine_draw
 from trimeter.operators.clustering.centres import Centres, cluster_moments
 from trimeter.operators.clustering.merging import Hierarchy
-from trimeter.operators.clustering.points import as_features, checked_points, dimension_of
+from trimeter.operators.clustering.points import as_features, checked_points
 from trimeter.operators.clustering.refine import move_centres
 from trimeter.operators.clustering.sampling import count_members, with_each
 from trimeter.operators.clustering.silhouette import exact_silhouette

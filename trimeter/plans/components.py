@@ -1,4 +1,4 @@
-"""Connected components of a graph that fits neither the driver nor any one task.
+"""Connected components of a graph that fits on no single machine.
 
 Each pass re-hangs every link on the lowest known neighbour of its lower end (the large-star step of Kiveris et al.,
 "Connected Components in MapReduce and Beyond", 2014), and then lets every task merge the links that it holds. Links
