@@ -92,8 +92,8 @@ def test_odd_rows_and_long_conversations(spark, large_scale_plans, turns_per_par
 
     texts, trained = dict.fromkeys([1, None, 2], ""), dict.fromkeys([1, None, 2], "")
     parts = rows_of(format_conversations(turns, template, turns_per_part))
-    for key, _, text, spans in sorted(parts, key=lambda row: row[1]):
-        assert len(spans) <= turns_per_part
+    for key, _, n_parts, text, spans in sorted(parts, key=lambda row: row[1]):
+        assert len(spans) <= turns_per_part and n_parts == [row[0] for row in parts].count(key)
         texts[key] += text
         trained[key] += "".join(text[span["start"] : span["end"]] for span in spans)
     assert texts[1] == "^1/5 :;2/5 u:a;3/5 u:a;4/5 u:b;5/5 u:last;$" and texts[None] == "^1/3 u:0;2/3 u:1;3/3 u:2;$"

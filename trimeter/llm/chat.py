@@ -93,12 +93,12 @@ def read_chatml(text: str) -> Iterator[tuple[str, str]]:
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``part``, ``text`` and ``loss_spans``.
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's ``text`` and ``loss_spans``.
 
-    A conversation is one row, part 0, unless it has over ``turns_per_part`` turns; then its parts, end to end, are its
-    text. Spans are in code points of their part. A null role or text is empty, and rows with a null ``conv_id`` are one
-    conversation. Null turns come last, ties are ordered by role and text, and repeated rows are repeated turns. Other
-    columns are ignored.
+    A conversation is one row, ``part`` 0 of ``n_parts`` 1, unless it has over ``turns_per_part`` turns; then its parts,
+    end to end, are its text. Spans are in code points of their part. A null role or text is empty, and rows with a null
+    ``conv_id`` are one conversation. Null turns come last, ties are ordered by role and text, and repeated rows are
+    repeated turns. Other columns are ignored.
     """
     require_positive(turns_per_part=turns_per_part)
     # A struct as the key, because structs with null fields are equal in a join.
@@ -110,6 +110,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
         .groupBy("conversation", "part", "n_turns")
         .agg(F.sort_array(F.collect_list("message")).alias("messages"))
         .select("conversation.id", "part", "n_turns", "messages.role", "messages.text")
+        .withColumn("n_parts", F.expr(f"int(ceil(coalesce(n_turns, 1) / {turns_per_part}))"))
     )
 
     def render(batch: pa.RecordBatch) -> list:
@@ -120,9 +121,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
             text, marked = template.render(said, row["part"] * turns_per_part, row["n_turns"])
             texts.append(text)
             spans.append(marked)
-        return [batch["id"], batch["part"], texts, spans]
+        return [batch["id"], batch["part"], batch["n_parts"], texts, spans]
 
-    schema = "conv_id long, part int, text string, loss_spans array<struct<start: int, end: int>>"
+    schema = "conv_id long, part int, n_parts int, text string, loss_spans array<struct<start: int, end: int>>"
     return map_slices(parts, render, schema)
 
 
