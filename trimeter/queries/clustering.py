@@ -214,12 +214,12 @@ def refine_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_misplaced_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the clusters of map points to their well-fitting cores."""
-    return refine.trim_misplaced_points(_wide_map_points(spark, data_dir))
+    return refine.trim_misplaced_points(_map_points(spark, data_dir))
 
 
 def merge_closest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map points' silhouette as the two closest clusters are merged again and again."""
-    return merging.merge_closest_clusters(_wide_map_points(spark, data_dir))
+    return merging.merge_closest_clusters(_map_points(spark, data_dir))
 
 
 def learn_clustering(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
