@@ -1,6 +1,7 @@
 """Ties, nulls and repeats, on rows few enough that the expected results were worked out by hand."""
 
 import math
+from datetime import date
 
 from tests.brute_force import POINTS
 from tests.support import assert_same_rows, frame, utc, write_table
@@ -17,6 +18,7 @@ from trimeter.operators.ratings.effects import product_effects
 from trimeter.operators.ratings.ranking import top_products_explained
 from trimeter.sources.tables import SCHEMAS
 from trimeter.streaming.clusters import LivePointScores
+from trimeter.streaming.ratings import DailyProductRatings
 
 RATINGS = "product_id string, user_id string, rating double"
 JAN, FEB, MAR = utc("2025-01-10"), utc("2025-02-10"), utc("2025-03-10")
@@ -110,6 +112,16 @@ def test_current_labels(spark, tmp_path):
     assert_same_rows(found, [(1, 1, 3, MAR, JAN, False), (1, 2, -(2**31), FEB, JAN, True), (1, 3, 8, JAN, JAN, False)])
 
 
+def test_daily_ratings_count_a_redelivery_once_however_late(spark, tmp_path):
+    evening, midnight = utc("2025-01-10 23:59:59"), utc("2025-01-11")
+    first = [("a", "u", 4, evening, JAN), ("a", "u", 0.0, evening, JAN), ("a", "u", 4, midnight, JAN)]
+    later = [("a", "v", 5, JAN, MAR), ("a", "u", 4, evening, MAR), ("a", "u", -0.0, evening, MAR)]
+    ignored = [("a", "u", 1, None, FEB), (None, "u", 1, JAN, FEB), ("a", "u", math.nan, JAN, FEB)]
+    write_table(tmp_path / "ratings", first + ignored + later, SCHEMAS["ratings"])
+    found = DailyProductRatings(spark, f"{tmp_path}/out").replay(f"{tmp_path}/ratings", SCHEMAS["ratings"])
+    assert_same_rows(found, [(date(2025, 1, 10), "a", 3, 3.0, 5.0), (date(2025, 1, 11), "a", 1, 4.0, 4.0)])
+
+
 def test_scores_of_arriving_points(spark, tmp_path):
     members = usable_points(on_a_line(spark, (0, 0), (2, 0), (10, 1), (12, 1)), 2)
     arriving = [(11, [1, 0], 0), (12, [6, 0], 1), (13, [1, 0], 5), (14, [1, 0], 5), (15, [1, 0], None), (16, [1], 0)]
