@@ -60,6 +60,16 @@ def test_running_totals_share_copies_of_one_row_among_tasks(spark):
     assert_same_rows(totals.select("running_count").distinct(), [(1,), (100_000,)])
 
 
+def test_running_totals_cut_a_long_history_and_shuffle_it_once(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 200_000, numPartitions=4).select(key, F.col("id").alias("time"), F.lit(1.0).alias("value"))
+    totals = running_totals(rows, "key", "time", "value")
+    assert largest_partition_share(totals) < 2 / fixed_partitions_for(rows)
+    assert totals.where("running_count != if(key = 0, time div 2 + 1, 1) OR running_sum != running_count").isEmpty()
+    up_to_the_broadcasts = plan_of(totals).partition("BroadcastExchange")[0]
+    assert "Range (" in up_to_the_broadcasts and up_to_the_broadcasts.count("Exchange") == 1
+
+
 def test_rank_all_carries_ties_across_ranges(spark, either_plan):
     rows = spark.range(500).select("id", F.greatest(F.col("id") * 7 % 11, F.lit(5)).alias("score"))
     by_score = Window.orderBy(F.desc("score"))

@@ -3,62 +3,66 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trimeter.functions.binding import once
 from trimeter.plans.partitions import fixed_partitions_for
 from trimeter.plans.scratch import checkpoint
-from trimeter.plans.skew import row_salt
+
+# With this many cuts for each task, even the longest stretch between two of them is within about one task's share.
+CUTS_PER_TASK = 16
+
+_IS_ON_CUT = "_stretch % 2 = 1"
 
 
 def running_totals(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add ``running_count`` and ``running_sum`` over the key's rows up to this ``time``, all ties included.
 
-    A plain window would give one task all rows of a key. Here the rows are cut into equal ranges of
-    (key, time), even through a run of ties, and the window runs within each range. What it cannot see
-    comes from the edges of the other ranges: the last key of earlier ones, and the ties that later ones
-    begin with. Neither ``key`` nor ``time`` may be null.
+    A plain window would give one task all rows of a key. Here long histories are cut into stretches of time. The window
+    runs within each stretch, and the totals of the earlier ones are added, so the rows are shuffled once and never
+    stored. Rows right on a cut, of which there may be any number, need no window and are not brought together.
+    Neither ``key`` nor ``time`` may be null, and ``rows`` must be the same each time they are read.
     """
-    # A fixed number, because Spark would merge ranges by their compressed size, which for copies is next to none.
-    n_ranges = fixed_partitions_for(rows)
-    ranges = checkpoint(
-        rows.withColumn("_salt", row_salt(rows))
-        .repartitionByRange(n_ranges, key, time, "_salt")
-        .select(*rows.columns, F.spark_partition_id().alias("_range"))
-    )
-    earlier, later = _totals_outside_range(ranges, key, time, value)
-    so_far = Window.partitionBy(key, "_range").orderBy(time)
-    return (
-        ranges.repartitionById(n_ranges, "_range")
-        .withColumns({"_n": F.count("*").over(so_far), "_sum": F.sum(value).over(so_far)})
-        .join(F.broadcast(earlier), [key, "_range"], "left")
-        .join(F.broadcast(later), [key, time, "_range"], "left")
-        .select(
-            *rows.columns,
-            (F.col("_n") + F.zeroifnull("_n_earlier") + F.zeroifnull("_n_later")).alias("running_count"),
-            (F.col("_sum") + F.zeroifnull("_sum_earlier") + F.zeroifnull("_sum_later")).alias("running_sum"),
-        )
+    # A fixed number, because Spark would merge partitions by their compressed size, which for copies is next to none.
+    n_tasks = fixed_partitions_for(rows)
+    divided = _with_stretches(rows, key, time, CUTS_PER_TASK * n_tasks)
+    carried = _carried_totals(divided.where("_is_cut"), key, value)
+    task = F.when(F.expr(_IS_ON_CUT), F.spark_partition_id()).otherwise(F.hash(key, "_stretch"))
+    dealt = divided.withColumn("_task", F.pmod(task, n_tasks)).repartitionById(n_tasks, "_task")
+    so_far = Window.partitionBy(key, "_stretch", "_task").orderBy(time)
+    summed = dealt.withColumns({"_n": F.count("*").over(so_far), "_sum": F.sum(value).over(so_far)})
+    return summed.join(F.broadcast(carried), [key, "_stretch"], "left").select(
+        *rows.columns,
+        F.expr(f"zeroifnull(_carried_n) + if({_IS_ON_CUT}, 0, _n) AS running_count"),
+        F.expr(f"zeroifnull(_carried_sum) + if({_IS_ON_CUT}, 0, _sum) AS running_sum"),
     )
 
 
-def _totals_outside_range(ranges: DataFrame, key: str, time: str, value: str) -> tuple[DataFrame, DataFrame]:
-    """What a key has in earlier ranges, and what a (key, time) has in later ones.
+def _with_stretches(rows: DataFrame, key: str, time: str, n_cuts: int) -> DataFrame:
+    """Add ``_is_cut``, whether the key has cuts, and ``_stretch``: 2i just before its cut i, and 2i + 1 right on it.
 
-    Only the two ends of a range can continue elsewhere, so all tables here hold at most four rows per
-    shuffle partition.
+    The cuts are the times of about ``n_cuts`` sampled rows, and at most twice as many, so a key gets them in proportion
+    to its rows. They decide only where work is done.
     """
-    position = F.struct(key, time)
-    ends = ranges.groupBy("_range").agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
-    first, last = F.col("_first"), F.col("_last")
-    edges = checkpoint(
-        ranges.join(F.broadcast(ends), "_range")
-        .where(F.col(key).isin(first[key], last[key]))
-        .groupBy("_range", key, F.when(position.isin(first, last), F.col(time)).alias(time))
-        .agg(F.count("*").alias("_n"), F.sum(value).alias("_sum"))
-    )
-    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(key, time).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = edges.groupBy(key, "_range").agg(
-        F.sum(F.sum("_n")).over(before).alias("_n_earlier"), F.sum(F.sum("_sum")).over(before).alias("_sum_earlier")
-    )
-    later = edges.select(
-        key, time, "_range", F.sum("_n").over(after).alias("_n_later"), F.sum("_sum").over(after).alias("_sum_later")
-    )
-    return earlier, later
+    most = 2 * n_cuts
+    sample = rows.select(key, time).sample(n_cuts / max(rows.count(), n_cuts), seed=0).limit(most)
+    cuts = checkpoint(sample.groupBy(key).agg(F.sort_array(F.collect_set(time)).alias("_cuts")))
+    searched, below = rows.join(F.broadcast(cuts), key, "left").withColumn("_below", F.lit(0)), F.col("_below")
+    # A binary search for the number of earlier cuts, written out step by step so that Spark compiles it.
+    for power in reversed(range(most.bit_length())):
+        further = below + (1 << power)
+        is_earlier = F.get("_cuts", further - 1) < F.col(time)
+        searched = searched.withColumn("_below", F.when(is_earlier, further).otherwise(below))
+    # The optimizer would otherwise trace this join key back through all steps, tripling the expression at each.
+    stretch = once(2 * below + F.get("_cuts", below).eqNullSafe(F.col(time)).cast("int"))
+    return searched.select(*rows.columns, F.isnotnull("_cuts").alias("_is_cut"), stretch.alias("_stretch"))
+
+
+def _carried_totals(divided: DataFrame, key: str, value: str) -> DataFrame:
+    """For each stretch, the totals of the key's earlier ones, and on a cut its own too. At most three rows per cut."""
+    stretches = divided.groupBy(key, "_stretch").agg(F.count("*").alias("_n"), F.sum(value).alias("_sum"))
+    through = Window.partitionBy(key).orderBy("_stretch")
+    before = through.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {
+        f"_carried{total}": F.when(F.expr(_IS_ON_CUT), F.sum(total).over(through)).otherwise(F.sum(total).over(before))
+        for total in ("_n", "_sum")
+    }
+    return stretches.withColumns(carried).drop("_n", "_sum")
