@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, assert_same_rows
 from trimeter.llm import queries, queries_sql
 from trimeter.llm.line_dedup import drop_recurring_lines
 from trimeter.llm.line_templates import TemplateTree, masked_tokens
+from trimeter.settings import ROWS_PER_SLICE, temporarily
 
 NAMES = ["ada", "bo", "cy", "dee", "eli"]
 
@@ -55,6 +56,19 @@ def test_crowded_leaves_give_the_same_result(spark, either_plan, tmp_path):
     assert_matches_sql(found, queries_sql.TEXTS_WITHOUT_BOILERPLATE, tmp_path)
 
 
+def test_a_template_is_found_across_the_chunks_of_its_leaf(spark):
+    own = {number: f"Posted by {prose(number, 6)}" for number in range(len(NAMES))}
+    docs = documents(spark, [(number, f"{byline(number)}\n{text}") for number, text in own.items()])
+    with temporarily(spark, {ROWS_PER_SLICE.key: 1}):
+        assert_same_rows(drop_recurring_lines(docs).select("doc_id", "text"), list(own.items()))
+
+
+def test_one_line_that_crowds_its_leaf_has_no_counts_to_pool(spark):
+    docs = documents(spark, [(number, f"All rights reserved\n{name}") for number, name in enumerate(NAMES)])
+    with temporarily(spark, {ROWS_PER_SLICE.key: 1}):
+        assert_same_rows(drop_recurring_lines(docs).select("doc_id", "text"), list(enumerate(NAMES)))
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 

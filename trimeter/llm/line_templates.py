@@ -11,8 +11,9 @@ merging lines one by one, this depends on no order, and lets many tasks share a
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from trimeter.arguments import require_positive
 from trimeter.llm.batches import map_partitions, map_slices, whole_groups
 from trimeter.plans.scratch import Store
+from trimeter.plans.shipping import ship_package
 from trimeter.plans.skew import join_lookup, join_summary
 from trimeter.settings import ROWS_PER_SLICE
 
@@ -31,6 +33,9 @@ WILDCARD = b"<*>"
 _DIGITS = b"0123456789"
 _HAS_DIGIT = re.compile(rb"[0-9]").search
 
+_CHUNK = ["leaf", "chunk"]
+_GENERALIZED = "leaf long, line_id long, n_lines long, template_id long"
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -74,23 +79,27 @@ class TemplateTree:
         """``leaf``, ``line_id``, ``n_lines`` and ``template_id`` of the distinct lines in a stored ``parse``.
 
         Lines whose template occurs fewer than ``min_lines`` times may be left out. An ordinary leaf is handled whole
-        in a task, and a crowded one, with the same templates, by aggregating its tokens.
+        in a task. A crowded one is dealt into chunks that pool their token counts, which gives the same templates.
         """
+        per_chunk = ROWS_PER_SLICE.of(parsed.sparkSession)
         lines = parsed.where("n_lines > 0").select("leaf", "line_id", "n_lines", "line")
-        crowded = store(lines.groupBy("leaf").count().where(F.col("count") > ROWS_PER_SLICE.of(parsed.sparkSession)))
+        crowded = store(lines.groupBy("leaf").count().where(F.col("count") > per_chunk))
         if crowded.isEmpty():
             return self._generalize_in_tasks(lines, min_lines)
         marked = join_lookup(lines, crowded, ["leaf"], "left", crowded)
-        shared = marked.where("count IS NOT NULL").groupBy("leaf", "line_id", "line")
-        by_token = self._generalize_by_token(store(shared.agg(F.sum("n_lines").alias("n_lines"))))
-        return self._generalize_in_tasks(marked.where("count IS NULL"), min_lines).unionByName(by_token)
+        chunk = F.pmod("line_id", F.ceil(F.col("count") / per_chunk)).alias("chunk")
+        copies = marked.where("count IS NOT NULL").groupBy("leaf", chunk, "line_id", "line")
+        in_chunks = self._generalize_in_chunks(store(copies.agg(F.sum("n_lines").alias("n_lines"))), store)
+        return self._generalize_in_tasks(marked.where("count IS NULL"), min_lines).unionByName(in_chunks)
+
+    def templates(self, lines: list[bytes], pooled: Mapping[int, int] | None = None) -> Iterator[bytes]:
+        """The template of each of the distinct masked lines of one leaf.
 
-    def templates(self, lines: list[bytes]) -> Iterator[bytes]:
-        """The template of each of the distinct masked lines of one leaf."""
+        If they are only a chunk of it, ``pooled`` gives the support of those fields that other chunks have too.
+        """
         rows = [line.split(b" ") for line in lines]
         n_kept = -(-len(rows[0]) * self.similarity_percent // 100)
-        ones, columns = (1,) * len(rows), zip(*rows)
-        supports = (ones if len(set(column)) == len(rows) else map(Counter(column).get, column) for column in columns)
+        supports = (_supports(column, place, pooled) for place, column in enumerate(zip(*rows)))
         for line, tokens, counts in zip(lines, rows, zip(*supports)):
             ranked = sorted(counts)
             if (least := ranked[-n_kept]) == ranked[0]:
@@ -112,7 +121,7 @@ class TemplateTree:
         return map_partitions(
             lines.select("leaf", "n_lines", "line").repartition("leaf").sortWithinPartitions("leaf"),
             lambda parts: map(generalize_leaves, whole_groups(parts, "leaf")),
-            "leaf long, line_id long, n_lines long, template_id long",
+            _GENERALIZED,
         )
 
     def _frequent_lines(self, occurrences: Iterable[tuple[bytes, int]], min_lines: int) -> list[tuple]:
@@ -125,20 +134,20 @@ class TemplateTree:
             by_template[template] += count
         return [row for row in described if by_template[row[2]] >= min_lines]
 
-    def _generalize_by_token(self, lines: DataFrame) -> DataFrame:
-        line, field = ["leaf", "line_id", "n_lines"], ["leaf", "place", "token"]
-        tokens = lines.select(*line, F.posexplode(F.split("line", " ")).alias("place", "token"))
-        supported = join_summary(tokens, tokens.groupBy(*field).agg(F.count("*").alias("support")), field, "support")
-        in_order = F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("fields")
-        n_kept = f"int((size(fields) * {self.similarity_percent}L + 99) div 100)"
-        least = f"element_at(sort_array(fields.support), -{n_kept})"
-        kept = f"transform(fields, field -> if(field.support >= least, field.token, '{WILDCARD.decode()}'))"
-        return (
-            supported.groupBy(*line)
-            .agg(in_order)
-            .selectExpr("*", f"explode(array({least})) AS least")
-            .selectExpr(*line, f"xxhash64(array_join({kept}, ' ')) AS template_id")
-        )
+    def _generalize_in_chunks(self, lines: DataFrame, store: Store) -> DataFrame:
+        def generalize_chunk(chunk: pa.Table, shared: pa.Table) -> pa.Table:
+            fields = shared["field"].to_numpy().view(np.uint64).tolist()
+            pooled = dict(zip(fields, shared["support"].to_numpy().tolist()))
+            template_ids = _line_ids(self.templates(chunk["line"].cast(pa.binary()).to_pylist(), pooled))
+            return chunk.select(["leaf", "line_id", "n_lines"]).append_column("template_id", pa.array(template_ids))
+
+        ship_package(lines.sparkSession)
+        chunks = lines.groupBy(*_CHUNK)
+        counts = store(chunks.applyInArrow(_count_fields, "leaf long, chunk long, field long, n long"))
+        totals = counts.groupBy("leaf", "field").agg(F.sum("n").alias("support"), F.count("*").alias("n_chunks"))
+        # A chunk already knows the support of a field that no other has.
+        shared = join_summary(counts.drop("n"), store(totals.where("n_chunks > 1")), ["leaf", "field"], "n_chunks")
+        return chunks.cogroup(shared.drop("n_chunks").groupBy(*_CHUNK)).applyInArrow(generalize_chunk, _GENERALIZED)
 
 
 def masked_tokens(line: bytes) -> list[bytes]:
@@ -150,6 +159,25 @@ def masked_tokens(line: bytes) -> list[bytes]:
     return tokens if masked.count(WILDCARD) == len(masked) else masked
 
 
+def _count_fields(chunk: pa.Table) -> pa.Table:
+    """Each distinct ``field`` of a chunk, the hash of a token with its place as the seed, and its ``n`` lines."""
+    rows = [line.split(b" ") for line in chunk["line"].cast(pa.binary()).to_pylist()]
+    fields, counts = [], []
+    for place, tokens in enumerate(map(Counter, zip(*rows))):
+        fields += map(xxhash.xxh64_intdigest, tokens, repeat(place))
+        counts += tokens.values()
+    keys = {name: pa.repeat(chunk[name][0], len(fields)) for name in _CHUNK}
+    return pa.table(keys | {"field": np.array(fields, np.uint64).view(np.int64), "n": counts})
+
+
+def _supports(column: Sequence[bytes], place: int, pooled: Mapping[int, int] | None) -> Iterable[int]:
+    """The support of each of the tokens that some lines have in one place."""
+    if pooled:
+        counts = {token: pooled.get(xxhash.xxh64_intdigest(token, place), n) for token, n in Counter(column).items()}
+        return map(counts.get, column)
+    return repeat(1, len(column)) if len(set(column)) == len(column) else map(Counter(column).get, column)
+
+
 def _line_ids(lines: Iterable[bytes]) -> np.ndarray:
     """The same as Spark's ``xxhash64``. Ids are compared only within a leaf, so they are as good as unique."""
     return np.array([xxhash.xxh64_intdigest(line, 42) for line in lines], np.uint64).view(np.int64)
