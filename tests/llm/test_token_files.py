@@ -55,6 +55,16 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, word_bpe, tmp_path):
         write_token_files(docs, folder, word_bpe, end_id=2)
 
 
+def test_copies_of_one_row_are_shared_among_tasks(spark, word_bpe, tmp_path):
+    docs = spark.range(0, 400, numPartitions=4).selectExpr("if(id % 100 = 0, id, 150) AS doc_id", "'the same' AS text")
+    with temporarily(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 4}):
+        manifest = write_token_files(docs, str(tmp_path), word_bpe, end_id=2).collect()
+    assert max(entry.n_documents for entry in manifest) <= 210
+    size, keys = len(library_ids(word_bpe, "the same")) + 1, sorted(key for key, _ in rows_of(docs))
+    found = read_token_files(spark, str(tmp_path)).select("doc_id", "start")
+    assert_same_rows(found, [(key, place * size) for place, key in enumerate(keys)])
+
+
 def test_no_documents_give_no_files(spark, word_bpe, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), word_bpe, end_id=2).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []

@@ -78,7 +78,9 @@ def write_token_files(
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Copies of one row are interchangeable, so a range may end among them: between those of two input partitions.
+    dealt = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ranges = dealt.drop("origin").sortWithinPartitions(*order)
     schema = "file string, range int, start_in_range long, n_documents long, n_tokens long"
     with working_tables(spark) as store:
         _with_starts(store(map_partitions(ranges, write_range, schema))).write.parquet(f"{folder}/manifest")
