@@ -69,6 +69,21 @@ def test_one_line_that_crowds_its_leaf_has_no_counts_to_pool(spark):
         assert_same_rows(drop_recurring_lines(docs).select("doc_id", "text"), list(enumerate(NAMES)))
 
 
+def test_near_copies_of_a_long_line_are_shared_among_chunks(spark, monkeypatch):
+    in_chunks, sizes = TemplateTree._generalize_in_chunks, []
+
+    def watched(tree, lines, store):
+        sizes.extend(row["count"] for row in lines.groupBy("leaf", "chunk").count().collect())
+        return in_chunks(tree, lines, store)
+
+    monkeypatch.setattr(TemplateTree, "_generalize_in_chunks", watched)
+    long_line = prose(0, 5000, words_per_line=5000)
+    docs = documents(spark, [(number, f"{long_line} {name}\n{name}") for number, name in enumerate(NAMES)])
+    with temporarily(spark, {ROWS_PER_SLICE.key: 20}):
+        assert_same_rows(drop_recurring_lines(docs).select("doc_id", "text"), list(enumerate(NAMES)))
+    assert sum(sizes) == len(NAMES) > max(sizes)
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 

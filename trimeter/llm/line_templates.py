@@ -30,6 +30,9 @@ from trimeter.settings import ROWS_PER_SLICE
 
 WILDCARD = b"<*>"
 
+# In sharing out a leaf, a line weighs one row more for every so many bytes, so a few long lines can crowd it too.
+BYTES_PER_ROW = 1024
+
 _DIGITS = b"0123456789"
 _HAS_DIGIT = re.compile(rb"[0-9]").search
 
@@ -53,7 +56,7 @@ class TemplateTree:
         """For each line with a token: its row's ``key``, its ``line_number`` from 0, its ``leaf`` and its ``line_id``.
 
         Where a batch has a line for the first time, ``line`` holds its masked tokens between single spaces and
-        ``n_lines`` its occurrences in that batch; elsewhere they are null and 0.
+        ``n_lines`` its occurrences in that batch; elsewhere they are null and 0. ``weight`` grows with its length.
         """
 
         def parse_slice(part: pa.RecordBatch) -> list:
@@ -69,10 +72,11 @@ class TemplateTree:
             _, firsts, counts = np.unique(line_ids, return_index=True, return_counts=True)
             n_lines[firsts] = counts
             keys, once = part["key"].take(np.array(rows, np.int64)), pa.array(lines, pa.binary(), mask=n_lines == 0)
-            return [keys, numbers, np.array(leaves, np.uint64).view(np.int64), line_ids, n_lines, once]
+            weights = np.fromiter(map(len, lines), np.int64, len(lines)) // BYTES_PER_ROW + 1
+            return [keys, numbers, np.array(leaves, np.uint64).view(np.int64), line_ids, n_lines, once, weights]
 
         key = texts.schema["key"].dataType.simpleString()
-        schema = f"key {key}, line_number int, leaf long, line_id long, n_lines long, line string"
+        schema = f"key {key}, line_number int, leaf long, line_id long, n_lines long, line string, weight long"
         return map_slices(texts, parse_slice, schema)
 
     def generalize(self, parsed: DataFrame, min_lines: int, store: Store) -> DataFrame:
@@ -83,7 +87,8 @@ class TemplateTree:
         """
         per_chunk = ROWS_PER_SLICE.of(parsed.sparkSession)
         lines = parsed.where("n_lines > 0").select("leaf", "line_id", "n_lines", "line")
-        crowded = store(lines.groupBy("leaf").count().where(F.col("count") > per_chunk))
+        loads = parsed.where("n_lines > 0").groupBy("leaf").agg(F.sum("weight").alias("count"))
+        crowded = store(loads.where(F.col("count") > per_chunk))
         if crowded.isEmpty():
             return self._generalize_in_tasks(lines, min_lines)
         marked = join_lookup(lines, crowded, ["leaf"], "left", crowded)
