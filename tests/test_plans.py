@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, largest_partition_share, plan_of
 from trimeter.plans.blocks import join_in_blocks
 from trimeter.plans.partitions import fixed_partitions_for, spread, widen
 from trimeter.plans.ranking import rank_all, top_per_group
@@ -19,11 +19,6 @@ from trimeter.queries import clustering, ratings, text
 from trimeter.settings import MAX_BROADCAST_VALUES, temporarily
 
 
-def largest_partition_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_join_summary_shares_a_hot_key_among_tasks(spark, large_scale_plans):
     rows = spark.range(6000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
     summary = rows.groupBy("key").agg(F.count("*").alias("n"))
