@@ -37,6 +37,7 @@ def render(source: str, is_constant: bool) -> str:
         "{% set a = 1 %}{% if n %}{% set a = 2 %}{% endif %}{{ a }}": "2",
         "{% set a = 1 %}{% for x in items %}{% set a = x %}{{ a }}{% endfor %}{{ a }}": "ab1",
         "a \n{%- if true -%}\n b {{- n }} {% endif %}": "ab3 ",
+        "{{ 'a\r\nb' }}": "a\r\nb",
         "{{ word.__class__ }}{{ user.items }}": "",
     }.items(),
 )
@@ -52,7 +53,8 @@ def test_folding_leaves_only_what_depends_on_the_data():
 @pytest.mark.parametrize(
     "source",
     ["{{ open('x') }}", "{{ os }}", "{{ word | eval }}", "{% import os %}", "{{ word * 9 }}", "{{ '%9s' % word }}"]
-    + ["{% if n %}", "{% endfor %}", "{{ n", "{{ }}", "{{ n + word }}", "{% if n %}{% else n %}{% endif %}"],
+    + ["{% if n %}", "{% endfor %}", "{{ n", "{{ }}", "{{ n + word }}", "{% if n %}{% else n %}{% endif %}"]
+    + [r"{{ '\x' }}", r"{{ '\u12' }}"],
 )
 def test_what_is_malformed_or_outside_the_sandbox_is_refused(source):
     with pytest.raises(TemplateError):

@@ -151,10 +151,16 @@ class _Tag:
         if self._peek().isdecimal():
             return Constant(int(self._tokens.pop()))
         if self._peek().startswith(("'", '"')):
-            return Constant(ast.literal_eval(self._tokens.pop().replace("\n", r"\n")))
+            return Constant(self._string())
         name = self.name()
         return Constant(_WORDS[name.lower()]) if name.lower() in _WORDS else Name(name)
 
+    def _string(self) -> str:
+        try:
+            return ast.literal_eval(self._tokens.pop().replace("\n", r"\n").replace("\r", r"\r"))
+        except (SyntaxError, ValueError) as error:
+            raise TemplateError(f"a string is malformed in {self.text}") from error
+
     def _listed(self, closing: str) -> tuple[Expression, ...]:
         items = []
         while not self.accept(closing):
