@@ -2,18 +2,25 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return documents. ``run`` stores every stage's result as Parquet before the next one reads it.
+
+As a job, ``python corpus_pipeline.py DATA_DIR OUTPUT`` keeps those results, and resumes from them if it was stopped.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trimeter.jobs.outcome import Outcome
 from trimeter.llm.corpus import unused_name
 from trimeter.llm.line_dedup import drop_recurring_lines
-from trimeter.llm.packing import cut_into_pieces, pack_pieces
+from trimeter.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from trimeter.llm.quality_classifier import select_documents
 from trimeter.llm.quality_rules import drop_outliers
 from trimeter.llm.queries import BYTE_BPE, BYTE_BPE_END_ID, GOOD, model_from_labels, read_corpus_table, tokenizer_file
 from trimeter.llm.simhash import drop_near_duplicates
+from trimeter.llm.stages import run_stages
 from trimeter.plans.scratch import working_tables
 
 
@@ -72,3 +79,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir))
         # Packing stores its pieces itself, so its result outlives the tables between the stages.
         return packing(spark, docs, sf_dir)
+
+
+def prepare(spark: SparkSession, data_dir: str, output: str) -> Outcome:
+    """Save every stage's table and the finished ``sequences`` in ``output``, reusing those that are up to date."""
+    sequences = "sequences", lambda spark, pieces, data_dir: assemble_sequences(pieces)
+    return run_stages(spark, [*STAGES, sequences], data_dir, output, also_read=["labels"])
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run ``prepare``, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents and labels")
+    parser.add_argument("output", help="folder for the table of each stage, the sequences and the report")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("trimeter-corpus").getOrCreate()
+    print("\n".join(prepare(spark, arguments.data_dir, arguments.output).report))
+
+
+if __name__ == "__main__":
+    main()
