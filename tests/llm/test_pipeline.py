@@ -35,6 +35,18 @@ def test_each_stage_takes_effect(spark, tmp_path, byte_bpe):
     assert unpacked(piece.ids) == library_ids(byte_bpe, prose(301)) + [0]
 
 
+def test_the_job_leaves_sequences_and_a_report(spark, tmp_path, byte_bpe, capsys):
+    rows = [(1, prose(1)), (2, prose(2)), (3, prose(1)), (4, "too short")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [], SCHEMAS["labels"]).write.parquet(f"{tmp_path}/labels.parquet")
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+
+    assert [int(line.split()[-1]) for line in capsys.readouterr().out.splitlines()] == [4, 4, 3, 3, 2, 2, 1]
+    (sequence,) = spark.read.parquet(f"{tmp_path}/out/sequences").collect()
+    first, second = (library_ids(byte_bpe, prose(key)) for key in sequence.doc_ids)
+    assert sorted(sequence.doc_ids) == [1, 2] and unpacked(sequence.ids) == [*first, 0, *second, 0]
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     for name in ("documents", "labels"):
         frame(spark, [], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
