@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.llm.support import CLASHING, ODD_ROWS, documents, prose
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, largest_partition_share
 from trimeter.llm import queries, queries_sql
 from trimeter.llm.line_dedup import drop_recurring_lines
 from trimeter.llm.line_templates import TemplateTree, masked_tokens
@@ -84,6 +84,15 @@ def test_near_copies_of_a_long_line_are_shared_among_chunks(spark, monkeypatch):
     assert sum(sizes) == len(NAMES) > max(sizes)
 
 
+def test_the_copies_of_one_row_are_shared_among_tasks(spark, large_scale_plans):
+    keys = spark.range(0, 1600, numPartitions=16).selectExpr("if(id < 3, id, NULL) AS doc_id")
+    docs = keys.selectExpr("doc_id", r"concat('All rights reserved\n', coalesce(doc_id, 9)) AS text")
+    with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = drop_recurring_lines(docs)
+        assert_same_rows(found, [(0, "0"), (1, "1"), (2, "2")] + [(None, "9")] * 1597)
+        assert largest_partition_share(found.where("text = '9'")) < 0.5
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 

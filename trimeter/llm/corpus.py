@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.plans.partitions import widen
+from trimeter.plans.skew import join_lookup
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -26,6 +27,16 @@ def row_key(*others: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
 
 
+def join_decisions(docs: DataFrame, decisions: DataFrame, *others: str) -> DataFrame:
+    """Every row of ``docs`` as the struct ``row``, beside the columns of its decision, which are null if it has none.
+
+    ``decisions`` is a stored table with one row per ``key``, a ``row_key(*others)``, and the ``count`` of the rows that
+    have it. If it is small enough to broadcast, no text is shuffled. If not, tasks share the copies of a row.
+    """
+    rows = docs.select(row_key(*others).alias("key"), F.struct(*columns_of(docs)).alias("row"))
+    return join_lookup(rows, decisions, ["key"], "left", decisions.select("key", "count"))
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """``wanted``, with as many underscores in front as it takes not to clash with a column of ``rows``."""
     taken = {name.lower() for name in rows.columns}

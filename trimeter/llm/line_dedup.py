@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.functions.binding import let
-from trimeter.llm.corpus import row_key, texts_of, unused_name
+from trimeter.llm.corpus import join_decisions, row_key, texts_of, unused_name
 from trimeter.llm.line_templates import TemplateTree
-from trimeter.plans.partitions import hashed_if_it_fits
 from trimeter.plans.scratch import materialize, working_tables
 from trimeter.plans.sieve import sift
 from trimeter.plans.skew import join_summary
@@ -30,18 +29,18 @@ def drop_recurring_lines(
     A text that loses no line is unchanged, a null one included, and one that loses all is empty. ``count_column``
     names a column to add, or replace, with the number of lines removed.
     """
-    key, numbers = unused_name(docs, "key"), unused_name(docs, "line_numbers")
-    doomed = hashed_if_it_fits(recurring_lines(docs, min_documents, keep_first, tree).toDF(key, numbers))
+    numbers = unused_name(docs, "line_numbers")
+    decided = join_decisions(docs, recurring_lines(docs, min_documents, keep_first, tree))
     shortened = F.when(F.isnull(numbers), F.col("text")).otherwise(_without_lines(F.col("text"), F.col(numbers)))
     counted = {count_column: F.zeroifnull(F.array_size(numbers)).cast("long")} if count_column else {}
-    joined = docs.join(doomed, row_key() == F.col(key), "left")
-    return joined.withColumns({"text": shortened} | counted).drop(key, numbers)
+    joined = decided.select("row.*", F.col("line_numbers").alias(numbers))
+    return joined.withColumns({"text": shortened} | counted).drop(numbers)
 
 
 def recurring_lines(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False, tree: TemplateTree = TREE
 ) -> DataFrame:
-    """The ``key`` (see ``row_key``) of each row that has recurring lines, and their ``line_numbers`` from 0.
+    """Each ``key`` (see ``row_key``) with recurring lines, their ``line_numbers`` from 0, and its ``count`` of rows.
 
     A template recurs if at least ``min_documents`` different texts have it. So copies and repeated rows count once
     and are treated alike, and repeats within one text do not count. Lines end at line feeds, and blank ones never
@@ -58,8 +57,9 @@ def recurring_lines(
         if keep_first:
             found = found.where("key.content != first_content")
         # A set has at most as many numbers as its text has lines.
-        numbers = found.groupBy("key").agg(F.collect_set("line_number").alias("line_numbers"))
-        return materialize(numbers, "recurring-lines")
+        numbers = found.groupBy("key").agg(F.collect_set("line_number").alias("line_numbers"), F.count("*").alias("n"))
+        counted = numbers.selectExpr("key", "line_numbers", "n div size(line_numbers) AS count")
+        return materialize(counted, "recurring-lines")
 
 
 def _recurring_templates(lines: DataFrame, min_documents: int) -> DataFrame:
