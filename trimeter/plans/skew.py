@@ -64,7 +64,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], count
     """Give each row the columns of its key's ``summary`` row, whose ``count`` says how heavy the key is."""
     if fits_broadcast(summary):
         return rows.join(F.broadcast(summary), list(keys))
-    return _join_in_slices(rows, summary, keys, "inner", hot_keys(summary, keys, count))
+    return join_in_slices(rows, summary, keys, "inner", hot_keys(summary, keys, count))
 
 
 def join_lookup(
@@ -77,10 +77,11 @@ def join_lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys, "count")
-    return _join_in_slices(rows, table, keys, how, hot)
+    return join_in_slices(rows, table, keys, how, hot)
 
 
-def _join_in_slices(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+def join_in_slices(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+    """An inner or left shuffle join, at any size, in which the rows of the ``hot_keys`` are shared among tasks."""
     copies = copy_into_slices(table.join(F.broadcast(hot), list(keys), "left"), F.coalesce(_N_SLICES, F.lit(1)))
     copies = hashed_if_it_fits(copies.drop(_N_SLICES), as_large_as=table)
     return deal_into_slices(rows, hot, keys).join(copies, [*keys, SLICE], how).drop(SLICE)
