@@ -22,9 +22,10 @@ def test_odd_rows_come_back_unchanged_with_their_decisions(spark, either_plan):
     assert_same_rows(found, [(*row, decided.count(row) or None) for row in rows_of(docs)])
 
 
-def test_few_decisions_shuffle_no_text(spark):
+def test_texts_are_joined_by_hash_at_every_size(spark, either_plan):
     docs = documents(spark, ODD_ROWS)
-    assert "Exchange hashpartitioning" not in plan_of(join_decisions(docs, decisions_on(docs)))
+    plan = plan_of(join_decisions(docs, decisions_on(docs)))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_rows_without_id_and_text_are_shared_among_tasks(spark, large_scale_plans):

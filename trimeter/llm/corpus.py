@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.plans.partitions import widen
-from trimeter.plans.skew import join_lookup
+from trimeter.plans.skew import hot_keys, join_in_slices
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -31,10 +31,11 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, *others: str) -> DataF
     """Every row of ``docs`` as the struct ``row``, beside the columns of its decision, which are null if it has none.
 
     ``decisions`` is a stored table with one row per ``key``, a ``row_key(*others)``, and the ``count`` of the rows that
-    have it. If it is small enough to broadcast, no text is shuffled. If not, tasks share the copies of a row.
+    have it. It grows with the corpus, so it is never broadcast. The copies of a row are shared among tasks.
     """
     rows = docs.select(row_key(*others).alias("key"), F.struct(*columns_of(docs)).alias("row"))
-    return join_lookup(rows, decisions, ["key"], "left", decisions.select("key", "count"))
+    hot = hot_keys(decisions.select("key", "count"), ["key"], "count")
+    return join_in_slices(rows, decisions, ["key"], "left", hot)
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
