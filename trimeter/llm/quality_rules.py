@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.functions.binding import fields_of
-from trimeter.llm.corpus import row_key, unused_name, whole_text
+from trimeter.llm.corpus import join_decisions, row_key, whole_text
 from trimeter.llm.robust_covariance import chi_square_quantile, robust_distances
 from trimeter.llm.text_statistics import text_statistics
 from trimeter.plans.partitions import widen
@@ -50,9 +50,8 @@ def judge_documents(docs: DataFrame, by: Sequence[str] = GROUPS, quantile: float
 
 def drop_outliers(docs: DataFrame, by: Sequence[str] = GROUPS, quantile: float = QUANTILE) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns."""
-    key = unused_name(docs, "rejected")
-    rejected = _decisions(docs, by, quantile).where("NOT kept").select(F.col("key").alias(key))
-    return docs.join(rejected, row_key(*by) == F.col(key), "anti")
+    rejected = materialize(_decisions(docs, by, quantile).where("NOT kept").groupBy("key").count(), "outliers")
+    return join_decisions(docs, rejected, *by).where("count IS NULL").select("row.*")
 
 
 def _decisions(docs: DataFrame, by: Sequence[str], quantile: float) -> DataFrame:
