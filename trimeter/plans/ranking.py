@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trimeter.plans.scratch import checkpoint
+from trimeter.plans.scratch import checkpoint, working_tables
 from trimeter.plans.skew import SLICE, join_summary, row_salt
 from trimeter.settings import SHUFFLE_PARTITIONS, Setting
 
@@ -57,3 +58,21 @@ def rank_all(rows: DataFrame, score: Column, tie_break: str) -> DataFrame:
     ranked = number_rows(rows.withColumn("_score", score), [F.desc("_score"), tie_break])
     ties = ranked.groupBy("_score").agg(F.min("rank").alias("shared_rank"), F.count("*").alias("_n_tied"))
     return join_summary(ranked, ties, ["_score"], "_n_tied").select(*rows.columns, "rank", "shared_rank")
+
+
+def weighted_cuts(rows: DataFrame, value: Column, weight: Column, n_parts: int) -> pa.Table:
+    """Exact quantiles: the ``first`` value of each ``part``, when the ascending values are cut into equal weights.
+
+    Equal values stay together, in the part that holds the middle of their weight, so some parts may be missing. Weights
+    are positive integers, and null values are ignored. At most ``n_parts`` rows are collected.
+    """
+    weighed = rows.groupBy(value.alias("value")).agg(F.sum(weight).alias("weight")).where("value IS NOT NULL")
+    with working_tables(rows.sparkSession) as store:
+        ranges = store(weighed.repartitionByRange("value").withColumn("range", F.spark_partition_id()))
+        # One row per shuffle partition, so both the windows and the broadcast are bounded.
+        sums = ranges.groupBy("range").agg(F.sum("weight").cast("decimal(20, 0)").alias("own"))
+        shifts = sums.selectExpr("range", "sum(own) OVER (ORDER BY range) - own AS shift", "sum(own) OVER () AS total")
+        through = "shift + sum(weight) OVER (PARTITION BY range ORDER BY value)"
+        part = f"int((2 * ({through}) - weight) * {n_parts} div (2 * total)) AS part"
+        placed = ranges.join(F.broadcast(shifts), "range").selectExpr("value", part)
+        return placed.groupBy("part").agg(F.min("value").alias("first")).toArrow().sort_by("part")
