@@ -1,25 +1,68 @@
-"""Picking the rows of some keys out of a large table without shuffling it, however many the keys are.
+"""Picking the rows of some keys out of a large table without shuffling it.
 
-Keys are hashed into as many slots as may be broadcast, and a row passes if a wanted key shares its slot. So some other
-keys pass too, but always with all their rows, which is harmless to a caller that recomputes whatever it gets.
+The wanted keys are entered in a Bloom filter of no more slots than may be broadcast: a key sets a few of the 64 bits of
+its slot, and a row passes if its key's bits are all set. So a few other keys pass too, but always with all their rows,
+which is harmless to a caller that recomputes or checks whatever it gets. Only the slots in use are sent.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trimeter.plans.partitions import estimated_bytes
+from trimeter.plans.skew import join_lookup
 from trimeter.settings import MAX_BROADCAST_VALUES
 
 MIN_SLOTS = 16
 
+# Where in a key's hash the six-bit numbers of its bits begin.
+BIT_PLACES = (40, 46, 52, 58)
+
+# At this load about one unwanted key in six passes; at a third of it, one in a hundred.
+MAX_KEYS_PER_SLOT = 16
+
 
 def flag_wanted(rows: DataFrame, key_hash: Column, wanted: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether the row passes. ``key_hash`` is the ``xxhash64`` of its key, and ``wanted`` the keys."""
-    n_slots = max(MAX_BROADCAST_VALUES.of(rows.sparkSession), MIN_SLOTS)
-    slots = wanted.select(F.pmod(F.xxhash64(*wanted.columns), n_slots).alias(flag)).distinct()
-    marked = rows.join(F.broadcast(slots), F.pmod(key_hash, n_slots) == F.col(flag), "left")
-    return marked.withColumn(flag, F.isnotnull(flag))
+    """Add ``flag``: whether the row passes. ``key_hash`` is the ``xxhash64`` of its key, and ``wanted`` the keys.
+
+    If they ``overfill`` the filter, the rows are shuffled after all, and joined to the keys' hashes.
+    """
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_hash"))
+    if overfill(wanted):
+        listed = hashes.distinct().withColumn(flag, F.lit(True))
+        marked = join_lookup(rows.withColumn("_hash", key_hash), listed, ["_hash"], "left")
+        return marked.select(*rows.columns, F.isnotnull(flag).alias(flag))
+    n_slots = max_slots(rows.sparkSession)
+    slots = filled_slots(hashes, n_slots).toDF("_filter_slot", flag)
+    marked = rows.join(F.broadcast(slots), F.pmod(key_hash, n_slots) == F.col("_filter_slot"), "left")
+    missing = _bits(key_hash).bitwiseAND(F.bitwise_not(F.zeroifnull(flag)))
+    return marked.withColumn(flag, missing == 0).drop("_filter_slot")
 
 
 def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that pass, by the key columns that ``wanted`` has."""
     return flag_wanted(rows, F.xxhash64(*wanted.columns), wanted, "_passes").where("_passes").drop("_passes")
+
+
+def overfill(wanted: DataFrame) -> bool:
+    """Whether the keys are so many that most rows would pass. Only a large table has to be counted."""
+    capacity = MAX_KEYS_PER_SLOT * max_slots(wanted.sparkSession)
+    if estimated_bytes(wanted) <= capacity:
+        return False
+    return wanted.agg(F.approx_count_distinct(F.xxhash64(*wanted.columns))).first()[0] > capacity
+
+
+def max_slots(spark: SparkSession) -> int:
+    return max(MAX_BROADCAST_VALUES.of(spark) // 2, MIN_SLOTS)
+
+
+def filled_slots(hashes: DataFrame, n_slots: int) -> DataFrame:
+    """The filter for a table of one column of hashes: each ``slot`` in use, and its ``bits``."""
+    (key_hash,) = map(F.col, hashes.columns)
+    return hashes.groupBy(F.pmod(key_hash, n_slots).alias("slot")).agg(F.bit_or(_bits(key_hash)).alias("bits"))
+
+
+def _bits(key_hash: Column) -> Column:
+    numbers = (F.shiftright(key_hash, place).bitwiseAND(63).cast("int") for place in BIT_PLACES)
+    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in numbers))

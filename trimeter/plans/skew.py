@@ -68,20 +68,35 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], count
 
 
 def join_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, counts: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    counts: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
-    """An inner or left join with a ``table`` that does not know which of its keys are hot.
+    """An inner or left join, on ``keys`` and any ``condition``, with a ``table`` that does not know which keys are hot.
 
     They are found by counting ``rows``, unless ``counts`` gives each key's ``count`` more cheaply.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
+        return _join(rows, F.broadcast(table), keys, how, condition)
     hot = hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys, "count")
-    return join_in_slices(rows, table, keys, how, hot)
+    return join_in_slices(rows, table, keys, how, hot, condition)
 
 
-def join_in_slices(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
+def join_in_slices(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame, condition: Column | None = None
+) -> DataFrame:
     """An inner or left shuffle join, at any size, in which the rows of the ``hot_keys`` are shared among tasks."""
     copies = copy_into_slices(table.join(F.broadcast(hot), list(keys), "left"), F.coalesce(_N_SLICES, F.lit(1)))
     copies = hashed_if_it_fits(copies.drop(_N_SLICES), as_large_as=table)
-    return deal_into_slices(rows, hot, keys).join(copies, [*keys, SLICE], how).drop(SLICE)
+    return _join(deal_into_slices(rows, hot, keys), copies, [*keys, SLICE], how, condition).drop(SLICE)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return rows.join(table, list(keys), how)
+    twins = {key: f"_twin_{key}" for key in keys}
+    equal = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    return rows.join(table.withColumnsRenamed(twins), [*equal, condition], how).drop(*twins.values())
