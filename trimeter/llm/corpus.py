@@ -46,6 +46,11 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def column_named(name: str) -> Column:
+    """The column of that very name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def columns_of(rows: DataFrame) -> list[Column]:
-    """All columns of ``rows`` by name, even if the names hold dots or backticks."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    """All columns of ``rows``, whatever their names."""
+    return list(map(column_named, rows.columns))

@@ -8,11 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trimeter.llm.collocations import collocations
+from trimeter.llm.corpus import whole_text
 from trimeter.llm.line_dedup import drop_recurring_lines
 from trimeter.llm.packing import cut_into_pieces, pack_pieces
+from trimeter.llm.periodic_runs import periodic_runs, strongest_run
 from trimeter.llm.prefix_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from trimeter.llm.quality_classifier import QualityModel, grade_documents, train_quality_model
 from trimeter.llm.quality_rules import judge_documents
+from trimeter.llm.sharding import document_size, write_shards
 from trimeter.llm.simhash import fingerprint_hex, near_duplicate_groups
 from trimeter.llm.streaming_bpe import round_trip
 from trimeter.llm.token_files import read_token_files, write_token_files
@@ -30,6 +34,7 @@ WORD_BPE, WORD_BPE_END_ID = "word_bpe_49k.json", 2
 BYTE_BPE, BYTE_BPE_END_ID = "byte_bpe_50k.json", 0
 
 TOKEN_LIMIT = 512
+N_SHARDS = 24
 
 # The grades that the labels imply, from worst to best.
 JUNK, TOXIC, GOOD = range(3)
@@ -114,3 +119,44 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade and its chance of being good, by a model trained on the labels."""
     docs = read_corpus_table(spark, data_dir)
     return grade_documents(docs, model_from_labels(docs, data_dir), min_grade=GOOD)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases, with their count ``a``, that of their parts ``l`` and ``r``, and its ``n`` words."""
+    counts = "count AS a", "left_count AS l", "right_count AS r", "n_words AS n"
+    ranked = collocations(read_corpus_table(spark, data_dir))
+    return ranked.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs and the strongest of them, with digests of all and of what remains."""
+    listed = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    remaining = F.trim(F.regexp_replace("collapsed", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return (
+        periodic_runs(docs)
+        .withColumn("strongest", strongest_run(F.col("runs")))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "strongest.*",
+            F.expr("1000 * strongest.length div strongest.period AS exponent_milli"),
+            F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+            F.sha2(remaining, 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def shard_contents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the corpus as shards, and report from their files where each document lies, with a checksum.
+
+    The shards are balanced by bytes. All cuts move when a shard is added, so there is no ``grown_shard`` to promise.
+    """
+    shards = write_shards(read_corpus_table(spark, data_dir), output_folder(spark, output), N_SHARDS)
+    return shards.read(place_column="place").select(
+        "doc_id",
+        document_size().alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "place.*",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

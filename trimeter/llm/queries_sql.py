@@ -1,6 +1,9 @@
 """What SQL can state of the ready-made queries, for DuckDB. The other queries are tested against brute force."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')".format
+_ASCII_LOWER = f"translate({{}}, '{ascii_uppercase}', '{ascii_lowercase}')".format
 
 TEXT_STATISTICS = f"""
 WITH texts AS (SELECT doc_id, coalesce(text, '') AS body, {_WORDS("body")} AS words FROM documents),
@@ -41,3 +44,28 @@ judged AS (
 SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT recurs), left(min(line), 0)) AS text,
        count(*) FILTER (recurs) AS n_dropped_lines
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_ASCII_LOWER("text")}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS (
+    SELECT lang, words[start:start + size - 1] AS words, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS start FROM pieces, range(1, 5) AS sizes(size))
+    GROUP BY ALL HAVING f >= 30),
+absorbed AS (
+    SELECT shorter.lang, shorter.words
+    FROM (SELECT lang, f, len(words) AS size, unnest([words[:2], words[2:3], words[3:], words[:3], words[2:]]) AS words
+          FROM frequent) AS longer
+    JOIN frequent AS shorter USING (lang, words) WHERE len(words) < size AND 100 * longer.f >= 80 * shorter.f),
+cuts AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, rest.f AS r, k,
+           (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent ANTI JOIN absorbed USING (lang, words)) AS whole
+    JOIN frequent AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN frequent AS rest ON rest.lang = whole.lang AND rest.words = whole.words[k + 1:]),
+weakest AS (SELECT * FROM cuts QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM weakest JOIN totals USING (lang) QUALIFY rank <= 2000"""

@@ -2,13 +2,14 @@
 
 import zlib
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
-from trimeter.llm.batches import from_binary, to_binary
+from trimeter.llm.batches import from_binary, offsets_of, to_binary
 
 # A worker remembers words and their values up to this size, and then starts afresh.
 MEMO_BYTES = 56 << 20
@@ -24,6 +25,35 @@ _MAY_BEGIN = bytes(_AT_SPACE if byte in _SPACES else _AT_PUNCTUATION * (byte in
 _WIDE_SPACE_LEADS = {0xC2: 2, 0xE1: 3, 0xE2: 3, 0xE3: 3}
 
 
+class CodedWords(NamedTuple):
+    """The words of texts that lie end to end: their ``codes``, places among the ``distinct`` ones, and their bytes.
+
+    Word ``i`` runs from byte ``starts[i]`` up to ``ends[i]``, and text ``j`` has the words from ``offsets[j]`` on.
+    """
+
+    codes: np.ndarray
+    distinct: pa.Array
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, text_offsets: np.ndarray, separators: bytes = _SPACES) -> "CodedWords":
+        """Words are the runs of anything but ``separators``; the arguments are as ``from_binary`` gives them."""
+        is_inside = ~is_among(data, separators)
+        goes_on = np.zeros(len(data) + 1, bool)
+        goes_on[1:-1] = is_inside[:-1] & is_inside[1:]
+        goes_on[text_offsets] = False
+        starts, ends = np.flatnonzero(is_inside & ~goes_on[:-1]), np.flatnonzero(is_inside & ~goes_on[1:]) + 1
+        coded = to_binary(data[is_inside], offsets_of(ends - starts)).dictionary_encode()
+        return cls(coded.indices.to_numpy(), coded.dictionary, starts, ends, np.searchsorted(starts, text_offsets))
+
+
+def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """For each byte, whether it is one of the ``wanted``."""
+    return np.frombuffer(data.tobytes().translate(bytes(byte in wanted for byte in range(256))), bool)
+
+
 def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts as binary values, and the offsets of each text's words among them.
 
