@@ -26,3 +26,9 @@ def require_path(**paths: object) -> None:
     for name, path in paths.items():
         if not isinstance(path, str) or not path:
             raise ValueError(f"{name} must be a path, got {path!r}")
+
+
+def require_distinct_columns(left: Iterable[str], right: Iterable[str]) -> None:
+    """Raise ``ValueError`` if a join would give two columns the same name."""
+    if shared := sorted({name.lower() for name in left} & {name.lower() for name in right}):
+        raise ValueError(f"both tables have {', '.join(shared)}; rename on one side all but the keys")

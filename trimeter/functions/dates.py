@@ -1,12 +1,16 @@
-"""Calendar periods in UTC, whatever time zone the session is set to."""
+"""Calendar periods in UTC, whatever time zone the session is set to, and times as integers."""
 
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampType
 
 SECONDS_PER_DAY = 86_400
 
+# A ``timedelta`` between instants or dates, or a plain difference between integer times.
+Duration = timedelta | int
+
 
 def utc_day(instant: Column | str) -> Column:
     """The instant's date in UTC."""
@@ -21,3 +25,24 @@ def utc_month(instant: Column | str) -> Column:
 def utc_midnight(day: date) -> datetime:
     """The instant at which a day starts. Comparing a column with it can be pushed into a scan."""
     return datetime.combine(day, time.min, timezone.utc)
+
+
+def ticks_of(rows: DataFrame, name: str) -> Column:
+    """A column of times as long integers: instants and dates in microseconds since 1970, integers as they are."""
+    match rows.schema[name].dataType:
+        case TimestampType():
+            return F.unix_micros(name)
+        case DateType():
+            return F.unix_date(name) * duration_ticks(timedelta(days=1))
+        case IntegralType():
+            return F.col(name).cast("long")
+        case other:
+            raise ValueError(f"{name} must hold instants, dates or integers, not {other.simpleString()}")
+
+
+def duration_ticks(duration: Duration) -> int:
+    """A duration in the unit of ``ticks_of``. A negative one is refused."""
+    ticks = duration // timedelta(microseconds=1) if isinstance(duration, timedelta) else duration
+    if ticks < 0:
+        raise ValueError(f"a duration cannot be negative, got {duration!r}")
+    return ticks

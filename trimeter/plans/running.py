@@ -1,6 +1,14 @@
-"""Running totals per key that share the history of a hot key among many tasks."""
+"""Running aggregates per key that share the history of a hot key among many tasks.
 
-from pyspark.sql import DataFrame, Window
+A plain window would give one task all rows of a key. Here long histories are cut into stretches of time. The window
+runs within each stretch, and what the other stretches amount to is carried in, so the rows are shuffled once and never
+stored. Rows right on a cut, of which there may be any number, need no window and are not brought together.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trimeter.functions.binding import once
@@ -12,40 +20,64 @@ CUTS_PER_TASK = 16
 
 _IS_ON_CUT = "_stretch % 2 = 1"
 
+# For each aggregate, how its results over two sets of rows give that over both.
+MERGE = {F.sum: lambda one, other: F.coalesce(one + other, one, other), F.min: F.least, F.max: F.greatest}
+
+
+class Fold(NamedTuple):
+    """``F.sum``, ``F.min`` or ``F.max`` of a value over the key's earlier rows, or its ``later`` ones; null if none.
+
+    ``with_ties`` takes in the rows of the same time, the row itself among them. Without, times must be integers.
+    """
+
+    aggregate: Callable[[Column], Column]
+    value: Column
+    with_ties: bool = True
+    later: bool = False
+
+    def over(self, group: Sequence[str], time: str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy(F.desc(time) if self.later else time)
+        frame = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow if self.with_ties else -1)
+        return self.aggregate(self.value).over(frame)
+
 
 def running_totals(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Add ``running_count`` and ``running_sum`` over the key's rows up to this ``time``, all ties included.
+    """Add ``running_count`` and ``running_sum`` over the key's rows up to this ``time``, all ties included."""
+    totals = {"running_count": Fold(F.sum, F.lit(1)), "running_sum": Fold(F.sum, F.col(value))}
+    return running(rows, [key], time, totals)
+
 
-    A plain window would give one task all rows of a key. Here long histories are cut into stretches of time. The window
-    runs within each stretch, and the totals of the earlier ones are added, so the rows are shuffled once and never
-    stored. Rows right on a cut, of which there may be any number, need no window and are not brought together.
-    Neither ``key`` nor ``time`` may be null, and ``rows`` must be the same each time they are read.
+def running(rows: DataFrame, keys: Sequence[str], time: str, folds: Mapping[str, Fold]) -> DataFrame:
+    """Add a column for each of the named ``folds``.
+
+    Neither the ``keys`` nor ``time`` may be null, and ``rows`` must be the same each time they are read.
     """
+    if not keys:
+        raise ValueError("name at least one key; for a single history, add a constant column")
     # A fixed number, because Spark would merge partitions by their compressed size, which for copies is next to none.
     n_tasks = fixed_partitions_for(rows)
-    divided = _with_stretches(rows, key, time, CUTS_PER_TASK * n_tasks)
-    carried = _carried_totals(divided.where("_is_cut"), key, value)
-    task = F.when(F.expr(_IS_ON_CUT), F.spark_partition_id()).otherwise(F.hash(key, "_stretch"))
+    divided, stretch = _with_stretches(rows, keys, time, CUTS_PER_TASK * n_tasks), [*keys, "_stretch"]
+    task = F.when(F.expr(_IS_ON_CUT), F.spark_partition_id()).otherwise(F.hash(*stretch))
     dealt = divided.withColumn("_task", F.pmod(task, n_tasks)).repartitionById(n_tasks, "_task")
-    so_far = Window.partitionBy(key, "_stretch", "_task").orderBy(time)
-    summed = dealt.withColumns({"_n": F.count("*").over(so_far), "_sum": F.sum(value).over(so_far)})
-    return summed.join(F.broadcast(carried), [key, "_stretch"], "left").select(
-        *rows.columns,
-        F.expr(f"zeroifnull(_carried_n) + if({_IS_ON_CUT}, 0, _n) AS running_count"),
-        F.expr(f"zeroifnull(_carried_sum) + if({_IS_ON_CUT}, 0, _sum) AS running_sum"),
+    within = dealt.withColumns({name: fold.over([*stretch, "_task"], time) for name, fold in folds.items()})
+    merged = (
+        MERGE[fold.aggregate](F.when(~F.expr(_IS_ON_CUT), F.col(name)), F.col("_carried")[name]).alias(name)
+        for name, fold in folds.items()
     )
+    carried = _carried(divided.where("_is_cut"), keys, folds)
+    return within.join(F.broadcast(carried), stretch, "left").select(*rows.columns, *merged)
 
 
-def _with_stretches(rows: DataFrame, key: str, time: str, n_cuts: int) -> DataFrame:
+def _with_stretches(rows: DataFrame, keys: Sequence[str], time: str, n_cuts: int) -> DataFrame:
     """Add ``_is_cut``, whether the key has cuts, and ``_stretch``: 2i just before its cut i, and 2i + 1 right on it.
 
     The cuts are the times of about ``n_cuts`` sampled rows, and at most twice as many, so a key gets them in proportion
     to its rows. They decide only where work is done.
     """
     most = 2 * n_cuts
-    sample = rows.select(key, time).sample(n_cuts / max(rows.count(), n_cuts), seed=0).limit(most)
-    cuts = checkpoint(sample.groupBy(key).agg(F.sort_array(F.collect_set(time)).alias("_cuts")))
-    searched, below = rows.join(F.broadcast(cuts), key, "left").withColumn("_below", F.lit(0)), F.col("_below")
+    sample = rows.select(*keys, time).sample(n_cuts / max(rows.count(), n_cuts), seed=0).limit(most)
+    cuts = checkpoint(sample.groupBy(*keys).agg(F.sort_array(F.collect_set(time)).alias("_cuts")))
+    searched, below = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_below", F.lit(0)), F.col("_below")
     # A binary search for the number of earlier cuts, written out step by step so that Spark compiles it.
     for power in reversed(range(most.bit_length())):
         further = below + (1 << power)
@@ -56,13 +88,14 @@ def _with_stretches(rows: DataFrame, key: str, time: str, n_cuts: int) -> DataFr
     return searched.select(*rows.columns, F.isnotnull("_cuts").alias("_is_cut"), stretch.alias("_stretch"))
 
 
-def _carried_totals(divided: DataFrame, key: str, value: str) -> DataFrame:
-    """For each stretch, the totals of the key's earlier ones, and on a cut its own too. At most three rows per cut."""
-    stretches = divided.groupBy(key, "_stretch").agg(F.count("*").alias("_n"), F.sum(value).alias("_sum"))
-    through = Window.partitionBy(key).orderBy("_stretch")
-    before = through.rowsBetween(Window.unboundedPreceding, -1)
-    carried = {
-        f"_carried{total}": F.when(F.expr(_IS_ON_CUT), F.sum(total).over(through)).otherwise(F.sum(total).over(before))
-        for total in ("_n", "_sum")
-    }
-    return stretches.withColumns(carried).drop("_n", "_sum")
+def _carried(divided: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """For each stretch, the folds over the key's other ones, and on a cut over its ties. At most three rows per cut."""
+
+    def beyond(name: str, fold: Fold) -> Column:
+        on_cut = fold._replace(value=F.col(name))
+        between_cuts = on_cut._replace(with_ties=False)
+        return F.when(F.expr(_IS_ON_CUT), on_cut.over(keys, "_stretch")).otherwise(between_cuts.over(keys, "_stretch"))
+
+    own = (fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+    carried = F.struct(*(beyond(name, fold).alias(name) for name, fold in folds.items()))
+    return divided.groupBy(*keys, "_stretch").agg(*own).select(*keys, "_stretch", carried.alias("_carried"))
