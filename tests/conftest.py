@@ -46,6 +46,11 @@ def either_plan(request, spark):
         yield
 
 
+@pytest.fixture
+def every_load_is_small(monkeypatch):
+    monkeypatch.setattr("trimeter.incremental.ratings.LARGE_SHARE", 2)
+
+
 @pytest.fixture
 def tables(request) -> str:
     """The folder of the fixture that an indirect parameter names."""

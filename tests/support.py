@@ -57,6 +57,11 @@ def largest_partition_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def bytes_read(spark) -> int:
+    """How much a local session, its tasks included, has read from files so far."""
+    return sum(figures.getBytesRead() for figures in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def rows_of(table) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table as tuples, with instants in UTC."""
     arrow = table if isinstance(table, pa.Table) else table.toArrow()

@@ -1,6 +1,7 @@
 """Rating tables that follow re-ratings, copies and late deliveries."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from trimeter.functions.numbers import NOISE
 from trimeter.incremental.loads import MaintainedTable
 from trimeter.operators.ratings.normalize import usable_ratings
+from trimeter.plans.concurrency import run_together
 from trimeter.plans.partitions import estimated_bytes
 from trimeter.plans.scratch import working_tables
-from trimeter.plans.sieve import flag_wanted, sift
+from trimeter.plans.sieve import flag_wanted
 from trimeter.plans.skew import join_summary
-from trimeter.plans.summaries import side_by_side
+from trimeter.sinks.buckets import BucketedTable
 from trimeter.sinks.tables import MergedTable
 
 LARGE_SHARE = 1 / 8
@@ -61,35 +63,44 @@ class RatingHistory:
     """All that product scores need to know of past ratings: each user's totals, and their best rating of each product.
 
     A stored maximum alone would not do, because it falls when the rater behind it rates something else highly.
+    Both are bucketed by user. With ``by_product``, a second copy of the pairs is bucketed by product.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, by_product: bool = False):
+        self._users = BucketedTable(spark, f"{folder}/users", self._add_up_users, "user_id")
         # Pairs seldom repeat, so merging their folders saves little and can be rare.
-        self._pairs = MergedTable(spark, f"{folder}/pairs", self._best_ratings, fan_in=10)
-        self._users = MergedTable(spark, f"{folder}/users", self._add_up_users)
+        names = {"user_id": "pairs"} | ({"product_id": "pairs_by_product"} if by_product else {})
+        self._pairs = {
+            key: BucketedTable(spark, f"{folder}/{name}", self._best_ratings, key, fan_in=10)
+            for key, name in names.items()
+        }
 
     def add(self, ratings: DataFrame, load: str) -> None:
         totals = as_totals(ratings)
-        self._pairs.merge(totals.select("user_id", "product_id", "best"), load)
-        self._users.merge(totals.withColumn("favourite", F.xxhash64("product_id")).drop("product_id"), load)
+        changes = dict.fromkeys(self._pairs.values(), totals.select("user_id", "product_id", "best"))
+        changes[self._users] = totals.withColumn("favourite", F.xxhash64("product_id")).drop("product_id")
+        run_together(ratings.sparkSession, *(partial(table.merge, rows, load) for table, rows in changes.items()))
 
-    def newest_share(self) -> float:
-        """The share of the stored pairs, by size, that the last load wrote."""
-        newest = self._pairs.spark.read.schema(self.pairs().schema).parquet(self._pairs.folders()[0])
-        return estimated_bytes(newest) / estimated_bytes(self.pairs())
+    def newest_is_large(self) -> bool:
+        """Whether the last load wrote so much of the history that reading all costs only a fixed multiple of that."""
+        return estimated_bytes(self._pairs["user_id"].read_newest()) >= LARGE_SHARE * estimated_bytes(self.pairs())
 
     def pairs(self) -> DataFrame:
-        """``user_id``, ``product_id`` and ``best``; a pair may repeat. A filter on a few users skips most pages."""
-        return self._pairs.read_unmerged()
+        """``user_id``, ``product_id`` and ``best``; a pair may repeat."""
+        return self._pairs["user_id"].read_unmerged()
+
+    def pairs_of(self, wanted: DataFrame, key: str) -> DataFrame:
+        """All ``pairs`` of at least the users, or the products, that ``wanted`` has in its column ``key``."""
+        return self._pairs[key].look_up_unmerged(wanted)
 
     def users(self, among: DataFrame | None = None) -> DataFrame:
         """The totals, ``mean_rating`` and ``favourite`` of all users, or at least of those in ``among``."""
-        chosen = self._users.read_part(lambda rows: rows if among is None else sift(rows, among.select("user_id")))
+        chosen = self._users.read() if among is None else self._users.look_up(among)
         return chosen.withColumn("mean_rating", mean_of_totals())
 
     @staticmethod
     def _best_ratings(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id", "product_id").agg(F.max("best").alias("best")).sortWithinPartitions("user_id")
+        return rows.groupBy("user_id", "product_id").agg(F.max("best").alias("best"))
 
     @staticmethod
     def _add_up_users(rows: DataFrame) -> DataFrame:
@@ -108,14 +119,15 @@ class ProductScores(MaintainedTable):
     """Each product's ``max_norm_rating``; ``changed_in`` names the last load in which it appeared or moved.
 
     A load changes the means of its own users only. Their ratings are scored again and may raise a product; a product
-    can fall only if one of them holds its score, and only then are its other raters consulted. The rest of the history
-    is scanned but not shuffled, and only the products reached are written. A load that is itself a large share of the
-    history rescores everything, which gives the same scores and still costs a fixed multiple of the load.
+    falls only if one of them held its score and none of them still reaches it, and only then are its other raters
+    consulted. Just the buckets of those users and products are opened, and just the products reached are written. A load
+    that is itself a large share of the history rescores everything, which gives the same scores and still costs a fixed
+    multiple of the load.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._history = RatingHistory(spark, f"{folder}/history")
-        self.result = MergedTable(spark, f"{folder}/scores", self._latest)
+        self._history = RatingHistory(spark, f"{folder}/history", by_product=True)
+        self.result = BucketedTable(spark, f"{folder}/scores", self._latest, "product_id")
 
     def read(self) -> DataFrame:
         changed_in = F.element_at(F.lit(self.result.loads), F.col("changed_at")).alias("changed_in")
@@ -124,36 +136,36 @@ class ProductScores(MaintainedTable):
     def _update(self, rows: DataFrame, load: str) -> None:
         self._history.add(rows, load)
         ratings = usable_ratings(rows)
-        if not self.result.loads or self._history.newest_share() >= LARGE_SHARE:
-            offers = score_pairs(self._history.pairs(), self._history.users()).withColumn("is_whole", F.lit(True))
-            self._merge(offers, self.result.read() if self.result.loads else offers.limit(0), ratings, load)
+        if not self.result.loads or self._history.newest_is_large():
+            scores = score_pairs(self._history.pairs(), self._history.users())
+            self._merge(ratings, load, self.result.read_unmerged() if self.result.loads else None, scores)
             return
         with working_tables(rows.sparkSession) as store:
-            pairs = store(self._pairs_to_score(ratings.select("user_id")))
-            before = self.result.read_part(lambda scores: sift(scores, pairs.select("product_id")))
-            self._merge(score_pairs(pairs, self._history.users(pairs), "is_whole"), before, ratings, load)
-
-    def _pairs_to_score(self, raters: DataFrame) -> DataFrame:
-        """The pairs of these users, and all pairs, marked ``is_whole``, of the products whose score they may hold."""
-        held = flag_wanted(self.result.read_unmerged(), F.col("holder"), raters, "is_held").where("is_held")
-        pairs = flag_wanted(self._history.pairs(), F.xxhash64("product_id"), held.select("product_id"), "is_whole")
-        return flag_wanted(pairs, F.xxhash64("user_id"), raters, "is_theirs").where("is_whole OR is_theirs")
-
-    def _merge(self, offers: DataFrame, before: DataFrame, ratings: DataFrame, load: str) -> None:
-        """An offer from all of a product's raters replaces its score; one from some of them only if it is higher."""
-        counts = ratings.groupBy("product_id").agg(F.count("*").alias("n_ratings"))
-        standing = before.selectExpr("product_id", "max_norm_rating AS was", "holder AS held_by")
-        reached = side_by_side(offers, counts, standing, keys=["product_id"]).where("holder IS NOT NULL")
-        stands, version = "NOT is_whole AND was >= max_norm_rating", len(self.result.loads) + 1
-        changes = reached.selectExpr(
-            "product_id",
-            "zeroifnull(n_ratings) AS n_ratings",
-            f"if({stands}, was, max_norm_rating) AS max_norm_rating",
-            f"if({stands}, held_by, holder) AS holder",
-            f"if({stands} OR abs(max_norm_rating - was) <= {NOISE}, NULL, {version}) AS changed_at",
-            f"{version} AS version",
+            raters = ratings.select("user_id")
+            offers = store(score_pairs(self._history.pairs_of(raters, "user_id"), self._history.users(raters)))
+            before = store(self.result.look_up(offers))
+            unmatched = before.join(offers.toDF("product_id", "offer", "offered_by"), "product_id")
+            unmatched = unmatched.where("offer < max_norm_rating").select(*offers.columns)
+            held = store(flag_wanted(unmatched, F.col("holder"), raters, "has_fallen"))
+            fallen = held.where("has_fallen").select("product_id")
+            pairs = store(self._history.pairs_of(fallen, "product_id"))
+            rescored = score_pairs(pairs, self._history.users(pairs)).join(fallen, "product_id", "semi")
+            standing = held.where("NOT has_fallen").drop("has_fallen")
+            self._merge(ratings, load, before, offers.join(held, "product_id", "anti").union(standing).union(rescored))
+
+    def _merge(self, ratings: DataFrame, load: str, before: DataFrame | None, scores: DataFrame) -> None:
+        """Store the new ``scores``, among which are those of all products rated. One shuffle lines everything up."""
+        version = len(self.result.loads) + 1
+        stacked = scores.unionByName(ratings.selectExpr("product_id", "1 AS rated"), allowMissingColumns=True)
+        earlier = scores.limit(0).withColumn("version", F.lit(0)) if before is None else before
+        stacked = stacked.unionByName(earlier.selectExpr("product_id", "max_norm_rating AS was", "version"), True)
+        has_stayed = f"abs(max(max_norm_rating) - max_by(was, version)) <= {NOISE}"
+        changes = stacked.groupBy("product_id").agg(
+            F.count("rated").alias("n_ratings"),
+            *(F.max(name).alias(name) for name in ("max_norm_rating", "holder")),
+            F.expr(f"if({has_stayed}, NULL, {version}) AS changed_at"),
         )
-        self.result.merge(changes, load)
+        self.result.merge(changes.where("holder IS NOT NULL").withColumn("version", F.lit(version)), load)
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:

@@ -28,13 +28,17 @@ def flag_wanted(rows: DataFrame, key_hash: Column, wanted: DataFrame, flag: str)
 
     If they ``overfill`` the filter, the rows are shuffled after all, and joined to the keys' hashes.
     """
-    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_hash"))
-    if overfill(wanted):
-        listed = hashes.distinct().withColumn(flag, F.lit(True))
-        marked = join_lookup(rows.withColumn("_hash", key_hash), listed, ["_hash"], "left")
-        return marked.select(*rows.columns, F.isnotnull(flag).alias(flag))
+    if not overfill(wanted):
+        return flag_by_filter(rows, key_hash, wanted, flag)
+    listed = wanted.select(F.xxhash64(*wanted.columns).alias("_hash")).distinct().withColumn(flag, F.lit(True))
+    marked = join_lookup(rows.withColumn("_hash", key_hash), listed, ["_hash"], "left")
+    return marked.select(*rows.columns, F.isnotnull(flag).alias(flag))
+
+
+def flag_by_filter(rows: DataFrame, key_hash: Column, wanted: DataFrame, flag: str) -> DataFrame:
+    """``flag_wanted`` without a shuffle, however many rows then pass."""
     n_slots = max_slots(rows.sparkSession)
-    slots = filled_slots(hashes, n_slots).toDF("_filter_slot", flag)
+    slots = filled_slots(wanted.select(F.xxhash64(*wanted.columns).alias("hash")), n_slots).toDF("_filter_slot", flag)
     marked = rows.join(F.broadcast(slots), F.pmod(key_hash, n_slots) == F.col("_filter_slot"), "left")
     missing = _bits(key_hash).bitwiseAND(F.bitwise_not(F.zeroifnull(flag)))
     return marked.withColumn(flag, missing == 0).drop("_filter_slot")
@@ -45,6 +49,13 @@ def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return flag_wanted(rows, F.xxhash64(*wanted.columns), wanted, "_passes").where("_passes").drop("_passes")
 
 
+def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``sift`` for rows that are about to be shuffled anyway: if the keys ``overfill`` the filter, all pass."""
+    if overfill(wanted):
+        return rows
+    return flag_by_filter(rows, F.xxhash64(*wanted.columns), wanted, "_passes").where("_passes").drop("_passes")
+
+
 def overfill(wanted: DataFrame) -> bool:
     """Whether the keys are so many that most rows would pass. Only a large table has to be counted."""
     capacity = MAX_KEYS_PER_SLOT * max_slots(wanted.sparkSession)

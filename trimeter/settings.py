@@ -23,6 +23,9 @@ MAX_BROADCAST_VALUES = Setting("spark.trimeter.maxBroadcastValues", 4_000_000)
 # A key with more rows than this is hot: its rows are dealt over several tasks.
 ROWS_PER_SLICE = Setting("spark.trimeter.rowsPerSlice", 10_000)
 
+# A bucketed table splits a folder until a bucket, the least that a lookup reads, has at most about this many rows.
+ROWS_PER_BUCKET = Setting("spark.trimeter.rowsPerBucket", 1_000_000)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 

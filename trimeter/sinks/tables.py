@@ -80,6 +80,10 @@ class StoredTable:
         """The table as of its last commit."""
         return self._read(self.folders())
 
+    def read_newest(self) -> DataFrame:
+        """What the last commit wrote."""
+        return self._read(self.folders()[:1])
+
     def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows`` to the table, unless ``load`` has been applied."""
         self._commit(rows, load, first=len(self._commits) + 1)
@@ -95,17 +99,21 @@ class StoredTable:
             logger.info("%s already has load %s", self.path, load)
             return
         commit = Commit(len(self._commits) + 1, first, load, uuid.uuid4().hex[:8])
-        rows.write.parquet(f"{self.path}/{commit.name}")
+        schema = self._write(rows, f"{self.path}/{commit.name}")
         write_lines(self.spark, f"{self._markers}/{commit.name}", [])
         self._commits.append(commit)
-        self._schema = rows.schema
+        self._schema = schema
         logger.info("%s took load %s", self.path, load)
 
+    def _write(self, rows: DataFrame, path: str) -> StructType:
+        rows.write.parquet(path)
+        return rows.schema
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
 
 class MergedTable(StoredTable):
@@ -135,10 +143,6 @@ class MergedTable(StoredTable):
         """The stored rows, among which a key may repeat. Saves a shuffle for a reader that aggregates anyway."""
         return super().read()
 
-    def read_part(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """``choose(read())`` for a filter on the keys, which is applied first so that only its rows are shuffled."""
-        return self._combine(choose(self.read_unmerged()))
-
     def merge(self, changes: DataFrame, load: str) -> None:
         """Insert the new keys of ``changes`` and update the known ones, unless ``load`` has been applied."""
         number, span = len(self._commits) + 1, 1
@@ -147,11 +151,16 @@ class MergedTable(StoredTable):
         first = number - span + 1
         if span > 1:
             changes = self._read(self.folders(since=first)).unionByName(changes)
-        self._commit(self._combine(changes), load, first)
+        self._commit(changes, load, first)
+
+    def _write(self, rows: DataFrame, path: str) -> StructType:
+        return super()._write(self._combine(rows), path)
 
 
-def save_table(rows: DataFrame, path: str, note: Iterable[str] = (), **write_options: object) -> DataFrame:
-    """Make ``rows`` the plain Parquet table at ``path``, with the lines of a ``note``, and return what was written.
+def save_table(
+    rows: DataFrame, path: str, note: Iterable[str] = (), file_format: str = "parquet", **write_options: object
+) -> DataFrame:
+    """Make ``rows`` the plain table at ``path``, with the lines of a ``note``, and return what was written.
 
     The table is written under a hidden name and renamed when complete, so a failure leaves an earlier version in place.
     Nothing is deleted: that version moves to ``_<name>.superseded-*`` beside it, where Spark's readers do not look.
@@ -164,12 +173,12 @@ def save_table(rows: DataFrame, path: str, note: Iterable[str] = (), **write_opt
     if is_taken and NOTE not in list_names(spark, path):
         raise FileExistsError(f"{path} exists, and is not a table that was saved by this library")
     draft, superseded = (f"{parent}{slash}_{name}.{state}-{uuid.uuid4().hex[:8]}" for state in ("draft", "superseded"))
-    rows.write.options(**write_options).parquet(draft)
+    rows.write.save(draft, file_format, **write_options)
     write_lines(spark, f"{draft}/{NOTE}", note)
     if is_taken:
         rename(spark, path, superseded)
     rename(spark, draft, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.load(path, file_format, rows.schema)
 
 
 def read_note(spark: SparkSession, path: str) -> list[str]:

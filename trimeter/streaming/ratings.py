@@ -40,8 +40,8 @@ class LiveTopProducts(LiveTable):
     """The ``top_t`` products, revised after each batch because new ratings shift their users' means.
 
     Only the few users whose best rating lies far enough above their mean can decide the list. A stored shortlist of
-    them is revised from the users in each batch, and only its contenders' ratings are read. All users are merged again
-    only if the shortlist no longer provably holds every contender.
+    them is revised from the users in each batch, so only the buckets of those users and of the contenders are opened.
+    All users are merged again only if the shortlist no longer provably holds every contender.
     """
 
     def __init__(self, spark: SparkSession, folder: str, top_t: int):
@@ -58,19 +58,20 @@ class LiveTopProducts(LiveTable):
     def _update(self, rows: DataFrame, load: str) -> None:
         self._history.add(rows, load)
         shortlist = self._revised_shortlist(rows)
-        listed = self.spark.createDataFrame(shortlist.users.select(["user_id"]))
+        listed = self.spark.createDataFrame(shortlist.users).drop("lead")
         self._shortlist.replace(listed.withColumn("ceiling", F.lit(shortlist.ceiling)).coalesce(1), load)
         if (few := shortlist.contenders(self._top_t)) is None:
             scores = score_pairs(self._history.pairs(), self._history.users())
         else:
-            theirs = self._history.pairs().where(F.col("user_id").isin(few["user_id"].to_pylist()))
-            scores = score_pairs(theirs, self.spark.createDataFrame(few))
+            contenders = self.spark.createDataFrame(few)
+            scores = score_pairs(self._history.pairs_of(contenders, "user_id"), contenders)
         self.result.replace(top_scores(scores, self._top_t), load)
 
     def _revised_shortlist(self, ratings: DataFrame) -> Shortlist:
-        if self._shortlist.loads and (listed := self._shortlist.read().first()):
-            known = self._shortlist.read().select("user_id").union(ratings.select("user_id"))
-            revised = Shortlist.of(self._history.users(known), listed["ceiling"])
+        if self._shortlist.loads and not self._history.newest_is_large() and (listed := self._shortlist.read().first()):
+            known = self._shortlist.read().drop("ceiling").unionByName(self._history.users(ratings))
+            newest = (F.max_by(name, "n_ratings").alias(name) for name in known.drop("user_id").columns)
+            revised = Shortlist.of(known.groupBy("user_id").agg(*newest), listed["ceiling"])
             if revised.contenders(self._top_t) is not None:
                 return revised
         return Shortlist.of(self._history.users())
