@@ -63,6 +63,12 @@ def test_the_job_equals_brute_force_and_delivers_its_clustering(spark, medium_di
     assert sorted(rows_of(read_clustering(spark, f"{tmp_path}/lines").drop("point_id"))) == sorted(clustered)
 
 
+def test_the_job_can_be_run_again_into_the_same_folder(spark, empty_dir, awkward_dir, tmp_path):
+    queries.density_clusters(spark, empty_dir, str(tmp_path))
+    clustered = queries.density_clusters(spark, awkward_dir, str(tmp_path)).where("density_cluster_id IS NOT NULL")
+    assert read_clustering(spark, f"{tmp_path}/lines").count() == clustered.count() > 0
+
+
 def test_no_points_and_bad_parameters(spark, empty_dir):
     assert queries.density_clusters(spark, empty_dir).collect() == []
     with pytest.raises(ValueError, match="radius"):

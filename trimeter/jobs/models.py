@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from trimeter.arguments import require_path
 from trimeter.jobs.outcome import Outcome, fill_in, publish
@@ -11,7 +11,6 @@ from trimeter.operators.clustering.agreement import agreement_scores, label_over
 from trimeter.operators.clustering.density import density_clusters
 from trimeter.operators.clustering.learning import choose_cluster_count, learn_clustering
 from trimeter.operators.ratings.prediction import held_out_error, predict_held_out
-from trimeter.sinks.files import list_names
 from trimeter.sinks.tables import save_table
 from trimeter.sources.points import format_point_lines
 
@@ -23,18 +22,18 @@ ERROR_REPORT = (
 
 
 def run_clustering_job(points: DataFrame, k: int, output: str) -> DataFrame:
-    """Learn a clustering and write it, as the silhouette job reads it, to the new folder ``lines`` in ``output``."""
-    folder = _new_lines_folder(points.sparkSession, output)
+    """Learn a clustering and write it, as the silhouette job reads it, to the folder ``lines`` in ``output``."""
+    require_path(output=output)
     learned = learn_clustering(points, k)
-    format_point_lines(learned).write.text(folder)
+    _save_lines(learned, output)
     return learned
 
 
 def run_density_job(points: DataFrame, radius: float, min_points: int, output: str) -> DataFrame:
     """Find the dense clusters, and write their points like ``run_clustering_job``; noise is only returned."""
-    folder = _new_lines_folder(points.sparkSession, output)
+    require_path(output=output)
     found = density_clusters(points, radius, min_points)
-    format_point_lines(found.where("cluster_id IS NOT NULL")).write.text(folder)
+    _save_lines(found.where("cluster_id IS NOT NULL"), output)
     return found
 
 
@@ -60,8 +59,5 @@ def run_prediction_job(ratings: DataFrame, cutoff: datetime, output: str) -> Out
     return publish(result, fill_in(ERROR_REPORT, held_out_error(predictions)), output)
 
 
-def _new_lines_folder(spark: SparkSession, output: str) -> str:
-    require_path(output=output)
-    if list_names(spark, f"{output}/lines"):
-        raise FileExistsError(f"{output}/lines already holds a clustering")
-    return f"{output}/lines"
+def _save_lines(points: DataFrame, output: str) -> None:
+    save_table(format_point_lines(points), f"{output}/lines", file_format="text")
