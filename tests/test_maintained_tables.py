@@ -36,6 +36,8 @@ RESUMABLE = [
     (clustering.stream_cluster_profiles, clustering_sql.CLUSTER_CENTRES_AND_COHESION),
     (clustering.stream_cluster_sample, clustering_sql.LOWEST_DRAW_SAMPLE),
     (clustering.stream_score_points, clustering_sql.LATER_POINT_SILHOUETTES),
+    (ratings.stream_rater_sessions, ratings_sql.RATER_SESSIONS),
+    (clustering.stream_cluster_drift_alarms, clustering_sql.DRIFT_ALARMS),
 ]
 
 
@@ -146,11 +148,6 @@ def test_a_small_load_rescores_and_writes_little(spark, tmp_path):
     assert_same_rows(scores.read().select("product_id", "max_norm_rating"), max_normalized_rating(history.union(load)))
 
 
-@pytest.fixture
-def every_load_is_small(monkeypatch):
-    monkeypatch.setattr("trimeter.incremental.ratings.LARGE_SHARE", 2)
-
-
 def test_rescoring_only_the_products_reached_gives_the_same_scores(spark, sample_dir, every_load_is_small):
     scores = ratings.refresh_product_scores(spark, sample_dir)
     assert_matches_sql(scores, ratings_sql.PRODUCT_SCORES_AFTER_LOADS, sample_dir)

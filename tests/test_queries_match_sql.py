@@ -85,6 +85,13 @@ CASES = [
     (clustering.stream_cluster_profiles, clustering_sql.CLUSTER_CENTRES_AND_COHESION),
     (clustering.stream_cluster_sample, clustering_sql.LOWEST_DRAW_SAMPLE),
     (clustering.stream_score_points, clustering_sql.LATER_POINT_SILHOUETTES),
+    (clustering.labels_as_of, clustering_sql.LABELS_BESIDE_BASELINE),
+    (clustering.cluster_scatter_rollup, clustering_sql.SCATTER_ROLLUP),
+    (ratings.rating_anomalies, ratings_sql.RATING_ANOMALIES),
+    (ratings.rating_bursts, ratings_sql.RATING_BURSTS),
+    (ratings.rater_sessions, ratings_sql.RATER_SESSIONS),
+    (ratings.stream_rater_sessions, ratings_sql.RATER_SESSIONS),
+    (clustering.stream_cluster_drift_alarms, clustering_sql.DRIFT_ALARMS),
 ]
 
 # The fixture that names the tables, and the session settings under which they are read.

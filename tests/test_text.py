@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, on_tables, rows_of, run_sql
-from trimeter.operators.text import counts, sketches
+from tests.support import assert_matches_sql, assert_same_rows, frame, on_tables, rows_of, run_sql
+from trimeter.operators.text import counts, overlap, sketches
 from trimeter.operators.text.separation import vocabulary_silhouette
 from trimeter.operators.text.statistics import corpus_summary, document_word_stats
 from trimeter.queries import text as queries
@@ -90,3 +90,22 @@ def test_frequent_words_are_all_found_and_closely_counted(spark, monkeypatch, ta
     for word, estimate, total in reported:
         assert total == true.total() and true[word] >= 0.0008 * total
         assert abs(estimate - true[word]) <= math.ceil(0.0001 * total)
+
+
+@on_tables("sample_dir", "awkward_dir", "empty_dir")
+def test_vocabularies_that_fit_their_sketches_are_compared_exactly(spark, tables, monkeypatch):
+    monkeypatch.setattr(overlap, "SKETCHES_PER_BLOCK", 2)
+    assert_matches_sql(queries.approx_vocabulary_overlap(spark, tables), text_sql.EXACT_VOCABULARY_OVERLAP, tables)
+
+
+def test_larger_vocabularies_are_compared_within_four_standard_errors_even_load_by_load(spark):
+    vocabularies = {"a": range(900_000), "b": range(600_000, 1_000_000), "c": range(899_000, 902_000), "d": range(-9, 0)}
+    docs = spark.createDataFrame([(feed, words.start, words.stop) for feed, words in vocabularies.items()])
+    docs = docs.selectExpr("_1 AS feed", "explode(sequence(_2, _3 - 1)) AS id").selectExpr("*", "string(id) AS text")
+    earlier, later = (overlap.vocabulary_sketches(docs.where(f"id % 3 != {rest}"), "feed") for rest in (0, 1))
+    found = rows_of(overlap.compare_sketches(overlap.unite_sketches(earlier.union(later), "feed"), "feed"))
+    assert len(found) == 6
+    for *feeds, shared, only_own, only_other in found:
+        own, other = (set(vocabularies[feed]) for feed in feeds)
+        for estimate, words in ((shared, own & other), (only_own, own - other), (only_other, other - own)):
+            assert abs(estimate - len(words)) <= 4 * math.sqrt(len(words) * len(own | other) / 2**overlap.LOG_HASHES)

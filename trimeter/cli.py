@@ -4,16 +4,19 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from trimeter.functions.draws import DEFAULT_SEED, fine_draw, portable_draw
 from trimeter.jobs import ingest
+from trimeter.jobs.audits import run_burst_job, run_label_audit_job
 from trimeter.jobs.corpus_summary import run_corpus_summary_job
 from trimeter.jobs.outcome import Outcome
 from trimeter.jobs.silhouette import run_silhouette_job
 from trimeter.jobs.top_products import run_top_products_job
+from trimeter.operators.ratings.bursts import BurstRule
 from trimeter.queries import clustering, ratings, text
 from trimeter.queries.inputs import output_folder
 from trimeter.sinks.tables import save_table
@@ -33,6 +36,10 @@ def positive_integer(argument: str) -> int:
     return int(argument)
 
 
+def hours(argument: str) -> timedelta:
+    return timedelta(hours=float(argument))
+
+
 ARGUMENTS = {
     "path": {"help": "a file, folder or glob of text, or a Parquet table"},
     "k": {"type": positive_integer, "help": "number of clusters; labels run from 0 to k-1"},
@@ -41,6 +48,19 @@ ARGUMENTS = {
     "top_t": {"type": positive_integer, "metavar": "T", "help": "number of products to report"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder with the Parquet tables"},
+    "table": {"help": "a Parquet table"},
+    "--window": {"type": hours, "default": BurstRule.window, "metavar": "HOURS", "help": "default: %(default)s"},
+    "--min-ratings": {
+        "type": positive_integer,
+        "default": BurstRule.min_ratings,
+        "help": "fewest ratings in a busy window (default: %(default)s)",
+    },
+    "--rate-multiple": {
+        "type": float,
+        "default": BurstRule.rate_multiple,
+        "help": "least multiple of the product's daily rate in a busy window (default: %(default)s)",
+    },
+    "--baseline-run": {"type": int, "help": "the run to compare with (default: the lowest)"},
     "--dimension": {"type": positive_integer, "help": "coordinates per point (default: what most lines have)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the sample (default: %(default)s)"},
     "--fine-draw": {
@@ -84,6 +104,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("load-documents", ingest.load_documents, "text files to a table of lines", "path")
     command("check-ratings", ingest.check_ratings, "list bad rating lines", "path")
     command("check-clustering", ingest.check_clustering, "list bad point lines", "path", "k", "--dimension")
+    burst_rule = "--window", "--min-ratings", "--rate-multiple"
+    command("rating-bursts", run_burst_job, "find and mark bursts of ratings", "table", *burst_rule)
+    command("audit-labels", run_label_audit_job, "hold a label log against one run", "table", "--baseline-run")
     command("query", run_query, "run a ready-made query", "name", "data_dir")
     return parser
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from trimeter.functions.vectors import MAX_UNROLLED_DIMENSION
+from trimeter.functions.vectors import MAX_UNROLLED_DIMENSION, squared_distance
 from trimeter.operators.clustering import nearest
 from trimeter.operators.clustering.points import cluster_members, dimension_of
 from trimeter.plans.blocks import join_in_blocks
@@ -57,6 +57,18 @@ def cluster_moments(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def pooled_moments(one: Column, other: Column) -> Column:
+    """From structs of the ``cluster_moments`` of two sets, that of both (Chan, Golub and LeVeque, 1979).
+
+    If ``other`` has its ``n_points`` and ``sse`` negated, it is taken out of ``one`` instead; some point must remain.
+    """
+    n_points = one["n_points"] + other["n_points"]
+    share = other["n_points"] / n_points
+    centroid = F.zip_with(one["centroid"], other["centroid"], lambda own, theirs: own + (theirs - own) * share)
+    sse = one["sse"] + other["sse"] + squared_distance(one["centroid"], other["centroid"]) * one["n_points"] * share
+    return F.struct(n_points.alias("n_points"), centroid.alias("centroid"), sse.alias("sse"))
+
+
 def _accurate_mean(x: Column) -> Column:
     """A mean that loses nothing to a large offset, and is exact when all values are equal."""
     whole = F.rint(x)

@@ -10,6 +10,7 @@ from trimeter.functions.numbers import ranking_score
 from trimeter.functions.vectors import is_usable_vector
 from trimeter.operators.clustering.points import checked_points
 from trimeter.operators.clustering.silhouette import exact_silhouette
+from trimeter.plans.as_of import join_as_of
 from trimeter.plans.scratch import checkpoint
 
 
@@ -28,6 +29,19 @@ def current_labels(log: DataFrame) -> DataFrame:
     return labelled.groupBy("point_id", "run_id").agg(latest_label().alias("cluster_id"))
 
 
+def labels_as_of(log: DataFrame, baseline_run: int | None = None) -> DataFrame:
+    """Every entry of the log, beside the label that the baseline had by then given its point, and when.
+
+    The baseline is by default the lowest run. Its later corrections never alter earlier entries, and of labels that it
+    gave at the same time the lowest counts.
+    """
+    if baseline_run is None:
+        (baseline_run,) = log.agg(F.min("run_id")).first()
+    given = log.where((F.col("run_id") == F.lit(baseline_run)) & F.col("cluster_id").isNotNull())
+    baseline = given.selectExpr("point_id", "cluster_id AS baseline_cluster_id", "labelled_at AS baseline_labelled_at")
+    return join_as_of(log, baseline, ["point_id"], "labelled_at", "baseline_labelled_at")
+
+
 def points_of_runs(points: DataFrame, log: DataFrame) -> DataFrame:
     """Each point once for every run that labels it, with that run's label. Computed once, for repeated passes."""
     return checkpoint(current_labels(log).join(checked_points(points).select("point_id", "features"), "point_id"))

@@ -42,6 +42,13 @@ def normalize_ratings(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return normalized.select(*by, "product_id", "user_id", "rating", "norm_rating")
 
 
+def normalize_timed_ratings(ratings: DataFrame) -> DataFrame:
+    """The usable ratings that have a ``rated_at``, with all their columns and ``norm_rating`` among just those."""
+    timed = usable_ratings(ratings, "rated_at")
+    joined = join_summary(timed, user_mean_rating(timed), ["user_id"], "n_ratings")
+    return joined.select(*timed.columns, (F.col("rating") - F.col("mean_rating")).alias("norm_rating"))
+
+
 def normalize_ratings_as_of(ratings: DataFrame) -> DataFrame:
     """Normalize by the mean of the user's ``n_so_far`` ratings up to ``rated_at``, so history never changes."""
     rows = usable_ratings(ratings, "rated_at").select("product_id", "user_id", "rated_at", "rating")

@@ -23,7 +23,7 @@ MAX_RELATIVE_ERROR = 0.1
 
 def approx_vocabulary_size(docs: DataFrame, split: Splitter = words) -> DataFrame:
     """For each UTC month of ``arrived_at``, estimates of its distinct words and of all those seen so far."""
-    dated = _with_merge_group(docs.select("text", utc_month("arrived_at").alias("month")))
+    dated = with_merge_group(docs.select("text", utc_month("arrived_at").alias("month")))
     tokens = dated.select("month", "merge_group", F.posexplode_outer(split(F.col("text"))).alias("index", "word"))
     # Words are hashed because the sketch would skip the empty one.
     fingerprint = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
@@ -54,7 +54,7 @@ def approx_frequent_words(docs: DataFrame, min_share: float = 0.001, split: Spli
         raise ValueError(f"min_share must be above 0 and at most 1, got {min_share!r}")
     tracked = F.lit(math.ceil(TRACKED_PER_FREQUENT_WORD / min_share))
     most_reported = F.lit(math.ceil(1 / (min_share * (1 - 2 * MAX_RELATIVE_ERROR))))
-    tokens = occurrences(_with_merge_group(docs.select("text")), "merge_group", split=split)
+    tokens = occurrences(with_merge_group(docs.select("text")), "merge_group", split=split)
     partial = tokens.groupBy("merge_group").agg(
         F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch")
     )
@@ -68,5 +68,6 @@ def approx_frequent_words(docs: DataFrame, min_share: float = 0.001, split: Spli
     return frequent.toDF("word", "n_estimate", "total_words")
 
 
-def _with_merge_group(docs: DataFrame) -> DataFrame:
+def with_merge_group(docs: DataFrame) -> DataFrame:
+    """Add ``merge_group``, so that no one task has to merge the sketches of all others."""
     return docs.withColumn("merge_group", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from trimeter.functions.draws import fine_draw, fine_portable_draw
 from trimeter.incremental.labels import CurrentLabels
 from trimeter.incremental.loads import apply_monthly_loads
+from trimeter.jobs.audits import run_label_audit_job
 from trimeter.jobs.ingest import check_clustering, load_clustering
 from trimeter.jobs.models import run_cluster_count_job, run_clustering_job, run_comparison_job, run_density_job
 from trimeter.jobs.silhouette import run_silhouette_experiments, run_silhouette_job
 from trimeter.operators.clustering import diagnostics, euclidean, merging, refine, runs, sampling, silhouette, studies
 from trimeter.operators.clustering.points import usable_points
+from trimeter.operators.clustering.scatter import scatter_rollup
 from trimeter.plans.partitions import widen
 from trimeter.queries.inputs import output_folder, replay_into
 from trimeter.sources.tables import load_table, table_path
 from trimeter.streaming.clusters import LiveClusterProfiles, LiveClusterSample, LivePointScores
+from trimeter.streaming.drift import LiveDriftAlarms
 
 MAP_DIMENSION = 2
 FEATURE_DIMENSION = 24
@@ -207,6 +210,11 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.cluster_outliers(_map_points(spark, data_dir), per_cluster=10)
 
 
+def cluster_scatter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map points' scatter within and between clusters, for each day, each month and overall."""
+    return scatter_rollup(_map_points(spark, data_dir))
+
+
 def refine_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Improve the map points' labels by moving them to the nearest centre, at most ten times."""
     return refine.refine_clusters(_wide_map_points(spark, data_dir), max_iterations=10)
@@ -251,6 +259,14 @@ def compare_clusterings(spark: SparkSession, data_dir: str, output: str | None =
     return run_comparison_job(load_table(spark, data_dir, "run_labels"), output_folder(spark, output))
 
 
+def labels_as_of(
+    spark: SparkSession, data_dir: str, output: str | None = None, baseline_run: int | None = None
+) -> DataFrame:
+    """Every entry of the label log beside the label that a baseline run, by default the first, gave at that time."""
+    table = table_path(data_dir, "run_labels")
+    return run_label_audit_job(spark, table, output_folder(spark, output), baseline_run).result
+
+
 def apply_label_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain every point's current label in every run, one month's load at a time."""
     table = CurrentLabels(spark, output_folder(spark, output))
@@ -276,3 +292,8 @@ def stream_score_points(spark: SparkSession, data_dir: str, output: str | None =
     members = _map_points(spark, data_dir).where(is_member)
     table = LivePointScores(spark, output_folder(spark, output), members, skip=is_member)
     return replay_into(table, data_dir, "map_points")
+
+
+def stream_cluster_drift_alarms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raise an alarm for each day on which a cluster's centre has moved, while map points stream in."""
+    return replay_into(LiveDriftAlarms(spark, output_folder(spark, output), MAP_DIMENSION), data_dir, "map_points")

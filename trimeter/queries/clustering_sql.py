@@ -311,3 +311,52 @@ sums AS (
 SELECT run_id, other_run_id, n AS n_points, coalesce((b - e) / nullif((f + s) / 2 - e, 0), 1) AS adjusted_rand,
        coalesce(information / nullif(entropy, 0), 1) AS nmi
 FROM sums"""
+
+LABELS_BESIDE_BASELINE = """
+WITH baseline AS (
+    SELECT point_id, min(cluster_id) AS baseline_cluster_id, labelled_at AS baseline_labelled_at FROM run_labels
+    WHERE run_id = (SELECT min(run_id) FROM run_labels) AND cluster_id IS NOT NULL GROUP BY point_id, labelled_at)
+SELECT entry.*, baseline_cluster_id, baseline_labelled_at
+FROM run_labels AS entry
+ASOF LEFT JOIN baseline ON entry.point_id = baseline.point_id AND entry.labelled_at >= baseline_labelled_at"""
+
+_DATED_POSITIONS = f"""
+positions AS (
+    SELECT cluster_id, {utc_day("observed_at")} AS day, features[1] AS x, features[2] AS y FROM map_points
+    WHERE cluster_id IS NOT NULL AND {_is_usable("features", 2)})"""
+
+SCATTER_ROLLUP = f"""
+WITH {_DATED_POSITIONS},
+placed AS (
+    SELECT 'day' AS level, day AS period, * FROM positions
+    UNION ALL SELECT 'month', date_trunc('month', day)::DATE, * FROM positions
+    UNION ALL SELECT 'all', NULL, * FROM positions),
+measured AS (
+    SELECT *, (x - avg(x) OVER own) ** 2 + (y - avg(y) OVER own) ** 2 AS inner_gap,
+           (avg(x) OVER own - avg(x) OVER whole) ** 2 + (avg(y) OVER own - avg(y) OVER whole) ** 2 AS outer_gap
+    FROM placed WINDOW whole AS (PARTITION BY level, period), own AS (PARTITION BY level, period, cluster_id))
+SELECT level, period, count(*) AS n_points, count(DISTINCT cluster_id) AS n_clusters,
+       sum(inner_gap) AS within_scatter, sum(outer_gap) AS between_scatter,
+       CASE WHEN n_clusters > 1 AND within_scatter >= 1e-12
+            THEN (between_scatter / (n_clusters - 1)) / (within_scatter / (n_points - n_clusters)) END AS variance_ratio
+FROM measured GROUP BY level, period"""
+
+DRIFT_ALARMS = f"""
+WITH RECURSIVE {_DATED_POSITIONS},
+dated AS (SELECT *, dense_rank() OVER (PARTITION BY cluster_id ORDER BY day) AS turn FROM positions WHERE day IS NOT NULL),
+days AS (SELECT cluster_id, day, turn, count(*) AS n_points, avg(x) AS day_x, avg(y) AS day_y FROM dated GROUP BY ALL),
+outcomes AS (
+    SELECT days.cluster_id, days.day, days.turn, since, n_points, count(*) AS n_baseline,
+           (day_x - avg(x)) ** 2 + (day_y - avg(y)) ** 2 AS shift,
+           n_baseline >= 30 AND shift > 9 * (var_pop(x) + var_pop(y)) * (1 / n_points + 1 / n_baseline) + 1e-12 AS alarm
+    FROM (SELECT *, unnest(range(1, turn)) AS since FROM days) AS days
+    JOIN dated ON dated.cluster_id = days.cluster_id AND dated.turn >= since AND dated.turn < days.turn
+    GROUP BY days.cluster_id, days.day, days.turn, since, n_points, day_x, day_y),
+walk AS (
+    SELECT cluster_id, day, turn, 1::BIGINT AS since, n_points, 0::BIGINT AS n_baseline, NULL::DOUBLE AS shift,
+           false AS alarm
+    FROM days WHERE turn = 1
+    UNION ALL
+    SELECT outcomes.* FROM walk JOIN outcomes ON outcomes.cluster_id = walk.cluster_id AND outcomes.turn = walk.turn + 1
+                                             AND outcomes.since = if(walk.alarm, walk.turn, walk.since))
+SELECT cluster_id, day, n_points, n_baseline, shift, alarm FROM walk"""

@@ -1,21 +1,24 @@
 """Queries on the tables ``ratings`` and ``rating_lines``."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimeter.incremental.loads import apply_monthly_loads
 from trimeter.incremental.ratings import CurrentRatings, ProductScores
+from trimeter.jobs.audits import run_burst_job
 from trimeter.jobs.ingest import check_ratings, load_ratings
 from trimeter.jobs.models import run_prediction_job
 from trimeter.jobs.top_products import run_top_products_job
-from trimeter.operators.ratings import agreement, effects, normalize, ranking, recommend, similarity
+from trimeter.operators.ratings import agreement, anomalies, effects, normalize, ranking, recommend, sessions, similarity
+from trimeter.operators.ratings.bursts import BurstRule
 from trimeter.plans import partitions
 from trimeter.queries.inputs import PARTITIONS, output_folder, replay_into
 from trimeter.settings import SHUFFLE_PARTITIONS
 from trimeter.sources.tables import load_table, table_path
 from trimeter.streaming.ratings import DailyProductRatings, LiveTopProducts, RatingIntake
+from trimeter.streaming.sessions import LiveRaterSessions
 
 TOP_T = 10
 HELD_OUT_FROM = datetime(2025, 6, 1, tzinfo=timezone.utc)
@@ -112,6 +115,29 @@ def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.rater_agreement(_ratings(spark, data_dir))
 
 
+def rating_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating measured against its product's level over the previous thirty days."""
+    return anomalies.rating_anomalies(_ratings(spark, data_dir))
+
+
+def rating_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    window: timedelta = BurstRule.window,
+    min_ratings: int = BurstRule.min_ratings,
+    rate_multiple: float = BurstRule.rate_multiple,
+) -> DataFrame:
+    """Find the periods in which a product is rated far more often than usual, and mark their ratings."""
+    table = table_path(data_dir, "ratings")
+    return run_burst_job(spark, table, output_folder(spark, output), window, min_ratings, rate_multiple).result
+
+
+def rater_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ratings in sittings, which end after thirty minutes without one."""
+    return sessions.rater_sessions(_ratings(spark, data_dir))
+
+
 def product_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product effects after one and after ten alternations with the user levels."""
     return effects.product_effects(_ratings(spark, data_dir), iterations=10)
@@ -153,3 +179,8 @@ def stream_top_products(spark: SparkSession, data_dir: str, output: str | None =
 def stream_daily_product_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily totals per product from a stream of ratings with redelivered and late rows."""
     return replay_into(DailyProductRatings(spark, output_folder(spark, output)), data_dir, "ratings")
+
+
+def stream_rater_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each user's sittings current while ratings stream in, revising past ones when late ratings come."""
+    return replay_into(LiveRaterSessions(spark, output_folder(spark, output)), data_dir, "ratings")

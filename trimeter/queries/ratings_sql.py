@@ -148,3 +148,50 @@ compared AS (
 SELECT user_id, count(consensus) AS n_compared, sqrt(avg((opinion - consensus) ** 2)) AS rms_gap,
        CASE WHEN least(var_pop(opinion), var_pop(consensus)) >= 1e-9 THEN corr(opinion, consensus) END AS agreement
 FROM (SELECT DISTINCT user_id FROM usable) LEFT JOIN compared USING (user_id) GROUP BY user_id"""
+
+_TIMED = f"""{_USABLE},
+timed AS (
+    SELECT product_id, user_id, rated_at, epoch_us(rated_at) AS micros, rating,
+           rating - avg(rating) OVER (PARTITION BY user_id) AS norm_rating
+    FROM usable WHERE rated_at IS NOT NULL)"""
+
+_HOUR = 3_600_000_000
+
+RATING_ANOMALIES = f"""
+WITH {_TIMED}
+SELECT product_id, user_id, rated_at, rating, norm_rating, count(*) OVER history AS n_history,
+       avg(norm_rating) OVER history AS level,
+       CASE WHEN stddev_pop(norm_rating) OVER history >= 0.001
+            THEN (norm_rating - level) / stddev_pop(norm_rating) OVER history END AS anomaly
+FROM timed
+WINDOW history AS (PARTITION BY product_id ORDER BY micros RANGE BETWEEN {720 * _HOUR} PRECEDING AND 1 PRECEDING)"""
+
+RATING_BURSTS = f"""
+WITH {_TIMED},
+windows AS (
+    SELECT product_id, micros, count(*) OVER (PARTITION BY product_id) AS n_product,
+           count(*) OVER (PARTITION BY product_id ORDER BY micros RANGE BETWEEN CURRENT ROW AND {24 * _HOUR} FOLLOWING) AS n
+    FROM timed),
+busy AS (
+    SELECT *, coalesce(micros - lag(micros) OVER (PARTITION BY product_id ORDER BY micros) > {24 * _HOUR}, true) AS opens
+    FROM (SELECT DISTINCT product_id, micros FROM windows
+          WHERE n >= 4 AND n * (SELECT count(DISTINCT {utc_day("rated_at")}) FROM timed) >= 3 * n_product)),
+periods AS (
+    SELECT product_id AS product, min(micros) AS opened, max(micros) + {24 * _HOUR} AS closed
+    FROM (SELECT *, count_if(opens) OVER (PARTITION BY product_id ORDER BY micros) AS chain FROM busy)
+    GROUP BY product_id, chain),
+marked AS (SELECT * FROM timed LEFT JOIN periods ON product = product_id AND micros BETWEEN opened AND closed),
+quiet AS (SELECT product_id, avg(norm_rating) AS quiet_mean FROM marked WHERE opened IS NULL GROUP BY product_id)
+SELECT product_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS n_ratings,
+       count(DISTINCT user_id) AS n_users, avg(norm_rating) AS mean_norm_rating,
+       any_value(quiet_mean) AS quiet_mean_norm_rating
+FROM marked LEFT JOIN quiet USING (product_id) WHERE opened IS NOT NULL GROUP BY product_id, opened"""
+
+RATER_SESSIONS = f"""
+WITH {_TIMED},
+gaps AS (SELECT *, micros - lag(micros) OVER (PARTITION BY user_id ORDER BY micros) AS gap FROM timed),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > {_HOUR // 2}) OVER (PARTITION BY user_id ORDER BY micros) AS session FROM gaps)
+SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS n_ratings,
+       count(DISTINCT product_id) AS n_products, avg(rating) AS mean_rating
+FROM numbered GROUP BY user_id, session"""

@@ -7,7 +7,7 @@ from trimeter.incremental.loads import apply_monthly_loads
 from trimeter.incremental.words import WordCounts
 from trimeter.jobs.corpus_summary import run_corpus_summary_job
 from trimeter.jobs.ingest import load_documents
-from trimeter.operators.text import counts, separation, sketches, statistics
+from trimeter.operators.text import counts, overlap, separation, sketches, statistics
 from trimeter.plans.partitions import widen
 from trimeter.queries.inputs import PARTITIONS, output_folder, replay_into
 from trimeter.sources.tables import load_table, table_path
@@ -121,6 +121,12 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_vocabulary_size(_docs(spark, data_dir))
 
 
+def approx_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of how many words every two feeds share, and how many each has that the other lacks."""
+    pairs = overlap.approx_vocabulary_overlap(_docs(spark, data_dir), "feed")
+    return pairs.toDF("feed", "other_feed", "shared_words", "only_feed_words", "only_other_words")
+
+
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least a thousandth of the corpus."""
     return sketches.approx_frequent_words(_docs(spark, data_dir), min_share=0.001)

@@ -102,3 +102,10 @@ FROM tokens GROUP BY word"""
 WORD_COUNTS_WITH_TIMES = f"""
 WITH {_TOKENS}
 SELECT word, count(*) AS n, min(arrived_at) AS first_seen, max(arrived_at) AS last_seen FROM tokens GROUP BY word"""
+
+EXACT_VOCABULARY_OVERLAP = f"""
+WITH {_TOKENS},
+vocabularies AS (SELECT feed, list(DISTINCT word) AS words FROM tokens WHERE feed IS NOT NULL GROUP BY feed)
+SELECT own.feed, other.feed AS other_feed, len(list_intersect(own.words, other.words)) AS shared_words,
+       len(own.words) - shared_words AS only_feed_words, len(other.words) - shared_words AS only_other_words
+FROM vocabularies AS own JOIN vocabularies AS other ON own.feed < other.feed"""
