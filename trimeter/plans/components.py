@@ -47,16 +47,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The fewest links that connect the same nodes as the given ones: from each node to the lowest it can reach."""
     nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left, right = places[: len(left)], places[len(left) :]
-    parent = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(parent, above := parent[parent]):
-            parent = above
-        apart = parent[left] != parent[right]
-        left, right = parent[left[apart]], parent[right[apart]]
-    below = parent != np.arange(len(nodes))
-    return nodes[below], nodes[parent[below]]
+    roots = join_trees(np.arange(len(nodes)), places[: len(left)], places[len(left) :])
+    below = roots != np.arange(len(nodes))
+    return nodes[below], nodes[roots[below]]
+
+
+def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``roots`` gives the lowest node that each of the nodes 0, 1, ... can reach; the result, once links are added."""
+    roots = roots.copy()
+    while len(apart := np.flatnonzero(roots[left] != roots[right])):
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, above := roots[roots]):
+            roots = above
+    return roots
 
 
 def _merge_in_tasks(links: DataFrame, tasks: int, links_per_merge: int) -> DataFrame:

@@ -22,6 +22,9 @@ BIT_PLACES = (40, 46, 52, 58)
 # At this load about one unwanted key in six passes; at a third of it, one in a hundred.
 MAX_KEYS_PER_SLOT = 16
 
+# The load of a filter whose number of keys is known: one unwanted key in two hundred passes.
+KEYS_PER_SLOT = 4
+
 
 def flag_wanted(rows: DataFrame, key_hash: Column, wanted: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether the row passes. ``key_hash`` is the ``xxhash64`` of its key, and ``wanted`` the keys.
@@ -35,9 +38,13 @@ def flag_wanted(rows: DataFrame, key_hash: Column, wanted: DataFrame, flag: str)
     return marked.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
-def flag_by_filter(rows: DataFrame, key_hash: Column, wanted: DataFrame, flag: str) -> DataFrame:
-    """``flag_wanted`` without a shuffle, however many rows then pass."""
+def flag_by_filter(
+    rows: DataFrame, key_hash: Column, wanted: DataFrame, flag: str, n_keys: int | None = None
+) -> DataFrame:
+    """``flag_wanted`` without a shuffle, however many rows then pass. Knowing ``n_keys`` makes the filter smaller."""
     n_slots = max_slots(rows.sparkSession)
+    if n_keys is not None:
+        n_slots = min(n_slots, n_keys // KEYS_PER_SLOT + MIN_SLOTS)
     slots = filled_slots(wanted.select(F.xxhash64(*wanted.columns).alias("hash")), n_slots).toDF("_filter_slot", flag)
     marked = rows.join(F.broadcast(slots), F.pmod(key_hash, n_slots) == F.col("_filter_slot"), "left")
     missing = _bits(key_hash).bitwiseAND(F.bitwise_not(F.zeroifnull(flag)))
@@ -50,10 +57,20 @@ def sift(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def thin_out(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``sift`` for rows that are about to be shuffled anyway: if the keys ``overfill`` the filter, all pass."""
-    if overfill(wanted):
-        return rows
-    return flag_by_filter(rows, F.xxhash64(*wanted.columns), wanted, "_passes").where("_passes").drop("_passes")
+    """``sift`` for rows that are about to be shuffled anyway: if the stored keys overfill the filter, all pass."""
+    return set_apart(rows, wanted)[0]
+
+
+def set_apart(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the stored keys ``wanted``, and those that surely have none. Neither is shuffled.
+
+    If the keys overfill the filter, any row may have one.
+    """
+    n_keys = wanted.count()
+    if n_keys > MAX_KEYS_PER_SLOT * max_slots(rows.sparkSession):
+        return rows, rows.limit(0)
+    flagged = flag_by_filter(rows, F.xxhash64(*wanted.columns), wanted, "_passes", n_keys)
+    return flagged.where("_passes").drop("_passes"), flagged.where("NOT _passes").drop("_passes")
 
 
 def overfill(wanted: DataFrame) -> bool:
