@@ -1,5 +1,11 @@
 """The rated documents here are made up, the junk included."""
 
+import math
+import re
+import zlib
+from collections import Counter
+from itertools import groupby
+
 import numpy as np
 import pytest
 
@@ -21,6 +27,21 @@ def text_of_grade(grade: int, seed: int) -> str:
     return {1: prose(seed).upper(), 3: prose(seed) + " click here to win", 5: prose(seed)}[grade]
 
 
+def plain_shape(word: str) -> str:
+    kinds = ("A" if char.isupper() else "a" if char.isalpha() else "0" if char.isdigit() else char for char in word)
+    return "".join("".join(run)[: {"a": 1, "0": 1, "A": 2}.get(kind)] for kind, run in groupby(kinds))
+
+
+def plain_score(text: str | None, weights: np.ndarray) -> float:
+    pieces = re.split(r"(?<=\S)(?=\s)|(?<=[A-Za-z])(?=[.,;:!?])", text, flags=re.ASCII) if text else []
+    words = [piece.lstrip() for piece in pieces]
+    lowered = [word.lower() for word in words]
+    is_echo = [word in lowered[max(place - 2, 0) : place] for place, word in enumerate(lowered)]
+    shapes = [f"shape {'echo' if echoes else plain_shape(word)}" for word, echoes in zip(words, is_echo)]
+    counts = Counter(zlib.crc32(feature.encode()) % len(weights) for feature in lowered + shapes)
+    return sum(weights[bucket] * math.sqrt(count / len(words)) for bucket, count in counts.items())
+
+
 def test_the_gradient_is_that_of_the_loss():
     chance = np.random.default_rng(1)
     data = sparse(chance.normal(size=(40, 3))), np.arange(40) % 4, 3, 0.5
@@ -34,11 +55,26 @@ def test_planted_weights_and_thresholds_are_recovered():
     chance = np.random.default_rng(2)
     features, weights, thresholds = chance.normal(size=(20_000, 3)), [2.0, -1.0, 0.0], [-1.5, 0.0, 2.5]
     levels = np.searchsorted(thresholds, features @ weights + chance.logistic(size=len(features)))
-    found_weights, found_thresholds = fit_ordinal(sparse(features), levels, 3, max_weights=3, penalty=0.1)
+    found_weights, found_thresholds = fit_ordinal(sparse(features), levels, 3, penalty=0.1)
     assert found_weights == pytest.approx(weights, abs=0.07) and found_thresholds == pytest.approx(thresholds, abs=0.07)
     assert (np.diff(tail_probabilities(features @ found_weights, found_thresholds)) <= 0).all()
 
 
+def test_every_column_in_use_gets_a_weight():
+    n_rows, per_row = 1000, 10
+    columns = np.arange(n_rows * per_row) + 5
+    rows = SparseRows(columns, np.full(len(columns), 0.3), np.arange(n_rows + 1) * per_row)
+    weights, _ = fit_ordinal(rows, np.arange(n_rows) % 2, 2 * len(columns), penalty=0.1)
+    assert np.flatnonzero(weights).tolist() == columns.tolist()
+    assert ((weights[columns] > 0) == np.repeat(np.arange(n_rows) % 2, per_row)).all()
+
+
+@pytest.mark.filterwarnings("ignore:invalid value")
+def test_a_fit_that_cannot_converge_says_so():
+    with pytest.raises(ArithmeticError):
+        fit_ordinal(sparse(np.array([[1.0], [np.nan]])), np.array([0, 1]), 1, penalty=0.1)
+
+
 def test_uneven_grades_odd_rows_and_a_saved_model(spark, tmp_path):
     grades = {seed: (1, 3, 5)[seed % 3] for seed in range(100, 400)}
     rated = [(seed, text_of_grade(grade, seed)) for seed, grade in grades.items()]
@@ -75,7 +111,12 @@ def test_held_out_accuracy_on_the_labels(spark, large_dir):
     assert shares[1, 0] > 0.98 and shares[0, 0] < 0.05 and shares[1, 1] < 0.3
 
 
-def test_the_query_grades_every_document(spark, sample_dir):
-    graded = queries.quality_grades(spark, sample_dir).toPandas()
-    assert graded.doc_id.nunique() == len(graded) == queries.read_corpus_table(spark, sample_dir).count()
-    assert graded.tail_probability.between(0, 1).all() and (graded.kept == (graded.tail_probability >= 0.5)).all()
+def test_the_query_equals_scoring_each_text_word_by_word(spark, sample_dir):
+    docs, expected = queries.read_corpus_table(spark, sample_dir), []
+    model = queries.model_from_labels(docs, sample_dir)
+    assert model.grades.tolist() == [queries.JUNK, queries.TOXIC, queries.GOOD]
+    for key, text, *_ in rows_of(docs):
+        score = plain_score(text, model.weights)
+        above_junk, good = (1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds)
+        expected.append((key, above_junk + good, good, good >= 0.5))
+    assert_same_rows(queries.quality_grades(spark, sample_dir), expected, tolerance=1e-5)

@@ -1,19 +1,26 @@
 """The cumulative-link model for ordered grades (McCullagh, 1980): P(level > k) = sigmoid(score - thresholds[k])."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+from trimeter.llm.batches import runs_of_about
+
 # Added to a column's scatter, so that a word seen once or twice cannot have a steep slope.
 SLOPE_DAMPING = 0.01
 
-# How many past steps L-BFGS remembers, how many it takes at most, and the relative gain below which it stops.
-HISTORY = 20
-MAX_STEPS = 150
+# A slope of this many standard errors counts half: among many columns, chance alone gives some that many.
+HALF_TRUST = 3.0
+
+# How many past steps L-BFGS remembers, and the relative gain below which it has converged.
+HISTORY = 10
 TOLERANCE = 1e-5
 
+# Products are formed for about this many entries at a time.
+BLOCK_ENTRIES = 1 << 19
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has ``values`` in ``columns`` from ``offsets[i]`` up to ``offsets[i + 1]``."""
@@ -23,12 +30,23 @@ class SparseRows(NamedTuple):
     offsets: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        products, filled = np.zeros(len(self.offsets) - 1), np.diff(self.offsets) > 0
-        products[filled] = np.add.reduceat(weights.take(self.columns) * self.values, self.offsets[:-1][filled])
+        products = np.zeros(len(self.offsets) - 1)
+        for rows, (columns, values, offsets) in self._blocks():
+            filled = np.diff(offsets) > 0
+            products[rows][filled] = np.add.reduceat(weights.take(columns) * values, offsets[:-1][filled])
         return products
 
     def transposed_times(self, factors: np.ndarray, n_columns: int) -> np.ndarray:
-        return np.bincount(self.columns, np.repeat(factors, np.diff(self.offsets)) * self.values, n_columns)
+        sums = np.zeros(n_columns)
+        for rows, (columns, values, offsets) in self._blocks():
+            sums += np.bincount(columns, np.repeat(factors[rows], np.diff(offsets)) * values, n_columns)
+        return sums
+
+    def _blocks(self) -> Iterator[tuple[slice, "SparseRows"]]:
+        for first, end in runs_of_about(np.diff(self.offsets), BLOCK_ENTRIES):
+            offsets = self.offsets[first : end + 1]
+            entries = slice(offsets[0], offsets[-1])
+            yield slice(first, end), SparseRows(self.columns[entries], self.values[entries], offsets - offsets[0])
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -36,28 +54,25 @@ def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray
     return _sigmoid(scores[:, None] - np.concatenate([[-np.inf], thresholds]))
 
 
-def fit_ordinal(
-    rows: SparseRows, levels: np.ndarray, n_columns: int, max_weights: int, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(rows: SparseRows, levels: np.ndarray, n_columns: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalized likelihood. Every level from 0 to the highest must occur.
 
-    The ridge is adaptive: the steeper the levels' slope on a column alone, the less its weight is penalized, so that
-    rare but telling words are not outweighed by noise. Only the ``max_weights`` most telling columns get a weight.
+    Every column in use gets a weight. The ridge is adaptive: the steeper and the more certain the levels' slope on a
+    column alone, the less its weight is penalized, so that rare but telling words are not outweighed by noise.
     """
-    chosen, scales = _screen(rows, levels, n_columns, max_weights)
-    places = np.full(n_columns, -1, np.int32)
-    places[chosen] = np.arange(len(chosen))
-    entries = np.flatnonzero(places[rows.columns] >= 0)
-    columns = places[rows.columns[entries]].astype(np.intp)
-    scaled = SparseRows(columns, rows.values[entries] * scales[columns], np.searchsorted(entries, rows.offsets))
+    scales = _trusted_slopes(rows, levels, n_columns).astype(np.float32)
+    is_used = np.zeros(n_columns, bool)
+    is_used[rows.columns] = True
+    used, places = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32) - 1
+    scaled = SparseRows(places[rows.columns], rows.values * scales[rows.columns], rows.offsets)
 
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     prior = np.log(below / (1 - below))
-    start = np.concatenate([np.zeros(len(chosen)), prior[:1], np.log(np.diff(prior))])
-    best = _minimize(lambda point: penalized_loss(point, scaled, levels, len(chosen), penalty), start)
+    start = np.concatenate([np.zeros(len(used)), prior[:1], np.log(np.diff(prior))])
+    best = _minimize(lambda point: penalized_loss(point, scaled, levels, len(used), penalty), start)
     weights = np.zeros(n_columns)
-    weights[chosen] = best[: len(chosen)] * scales
-    return weights, np.cumsum(_increments(best[len(chosen) :]))
+    weights[used] = best[: len(used)] * scales[used]
+    return weights, np.cumsum(_increments(best[len(used) :]))
 
 
 def penalized_loss(
@@ -83,18 +98,21 @@ def penalized_loss(
     return losses.sum() + penalty / 2 * np.square(weights).sum(), np.concatenate([by_weight, by_increment])
 
 
-def _screen(rows: SparseRows, levels: np.ndarray, n_columns: int, n_chosen: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns that alone explain most, and the absolute slope of each.
+def _trusted_slopes(rows: SparseRows, levels: np.ndarray, n_columns: int) -> np.ndarray:
+    """The absolute slope on each column alone, shrunk towards 0 as far as chance could explain it.
 
     Every threshold is tried on its own, since a word that marks a middle level has no slope on the levels as a whole.
     """
-    sums = np.bincount(rows.columns, rows.values, n_columns)
-    scatter = np.bincount(rows.columns, np.square(rows.values), n_columns) - sums**2 / len(levels)
-    splits = (levels > level for level in range(levels.max()))
-    products = np.max([np.abs(rows.transposed_times(above - above.mean(), n_columns)) for above in splits], axis=0)
-    slopes = products / (np.maximum(scatter, 0) + SLOPE_DAMPING)
-    chosen = np.argsort(-slopes * products, kind="stable")[:n_chosen]
-    return chosen, slopes[chosen]
+    ones = np.ones(len(levels))
+    squares = rows._replace(values=np.square(rows.values)).transposed_times(ones, n_columns)
+    scatter = np.maximum(squares - rows.transposed_times(ones, n_columns) ** 2 / len(levels), 0) + SLOPE_DAMPING
+    steepest = np.zeros(n_columns)
+    for level in range(levels.max()):
+        above = levels > level
+        slopes = np.abs(rows.transposed_times(above - above.mean(), n_columns)) / scatter
+        odds = (slopes * np.sqrt(scatter / above.var()) / HALF_TRUST) ** 4
+        steepest = np.maximum(steepest, slopes * odds / (1 + odds))
+    return steepest
 
 
 def _increments(free: np.ndarray) -> np.ndarray:
@@ -106,23 +124,21 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _minimize(function: Callable, point: np.ndarray) -> np.ndarray:
-    """L-BFGS with a backtracking line search."""
+    """L-BFGS with a backtracking line search. The loss has a positive minimum, so its relative gains must die out."""
     (loss, gradient), history = function(point), deque(maxlen=HISTORY)
-    for _ in range(MAX_STEPS):
+    while True:
         direction = _direction(gradient, history)
-        for _ in range(30):
-            new_loss, new_gradient = function(point + direction)
-            if new_loss <= loss + 1e-4 * (gradient @ direction):
-                break
+        if not np.isfinite(loss + gradient @ direction):
+            raise ArithmeticError("the ordinal regression does not converge: its loss or gradient is not finite")
+        new_loss, new_gradient = function(point + direction)
+        while not new_loss <= loss + 1e-4 * (gradient @ direction):
             direction /= 2
-        else:
-            break
+            new_loss, new_gradient = function(point + direction)
         if direction @ (change := new_gradient - gradient) > 0:
             history.append((direction, change))
         gain, point, loss, gradient = loss - new_loss, point + direction, new_loss, new_gradient
         if gain <= TOLERANCE * loss:
-            break
-    return point
+            return point
 
 
 def _direction(gradient: np.ndarray, history: deque) -> np.ndarray:

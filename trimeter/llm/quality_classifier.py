@@ -62,25 +62,23 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame,
-    ratings: DataFrame,
-    max_examples: int = 10_000,
-    n_buckets: int = 1 << 18,
-    max_weights: int = 4096,
-    penalty: float = 0.1,
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, n_buckets: int = 1 << 18, penalty: float = 0.1
 ) -> QualityModel:
     """Fit a model to ``ratings``, with ``doc_id`` and a numeric ``grade`` that takes a few values, higher being better.
 
     At most ``max_examples`` rated documents are used, chosen by a hash of their ids. Their feature vectors, of at most
     ``n_buckets`` entries each, are the only data that are collected. Ratings with a null id, a grade that is not
     finite or no document are ignored. Repeated rows count once, while different grades for one document each count.
+    Every bucket that the sample uses gets a weight, which only the ``penalty`` shrinks, and the fit runs to convergence.
     """
-    require_positive(max_examples=max_examples, n_buckets=n_buckets, max_weights=max_weights)
+    require_positive(max_examples=max_examples, n_buckets=n_buckets)
+    if not penalty > 0:
+        raise ValueError(f"penalty must be positive, got {penalty!r}")
     given, rows = _training_set(docs, ratings, max_examples, n_buckets)
     grades, levels = np.unique(given, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.zeros(n_buckets))
-    weights, thresholds = fit_ordinal(rows, levels, n_buckets, max_weights, penalty)
+    weights, thresholds = fit_ordinal(rows, levels, n_buckets, penalty)
     return QualityModel(grades, thresholds, weights)
 
 
