@@ -1,5 +1,8 @@
 """All documents here are made up, the junk included."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,11 +10,54 @@ from pyspark.sql import functions as F
 from tests.llm.support import CLASHING, ODD_ROWS, documents, prose
 from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, rows_of
 from trimeter.llm import queries, queries_sql
-from trimeter.llm.quality_rules import drop_outliers, judge_documents
+from trimeter.llm.quality_rules import drop_outliers, fails_base_rules, judge_documents
 from trimeter.llm.robust_covariance import chi_square_quantile, robust_distances
 from trimeter.llm.text_statistics import text_statistics
 
 
+def plain_counts(text: str) -> tuple:
+    """Words, their code points, symbols, repeated lines, words in repeated windows, and capitals."""
+    words = [word.decode() for word in text.encode().split()]
+    lines = [line for line in text.split("\n") if line.encode().split()]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    times = Counter(windows)
+    repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(5)}
+    symbols, capitals = sum(map(text.count, "#*$%&|<>")), sum(map(str.isupper, text))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), capitals
+
+
+def distances_by_trying_every_half(points: np.ndarray, floors: list[float]) -> np.ndarray:
+    """For points of five features. The constants are the chi-square factors and cutoff for that dimension."""
+
+    def estimate(members: np.ndarray, factor: float) -> tuple:
+        return members.mean(axis=0), factor * np.cov(members.T, bias=True) + np.diag(np.square(floors))
+
+    def squared_from(centre: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,jk,ik->i", points - centre, np.linalg.inv(covariance), points - centre)
+
+    halves = (estimate(np.array(half), 1.912207) for half in combinations(points, len(points) // 2 + 1))
+    raw = squared_from(*min(halves, key=lambda found: np.linalg.det(found[1])))
+    return np.sqrt(squared_from(*estimate(points[raw <= 12.832502], 1.055533)))
+
+
+def test_distances_and_verdicts_equal_an_exhaustive_search(spark):
+    texts = [prose(seed, 40 + 9 * seed, words_per_line=6 + seed) + " #" * (seed % 2) for seed in range(11)]
+    texts += [prose(11).upper(), prose(12).replace(" ", " <> "), prose(13).replace("a", "aaaaaaaaaaaa")]
+    failing = ["too short", prose(14, 60) * 2]
+    words, chars, symbols, copies, repeats, capitals = np.array(list(map(plain_counts, texts))).T
+    shares = np.arcsin(np.sqrt([symbols / chars, capitals / chars, copies / words, repeats / words]))
+    distances = distances_by_trying_every_half(np.vstack([np.log(chars / words), shares]).T, [0.08, 0.04] * 2 + [0.1])
+
+    expected = []
+    for key, (text, distance) in enumerate(zip(texts + failing, [*distances.tolist(), None, None])):
+        *counts, n_capitals = plain_counts(text)
+        expected.append((key, *counts, text in failing, text in texts and distance**2 <= 25.745, n_capitals, distance))
+    docs = documents(spark, list(enumerate(texts + failing)))
+    assert_same_rows(judge_documents(docs), expected, tolerance=1e-4)
+    assert [row[7] for row in expected] == [True] * 11 + [False] * 5
+    assert_same_rows(docs.where(fails_base_rules()).select("text"), [(text,) for text in failing])
+
+
 def test_statistics_by_hand(spark):
     cases = {
         "": (0, 0, 0, 0, 0, 0),

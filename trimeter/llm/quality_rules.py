@@ -7,10 +7,10 @@ and a language may have long words, while the same values stand out elsewhere.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trimeter.functions.binding import fields_of
+from trimeter.functions.binding import fields_of, let
 from trimeter.llm.corpus import join_decisions, row_key, whole_text
 from trimeter.llm.robust_covariance import chi_square_quantile, robust_distances
 from trimeter.llm.text_statistics import text_statistics
@@ -54,13 +54,22 @@ def drop_outliers(docs: DataFrame, by: Sequence[str] = GROUPS, quantile: float =
     return join_decisions(docs, rejected, *by).where("count IS NULL").select("row.*")
 
 
+def fails_base_rules(text: Column | str = "text") -> Column:
+    """``base_failed`` of ``judge_documents`` for any text, such as one that a later step has shortened."""
+    return let(text_statistics(whole_text(text)), lambda found: _base_failed(found["n_words"], found["n_repeat_words"]))
+
+
+def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
+
+
 def _decisions(docs: DataFrame, by: Sequence[str], quantile: float) -> DataFrame:
     if not 0.5 < quantile < 1:
         raise ValueError(f"quantile must be between 0.5 and 1, got {quantile!r}")
     cohort = F.to_json(F.struct(*by)) if by else F.lit("")
     texts = widen(docs.select(row_key(*by).alias("key"), cohort.alias("cohort"), whole_text().alias("text")), "key")
     measured = materialize(texts.select("key", "cohort", fields_of(text_statistics(F.col("text")))), "text-statistics")
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    failed = _base_failed(F.col("n_words"), F.col("n_repeat_words"))
     measured = measured.withColumn("base_failed", failed)
     points = measured.where(~failed).withColumns({f"x{i}": F.expr(feature) for i, feature in enumerate(FEATURES)})
     judged = robust_distances(points, list(FEATURES.values())).select(*measured.columns, "distance")

@@ -23,9 +23,8 @@ from trimeter.plans.skew import join_summary
 # Squared distances are banded by their logarithm, 6% to a band. The band where the half ends counts in proportion.
 BANDS_PER_LOG_UNIT = 16
 
-# Steps end when no group's log determinant falls by more than this.
+# Steps end when no group's log determinant falls this far below its lowest so far. The ridge bounds it, so they do end.
 TOLERANCE = 0.01
-MAX_STEPS = 30
 
 REWEIGHTING_SHARE = 0.975
 GROUPS_PER_TASK = 1000
@@ -86,9 +85,9 @@ class _Model:
         with working_tables(points.sparkSession) as store:
             estimates = store(self._starts(points))
             tasks = estimates.count() // GROUPS_PER_TASK + 1
-            for _ in range(MAX_STEPS):
+            while True:
                 estimates = store(self._concentrate(trials, estimates).coalesce(tasks))
-                if estimates.where(f"log_det < last_log_det - {TOLERANCE}").isEmpty():
+                if estimates.where(f"log_det < lowest_log_det - {TOLERANCE}").isEmpty():
                     break
             place = F.expr("row_number() OVER (PARTITION BY cohort ORDER BY round(log_det, 9), start)")
             best = store(estimates.withColumn("place", place).where("place = 1").coalesce(tasks))
@@ -104,11 +103,12 @@ class _Model:
         either = f"if(start = 'mean', {mean}, {medians})", f"if(start = 'mean', {covariance}, {ranges})"
         starts = self._estimates(summary.withColumn("start", F.expr(_STARTS)), ["cohort", "start", "n"], *either)
         # A start is no half of the points, so its determinant is not one to improve on.
-        return starts.withColumn("log_det", F.lit(math.inf))
+        return starts.withColumns(dict.fromkeys(["log_det", "lowest_log_det"], F.lit(math.inf)))
 
     def _concentrate(self, trials: DataFrame, estimates: DataFrame) -> DataFrame:
-        keys = ["cohort", "start", "n", "last_log_det"]
-        joined = join_summary(trials, estimates, keys[:2], "n").withColumn("last_log_det", F.col("log_det"))
+        keys = ["cohort", "start", "n", "lowest_log_det"]
+        estimates = estimates.withColumn("lowest_log_det", F.least("lowest_log_det", "log_det"))
+        joined = join_summary(trials, estimates, keys[:2], "n")
         band = F.floor(F.log(self.squared_distance + 1e-9) * BANDS_PER_LOG_UNIT).alias("band")
         nearer = "sum(weight) OVER (PARTITION BY cohort, start ORDER BY band) - weight"
         share = F.expr(f"least((floor(n * {self.support}D) + 1 - ({nearer})) / weight, 1)")
