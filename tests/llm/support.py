@@ -14,7 +14,7 @@ from trimeter.llm.queries import SCHEMAS
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ["key", "KEY_", "_key", "content", "count", "place", "rank", "row", "size", "ids", "kept", "n_words", "a.b"]
-CLASHING += ["fingerprint", "cohort", "rejected", "line_numbers", "dropped", "range", "part", "_slice", "x0"]
+CLASHING += ["fingerprint", "cohort", "rejected", "line_numbers", "dropped", "range", "part", "_slice", "x0", "wins"]
 
 thorough = settings(max_examples=300, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
 
@@ -34,6 +34,12 @@ def prose(seed: int, n_words: int = 120, words_per_line: int = 30) -> str:
     return "\n".join(" ".join(line).capitalize() + "." for line in lines)
 
 
+def near_copy(text: str, place: int) -> str:
+    """The text with one of its words changed."""
+    words = text.split(" ")
+    return " ".join([*words[:place], f"x{words[place]}", *words[place + 1 :]])
+
+
 ODD_ROWS = [
     (7, prose(7)),
     (7, prose(7)),

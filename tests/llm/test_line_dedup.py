@@ -1,11 +1,13 @@
 """The names, dates and notices in these documents are made up."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.support import CLASHING, ODD_ROWS, documents, prose
-from tests.support import assert_matches_sql, assert_same_rows, largest_partition_share
+from tests.llm.support import CLASHING, ODD_ROWS, documents, near_copy, prose
+from tests.support import assert_matches_sql, assert_same_rows, largest_partition_share, rows_of
 from trimeter.llm import queries, queries_sql
 from trimeter.llm.line_dedup import drop_recurring_lines
 from trimeter.llm.line_templates import TemplateTree, masked_tokens
@@ -18,9 +20,83 @@ def byline(number: int) -> str:
     return f"Posted by {NAMES[number]}  on 2025-01-0{number} in the\tforum"
 
 
-def test_tokens_with_digits_are_masked_unless_nothing_else_is_left():
+def plain_tokens(line: str) -> tuple:
+    tokens = tuple(token.decode() for token in line.encode().split())
+    hidden = tuple(None if set(token) & set("0123456789") else token for token in tokens)
+    return tokens if hidden.count(None) > len(tokens) / 2 else hidden
+
+
+def plain_templates(lines: set[tuple]) -> dict[tuple, list]:
+    """The templates of each line, by comparing it with all lines of its leaves."""
+    leaves, templates = defaultdict(list), defaultdict(list)
+    for line in lines - {()}:
+        leaves[len(line), line[:2]].append(line)
+        if len(line) > 2:
+            leaves[len(line), "any", line[2:5]].append(line)
+    for leaf, members in leaves.items():
+        for line in members:
+            support = [sum(other[place] == word for other in members) if word else 0 for place, word in enumerate(line)]
+            n_kept = max(len(line) - line.count(None) - max(len(line) * 3 // 10, 2), math.ceil(len(line) / 2))
+            least = sorted(support, reverse=True)[n_kept - 1]
+            templates[line].append((leaf, tuple(word if n >= least else None for word, n in zip(line, support))))
+    return templates
+
+
+def by_brute_force(rows: list[tuple]) -> list[tuple]:
+    texts = {text: list(map(plain_tokens, text.split("\n"))) for _, text in sorted(rows) if text is not None}
+    templates = plain_templates({line for lines in texts.values() for line in lines})
+    forms = {text: {form for line in lines for form in templates[line]} for text, lines in texts.items()}
+    n_texts, n_unrelated, seen, results = Counter(form for own in forms.values() for form in own), Counter(), set(), {}
+    for text, lines in texts.items():
+        recurring = [line for line in lines if any(n_texts[form] >= 3 for form in templates[line])]
+        n_unrelated.update(forms[text] if sum(map(len, recurring)) <= sum(map(len, lines)) / 2 else ())
+
+    def goes(line: tuple) -> bool:
+        is_boilerplate = len(line) < 30 and any(n_unrelated[form] >= 3 for form in templates[line])
+        return is_boilerplate or any(n_texts[form] >= 3 and form in seen for form in templates[line])
+
+    for text, lines in texts.items():
+        kept = [raw for raw, line in zip(text.split("\n"), lines) if not goes(line)]
+        results[text] = "\n".join(kept), len(lines) - len(kept)
+        seen |= forms[text]
+    return [(key, *results.get(text, (None, 0))) for key, text in rows]
+
+
+def cut(spark, texts: list[str], **options) -> list[str]:
+    found = drop_recurring_lines(documents(spark, list(enumerate(texts))), **options)
+    return [text for _, text in sorted(rows_of(found.select("doc_id", "text")))]
+
+
+def test_tokens_with_digits_are_masked_unless_they_are_most_of_the_line():
     assert masked_tokens(b" took 45ms\tat 10.0.0.1\r") == [b"took", b"<*>", b"at", b"<*>"]
-    assert masked_tokens(b"12 3.5") == [b"12", b"3.5"] and masked_tokens(b" ") == []
+    assert masked_tokens(b"Year 12 3.5") == [b"Year", b"12", b"3.5"] and masked_tokens(b" ") == []
+
+
+def test_names_vary_in_short_lines_and_at_their_start_but_rows_of_data_stay(spark):
+    people = [("ada", "lund"), ("bo", "reyes"), ("cy", "okafor")]
+    forms = ["Posted by {0}", "Signed up: {0} {1}", "{0} wrote this comment on the forum", "{1} {0} likes your post"]
+    data = ["Year 1914 4,100 52.1 7%", "Year 1987 93 0.4 12%", "Year 2020 5 77.7 1%"]
+    bodies = [f"{prose(number)}\n{row}\nIt was {prose(number + 9, 4)}" for number, row in enumerate(data)]
+    texts = ["\n".join([body, *(form.format(*person) for form in forms)]) for body, person in zip(bodies, people)]
+    assert cut(spark, texts) == bodies
+
+
+def test_near_copies_keep_their_body_once(spark):
+    poem, essay = prose(1, 60, words_per_line=6), prose(2, 200, words_per_line=200)
+    texts = [f"{poem}\n{prose(number, 5)}" for number in (3, 4, 5)] + [near_copy(essay, place) for place in (9, 50, 99)]
+    assert cut(spark, texts) == [texts[0], prose(4, 5), prose(5, 5), texts[3], "", ""]
+
+
+def test_a_passage_that_unrelated_texts_share_stays_once(spark):
+    passage, bodies = prose(0, 55, words_per_line=55), [prose(number) for number in (1, 2, 3)]
+    assert cut(spark, [f"{body}\n{passage}" for body in bodies]) == [f"{bodies[0]}\n{passage}", *bodies[1:]]
+
+
+def test_whole_copies_are_emptied_or_lose_only_boilerplate(spark, either_plan):
+    body = prose(0, 300)
+    texts = [body, f"{body}\n{prose(1, 70)}", f"{body}\n{prose(2, 90)}", prose(3), prose(4), prose(5)]
+    noticed = [f"{text}\nAll rights reserved" for text in texts]
+    assert cut(spark, noticed, whole_copies=True) == [body, "", *texts[2:]]
 
 
 def test_a_leaf_generalizes_what_varies_and_keeps_different_lines_apart():
@@ -50,23 +126,24 @@ def test_crowded_leaves_give_the_same_result(spark, either_plan, tmp_path):
     def line() -> str:
         return " ".join(chance.choices(["a", "b", "c", "é", "d", "7"], [20, 4, 2, 1, 1, 1], k=chance.randint(0, 9)))
 
-    rows = [(number, "\n".join(line() for _ in range(4))) for number in range(80)] + [(80, None)]
+    rows = [(number, "\n".join([prose(number, number % 40), *(line() for _ in range(4))])) for number in range(80)]
+    rows += [(80, None), (81, rows[0][1])]
     documents(spark, rows).toPandas().to_parquet(tmp_path / "documents.parquet")
     found = queries.texts_without_boilerplate(spark, tmp_path)
     assert_matches_sql(found, queries_sql.TEXTS_WITHOUT_BOILERPLATE, tmp_path)
+    assert_same_rows(found, by_brute_force(rows))
 
 
 def test_a_template_is_found_across_the_chunks_of_its_leaf(spark):
-    own = {number: f"Posted by {prose(number, 6)}" for number in range(len(NAMES))}
-    docs = documents(spark, [(number, f"{byline(number)}\n{text}") for number, text in own.items()])
+    own = [f"Posted by {prose(number, 6)}" for number in range(len(NAMES))]
     with temporarily(spark, {ROWS_PER_SLICE.key: 1}):
-        assert_same_rows(drop_recurring_lines(docs).select("doc_id", "text"), list(own.items()))
+        assert cut(spark, [f"{byline(number)}\n{text}" for number, text in enumerate(own)]) == own
 
 
 def test_one_line_that_crowds_its_leaf_has_no_counts_to_pool(spark):
-    docs = documents(spark, [(number, f"All rights reserved\n{name}") for number, name in enumerate(NAMES)])
+    own = [prose(number, 8) for number in range(5)]
     with temporarily(spark, {ROWS_PER_SLICE.key: 1}):
-        assert_same_rows(drop_recurring_lines(docs).select("doc_id", "text"), list(enumerate(NAMES)))
+        assert cut(spark, [f"All rights reserved\n{text}" for text in own]) == own
 
 
 def test_near_copies_of_a_long_line_are_shared_among_chunks(spark, monkeypatch):
@@ -78,10 +155,10 @@ def test_near_copies_of_a_long_line_are_shared_among_chunks(spark, monkeypatch):
 
     monkeypatch.setattr(TemplateTree, "_generalize_in_chunks", watched)
     long_line = prose(0, 5000, words_per_line=5000)
-    docs = documents(spark, [(number, f"{long_line} {name}\n{name}") for number, name in enumerate(NAMES)])
+    texts = [f"{long_line} {name}\n{name}" for name in NAMES]
     with temporarily(spark, {ROWS_PER_SLICE.key: 20}):
-        assert_same_rows(drop_recurring_lines(docs).select("doc_id", "text"), list(enumerate(NAMES)))
-    assert sum(sizes) == len(NAMES) > max(sizes)
+        assert cut(spark, texts) == [texts[0], *NAMES[1:]]
+    assert sum(sizes) == 2 * len(NAMES) and max(sizes) < len(NAMES)
 
 
 def test_the_copies_of_one_row_are_shared_among_tasks(spark, large_scale_plans):
@@ -89,7 +166,7 @@ def test_the_copies_of_one_row_are_shared_among_tasks(spark, large_scale_plans):
     docs = keys.selectExpr("doc_id", r"concat('All rights reserved\n', coalesce(doc_id, 9)) AS text")
     with temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = drop_recurring_lines(docs)
-        assert_same_rows(found, [(0, "0"), (1, "1"), (2, "2")] + [(None, "9")] * 1597)
+        assert_same_rows(found, [(0, "All rights reserved\n0"), (1, "1"), (2, "2")] + [(None, "9")] * 1597)
         assert largest_partition_share(found.where("text = '9'")) < 0.5
 
 
@@ -97,6 +174,7 @@ def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 
 
-def test_the_query_matches_its_sql(spark, sample_dir):
+def test_the_query_matches_its_sql_and_brute_force(spark, sample_dir):
     found = queries.texts_without_boilerplate(spark, sample_dir)
     assert_matches_sql(found, queries_sql.TEXTS_WITHOUT_BOILERPLATE, sample_dir)
+    assert_same_rows(found, by_brute_force([row[:2] for row in rows_of(queries.read_corpus_table(spark, sample_dir))]))

@@ -1,4 +1,12 @@
-"""Removing boilerplate: lines whose template recurs across documents, even if names, dates or numbers differ."""
+"""Removing lines whose template recurs across documents, even if names, dates or numbers differ.
+
+A template recurs if at least ``min_documents`` different texts have it. So copies and repeated rows count once and are
+treated alike, and repeats within one text do not count. Lines end at line feeds, and blank ones never recur.
+
+A text with over half of its tokens in recurring lines is a near copy, and shows only that its content was copied. A
+short template that recurs among the other, unrelated texts is boilerplate, and goes everywhere. Any other is body text,
+which must not leave the corpus: it stays in the text with the lowest id (nulls last, ties by hash).
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,14 +15,18 @@ from trimeter.arguments import require_positive
 from trimeter.functions.binding import let
 from trimeter.llm.corpus import join_decisions, row_key, texts_of, unused_name
 from trimeter.llm.line_templates import TemplateTree
-from trimeter.plans.scratch import materialize, working_tables
-from trimeter.plans.sieve import sift
+from trimeter.plans.scratch import Store, materialize, working_tables
+from trimeter.plans.sieve import thin_out
 from trimeter.plans.skew import join_summary
 
 MIN_DOCUMENTS = 3
 TREE = TemplateTree()
 
-_TEMPLATE = ["leaf", "template_id"]
+# A line of this many tokens is a paragraph, and so never boilerplate.
+BODY_TOKENS = 30
+
+# With ``whole_copies``, a text is emptied if this share of its tokens would go, and some only as copied.
+EMPTYING_PERCENT = 80
 
 
 def drop_recurring_lines(
@@ -23,6 +35,7 @@ def drop_recurring_lines(
     keep_first: bool = False,
     tree: TemplateTree = TREE,
     count_column: str | None = None,
+    whole_copies: bool = False,
 ) -> DataFrame:
     """All rows with all their columns, and with the ``recurring_lines`` cut out of ``text``.
 
@@ -30,7 +43,7 @@ def drop_recurring_lines(
     names a column to add, or replace, with the number of lines removed.
     """
     numbers = unused_name(docs, "line_numbers")
-    decided = join_decisions(docs, recurring_lines(docs, min_documents, keep_first, tree))
+    decided = join_decisions(docs, recurring_lines(docs, min_documents, keep_first, tree, whole_copies))
     shortened = F.when(F.isnull(numbers), F.col("text")).otherwise(_without_lines(F.col("text"), F.col(numbers)))
     counted = {count_column: F.zeroifnull(F.array_size(numbers)).cast("long")} if count_column else {}
     joined = decided.select("row.*", F.col("line_numbers").alias(numbers))
@@ -38,40 +51,76 @@ def drop_recurring_lines(
 
 
 def recurring_lines(
-    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first: bool = False, tree: TemplateTree = TREE
+    docs: DataFrame,
+    min_documents: int = MIN_DOCUMENTS,
+    keep_first: bool = False,
+    tree: TemplateTree = TREE,
+    whole_copies: bool = False,
 ) -> DataFrame:
-    """Each ``key`` (see ``row_key``) with recurring lines, their ``line_numbers`` from 0, and its ``count`` of rows.
+    """Each ``key`` (see ``row_key``) with lines to lose, their ``line_numbers`` from 0, and its ``count`` of rows.
 
-    A template recurs if at least ``min_documents`` different texts have it. So copies and repeated rows count once
-    and are treated alike, and repeats within one text do not count. Lines end at line feeds, and blank ones never
-    recur. With ``keep_first``, the text with the lowest id (nulls last, ties by hash) keeps its lines of a template.
+    With ``keep_first``, boilerplate too stays in its first text. With ``whole_copies``, lines that recur only among
+    near copies are not cut singly: a text that would lose ``EMPTYING_PERCENT`` loses all, and any other keeps them.
+    Ask for that before a search for near duplicates, which would not recognize the remains of a copy.
     """
     require_positive(min_documents=min_documents)
     with working_tables(docs.sparkSession) as store:
-        parsed = store(tree.parse(texts_of(docs, row_key().alias("key"))))
-        frequent = store(tree.generalize(parsed, min_documents, store))
-        # Most lines are unique, and go no further than this.
-        places = sift(parsed.select("key", "line_number", "leaf", "line_id"), frequent.select("line_id"))
-        lines = store(join_summary(places, frequent, ["leaf", "line_id"], "n_lines").drop("line_id", "n_lines"))
-        found = join_summary(lines, _recurring_templates(lines, min_documents), _TEMPLATE, "n_lines")
-        if keep_first:
-            found = found.where("key.content != first_content")
-        # A set has at most as many numbers as its text has lines.
-        numbers = found.groupBy("key").agg(F.collect_set("line_number").alias("line_numbers"), F.count("*").alias("n"))
-        counted = numbers.selectExpr("key", "line_numbers", "n div size(line_numbers) AS count")
-        return materialize(counted, "recurring-lines")
-
-
-def _recurring_templates(lines: DataFrame, min_documents: int) -> DataFrame:
-    by_text = lines.groupBy(*_TEMPLATE, "key.content").agg(F.count("*").alias("n"), F.min("key.doc_id").alias("doc_id"))
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "content"))["content"].alias("first_content")
-    totals = by_text.groupBy(*_TEMPLATE).agg(F.count("*").alias("n_texts"), F.sum("n").alias("n_lines"), first)
-    return totals.where(F.col("n_texts") >= min_documents)
+        uses = _uses_of_templates(docs, min_documents, tree, store)
+        judged = join_summary(uses, store(_described_templates(uses)), ["template_id"], "n_lines")
+        is_copied = F.col("n_unrelated") < min_documents
+        stays_once = is_copied | (F.col("place.n_tokens") >= BODY_TOKENS) | F.lit(keep_first)
+        going = judged.where(~stays_once | F.expr("key.content != first_content"))
+        # A set has at most as many lines as its text.
+        texts = going.groupBy("key", "count", "extent").agg(
+            F.collect_set("place").alias("going"), F.collect_set(F.when(~is_copied, F.col("place"))).alias("common")
+        )
+        numbers = _all_or_common_lines() if whole_copies else F.col("going.number")
+        decisions = texts.select("key", numbers.alias("line_numbers"), "count").where("size(line_numbers) > 0")
+        return materialize(decisions, "recurring-lines")
+
+
+def _uses_of_templates(docs: DataFrame, min_documents: int, tree: TemplateTree, store: Store) -> DataFrame:
+    """Each ``place`` in a text that has a recurring ``template_id``, with the text's ``key``, ``count`` and ``extent``."""
+    parsed = store(tree.parse(texts_of(docs, row_key().alias("key"))))
+    frequent = store(tree.generalize(parsed, min_documents, store))
+    # Most lines are unique, and go no further than this.
+    places = thin_out(parsed.select("key", "extent", "place", "home", "line_id"), frequent.select("line_id"))
+    found = join_summary(places, frequent, ["home", "line_id"], "n_lines")
+    by_template = found.withColumn("template_id", F.explode("template_ids"))
+    uses = store(by_template.groupBy("key", "extent", "place", "template_id").count())
+    totals = uses.groupBy("template_id").agg(F.count_distinct("key.content").alias("n_texts"), F.count("*").alias("n"))
+    recurring = store(totals.where(F.col("n_texts") >= min_documents).drop("n_texts"))
+    return store(join_summary(uses, recurring, ["template_id"], "n").drop("n"))
+
+
+def _described_templates(uses: DataFrame) -> DataFrame:
+    """For each ``template_id``, its ``n_lines``, its ``first_content`` and the ``n_unrelated`` texts that have it."""
+    texts = uses.groupBy("key", "extent").agg(
+        F.collect_set("place").alias("places"), F.collect_list("template_id").alias("template_ids")
+    )
+    is_unrelated = 2 * _tokens_of("places") <= F.col("extent.n_tokens")
+    marked = texts.select("key.*", "template_ids", is_unrelated.alias("is_unrelated"))
+    by_template = marked.withColumn("template_id", F.explode("template_ids")).groupBy("template_id")
+    return by_template.agg(
+        F.count("*").alias("n_lines"),
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "content"))["content"].alias("first_content"),
+        F.count_distinct(F.when(F.col("is_unrelated"), F.col("content"))).alias("n_unrelated"),
+    )
+
+
+def _all_or_common_lines() -> Column:
+    is_mostly_going = 100 * _tokens_of("going") >= EMPTYING_PERCENT * F.col("extent.n_tokens")
+    every_line = F.sequence(F.lit(0), F.col("extent.n_lines") - 1)
+    return F.when(is_mostly_going & (F.size("going") > F.size("common")), every_line).otherwise(F.col("common.number"))
+
+
+def _tokens_of(places: str) -> Column:
+    return F.aggregate(places, F.lit(0).cast("long"), lambda total, place: total + place["n_tokens"])
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
     def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers.cast("array<int>"))
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     return let(F.split(text, "\n"), rest)

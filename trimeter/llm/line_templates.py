@@ -1,12 +1,13 @@
 """Templates of lines, from a parse tree of fixed depth as in log mining (He et al., "Drain", ICWS 2017).
 
-Tokens are runs of anything but ASCII white space. Those with a digit become ``<*>`` first, unless all of a line's have
-one. The tree then leads a line by its number of tokens and its leading tokens to a leaf.
-
-Within a leaf, a token's support is the number of distinct lines that have it in the same place. A line keeps its
-best-supported tokens, at least ``similarity`` of them and all ties; the rest are variable fields and become ``<*>``.
-So equal lines always share a template, and lines that share one agree in at least that share of places. Unlike
-merging lines one by one, this depends on no order, and lets many tasks share a leaf.
+Tokens are runs of anything but ASCII white space. Those with a digit become ``<*>`` first, unless they are over half of
+the line, which is then a row of data. The tree leads a line by its number of tokens and its leading tokens to its home
+leaf. As those may be a name, the line also descends through the wildcard branch of their levels, and there the three
+tokens after them lead it to a second leaf.
+
+Within a leaf, a word's support is the number of distinct lines that have it in the same place. A line keeps its
+best-supported words and all ties; the rest are variable fields and become ``<*>``. At least half of its tokens always
+stay as they are. Unlike merging lines one by one, this depends on no order, and lets many tasks share a leaf.
 """
 
 import re
@@ -25,11 +26,15 @@ from trimeter.arguments import require_positive
 from trimeter.llm.batches import map_partitions, map_slices, whole_groups
 from trimeter.plans.scratch import Store
 from trimeter.plans.shipping import ship_package
+from trimeter.plans.sieve import thin_out
 from trimeter.plans.skew import join_lookup, join_summary
 from trimeter.settings import ROWS_PER_SLICE
 
 WILDCARD = b"<*>"
 
+# The levels of the tree below its wildcard branch.
+LEVELS_AFTER_WILDCARDS = 3
+
 # In sharing out a leaf, a line weighs one row more for every so many bytes, so a few long lines can crowd it too.
 BYTES_PER_ROW = 1024
 
@@ -37,65 +42,82 @@ _DIGITS = b"0123456789"
 _HAS_DIGIT = re.compile(rb"[0-9]").search
 
 _CHUNK = ["leaf", "chunk"]
-_GENERALIZED = "leaf long, line_id long, n_lines long, template_id long"
+_GENERALIZED = "home long, line_id long, n_lines long, template_id long"
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """``leading_tokens`` levels below the token count, and the percentage of a line that a template must keep."""
+    """``leading_tokens`` levels below the token count, and how many words of a line may be variable fields.
+
+    That is ``variable_percent`` of its tokens, but ``variable_words`` even in a short line, enough for a full name.
+    """
 
     leading_tokens: int = 2
-    similarity_percent: int = 70
+    variable_percent: int = 30
+    variable_words: int = 2
 
     def __post_init__(self):
-        require_positive(leading_tokens=self.leading_tokens, similarity_percent=self.similarity_percent)
-        if self.similarity_percent > 100:
-            raise ValueError(f"similarity_percent must be at most 100, got {self.similarity_percent!r}")
+        require_positive(leading_tokens=self.leading_tokens)
+        if not 0 <= self.variable_percent <= 50 or self.variable_words < 0:
+            raise ValueError(f"between none and half of a line can be variable, got {self!r}")
 
     def parse(self, texts: DataFrame) -> DataFrame:
-        """For each line with a token: its row's ``key``, its ``line_number`` from 0, its ``leaf`` and its ``line_id``.
+        """For each line with a token: its row's ``key``, the ``extent`` of that text, and the line's ``place`` there.
 
-        Where a batch has a line for the first time, ``line`` holds its masked tokens between single spaces and
-        ``n_lines`` its occurrences in that batch; elsewhere they are null and 0. ``weight`` grows with its length.
+        Its ``home`` leaf and its ``line_id`` identify it, and ``detour`` is its second leaf, if it has one. Where a
+        batch has a line for the first time, ``line`` holds its masked tokens between single spaces and ``n_lines`` its
+        occurrences in that batch; elsewhere they are null and 0. ``weight`` grows with its length.
         """
 
         def parse_slice(part: pa.RecordBatch) -> list:
-            rows, numbers, leaves, lines = [], [], [], []
+            found, lines, text_lines = [], [], []
             for row, text in enumerate(part["text"].cast(pa.binary()).to_pylist()):
                 for number, raw in enumerate(text.split(b"\n")):
                     if tokens := masked_tokens(raw):
-                        rows.append(row)
-                        numbers.append(number)
-                        leaves.append(xxhash.xxh64_intdigest(b" ".join(tokens[: self.leading_tokens]), len(tokens)))
+                        found += row, number, len(tokens), self._home(tokens), self._detour(tokens)
                         lines.append(b" ".join(tokens))
+                text_lines.append(number + 1)
+            rows, numbers, sizes, homes, detours = np.array(found, np.uint64).view(np.int64).reshape(-1, 5).T
             line_ids, n_lines = _line_ids(lines), np.zeros(len(lines), np.int64)
             _, firsts, counts = np.unique(line_ids, return_index=True, return_counts=True)
             n_lines[firsts] = counts
-            keys, once = part["key"].take(np.array(rows, np.int64)), pa.array(lines, pa.binary(), mask=n_lines == 0)
+            text_tokens = np.bincount(rows, sizes, len(text_lines)).astype(np.int64)
+            extents = pa.StructArray.from_arrays([text_lines, text_tokens], ["n_lines", "n_tokens"]).take(rows)
+            places = pa.StructArray.from_arrays([numbers, sizes], ["number", "n_tokens"])
+            leaves = [homes, line_ids, pa.array(detours, mask=sizes <= self.leading_tokens)]
             weights = np.fromiter(map(len, lines), np.int64, len(lines)) // BYTES_PER_ROW + 1
-            return [keys, numbers, np.array(leaves, np.uint64).view(np.int64), line_ids, n_lines, once, weights]
+            once = pa.array(lines, pa.binary(), mask=n_lines == 0)
+            return [part["key"].take(rows), extents, places, *leaves, n_lines, once, weights]
 
-        key = texts.schema["key"].dataType.simpleString()
-        schema = f"key {key}, line_number int, leaf long, line_id long, n_lines long, line string, weight long"
-        return map_slices(texts, parse_slice, schema)
+        key = f"key {texts.schema['key'].dataType.simpleString()}"
+        place = "extent struct<n_lines: long, n_tokens: long>, place struct<number: long, n_tokens: long>"
+        line = "home long, line_id long, detour long, n_lines long, line string, weight long"
+        return map_slices(texts, parse_slice, f"{key}, {place}, {line}")
 
     def generalize(self, parsed: DataFrame, min_lines: int, store: Store) -> DataFrame:
-        """``leaf``, ``line_id``, ``n_lines`` and ``template_id`` of the distinct lines in a stored ``parse``.
+        """``home``, ``line_id``, ``n_lines`` and ``template_ids``, one per leaf, of the distinct lines of a ``parse``.
 
-        Lines whose template occurs fewer than ``min_lines`` times may be left out. An ordinary leaf is handled whole
-        in a task. A crowded one is dealt into chunks that pool their token counts, which gives the same templates.
+        Templates that occur fewer than ``min_lines`` times may be left out, and leaves of so few lines are not
+        shuffled. An ordinary leaf is handled whole in a task. A crowded one is dealt into chunks that pool their token
+        counts, which gives the same templates. ``parsed`` must be stored.
         """
         per_chunk = ROWS_PER_SLICE.of(parsed.sparkSession)
-        lines = parsed.where("n_lines > 0").select("leaf", "line_id", "n_lines", "line")
-        loads = parsed.where("n_lines > 0").groupBy("leaf").agg(F.sum("weight").alias("count"))
-        crowded = store(loads.where(F.col("count") > per_chunk))
+        routed = parsed.where("n_lines > 0").withColumn("leaf", F.explode(F.array("home", "detour")))
+        routed = routed.where("leaf IS NOT NULL")
+        loads = routed.groupBy("leaf").agg(F.sum("n_lines").alias("n_lines"), F.sum("weight").alias("count"))
+        busy = store(loads.where(F.col("n_lines") >= min_lines).drop("n_lines"))
+        lines = thin_out(routed.select("leaf", "home", "line_id", "n_lines", "line"), busy.select("leaf"))
+        crowded = store(busy.where(F.col("count") > per_chunk))
         if crowded.isEmpty():
-            return self._generalize_in_tasks(lines, min_lines)
-        marked = join_lookup(lines, crowded, ["leaf"], "left", crowded)
-        chunk = F.pmod("line_id", F.ceil(F.col("count") / per_chunk)).alias("chunk")
-        copies = marked.where("count IS NOT NULL").groupBy("leaf", chunk, "line_id", "line")
-        in_chunks = self._generalize_in_chunks(store(copies.agg(F.sum("n_lines").alias("n_lines"))), store)
-        return self._generalize_in_tasks(marked.where("count IS NULL"), min_lines).unionByName(in_chunks)
+            found = self._generalize_in_tasks(lines, min_lines)
+        else:
+            marked = join_lookup(lines, crowded, ["leaf"], "left", crowded)
+            chunk = F.pmod("line_id", F.ceil(F.col("count") / per_chunk)).alias("chunk")
+            copies = marked.where("count IS NOT NULL").groupBy("leaf", chunk, "home", "line_id", "line")
+            in_chunks = self._generalize_in_chunks(store(copies.agg(F.sum("n_lines").alias("n_lines"))), store)
+            found = self._generalize_in_tasks(marked.where("count IS NULL"), min_lines).unionByName(in_chunks)
+        of_line = F.max("n_lines").alias("n_lines"), F.collect_list("template_id").alias("template_ids")
+        return found.groupBy("home", "line_id").agg(*of_line)
 
     def templates(self, lines: list[bytes], pooled: Mapping[int, int] | None = None) -> Iterator[bytes]:
         """The template of each of the distinct masked lines of one leaf.
@@ -103,15 +125,24 @@ class TemplateTree:
         If they are only a chunk of it, ``pooled`` gives the support of those fields that other chunks have too.
         """
         rows = [line.split(b" ") for line in lines]
-        n_kept = -(-len(rows[0]) * self.similarity_percent // 100)
+        size = len(rows[0])
+        n_variable = max(size * self.variable_percent // 100, self.variable_words)
         supports = (_supports(column, place, pooled) for place, column in enumerate(zip(*rows)))
         for line, tokens, counts in zip(lines, rows, zip(*supports)):
             ranked = sorted(counts)
-            if (least := ranked[-n_kept]) == ranked[0]:
+            n_kept = max(size - ranked.count(0) - n_variable, (size + 1) // 2)
+            if (least := ranked[-n_kept]) <= 1:
                 yield line
             else:
                 yield b" ".join([token if count >= least else WILDCARD for token, count in zip(tokens, counts)])
 
+    def _home(self, tokens: list[bytes]) -> int:
+        return xxhash.xxh64_intdigest(b" ".join(tokens[: self.leading_tokens]), 2 * len(tokens))
+
+    def _detour(self, tokens: list[bytes]) -> int:
+        following = tokens[self.leading_tokens : self.leading_tokens + LEVELS_AFTER_WILDCARDS]
+        return xxhash.xxh64_intdigest(b" ".join(following), 2 * len(tokens) + 1)
+
     def _generalize_in_tasks(self, lines: DataFrame, min_lines: int) -> DataFrame:
         def generalize_leaves(part: pa.RecordBatch) -> list:
             leaves, counts, texts = part["leaf"].to_numpy(), part["n_lines"].to_numpy(), part["line"].cast(pa.binary())
@@ -121,7 +152,8 @@ class TemplateTree:
                 occurrences = zip(texts[first:end].to_pylist(), counts[first:end].tolist())
                 found += ((leaves[first], *line) for line in self._frequent_lines(occurrences, min_lines))
             found_leaves, frequent, n_lines, templates = zip(*found) if found else [()] * 4
-            return [list(found_leaves), _line_ids(frequent), list(n_lines), _line_ids(templates)]
+            homes = np.array([self._home(line.split(b" ")) for line in frequent], np.uint64).view(np.int64)
+            return [homes, _line_ids(frequent), list(n_lines), _line_ids(templates) ^ np.array(found_leaves, np.int64)]
 
         return map_partitions(
             lines.select("leaf", "n_lines", "line").repartition("leaf").sortWithinPartitions("leaf"),
@@ -144,7 +176,8 @@ class TemplateTree:
             fields = shared["field"].to_numpy().view(np.uint64).tolist()
             pooled = dict(zip(fields, shared["support"].to_numpy().tolist()))
             template_ids = _line_ids(self.templates(chunk["line"].cast(pa.binary()).to_pylist(), pooled))
-            return chunk.select(["leaf", "line_id", "n_lines"]).append_column("template_id", pa.array(template_ids))
+            template_ids ^= chunk["leaf"].to_numpy()
+            return chunk.select(["home", "line_id", "n_lines"]).append_column("template_id", pa.array(template_ids))
 
         ship_package(lines.sparkSession)
         chunks = lines.groupBy(*_CHUNK)
@@ -156,12 +189,12 @@ class TemplateTree:
 
 
 def masked_tokens(line: bytes) -> list[bytes]:
-    """The tokens of a line, with those that hold a digit as wildcards unless that would leave nothing else."""
+    """The tokens of a line, with those that hold a digit as wildcards unless they are over half of all."""
     tokens = line.split()
     if len(line.translate(None, _DIGITS)) == len(line):
         return tokens
     masked = [WILDCARD if _HAS_DIGIT(token) else token for token in tokens]
-    return tokens if masked.count(WILDCARD) == len(masked) else masked
+    return tokens if 2 * masked.count(WILDCARD) > len(masked) else masked
 
 
 def _count_fields(chunk: pa.Table) -> pa.Table:
@@ -176,11 +209,14 @@ def _count_fields(chunk: pa.Table) -> pa.Table:
 
 
 def _supports(column: Sequence[bytes], place: int, pooled: Mapping[int, int] | None) -> Iterable[int]:
-    """The support of each of the tokens that some lines have in one place."""
+    """The support of each of the tokens that some lines have in one place. Wildcards agree with nothing."""
+    if not pooled and len({WILDCARD, *column}) > len(column):
+        return repeat(1, len(column))
+    counts = Counter(column)
     if pooled:
-        counts = {token: pooled.get(xxhash.xxh64_intdigest(token, place), n) for token, n in Counter(column).items()}
-        return map(counts.get, column)
-    return repeat(1, len(column)) if len(set(column)) == len(column) else map(Counter(column).get, column)
+        counts = {token: pooled.get(xxhash.xxh64_intdigest(token, place), n) for token, n in counts.items()}
+    counts[WILDCARD] = 0
+    return map(counts.get, column)
 
 
 def _line_ids(lines: Iterable[bytes]) -> np.ndarray:

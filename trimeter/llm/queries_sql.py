@@ -23,27 +23,40 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
 FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN copies USING (doc_id)"""
 
 TEXTS_WITHOUT_BOILERPLATE = f"""
-WITH lines AS (
-    SELECT doc_id, hash(text) AS content, generate_subscripts(parts, 1) AS number, unnest(parts) AS line
-    FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents)),
+WITH texts AS (SELECT text, min(doc_id) AS id, string_split(text, chr(10)) AS parts FROM documents GROUP BY text),
 masked AS (
     SELECT *, {_WORDS("line")} AS raw,
            list_transform(raw, lambda t: if(regexp_matches(t, '[0-9]'), '<*>', t)) AS hidden,
-           if(list_has_all(['<*>'], hidden), raw, hidden) AS tokens
-    FROM lines),
+           if(2 * len(list_filter(hidden, lambda t: t = '<*>')) > len(raw), raw, hidden) AS tokens
+    FROM (SELECT id, generate_subscripts(parts, 1) AS number, unnest(parts) AS line FROM texts)),
+routed AS (
+    SELECT tokens, (len(tokens), 'home', tokens[:2]) AS leaf FROM masked
+    UNION SELECT tokens, (len(tokens), 'detour', tokens[3:5]) FROM masked WHERE len(tokens) > 2),
 fields AS (
-    SELECT *, count(*) OVER (PARTITION BY len(tokens), tokens[:2], place, token) AS support
-    FROM (SELECT tokens, generate_subscripts(tokens, 1) AS place, unnest(tokens) AS token
-          FROM (SELECT DISTINCT tokens FROM masked))),
+    SELECT *, count(nullif(token, '<*>')) OVER (PARTITION BY leaf, place, token) AS support,
+           count(nullif(token, '<*>')) OVER (PARTITION BY leaf, tokens) - greatest(len(tokens) * 3 // 10, 2) AS n_kept
+    FROM (SELECT *, generate_subscripts(tokens, 1) AS place, unnest(tokens) AS token FROM routed)),
 templates AS (
-    SELECT tokens, list(if(100 * (standing - 1) < 70 * len(tokens), token, '<*>') ORDER BY place) AS template
-    FROM (SELECT *, rank() OVER (PARTITION BY tokens ORDER BY support DESC) AS standing FROM fields) GROUP BY tokens),
-judged AS (
-    SELECT *, template IS NOT NULL AND count(DISTINCT content) OVER (PARTITION BY template) >= 3 AS recurs
-    FROM masked LEFT JOIN templates USING (tokens))
-SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT recurs), left(min(line), 0)) AS text,
-       count(*) FILTER (recurs) AS n_dropped_lines
-FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+    SELECT tokens,
+           (leaf, list(if(standing <= greatest(n_kept, (len(tokens) + 1) // 2), token, '<*>') ORDER BY place)) AS form
+    FROM (SELECT *, rank() OVER (PARTITION BY leaf, tokens ORDER BY support DESC) AS standing FROM fields)
+    GROUP BY leaf, tokens),
+shared AS (
+    SELECT id, number, len(tokens) AS size, form FROM masked JOIN templates USING (tokens)
+    QUALIFY count(DISTINCT id) OVER (PARTITION BY form) >= 3),
+unrelated AS (
+    SELECT id, true AS is_unrelated
+    FROM masked LEFT JOIN (SELECT DISTINCT id, number, size FROM shared) USING (id, number)
+    GROUP BY id HAVING 2 * sum(size) <= sum(len(tokens))),
+dropped AS (
+    SELECT DISTINCT id, number, true AS goes FROM shared LEFT JOIN unrelated USING (id)
+    WINDOW alike AS (PARTITION BY form)
+    QUALIFY id > min(id) OVER alike OR size < 30 AND count(DISTINCT if(is_unrelated, id, NULL)) OVER alike >= 3),
+remains AS (
+    SELECT id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), '') AS rest, count(goes) AS n
+    FROM masked LEFT JOIN dropped USING (id, number) GROUP BY id)
+SELECT doc_id, rest AS text, coalesce(n, 0) AS n_dropped_lines
+FROM documents LEFT JOIN texts USING (text) LEFT JOIN remains USING (id)"""
 
 TOP_COLLOCATIONS = rf"""
 WITH pieces AS (
