@@ -17,7 +17,7 @@ from trimeter.llm.corpus import unused_name
 from trimeter.llm.line_dedup import drop_recurring_lines
 from trimeter.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from trimeter.llm.quality_classifier import select_documents
-from trimeter.llm.quality_rules import drop_outliers
+from trimeter.llm.quality_rules import drop_outliers, fails_base_rules
 from trimeter.llm.queries import BYTE_BPE, BYTE_BPE_END_ID, GOOD, model_from_labels, read_corpus_table, tokenizer_file
 from trimeter.llm.simhash import drop_near_duplicates
 from trimeter.llm.stages import run_stages
@@ -41,14 +41,16 @@ def keep_usual(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut recurring lines out of all but the first text that has them, so widely copied content survives once.
+    """Cut out boilerplate, leave copied body text once, and drop the documents that this leaves too short or repetitive.
 
-    Every row stays, with a new ``n_chars`` if it lost a line. Null texts stay null, and equal texts stay equal.
+    A near copy is never cut in part, which would hide it from the next stage. A row that lost a line gets a new
+    ``n_chars``; all others stay as they are, null and empty texts included. Equal texts fare alike.
     """
     dropped = unused_name(docs, "dropped")
-    stripped = drop_recurring_lines(docs, keep_first=True, count_column=dropped)
-    n_chars = F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return stripped.withColumn("n_chars", n_chars).drop(dropped)
+    stripped = drop_recurring_lines(docs, whole_copies=True, count_column=dropped)
+    is_cut = F.col(dropped) > 0
+    n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("n_chars"))
+    return stripped.where(~is_cut | ~fails_base_rules()).withColumn("n_chars", n_chars).drop(dropped)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
