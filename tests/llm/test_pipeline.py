@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, ODD_ROWS, documents, library_ids, prose, unpacked
+from tests.llm.support import CLASHING, ODD_ROWS, documents, library_ids, near_copy, prose, unpacked
 from tests.support import frame, rows_of
 from trimeter.llm.queries import SCHEMAS
 from trimeter.plans.scratch import materialize
@@ -28,13 +28,25 @@ def test_each_stage_takes_effect(spark, tmp_path, byte_bpe):
 
     assert not shouted.keys() & kept["quality_classifier"].keys() and 400 in kept["quality_classifier"]
     assert kept["quality_rules"].keys() == kept["line_dedup"].keys() == {*good, *noticed, 401, 6, 7, None}
-    assert kept["line_dedup"][300][0] == noticed[300] and kept["line_dedup"][301] == (prose(301), len(prose(301)))
+    assert all(kept["line_dedup"][key] == (prose(key), len(prose(key))) for key in noticed)
     assert kept["line_dedup"].keys() - kept["simhash_near_dedup"].keys() == {401}
     assert docs.where("doc_id = 7").count() == 2
     (piece,) = pack(spark, docs, str(tmp_path)).where("doc_id = 301").collect()
     assert unpacked(piece.ids) == library_ids(byte_bpe, prose(301)) + [0]
 
 
+def test_near_copies_of_many_lines_leave_one_document_and_no_stub(spark, tmp_path):
+    long, halves, pair = prose(1, 3000), prose(2, 6000, words_per_line=4000), prose(3, 3000)
+    notice = "This page may be copied freely as long as this notice stays with it"
+    texts = [long, near_copy(long, 40), f"{long} and more", halves, f"{halves} one", f"{halves} two three"]
+    texts += [pair, near_copy(pair, 7), *(f"{prose(seed)}\n{notice}" for seed in (4, 5, 6)), f"Home page\n{notice}"]
+    docs = documents(spark, list(enumerate(texts)))
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.keep_one_per_group):
+        docs = materialize(stage(spark, docs, str(tmp_path)), stage.__name__)
+    kept = {0: long, 3: halves, 6: pair, 8: prose(4), 9: prose(5), 10: prose(6)}
+    assert dict(rows_of(docs.select("doc_id", "text"))) == kept
+
+
 def test_the_job_leaves_sequences_and_a_report(spark, tmp_path, byte_bpe, capsys):
     rows = [(1, prose(1)), (2, prose(2)), (3, prose(1)), (4, "too short")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
