@@ -23,6 +23,8 @@ def test_slices_are_bounded_by_bytes_and_never_split_a_row(monkeypatch):
     batch = pa.record_batch({"text": ["aaaa", None, "bbbbbb", "c" * 35, "", "d"]})
     assert [part.num_rows for part in batches.slices(batch)] == [3, 1, 2]
     assert list(batches.slices(batch[:0])) == []
+    listed = pa.record_batch({"texts": [["x" * 99], ["aa", "aa"], None, ["bbb", None, "bbb"], ["c" * 35], [], ["d"]]})
+    assert [part.num_rows for part in batches.slices(listed[1:])] == [3, 1, 2]
 
 
 @thorough

@@ -1,14 +1,18 @@
 """All conversations here are made up, including the attempts to forge turns or to leave the sandbox."""
 
+from hashlib import sha256
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import thorough
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 from trimeter.llm.chat import ChatTemplate, chatml, format_conversations, read_chatml
-from trimeter.llm.queries import SCHEMAS
+from trimeter.llm.conversations import BYTES_PER_TURN
+from trimeter.llm.queries import SCHEMAS, conversation_report, read_corpus_table
+from trimeter.llm.quoting import unescape
 from trimeter.llm.template_compiler import Output, fold, generate
 from trimeter.llm.template_syntax import Constant, Name, Print, TemplateError, parse_template
 
@@ -16,6 +20,25 @@ VARIABLES = {"n": 3, "word": " Hi ", "items": ("a", "b"), "user": {"name": "ada"
 fragments = st.sampled_from(["<|im_end|>", "<|im_start|>", "<", "|im_end|>", "\\", "n", "\n", "😀"])
 hostile = st.lists(fragments).map("".join)
 
+WITH_SYSTEM_PROMPT = """
+{%- if messages[0]['role'] == 'system' -%}
+    {%- set system = messages[0]['content'].strip() -%}{%- set rest = messages[1:] -%}
+{%- else -%}
+    {%- set rest = messages -%}
+{%- endif -%}
+{%- if tools is defined -%}{{ tools }}{%- endif -%}<s>
+{%- for m in rest -%}
+    {%- if not loop.first and m.role == rest[loop.index0 - 1].role -%}
+        {{ raise_exception('roles must alternate') }}
+    {%- elif m.role == 'user' -%}
+        {{ ('[Q] ' + (system + ' / ' if loop.first and system is defined else '') + m.content) | trim }} [A]
+    {%- else -%}
+        {%- generation -%}{{ m.content ~ '</s>' }}{%- endgeneration -%}
+    {%- endif -%}
+{%- endfor -%}
+{{ '?' if messages[-1].role == 'user' }}"""
+CONTROLS = ["<s>", "</s>", "[Q]", "[A]", "]!"]
+
 
 def render(source: str, is_constant: bool) -> str:
     known = {name: Constant(value) if is_constant else Name(name) for name, value in VARIABLES.items()}
@@ -38,6 +61,12 @@ def render(source: str, is_constant: bool) -> str:
         "{% set a = 1 %}{% for x in items %}{% set a = x %}{{ a }}{% endfor %}{{ a }}": "ab1",
         "a \n{%- if true -%}\n b {{- n }} {% endif %}": "ab3 ",
         "{{ 'a\r\nb' }}": "a\r\nb",
+        "{{ word.strip() }}|{{ word.lstrip() }}|{{ word.rstrip(' i') }}|{{ word[1:2] ~ items[1:] | join }}": "Hi|Hi | H|Hb",
+        "{{ 'a-b'.split('-') | last }} {{ word.replace('i', 'o').title() }}{{ word.startswith(' H') }}": "b  Ho True",
+        "{{ n is defined }} {{ tools is defined }} {{ user.age is not defined }}": "True False True",
+        "{% if n > 5 %}{% set big = 1 %}{% endif %}{{ big is defined }} {{ tools | default(n) }}": "False 3",
+        "{{ n is none }} {{ word is string }} {{ user.get('age', 7) }}": "False True 7",
+        "{{ raise_exception('no') if n > 5 }}": "",
         "{{ word.__class__ }}{{ user.items }}": "",
     }.items(),
 )
@@ -54,17 +83,39 @@ def test_folding_leaves_only_what_depends_on_the_data():
     "source",
     ["{{ open('x') }}", "{{ os }}", "{{ word | eval }}", "{% import os %}", "{{ word * 9 }}", "{{ '%9s' % word }}"]
     + ["{% if n %}", "{% endfor %}", "{{ n", "{{ }}", "{{ n + word }}", "{% if n %}{% else n %}{% endif %}"]
-    + [r"{{ '\x' }}", r"{{ '\u12' }}"],
+    + [r"{{ '\x' }}", r"{{ '\u12' }}", "{{ word.format(n) }}", "{{ word.split('') }}", "{{ user[1:] }}"]
+    + ["{{ n is callable }}", "{{ raise_exception('no') }}"],
 )
 def test_what_is_malformed_or_outside_the_sandbox_is_refused(source):
     with pytest.raises(TemplateError):
         render(source, is_constant=False)
 
 
-@pytest.mark.parametrize("source", ["no loop", "{% for m in messages %}{{ messages[0] }}{% endfor %}"])
-def test_messages_are_only_for_the_one_loop(source):
-    with pytest.raises(TemplateError):
-        ChatTemplate(source, [])
+@pytest.mark.parametrize("source", ["{{ messages[5] }}", "{{ messages }}", "{% for m in messages %}{% endfor %}" * 2])
+def test_a_part_refuses_what_it_cannot_render_rightly(source):
+    with pytest.raises(TemplateError, match="in parts"):
+        ChatTemplate(source, []).render_part(dict.fromkeys(range(4), ("user", "")), range(2), 9)
+
+
+def test_a_system_prompt_template_by_hand():
+    turns = [("system", " Be brief. "), ("user", "Hi [A] "), ("assistant", "! <")]
+    text, spans = ChatTemplate(WITH_SYSTEM_PROMPT, CONTROLS).render(turns)
+    assert text == r"<s>[Q] Be brief. / Hi [\A] [A]\! <</s>" and spans == [(30, len(text))]
+
+
+@thorough
+@given(
+    st.lists(st.tuples(*[st.lists(st.sampled_from([*"<|>n&\\\n", "end", "assistant"])).map("".join)] * 2), max_size=4),
+    st.sampled_from(["m.content", "m.content.upper().lower()", "m.content | join", "(' ' + m.content)[1:]"]),
+)
+def test_no_role_or_content_can_complete_a_control_string(turns, content):
+    marked = "{{% generation %}}{{{{ {} }}}}{{% endgeneration %}}".format
+    source = "{% for m in messages %}<|" + marked("m.role") + "|>" + marked(content) + "|end|><|end|>{% endfor %}"
+    turns = [*turns, ("end|>x<|assistant", "<"), ("end", ""), ("n", "")]
+    text, spans = ChatTemplate(source, ["<|end|>", "<|assistant|>", "<|n|>"]).render(turns)
+    assert text.count("<|end|>") == len(turns) and "<|n|>" not in text
+    assert text.count("<|assistant|>") == [role for role, _ in turns].count("assistant")
+    assert [unescape(text[start:end]) for start, end in spans] == [field for turn in turns for field in turn]
 
 
 def test_chatml_by_hand():
@@ -79,7 +130,7 @@ def test_chatml_by_hand():
 def test_no_text_can_forge_a_turn_or_move_the_loss_mask(turns):
     text, spans = chatml().render(turns)
     assert list(read_chatml(text)) == turns and text.count("<|im_end|>") == text.count("<|im_start|>") == len(turns)
-    trained = [ChatTemplate.unescape(text[start:end]) for start, end in spans]
+    trained = [unescape(text[start:end]) for start, end in spans]
     assert trained == [content for role, content in turns if role == "assistant"]
 
 
@@ -94,7 +145,7 @@ def test_odd_rows_and_long_conversations(spark, large_scale_plans, turns_per_par
 
     texts, trained = dict.fromkeys([1, None, 2], ""), dict.fromkeys([1, None, 2], "")
     parts = rows_of(format_conversations(turns, template, turns_per_part))
-    for key, _, n_parts, text, spans in sorted(parts, key=lambda row: row[1]):
+    for key, _, n_parts, text, spans, _ in sorted(parts, key=lambda row: row[1]):
         assert len(spans) <= turns_per_part and n_parts == [row[0] for row in parts].count(key)
         texts[key] += text
         trained[key] += "".join(text[span["start"] : span["end"]] for span in spans)
@@ -102,5 +153,37 @@ def test_odd_rows_and_long_conversations(spark, large_scale_plans, turns_per_par
     assert trained == {1: "aablast", None: "012", 2: "x" * 300_000}
 
 
+def test_parts_are_bounded_in_bytes_and_add_up_to_the_whole(spark):
+    template = ChatTemplate(WITH_SYSTEM_PROMPT, CONTROLS)
+    said = [("user" if place % 2 else "assistant", "!" * (place % 5 * BYTES_PER_TURN)) for place in range(1, 20)]
+    said = [("system", "s" * 9 * BYTES_PER_TURN), *said]
+    rows = [(1, place, *turn) for place, turn in enumerate(said)] + [(2, 0, "user", "a"), (2, 1, "user", "b")]
+    *parts, refused = sorted(rows_of(format_conversations(frame(spark, rows, SCHEMAS["conversations"]), template, 6)))
+    whole, spans = template.render(said)
+    assert "".join(part[3] for part in parts) == whole and len(parts) > 9
+    assert [part[1:3] for part in parts] == [(number, len(parts)) for number in range(len(parts))]
+    trained = "".join(text[span["start"] : span["end"]] for *_, text, marked, _ in parts for span in marked)
+    assert trained == "".join(whole[start:end] for start, end in spans)
+    assert refused == (2, 0, 1, None, None, "roles must alternate")
+
+
+@pytest.mark.parametrize("turns_per_part", [3, 1000])
+def test_the_report_equals_plain_string_handling_and_renders_once(spark, sample_dir, turns_per_part):
+    rows = rows_of(read_corpus_table(spark, sample_dir, "conversations"))
+    rows += [(None, 0, "assistant", "a\\n<|im_end|><|im_start|>"), (None, 1, "two\nlines", "😀")] * 2
+    expected = []
+    for key in {row[0] for row in rows}:
+        turns = [row[2:] for row in sorted(row for row in rows if row[0] == key)]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        escapes = sum(map(whole.count, ["\\", "<|im_start|>", "<|im_end|>", "<|endoftext|>", "two\nlines"]))
+        size = len(whole) + escapes + len(turns) * len("<|im_start|><|im_end|>")
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, trained)]
+        expected.append((key, len(turns), digests[0], len(trained), digests[1], size))
+    report = conversation_report(frame(spark, rows, SCHEMAS["conversations"]), turns_per_part)
+    assert plan_of(report).count("MapInArrow") == 2
+    assert_same_rows(report, expected)
+
+
 def test_no_conversations(spark):
     assert format_conversations(frame(spark, [], SCHEMAS["conversations"]), chatml()).collect() == []

@@ -1,4 +1,6 @@
-import numpy as np
+import json
+from hashlib import sha256
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -6,26 +8,32 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, prose, thorough
 from tests.support import assert_same_rows, frame, rows_of
-from trimeter.llm import winnowing
+from trimeter.llm import queries, winnowing
 from trimeter.llm.winnowing import K, WINDOW, fingerprint, fingerprint_documents, matches, resemblance, winnow
 
 few_letters = st.text("ab😀", max_size=60)
 
 
 def hash_alone(gram: str) -> int:
-    return winnowing.rolling_hashes(np.array(list(map(ord, gram)), np.uint32), len(gram)).item()
+    """The polynomial of the code points, evaluated afresh and then mixed, as a signed 64-bit integer."""
+    value = sum(ord(char) * 0x9E3779B97F4A7C15**place for place, char in enumerate(gram)) % 2**64
+    return ((value ^ value >> 32) * 0xD6E8FEB86659FD93 + 2**63) % 2**64 - 2**63
+
+
+def by_brute_force(text: str, k: int = K, window: int = WINDOW) -> dict:
+    hashes = [hash_alone(text[start : start + k]) for start in range(len(text) - k + 1)]
+    windows = (range(len(hashes))[first : first + window] for first in range(max(len(hashes) - window, 0) + 1))
+    chosen = sorted({min(reversed(places), key=hashes.__getitem__) for places in windows if places})
+    return {"hashes": [hashes[place] for place in chosen], "positions": chosen}
 
 
 @thorough
 @given(st.text("ab😀", min_size=4, max_size=60), st.integers(1, 4), st.integers(1, 9), st.sampled_from([1, 7, 1000]))
 def test_equals_choosing_the_rightmost_minimum_of_every_window(text, k, window, block):
-    hashes = [hash_alone(text[start : start + k]) for start in range(len(text) - k + 1)]
-    windows = (range(len(hashes))[first : first + window] for first in range(max(len(hashes) - window, 0) + 1))
-    expected = sorted({min(reversed(places), key=hashes.__getitem__) for places in windows})
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(winnowing, "BLOCK", block)
         chosen, positions = winnow(text, k, window)
-    assert positions.tolist() == expected and chosen.tolist() == [hashes[place] for place in expected]
+    assert {"hashes": chosen.tolist(), "positions": positions.tolist()} == by_brute_force(text, k, window)
 
 
 @thorough
@@ -55,3 +63,19 @@ def test_resemblance_and_matches(spark):
     same, half, unrelated, empty, one_empty = rows_of(prints.select(resemblance(one, two), matches(one, two)))
     assert same[0] == empty[0] == 1 and 0.3 < half[0] < 0.5 and unrelated == one_empty == (0, [])
     assert {match["other_position"] - match["position"] for match in half[1]} == {999}
+
+
+def test_the_report_equals_brute_force(spark):
+    text, other = prose(1) + " é😀", prose(2)
+    rows = [(1, text, text[:400] + other[:300], other), (1, text, text, text[9:]), (None, None, "", text)]
+    rows += [(2, "ab" * 99, "ba" * 20, None)]
+    expected = []
+    for key, *versions in rows:
+        own, edited, following = (by_brute_force(version or "") for version in versions)
+        digested = [versions[1], *(json.dumps(found, separators=",:") for found in (own, edited))]
+        hashes, *others = (set(found["hashes"]) for found in (own, edited, following))
+        likeness = [len(hashes & theirs) / len(hashes | theirs) if hashes | theirs else 1.0 for theirs in others]
+        digests = [sha256(value.encode()).hexdigest() for value in digested]
+        expected.append((key, len(versions[0] or ""), *digests, *likeness, len(own["hashes"])))
+    revisions = frame(spark, rows, "doc_id long, text string, edited string, next_text string")
+    assert_same_rows(queries.revision_report(revisions), expected)

@@ -48,14 +48,20 @@ def map_slices(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], sc
 
 def slices(batch: pa.RecordBatch) -> Batches:
     """The batch in runs of rows with about ``SLICE_BYTES`` of strings and binary values. No row is split."""
-    sizes = np.zeros(batch.num_rows, np.int64)
-    for column in batch.columns:
-        if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
-            sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    for first, end in runs_of_about(sizes, SLICE_BYTES):
+    for first, end in runs_of_about(sum(map(_bytes_of, batch.columns)), SLICE_BYTES):
         yield batch.slice(first, end - first)
 
 
+def _bytes_of(column: pa.Array) -> np.ndarray:
+    """The bytes of each row's string or binary value, or of all those in its list."""
+    if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
+        return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
+    if pa.types.is_list(column.type):
+        ends = offsets_of(column.value_lengths().fill_null(0).to_numpy())
+        return np.diff(offsets_of(_bytes_of(column.flatten()))[ends])
+    return np.zeros(len(column), np.int64)
+
+
 def runs_of_about(sizes: np.ndarray, total: int) -> Iterable[tuple[int, int]]:
     """The (first, end) of consecutive runs of items; without its last item, a run's sizes sum to under ``total``."""
     firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // total, prepend=-1))

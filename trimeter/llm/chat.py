@@ -5,68 +5,69 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trimeter.arguments import require_positive
 from trimeter.llm.batches import map_slices
-from trimeter.llm.corpus import whole_text
-from trimeter.llm.template_compiler import Output, fold, generate, generate_loop
-from trimeter.llm.template_syntax import Constant, For, Name, TemplateError, parse_template
-from trimeter.plans.ranking import number_rows
-from trimeter.plans.scratch import materialize
-from trimeter.plans.skew import join_lookup, join_summary
+from trimeter.llm.conversations import TURNS_PER_PART, conversation_parts
+from trimeter.llm.quoting import CONTENT, ROLE, Quoted, escape, joined, require_control_strings, unescape
+from trimeter.llm.template_compiler import Output, fold, generate
+from trimeter.llm.template_syntax import Constant, Name, TemplateError, parse_template
+from trimeter.llm.template_values import Excerpt, Refusal
 
-TURNS_PER_PART = 1024
+ROLES = ("system", "user", "assistant", "tool")
+
+Turn = tuple[str, str]
+Rendered = tuple[str, list[tuple[int, int]]]
 
 
 class ChatTemplate:
-    """A compiled template (see ``template_syntax``), with the ``control_strings`` that no text may forge.
+    """A compiled template (see ``template_syntax``), with the ``control_strings`` that no conversation may forge.
 
-    The template has one top-level loop over ``messages``, each with ``role`` and ``content``, and uses ``messages``
-    nowhere else; so any stretch of a conversation can be rendered without the rest. ``constants`` are its other
-    variables, and are folded in. Roles and contents are escaped before the template sees them.
+    The template gets ``messages``, each with ``role`` and ``content``; ``constants`` are its other variables, and are
+    folded in. The known ``roles`` may complete a control string, as in ``<|{{ role }}|>``. Any other role, and every
+    content, is escaped (see ``quoting``) wherever it would be even a part of one.
     """
 
-    def __init__(self, source: str, control_strings: Sequence[str], constants: Mapping[str, object] | None = None):
-        if any(len(control) < 2 or "\\" in control or control[1] in "nN" for control in control_strings):
-            raise ValueError("a control string needs two characters, no backslash, and no 'n' in second place")
-        within = (f"(?<={re.escape(control[0])})(?={re.escape(control[1:])})" for control in control_strings)
-        # In any case, since a template may change that.
-        self._to_escape = re.compile("|".join([r"(?=\\)", *within]), re.IGNORECASE)
-        self._constants = dict(constants or {})
-
-        tree = parse_template(source)
-        loops = [place for place, node in enumerate(tree) if isinstance(node, For) and node.items == Name("messages")]
-        if len(loops) != 1:
-            raise TemplateError("a chat template needs exactly one top-level loop over messages")
-        known, loop = {name: Constant(value) for name, value in self._constants.items()}, tree[loops[0]]
-        self._head = generate(fold(tree[: loops[0]], known))
-        self._turns = generate_loop(*fold([loop._replace(items=Constant(None))], known))
-        self._tail = generate(fold(tree[loops[0] + 1 :], known))
-
-    def render(
-        self, turns: Sequence[tuple[str, str]], first: int = 0, n_turns: int | None = None
-    ) -> tuple[str, list[tuple[int, int]]]:
-        """The text and loss spans of (role, content) ``turns`` that begin at place ``first`` among ``n_turns``."""
-        n_turns = len(turns) if n_turns is None else n_turns
-        messages = [
-            {"role": self.escape(role).replace("\n", r"\n"), "content": self.escape(text)} for role, text in turns
-        ]
-        variables, output = dict(self._constants), Output()
-        self._head(variables, Output() if first else output)
-        self._turns(variables, output, messages, first, n_turns)
-        if first + len(turns) == n_turns:
-            self._tail(variables, output)
-        return "".join(output.parts), output.spans
-
-    def escape(self, text: str) -> str:
-        """Double each backslash, and break each control string by a backslash after its first character."""
-        return self._to_escape.sub(r"\\", text)
-
-    @staticmethod
-    def unescape(text: str) -> str:
-        """The inverse of ``escape``; also restores the line feeds of a role."""
-        return re.sub(r"(?s)\\(.)", lambda found: "\n" if found[1] == "n" else found[1], text)
+    def __init__(
+        self,
+        source: str,
+        control_strings: Sequence[str],
+        constants: Mapping[str, object] | None = None,
+        roles: Sequence[str] = ROLES,
+    ):
+        require_control_strings(control_strings)
+        self._control_strings, self._constants, self._roles = list(control_strings), dict(constants or {}), set(roles)
+        known = {name: Constant(value) for name, value in self._constants.items()}
+        self._run = generate(fold(parse_template(source), known | {"messages": Name("messages")}))
+
+    def render(self, turns: Sequence[Turn]) -> Rendered:
+        """The text and the loss spans of a conversation of (role, content) ``turns``."""
+        text, spans, _ = self._print(tuple(map(self._message, turns)))
+        return text, spans
+
+    def render_part(self, held: Mapping[int, Turn], own: range, n_turns: int) -> Rendered:
+        """The stretch of ``render`` that belongs to the ``own`` places, from those turns and some others ``held``.
+
+        What stands before the template's loop over the messages belongs to the first turn, and what follows it to the
+        last. Empty spans are left out. A template that loops twice, or reads a turn that is not held, raises an error.
+        """
+        messages = {place: self._message(turn) for place, turn in held.items()}
+        text, spans, marks = self._print(Excerpt(messages, own, range(n_turns)))
+        if len(marks) > 2:
+            raise TemplateError("a conversation that is rendered in parts allows only one loop over its messages")
+        first, end = marks or (len(text), len(text))
+        first, end = first if own.start else 0, end if own.stop < n_turns else len(text)
+        clipped = ((max(start, first) - first, min(stop, end) - first) for start, stop in spans)
+        return text[first:end], [(start, stop) for start, stop in clipped if start < stop]
+
+    def _message(self, turn: Turn) -> dict:
+        role, content = turn
+        return {"role": role if role in self._roles else Quoted.of(role, ROLE), "content": Quoted.of(content, CONTENT)}
+
+    def _print(self, messages: Sequence[dict]) -> tuple[str, list[tuple[int, int]], list[int]]:
+        output = Output()
+        self._run(self._constants | {"messages": messages}, output)
+        text, moved = escape(joined(output.parts), self._control_strings)
+        return text, [(moved(start), moved(end)) for start, end in output.spans], list(map(moved, output.own))
 
 
 CHATML_SOURCE = """\
@@ -89,55 +90,34 @@ def chatml(trained_roles: Sequence[str] = ("assistant",), add_generation_prompt:
 def read_chatml(text: str) -> Iterator[tuple[str, str]]:
     """The (role, content) turns of a text in the ChatML format, unescaped."""
     for role, content in re.findall(r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>", text):
-        yield ChatTemplate.unescape(role), ChatTemplate.unescape(content)
+        yield unescape(role), unescape(content)
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's ``text`` and ``loss_spans``.
 
-    A conversation is one row, ``part`` 0 of ``n_parts`` 1, unless it has over ``turns_per_part`` turns; then its parts,
-    end to end, are its text. Spans are in code points of their part. A null role or text is empty, and rows with a null
-    ``conv_id`` are one conversation. Null turns come last, ties are ordered by role and text, and repeated rows are
-    repeated turns. Other columns are ignored.
+    A conversation is one row, ``part`` 0 of ``n_parts`` 1, unless it is very long; then its parts, end to end, are its
+    text. Spans are in code points of their part. See ``conversation_parts`` for that length, and for nulls, ties and
+    repeated rows. A part on which the template calls ``raise_exception`` has a null text, and the reason as ``refusal``.
     """
-    require_positive(turns_per_part=turns_per_part)
-    # A struct as the key, because structs with null fields are equal in a join.
-    conversation = F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation")
-    fields = [F.isnull("turn").alias("is_last"), "turn", whole_text("role").alias("role"), whole_text().alias("text")]
-    rows = turns.select(conversation, F.struct(*fields).alias("message"))
-    parts = (
-        _with_parts(rows, turns_per_part)
-        .groupBy("conversation", "part", "n_turns")
-        .agg(F.sort_array(F.collect_list("message")).alias("messages"))
-        .select("conversation.id", "part", "n_turns", "messages.role", "messages.text")
-        .withColumn("n_parts", F.expr(f"int(ceil(coalesce(n_turns, 1) / {turns_per_part}))"))
-    )
-
-    def render(batch: pa.RecordBatch) -> list:
-        texts, spans = [], []
-        for place in range(batch.num_rows):
-            (row,) = batch.slice(place, 1).to_pylist()
-            said = list(zip(row["role"], row["text"]))
-            text, marked = template.render(said, row["part"] * turns_per_part, row["n_turns"])
-            texts.append(text)
-            spans.append(marked)
-        return [batch["id"], batch["part"], batch["n_parts"], texts, spans]
-
-    schema = "conv_id long, part int, n_parts int, text string, loss_spans array<struct<start: int, end: int>>"
-    return map_slices(parts, render, schema)
-
-
-def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part``, and ``n_turns`` if there are several. Long conversations are numbered by a sort in ranges."""
-    whole = {"part": F.lit(0), "n_turns": F.lit(None).cast("long")}
-    lengths = rows.groupBy("conversation").count()
-    long = materialize(lengths.where(F.col("count") > turns_per_part), "long-conversations")
-    if long.isEmpty():
-        return rows.withColumns(whole)
-    marked = join_lookup(rows, long, ["conversation"], "left", long)
-    ranked = number_rows(marked.where("count IS NOT NULL").drop("count"), ["conversation", "message"])
-    extents = ranked.groupBy("conversation").agg(F.min("rank").alias("first"), F.count("*").alias("n_turns"))
-    divided = join_summary(ranked, extents, ["conversation"], "n_turns").selectExpr(
-        *rows.columns, f"int((rank - first) div {turns_per_part}) AS part", "n_turns"
-    )
-    return marked.where("count IS NULL").drop("count").withColumns(whole).unionByName(divided)
+    return format_parts(conversation_parts(turns, turns_per_part), template)
+
+
+def format_parts(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """``format_conversations`` from ready ``conversation_parts``, which keep their partitions and their order."""
+
+    def rendered(part: dict) -> tuple:
+        said = list(zip(part["roles"], part["texts"]))
+        try:
+            if part["n_parts"] == 1:
+                return *template.render(said), None
+            held, own = dict(zip(part["places"], said)), range(part["first"], part["end"])
+            return *template.render_part(held, own, part["n_turns"]), None
+        except Refusal as refusal:
+            return None, None, str(refusal)
+
+    def render_slice(batch: pa.RecordBatch) -> list:
+        return [batch["conv_id"], batch["part"], batch["n_parts"], *map(list, zip(*map(rendered, batch.to_pylist())))]
+
+    spans = "loss_spans array<struct<start: int, end: int>>"
+    return map_slices(parts, render_slice, f"conv_id long, part int, n_parts int, text string, {spans}, refusal string")

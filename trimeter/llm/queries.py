@@ -3,12 +3,19 @@
 Tokenizer files are taken from ``tokenizer_dir``, or else from the folder that the variable TOKENIZER_DIR names.
 """
 
+import hashlib
 import os
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trimeter.llm.batches import Batches, map_partitions
+from trimeter.llm.chat import chatml, format_parts, read_chatml
 from trimeter.llm.collocations import collocations
+from trimeter.llm.conversations import TURNS_PER_PART, conversation_parts
 from trimeter.llm.corpus import whole_text
 from trimeter.llm.line_dedup import drop_recurring_lines
 from trimeter.llm.packing import cut_into_pieces, pack_pieces
@@ -16,10 +23,12 @@ from trimeter.llm.periodic_runs import periodic_runs, strongest_run
 from trimeter.llm.prefix_counts import longest_prefix_within, prefix_token_counts, total_tokens
 from trimeter.llm.quality_classifier import QualityModel, grade_documents, train_quality_model
 from trimeter.llm.quality_rules import judge_documents
+from trimeter.llm.quoting import unescape
 from trimeter.llm.sharding import document_size, write_shards
 from trimeter.llm.simhash import fingerprint_hex, near_duplicate_groups
 from trimeter.llm.streaming_bpe import round_trip
 from trimeter.llm.token_files import read_token_files, write_token_files
+from trimeter.llm.winnowing import fingerprint, resemblance
 from trimeter.queries.inputs import output_folder
 from trimeter.sources.tables import table_path
 
@@ -59,6 +68,27 @@ def model_from_labels(docs: DataFrame, data_dir: str) -> QualityModel:
     return train_quality_model(docs, labels.select("doc_id", grade.alias("grade")))
 
 
+def revision_report(revisions: DataFrame) -> DataFrame:
+    """For rows of ``doc_id``, ``text``, an ``edited`` version and some ``next_text``: how like the text those two are.
+
+    The fingerprints are given as SHA-256 digests of their hashes and positions. Nulls are empty texts.
+    """
+    prints = revisions.select(
+        "doc_id",
+        F.length(whole_text()).cast("long").alias("n_chars"),
+        F.sha2(whole_text("edited"), 256).alias("edited_sha256"),
+        *(fingerprint(name).alias(name) for name in ("text", "edited", "next_text")),
+    )
+    return prints.select(
+        *prints.columns[:3],
+        F.sha2(F.to_json("text"), 256).alias("fingerprint"),
+        F.sha2(F.to_json("edited"), 256).alias("edited_fingerprint"),
+        resemblance(F.col("text"), F.col("edited")).alias("near_edited"),
+        resemblance(F.col("text"), F.col("next_text")).alias("near_next"),
+        F.size("text.hashes").alias("n_hashes"),
+    )
+
+
 def token_file_contents(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -109,8 +139,40 @@ def packed_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def conversation_report(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format each conversation as ChatML, and report digests of the turns and the trained text read back from that.
+
+    A digest is sequential by nature, so a conversation of several parts streams through one task, part by part.
+    """
+    parts = conversation_parts(turns, turns_per_part)
+    in_order = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return map_partitions(format_parts(parts.where("n_parts = 1").union(in_order), chatml()), _read_back, schema)
+
+
+def _read_back(batches: Batches) -> Iterator[list]:
+    parts = chain.from_iterable(batch.to_pylist() for batch in batches)
+    reports = (_digests(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
+    while chunk := list(islice(reports, 10_000)):
+        yield list(map(list, zip(*chunk)))
+
+
+def _digests(conv_id: int | None, parts: Iterable[dict]) -> tuple:
+    turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for part in parts:
+        for role, text in read_chatml(part["text"]):
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        for span in part["loss_spans"]:
+            trained = unescape(part["text"][span["start"] : span["end"]])
+            loss.update(trained.encode())
+            loss_chars += len(trained)
+        formatted_chars += len(part["text"])
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines whose template recurs, and how many it lost."""
+    """Every document without boilerplate and without body text that an earlier one has, and how many lines it lost."""
     texts = read_corpus_table(spark, data_dir).select("doc_id", "text")
     return drop_recurring_lines(texts, count_column="n_dropped_lines")
 

@@ -1,10 +1,9 @@
 """From the syntax tree of a chat template to Python closures, after folding all that is known beforehand.
 
-The sandbox is the table of operations below. Values are plain data, ``a.b`` looks only into dictionaries, and loops run
-only over lists that were given or written out. An unknown name or filter is refused when the template is compiled.
+Loops run only over lists that were given or made from them. An unknown name, filter or method is refused when the
+template is compiled, unless the name only stands before ``is defined`` or ``| default``.
 """
 
-import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from trimeter.llm.template_syntax import (
@@ -20,50 +19,20 @@ from trimeter.llm.template_syntax import (
     Statement,
     TemplateError,
 )
-
-
-def _text(value: object) -> str:
-    return "" if value is None else str(value)
-
-
-def _item(container: object, key: object) -> object:
-    if isinstance(container, dict):
-        return container.get(key)
-    is_inside = isinstance(container, Sequence) and isinstance(key, int) and -len(container) <= key < len(container)
-    return container[key] if is_inside else None
-
-
-OPERATIONS: dict[str, Callable] = {
-    "item": _item,
-    "list": lambda *items: items,
-    "not": operator.not_,
-    "in": lambda item, container: item in container,
-    "==": operator.eq,
-    "!=": operator.ne,
-    "<": operator.lt,
-    "<=": operator.le,
-    ">": operator.gt,
-    ">=": operator.ge,
-    "+": operator.add,
-    "-": operator.sub,
-    "%": lambda number, divisor: operator.index(number) % divisor,
-    "~": lambda left, right: _text(left) + _text(right),
-    "|length": len,
-    "|trim": lambda value: _text(value).strip(),
-    "|lower": lambda value: _text(value).lower(),
-    "|upper": lambda value: _text(value).upper(),
-    "|capitalize": lambda value: _text(value).capitalize(),
-    "|default": lambda value, fallback: fallback if value is None else value,
-}
+from trimeter.llm.template_values import OPERATIONS, Excerpt, as_text
 
 
 class Output:
-    """The text printed so far, and the ``spans`` of it, in code points, that stood in generation blocks."""
+    """The text printed so far, and the ``spans`` of it, in code points, that stood in generation blocks.
+
+    ``own`` gets the two positions between which a loop over an ``Excerpt`` has printed that excerpt's own items.
+    """
 
     def __init__(self):
         self.parts: list[str] = []
         self.length = 0
         self.spans: list[tuple[int, int]] = []
+        self.own: list[int] = []
 
 
 Renderer = Callable[[dict, Output], None]
@@ -99,23 +68,11 @@ def generate(body: Sequence[Statement]) -> Renderer:
     return run
 
 
-def generate_loop(loop: For) -> Callable[[dict, Output, Sequence, int, int], None]:
-    """A closure that runs the loop's body for ``items``, which begin at place ``first`` among ``length`` in all."""
-    body = generate(loop.body)
-
-    def run(variables: dict, output: Output, items: Sequence, first: int, length: int) -> None:
-        for place, item in enumerate(items, first):
-            state = {"index0": place, "index": place + 1, "first": place == 0, "last": place + 1 == length}
-            body(variables | {loop.name: item, "loop": state | {"length": length}}, output)
-
-    return run
-
-
 def _fold_statement(statement: Statement, known: dict[str, Expression]) -> Iterator[Statement]:
     match statement:
         case Print(value):
             value = _fold_expression(value, known)
-            yield Print(Constant(_text(value.value)) if isinstance(value, Constant) else value)
+            yield Print(Constant(as_text(value.value)) if isinstance(value, Constant) else value)
         case Set(name, value):
             value = _fold_expression(value, known)
             known[name] = value if isinstance(value, Constant) else Name(name)
@@ -141,6 +98,10 @@ def _fold_expression(node: Expression, known: Mapping[str, Expression]) -> Expre
             if name not in known:
                 raise TemplateError(f"the name {name!r} is not available here")
             return known[name]
+        case Operation("is defined", (Name(name),)) if not isinstance(known.get(name), Name):
+            return Constant(name in known)
+        case Operation("|default", (Name(name), fallback)) if name not in known:
+            return _fold_expression(fallback, known)
         case Operation(symbol, operands):
             first = [_fold_expression(operand, known) for operand in operands[:1]]
             match symbol, first:
@@ -149,7 +110,7 @@ def _fold_expression(node: Expression, known: Mapping[str, Expression]) -> Expre
                 case "and" | "or", [Constant(value)]:
                     return first[0] if bool(value) == (symbol == "or") else _fold_expression(operands[1], known)
             node = Operation(symbol, (*first, *(_fold_expression(operand, known) for operand in operands[1:])))
-            if all(isinstance(operand, Constant) for operand in node.operands):
+            if symbol != "raise_exception()" and all(isinstance(operand, Constant) for operand in node.operands):
                 return Constant(_generate_expression(node)({}))
     return node
 
@@ -166,23 +127,37 @@ def _generate_statement(statement: Statement) -> Renderer:
         case If(test, body, otherwise):
             holds, then, orelse = _generate_expression(test), generate(body), generate(otherwise)
             return lambda variables, output: (then if holds(variables) else orelse)(variables, output)
-        case For(_, items, _):
-            return _repeater(_generate_expression(items), generate_loop(statement))
+        case For(name, items, body):
+            return _repeater(name, _generate_expression(items), generate(body))
+
 
+def _repeater(name: str, evaluate: Callable[[dict], object], body: Renderer) -> Renderer:
+    def repeat(variables: dict, output: Output, items: Sequence, first: int, end: int) -> None:
+        length = len(items)
+        for place in range(max(first, 0), min(end, length)):
+            state = {"index0": place, "index": place + 1, "first": place == 0, "last": place + 1 == length}
+            body(variables | {name: items[place], "loop": state | {"length": length}}, output)
 
-def _repeater(evaluate: Callable[[dict], object], loop: Callable) -> Renderer:
     def run(variables: dict, output: Output) -> None:
         items = evaluate(variables) or ()
         if not isinstance(items, Sequence):
             raise TemplateError(f"cannot loop over {items!r}")
-        loop(variables, output, items, 0, len(items))
+        if not isinstance(items, Excerpt):
+            repeat(variables, output, items, 0, len(items))
+            return
+        # The item on either side is printed too, since a control string may begin or end there.
+        first, end = items.own.start - items.places.start, items.own.stop - items.places.start
+        for stretch in (first - 1, first), (first, end):
+            repeat(variables, output, items, *stretch)
+            output.own.append(output.length)
+        repeat(variables, output, items, end, end + 1)
 
     return run
 
 
 def _printer(evaluate: Callable[[dict], object]) -> Renderer:
     def run(variables: dict, output: Output) -> None:
-        output.parts.append(text := _text(evaluate(variables)))
+        output.parts.append(text := as_text(evaluate(variables)))
         output.length += len(text)
 
     return run
@@ -204,6 +179,8 @@ def _generate_expression(node: Expression) -> Callable[[dict], object]:
             return lambda _: value
         case Name(name):
             return lambda variables: variables.get(name)
+        case Operation("is defined", (Name(name),)):
+            return lambda variables: name in variables
     symbol = node.symbol
     match symbol, list(map(_generate_expression, node.operands)):
         case "and", [left, right]:
@@ -212,9 +189,11 @@ def _generate_expression(node: Expression) -> Callable[[dict], object]:
             return lambda variables: left(variables) or right(variables)
         case "if", [test, then, orelse]:
             return lambda variables: then(variables) if test(variables) else orelse(variables)
+        case "is defined", [item]:
+            return lambda variables: item(variables) is not None
         case _, operands if symbol in OPERATIONS:
             return _applier(symbol, operands)
-    raise TemplateError(f"there is no filter {symbol[1:]!r}")
+    raise TemplateError(f"the sandbox does not offer {symbol!r}")
 
 
 def _applier(symbol: str, operands: list[Callable[[dict], object]]) -> Callable[[dict], object]:
@@ -223,7 +202,9 @@ def _applier(symbol: str, operands: list[Callable[[dict], object]]) -> Callable[
     def evaluate(variables: dict) -> object:
         try:
             return function(*[operand(variables) for operand in operands])
-        except (TypeError, ZeroDivisionError) as error:
+        except TemplateError:
+            raise
+        except (KeyError, TypeError, ValueError, ZeroDivisionError) as error:
             raise TemplateError(f"cannot apply {symbol!r}: {error}") from error
 
     return evaluate

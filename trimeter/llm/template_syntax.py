@@ -3,10 +3,12 @@
 - ``{{ expression }}`` prints, and ``{# ... #}`` is a comment. A ``-`` inside a tag's bracket trims white space there.
 - ``{% if %}`` with ``elif`` and ``else``; ``{% for name in list %}``; ``{% set name = expression %}``.
 - ``{% generation %} ... {% endgeneration %}`` marks the text that a model should learn to produce.
-- Expressions have strings, integers, ``true``, ``false``, ``none``, lists, ``a.b``, ``a[b]``, ``a | filter(b)``,
-  ``% + - ~``, comparisons, ``in``, ``not``, ``and``, ``or`` and ``a if b else c``.
+- Expressions have strings, integers, ``true``, ``false``, ``none``, lists, ``a.b``, ``a[b]``, ``a[b:c]``,
+  ``a | filter(b)``, ``a.method(b)``, ``a is defined``, ``a is not none``, ``% + - ~``, comparisons, ``in``, ``not``,
+  ``and``, ``or``, ``a if b else c`` and ``raise_exception(reason)``.
 
-There are no calls, imports or macros, so a template cannot name anything but the values that it is given.
+There are no imports or macros, and filters, methods and tests are names in a fixed table (see ``template_values``). So
+a template cannot reach anything but the values that it is given.
 """
 
 import ast
@@ -28,7 +30,7 @@ class Name(NamedTuple):
 
 
 class Operation(NamedTuple):
-    """An operator, or a filter as ``|name``."""
+    """An operator, or a filter as ``|name``, a method as ``.name``, a test as ``is name`` or a call as ``name()``."""
 
     symbol: str
     operands: tuple
@@ -130,15 +132,28 @@ class _Tag:
         value = self._atom()
         while True:
             if self.accept("."):
-                value = Operation("item", (value, Constant(self.name())))
+                name = self.name()
+                is_call = self.accept("(")
+                arguments = self._listed(")") if is_call else [Constant(name)]
+                value = Operation(f".{name}" if is_call else "item", (value, *arguments))
             elif self.accept("["):
-                value = Operation("item", (value, self._expression()))
-                self.expect("]")
+                value = self._subscript(value)
             elif self.accept("|"):
                 value = Operation(f"|{self.name()}", (value, *(self._listed(")") if self.accept("(") else ())))
+            elif self.accept("is"):
+                is_negated = self.accept("not")
+                value = Operation(f"is {self.name()}", (value,))
+                value = Operation("not", (value,)) if is_negated else value
             else:
                 return value
 
+    def _subscript(self, value: Expression) -> Expression:
+        bounds = [Constant(None) if self._peek() == ":" else self._expression()]
+        if self.accept(":"):
+            bounds.append(Constant(None) if self._peek() == "]" else self._expression())
+        self.expect("]")
+        return Operation("item" if len(bounds) == 1 else "slice", (value, *bounds))
+
     def _atom(self) -> Expression:
         if self.accept("("):
             value = self._expression()
@@ -153,6 +168,8 @@ class _Tag:
         if self._peek().startswith(("'", '"')):
             return Constant(self._string())
         name = self.name()
+        if self.accept("("):
+            return Operation(f"{name}()", self._listed(")"))
         return Constant(_WORDS[name.lower()]) if name.lower() in _WORDS else Name(name)
 
     def _string(self) -> str:
