@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import POINTS, blobs, point_rows
-from tests.support import LARGE_SCALE_PLANS, assert_same_rows, frame, on_tables, rows_of
+from tests.support import LARGE_SCALE_PLANS, assert_same_rows, frame, on_tables, plan_of, rows_of
 from trimeter.operators.clustering.learning import choose_cluster_count, learn_clustering
 from trimeter.operators.clustering.merging import merge_closest_clusters
 from trimeter.operators.clustering.points import usable_points
@@ -47,6 +47,24 @@ def test_trimming_equals_brute_force(spark, options):
         assert_same_rows(trim_misplaced_points(frame(spark, point_rows(vectors, labels) + IGNORED, POINTS)), expected)
 
 
+def test_trimming_stores_the_survivors_instead_of_piling_up_tests(spark, monkeypatch):
+    points = frame(spark, point_rows(*blobs([250, 120, 60, 8], apart=1.2)), POINTS)
+    expected = rows_of(trim_misplaced_points(points))
+    monkeypatch.setattr("trimeter.operators.clustering.refine.MAX_RETESTS", 1)
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        trimmed = trim_misplaced_points(points)
+    assert_same_rows(trimmed, expected)
+    assert any("survivors" in path for path in trimmed.inputFiles()) and plan_of(trimmed).count("Generate inline") <= 2
+
+
+def test_trimming_a_far_outlier_costs_no_accuracy(spark):
+    vectors = np.array([[0, 0], [0, 0.001], [0.001, 0], [1e8, 0], [1e8, 1], [1e8, 2], [0.004, 0], [-1e8, 0]])
+    labels, stays = np.array([0, 0, 0, 0, 1, 1, 2, 2]), np.array([0, 1, 2, 4, 5, 7])
+    trimmed = trim_misplaced_points(frame(spark, point_rows(vectors, labels), POINTS)).where("removed_in IS NULL")
+    expected = zip(stays.tolist(), brute_force.silhouettes(vectors[stays], labels[stays]).tolist())
+    assert_same_rows(trimmed.select("point_id", "silhouette"), list(expected), tolerance=1e-15)
+
+
 def test_a_single_cluster_is_never_trimmed_or_merged(spark):
     points = frame(spark, [(1, [0.0, 0.0], 4), (2, [9.0, 9.0], 4)], POINTS)
     assert_same_rows(trim_misplaced_points(points), [(1, 4, None, None), (2, 4, None, None)])

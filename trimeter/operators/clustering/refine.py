@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.functions.numbers import NOISE
-from trimeter.operators.clustering.centres import Centres, cluster_moments
+from trimeter.operators.clustering.centres import Centres, cluster_moments, pooled_moments
 from trimeter.operators.clustering.points import cluster_members, dimension_of
 from trimeter.operators.clustering.silhouette import score_points
 from trimeter.plans.partitions import fits_broadcast
 from trimeter.plans.scratch import checkpoint, materialize
 
+# A point is tested against the centres of at most this many earlier iterations; then the survivors are stored.
+MAX_RETESTS = 3
+
+# Subtraction has lost too many digits once a cluster has less than this share of its last measured scatter.
+MIN_SCATTER_LEFT = 0.01
+
 
 def move_centres(points: DataFrame, centres: Centres, iterations: int) -> Centres:
     """Lloyd's iterations: each centre moves to the mean of the points nearest to it, or vanishes without any.
@@ -41,23 +47,41 @@ def trim_misplaced_points(points: DataFrame) -> DataFrame:
     """Remove all points with a negative silhouette, and rescore the rest, until none is left.
 
     Every point is returned, with the iteration that it was ``removed_in`` (null if it stays) and its last
-    ``silhouette``. Only the removed rows are stored. Later iterations pass over them by their ids or, where those are
-    too many to broadcast, by testing the points against that iteration's centres again, so no point is copied.
+    ``silhouette``. An iteration is one scan, since the moments of the removed rows are subtracted from the centres.
+    Later scans pass over those rows by their ids or, where these are too many to broadcast, by testing the points
+    against that iteration's centres again. The survivors are stored only if such tests would pile up.
     """
     is_misplaced = (F.col("silhouette") < -NOISE).eqNullSafe(True)
     remaining = tested = cluster_members(points)
-    outcomes, listed = [], []
+    centres, outcomes, listed, n_retests = _measured(remaining), [], [], 0
     while True:
-        centres = Centres.of_members(remaining)
-        scored = score_points(remaining, centres).select("point_id", "cluster_id", "silhouette")
+        scored = score_points(remaining, centres).select("point_id", "cluster_id", "features", "silhouette")
         removed = materialize(scored.where(is_misplaced), "misplaced-points")
         if removed.isEmpty():
             break
         outcomes.append(removed.withColumn("removed_in", F.lit(len(outcomes) + 1)))
-        if fits_broadcast(removed) or centres.local is None:
-            listed.append(removed)
+        if fits_broadcast(reduce(DataFrame.union, listed, removed.select("point_id"))):
+            listed.append(removed.select("point_id"))
+        elif n_retests < MAX_RETESTS and centres.local is not None:
+            tested, n_retests = cluster_members(score_points(tested, centres).where(~is_misplaced)), n_retests + 1
         else:
-            tested = cluster_members(score_points(tested, centres).where(~is_misplaced))
+            tested, listed, n_retests = materialize(cluster_members(scored.where(~is_misplaced)), "survivors"), [], 0
         remaining = tested.join(reduce(DataFrame.union, listed), "point_id", "anti") if listed else tested
+        centres = _without(centres, removed) or _measured(remaining)
     outcomes.append(scored.withColumn("removed_in", F.lit(None).cast("int")))
     return reduce(DataFrame.union, outcomes).select("point_id", "cluster_id", "removed_in", "silhouette")
+
+
+def _measured(members: DataFrame) -> Centres:
+    return Centres.of_moments(cluster_moments(members).withColumn("measured_sse", F.col("sse")), dimension_of(members))
+
+
+def _without(centres: Centres, removed: DataFrame) -> Centres | None:
+    """The centres once some members have left, or None if too little of some cluster remains to be accurate."""
+    negated = F.expr("struct(-n_points AS n_points, centroid, -sse AS sse) AS gone")
+    both = centres.table.join(cluster_moments(removed).select("cluster_id", negated), "cluster_id", "left")
+    own, gone = F.struct("n_points", "centroid", "sse"), F.col("gone")
+    rest = F.when(F.isnull(gone), own).when(F.col("n_points") + 2 * gone["n_points"] >= 0, pooled_moments(own, gone))
+    moments = both.select("cluster_id", "measured_sse", F.inline(F.array(rest)))
+    revised = Centres.of_moments(moments, centres.dimension)
+    return revised if revised.table.where(f"(sse >= {MIN_SCATTER_LEFT} * measured_sse) IS NOT true").isEmpty() else None
