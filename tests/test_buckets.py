@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, bytes_read, frame, plan_of, rows_of
+from trimeter import cli
 from trimeter.incremental.ratings import ProductScores
 from trimeter.operators.ratings.normalize import max_normalized_rating
 from trimeter.operators.ratings.ranking import top_products
 from trimeter.plans.sieve import sift
 from trimeter.queries import ratings, ratings_sql
 from trimeter.settings import MAX_BROADCAST_VALUES, ROWS_PER_BUCKET, temporarily
-from trimeter.sinks.buckets import BucketedTable, write_buckets
+from trimeter.sinks.buckets import BucketedTable, look_up_saved, write_buckets
 from trimeter.streaming.ratings import LiveTopProducts
 
 RATINGS = "product_id string, user_id string, rating double"
@@ -37,6 +38,20 @@ def test_folders_of_any_size_give_whole_keys_even_through_a_crowded_sieve(spark,
     assert [len(list(Path(folder).glob("*=*"))) for folder in reversed(table.folders())] == [32, 1, 1, 2]
 
 
+def test_an_export_can_be_repeated_and_a_lookup_opens_only_its_buckets(spark, tmp_path, capsys):
+    rows = spark.range(90_000).selectExpr("md5(string(id)) AS note", "if(id % 3 = 0, 7, nullif(id % 1000, 1)) AS user")
+    rows.write.parquet(f"{tmp_path}/table")
+    for _ in range(2):
+        cli.main(f"export-buckets {tmp_path}/table user --output {tmp_path}/out".split())
+    export = tmp_path / "out" / "buckets"
+    stored, before = sum(file.stat().st_size for file in export.rglob("*.parquet")), bytes_read(spark)
+    cli.main(f"look-up {export} 5 5 999 4000 --output {tmp_path}/out".split())
+    assert bytes_read(spark) - before < stored / 8
+    assert capsys.readouterr().out == "90000 rows written\n" * 2 + "120 rows written\n"
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/rows"), [row for row in rows_of(rows) if row[1] in (5, 999)])
+    assert look_up_saved(str(export), frame(spark, [(7,), (None,)], "any int")).count() == 30_060
+
+
 def test_the_bucket_of_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(0, 100_000, numPartitions=8).selectExpr("0 AS key", "id")
     with temporarily(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):

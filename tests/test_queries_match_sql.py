@@ -87,6 +87,7 @@ CASES = [
     (clustering.stream_score_points, clustering_sql.LATER_POINT_SILHOUETTES),
     (clustering.labels_as_of, clustering_sql.LABELS_BESIDE_BASELINE),
     (clustering.cluster_scatter_rollup, clustering_sql.SCATTER_ROLLUP),
+    (ratings.top_rater_histories, ratings_sql.TOP_RATER_HISTORIES),
     (ratings.rating_anomalies, ratings_sql.RATING_ANOMALIES),
     (ratings.rating_bursts, ratings_sql.RATING_BURSTS),
     (ratings.rater_sessions, ratings_sql.RATER_SESSIONS),

@@ -13,6 +13,7 @@ from trimeter.functions.draws import DEFAULT_SEED, fine_draw, portable_draw
 from trimeter.jobs import ingest
 from trimeter.jobs.audits import run_burst_job, run_label_audit_job
 from trimeter.jobs.corpus_summary import run_corpus_summary_job
+from trimeter.jobs.exports import export_buckets, look_up_keys, run_rater_audit_job
 from trimeter.jobs.outcome import Outcome
 from trimeter.jobs.silhouette import run_silhouette_job
 from trimeter.jobs.top_products import run_top_products_job
@@ -49,6 +50,8 @@ ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder with the Parquet tables"},
     "table": {"help": "a Parquet table"},
+    "key": {"help": "the column to lay the table out by"},
+    "values": {"nargs": "+", "help": "the keys to look up"},
     "--window": {"type": hours, "default": BurstRule.window, "metavar": "HOURS", "help": "default: %(default)s"},
     "--min-ratings": {
         "type": positive_integer,
@@ -107,6 +110,9 @@ def build_parser() -> argparse.ArgumentParser:
     burst_rule = "--window", "--min-ratings", "--rate-multiple"
     command("rating-bursts", run_burst_job, "find and mark bursts of ratings", "table", *burst_rule)
     command("audit-labels", run_label_audit_job, "hold a label log against one run", "table", "--baseline-run")
+    command("audit-raters", run_rater_audit_job, "list the ratings of those behind the top products", "table", "top_t")
+    command("export-buckets", export_buckets, "lay a table out in buckets of a key", "table", "key")
+    command("look-up", look_up_keys, "read some keys of such a table", "table", "values")
     command("query", run_query, "run a ready-made query", "name", "data_dir")
     return parser
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trimeter.incremental.loads import apply_monthly_loads
 from trimeter.incremental.ratings import CurrentRatings, ProductScores
 from trimeter.jobs.audits import run_burst_job
+from trimeter.jobs.exports import run_rater_audit_job
 from trimeter.jobs.ingest import check_ratings, load_ratings
 from trimeter.jobs.models import run_prediction_job
 from trimeter.jobs.top_products import run_top_products_job
@@ -95,6 +96,11 @@ def top_products_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_products_explained(_ratings(spark, data_dir), TOP_T)
 
 
+def top_rater_histories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export all ratings in buckets of users, and read from there those of the raters behind the top ten products."""
+    return run_rater_audit_job(spark, table_path(data_dir, "ratings"), TOP_T, output_folder(spark, output)).result
+
+
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten products of each month's ratings."""
     return ranking.top_products_by_month(_ratings(spark, data_dir), TOP_T)

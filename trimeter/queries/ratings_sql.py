@@ -72,6 +72,11 @@ SELECT rank, product_id, max_norm_rating, count(*) OVER (PARTITION BY product_id
 FROM ranked JOIN normalized USING (product_id) WHERE rank <= 10
 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY round(norm_rating, 6) DESC, user_id, rating DESC) = 1"""
 
+TOP_RATER_HISTORIES = f"""
+WITH {_USABLE}, raters AS (SELECT user_id, min(rank) AS best_rank FROM ({TOP_PRODUCTS_EXPLAINED}) GROUP BY user_id)
+SELECT user_id, product_id, rated_at, rating, rating - avg(rating) OVER (PARTITION BY user_id) AS norm_rating, best_rank
+FROM usable JOIN raters USING (user_id)"""
+
 TOP_PRODUCTS_BY_MONTH = f"""
 WITH {_USABLE},
 dated AS (SELECT *, {utc_month("rated_at")} AS month FROM usable WHERE rated_at IS NOT NULL),

@@ -5,23 +5,29 @@ tree: bucket 1 holds all keys, and bucket b those of 2b and 2b + 1. A number thu
 and folders of very different sizes can be searched together without any record of their layout.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trimeter.arguments import require_distinct_columns
 from trimeter.plans.partitions import estimated_bytes
 from trimeter.plans.sieve import sift
+from trimeter.plans.skew import join_lookup
 from trimeter.settings import ROWS_PER_BUCKET
 from trimeter.sinks.files import list_names
-from trimeter.sinks.tables import MergedTable
+from trimeter.sinks.tables import MergedTable, read_note, save_table
 
 BUCKET = "key_bucket"
 
 # A folder has at most 2^16 buckets, which bounds the list of wanted ones that a reader collects.
 MAX_DEPTH = 16
 
+# A table that is saved once in order to be searched gets at least 2^5 buckets, however small it is.
+MIN_SAVED_DEPTH = 5
+
 MIN_BYTES_PER_ROW = 8
 
 
@@ -41,8 +47,7 @@ def write_buckets(rows: DataFrame, path: str, key: str, depth: int, order: str |
     if depth not in range(MAX_DEPTH + 1):
         raise ValueError(f"depth must be an integer from 0 to {MAX_DEPTH}, got {depth!r}")
     if depth:
-        dealt = rows.withColumn(BUCKET, _bucket(F.col(key), depth)).hint("rebalance", BUCKET)
-        dealt.sortWithinPartitions(BUCKET, order or key).write.partitionBy(BUCKET).parquet(path)
+        _dealt(rows, key, depth, order or key).write.partitionBy(BUCKET).parquet(path)
     # Without rows Spark writes no partition, and so no file that would keep the schema.
     if not depth or not _buckets_in(rows.sparkSession, path):
         rows.sortWithinPartitions(order or key).write.parquet(f"{path}/{BUCKET}=1")
@@ -56,7 +61,7 @@ def read_buckets(folders: Sequence[str], schema: StructType, wanted: DataFrame)
     spark, (key,) = wanted.sparkSession, wanted.columns
     wanted = wanted.select(F.col(key).cast(schema[key].dataType))
     stored = [(folder, number) for folder in folders for number in _buckets_in(spark, folder)]
-    depth = max(number for _, number in stored).bit_length() - 1
+    depth = max((number for _, number in stored), default=1).bit_length() - 1
     finest = wanted.select(_bucket(F.col(key), depth)).distinct().toArrow()[0].to_pylist() if depth else [1]
     opened = {number >> levels for number in finest for levels in range(depth + 1)}
     paths = [f"{folder}/{BUCKET}={number}" for folder, number in stored if number in opened]
@@ -68,6 +73,21 @@ def read_buckets(folders: Sequence[str], schema: StructType, wanted: DataFrame)
     return sift(rows, wanted)
 
 
+def save_buckets(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """``save_table`` in buckets of ``key``. Any reader of Parquet can read it, and ``look_up_saved`` can search it."""
+    require_distinct_columns(rows.columns, [BUCKET])
+    dealt = _dealt(rows, key, max(depth_for(rows), MIN_SAVED_DEPTH), key)
+    return save_table(dealt, path, [key, rows.schema.json()], partitionBy=BUCKET).drop(BUCKET)
+
+
+def look_up_saved(path: str, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows of ``save_buckets`` whose key is in the one column of ``wanted``. A null matches nothing."""
+    key, schema = read_note(wanted.sparkSession, path)
+    schema = StructType.fromJson(json.loads(schema))
+    keys = wanted.toDF(key).select(F.col(key).cast(schema[key].dataType)).distinct()
+    return join_lookup(read_buckets([path], schema, keys), keys, [key], "inner").select(*schema.names)
+
+
 class BucketedTable(MergedTable):
     """A merged table whose folders are laid out by ``key``, one of the columns that identify a row.
 
@@ -101,6 +121,11 @@ class BucketedTable(MergedTable):
         return combined.schema
 
 
+def _dealt(rows: DataFrame, key: str, depth: int, order: str) -> DataFrame:
+    numbered = rows.withColumn(BUCKET, _bucket(F.col(key), depth))
+    return numbered.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, order)
+
+
 def _bucket(key: Column, depth: int) -> Column:
     """From the middle of the key's hash, since the sieve uses both its ends."""
     leaf = F.pmod(F.shiftright(F.xxhash64(key), MAX_DEPTH), 1 << MAX_DEPTH) + (1 << MAX_DEPTH)
