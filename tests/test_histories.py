@@ -111,6 +111,20 @@ def test_late_points_raise_and_withdraw_alarms_across_restarts(spark, tmp_path):
         assert [(day - START.date()).days for _, day, *_, alarm in found if alarm] == alarm_days
 
 
+def test_a_timeout_reports_a_silent_cluster_and_forgets_nothing(spark, tmp_path):
+    # The (label, day) of each delivered point, and the (label, last day) of the clusters that are then silent.
+    deliveries = [([(1, 0), (2, 0), (2, 4)], []), ([(1, 1)], [(2, 4)]), ([(3, 0)], [(1, 1), (2, 4)])]
+    deliveries += [([(1, 2), (2, 1)], [(3, 0)])]
+    so_far, schema = [], SCHEMAS["map_points"]
+    for number, (delivered, silent) in enumerate(deliveries):
+        points = [(0, [float(day), 0.5], label, at(24 * day)) for label, day in delivered]
+        write_table(tmp_path / "inbox" / str(number), points, schema)
+        table = LiveDriftAlarms(spark, f"{tmp_path}/alarms", 2, silent_after=timedelta(milliseconds=1))
+        found = table.catch_up(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"), partitions=1)
+        assert_same_rows(found, plain_alarms(so_far := so_far + points, 30))
+        assert_same_rows(table.silent_clusters(), [(label, at(24 * day).date()) for label, day in silent])
+
+
 def test_bursts_equal_trying_every_window(spark, either_plan):
     chance, window = random.Random(3), timedelta(hours=6)
     hours = [chance.choice([50, chance.randrange(240), chance.randrange(240), chance.randrange(9)]) for _ in range(300)]

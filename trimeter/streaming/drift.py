@@ -2,7 +2,8 @@
 
 Whether a day is an alarm depends on the alarms before it, so a late point can raise or withdraw any later one. Each
 cluster therefore keeps the moments of all its days in Spark's state store, and goes through them again when one changes.
-That state grows with the calendar and not with the points. It has no timeout, because no point is ever too late.
+That state grows with the calendar and not with the points. No point is ever too late, so a timeout never clears it; it
+only reports that the cluster has fallen silent, which no arriving row could tell.
 
 Tasks reduce their points to moments before the shuffle, so even the largest cluster gets only a few rows from each.
 A row of moments holds the number of points, their scatter, one of the points, and their mean relative to that one,
@@ -11,6 +12,7 @@ which keeps it accurate far from the origin.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
@@ -29,6 +31,8 @@ from trimeter.plans.shipping import ship_package
 from trimeter.sinks.tables import MergedTable
 from trimeter.streaming.live import LiveTotals
 
+SILENT_AFTER = timedelta(days=1)
+
 _VERDICT = {"n_points": "long", "n_baseline": "long", "shift": "double", "alarm": "boolean"}
 
 
@@ -65,17 +69,31 @@ class LiveDriftAlarms(LiveTotals):
     """A row per cluster and UTC ``day`` of ``observed_at``: its ``n_points``, those of its baseline, the squared
     distance between their means (``shift``), and whether that is an ``alarm``.
 
-    Points without an integer label, a time or a usable vector are ignored.
+    Points without an integer label, a time or a usable vector are ignored. A cluster that is delivered no point for
+    the time ``silent_after``, by the clock, is among the ``silent_clusters`` until it gets one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dimension: int, rule: DriftRule | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        dimension: int,
+        rule: DriftRule | None = None,
+        silent_after: timedelta = SILENT_AFTER,
+    ):
         super().__init__(spark, folder)
         self._dimension, self._rule = dimension, rule or DriftRule()
+        self._timeout_ms = silent_after // timedelta(milliseconds=1)
+        require_positive(silent_after=self._timeout_ms)
         self.result = self.totals = MergedTable(spark, f"{folder}/days", self._latest)
 
     def read(self) -> DataFrame:
         return self.result.read().select("cluster_id", F.date_from_unix_date("day").alias("day"), *_VERDICT)
 
+    def silent_clusters(self) -> DataFrame:
+        """``cluster_id`` and ``last_day`` of the clusters whose timeout had run out by the latest batch."""
+        return self.result.read().where("is_silent").select("cluster_id", F.date_from_unix_date("day").alias("last_day"))
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         ship_package(self.spark)
         points = usable_points(stream, self._dimension).where(none_null("cluster_id", "observed_at"))
@@ -84,16 +102,16 @@ class LiveDriftAlarms(LiveTotals):
         verdict = ", ".join(map(" ".join, _VERDICT.items()))
         clusters = dated.mapInArrow(_daily_moments, f"{key}, moments array<double>").groupBy("cluster_id")
         return clusters.applyInPandasWithState(
-            partial(_revise, self._rule),
-            outputStructType=f"{key}, {verdict}, revision long",
+            partial(_revise, self._rule, self._timeout_ms),
+            outputStructType=f"{key}, {verdict}, is_silent boolean, revision long",
             stateStructType="days array<int>, moments array<array<double>>",
             outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
         )
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
-        newest = (F.max_by(name, "revision").alias(name) for name in _VERDICT)
+        newest = (F.max_by(name, "revision").alias(name) for name in (*_VERDICT, "is_silent"))
         return rows.groupBy("cluster_id", "day").agg(*newest, F.max("revision").alias("revision"))
 
 
@@ -110,17 +128,25 @@ def _daily_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([*keys[0].T, list(moments[0])], schema=batch.schema).rename_columns({"features": "moments"})
 
 
-def _revise(rule: DriftRule, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add the new moments to a cluster's days, and give the verdicts from the earliest day that has changed."""
-    days, moments = state.getOption or ([], [])
-    changed_from = np.inf
-    for arrived in arrivals:
+def _revise(
+    rule: DriftRule, timeout_ms: int, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add the new moments to a cluster's days, and give the verdicts from the earliest day that has changed.
+
+    Its last day so far is always given again, since that row says whether the cluster is silent.
+    """
+    days, moments = map(np.array, state.getOption or ([], []))
+    changed_from = days[-1] if len(days) else np.inf
+    for arrived in filter(len, arrivals):
         days = np.array([*days, *arrived["day"]])
         firsts, moments = _pool(days, np.vstack([*moments, *arrived["moments"]]))
         days, changed_from = days[firsts], min(changed_from, arrived["day"].min())
-    state.update((days.tolist(), moments.tolist()))
+    if not state.hasTimedOut:
+        state.update((days.tolist(), moments.tolist()))
+        state.setTimeoutDuration(timeout_ms)
     verdicts = pd.DataFrame(rule.judge(moments), columns=list(_VERDICT))
-    yield verdicts.assign(cluster_id=key[0], day=days, revision=verdicts["n_points"].sum())[days >= changed_from]
+    revision = 2 * verdicts["n_points"].sum() + state.hasTimedOut
+    yield verdicts.assign(cluster_id=key[0], day=days, is_silent=state.hasTimedOut, revision=revision)[days >= changed_from]
 
 
 def _fields(moments: np.ndarray) -> tuple[np.ndarray, ...]:

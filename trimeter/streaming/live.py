@@ -52,6 +52,9 @@ class LiveTable(MaintainedTable):
         writer = writer.option("checkpointLocation", f"{self.folder}/_progress")
         session = stream.sparkSession
         options = {key: session.conf.get(key, value) for key, value in self.DEFAULT_SETTINGS.items()}
+        if trigger.get("availableNow"):
+            # State with timeouts asks for batches without data forever, and the run would never end.
+            options["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         with temporarily(session, {**options, SHUFFLE_PARTITIONS.key: partitions or SHUFFLE_PARTITIONS.of(session)}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
