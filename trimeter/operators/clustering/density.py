@@ -17,7 +17,7 @@ from trimeter.operators.clustering.points import checked_points
 from trimeter.plans.components import connected_components
 from trimeter.plans.ranking import number_rows
 from trimeter.plans.scratch import Store, materialize, working_tables
-from trimeter.plans.skew import join_summary
+from trimeter.plans.skew import join_lookup, join_summary
 
 # A box that leaves open whether two cells touch is cut into this many parts along each axis.
 SPLIT = 4
@@ -78,7 +78,8 @@ class _Grid:
     def neighbours(self, visitors: DataFrame, hosts: DataFrame) -> DataFrame:
         """Each of the ``hosts`` once for every ``visitor`` within the radius. A cell may have only few visitors."""
         visits = visitors.select("spot", "x", "y", self.cells_around()).toDF("visitor", "from_x", "from_y", "cell")
-        return hosts.join(visits, "cell").where(F.expr("hypot(x - from_x, y - from_y)") <= self.radius)
+        is_near = F.expr("hypot(x - from_x, y - from_y)") <= self.radius
+        return join_lookup(hosts, visits, ["cell"], "inner").where(is_near)
 
 
 def _corner(side: float) -> Column:
