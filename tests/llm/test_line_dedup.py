@@ -31,8 +31,8 @@ def plain_templates(lines: set[tuple]) -> dict[tuple, list]:
     leaves, templates = defaultdict(list), defaultdict(list)
     for line in lines - {()}:
         leaves[len(line), line[:2]].append(line)
-        if len(line) > 2:
-            leaves[len(line), "any", line[2:5]].append(line)
+        if len(line) > 3:
+            leaves[len(line), "any", line[:5][-3:]].append(line)
     for leaf, members in leaves.items():
         for line in members:
             support = [sum(other[place] == word for other in members) if word else 0 for place, word in enumerate(line)]
@@ -77,6 +77,7 @@ def test_names_vary_in_short_lines_and_at_their_start_but_rows_of_data_stay(spar
     forms = ["Posted by {0}", "Signed up: {0} {1}", "{0} wrote this comment on the forum", "{1} {0} likes your post"]
     data = ["Year 1914 4,100 52.1 7%", "Year 1987 93 0.4 12%", "Year 2020 5 77.7 1%"]
     bodies = [f"{prose(number)}\n{row}\nIt was {prose(number + 9, 4)}" for number, row in enumerate(data)]
+    bodies = [f"{body}\n{first} or not" for body, (first, _) in zip(bodies, people)]
     texts = ["\n".join([body, *(form.format(*person) for form in forms)]) for body, person in zip(bodies, people)]
     assert cut(spark, texts) == bodies
 

@@ -3,7 +3,7 @@
 Tokens are runs of anything but ASCII white space. Those with a digit become ``<*>`` first, unless they are over half of
 the line, which is then a row of data. The tree leads a line by its number of tokens and its leading tokens to its home
 leaf. As those may be a name, the line also descends through the wildcard branch of their levels, and there the three
-tokens after them lead it to a second leaf.
+tokens after them, or the last three of a shorter line, lead it to a second leaf. Fewer would often agree by chance.
 
 Within a leaf, a word's support is the number of distinct lines that have it in the same place. A line keeps its
 best-supported words and all ties; the rest are variable fields and become ``<*>``. At least half of its tokens always
@@ -49,7 +49,8 @@ _GENERALIZED = "home long, line_id long, n_lines long, template_id long"
 class TemplateTree:
     """``leading_tokens`` levels below the token count, and how many words of a line may be variable fields.
 
-    That is ``variable_percent`` of its tokens, but ``variable_words`` even in a short line, enough for a full name.
+    That is ``variable_percent`` of its tokens, but ``variable_words`` even in a short line, enough for a full name. Then
+    sentences of three or four words that begin alike share a template too; with 0, they do not.
     """
 
     leading_tokens: int = 2
@@ -84,7 +85,7 @@ class TemplateTree:
             text_tokens = np.bincount(rows, sizes, len(text_lines)).astype(np.int64)
             extents = pa.StructArray.from_arrays([text_lines, text_tokens], ["n_lines", "n_tokens"]).take(rows)
             places = pa.StructArray.from_arrays([numbers, sizes], ["number", "n_tokens"])
-            leaves = [homes, line_ids, pa.array(detours, mask=sizes <= self.leading_tokens)]
+            leaves = [homes, line_ids, pa.array(detours, mask=sizes <= LEVELS_AFTER_WILDCARDS)]
             weights = np.fromiter(map(len, lines), np.int64, len(lines)) // BYTES_PER_ROW + 1
             once = pa.array(lines, pa.binary(), mask=n_lines == 0)
             return [part["key"].take(rows), extents, places, *leaves, n_lines, once, weights]
@@ -140,7 +141,7 @@ class TemplateTree:
         return xxhash.xxh64_intdigest(b" ".join(tokens[: self.leading_tokens]), 2 * len(tokens))
 
     def _detour(self, tokens: list[bytes]) -> int:
-        following = tokens[self.leading_tokens : self.leading_tokens + LEVELS_AFTER_WILDCARDS]
+        following = tokens[: self.leading_tokens + LEVELS_AFTER_WILDCARDS][-LEVELS_AFTER_WILDCARDS:]
         return xxhash.xxh64_intdigest(b" ".join(following), 2 * len(tokens) + 1)
 
     def _generalize_in_tasks(self, lines: DataFrame, min_lines: int) -> DataFrame:

@@ -31,7 +31,7 @@ masked AS (
     FROM (SELECT id, generate_subscripts(parts, 1) AS number, unnest(parts) AS line FROM texts)),
 routed AS (
     SELECT tokens, (len(tokens), 'home', tokens[:2]) AS leaf FROM masked
-    UNION SELECT tokens, (len(tokens), 'detour', tokens[3:5]) FROM masked WHERE len(tokens) > 2),
+    UNION SELECT tokens, (len(tokens), 'detour', tokens[:5][-3:]) FROM masked WHERE len(tokens) > 3),
 fields AS (
     SELECT *, count(nullif(token, '<*>')) OVER (PARTITION BY leaf, place, token) AS support,
            count(nullif(token, '<*>')) OVER (PARTITION BY leaf, tokens) - greatest(len(tokens) * 3 // 10, 2) AS n_kept
