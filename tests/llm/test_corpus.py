@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import assert_same_rows, largest_partition_share, plan_of, rows_of
-from trimeter.llm.corpus import join_decisions, row_key
+from trimeter.llm.corpus import join_decisions, row_key, split_by_decisions
 from trimeter.plans.scratch import materialize
 from trimeter.settings import temporarily
 
@@ -22,10 +22,17 @@ def test_odd_rows_come_back_unchanged_with_their_decisions(spark, either_plan):
     assert_same_rows(found, [(*row, decided.count(row) or None) for row in rows_of(docs)])
 
 
-def test_texts_are_joined_by_hash_at_every_size(spark, either_plan):
-    docs = documents(spark, ODD_ROWS)
-    plan = plan_of(join_decisions(docs, decisions_on(docs)))
-    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+def test_texts_without_a_decision_are_not_shuffled(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text")
+    joined, untouched = split_by_decisions(docs, decisions_on(docs.where("doc_id % 50 = 0")))
+    assert joined.where("count = 1").count() == 400 and joined.count() == 20_000 - untouched.count() < 700
+    assert "ShuffledHashJoin" in plan_of(joined) and "ShuffledHashJoin" not in plan_of(untouched)
+
+
+def test_all_texts_are_joined_once_the_decisions_overfill_the_filter(spark, large_scale_plans):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
+    joined, untouched = split_by_decisions(docs, decisions_on(docs.where("doc_id % 2 = 0")))
+    assert (joined.where("count = 1").count(), joined.count(), untouched.count()) == (1000, 2000, 0)
 
 
 def test_rows_without_id_and_text_are_shared_among_tasks(spark, large_scale_plans):

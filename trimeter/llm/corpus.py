@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.plans.partitions import widen
+from trimeter.plans.sieve import set_apart
 from trimeter.plans.skew import hot_keys, join_in_slices
 
 
@@ -31,11 +32,21 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, *others: str) -> DataF
     """Every row of ``docs`` as the struct ``row``, beside the columns of its decision, which are null if it has none.
 
     ``decisions`` is a stored table with one row per ``key``, a ``row_key(*others)``, and the ``count`` of the rows that
-    have it. It grows with the corpus, so it is never broadcast. The copies of a row are shared among tasks.
+    have it. It grows with the corpus, so it is never broadcast.
+    """
+    joined, untouched = split_by_decisions(docs, decisions, *others)
+    return joined.unionByName(untouched, allowMissingColumns=True)
+
+
+def split_by_decisions(docs: DataFrame, decisions: DataFrame, *others: str) -> tuple[DataFrame, DataFrame]:
+    """The two halves of ``join_decisions``: the rows that were joined, and those that a filter showed to have none.
+
+    Only the first are shuffled, and among them the copies of a row are shared among tasks.
     """
     rows = docs.select(row_key(*others).alias("key"), F.struct(*columns_of(docs)).alias("row"))
+    concerned, untouched = set_apart(rows, decisions.select("key"))
     hot = hot_keys(decisions.select("key", "count"), ["key"], "count")
-    return join_in_slices(rows, decisions, ["key"], "left", hot)
+    return join_in_slices(concerned, decisions, ["key"], "left", hot), untouched
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.llm.batches import map_slices
-from trimeter.llm.corpus import columns_of, row_key, texts_of, unused_name
+from trimeter.llm.corpus import row_key, split_by_decisions, texts_of
 from trimeter.llm.hamming_links import hamming_links, require_distance
 from trimeter.plans.components import connected_components
 from trimeter.plans.partitions import widen
@@ -51,18 +51,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: the one with the lowest id, and a null id only if all are.
 
-    Among rows with that same id a hash of the text decides, and then a hash of the whole row.
+    Among rows with that same id a hash of the text decides, and then a hash of the whole row. The choice is made on
+    keys alone, and a text that is alone in its group is not shuffled.
     """
     rows, classes = _classes(docs, shingle_words, max_distance)
-    members = join_summary(rows, classes, ["fingerprint"], "n_rows").where("doc_id <=> first_id")
-    firsts = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).alias("first"))
-    key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    winners = firsts.select(F.struct("first.doc_id", "first.content").alias(key))
+    copies = join_summary(rows, classes, ["fingerprint"], "n_rows").groupBy("root", "doc_id", "content").count()
+    order = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "content")
+    with working_tables(docs.sparkSession) as store:
+        members = store(copies)
+        groups = members.groupBy("root").agg(F.min(order).alias("first"), F.sum("count").alias("n_rows"))
+        rivals = join_summary(members, store(groups.where("n_rows > 1")), ["root"], "n_rows")
+        key, wins = F.struct("doc_id", "content").alias("key"), (order == F.col("first")).alias("wins")
+        decisions = materialize(rivals.select(key, "count", wins).where("count > 1 OR NOT wins"), "duplicates")
+    joined, untouched = split_by_decisions(docs, decisions)
     # The text is in the key already, and is by far the largest column.
-    rest = F.xxhash64(F.struct(*columns_of(docs.drop("text"))).cast("string"))
-    once = F.row_number().over(Window.partitionBy(key).orderBy(rest))
-    chosen = docs.withColumn(key, row_key()).withColumn(place, once).where(F.col(place) == 1)
-    return chosen.join(winners, key, "semi").drop(key, place)
+    in_order = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
+    chosen = joined.where("wins IS NOT false").withColumn("place", F.row_number().over(in_order)).where("place = 1")
+    return chosen.select("row").union(untouched.select("row")).select("row.*")
 
 
 def fingerprint_hex(fingerprint: Column | str) -> Column:
