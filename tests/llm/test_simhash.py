@@ -8,10 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import CLASHING, ODD_ROWS, documents, prose, thorough
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 from trimeter.llm import queries, simhash
 from trimeter.llm.golay import fuzzy_keys, nearby_indices
-from trimeter.llm.hamming_links import hamming_links
+from trimeter.llm.hamming_links import covering_masks, hamming_links
 from trimeter.llm.simhash import drop_near_duplicates, fingerprint_hex, near_duplicate_groups
 from trimeter.plans.scratch import working_tables
 
@@ -24,13 +24,18 @@ def plain_simhash(text: str | None) -> int:
 
 
 def groups_of(nodes, links) -> dict:
-    """Each node's group as a set."""
-    groups = {node: frozenset([node]) for node in nodes}
+    """The lowest node of each node's group."""
+    neighbours, lowest = {node: [] for node in nodes}, {}
     for one, other in links:
-        if other not in groups[one]:
-            union = groups[one] | groups[other]
-            groups.update(dict.fromkeys(union, union))
-    return groups
+        neighbours[one].append(other)
+        neighbours[other].append(one)
+    for first in sorted(neighbours):
+        waiting = [first]
+        while waiting:
+            if (node := waiting.pop()) not in lowest:
+                lowest[node] = first
+                waiting += neighbours[node]
+    return lowest
 
 
 def groups_within(fingerprints, distance: int) -> dict:
@@ -41,9 +46,9 @@ def groups_within(fingerprints, distance: int) -> dict:
 def by_brute_force(rows: list[tuple]) -> list[tuple]:
     prints = [(key, plain_simhash(text)) for key, text, *_ in rows]
     groups = groups_within([value for _, value in prints], 4)
-    named = [(key, value) for key, value in prints if key is not None]
-    lowest = {value: min((key for key, other in named if other in groups[value]), default=None) for value in groups}
-    return [(key, f"{value:016x}", lowest[value]) for key, value in prints]
+    named = sorted((key, groups[value]) for key, value in prints if key is not None)
+    lowest = {group: key for key, group in reversed(named)}
+    return [(key, f"{value:016x}", lowest.get(groups[value])) for key, value in prints]
 
 
 @thorough
@@ -73,6 +78,27 @@ def test_neighbours_always_share_a_key_that_is_a_home(distance):
         assert any(one[key] or other[key] for key in one.keys() & other.keys())
 
 
+@pytest.mark.parametrize("distance", range(5))
+def test_some_covering_mask_avoids_any_bits_that_may_differ(distance):
+    masks = np.array(covering_masks(distance)).view(np.uint64)
+    differences = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), distance)], np.uint64)
+    assert np.any([differences & mask == 0 for mask in masks], axis=0).all() and np.bitwise_count(masks).min() >= 32
+
+
+def test_a_dense_cloud_has_the_components_of_all_pairs_and_few_links(spark):
+    chance = np.random.default_rng(6)
+    is_flipped = chance.random((6000, 64)) < np.where(np.arange(64) % 3, 0.02, 0.25)
+    values = np.unique(np.packbits(is_flipped, axis=1).view(np.int64))
+    near = (values[np.bitwise_count((values ^ value).view(np.uint64)) <= 4].tolist() for value in values)
+    pairs = [(one, other) for one, others in zip(values.tolist(), near) for other in others if one < other]
+    with working_tables(spark) as store:
+        table = frame(spark, [(value,) for value in values.tolist()], "fingerprint long")
+        links = hamming_links(table, 4, store)
+        assert "mask" in plan_of(links)
+        links = rows_of(links)
+    assert groups_of(values.tolist(), links) == groups_of(values.tolist(), pairs) and len(links) < 8 * len(values)
+
+
 def test_crowded_buckets_are_split_without_losing_a_link(spark, either_plan):
     chance = random.Random(5)
     # A cloud that shares one whole segment, and a chain that wanders off from it.
@@ -100,6 +126,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, [(*row, "en", "web", len(row[1] or ""), *CLASHING) for row in expected])
 
 
+def test_a_table_of_ids_and_texts_alone_and_a_hot_group(spark, large_scale_plans):
+    rows = [(key, prose(0 if key % 2 else key, 20)) for key in range(1, 60)] + [(1, prose(0, 20))] * 9
+    kept = drop_near_duplicates(frame(spark, rows, "doc_id long, text string"))
+    assert_same_rows(kept, [row for row in set(rows) if row[0] == 1 or row[0] % 2 == 0])
+
+
 def test_no_documents_and_too_wide_a_distance(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="max_distance"):

@@ -1,29 +1,40 @@
 """Links that connect all 64-bit fingerprints within a few bits of each other, without listing all such pairs.
 
 Fingerprints meet in the buckets of their Golay keys, where their distances are verified and the matches reduced to a
-spanning forest. A crowded bucket, as a large group of near copies makes, is split by the pigeonhole principle again:
-the bits that vary in it are dealt into ``max_distance + 1`` blocks, and two neighbours must agree on one of those.
+spanning forest.
+
+A large group of near copies crowds dozens of buckets with much the same members, and a very large corpus crowds all.
+So the members of crowded buckets are pooled and searched once, by keys that are wider by half. Where even those are
+crowded, the bits that vary in the bucket are dealt into ``max_distance + 1`` blocks, on one of which two neighbours
+must agree. None of these steps can lose a link.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trimeter.llm.batches import map_partitions, map_slices, whole_groups
+from trimeter.llm.batches import Batches, map_partitions, map_slices, whole_groups
 from trimeter.llm.golay import MAX_DISTANCE, fuzzy_keys
-from trimeter.plans.components import spanning_stars
+from trimeter.plans.components import join_trees, spanning_stars
+from trimeter.plans.partitions import fixed_partitions_for
 from trimeter.plans.scratch import Store
 from trimeter.plans.skew import join_lookup
 from trimeter.settings import ROWS_PER_SLICE
 
+# Beyond this many members, comparing them in a Golay bucket costs more than sending them to the pool.
+MAX_BUCKET = 512
+
 # Crowded buckets are spotted in a sample in which they have over this many members. It decides only where work is done.
-SAMPLED_MEMBERS = 64
+SAMPLED_MEMBERS = 32
+
+# A task reduces its links to a forest whenever it has gathered this many, and passes on a forest of that size.
+LINKS_PER_MERGE = 1 << 20
 
-# A task reduces its matches to a forest whenever it has gathered this many.
-MATCHES_PER_MERGE = 1 << 20
+Links = tuple[np.ndarray, np.ndarray]
 
 
 def require_distance(max_distance: int) -> None:
@@ -40,50 +51,103 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, store: Store) -> D
 
         return map_slices(rows.select("fingerprint"), keys, "key long, fingerprint long, is_home boolean")
 
-    one_in = max(ROWS_PER_SLICE.of(fingerprints.sparkSession) // SAMPLED_MEMBERS, 1)
-    is_sampled = F.pmod(F.xxhash64("fingerprint"), one_in) == 0
-    members, sample, settled = members_of(fingerprints), members_of(fingerprints.where(is_sampled)), []
-    while not (crowded := store(_crowded_buckets(sample, one_in, max_distance + 1))).isEmpty():
-        marked = store(join_lookup(members, crowded.drop("count"), ["key"], "left", crowded.drop("blocks")))
-        settled.append(marked.where("blocks IS NULL").drop("blocks"))
-        members = marked.select("*", F.explode("blocks").alias("block")).selectExpr(
-            "xxhash64(key, block, fingerprint & block) AS key", "fingerprint", "is_home"
-        )
-        sample = members.where(is_sampled)
-
-    buckets = reduce(DataFrame.unionByName, settled, members).repartition("key")
-    return map_partitions(
-        buckets.sortWithinPartitions("key", F.desc("is_home")),
-        lambda parts: (_link_in_buckets(part, max_distance) for part in whole_groups(parts, "key")),
-        "fingerprint long, other long",
-    )
-
-
-def _crowded_buckets(sample: DataFrame, one_in: int, n_blocks: int) -> DataFrame:
-    """Each crowded ``key``, its estimated ``count``, and disjoint masks that share out the bits that vary in it."""
-    buckets = sample.groupBy("key").agg(
-        F.count("*").alias("sampled"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
-    )
+    limit = min(MAX_BUCKET, ROWS_PER_SLICE.of(fingerprints.sparkSession))
+    members = members_of(fingerprints)
+    crowded = store(_crowded(members_of(fingerprints.where(_is_sampled(limit))), limit).drop("varying"))
+    if crowded.isEmpty():
+        return _linked(members.repartition("key"), max_distance)
+    marked = join_lookup(members, crowded, ["key"], "left", crowded)
+    pool = store(marked.where("count IS NOT NULL").select("fingerprint").distinct())
+    roomy = marked.where("count IS NULL").drop("count").repartition("key")
+    return _linked(roomy, max_distance).union(_pooled_links(pool, max_distance, store))
+
+
+def covering_masks(max_distance: int) -> list[int]:
+    """Masks of about half the bits, one of which avoids any ``max_distance`` given bits (Pagh, "CoveringLSH", 2016).
+
+    Each bit stands for a vector of ``max_distance + 1`` binary digits, and each mask leaves out the bits that are
+    orthogonal to one such vector. So few vectors cannot span the space, and thus some vector is orthogonal to them all.
+    """
+    n_vectors = (2 << max_distance) - 1
+    vectors = np.arange(1, n_vectors + 1)[:, None]
+    is_kept = np.bitwise_count(vectors & np.arange(64) % n_vectors + 1) % 2
+    return np.packbits(is_kept, axis=1).view(np.int64).ravel().tolist()
+
+
+def _pooled_links(pool: DataFrame, max_distance: int, store: Store) -> DataFrame:
+    limit, n_blocks = ROWS_PER_SLICE.of(pool.sparkSession), max_distance + 1
     bits = "filter(transform(sequence(0, 63), place -> shiftleft(1L, place)), bit -> (varying & bit) != 0)"
     block = f"aggregate(filter({bits}, (bit, turn) -> turn % {n_blocks} = number), 0L, (mask, bit) -> mask | bit)"
-    return buckets.where(F.col("sampled") > SAMPLED_MEMBERS).selectExpr(
-        "key", f"sampled * {one_in} AS count", f"transform(sequence(0, {n_blocks - 1}), number -> {block}) AS blocks"
-    )
+    blocks = F.expr(f"transform(sequence(0, {n_blocks - 1}), number -> {block})").alias("masks")
+
+    covering = F.array(*(F.lit(mask).cast("long") for mask in covering_masks(max_distance)))
+    members, settled = _masked(pool.select("*", F.lit(0).alias("key"), covering.alias("masks"))), []
+    while not (crowded := store(_crowded(members.where(_is_sampled(limit)), limit))).isEmpty():
+        marked = store(join_lookup(members, crowded.select("key", blocks), ["key"], "left", crowded))
+        settled.append(marked.where("masks IS NULL").drop("masks"))
+        members = _masked(marked)
+    # Comparisons, and not bytes, are the work here, so Spark must not merge these partitions.
+    n_tasks = max(fixed_partitions_for(pool), pool.sparkSession.sparkContext.defaultParallelism)
+    buckets = reduce(DataFrame.unionByName, settled, members).repartition(n_tasks, "key")
+    return _linked(buckets.withColumn("is_home", F.lit(True)), max_distance)
+
+
+def _masked(members: DataFrame) -> DataFrame:
+    """Split each bucket, once for each of its ``masks``, by the bits under that mask."""
+    by_mask = members.withColumn("mask", F.explode("masks"))
+    return by_mask.selectExpr("xxhash64(key, mask, fingerprint & mask) AS key", "fingerprint")
+
+
+def _one_in(limit: int) -> int:
+    return max(limit // SAMPLED_MEMBERS, 1)
+
+
+def _is_sampled(limit: int) -> Column:
+    return F.pmod(F.xxhash64("fingerprint"), _one_in(limit)) == 0
+
+
+def _crowded(sample: DataFrame, limit: int) -> DataFrame:
+    """Each ``key`` of over about ``limit`` members, their estimated ``count``, and the bits that are ``varying``."""
+    varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    buckets = sample.groupBy("key").agg(F.count("*").alias("count"), varying).where(F.col("count") > SAMPLED_MEMBERS)
+    return buckets.withColumn("count", F.col("count") * _one_in(limit))
+
+
+def _linked(buckets: DataFrame, max_distance: int) -> DataFrame:
+    """Verify within the buckets of each partition. Neighbours meet in several, so each task merges what it finds."""
+
+    def link(parts: Batches) -> Iterator[Links]:
+        found, gathered = [(np.empty(0, np.int64),) * 2], 0
+        for part in whole_groups(parts, "key"):
+            found.append(_link_in_buckets(part, max_distance))
+            if (gathered := gathered + len(found[-1][0])) > LINKS_PER_MERGE:
+                found, gathered = [spanning_stars(*map(np.concatenate, zip(*found)))], 0
+                if len(found[0][0]) > LINKS_PER_MERGE:
+                    yield found.pop()
+        if found:
+            yield spanning_stars(*map(np.concatenate, zip(*found)))
+
+    return map_partitions(buckets.sortWithinPartitions("key", F.desc("is_home")), link, "fingerprint long, other long")
+
 
+def _link_in_buckets(members: pa.RecordBatch, max_distance: int) -> Links:
+    """Compare every home member with the members after it in its bucket, in all buckets at once.
 
-def _link_in_buckets(members: pa.RecordBatch, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compare every home member with the members after it in its bucket, in all buckets at once."""
+    A match counts only if it joins two trees, so a dense bucket yields no more links than it has members.
+    """
     keys, fingerprints = members["key"].to_numpy(), members["fingerprint"].to_numpy()
     places = np.flatnonzero(members["is_home"])
     later = np.searchsorted(keys, keys[places], side="right") - places - 1
     order = np.argsort(later, kind="stable")
     places, later = places[order], later[order]
-    homes, found, gathered = fingerprints[places], [(fingerprints[:0], fingerprints[:0])], 0
-    for step in range(1, later.max(initial=0) + 1):
-        first = np.searchsorted(later, step)
-        others = fingerprints[step:][places[first:]]
-        near = np.flatnonzero(np.bitwise_count((homes[first:] ^ others).view(np.uint64)) <= max_distance)
-        found.append((homes[first:][near], others[near]))
-        if (gathered := gathered + len(near)) > MATCHES_PER_MERGE:
-            found, gathered = [spanning_stars(*map(np.concatenate, zip(*found)))], 0
-    return spanning_stars(*map(np.concatenate, zip(*found)))
+    homes, roots, found, gathered = fingerprints[places], np.arange(len(keys)), [], 0
+    n_steps = later.max(initial=0)
+    for step, first in enumerate(np.searchsorted(later, np.arange(n_steps) + 1).tolist(), 1):
+        differing = np.bitwise_count((homes[first:] ^ fingerprints[step:][places[first:]]).view(np.uint64))
+        near = places[first:][differing <= max_distance]
+        near = near[roots[near] != roots[step:][near]]
+        found.append((near, near + step))
+        if (gathered := gathered + len(near)) > len(keys) or step == n_steps:
+            roots, found, gathered = join_trees(roots, *map(np.concatenate, zip(*found))), [], 0
+    below = np.flatnonzero(roots != np.arange(len(keys)))
+    return fingerprints[below], fingerprints[roots[below]]
