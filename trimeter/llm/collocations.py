@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.llm.frequent_phrases import SAMPLE_SHARE, frequent_phrases
-from trimeter.plans.ranking import top_per_group
-from trimeter.plans.skew import join_lookup
+from trimeter.plans.ranking import number_rows
+from trimeter.plans.scratch import materialize
+from trimeter.plans.skew import join_lookup, join_summary
 
 MIN_COUNT = 30
 MAX_WORDS = 4
@@ -33,9 +34,14 @@ def collocations(
     """
     require_positive(per_language=per_language)
     counts = frequent_phrases(docs, min_count, max_words, sample_share)
-    best = top_per_group(score_phrases(counts), ["lang"], [F.desc("score"), F.desc("count"), "phrase"], per_language)
+    # A sort in ranges shares even the largest language among all tasks.
+    scored = materialize(score_phrases(counts), "scored-phrases")
+    ranked = number_rows(scored, ["lang", F.desc("score"), F.desc("count"), "phrase"])
+    extents = ranked.groupBy("lang").agg(F.min("rank").alias("first"), F.count("*").alias("n_phrases"))
     totals = counts.where("phrase = ''").select("lang", F.col("count").alias("n_words"))
-    return best.join(totals, "lang")
+    placed = join_summary(ranked, materialize(extents.join(totals, "lang"), "languages"), ["lang"], "n_phrases")
+    best = placed.withColumn("rank", F.expr("rank - first + 1")).where(F.col("rank") <= per_language)
+    return best.drop("first", "n_phrases")
 
 
 def score_phrases(counts: DataFrame, absorbing_percent: int = ABSORBING_PERCENT) -> DataFrame:
