@@ -28,13 +28,15 @@ def per_worker(build: Callable[..., T], argument: Hashable) -> T:
     return build(argument)
 
 
-def map_partitions(rows: DataFrame, kernel: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
+def map_partitions(
+    rows: DataFrame, kernel: Callable[[Batches], Iterable[Sequence]], schema: str, slice_bytes: int | None = None
+) -> DataFrame:
     """Run ``kernel`` on the slices of each partition in turn. It yields lists of columns in the order of ``schema``."""
     ship_package(rows.sparkSession)
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        for arrays in kernel(part for batch in batches for part in slices(batch)):
+        for arrays in kernel(part for batch in batches for part in slices(batch, slice_bytes)):
             yield pa.record_batch(list(arrays), schema=columns)
         pa.default_memory_pool().release_unused()
 
@@ -46,9 +48,9 @@ def map_slices(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], sc
     return map_partitions(rows, lambda parts: map(kernel, parts), schema)
 
 
-def slices(batch: pa.RecordBatch) -> Batches:
-    """The batch in runs of rows with about ``SLICE_BYTES`` of strings and binary values. No row is split."""
-    for first, end in runs_of_about(sum(map(_bytes_of, batch.columns)), SLICE_BYTES):
+def slices(batch: pa.RecordBatch, slice_bytes: int | None = None) -> Batches:
+    """The batch in runs of rows with about ``slice_bytes`` of strings and binary values. No row is split."""
+    for first, end in runs_of_about(sum(map(_bytes_of, batch.columns)), slice_bytes or SLICE_BYTES):
         yield batch.slice(first, end - first)
 
 

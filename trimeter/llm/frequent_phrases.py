@@ -42,6 +42,9 @@ LOWERING = 0.7
 
 PHRASES_PER_SLOT = 3
 
+# Counting takes some 25 times the text as working memory, so it gets less at a time than other kernels.
+SLICE_BYTES = 2 << 20
+
 _PIECE_ENDS, _SPACES = b".,;:!?\n\v\f\r", b" \t"
 
 
@@ -129,7 +132,8 @@ def _count(texts: DataFrame, proposals: list[np.ndarray], max_words: int, min_co
         for part in parts:
             yield from count_due_phrases(part, shared.value, max_words)
 
-    partial = map_partitions(texts, count_slices, "lang string, phrase string, is_border boolean, count long")
+    schema = "lang string, phrase string, is_border boolean, count long"
+    partial = map_partitions(texts, count_slices, schema, SLICE_BYTES)
     totals = partial.groupBy("lang", "phrase", "is_border").agg(F.sum("count").alias("count"))
     try:
         return store(totals.where(F.col("count") >= min_count))
