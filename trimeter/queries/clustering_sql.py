@@ -345,7 +345,7 @@ DRIFT_ALARMS = f"""
 WITH RECURSIVE {_DATED_POSITIONS},
 dated AS (SELECT *, dense_rank() OVER (PARTITION BY cluster_id ORDER BY day) AS turn FROM positions WHERE day IS NOT NULL),
 days AS (SELECT cluster_id, day, turn, count(*) AS n_points, avg(x) AS day_x, avg(y) AS day_y FROM dated GROUP BY ALL),
-outcomes AS (
+outcomes AS MATERIALIZED (
     SELECT days.cluster_id, days.day, days.turn, since, n_points, count(*) AS n_baseline,
            (day_x - avg(x)) ** 2 + (day_y - avg(y)) ** 2 AS shift,
            n_baseline >= 30 AND shift > 9 * (var_pop(x) + var_pop(y)) * (1 / n_points + 1 / n_baseline) + 1e-12 AS alarm
