@@ -14,8 +14,8 @@ from trimeter.sinks.tables import StoredTable
 class MaintainedTable(ABC):
     """A result that is stored in a folder and updated load by load.
 
-    ``result`` is committed last, and every table before it skips a load that it already has. After a stop at
-    any point, applying the same load again therefore finishes it without counting anything twice.
+    A load counts as applied once all stored tables have it, and each of them skips a load that it already has. After a
+    stop at any point, applying the same load again therefore finishes it without counting anything twice.
     """
 
     result: StoredTable
@@ -34,7 +34,7 @@ class MaintainedTable(ABC):
 
     @abstractmethod
     def _update(self, rows: DataFrame, load: str) -> None:
-        """Commit ``load`` to every stored table, and to ``result`` last."""
+        """Commit ``load`` to every stored table: to ``result`` last, unless ``has_applied`` asks the others too."""
 
 
 def apply_monthly_loads(table: MaintainedTable, rows: DataFrame, time: str, before: date | None = None) -> DataFrame:

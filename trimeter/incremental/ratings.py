@@ -1,6 +1,6 @@
 """Rating tables that follow re-ratings, copies and late deliveries."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,10 @@ from trimeter.incremental.loads import MaintainedTable
 from trimeter.operators.ratings.normalize import usable_ratings
 from trimeter.plans.concurrency import run_together
 from trimeter.plans.partitions import estimated_bytes
-from trimeter.plans.scratch import working_tables
+from trimeter.plans.scratch import Store, working_tables
 from trimeter.plans.sieve import flag_wanted
 from trimeter.plans.skew import join_summary
-from trimeter.sinks.buckets import BucketedTable
+from trimeter.sinks.buckets import BucketedTable, depth_for
 from trimeter.sinks.tables import MergedTable
 
 LARGE_SHARE = 1 / 8
@@ -64,6 +64,8 @@ class RatingHistory:
 
     A stored maximum alone would not do, because it falls when the rater behind it rates something else highly.
     Both are bucketed by user. With ``by_product``, a second copy of the pairs is bucketed by product.
+
+    A load is given as its ``totals``: the rows of ``as_totals``, stored as Parquet since they are read several times.
     """
 
     def __init__(self, spark: SparkSession, folder: str, by_product: bool = False):
@@ -75,28 +77,38 @@ class RatingHistory:
             for key, name in names.items()
         }
 
-    def add(self, ratings: DataFrame, load: str) -> None:
-        totals = as_totals(ratings)
-        changes = dict.fromkeys(self._pairs.values(), totals.select("user_id", "product_id", "best"))
-        changes[self._users] = totals.withColumn("favourite", F.xxhash64("product_id")).drop("product_id")
-        run_together(ratings.sparkSession, *(partial(table.merge, rows, load) for table, rows in changes.items()))
-
-    def newest_is_large(self) -> bool:
-        """Whether the last load wrote so much of the history that reading all costs only a fixed multiple of that."""
-        return estimated_bytes(self._pairs["user_id"].read_newest()) >= LARGE_SHARE * estimated_bytes(self.pairs())
-
-    def pairs(self) -> DataFrame:
-        """``user_id``, ``product_id`` and ``best``; a pair may repeat."""
-        return self._pairs["user_id"].read_unmerged()
+    def has(self, load: str) -> bool:
+        return all(load in table.loads for table in (self._users, *self._pairs.values()))
+
+    def dwarfs(self, totals: DataFrame) -> bool:
+        """Whether reading the whole history would cost more than a fixed multiple of this load."""
+        if not self._pairs["user_id"].loads:
+            return False
+        size = estimated_bytes(totals)
+        return size < LARGE_SHARE * (size + estimated_bytes(self._pairs["user_id"].read_unmerged()))
+
+    def add(self, totals: DataFrame, load: str, meanwhile: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+        """Store a load. While that runs, ``meanwhile`` is called with all pairs and ``users``, the load's included."""
+        pairs = totals.select("user_id", "product_id", "best")
+        users = totals.withColumn("favourite", F.xxhash64("product_id")).drop("product_id")
+        changes = {**dict.fromkeys(self._pairs.values(), pairs), self._users: users}
+        actions = [partial(table.merge, rows, load) for table, rows in changes.items()]
+        if meanwhile:
+            all_pairs = self._pairs["user_id"].read_including(pairs, load)
+            all_users = self._add_up_users(self._users.read_including(users, load))
+            actions.append(partial(meanwhile, all_pairs, all_users.withColumn("mean_rating", mean_of_totals())))
+        run_together(totals.sparkSession, *actions)
 
     def pairs_of(self, wanted: DataFrame, key: str) -> DataFrame:
-        """All ``pairs`` of at least the users, or the products, that ``wanted`` has in its column ``key``."""
+        """All pairs of at least the users, or the products, that ``wanted`` has in its column ``key``.
+
+        A pair is a row of ``user_id``, ``product_id`` and ``best``, and may repeat.
+        """
         return self._pairs[key].look_up_unmerged(wanted)
 
-    def users(self, among: DataFrame | None = None) -> DataFrame:
-        """The totals, ``mean_rating`` and ``favourite`` of all users, or at least of those in ``among``."""
-        chosen = self._users.read() if among is None else self._users.look_up(among)
-        return chosen.withColumn("mean_rating", mean_of_totals())
+    def users(self, among: DataFrame) -> DataFrame:
+        """The totals, ``mean_rating`` and ``favourite`` of at least the users in ``among``."""
+        return self._users.look_up(among).withColumn("mean_rating", mean_of_totals())
 
     @staticmethod
     def _best_ratings(rows: DataFrame) -> DataFrame:
@@ -107,12 +119,19 @@ class RatingHistory:
         return add_up_totals(rows, ["user_id"], F.max_by("favourite", "best").alias("favourite"))
 
 
-def score_pairs(pairs: DataFrame, users: DataFrame, *by: str) -> DataFrame:
+def score_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """Each product's ``max_norm_rating`` among these pairs and users, and ``holder``, a hash of the user behind it."""
+    return _offers(pairs, users).groupBy("product_id").agg(*_best_offer())
+
+
+def _offers(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """``score_pairs`` of each pair alone."""
     rated = join_summary(pairs, users.select("user_id", "n_ratings", "mean_rating"), ["user_id"], "n_ratings")
-    lead = F.col("best") - F.col("mean_rating")
-    holder = F.max_by(F.xxhash64("user_id"), lead).alias("holder")
-    return rated.groupBy("product_id", *by).agg(F.max(lead).alias("max_norm_rating"), holder)
+    return rated.selectExpr("product_id", "best - mean_rating AS max_norm_rating", "xxhash64(user_id) AS holder")
+
+
+def _best_offer() -> list[Column]:
+    return [F.expr("max(max_norm_rating) AS max_norm_rating"), F.expr("max_by(holder, max_norm_rating) AS holder")]
 
 
 class ProductScores(MaintainedTable):
@@ -121,8 +140,8 @@ class ProductScores(MaintainedTable):
     A load changes the means of its own users only. Their ratings are scored again and may raise a product; a product
     falls only if one of them held its score and none of them still reaches it, and only then are its other raters
     consulted. Just the buckets of those users and products are opened, and just the products reached are written. A load
-    that is itself a large share of the history rescores everything, which gives the same scores and still costs a fixed
-    multiple of the load.
+    that is itself a large share of the history rescores everything while it is being stored, which gives the same
+    scores and still costs a fixed multiple of the load. Either way its source is read once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -133,39 +152,52 @@ class ProductScores(MaintainedTable):
         changed_in = F.element_at(F.lit(self.result.loads), F.col("changed_at")).alias("changed_in")
         return self.result.read().select("product_id", "n_ratings", "max_norm_rating", changed_in)
 
+    def has_applied(self, load: str) -> bool:
+        return super().has_applied(load) and self._history.has(load)
+
     def _update(self, rows: DataFrame, load: str) -> None:
-        self._history.add(rows, load)
-        ratings = usable_ratings(rows)
-        if not self.result.loads or self._history.newest_is_large():
-            scores = score_pairs(self._history.pairs(), self._history.users())
-            self._merge(ratings, load, self.result.read_unmerged() if self.result.loads else None, scores)
-            return
         with working_tables(rows.sparkSession) as store:
-            raters = ratings.select("user_id")
-            offers = store(score_pairs(self._history.pairs_of(raters, "user_id"), self._history.users(raters)))
-            before = store(self.result.look_up(offers))
-            unmatched = before.join(offers.toDF("product_id", "offer", "offered_by"), "product_id")
-            unmatched = unmatched.where("offer < max_norm_rating").select(*offers.columns)
-            held = store(flag_wanted(unmatched, F.col("holder"), raters, "has_fallen"))
-            fallen = held.where("has_fallen").select("product_id")
-            pairs = store(self._history.pairs_of(fallen, "product_id"))
-            rescored = score_pairs(pairs, self._history.users(pairs)).join(fallen, "product_id", "semi")
-            standing = held.where("NOT has_fallen").drop("has_fallen")
-            self._merge(ratings, load, before, offers.join(held, "product_id", "anti").union(standing).union(rescored))
-
-    def _merge(self, ratings: DataFrame, load: str, before: DataFrame | None, scores: DataFrame) -> None:
-        """Store the new ``scores``, among which are those of all products rated. One shuffle lines everything up."""
+            totals = store(as_totals(rows))
+            if load in self.result.loads:
+                self._history.add(totals, load)
+            elif self.result.loads and self._history.dwarfs(totals):
+                self._history.add(totals, load)
+                self._rescore_reached(totals, load, store)
+            else:
+                self._history.add(totals, load, meanwhile=partial(self._rescore_all, totals, load))
+
+    def _rescore_all(self, totals: DataFrame, load: str, pairs: DataFrame, users: DataFrame) -> None:
+        before = self.result.read_unmerged() if self.result.loads else None
+        products = totals.select("product_id")
+        products = products if before is None else products.union(before.select("product_id"))
+        self._merge(totals, load, before, _offers(pairs, users), depth_for(products.distinct()))
+
+    def _rescore_reached(self, totals: DataFrame, load: str, store: Store) -> None:
+        raters = totals.select("user_id")
+        offers = store(score_pairs(self._history.pairs_of(raters, "user_id"), self._history.users(raters)))
+        before = store(self.result.look_up(offers))
+        unmatched = before.join(offers.toDF("product_id", "offer", "offered_by"), "product_id")
+        unmatched = unmatched.where("offer < max_norm_rating").select(*offers.columns)
+        held = store(flag_wanted(unmatched, F.col("holder"), raters, "has_fallen"))
+        fallen = held.where("has_fallen").select("product_id")
+        pairs = store(self._history.pairs_of(fallen, "product_id"))
+        rescored = score_pairs(pairs, self._history.users(pairs)).join(fallen, "product_id", "semi")
+        standing = held.where("NOT has_fallen").drop("has_fallen")
+        self._merge(totals, load, before, store(offers.join(held, "product_id", "anti").union(standing).union(rescored)))
+
+    def _merge(
+        self, totals: DataFrame, load: str, before: DataFrame | None, offers: DataFrame, depth: int | None = None
+    ) -> None:
+        """Store the best of the ``offers``, which cover all products of the load. One shuffle lines everything up."""
         version = len(self.result.loads) + 1
-        stacked = scores.unionByName(ratings.selectExpr("product_id", "1 AS rated"), allowMissingColumns=True)
-        earlier = scores.limit(0).withColumn("version", F.lit(0)) if before is None else before
+        stacked = offers.unionByName(totals.selectExpr("product_id", "1 AS rated"), allowMissingColumns=True)
+        earlier = offers.limit(0).withColumn("version", F.lit(0)) if before is None else before
         stacked = stacked.unionByName(earlier.selectExpr("product_id", "max_norm_rating AS was", "version"), True)
         has_stayed = f"abs(max(max_norm_rating) - max_by(was, version)) <= {NOISE}"
         changes = stacked.groupBy("product_id").agg(
-            F.count("rated").alias("n_ratings"),
-            *(F.max(name).alias(name) for name in ("max_norm_rating", "holder")),
-            F.expr(f"if({has_stayed}, NULL, {version}) AS changed_at"),
+            F.count("rated").alias("n_ratings"), *_best_offer(), F.expr(f"if({has_stayed}, NULL, {version}) AS changed_at")
         )
-        self.result.merge(changes.where("holder IS NOT NULL").withColumn("version", F.lit(version)), load)
+        self.result.merge(changes.where("holder IS NOT NULL").withColumn("version", F.lit(version)), load, depth=depth)
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:

@@ -91,7 +91,8 @@ def look_up_saved(path: str, wanted: DataFrame) -> DataFrame:
 class BucketedTable(MergedTable):
     """A merged table whose folders are laid out by ``key``, one of the columns that identify a row.
 
-    The cost of looking keys up follows their number, and not the size of the table.
+    The cost of looking keys up follows their number, and not the size of the table. A large merge counts its rows to
+    choose the number of buckets, so give it a ``depth`` if they are costly to compute twice.
     """
 
     def __init__(
@@ -115,9 +116,9 @@ class BucketedTable(MergedTable):
         self._schema = self._schema or self.read_newest().schema
         return read_buckets(self.folders(), self._schema, wanted.select(self._key))
 
-    def _write(self, rows: DataFrame, path: str) -> StructType:
+    def _write(self, rows: DataFrame, path: str, depth: int | None = None) -> StructType:
         combined = self._combine(rows)
-        write_buckets(combined, path, self._key, depth_for(rows), self._order)
+        write_buckets(combined, path, self._key, depth_for(rows) if depth is None else depth, self._order)
         return combined.schema
 
 

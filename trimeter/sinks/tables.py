@@ -92,14 +92,14 @@ class StoredTable:
         """Make ``rows`` the whole table, unless ``load`` has been applied. They may derive from ``read()``."""
         self._commit(rows, load, first=1)
 
-    def _commit(self, rows: DataFrame, load: str, first: int) -> None:
+    def _commit(self, rows: DataFrame, load: str, first: int, **layout: object) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", load):
             raise ValueError(f"a load's name may hold only letters, digits, '-' and '_', got {load!r}")
         if load in self.loads:
             logger.info("%s already has load %s", self.path, load)
             return
         commit = Commit(len(self._commits) + 1, first, load, uuid.uuid4().hex[:8])
-        schema = self._write(rows, f"{self.path}/{commit.name}")
+        schema = self._write(rows, f"{self.path}/{commit.name}", **layout)
         write_lines(self.spark, f"{self._markers}/{commit.name}", [])
         self._commits.append(commit)
         self._schema = schema
@@ -143,15 +143,24 @@ class MergedTable(StoredTable):
         """The stored rows, among which a key may repeat. Saves a shuffle for a reader that aggregates anyway."""
         return super().read()
 
-    def merge(self, changes: DataFrame, load: str) -> None:
-        """Insert the new keys of ``changes`` and update the known ones, unless ``load`` has been applied."""
+    def read_including(self, changes: DataFrame, load: str) -> DataFrame:
+        """``read_unmerged`` with the ``changes`` of ``load`` in it exactly once, whether or not it has been applied."""
+        if load in self.loads:
+            return self.read_unmerged()
+        return self.read_unmerged().unionByName(changes) if self.loads else changes
+
+    def merge(self, changes: DataFrame, load: str, **layout: object) -> None:
+        """Insert the new keys of ``changes`` and update the known ones, unless ``load`` has been applied.
+
+        ``layout`` is for a subclass that arranges its files.
+        """
         number, span = len(self._commits) + 1, 1
         while number % (span * self._fan_in) == 0:
             span *= self._fan_in
         first = number - span + 1
         if span > 1:
             changes = self._read(self.folders(since=first)).unionByName(changes)
-        self._commit(changes, load, first)
+        self._commit(changes, load, first, **layout)
 
     def _write(self, rows: DataFrame, path: str) -> StructType:
         return super()._write(self._combine(rows), path)

@@ -1,5 +1,7 @@
 """Live rating results."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from trimeter.functions.dates import utc_day
 from trimeter.incremental.ratings import RatingHistory, add_up_totals, as_totals, mean_of_totals, score_pairs
 from trimeter.operators.ratings.normalize import usable_ratings
 from trimeter.operators.ratings.ranking import Shortlist, top_scores
+from trimeter.plans.concurrency import run_together
 from trimeter.plans.partitions import widen
-from trimeter.plans.scratch import cached
+from trimeter.plans.scratch import cached, working_tables
 from trimeter.sinks.tables import MergedTable, StoredTable
 from trimeter.sources.lines import rejected_lines
 from trimeter.sources.ratings import accepted_ratings, parse_rating_lines
@@ -52,29 +55,44 @@ class LiveTopProducts(LiveTable):
         self._shortlist = StoredTable(spark, f"{folder}/shortlist")
         self.result = StoredTable(spark, f"{folder}/top")
 
+    def has_applied(self, load: str) -> bool:
+        return super().has_applied(load) and load in self._shortlist.loads and self._history.has(load)
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return usable_ratings(stream).select("user_id", "product_id", "rating")
 
     def _update(self, rows: DataFrame, load: str) -> None:
-        self._history.add(rows, load)
-        shortlist = self._revised_shortlist(rows)
-        listed = self.spark.createDataFrame(shortlist.users).drop("lead")
-        self._shortlist.replace(listed.withColumn("ceiling", F.lit(shortlist.ceiling)).coalesce(1), load)
-        if (few := shortlist.contenders(self._top_t)) is None:
-            scores = score_pairs(self._history.pairs(), self._history.users())
-        else:
+        with working_tables(self.spark) as store:
+            totals = store(as_totals(rows))
+            if self._shortlist.loads and self._history.dwarfs(totals):
+                self._history.add(totals, load)
+                self._rank_shortlisted(totals, load)
+            if not self.has_applied(load):
+                self._history.add(totals, load, meanwhile=partial(self._rank_all, load))
+
+    def _rank_shortlisted(self, totals: DataFrame, load: str) -> None:
+        """Does nothing unless the shortlist and the users of the batch provably hold every contender."""
+        if (listed := self._shortlist.read().first()) is None:
+            return
+        known = self._shortlist.read().drop("ceiling").unionByName(self._history.users(totals))
+        newest = (F.max_by(name, "n_ratings").alias(name) for name in known.drop("user_id").columns)
+        shortlist = Shortlist.of(known.groupBy("user_id").agg(*newest), listed["ceiling"])
+        if (few := shortlist.contenders(self._top_t)) is not None:
             contenders = self.spark.createDataFrame(few)
-            scores = score_pairs(self._history.pairs_of(contenders, "user_id"), contenders)
-        self.result.replace(top_scores(scores, self._top_t), load)
-
-    def _revised_shortlist(self, ratings: DataFrame) -> Shortlist:
-        if self._shortlist.loads and not self._history.newest_is_large() and (listed := self._shortlist.read().first()):
-            known = self._shortlist.read().drop("ceiling").unionByName(self._history.users(ratings))
-            newest = (F.max_by(name, "n_ratings").alias(name) for name in known.drop("user_id").columns)
-            revised = Shortlist.of(known.groupBy("user_id").agg(*newest), listed["ceiling"])
-            if revised.contenders(self._top_t) is not None:
-                return revised
-        return Shortlist.of(self._history.users())
+            self._publish(shortlist, score_pairs(self._history.pairs_of(contenders, "user_id"), contenders), load)
+
+    def _rank_all(self, load: str, pairs: DataFrame, users: DataFrame) -> None:
+        shortlist = Shortlist.of(users)
+        few = shortlist.contenders(self._top_t)
+        self._publish(shortlist, score_pairs(pairs, users if few is None else self.spark.createDataFrame(few)), load)
+
+    def _publish(self, shortlist: Shortlist, scores: DataFrame, load: str) -> None:
+        listed = self.spark.createDataFrame(shortlist.users).drop("lead").withColumn("ceiling", F.lit(shortlist.ceiling))
+        run_together(
+            self.spark,
+            partial(self._shortlist.replace, listed.coalesce(1), load),
+            partial(self.result.replace, top_scores(scores, self._top_t), load),
+        )
 
 
 class DailyProductRatings(LiveTotals):
