@@ -1,5 +1,6 @@
 """Loads and streams count every row exactly once, wherever they are stopped."""
 
+import os
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -121,15 +122,52 @@ def test_a_replay_takes_in_new_files_and_refuses_rewritten_ones(spark, tmp_path)
         replay()
 
 
-def test_the_number_of_batches_grows_with_the_input(spark, tmp_path):
-    class Copy(LiveTable):
-        def _update(self, rows, load):
-            self.result.append(rows, load)
+class Copy(LiveTable):
+    """Stores the rows of each batch as they are."""
+
+    def __init__(self, spark, folder: str):
+        super().__init__(spark, folder)
+        self.result = StoredTable(spark, f"{folder}/rows")
+
+    def _update(self, rows, load):
+        self.result.append(rows, load)
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    source, output = tmp_path / "landing zone", tmp_path / "out"
 
+    def replay(path: str = str(source)) -> list[int]:
+        return sorted(row[0] for row in rows_of(Copy(spark, str(output)).replay(path, SCHEMAS["rating_lines"])))
+
+    for number in range(6):
+        deliver_lines(source / f"part-{number}", number)
+    with stopped_at(2, after_marker=False):
+        replay()
+    assert replay() == list(range(6)) and len(Copy(spark, str(output)).result.loads) == 3
+
+    deliver_lines(source / "restored", *range(6, 5000))
+    os.utime(source / "restored", (1e9, 1e9))
+    assert replay(f"{source}/") == list(range(5000))
+    assert sum(pq.read_metadata(file).num_rows for file in (output / "replay").rglob("*.parquet")) == 0
+
+    with pytest.raises(ValueError, match="in place"):
+        replay(str(tmp_path / "elsewhere"))
+    deliver_lines(source / "part-0", 1, 2)
+    with pytest.raises(RuntimeError, match="part-0 has been rewritten"):
+        replay()
+
+
+@pytest.mark.parametrize("n_folders", [1, 6], ids=["copied", "in_place"])
+def test_a_replay_keeps_the_columns_of_partition_folders(spark, tmp_path, n_folders):
+    rows = [(f"feed {number % n_folders}", number) for number in range(12)]
+    frame(spark, rows, "feed string, id long").coalesce(1).write.partitionBy("feed").parquet(f"{tmp_path}/in")
+    assert_same_rows(Copy(spark, f"{tmp_path}/out").replay(f"{tmp_path}/in", "feed string, id long"), rows)
+
+
+def test_the_number_of_batches_grows_with_the_input(spark, tmp_path):
     def batches_for(n_lines: int) -> int:
         deliver_lines(tmp_path / f"in{n_lines}", *range(n_lines))
         copy = Copy(spark, f"{tmp_path}/out{n_lines}")
-        copy.result = StoredTable(spark, f"{copy.folder}/rows")
         copied = copy.replay(f"{tmp_path}/in{n_lines}", SCHEMAS["rating_lines"], bytes_per_batch=50_000)
         assert copied.count() == n_lines
         return len(copy.result.loads)
@@ -161,6 +199,36 @@ def test_a_score_moves_when_only_its_raters_mean_does(spark, tmp_path, every_loa
     assert_same_rows(scores.read(), expected)
 
 
+@pytest.mark.parametrize(
+    "is_live, lagging", [(False, "users"), (False, "pairs"), (False, "scores"), (True, "users"), (True, "shortlist")]
+)
+def test_a_load_is_finished_whichever_table_missed_it(spark, tmp_path, monkeypatch, is_live, lagging):
+    loads = {
+        "first": [("a", "u", 5.0), ("b", "u", 1.0), ("b", "v", 2.0)],
+        "stopped": [("c", "u", 6.0), ("a", "v", 9.0)],
+        "last": [("c", "v", 8.0), ("d", "u", 0.0)],
+    }
+    write_marker = tables.write_lines
+
+    def write_unless_lagging(session, path, lines):
+        if f"/{lagging}/_" in path:
+            raise OSError("stopped by the test")
+        write_marker(session, path, lines)
+
+    def apply(load: str):
+        table = LiveTopProducts(spark, str(tmp_path), 4) if is_live else ProductScores(spark, str(tmp_path))
+        assert not table.has_applied(load)
+        table.apply(frame(spark, loads[load], RATINGS), load)
+        return table.read().select("product_id", "max_norm_rating")
+
+    apply("first")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(tables, "write_lines", write_unless_lagging)
+        apply("stopped")
+    assert_same_rows(apply("stopped"), [("a", 3.5), ("b", -3.0), ("c", 2.0)])
+    assert_same_rows(apply("last"), [("a", 8 / 3), ("b", -2.0), ("c", 3.0), ("d", -3.0)])
+
+
 def test_an_unfinished_month_can_be_held_back(spark, tmp_path):
     docs = frame(spark, [(1, "a", None, utc("2024-12-31")), (2, "a", None, utc("2025-01-01"))], SCHEMAS["doc_lines"])
     table, december, january = WordCounts(spark, str(tmp_path)), date(2024, 12, 1), date(2025, 1, 1)

@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from trimeter.arguments import require_path, require_positive
 from trimeter.incremental.loads import MaintainedTable
 from trimeter.plans.partitions import estimated_bytes, fixed_partitions_for
 from trimeter.settings import SHUFFLE_PARTITIONS, temporarily
 from trimeter.sinks.tables import MergedTable
-from trimeter.streaming.staging import MIN_BATCHES, stage_new_files
+from trimeter.streaming.staging import batch_bytes, stage_new_files
 
 # For state that never stops growing, and so must not have to fit in the executors' memory.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +21,9 @@ STATE_OFF_HEAP = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A file stream passes over files that are this much older than the newest it has seen. Spark's default is one week.
+MAX_FILE_AGE = "36500d"
+
 
 def aggregate_stream(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """A stream's running ``aggregates`` per key, and ``is_new``: whether this batch is the first with that key."""
@@ -67,19 +71,21 @@ class LiveTable(MaintainedTable):
         """Backfill: consume the files of the Parquet table at ``path`` that earlier replays have not taken.
 
         A micro-batch reads at most about ``bytes_per_batch``, by default one full split for every core, and even a
-        small table makes several. A file that has been rewritten since it was taken is an error. The new files are
-        copied first, to cut them to size; ``catch_up`` on a file stream reads them in place.
+        small table makes several. A file that has been rewritten since it was taken is an error.
+
+        If each file fits in a batch at the first replay, nothing is ever copied, and later replays must name the same
+        ``path``. Otherwise new files are copied, to cut them to size.
         """
         if bytes_per_batch is None:
             bytes_per_batch = self.spark.sparkContext.defaultParallelism * self.spark._jconf.filesMaxPartitionBytes()
         require_positive(bytes_per_batch=bytes_per_batch)
         inbox = f"{self.folder}/replay"
-        stage_new_files(self.spark, path, schema, inbox, bytes_per_batch)
-        staged = self.spark.read.schema(schema).parquet(inbox, recursiveFileLookup=True)
-        # The half makes room for files that are only about equally large.
-        limit = min(bytes_per_batch, int(estimated_bytes(staged) / (MIN_BATCHES - 0.5)) + 1)
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
-        return self.catch_up(reader.parquet(inbox, recursiveFileLookup=True), fixed_partitions_for(staged))
+        source = stage_new_files(self.spark, path, schema, inbox, bytes_per_batch)
+        staged = self.spark.read.schema(schema).parquet(source, recursiveFileLookup=source == inbox)
+        limit = batch_bytes(estimated_bytes(staged), bytes_per_batch)
+        reader = self.spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge=MAX_FILE_AGE)
+        stream = reader.parquet(source, recursiveFileLookup=source == inbox)
+        return self.catch_up(stream.select(*StructType.fromDDL(schema).names), fixed_partitions_for(staged))
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream, before it is cut into batches."""

@@ -1,11 +1,15 @@
-"""Cutting the files of a stored table to the size of micro-batches, since a file stream cannot split a file."""
+"""Readying the files of a stored table for a file stream, which cannot split a file between micro-batches.
+
+A table whose files each fit in a batch, as those of any large table do, is read where it lies. Any other is copied into
+smaller files. A stream keeps its source for life, so the first replay decides for all later ones.
+"""
 
 import math
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from trimeter.sinks.files import list_names
+from trimeter.sinks.files import list_names, resolve
 from trimeter.sinks.tables import read_note, save_table
 
 MIN_BATCHES = 3
@@ -13,24 +17,53 @@ MIN_BATCHES = 3
 # With at least this many files to a batch, batches can be made about equally large.
 FILES_PER_BATCH = 2
 
+# In a note, this follows the path of a table that is not copied.
+_IN_PLACE = "in-place"
+
+
+def batch_bytes(table_bytes: int, bytes_per_batch: int) -> int:
+    """At most ``bytes_per_batch``, and little enough for ``MIN_BATCHES``."""
+    # The half makes room for files that are only about equally large.
+    return min(bytes_per_batch, int(table_bytes / (MIN_BATCHES - 0.5)) + 1)
+
 
-def stage_new_files(spark: SparkSession, path: str, schema: str, inbox: str, bytes_per_batch: int) -> None:
-    """Copy the rows of the Parquet files at ``path`` that ``inbox`` lacks into a new folder of it.
+def stage_new_files(spark: SparkSession, path: str, schema: str, inbox: str, bytes_per_batch: int) -> str:
+    """Take the Parquet files at ``path`` that ``inbox`` does not know, and return which of the two is to be streamed.
 
-    Each folder appears whole or not at all, with a note of the path, length and modification time of its sources.
+    They get a new folder in ``inbox``, with a note of their paths, lengths and modification times, and with their rows
+    unless those are read in place. It appears whole or not at all.
     """
     deliveries = [name for name in list_names(spark, inbox) if name.isdigit()]
-    taken = dict(line.rsplit(" ", 1) for name in deliveries for line in read_note(spark, f"{inbox}/{name}"))
+    noted = [line.rsplit(" ", 1) for name in deliveries for line in read_note(spark, f"{inbox}/{name}")]
+    taken, followed = dict(noted), [source for source, version in noted if version == _IN_PLACE]
+    if followed and followed[0] != _qualified(spark, path):
+        raise ValueError(f"this stream reads {followed[0]} in place, and cannot go on with {path}")
     # One row per file: the same list that Spark holds in order to plan a scan. No content is read.
     files = spark.read.format("binaryFile").load(path)
     listing = files.selectExpr("_metadata.file_path", "length", "unix_millis(modificationTime)").collect()
     versions = {file: f"{length}@{modified}" for file, length, modified in listing}
     if rewritten := sorted(file for file, version in versions.items() if taken.get(file, version) != version):
         raise RuntimeError(f"{rewritten[0]} has been rewritten since it was replayed; use a new output folder")
+
     new = {file: length for file, length, _ in listing if file not in taken}
     if deliveries and not new:
-        return
-    rows = spark.read.schema(schema).parquet(*map(unquote, new))
+        return path if followed else inbox
+    folder, note = f"{inbox}/{len(deliveries):08d}", [f"{file} {versions[file]}" for file in new]
+    all_fit = max(new.values(), default=math.inf) <= batch_bytes(sum(new.values()), bytes_per_batch)
+    if followed or (all_fit and not deliveries):
+        save_table(spark.read.schema(schema).parquet(), folder, [f"{_qualified(spark, path)} {_IN_PLACE}", *note])
+        return path
+
+    file_system, location = resolve(spark, path)
+    # Columns that are stored in the names of folders are found only below a base path.
+    reader = spark.read.schema(schema).options(**{"basePath": path} if file_system.isDirectory(location) else {})
+    rows = reader.parquet(*map(unquote, new))
     n_files = FILES_PER_BATCH * max(MIN_BATCHES, math.ceil(sum(new.values()) / bytes_per_batch))
-    note = [f"{file} {versions[file]}" for file in new]
-    save_table(rows, f"{inbox}/{len(deliveries):08d}", note, maxRecordsPerFile=math.ceil(rows.count() / n_files))
+    save_table(rows, folder, note, maxRecordsPerFile=math.ceil(rows.count() / n_files))
+    return inbox
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, however it was spelled."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
