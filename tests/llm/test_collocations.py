@@ -5,13 +5,16 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 from trimeter.llm import queries, queries_sql
 from trimeter.llm.collocations import collocations, score_phrases
-from trimeter.llm.frequent_phrases import frequent_phrases
+from trimeter.llm.frequent_phrases import count_due_phrases, frequent_phrases, passages
 
 
 def plain_counts(rows: list[tuple], max_words: int) -> Counter:
@@ -69,6 +72,26 @@ def test_passes_go_on_until_the_border_has_no_failure(spark, caplog, sample_shar
     assert len(caplog.records) == n_passes
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aAbé😀   \t.\n", max_size=60), min_size=1, max_size=3), st.integers(0, 5), st.integers(1, 30))
+def test_the_passages_of_a_text_add_up_to_it(texts, max_words, max_bytes):
+    found = Counter()
+    for passage, sign in passages(pa.record_batch({"text": texts, "lang": ["en"] * len(texts)}), max_words, max_bytes):
+        for _, phrases, _, counts in count_due_phrases(passage, [], max_words):
+            for phrase, count in rows_of(pa.table({"phrase": phrases, "count": counts})):
+                found["en", tuple(phrase.split())] += sign * count
+    assert found == plain_counts([(0, text, "en") for text in texts], max_words)
+
+
+def test_a_text_of_many_slices_without_punctuation_is_counted_whole(spark):
+    text, n = "Going rounder forever " * 250_000, 250_000
+    sizes = [passage.nbytes for passage, _ in passages(pa.record_batch({"text": [text], "lang": ["en"]}), 2, 100_000)]
+    assert max(sizes) < 100_100
+    words = [("", 3 * n), ("going", n), ("rounder", n), ("forever", n)]
+    pairs = [("going rounder", n), ("rounder forever", n), ("forever going", n - 1)]
+    assert_same_rows(frequent_phrases(documents(spark, [(1, text)]), 1, 2).drop("lang"), words + pairs)
+
+
 def test_collocations_equal_brute_force_on_odd_rows(spark, either_plan):
     found = collocations(documents(spark, chatter(), clashing=True), min_count=4, per_language=25)
     expected = plain_collocations(chatter(), 4, 25)

@@ -13,6 +13,7 @@ proposes one phrase more. Counts are kept under the words themselves, and never
 """
 
 import logging
+import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import repeat
@@ -52,7 +53,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, sample_sha
     """``lang``, ``phrase`` and ``count`` of all phrases of up to ``max_words`` that occur ``min_count`` times in a lang.
 
     Words are joined by single spaces, and the empty phrase stands for the language's number of words. A null language
-    is ``und``. Null and empty texts add nothing, repeated rows each count, and other columns are ignored.
+    is ``und``. Null and empty texts add nothing, repeated rows each count, and other columns are ignored. A very long
+    text is counted whole, but in passages, so it needs no more working memory than many short ones.
     """
     require_positive(min_count=min_count, max_words=max_words)
     if not 0 < sample_share <= 1:
@@ -92,6 +94,32 @@ def count_due_phrases(part: pa.RecordBatch, proposals: Sequence[np.ndarray], max
         has_parts = [flags[:-1] & flags[1:] & text.goes_on[1 : len(flags)] for flags in is_proposed]
 
 
+def passages(part: pa.RecordBatch, max_words: int, max_bytes: int) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """A slice in batches of bounded size, each with the sign under which its counts add up to those of the slice.
+
+    Only the last text of a slice can be long, and is then cut between words. A passage runs on far enough to finish the
+    phrases that begin in it, and what is thus read twice is subtracted once.
+    """
+    last = part.slice(part.num_rows - 1)
+    text = memoryview(from_binary(last["text"], np.uint8)[0])
+    if len(text) <= max_bytes:
+        yield part, 1
+        return
+
+    def passage(start: int, end: int) -> pa.RecordBatch:
+        return pa.record_batch({"text": pa.array([bytes(text[start:end])], pa.string()), "lang": last["lang"]})
+
+    if part.num_rows > 1:
+        yield part.slice(0, part.num_rows - 1), 1
+    gap = re.escape(_PIECE_ENDS + _SPACES)
+    next_words, start = re.compile(b"[%b](?:[%b]*[^%b]+){0,%d}" % (gap, gap, gap, max(max_words - 1, 0))), 0
+    while overlap := next_words.search(text, start + max_bytes):
+        yield passage(start, overlap.end()), 1
+        yield passage(*overlap.span()), -1
+        start = overlap.start()
+    yield passage(start, len(text)), 1
+
+
 class _Slice:
     """The words of some texts in one row, each with its language and whether its piece ``goes_on`` from the last."""
 
@@ -130,7 +158,9 @@ def _count(texts: DataFrame, proposals: list[np.ndarray], max_words: int, min_co
 
     def count_slices(parts: Batches) -> Iterator[list]:
         for part in parts:
-            yield from count_due_phrases(part, shared.value, max_words)
+            for passage, sign in passages(part, max_words, SLICE_BYTES):
+                for *keys, counts in count_due_phrases(passage, shared.value, max_words):
+                    yield [*keys, counts if sign > 0 else pc.negate(counts)]
 
     schema = "lang string, phrase string, is_border boolean, count long"
     partial = map_partitions(texts, count_slices, schema, SLICE_BYTES)
