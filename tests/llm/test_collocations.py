@@ -77,9 +77,9 @@ def test_passes_go_on_until_the_border_has_no_failure(spark, caplog, sample_shar
 def test_the_passages_of_a_text_add_up_to_it(texts, max_words, max_bytes):
     found = Counter()
     for passage, sign in passages(pa.record_batch({"text": texts, "lang": ["en"] * len(texts)}), max_words, max_bytes):
-        for _, phrases, _, counts in count_due_phrases(passage, [], max_words):
-            for phrase, count in rows_of(pa.table({"phrase": phrases, "count": counts})):
-                found["en", tuple(phrase.split())] += sign * count
+        for columns in count_due_phrases(passage, [], max_words):
+            for key, count in rows_of(pa.table(columns, ["key", "count"])):
+                found["en", tuple(key.removesuffix(".0en").split())] += sign * count
     assert found == plain_counts([(0, text, "en") for text in texts], max_words)
 
 
@@ -99,6 +99,13 @@ def test_collocations_equal_brute_force_on_odd_rows(spark, either_plan):
     assert {row[0] for row in expected} == {"en", "", "und"} and len(expected) > 60
 
 
+def test_a_language_may_have_any_name(spark):
+    names = ["", ".", "1", "en.US ", " 0\n.é"]
+    found = frequent_phrases(documents(spark, [(1, "1 0", name) for name in names]), 1, 2, sample_share=1)
+    counts = {"": 2, "1": 1, "0": 1, "1 0": 1}
+    assert_same_rows(found, [(name, phrase, n) for name in names for phrase, n in counts.items()])
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     huge = 2**63 - 1
     counts = [("a", huge), ("b", huge), ("a b", huge - 1), ("c", huge), ("b c", huge), ("a b c", huge // 5 * 4)]

@@ -77,7 +77,10 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, sample_sha
 
 
 def count_due_phrases(part: pa.RecordBatch, proposals: Sequence[np.ndarray], max_words: int) -> Iterator[list]:
-    """The columns ``lang``, ``phrase``, ``is_border`` and ``count`` for some texts, one length of phrase at a time.
+    """The columns ``key`` and ``count`` for some texts, one length of phrase at a time.
+
+    A key such as ``new york .1en`` holds the words, a full stop, which no word contains, whether the phrase is on the
+    border, and the language. Spark adds up one short column much faster than three.
 
     A phrase is due if the first of the ``proposals`` has all its parts, and the second, that of the pass before, did
     not. Without proposals, all are due.
@@ -132,24 +135,24 @@ class _Slice:
         self.goes_on[np.searchsorted(self._words.starts, np.flatnonzero(is_among(data, _PIECE_ENDS)))] = False
 
         languages = part["lang"].dictionary_encode()
-        self._languages = languages.dictionary
+        names = languages.dictionary.cast(pa.binary())
+        self._tags = pa.array([b".%d%b" % (is_border, name) for name in names.to_pylist() for is_border in (0, 1)])
         self._language_codes = np.repeat(languages.indices.to_numpy(), np.diff(self._words.offsets))
-        self.language_hashes = _hashes_of(self._languages.cast(pa.binary()))[self._language_codes]
+        self.language_hashes = _hashes_of(names)[self._language_codes]
 
     def word_totals(self) -> list:
-        n_languages = len(self._languages)
-        totals = np.bincount(self._language_codes, minlength=n_languages)
-        return [self._languages, [""] * n_languages, [False] * n_languages, totals]
+        keys = self._tags[::2]
+        return [keys.view(pa.string()), np.bincount(self._language_codes, minlength=len(keys))]
 
     def tally(self, starts: np.ndarray, size: int, is_border: np.ndarray) -> list:
         """The distinct phrases of ``size`` words among those that begin at ``starts``."""
         words = {f"word{place}": self._words.codes[starts + place] for place in range(size)}
-        found = pa.table({"lang": self._language_codes[starts], "is_border": is_border[starts], **words})
+        found = pa.table({"tag": 2 * self._language_codes[starts] + is_border[starts], **words})
         distinct = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
         columns = {name: distinct[name].combine_chunks() for name in distinct.column_names}
-        phrases = pc.binary_join_element_wise(*(self._words.distinct.take(columns[name]) for name in words), b" ")
-        languages = self._languages.take(columns["lang"])
-        return [languages, phrases.view(pa.string()), columns["is_border"], columns["count_all"]]
+        spelled = (self._words.distinct.take(columns[name]) for name in words)
+        keys = pc.binary_join_element_wise(*spelled, self._tags.take(columns["tag"]), b" ")
+        return [keys.view(pa.string()), columns["count_all"]]
 
 
 def _count(texts: DataFrame, proposals: list[np.ndarray], max_words: int, min_count: int, store: Store) -> DataFrame:
@@ -159,14 +162,15 @@ def _count(texts: DataFrame, proposals: list[np.ndarray], max_words: int, min_co
     def count_slices(parts: Batches) -> Iterator[list]:
         for part in parts:
             for passage, sign in passages(part, max_words, SLICE_BYTES):
-                for *keys, counts in count_due_phrases(passage, shared.value, max_words):
-                    yield [*keys, counts if sign > 0 else pc.negate(counts)]
+                for keys, counts in count_due_phrases(passage, shared.value, max_words):
+                    yield [keys, counts if sign > 0 else pc.negate(counts)]
 
-    schema = "lang string, phrase string, is_border boolean, count long"
-    partial = map_partitions(texts, count_slices, schema, SLICE_BYTES)
-    totals = partial.groupBy("lang", "phrase", "is_border").agg(F.sum("count").alias("count"))
+    partial = map_partitions(texts, count_slices, "key string, count long", SLICE_BYTES)
+    frequent = partial.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    halves = frequent.withColumn("key", F.split("key", "[.]", 2))
+    fields = "substr(key[1], 2) AS lang", "rtrim(key[0]) AS phrase", "startswith(key[1], '1') AS is_border"
     try:
-        return store(totals.where(F.col("count") >= min_count))
+        return store(halves.selectExpr(*fields, "count"))
     finally:
         shared.unpersist()
 
