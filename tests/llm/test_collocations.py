@@ -78,7 +78,7 @@ def test_the_passages_of_a_text_add_up_to_it(texts, max_words, max_bytes):
     found = Counter()
     for passage, sign in passages(pa.record_batch({"text": texts, "lang": ["en"] * len(texts)}), max_words, max_bytes):
         for columns in count_due_phrases(passage, [], max_words):
-            for key, count in rows_of(pa.table(columns, ["key", "count"])):
+            for key, count, _ in rows_of(pa.table(columns, ["key", "count", "hash"])):
                 found["en", tuple(key.removesuffix(".0en").split())] += sign * count
     assert found == plain_counts([(0, text, "en") for text in texts], max_words)
 

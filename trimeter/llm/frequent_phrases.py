@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
-from trimeter.llm.batches import Batches, from_binary, map_partitions
+from trimeter.llm.batches import Batches, from_binary
 from trimeter.llm.corpus import texts_of
+from trimeter.llm.packed_counts import frequent_keys
 from trimeter.llm.words import CodedWords, is_among
 from trimeter.plans.scratch import Store, materialize, working_tables
 from trimeter.plans.sieve import BIT_PLACES, filled_slots, max_slots
@@ -77,10 +78,10 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, sample_sha
 
 
 def count_due_phrases(part: pa.RecordBatch, proposals: Sequence[np.ndarray], max_words: int) -> Iterator[list]:
-    """The columns ``key`` and ``count`` for some texts, one length of phrase at a time.
+    """The columns ``key``, ``count`` and ``hash`` for some texts, one length of phrase at a time.
 
     A key such as ``new york .1en`` holds the words, a full stop, which no word contains, whether the phrase is on the
-    border, and the language. Spark adds up one short column much faster than three.
+    border, and the language. One short column is added up much faster than three.
 
     A phrase is due if the first of the ``proposals`` has all its parts, and the second, that of the pass before, did
     not. Without proposals, all are due.
@@ -129,7 +130,8 @@ class _Slice:
     def __init__(self, part: pa.RecordBatch):
         data, text_offsets = from_binary(pc.ascii_lower(part["text"]), np.uint8)
         self._words = CodedWords.of(data, text_offsets, _PIECE_ENDS + _SPACES)
-        self.word_hashes = _hashes_of(self._words.distinct)[self._words.codes]
+        self._hashes_by_code = _hashes_of(self._words.distinct)
+        self.word_hashes = self._hashes_by_code[self._words.codes]
         self.goes_on = np.ones(len(self.word_hashes) + 1, bool)
         self.goes_on[self._words.offsets] = False
         self.goes_on[np.searchsorted(self._words.starts, np.flatnonzero(is_among(data, _PIECE_ENDS)))] = False
@@ -142,7 +144,7 @@ class _Slice:
 
     def word_totals(self) -> list:
         keys = self._tags[::2]
-        return [keys.view(pa.string()), np.bincount(self._language_codes, minlength=len(keys))]
+        return [keys.view(pa.string()), np.bincount(self._language_codes, minlength=len(keys)), _hashes_of(keys)]
 
     def tally(self, starts: np.ndarray, size: int, is_border: np.ndarray) -> list:
         """The distinct phrases of ``size`` words among those that begin at ``starts``."""
@@ -152,21 +154,23 @@ class _Slice:
         columns = {name: distinct[name].combine_chunks() for name in distinct.column_names}
         spelled = (self._words.distinct.take(columns[name]) for name in words)
         keys = pc.binary_join_element_wise(*spelled, self._tags.take(columns["tag"]), b" ")
-        return [keys.view(pa.string()), columns["count_all"]]
+        hashes = _hashes_of(self._tags)[columns["tag"].to_numpy()]
+        for name in words:
+            hashes = _rotated(hashes) ^ self._hashes_by_code[columns[name].to_numpy()]
+        return [keys.view(pa.string()), columns["count_all"].to_numpy(), hashes]
 
 
 def _count(texts: DataFrame, proposals: list[np.ndarray], max_words: int, min_count: int, store: Store) -> DataFrame:
-    """The frequent ones of the due phrases. Each task adds up its own first, so no phrase is a hot key."""
+    """The frequent ones of the due phrases. Each slice is added up first, so no phrase is a hot key."""
     shared = texts.sparkSession.sparkContext.broadcast(proposals)
 
     def count_slices(parts: Batches) -> Iterator[list]:
         for part in parts:
             for passage, sign in passages(part, max_words, SLICE_BYTES):
-                for keys, counts in count_due_phrases(passage, shared.value, max_words):
-                    yield [keys, counts if sign > 0 else pc.negate(counts)]
+                for keys, counts, hashes in count_due_phrases(passage, shared.value, max_words):
+                    yield [keys, sign * counts, hashes]
 
-    partial = map_partitions(texts, count_slices, "key string, count long", SLICE_BYTES)
-    frequent = partial.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    frequent = frequent_keys(texts, count_slices, min_count, SLICE_BYTES)
     halves = frequent.withColumn("key", F.split("key", "[.]", 2))
     fields = "substr(key[1], 2) AS lang", "rtrim(key[0]) AS phrase", "startswith(key[1], '1') AS is_border"
     try:
