@@ -15,14 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from trimeter.llm.batches import Batches, from_binary, map_partitions, offsets_of, to_binary
-from trimeter.plans.partitions import estimated_bytes
-from trimeter.settings import SHUFFLE_PARTITIONS
+from trimeter.plans.partitions import estimated_bytes, fixed_partitions_for
 
 INPUT_BYTES_PER_BUCKET = 1 << 20
 
-# With this many buckets for each, hashing fills the shuffle partitions about evenly.
-MIN_BUCKETS_PER_PARTITION = 4
-
 # An unfinished bucket is added up whenever it has grown by this much, so a key that every batch has cannot crowd it.
 HELD_BYTES = 24 << 20
 
@@ -37,8 +33,8 @@ def frequent_keys(
     ``kernel`` gets the slices of a partition of ``rows``, and yields three columns without nulls: string keys, their
     partial counts, which may be negative, and a 64-bit hash of each key. The hash decides only where a key is added up.
     """
-    least = MIN_BUCKETS_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession)
-    n_buckets = max(min(estimated_bytes(rows), 1 << 62) // INPUT_BYTES_PER_BUCKET, least)
+    # A small input gets just enough buckets to keep the cores busy, since more would only thin out the rows.
+    n_buckets = max(min(estimated_bytes(rows), 1 << 62) // INPUT_BYTES_PER_BUCKET, fixed_partitions_for(rows))
 
     def count_and_pack(parts: Batches) -> Iterator[list]:
         return (pack(*columns, n_buckets) for columns in kernel(parts) if len(columns[0]))
