@@ -86,8 +86,11 @@ CASES = [
     (clustering.stream_cluster_sample, clustering_sql.LOWEST_DRAW_SAMPLE),
     (clustering.stream_score_points, clustering_sql.LATER_POINT_SILHOUETTES),
     (clustering.labels_as_of, clustering_sql.LABELS_BESIDE_BASELINE),
+    (clustering.label_history, clustering_sql.PERIODS_BESIDE_BASELINE),
+    (clustering.monthly_run_silhouettes, clustering_sql.MONTHLY_RUN_SILHOUETTES),
     (clustering.cluster_scatter_rollup, clustering_sql.SCATTER_ROLLUP),
     (ratings.top_rater_histories, ratings_sql.TOP_RATER_HISTORIES),
+    (ratings.scores_without_top_raters, ratings_sql.SCORES_WITHOUT_TOP_RATERS),
     (ratings.rating_anomalies, ratings_sql.RATING_ANOMALIES),
     (ratings.rating_bursts, ratings_sql.RATING_BURSTS),
     (ratings.rater_sessions, ratings_sql.RATER_SESSIONS),

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trimeter.functions.draws import DEFAULT_SEED, fine_draw, portable_draw
 from trimeter.jobs import ingest
-from trimeter.jobs.audits import run_burst_job, run_label_audit_job
+from trimeter.jobs.audits import run_burst_job, run_label_audit_job, run_label_history_job
 from trimeter.jobs.corpus_summary import run_corpus_summary_job
 from trimeter.jobs.exports import export_buckets, look_up_keys, run_rater_audit_job
 from trimeter.jobs.outcome import Outcome
 from trimeter.jobs.silhouette import run_silhouette_job
 from trimeter.jobs.top_products import run_top_products_job
+from trimeter.jobs.withdrawals import index_ratings, run_withdrawal_job
 from trimeter.operators.ratings.bursts import BurstRule
 from trimeter.queries import clustering, ratings, text
 from trimeter.queries.inputs import output_folder
@@ -52,6 +53,8 @@ ARGUMENTS = {
     "table": {"help": "a Parquet table"},
     "key": {"help": "the column to lay the table out by"},
     "values": {"nargs": "+", "help": "the keys to look up"},
+    "index": {"help": "the output folder of index-ratings"},
+    "users": {"nargs": "+", "help": "the ids of the raters to leave out"},
     "--window": {"type": hours, "default": BurstRule.window, "metavar": "HOURS", "help": "default: %(default)s"},
     "--min-ratings": {
         "type": positive_integer,
@@ -110,7 +113,10 @@ def build_parser() -> argparse.ArgumentParser:
     burst_rule = "--window", "--min-ratings", "--rate-multiple"
     command("rating-bursts", run_burst_job, "find and mark bursts of ratings", "table", *burst_rule)
     command("audit-labels", run_label_audit_job, "hold a label log against one run", "table", "--baseline-run")
+    command("label-history", run_label_history_job, "turn a label log into periods", "table", "--baseline-run")
     command("audit-raters", run_rater_audit_job, "list the ratings of those behind the top products", "table", "top_t")
+    command("index-ratings", index_ratings, "lay normalized ratings out by product and by user", "table")
+    command("without-raters", run_withdrawal_job, "rescore the products of some raters without them", "index", "users")
     command("export-buckets", export_buckets, "lay a table out in buckets of a key", "table", "key")
     command("look-up", look_up_keys, "read some keys of such a table", "table", "values")
     command("query", run_query, "run a ready-made query", "name", "data_dir")

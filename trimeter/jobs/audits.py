@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trimeter.arguments import require_path
 from trimeter.jobs.outcome import Outcome, fill_in, publish
+from trimeter.operators.clustering.history import label_versions, periods_beside_baseline
 from trimeter.operators.clustering.runs import labels_as_of
 from trimeter.operators.ratings.bursts import BurstRule, describe_bursts, mark_bursts
 from trimeter.sinks.tables import save_table
@@ -20,6 +21,8 @@ LABEL_REPORT = (
     "With that same label = {n_equal}",
 )
 
+HISTORY_REPORT = ("Labels that stand = {n_standing}", "Labels that were replaced = {n_replaced}")
+
 
 def run_burst_job(
     spark: SparkSession,
@@ -48,3 +51,15 @@ def run_label_audit_job(spark: SparkSession, table: str, output: str, baseline_r
     audit = save_table(labels_as_of(log, baseline_run), f"{output}/audit")
     figures = F.count("*"), F.count("baseline_cluster_id"), F.expr("count_if(cluster_id = baseline_cluster_id)")
     return publish(audit, fill_in(LABEL_REPORT, audit.agg(*figures).toDF("n_entries", "n_matched", "n_equal")), output)
+
+
+def run_label_history_job(spark: SparkSession, table: str, output: str, baseline_run: int | None = None) -> Outcome:
+    """Turn the label log ``table`` into ``versions`` with their periods of validity, and lay those beside a baseline.
+
+    ``output`` gets both the ``versions`` and the ``periods`` in which a point had one label in each of the two runs.
+    """
+    require_path(table=table, output=output)
+    versions = save_table(label_versions(spark.read.schema(SCHEMAS["run_labels"]).parquet(table)), f"{output}/versions")
+    periods = save_table(periods_beside_baseline(versions, baseline_run), f"{output}/periods")
+    figures = versions.selectExpr("count_if(valid_to IS NULL) AS n_standing", "count(valid_to) AS n_replaced")
+    return publish(periods, [*fill_in(HISTORY_REPORT, figures), f"Periods beside the baseline = {periods.count()}"], output)

@@ -1,4 +1,4 @@
-"""Intervals of time, both ends included: joining rows to those that hold them, and uniting those that touch."""
+"""Intervals of time, both ends included: joining them to the rows that they hold or to each other, and uniting them."""
 
 from collections.abc import Sequence
 
@@ -50,6 +50,23 @@ def join_intervals(
     return joined.select(*rows.columns, *added)
 
 
+def join_overlaps(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_span: tuple[str, str], right_span: tuple[str, str]
+) -> DataFrame:
+    """Every two intervals of a key that share a moment, once. A span names a table's columns of starts and of ends.
+
+    Two intervals overlap just if one holds the start of the other, so this is ``join_intervals`` both ways round, with
+    equal starts counted only the first way. Nothing has to be made distinct, and repeated rows stay repeated. An
+    interval with a null, or one that ends before it starts, overlaps nothing. Both tables should be cheap to read again.
+    """
+    (left_start, left_end), (right_start, right_end) = left_span, right_span
+    left = left.where(F.col(left_start) <= F.col(left_end))
+    right = right.where(F.col(right_start) <= F.col(right_end))
+    left_later = join_intervals(left, right, keys, left_start, *right_span)
+    right_later = join_intervals(right, left, keys, right_start, *left_span)
+    return left_later.unionByName(right_later.where(ticks_of(right, right_start) > ticks_of(left, left_start)))
+
+
 def unite_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end: str, gap: Duration) -> DataFrame:
     """The ``keys``, ``span_start`` and ``span_end`` of each chain of intervals that are at most ``gap`` apart.
 

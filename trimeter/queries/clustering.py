@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from trimeter.functions.draws import fine_draw, fine_portable_draw
 from trimeter.incremental.labels import CurrentLabels
 from trimeter.incremental.loads import apply_monthly_loads
-from trimeter.jobs.audits import run_label_audit_job
+from trimeter.jobs.audits import run_label_audit_job, run_label_history_job
 from trimeter.jobs.ingest import check_clustering, load_clustering
 from trimeter.jobs.models import run_cluster_count_job, run_clustering_job, run_comparison_job, run_density_job
 from trimeter.jobs.silhouette import run_silhouette_experiments, run_silhouette_job
 from trimeter.operators.clustering import diagnostics, euclidean, merging, refine, runs, sampling, silhouette, studies
+from trimeter.operators.clustering.history import label_versions, monthly_silhouettes
 from trimeter.operators.clustering.points import usable_points
 from trimeter.operators.clustering.scatter import scatter_rollup
 from trimeter.plans.partitions import widen
@@ -267,6 +268,19 @@ def labels_as_of(
     return run_label_audit_job(spark, table, output_folder(spark, output), baseline_run).result
 
 
+def label_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, baseline_run: int | None = None
+) -> DataFrame:
+    """Every period in which a point had one label in a run and one in a baseline run, by default the first."""
+    table = table_path(data_dir, "run_labels")
+    return run_label_history_job(spark, table, output_folder(spark, output), baseline_run).result
+
+
+def monthly_run_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact silhouette of every clustering run with the labels that it had at the end of each month."""
+    return monthly_silhouettes(_map_points(spark, data_dir), label_versions(load_table(spark, data_dir, "run_labels")))
+
+
 def apply_label_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain every point's current label in every run, one month's load at a time."""
     table = CurrentLabels(spark, output_folder(spark, output))

@@ -6,7 +6,7 @@ use of cluster moments instead of repeating it. That takes quadratic time: they
 Point sets have the columns ``trial``, ``point_id``, ``cluster_id`` and ``features``; each trial is scored alone.
 """
 
-from trimeter.queries.common_sql import FIELDS, is_decimal, utc_day
+from trimeter.queries.common_sql import FIELDS, is_decimal, utc_day, utc_month
 
 # Rounded, because the mean of twelve equal distances and that of three can differ in the last digit.
 _NEAREST = "first(target ORDER BY round(distance, 11), target)"
@@ -320,6 +320,35 @@ SELECT entry.*, baseline_cluster_id, baseline_labelled_at
 FROM run_labels AS entry
 ASOF LEFT JOIN baseline ON entry.point_id = baseline.point_id AND entry.labelled_at >= baseline_labelled_at"""
 
+_VERSIONS = """
+states AS (
+    SELECT run_id, point_id, min(cluster_id) AS cluster_id, labelled_at AS valid_from
+    FROM run_labels WHERE cluster_id IS NOT NULL GROUP BY ALL),
+changes AS (
+    FROM states
+    QUALIFY cluster_id IS DISTINCT FROM lag(cluster_id) OVER (PARTITION BY run_id, point_id ORDER BY valid_from)),
+versions AS MATERIALIZED (
+    SELECT *, lead(valid_from) OVER (PARTITION BY run_id, point_id ORDER BY valid_from) AS valid_to FROM changes)"""
+
+PERIODS_BESIDE_BASELINE = f"""
+WITH {_VERSIONS}, baseline AS (FROM versions WHERE run_id = (SELECT min(run_id) FROM versions)),
+pairs AS (
+    SELECT own.run_id, point_id, own.cluster_id, baseline.cluster_id AS baseline_cluster_id,
+           greatest(own.valid_from, baseline.valid_from) AS valid_from, least(own.valid_to, baseline.valid_to) AS valid_to
+    FROM versions own JOIN baseline USING (point_id) WHERE own.run_id <> baseline.run_id)
+FROM pairs WHERE valid_to IS NULL OR valid_from < valid_to"""
+
+MONTHLY_RUN_SILHOUETTES = f"""
+WITH {_VERSIONS}, months AS (SELECT DISTINCT {utc_month("valid_from")} AS month FROM versions),
+labels AS (
+    SELECT run_id, month, point_id, first(cluster_id ORDER BY labelled_at DESC, cluster_id) AS cluster_id
+    FROM run_labels JOIN months ON {utc_month("labelled_at")} <= month WHERE cluster_id IS NOT NULL GROUP BY ALL),
+points AS MATERIALIZED (
+    SELECT struct_pack(run_id, month) AS trial, point_id, labels.cluster_id, features
+    FROM labels JOIN map_points USING (point_id) WHERE {_is_usable("features", 2)}),
+{_exact()}
+SELECT trial.run_id AS run_id, trial.month AS month, {_OVERALL} FROM exact GROUP BY ALL"""
+
 _DATED_POSITIONS = f"""
 positions AS (
     SELECT cluster_id, {utc_day("observed_at")} AS day, features[1] AS x, features[2] AS y FROM map_points

@@ -12,6 +12,7 @@ from trimeter.jobs.exports import run_rater_audit_job
 from trimeter.jobs.ingest import check_ratings, load_ratings
 from trimeter.jobs.models import run_prediction_job
 from trimeter.jobs.top_products import run_top_products_job
+from trimeter.jobs.withdrawals import index_ratings, scores_without_raters
 from trimeter.operators.ratings import agreement, anomalies, effects, normalize, ranking, recommend, sessions, similarity
 from trimeter.operators.ratings.bursts import BurstRule
 from trimeter.plans import partitions
@@ -101,6 +102,13 @@ def top_rater_histories(spark: SparkSession, data_dir: str, output: str | None =
     return run_rater_audit_job(spark, table_path(data_dir, "ratings"), TOP_T, output_folder(spark, output)).result
 
 
+def scores_without_top_raters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the ratings in buckets, and rescore from there the products of the raters behind the top ten, without them."""
+    index = output_folder(spark, output)
+    index_ratings(spark, table_path(data_dir, "ratings"), index)
+    return scores_without_raters(index, ranking.top_products_explained(_ratings(spark, data_dir), TOP_T))
+
+
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten products of each month's ratings."""
     return ranking.top_products_by_month(_ratings(spark, data_dir), TOP_T)

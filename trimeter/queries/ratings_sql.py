@@ -77,6 +77,12 @@ WITH {_USABLE}, raters AS (SELECT user_id, min(rank) AS best_rank FROM ({TOP_PRO
 SELECT user_id, product_id, rated_at, rating, rating - avg(rating) OVER (PARTITION BY user_id) AS norm_rating, best_rank
 FROM usable JOIN raters USING (user_id)"""
 
+SCORES_WITHOUT_TOP_RATERS = f"""
+WITH {_USABLE}, {_SCORES}, raters AS (SELECT DISTINCT user_id, true AS withdrawn FROM ({TOP_PRODUCTS_EXPLAINED}))
+SELECT product_id, count(*) AS n_ratings, max(norm_rating) AS max_norm_rating, count(withdrawn) AS n_withdrawn,
+       max(norm_rating) FILTER (withdrawn IS NULL) AS max_without
+FROM normalized LEFT JOIN raters USING (user_id) GROUP BY product_id HAVING n_withdrawn > 0"""
+
 TOP_PRODUCTS_BY_MONTH = f"""
 WITH {_USABLE},
 dated AS (SELECT *, {utc_month("rated_at")} AS month FROM usable WHERE rated_at IS NOT NULL),
