@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
-from trimeter.llm.batches import map_slices, offsets_of, per_worker, to_binary
+from trimeter.llm.batches import map_partitions, offsets_of, per_worker, to_binary
 from trimeter.llm.best_fit import place_runs
 from trimeter.llm.corpus import texts_of, unused_name
 from trimeter.llm.tokens import LibraryEncoder, require_token_id
@@ -23,6 +23,9 @@ CAPACITY = 2048
 # Ranks are joined to the runs that place them in blocks of this many, so no key of the join is hot.
 RANKS_PER_BLOCK = 256
 
+# A worker already holds the tokenizer and its memo of words, so it gets little text at a time.
+SLICE_BYTES = 1 << 20
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Each row's ids and ``end_id`` as ``doc_id``, ``piece`` from 0, ``start``, ``length`` and binary ``ids``.
@@ -45,7 +48,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
         lengths = np.minimum(ends, capacity)
         return [part["doc_id"].take(owners), numbers, ends - lengths, lengths, to_binary(ids, offsets_of(lengths))]
 
-    return map_slices(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_partitions(texts_of(docs), lambda parts: map(cut, parts), schema, SLICE_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, n_ranges: int = 8) -> DataFrame:
