@@ -1,8 +1,9 @@
 """Helpers for comparing results."""
 
 import io
+import json
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -62,6 +63,31 @@ def bytes_read(spark) -> int:
     return sum(figures.getBytesRead() for figures in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
 
+@contextmanager
+def task_metrics(spark, folder: Path):
+    """A list that, after the block, has the metrics of all its tasks. They come from an event log in ``folder``."""
+    jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, conf)
+    context.listenerBus().waitUntilEmpty(60_000)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open() as lines:
+        tasks += [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+
+
+def shuffled(tasks: list[dict], unit: str) -> int:
+    """The ``Bytes`` or ``Records`` that these tasks wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
+
 def rows_of(table) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table as tuples, with instants in UTC."""
     arrow = table if isinstance(table, pa.Table) else table.toArrow()

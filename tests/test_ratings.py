@@ -12,6 +12,7 @@ from trimeter.operators.ratings.prediction import held_out_error, predict_held_o
 from trimeter.operators.ratings.ranking import top_products, top_products_report
 from trimeter.queries import ratings as queries
 from trimeter.queries import ratings_sql
+from trimeter.settings import ROWS_PER_SLICE, temporarily
 from trimeter.sources.tables import load_table
 
 RATINGS = "product_id string, user_id string, rating double"
@@ -131,6 +132,14 @@ def test_recommendations_equal_scoring_every_product_and_follow_taste(spark):
     assert np.mean(to_taste) > 0.85
 
 
+def test_recommendations_do_not_depend_on_which_users_are_hot(spark):
+    rows = two_tastes(n_users=60, n_products=30, density=0.3)
+    ratings = frame(spark, rows + rows[-40:] + UNUSABLE, RATINGS)
+    expected = rows_of(recommend.recommend_products(ratings, per_user=3))
+    with temporarily(spark, {ROWS_PER_SLICE.key: 9}):
+        assert_same_rows(recommend.recommend_products(ratings, per_user=3), expected)
+
+
 def test_predictions_beat_the_user_mean_and_report_their_true_error(spark, medium_dir):
     ratings = run_sql(ratings_sql.NORMALIZED_RATINGS_AS_OF, medium_dir).to_pandas()
     is_training = ratings.rated_at < queries.HELD_OUT_FROM

@@ -1,14 +1,16 @@
 """Product recommendations from item neighbourhoods, on top of each product's overall standing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.functions.numbers import NOISE, ranking_score
 from trimeter.operators.ratings.similarity import nearest_products, taste_entries
+from trimeter.plans.partitions import counted_partitions_for
 from trimeter.plans.ranking import number_rows, top_per_group
 from trimeter.plans.scratch import materialize
 from trimeter.plans.skew import join_lookup, join_summary
+from trimeter.settings import ROWS_PER_SLICE
 
 # Both averages are taken as if this much neutral evidence came with them, so that thin evidence counts for little.
 QUALITY_DAMPING = 25.0
@@ -17,7 +19,7 @@ AFFINITY_DAMPING = 0.25
 POSITIONS_PER_ROW = 1024
 
 # Every mention of a product carries all that ranking needs, so candidates are neither stored nor joined again.
-PRODUCT = ("position", "product_id", "quality")
+PRODUCT = ("product_id", "quality")
 
 
 def recommend_products(ratings: DataFrame, per_user: int = 10, neighbours: int = 10, min_common: int = 5) -> DataFrame:
@@ -33,42 +35,113 @@ def recommend_products(ratings: DataFrame, per_user: int = 10, neighbours: int =
     require_positive(per_user=per_user, neighbours=neighbours, min_common=min_common)
     entries = taste_entries(ratings)
     catalogue = _catalogue(entries, nearest_products(entries, neighbours, min_common))
-    rated = join_summary(entries, catalogue, ["product_id"], "n_raters")
-    evidence = rated.where(F.col("value") > NOISE).select("user_id", "value", F.inline("neighbours"))
-    leading = join_lookup(_leading_positions(entries, per_user), catalogue.select(*PRODUCT), ["position"], "inner")
-    known = rated.select("user_id", *PRODUCT, F.lit(True).alias("is_rated"))
-    mentions = leading.unionByName(evidence, allowMissingColumns=True).unionByName(known, allowMissingColumns=True)
-    affinity = F.sum(F.col("similarity") * F.col("value")) / (F.sum("similarity") + AFFINITY_DAMPING)
-    scored = (
-        mentions.groupBy("user_id", *PRODUCT)
-        .agg(F.zeroifnull(affinity).alias("affinity"), F.max("is_rated").alias("is_rated"))
-        .where(F.col("is_rated").isNull())
-        .withColumn("score", F.col("quality") + F.col("affinity"))
-    )
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "position"], per_user)
-    return ranked.select("user_id", "rank", "product_id", "score", "affinity")
+    most = ROWS_PER_SLICE.of(ratings.sparkSession)
+    is_hot = F.col("n_products") > most
+    ordinary = _gathered_mentions(entries.where(~is_hot), catalogue, per_user, neighbours, most)
+    hot = _scattered_mentions(entries.where(is_hot), catalogue, per_user)
+    return _winners(ordinary, per_user).union(_winners(hot, per_user))
 
 
 def _catalogue(entries: DataFrame, similar: DataFrame) -> DataFrame:
-    """Each product's ``quality``, its ``position`` by quality, and its ``neighbours`` with the same."""
+    """Each product's ``quality``, its ``position`` by quality, and its ``neighbours``.
+
+    A neighbour's ``reach`` bounds its affinity, as a share of a user's best value: that of liking all that list it.
+    """
     n_raters = F.count("*")
     products = entries.groupBy("product_id").agg(
         n_raters.alias("n_raters"), ranking_score(F.sum("value") / (n_raters + QUALITY_DAMPING)).alias("quality")
     )
     placed = number_rows(products, [F.desc("quality"), "product_id"]).withColumnRenamed("rank", "position")
     links = similar.selectExpr("product_id AS source_id", "neighbour_id AS product_id", "similarity")
+    links = materialize(links, "links")
+    reach = F.sum("similarity") / (F.sum("similarity") + AFFINITY_DAMPING) + NOISE
+    listed = links.groupBy("product_id").agg(F.count("*").alias("n_links"), reach.alias("reach"))
     lists = (
-        join_summary(links, placed, ["product_id"], "n_raters")
+        join_summary(links, materialize(listed.join(placed, "product_id"), "listed"), ["product_id"], "n_links")
         .groupBy(F.col("source_id").alias("product_id"))
-        .agg(F.collect_list(F.struct(*PRODUCT, "similarity")).alias("neighbours"))
+        .agg(F.collect_list(F.struct(*PRODUCT, "similarity", "reach")).alias("neighbours"))
     )
     return materialize(placed.join(lists, "product_id", "left"), "catalogue")
 
 
-def _leading_positions(entries: DataFrame, per_user: int) -> DataFrame:
+def _gathered_mentions(
+    entries: DataFrame, catalogue: DataFrame, per_user: int, neighbours: int, max_products: int
+) -> DataFrame:
+    """The mentions of users with at most ``max_products``, each user's in one task, so that ranking shuffles nothing.
+
+    A list of neighbours travels as one row, and all leading positions as one number. They are unpacked on arrival.
+    """
+    per_entry = 2 + per_user / F.col("n_products") + F.when(F.col("value") > NOISE, neighbours).otherwise(0)
+    n_tasks = counted_partitions_for(entries, entries.agg(F.sum(per_entry)).first()[0] or 0)
+    head = catalogue.where(F.col("position") <= max_products + per_user)
+    evidence = _contenders(_liked(entries, catalogue), head, per_user)
+    packed = _stack(evidence, _depths(entries, per_user), entries).repartition(n_tasks, "user_id")
+    unpacked = (
+        packed.withColumn("position", F.explode_outer(F.sequence(F.lit(1), "depth")))
+        .join(F.broadcast(head.select("position", F.struct(*PRODUCT).alias("leader"))), "position", "left")
+        .withColumn("neighbour", F.explode_outer("neighbours"))
+    )
+    return unpacked.select(
+        "user_id",
+        F.coalesce("product_id", "neighbour.product_id", "leader.product_id").alias("product_id"),
+        F.coalesce("neighbour.quality", "leader.quality").alias("quality"),
+        "neighbour.similarity",
+        "value",
+        "is_rated",
+    ).where("product_id IS NOT NULL")
+
+
+def _scattered_mentions(entries: DataFrame, catalogue: DataFrame, per_user: int) -> DataFrame:
+    """The mentions of users with any number of products, shared among tasks."""
+    positions = _leading_positions(_depths(entries, per_user))
+    leading = join_lookup(positions, catalogue.select("position", *PRODUCT), ["position"], "inner")
+    return _stack(_liked(entries, catalogue).select("user_id", "value", F.inline("neighbours")), leading, entries)
+
+
+def _stack(evidence: DataFrame, leading: DataFrame, entries: DataFrame) -> DataFrame:
+    known = entries.select("user_id", "product_id", F.lit(True).alias("is_rated"))
+    return evidence.unionByName(leading, allowMissingColumns=True).unionByName(known, allowMissingColumns=True)
+
+
+def _liked(entries: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The entries that lie above their user's mean, with their product's ``neighbours``."""
+    liked = entries.where(F.col("value") > NOISE).drop("value", "rater")
+    lists = catalogue.where("neighbours IS NOT NULL").select("product_id", "n_raters", "neighbours")
+    return join_summary(liked, lists, ["product_id"], "n_raters").withColumn("value", F.expr("rating - mean_rating"))
+
+
+def _contenders(liked: DataFrame, head: DataFrame, per_user: int) -> DataFrame:
+    """Leave out the neighbours that provably lose: ``per_user`` unrated products score the user's ``floor`` or more."""
+
+    def may_win(neighbour: Column) -> Column:
+        ceiling = neighbour["quality"] + neighbour["reach"] * (F.col("best_rating") - F.col("mean_rating"))
+        return F.isnull("floor") | (ceiling >= F.col("floor"))
+
+    floors = head.select((F.col("position") - per_user).alias("n_products"), F.col("quality").alias("floor"))
+    kept = F.transform(F.filter("neighbours", may_win), lambda neighbour: neighbour.dropFields("reach"))
+    return liked.join(F.broadcast(floors), "n_products", "left").select("user_id", "value", kept.alias("neighbours"))
+
+
+def _depths(entries: DataFrame, per_user: int) -> DataFrame:
     """For each user, so many of the first positions that ``per_user`` of them must be unrated."""
-    depths = entries.groupBy("user_id").agg((F.count("*") + per_user).alias("depth"))
+    return entries.groupBy("user_id").agg((F.count("*") + per_user).alias("depth"))
+
+
+def _leading_positions(depths: DataFrame) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(1), F.col("depth"), F.lit(POSITIONS_PER_ROW)))
     stretches = depths.withColumn("start", starts).repartition("user_id", "start")
     end = F.least("depth", F.col("start") + POSITIONS_PER_ROW - 1)
     return stretches.select("user_id", F.explode(F.sequence("start", end)).alias("position"))
+
+
+def _winners(mentions: DataFrame, per_user: int) -> DataFrame:
+    """Each user's best unrated products, from every mention of one: as rated, as a neighbour, or as leading."""
+    affinity = F.sum(F.col("similarity") * F.col("value")) / (F.sum("similarity") + AFFINITY_DAMPING)
+    scored = (
+        mentions.groupBy("user_id", "product_id")
+        .agg(F.zeroifnull(affinity).alias("affinity"), *(F.max(name).alias(name) for name in ("quality", "is_rated")))
+        .where(F.col("is_rated").isNull())
+        .withColumn("score", F.col("quality") + F.col("affinity"))
+    )
+    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), F.desc("quality"), "product_id"], per_user)
+    return ranked.select("user_id", "rank", "product_id", "score", "affinity")

@@ -11,17 +11,17 @@ products. Three things keep it affordable without leaving anybody out:
   with enough raters are ever shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
 from trimeter.functions.binding import once
 from trimeter.functions.numbers import NOISE, ranking_score
-from trimeter.operators.ratings.normalize import normalize_ratings
-from trimeter.plans.partitions import fixed_partitions_for
+from trimeter.operators.ratings.normalize import usable_ratings
+from trimeter.plans.partitions import MAX_TASKS_PER_PARTITION, fixed_partitions_for
 from trimeter.plans.ranking import top_per_group, top_rows
 from trimeter.plans.scratch import materialize
-from trimeter.plans.skew import join_summary
+from trimeter.plans.skew import gather_unless_hot, join_summary
 from trimeter.settings import ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
 # A product's code is one sortable number: its popularity class, a serial number, and how many raters it spares.
@@ -36,13 +36,33 @@ MAX_HEAVY_USERS = 4096
 # A user's ratings are cut into chunks of about this many, which are paired up in different tasks.
 CHUNK_SIZE = 256
 PAIRS_PER_TASK = 500_000
-MAX_TASKS_PER_PARTITION = 16
 
 
 def taste_entries(ratings: DataFrame) -> DataFrame:
-    """One row per user and product rated: ``value``, their mean rating of it minus their overall mean."""
-    entries = normalize_ratings(ratings).groupBy("user_id", "product_id").agg(F.avg("norm_rating").alias("value"))
-    return materialize(entries, "taste-entries")
+    """One row per user and product rated: ``value``, their mean ``rating`` of it minus their overall ``mean_rating``.
+
+    A row also has its user's ``n_products`` and ``best_rating``, and ``rater``, their number within this table.
+    """
+    rows = usable_ratings(ratings).selectExpr("user_id", "product_id", "double(rating) AS rating")
+    ordinary, hot = (
+        part.groupBy("user_id", "product_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        for part in gather_unless_hot(rows, ["user_id"])
+    )
+    user = Window.partitionBy("user_id")
+    profile = {
+        "n_products": F.count("*").over(user),
+        "mean_rating": F.sum("total").over(user) / F.sum("n").over(user),
+        "best_rating": F.max(F.col("total") / F.col("n")).over(user),
+        "rater": F.min("rater").over(user),
+    }
+    ordinary = ordinary.withColumn("rater", F.monotonically_increasing_id()).withColumns(profile)
+    # The list of hot users has a bounded length, and with it both the window and the broadcast.
+    figures = "count(*) AS n_products", "sum(total) / sum(n) AS mean_rating", "max(total / n) AS best_rating"
+    users = hot.groupBy("user_id").agg(*map(F.expr, figures))
+    users = users.withColumn("rater", -F.row_number().over(Window.orderBy("user_id")))
+    entries = ordinary.unionByName(hot.join(F.broadcast(users), "user_id"))
+    stored = materialize(entries.withColumn("rating", F.col("total") / F.col("n")).drop("n", "total"), "taste-entries")
+    return stored.withColumn("value", F.col("rating") - F.col("mean_rating"))
 
 
 def similar_products(ratings: DataFrame, neighbours: int = 10, min_common: int = 5) -> DataFrame:

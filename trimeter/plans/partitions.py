@@ -1,14 +1,19 @@
 """Control over how many tasks share a table."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from trimeter.arguments import require_positive
-from trimeter.settings import SHUFFLE_PARTITIONS
+from trimeter.settings import ROWS_PER_TASK, SHUFFLE_PARTITIONS
 
 # Below the first size a task costs more than it saves; from the second on, file splits are parallel enough.
 MIN_BYTES_PER_TASK = 256 * 1024
 AMPLE_BYTES_PER_TASK = 16 * 1024 * 1024
 
+# A step that needs small tasks gets up to this many for each shuffle partition of the session.
+MAX_TASKS_PER_PARTITION = 16
+
 
 def spread(rows: DataFrame, num_partitions: int, cache: bool = False) -> DataFrame:
     """The same rows dealt evenly over exactly ``num_partitions`` partitions, and cached if asked."""
@@ -36,6 +41,16 @@ def fixed_partitions_for(rows: DataFrame) -> int:
     return min(max(1, _busy_cores(rows, size), size // AMPLE_BYTES_PER_TASK), SHUFFLE_PARTITIONS.of(rows.sparkSession))
 
 
+def counted_partitions_for(rows: DataFrame, n_rows: float) -> int:
+    """``fixed_partitions_for``, or more if that is too few to hold ``n_rows`` in memory."""
+    return max(fixed_partitions_for(rows), tasks_to_hold(rows.sparkSession, n_rows))
+
+
+def tasks_to_hold(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks should sort or hash ``n_rows``. Compressed sizes, which Spark goes by, say little about that."""
+    return min(math.ceil(n_rows / ROWS_PER_TASK.of(spark)), MAX_TASKS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``, as ``explain("cost")`` prints it. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

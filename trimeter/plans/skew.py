@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trimeter.plans.partitions import fits_broadcast, hashed_if_it_fits
+from trimeter.plans.partitions import counted_partitions_for, fits_broadcast, hashed_if_it_fits
 from trimeter.settings import MAX_BROADCAST_VALUES, ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
 # The list of hot keys is as long as the broadcast bound allows, at this many values a key: 250,000 keys by default.
@@ -49,6 +49,17 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     return heaviest.limit(most).select(*keys, slice_count(spark, count).alias(_N_SLICES))
 
 
+def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, shuffled so that each key lies in one task, and those of ``hot_keys``, left in place.
+
+    Any number of windows and groupings within a key can then run on the first part without another shuffle.
+    """
+    listed = hot_keys(rows.groupBy(*keys).count(), keys, "count").select(*keys)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(listed.toArrow(), listed.schema))
+    ordinary = rows.join(hot, list(keys), "anti").repartition(counted_partitions_for(rows, rows.count()), *keys)
+    return ordinary, rows.join(hot, list(keys), "semi")
+
+
 def deal_into_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``SLICE`` to the many side: 0 for an ordinary key, any of its slices for a hot one."""
     number = F.when(F.col(_N_SLICES).isNull(), 0).otherwise(F.pmod(row_salt(rows), F.col(_N_SLICES)).cast("int"))

@@ -26,6 +26,9 @@ ROWS_PER_SLICE = Setting("spark.trimeter.rowsPerSlice", 10_000)
 # A bucketed table splits a folder until a bucket, the least that a lookup reads, has at most about this many rows.
 ROWS_PER_BUCKET = Setting("spark.trimeter.rowsPerBucket", 1_000_000)
 
+# Where rows are counted before a task sorts or hashes them, it gets about this many at most.
+ROWS_PER_TASK = Setting("spark.trimeter.rowsPerTask", 500_000)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 
