@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import shuffled, task_metrics
 from trimeter.operators.ratings.recommend import recommend_products
+from trimeter.operators.ratings.similarity import similar_products
 from trimeter.settings import temporarily
 
 N_RATINGS, N_USERS = 20_000, 500
@@ -30,3 +31,9 @@ def test_candidates_for_recommendations_are_not_shuffled_one_by_one(spark, ratin
     with task_metrics(spark, tmp_path) as tasks:
         assert recommend_products(ratings).toArrow().num_rows == 10 * N_USERS
     assert shuffled(tasks, "Records") < 8 * N_RATINGS
+
+
+def test_similarity_shuffles_few_bytes_for_a_rating_and_its_pairs(spark, ratings, tmp_path):
+    with task_metrics(spark, tmp_path) as tasks:
+        assert similar_products(ratings).toArrow().num_rows > 0
+    assert shuffled(tasks, "Bytes") < 155 * N_RATINGS

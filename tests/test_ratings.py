@@ -109,6 +109,17 @@ def test_similarity_is_exact_with_many_heavy_users(spark, large_scale_plans, mon
     assert_same_rows(found, neighbours_by_brute_force(taste_vectors(rows), 4, min_common))
 
 
+@pytest.mark.parametrize("int_range", [similarity.INT_RANGE, 0], ids=["four_bytes", "eight_bytes"])
+def test_similarity_is_exact_when_no_two_ratings_are_equal(spark, monkeypatch, int_range):
+    monkeypatch.setattr(similarity, "CHUNK_SIZE", 8)
+    monkeypatch.setattr(similarity, "INT_RANGE", int_range)
+    made = two_tastes(n_users=40, n_products=20, density=0.25)
+    rows = [(product, user, rating + math.sin(index)) for index, (product, user, rating) in enumerate(made + made[-30:])]
+    with temporarily(spark, {ROWS_PER_SLICE.key: 8}):
+        found = similarity.similar_products(frame(spark, rows + UNUSABLE, RATINGS), neighbours=4, min_common=7)
+        assert_same_rows(found, neighbours_by_brute_force(taste_vectors(rows), 4, 7))
+
+
 def test_recommendations_equal_scoring_every_product_and_follow_taste(spark):
     rows = two_tastes(n_users=60, n_products=30, density=0.3) + [("p00", "newcomer", 3.0)]
     vectors = taste_vectors(rows)

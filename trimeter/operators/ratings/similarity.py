@@ -9,9 +9,11 @@ products. Three things keep it affordable without leaving anybody out:
 * A pair is summed under its less popular product, so a best-seller causes next to no work of its own.
 * Ratings travel as short arrays, and pairs are summed and filtered in the task that unpacks them. Only pairs
   with enough raters are ever shuffled.
+* Those arrays are the bulk of what is shuffled, so an element is one integer for both the product and its rating,
+  which is named by its place among the distinct ratings of the array. Nothing is rounded.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trimeter.arguments import require_positive
@@ -19,15 +21,19 @@ from trimeter.functions.binding import once
 from trimeter.functions.numbers import NOISE, ranking_score
 from trimeter.operators.ratings.normalize import usable_ratings
 from trimeter.plans.partitions import MAX_TASKS_PER_PARTITION, fixed_partitions_for
-from trimeter.plans.ranking import top_per_group, top_rows
+from trimeter.plans.ranking import number_rows, top_per_group, top_rows
 from trimeter.plans.scratch import materialize
-from trimeter.plans.skew import gather_unless_hot, join_summary
+from trimeter.plans.skew import SLICE, copy_into_slices, gather_unless_hot, join_summary
 from trimeter.settings import ROWS_PER_SLICE, SHUFFLE_PARTITIONS
 
 # A product's code is one sortable number: its popularity class, a serial number, and how many raters it spares.
+# Serial numbers rise with popularity and have no gaps, which keeps them short.
 SPARED_BITS = 4
 SERIAL_BITS = 53
 
+# Packed entries take four bytes while all are below this, and otherwise eight.
+INT_RANGE = 2**31
+
 # Sparing pays only for users with more products than this. The list of them is broadcast, so it holds only the
 # heaviest; any others propose their pairs like everybody else.
 HEAVY_BASKET = 1024
@@ -37,6 +43,9 @@ MAX_HEAVY_USERS = 4096
 CHUNK_SIZE = 256
 PAIRS_PER_TASK = 500_000
 
+# Packed pairs take little memory, so one task packs as many as this number of tasks sum.
+SUMMING_PER_PACKING_TASK = 16
+
 
 def taste_entries(ratings: DataFrame) -> DataFrame:
     """One row per user and product rated: ``value``, their mean ``rating`` of it minus their overall ``mean_rating``.
@@ -73,12 +82,11 @@ def similar_products(ratings: DataFrame, neighbours: int = 10, min_common: int =
 
 def nearest_products(entries: DataFrame, neighbours: int, min_common: int) -> DataFrame:
     """``similar_products`` from ready ``taste_entries``."""
-    users = entries.groupBy("user_id").agg(F.count("*").alias("n_products"))
-    heaviest_first = [F.desc("n_products"), "user_id"]
-    heavy = top_rows(users.where(F.col("n_products") > HEAVY_BASKET), heaviest_first, MAX_HEAVY_USERS)
-    marked = entries.join(F.broadcast(heavy.select("user_id", F.col("rank").alias("heavy_rank"))), "user_id", "left")
+    users = entries.where(F.col("n_products") > HEAVY_BASKET).select("rater", "n_products").distinct()
+    heavy = top_rows(users, [F.desc("n_products"), "rater"], MAX_HEAVY_USERS)
+    marked = entries.join(F.broadcast(heavy.select("rater", F.col("rank").alias("heavy_rank"))), "rater", "left")
     products = _product_table(marked, min_common)
-    pairs = _shared_ratings(_chunks(marked, users, products), min_common)
+    pairs = _shared_ratings(_chunks(marked, products), min_common)
     cosines = _cosines(pairs, products, min_common)
     ranked = top_per_group(cosines, ["product_id"], [F.desc("score"), "neighbour_id"], neighbours)
     return ranked.select("product_id", "rank", "neighbour_id", "n_common", "similarity")
@@ -92,72 +100,108 @@ def _product_table(entries: DataFrame, min_common: int) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("heavy_rank", "value"))).alias("heavy")
     lists = entries.where("heavy_rank IS NOT NULL").groupBy("product_id").agg(listed)
     eligible = totals.where((F.col("n_raters") >= min_common) & (F.col("length") >= NOISE))
+    numbered = number_rows(eligible, ["n_raters", "product_id"]).withColumnRenamed("rank", "serial")
     spared = F.slice(F.coalesce("heavy", F.array()), 1, min(min_common, 2**SPARED_BITS) - 1)
-    rank = F.shiftleft(F.floor(F.log2("n_raters")), SERIAL_BITS) + F.monotonically_increasing_id()
+    rank = F.shiftleft(F.floor(F.log2("n_raters")), SERIAL_BITS) + F.col("serial")
     code = F.shiftleft(rank, SPARED_BITS) + F.size(spared)
     described = {"spared": spared, "heavy": F.map_from_entries("heavy"), "code": code}
-    return materialize(eligible.join(lists, "product_id", "left").withColumns(described), "product-codes")
+    return materialize(numbered.join(lists, "product_id", "left").withColumns(described), "product-codes")
+
+
+def _serial(code: Column) -> Column:
+    return F.shiftright(code, SPARED_BITS).bitwiseAND(2**SERIAL_BITS - 1)
+
+
+def _n_slices(spark: SparkSession) -> Column:
+    """How many tasks share the pairs of the product with the code ``p``."""
+    return F.ceil(F.pow(2, F.shiftright("p", SERIAL_BITS + SPARED_BITS)) / ROWS_PER_SLICE.of(spark))
+
+
+def _every_chunk() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))
+
 
+def _chunks(entries: DataFrame, products: DataFrame) -> DataFrame:
+    """Each user's entries in ``n_chunks`` rows of parallel arrays ``codes``, ``ratings`` and ``proposes``, by code.
 
-def _chunks(entries: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Each user's entries in ``n_chunks`` rows of parallel arrays ``codes``, ``values`` and ``proposes``, by code."""
+    The user's ``mean_rating`` is kept once per row, since ratings repeat and compress far better than differences.
+    """
     codes = products.select("product_id", "n_raters", "code", F.array_max("spared.heavy_rank").alias("last_spared"))
     proposes = F.coalesce(F.col("heavy_rank") > F.col("last_spared"), F.lit(True)).alias("proposes")
-    coded = join_summary(entries, codes, ["product_id"], "n_raters").select("user_id", "code", "value", proposes)
-    sized = join_summary(coded, users, ["user_id"], "n_products")
-    n_chunks = F.ceil(F.col("n_products") / CHUNK_SIZE).cast("int")
-    dealt = sized.withColumns({"n_chunks": n_chunks, "chunk": F.pmod(F.hash("code"), n_chunks)})
+    n_chunks = F.ceil(F.col("n_products") / CHUNK_SIZE).cast("int").alias("n_chunks")
+    narrow = entries.select("product_id", "rater", "rating", "heavy_rank", n_chunks)
+    chunk = F.pmod(F.hash("code"), F.col("n_chunks")).alias("chunk")
+    dealt = join_summary(narrow, codes, ["product_id"], "n_raters").select("rater", "code", "rating", chunk, proposes)
     # Shuffled first, because collecting lists before the shuffle would cost a sort and shrink nothing.
-    chunks = dealt.repartition("user_id", "chunk").groupBy("user_id", "chunk", "n_chunks")
-    items = F.sort_array(F.collect_list(F.struct("code", "value", "proposes")))
-    arrays = items["code"].alias("codes"), items["value"].alias("values"), items["proposes"].alias("proposes")
-    return materialize(chunks.agg(*arrays), "rating-chunks")
-
-
-def _tails(chunks: DataFrame) -> DataFrame:
-    """Each proposing entry (``p``, ``p_value``) with its user's later entries in one chunk (``qs``, ``q_values``)."""
-    every_chunk = F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))
-    left = chunks.where(F.array_contains("proposes", True)).withColumn("j", every_chunk)
-    right = chunks.select("user_id", "chunk", "codes", "values").toDF("user_id", "j", "qs", "q_values")
-    tiles = left.join(right.hint("merge"), ["user_id", "j"])
-    entries = tiles.select("*", F.posexplode("codes").alias("index", "p")).where(F.get("proposes", "index"))
+    chunks = dealt.repartition("rater", "chunk").groupBy("rater", "chunk")
+    items = F.sort_array(F.collect_list(F.struct("code", "rating", "proposes")))
+    arrays = items["code"].alias("codes"), items["rating"].alias("ratings"), items["proposes"].alias("proposes")
+    users = entries.select("rater", "mean_rating", n_chunks).distinct().withColumn("chunk", _every_chunk())
+    return materialize(chunks.agg(*arrays).join(users, ["rater", "chunk"]), "rating-chunks")
+
+
+def _tails(chunks: DataFrame, n_tasks: int, entry_type: str) -> DataFrame:
+    """Each proposing entry (``p``, ``p_rating``) with a ``tail``: its user's later entries in one chunk."""
+    left = chunks.where(F.array_contains("proposes", True))
+    own = left.repartition(n_tasks, "rater", "chunk").selectExpr("*", "codes AS qs", "ratings AS q_ratings")
+    visiting = left.where("n_chunks > 1").withColumn("j", _every_chunk()).where("j != chunk")
+    right = chunks.where("n_chunks > 1").selectExpr("rater", "chunk AS j", "codes AS qs", "ratings AS q_ratings")
+    others = visiting.repartition(n_tasks, "rater", "j").join(right.hint("merge"), ["rater", "j"])
     n_lower = F.size(F.filter("qs", lambda q: q < F.col("p")))
-    start = F.when(F.col("chunk") == F.col("j"), F.col("index") + 2).otherwise(n_lower + 1)
-    return entries.withColumn("start", start).select(
-        "user_id",
-        "p",
-        F.get("values", "index").alias("p_value"),
-        *(F.slice(name, F.col("start"), F.size(name)).alias(name) for name in ("qs", "q_values")),
-    )
+    return _packed_tails(own, F.col("index") + 1, entry_type).union(_packed_tails(others, n_lower, entry_type))
+
+
+def _packed_tails(tiles: DataFrame, n_skipped: Column, entry_type: str) -> DataFrame:
+    """An entry of a tail is its product's serial number times the number of ``levels``, plus its rating's place."""
+
+    def pack(code: Column, rating: Column) -> Column:
+        return (_serial(code) * F.size("levels") + F.array_position("levels", rating) - 1).cast(entry_type)
+
+    levelled = tiles.withColumn("levels", F.sort_array(F.array_distinct("q_ratings")))
+    packed = levelled.withColumn("packed", F.zip_with("qs", "q_ratings", pack))
+    entries = packed.select("*", F.posexplode("codes").alias("index", "p")).where(F.get("proposes", "index"))
+    p_rating = F.get("ratings", "index").alias("p_rating")
+    tail = F.slice("packed", n_skipped + 1, F.size("packed")).alias("tail")
+    return entries.where(n_skipped < F.size("packed")).select("rater", "p", "mean_rating", p_rating, "levels", tail)
 
 
 def _shared_ratings(chunks: DataFrame, min_common: int) -> DataFrame:
-    """Codes ``p < q`` that may have ``min_common`` raters, with ``n`` and ``dot`` of those not spared by ``p``."""
+    """Pairs that may have ``min_common`` raters, with ``n`` and ``dot`` of those not spared by ``p``.
+
+    ``p`` is the code of the less popular product, and ``q`` the serial number of the other.
+    """
     spark = chunks.sparkSession
-    proposed = "array_size(array_remove(proposes, false)) * double(array_size(codes)) * n_chunks / 2"
-    wanted = int((chunks.agg(F.sum(F.expr(proposed))).first()[0] or 0) // PAIRS_PER_TASK)
-    n_tasks = max(fixed_partitions_for(chunks), min(wanted, MAX_TASKS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)))
-    n_slices = F.ceil(F.pow(2, F.shiftright("p", SERIAL_BITS + SPARED_BITS)) / ROWS_PER_SLICE.of(spark))
+    proposed = F.expr("array_size(array_remove(proposes, false)) * double(array_size(codes)) * n_chunks / 2")
+    figures = F.sum(proposed), F.max(_serial(F.array_max("codes"))), F.max(F.size(F.array_distinct("ratings")))
+    n_pairs, last_serial, most_levels = chunks.agg(*map(F.zeroifnull, figures)).first()
+    entry_type = "int" if (last_serial + 1) * most_levels <= INT_RANGE else "long"
+    wanted = min(int(n_pairs // PAIRS_PER_TASK), MAX_TASKS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
+    fewest = fixed_partitions_for(chunks)
+    n_slices = _n_slices(spark)
     is_enough = F.col("n") + F.col("p").bitwiseAND(2**SPARED_BITS - 1) >= min_common
+    term = "(p_rating - mean_rating) * (get(levels, int(entry % size(levels))) - mean_rating) AS term"
     per_slice = (
-        _tails(chunks)
-        .withColumn("slice", F.pmod(F.xxhash64("user_id"), n_slices))
-        .repartition(n_tasks, "p", "slice")
-        .select("p", "slice", "p_value", "q_values", F.posexplode("qs").alias("index", "q"))
+        _tails(chunks, max(fewest, wanted // SUMMING_PER_PACKING_TASK), entry_type)
+        .withColumn("slice", F.pmod(F.xxhash64("rater"), n_slices))
+        .repartition(max(fewest, wanted), "p", "slice")
+        .withColumn("entry", F.explode("tail"))
+        .selectExpr("p", "slice", "entry div size(levels) AS q", term)
         .groupBy("p", "slice", "q")
-        .agg(F.count("*").alias("n"), F.sum(F.col("p_value") * F.get("q_values", "index")).alias("dot"))
+        .agg(F.count("*").alias("n"), F.sum("term").alias("dot"))
     )
     # The raters of a very popular p are shared among several slices, so its pairs cannot be judged yet.
     promising = per_slice.where(is_enough | (n_slices > 1))
-    return promising.groupBy("p", "q").agg(F.sum("n").alias("n"), F.sum("dot").alias("dot")).where(is_enough)
+    # Dealt so that the details of p can be joined without moving the pairs again.
+    dealt = promising.withColumn(SLICE, F.pmod(F.col("q"), n_slices)).repartition("p", SLICE)
+    return dealt.groupBy("p", SLICE, "q").agg(F.sum("n").alias("n"), F.sum("dot").alias("dot")).where(is_enough)
 
 
 def _cosines(pairs: DataFrame, products: DataFrame, min_common: int) -> DataFrame:
     """Both directions of every pair with enough raters whose rounded ``similarity``, the ``score``, is positive."""
-    for side, entries in (("p", "spared"), ("q", "heavy")):
-        details = products.select("code", "n_raters", "product_id", "length", entries)
-        by_code = details.toDF(side, "n_raters", f"{side}_id", f"{side}_length", entries)
-        pairs = join_summary(pairs, by_code, [side], "n_raters").drop("n_raters")
+    of_p = products.selectExpr("code AS p", "product_id AS p_id", "length AS p_length", "spared")
+    of_q = products.selectExpr("serial AS q", "n_raters", "product_id AS q_id", "length AS q_length", "heavy")
+    pairs = pairs.join(copy_into_slices(of_p, _n_slices(pairs.sparkSession)), ["p", SLICE]).drop(SLICE)
+    pairs = join_summary(pairs, of_q, ["q"], "n_raters")
     places = range(min(min_common, 2**SPARED_BITS) - 1)
     terms = [F.expr(f"get(spared, {place}).value * heavy[get(spared, {place}).heavy_rank]") for place in places]
     n_common = sum((F.isnotnull(term).cast("int") for term in terms), F.col("n"))
