@@ -38,6 +38,20 @@ def test_folders_of_any_size_give_whole_keys_even_through_a_crowded_sieve(spark,
     assert [len(list(Path(folder).glob("*=*"))) for folder in reversed(table.folders())] == [32, 1, 1, 2]
 
 
+def test_repeats_that_a_large_load_leaves_are_combined_on_reading_and_merging(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    load = spark.range(200).selectExpr("1 AS n", "id % 100 AS id")
+    with temporarily(spark, {ROWS_PER_BUCKET.key: 100}):
+        for number, n_stored in enumerate([200, 100, 300], 1):
+            table = BucketedTable(spark, str(tmp_path), add_up, "id", fan_in=2, seldom_repeat=True)
+            table.merge(load, f"load-{number}")
+            assert table.read_unmerged().count() == n_stored
+            assert_same_rows(table.read(), [(key, 2 * number) for key in range(100)])
+        assert (0, 6) in rows_of(table.look_up(spark.range(1)))
+
+
 def test_an_export_can_be_repeated_and_a_lookup_opens_only_its_buckets(spark, tmp_path, capsys):
     rows = spark.range(90_000).selectExpr("md5(string(id)) AS note", "if(id % 3 = 0, 7, nullif(id % 1000, 1)) AS user")
     rows.write.parquet(f"{tmp_path}/table")

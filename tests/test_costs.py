@@ -5,7 +5,8 @@ import pytest
 from tests.support import shuffled, task_metrics
 from trimeter.operators.ratings.recommend import recommend_products
 from trimeter.operators.ratings.similarity import similar_products
-from trimeter.settings import temporarily
+from trimeter.settings import ROWS_PER_BUCKET, temporarily
+from trimeter.streaming.sessions import LiveRaterSessions
 
 N_RATINGS, N_USERS = 20_000, 500
 
@@ -37,3 +38,11 @@ def test_similarity_shuffles_few_bytes_for_a_rating_and_its_pairs(spark, ratings
     with task_metrics(spark, tmp_path) as tasks:
         assert similar_products(ratings).toArrow().num_rows > 0
     assert shuffled(tasks, "Bytes") < 155 * N_RATINGS
+
+
+def test_a_batch_of_sessions_is_shuffled_once_for_each_stored_table(spark, ratings, tmp_path):
+    table = LiveRaterSessions(spark, f"{tmp_path}/sessions")
+    with temporarily(spark, {ROWS_PER_BUCKET.key: 5000}), task_metrics(spark, tmp_path) as tasks:
+        table.apply(ratings, "batch")
+    assert table.read().count() == N_RATINGS
+    assert shuffled(tasks, "Records") < 3.5 * N_RATINGS

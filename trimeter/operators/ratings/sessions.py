@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from trimeter.functions.dates import Duration
 from trimeter.operators.ratings.normalize import usable_ratings
-from trimeter.plans.intervals import with_spans
+from trimeter.plans.intervals import with_spans, with_spans_by_key
+from trimeter.plans.skew import gather_unless_hot
 
 GAP = timedelta(minutes=30)
 
@@ -33,7 +34,12 @@ def as_visits(ratings: DataFrame) -> DataFrame:
 
 def unite_visits(visits: DataFrame, gap: Duration) -> DataFrame:
     """The visits after all of a user's sessions that are at most ``gap`` apart have become one."""
-    spanned = with_spans(visits, ["user_id"], "started_at", "ended_at", gap)
+    ordinary, hot = gather_unless_hot(visits, ["user_id"])
+    chains = ["user_id"], "started_at", "ended_at", gap
+    return _per_span(with_spans_by_key(ordinary, *chains)).union(_per_span(with_spans(hot, *chains)))
+
+
+def _per_span(spanned: DataFrame) -> DataFrame:
     widened = spanned.withColumns({"started_at": F.col("span_start"), "ended_at": F.col("span_end")})
     return add_up(widened, [*SESSION, "product_id"])
 

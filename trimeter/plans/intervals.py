@@ -83,6 +83,17 @@ def with_spans(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
     return spanned.select(*intervals.columns, "span_start", "span_end")
 
 
+def with_spans_by_key(intervals: DataFrame, keys: Sequence[str], start: str, end: str, gap: Duration) -> DataFrame:
+    """``with_spans`` where no key is hot: one task takes all rows of a key, which needs one shuffle at most."""
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    reached = F.max(ticks_of(intervals, end)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = (ticks_of(intervals, start) - reached <= duration_ticks(gap)).eqNullSafe(True)
+    opened = intervals.withColumn("_opens", F.when(~goes_on, F.col(start)))
+    started = opened.withColumn("span_start", F.max("_opens").over(in_order))
+    span_end = F.max(end).over(Window.partitionBy(*keys, "span_start"))
+    return started.select(*intervals.columns, "span_start", span_end.alias("span_end"))
+
+
 def _shift(first: Column, last: Column) -> Column:
     """The bits of a bin's width. Rounding may put an interval on a neighbouring level, which does no harm."""
     bits = F.least(F.log2(last.cast("double") - first + 1), F.lit(63))
@@ -102,10 +113,4 @@ def _slots(intervals: DataFrame, keys: Sequence[str], start: str, end: str, gap:
     slots = intervals.groupBy(*keys, _slot(intervals, start, gap).alias("_slot")).agg(
         F.count("*").alias("_n"), F.min(start).alias("_start"), F.max(end).alias("_end")
     )
-    in_order = Window.partitionBy(*keys).orderBy("_slot")
-    reached = F.max(ticks_of(slots, "_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    goes_on = (ticks_of(slots, "_start") - reached <= duration_ticks(gap)).eqNullSafe(True)
-    opened = slots.withColumn("_opens", F.when(~goes_on, F.col("_start")))
-    started = opened.withColumn("span_start", F.max("_opens").over(in_order))
-    span_end = F.max("_end").over(Window.partitionBy(*keys, "span_start"))
-    return started.select(*keys, "_slot", "_n", "span_start", span_end.alias("span_end"))
+    return with_spans_by_key(slots, keys, "_start", "_end", gap).drop("_start", "_end")

@@ -93,6 +93,9 @@ class BucketedTable(MergedTable):
 
     The cost of looking keys up follows their number, and not the size of the table. A large merge counts its rows to
     choose the number of buckets, so give it a ``depth`` if they are costly to compute twice.
+
+    Combining a load and dealing it to several buckets take a shuffle each. If rows ``seldom_repeat`` the first is not
+    worth its cost, so such a load is stored as it comes, and combined only on reading or when folders are merged.
     """
 
     def __init__(
@@ -103,9 +106,13 @@ class BucketedTable(MergedTable):
         key: str,
         order: str | None = None,
         fan_in: int = 3,
+        seldom_repeat: bool = False,
     ):
         super().__init__(spark, path, combine, fan_in)
-        self._key, self._order = key, order
+        self._key, self._order, self._seldom_repeat = key, order, seldom_repeat
+
+    def read(self) -> DataFrame:
+        return self._combine(self.read_unmerged()) if self._seldom_repeat else super().read()
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The part of ``read()`` with at least the keys that ``wanted`` has in its column of the same name."""
@@ -117,9 +124,13 @@ class BucketedTable(MergedTable):
         return read_buckets(self.folders(), self._schema, wanted.select(self._key))
 
     def _write(self, rows: DataFrame, path: str, depth: int | None = None) -> StructType:
-        combined = self._combine(rows)
-        write_buckets(combined, path, self._key, depth_for(rows) if depth is None else depth, self._order)
-        return combined.schema
+        depth = depth_for(rows) if depth is None else depth
+        merges_folders = (len(self.loads) + 1) % self._fan_in == 0
+        stored = self._combine(rows)
+        if self._seldom_repeat and depth and not merges_folders:
+            stored = rows.select(*(F.col(field.name).cast(field.dataType) for field in stored.schema))
+        write_buckets(stored, path, self._key, depth, self._order)
+        return stored.schema
 
 
 def _dealt(rows: DataFrame, key: str, depth: int, order: str) -> DataFrame:

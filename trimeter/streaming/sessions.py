@@ -35,7 +35,9 @@ class LiveRaterSessions(LiveTable):
         self._gap, self._delay = duration_ticks(gap), duration_ticks(delay)
         # The open visits, and those that the last batch evicted or, with negative counts, took back.
         self._state = StoredTable(spark, f"{folder}/state")
-        self._archive = BucketedTable(spark, f"{folder}/archive", _net_visits, "user_id", order="ended_at", fan_in=10)
+        self._archive = BucketedTable(
+            spark, f"{folder}/archive", _net_visits, "user_id", order="ended_at", fan_in=10, seldom_repeat=True
+        )
         self.result = MergedTable(spark, f"{folder}/sessions", self._net_sessions)
 
     def read(self) -> DataFrame:
@@ -64,18 +66,19 @@ class LiveRaterSessions(LiveTable):
             F.min(F.when(F.col("origin") == "batch", end)), F.max(F.when(F.col("origin") == "state", end)), F.max(end)
         ).first()
         if None not in (earliest, latest_before) and earliest < (watermark := latest_before - self._delay):
-            reopened = self._archived_near(fresh.where(end < watermark), earliest)
-            visits = store(visits.unionByName(reopened.withColumn("origin", F.lit("archive"))))
+            reopened = store(self._archived_near(fresh.where(end < watermark), earliest, store))
+            visits = visits.unionByName(reopened.withColumn("origin", F.lit("archive")))
         is_open = end + self._gap + self._delay >= F.lit(latest)
         taken_back = {"n_ratings": -F.col("n_ratings"), "total": -F.col("total"), "is_open": F.lit(False)}
         withdrawn = visits.where("origin = 'archive'").drop("origin").withColumns(taken_back)
         return unite_visits(visits, self._gap).withColumn("is_open", is_open).unionByName(withdrawn)
 
-    def _archived_near(self, late: DataFrame, earliest: int) -> DataFrame:
+    def _archived_near(self, late: DataFrame, earliest: int, store: Store) -> DataFrame:
         """The visits of the closed sessions that come within a gap of the time that their user's late ratings span."""
         start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
         reach = late.groupBy("user_id").agg(F.min(end - self._gap).alias("from"), F.max(end + self._gap).alias("to"))
-        recent = self._archive.look_up_unmerged(late).where(f"ended_at >= timestamp_micros({earliest - self._gap})")
+        reach = store(reach)
+        recent = self._archive.look_up_unmerged(reach).where(f"ended_at >= timestamp_micros({earliest - self._gap})")
         is_near = (end >= F.col("from")) & (start <= F.col("to"))
         return _net_visits(join_lookup(recent, reach, ["user_id"], "inner", condition=is_near))
 
