@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import shuffled, task_metrics
+from trimeter.incremental.ratings import ProductScores
 from trimeter.operators.ratings.recommend import recommend_products
 from trimeter.operators.ratings.similarity import similar_products
 from trimeter.settings import ROWS_PER_BUCKET, temporarily
@@ -46,3 +47,11 @@ def test_a_batch_of_sessions_is_shuffled_once_for_each_stored_table(spark, ratin
         table.apply(ratings, "batch")
     assert table.read().count() == N_RATINGS
     assert shuffled(tasks, "Records") < 3.5 * N_RATINGS
+
+
+def test_a_large_load_is_shuffled_once_for_each_index_and_once_for_its_scores(spark, ratings, tmp_path):
+    table = ProductScores(spark, f"{tmp_path}/scores")
+    with temporarily(spark, {ROWS_PER_BUCKET.key: 2500}), task_metrics(spark, tmp_path) as tasks:
+        table.apply(ratings, "load")
+    assert table.read().groupBy().sum("n_ratings").first()[0] == N_RATINGS
+    assert shuffled(tasks, "Records") < 4 * N_RATINGS

@@ -10,7 +10,7 @@ from trimeter.functions.numbers import NOISE
 from trimeter.incremental.loads import MaintainedTable
 from trimeter.operators.ratings.normalize import usable_ratings
 from trimeter.plans.concurrency import run_together
-from trimeter.plans.partitions import estimated_bytes
+from trimeter.plans.partitions import estimated_bytes, fits_broadcast
 from trimeter.plans.scratch import Store, working_tables
 from trimeter.plans.sieve import flag_wanted
 from trimeter.plans.skew import join_summary
@@ -73,7 +73,7 @@ class RatingHistory:
         # Pairs seldom repeat, so merging their folders saves little and can be rare.
         names = {"user_id": "pairs"} | ({"product_id": "pairs_by_product"} if by_product else {})
         self._pairs = {
-            key: BucketedTable(spark, f"{folder}/{name}", self._best_ratings, key, fan_in=10)
+            key: BucketedTable(spark, f"{folder}/{name}", self._best_ratings, key, fan_in=10, seldom_repeat=True)
             for key, name in names.items()
         }
 
@@ -164,13 +164,17 @@ class ProductScores(MaintainedTable):
                 self._history.add(totals, load)
                 self._rescore_reached(totals, load, store)
             else:
-                self._history.add(totals, load, meanwhile=partial(self._rescore_all, totals, load))
+                self._history.add(totals, load, meanwhile=partial(self._rescore_all, totals, load, store))
 
-    def _rescore_all(self, totals: DataFrame, load: str, pairs: DataFrame, users: DataFrame) -> None:
+    def _rescore_all(self, totals: DataFrame, load: str, store: Store, pairs: DataFrame, users: DataFrame) -> None:
+        means = users.select("user_id", "n_ratings", "mean_rating")
+        if not fits_broadcast(means):
+            # A shuffle join would add them up twice: for itself, and in its search for hot users.
+            means = store(means)
         before = self.result.read_unmerged() if self.result.loads else None
         products = totals.select("product_id")
         products = products if before is None else products.union(before.select("product_id"))
-        self._merge(totals, load, before, _offers(pairs, users), depth_for(products.distinct()))
+        self._merge(totals, load, before, _offers(pairs, means), depth_for(products, distinct=True))
 
     def _rescore_reached(self, totals: DataFrame, load: str, store: Store) -> None:
         raters = totals.select("user_id")

@@ -31,12 +31,16 @@ MIN_SAVED_DEPTH = 5
 MIN_BYTES_PER_ROW = 8
 
 
-def depth_for(rows: DataFrame) -> int:
-    """How often the keys are halved until a bucket of ``rows`` is small enough. Only a large table has to be counted."""
+def depth_for(rows: DataFrame, distinct: bool = False) -> int:
+    """How often the keys are halved until a bucket of ``rows`` is small enough. Only a large table has to be counted.
+
+    With ``distinct``, equal rows count once. Their number is then estimated, which takes no shuffle.
+    """
     per_bucket = ROWS_PER_BUCKET.of(rows.sparkSession)
     if estimated_bytes(rows) <= per_bucket * MIN_BYTES_PER_ROW:
         return 0
-    return min((max(rows.count() - 1, 0) // per_bucket).bit_length(), MAX_DEPTH)
+    n_rows = rows.agg(F.approx_count_distinct(F.xxhash64(*rows.columns))).first()[0] if distinct else rows.count()
+    return min((max(n_rows - 1, 0) // per_bucket).bit_length(), MAX_DEPTH)
 
 
 def write_buckets(rows: DataFrame, path: str, key: str, depth: int, order: str | None = None) -> None:
