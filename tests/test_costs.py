@@ -2,11 +2,13 @@
 
 import pytest
 
-from tests.support import shuffled, task_metrics
+from tests.support import largest_partition_share, plan_of, shuffled, task_metrics
 from trimeter.incremental.ratings import ProductScores
 from trimeter.operators.ratings.recommend import recommend_products
 from trimeter.operators.ratings.similarity import similar_products
-from trimeter.settings import ROWS_PER_BUCKET, temporarily
+from trimeter.plans.intervals import join_intervals
+from trimeter.plans.running import running_totals
+from trimeter.settings import ROWS_PER_BUCKET, ROWS_PER_TASK, temporarily
 from trimeter.streaming.sessions import LiveRaterSessions
 
 N_RATINGS, N_USERS = 20_000, 500
@@ -55,3 +57,32 @@ def test_a_large_load_is_shuffled_once_for_each_index_and_once_for_its_scores(sp
         table.apply(ratings, "load")
     assert table.read().groupBy().sum("n_ratings").first()[0] == N_RATINGS
     assert shuffled(tasks, "Records") < 4 * N_RATINGS
+
+
+def joined_to_intervals(spark):
+    """10,000 rows of as many keys, each joined to one interval, which lies in one bin."""
+    rows = spark.range(10_000).selectExpr("id AS key", "id * 4 AS time")
+    intervals = rows.selectExpr("key", "time AS start", "time + 1 AS end")
+    return join_intervals(rows, intervals, ["key"], "time", "start", "end")
+
+
+def test_an_interval_join_hashes_a_bounded_number_of_intervals_in_a_task(spark):
+    with temporarily(spark, {ROWS_PER_TASK.key: 500}):
+        assert joined_to_intervals(spark).count() == 10_000
+        assert largest_partition_share(joined_to_intervals(spark)) < 0.07
+    with temporarily(spark, {ROWS_PER_TASK.key: 5}):
+        assert "ShuffledHashJoin" not in plan_of(joined_to_intervals(spark))
+
+
+def test_an_interval_join_does_not_count_the_bins_of_ordinary_keys(spark, tmp_path):
+    rows = spark.range(10_000).selectExpr("id div 100 AS key", "id * 8 AS time")
+    intervals = spark.range(100).selectExpr("id AS key", "id * 800 AS start", "id * 800 + 1 AS end")
+    with task_metrics(spark, tmp_path) as tasks:
+        assert join_intervals(rows, intervals, ["key"], "time", "start", "end").count() == 100
+    assert shuffled(tasks, "Records") < 12_000
+
+
+def test_running_totals_sort_a_bounded_number_of_rows_in_a_task(spark):
+    rows = spark.range(10_000).selectExpr("id div 2 AS key", "id AS time", "1D AS value")
+    with temporarily(spark, {ROWS_PER_TASK.key: 500}):
+        assert largest_partition_share(running_totals(rows, "key", "time", "value")) < 0.09

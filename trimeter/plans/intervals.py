@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trimeter.arguments import require_distinct_columns
 from trimeter.functions.conditions import none_null
 from trimeter.functions.dates import Duration, duration_ticks, ticks_of
-from trimeter.plans.skew import join_lookup, join_summary, row_salt
+from trimeter.plans.skew import hot_keys, join_lookup, join_summary, row_salt
 
 # From one level to the next, intervals are 2^4 times as long. A level's bins are 2^2 times its shortest intervals.
 BITS_PER_LEVEL = 4
@@ -35,12 +35,16 @@ def join_intervals(
     levelled = intervals.where(none_null(*keys, start, end) & (first <= last)).withColumn("_shift", _shift(first, last))
     filed = levelled.withColumn("_bin", F.explode(F.sequence(_bin(first), _bin(last))))
     # Lengths have at most 64 bits, which makes at most 16 levels.
-    shifts = [shift for (shift,) in levelled.select("_shift").distinct().collect()] or [BIN_BITS]
+    n_filed = dict(filed.groupBy("_shift").count().collect())
+    shifts = list(n_filed) or [BIN_BITS]
 
     probes = rows.withColumn("_salt", row_salt(rows)).withColumn("_shift", F.explode(F.lit(shifts)))
     probes = probes.withColumn("_bin", _bin(ticks_of(rows, time)))
     holds = ticks_of(rows, time).between(first, last)
-    joined = join_lookup(probes, filed, [*keys, "_shift", "_bin"], how, condition=holds)
+    # Only a hot key can have a crowded bin. Counting the bins of all keys would keep nearly every probe in memory.
+    hot, bins = hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_n")), keys, "_n"), [*keys, "_shift", "_bin"]
+    counts = (probes.join(F.broadcast(hot), list(keys), "semi") if keys else probes).groupBy(*bins).count()
+    joined = join_lookup(probes, filed, bins, how, counts, holds, table_rows=sum(n_filed.values()))
     if how == "left" and len(shifts) > 1:
         is_match = F.isnotnull(start)
         # One miss of each row is kept until it is known whether another level had a match.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trimeter.functions.binding import once
-from trimeter.plans.partitions import fixed_partitions_for
+from trimeter.plans.partitions import fixed_partitions_for, tasks_to_hold
 from trimeter.plans.scratch import checkpoint
 
 # With this many cuts for each task, even the longest stretch between two of them is within about one task's share.
@@ -54,9 +54,10 @@ def running(rows: DataFrame, keys: Sequence[str], time: str, folds: Mapping[str,
     """
     if not keys:
         raise ValueError("name at least one key; for a single history, add a constant column")
+    n_rows = rows.count()
     # A fixed number, because Spark would merge partitions by their compressed size, which for copies is next to none.
-    n_tasks = fixed_partitions_for(rows)
-    divided, stretch = _with_stretches(rows, keys, time, CUTS_PER_TASK * n_tasks), [*keys, "_stretch"]
+    n_tasks = max(fixed_partitions_for(rows), tasks_to_hold(rows.sparkSession, n_rows))
+    divided, stretch = _with_stretches(rows, keys, time, n_rows, CUTS_PER_TASK * n_tasks), [*keys, "_stretch"]
     task = F.when(F.expr(_IS_ON_CUT), F.spark_partition_id()).otherwise(F.hash(*stretch))
     dealt = divided.withColumn("_task", F.pmod(task, n_tasks)).repartitionById(n_tasks, "_task")
     within = dealt.withColumns({name: fold.over([*stretch, "_task"], time) for name, fold in folds.items()})
@@ -68,14 +69,14 @@ def running(rows: DataFrame, keys: Sequence[str], time: str, folds: Mapping[str,
     return within.join(F.broadcast(carried), stretch, "left").select(*rows.columns, *merged)
 
 
-def _with_stretches(rows: DataFrame, keys: Sequence[str], time: str, n_cuts: int) -> DataFrame:
+def _with_stretches(rows: DataFrame, keys: Sequence[str], time: str, n_rows: int, n_cuts: int) -> DataFrame:
     """Add ``_is_cut``, whether the key has cuts, and ``_stretch``: 2i just before its cut i, and 2i + 1 right on it.
 
     The cuts are the times of about ``n_cuts`` sampled rows, and at most twice as many, so a key gets them in proportion
     to its rows. They decide only where work is done.
     """
     most = 2 * n_cuts
-    sample = rows.select(*keys, time).sample(n_cuts / max(rows.count(), n_cuts), seed=0).limit(most)
+    sample = rows.select(*keys, time).sample(n_cuts / max(n_rows, n_cuts), seed=0).limit(most)
     cuts = checkpoint(sample.groupBy(*keys).agg(F.sort_array(F.collect_set(time)).alias("_cuts")))
     searched, below = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_below", F.lit(0)), F.col("_below")
     # A binary search for the number of earlier cuts, written out step by step so that Spark compiles it.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trimeter.plans.partitions import counted_partitions_for, fits_broadcast, hashed_if_it_fits
-from trimeter.settings import MAX_BROADCAST_VALUES, ROWS_PER_SLICE, SHUFFLE_PARTITIONS
+from trimeter.settings import MAX_BROADCAST_VALUES, ROWS_PER_SLICE, ROWS_PER_TASK, SHUFFLE_PARTITIONS
 
 # The list of hot keys is as long as the broadcast bound allows, at this many values a key: 250,000 keys by default.
 # A key that misses a list of n keys holds under 1/n of the rows.
@@ -85,24 +85,43 @@ def join_lookup(
     how: str,
     counts: DataFrame | None = None,
     condition: Column | None = None,
+    table_rows: int = 0,
 ) -> DataFrame:
     """An inner or left join, on ``keys`` and any ``condition``, with a ``table`` that does not know which keys are hot.
 
-    They are found by counting ``rows``, unless ``counts`` gives each key's ``count`` more cheaply.
+    They are found by counting ``rows``, unless ``counts`` gives each key's ``count`` more cheaply. A table that may be
+    far larger in memory than its estimate should come with its number of ``table_rows``.
     """
-    if fits_broadcast(table):
+    if table_rows <= ROWS_PER_TASK.of(rows.sparkSession) and fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, condition)
     hot = hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys, "count")
-    return join_in_slices(rows, table, keys, how, hot, condition)
+    return join_in_slices(rows, table, keys, how, hot, condition, table_rows)
 
 
 def join_in_slices(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: DataFrame, condition: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: DataFrame,
+    condition: Column | None = None,
+    table_rows: int = 0,
 ) -> DataFrame:
-    """An inner or left shuffle join, at any size, in which the rows of the ``hot_keys`` are shared among tasks."""
+    """An inner or left shuffle join, at any size, in which the rows of the ``hot_keys`` are shared among tasks.
+
+    If the number of ``table_rows`` is given, it decides how many tasks share the table.
+    """
     copies = copy_into_slices(table.join(F.broadcast(hot), list(keys), "left"), F.coalesce(_N_SLICES, F.lit(1)))
-    copies = hashed_if_it_fits(copies.drop(_N_SLICES), as_large_as=table)
-    return _join(deal_into_slices(rows, hot, keys), copies, [*keys, SLICE], how, condition).drop(SLICE)
+    dealt, copies = deal_into_slices(rows, hot, keys), copies.drop(_N_SLICES)
+    per_task = ROWS_PER_TASK.of(rows.sparkSession)
+    if table_rows > per_task:
+        n_tasks = counted_partitions_for(rows, table_rows)
+        dealt, copies = (side.repartition(n_tasks, *keys, SLICE) for side in (dealt, copies))
+        # A hash table cannot spill, so shares that are still too large are sorted.
+        copies = copies.hint("shuffle_hash" if table_rows <= n_tasks * per_task else "merge")
+    else:
+        copies = hashed_if_it_fits(copies, as_large_as=table)
+    return _join(dealt, copies, [*keys, SLICE], how, condition).drop(SLICE)
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
