@@ -88,6 +88,11 @@ def shuffled(tasks: list[dict], unit: str) -> int:
     return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
 
 
+def rows_read(tasks: list[dict]) -> int:
+    """The rows that these tasks read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def rows_of(table) -> list[tuple]:
     """The rows of a DataFrame or an Arrow table as tuples, with instants in UTC."""
     arrow = table if isinstance(table, pa.Table) else table.toArrow()

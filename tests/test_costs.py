@@ -1,14 +1,15 @@
 """What operators shuffle and hold in memory once no table is small enough to be broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import largest_partition_share, plan_of, shuffled, task_metrics
+from tests.support import largest_partition_share, plan_of, rows_read, shuffled, task_metrics
 from trimeter.incremental.ratings import ProductScores
 from trimeter.operators.ratings.recommend import recommend_products
 from trimeter.operators.ratings.similarity import similar_products
 from trimeter.plans.intervals import join_intervals
 from trimeter.plans.running import running_totals
-from trimeter.settings import ROWS_PER_BUCKET, ROWS_PER_TASK, temporarily
+from trimeter.settings import ROWS_PER_BUCKET, ROWS_PER_SLICE, ROWS_PER_TASK, temporarily
 from trimeter.streaming.sessions import LiveRaterSessions
 
 N_RATINGS, N_USERS = 20_000, 500
@@ -51,6 +52,17 @@ def test_a_batch_of_sessions_is_shuffled_once_for_each_stored_table(spark, ratin
     assert shuffled(tasks, "Records") < 3.5 * N_RATINGS
 
 
+def test_a_late_batch_of_sessions_with_a_hot_user_is_read_three_times(spark, ratings, tmp_path):
+    skewed = ratings.withColumn("user_id", F.expr("if(rating = 1, 'hot', user_id)"))
+    table = LiveRaterSessions(spark, f"{tmp_path}/sessions")
+    table.apply(skewed.orderBy(F.desc("rated_at")).limit(100), "first")
+    with temporarily(spark, {ROWS_PER_SLICE.key: 1000}), task_metrics(spark, tmp_path) as tasks:
+        table.apply(skewed, "late")
+    assert table.read().groupBy().sum("n_ratings").first()[0] == N_RATINGS + 100
+    # Besides, the hot fifth is read twice, and the new state once for each of the two other tables.
+    assert rows_read(tasks) < 6.5 * N_RATINGS
+
+
 def test_a_large_load_is_shuffled_once_for_each_index_and_once_for_its_scores(spark, ratings, tmp_path):
     table = ProductScores(spark, f"{tmp_path}/scores")
     with temporarily(spark, {ROWS_PER_BUCKET.key: 2500}), task_metrics(spark, tmp_path) as tasks:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.brute_force import POINTS, blobs, point_rows
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, task_metrics
 from trimeter.operators.clustering.density import density_clusters
 from trimeter.operators.clustering.points import usable_points
 from trimeter.plans.components import connected_components
@@ -55,6 +55,26 @@ def test_dense_areas_that_barely_touch_or_miss(spark, large_scale_plans):
     assert_same_rows(density_clusters(frame(spark, rows, POINTS), 0.5, 5).drop("features"), expected)
 
 
+def test_cells_that_are_connected_anyway_are_not_compared_part_by_part(spark, tmp_path):
+    n_points = 5000
+    rows = point_rows(np.random.default_rng(3).uniform(0, 4, (n_points, 2)), np.zeros(n_points, int))
+    with task_metrics(spark, tmp_path) as tasks:
+        found = rows_of(density_clusters(frame(spark, rows, POINTS), 0.5, 5).select("role", "cluster_id"))
+    assert found == [("core", 0)] * n_points
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 6 * n_points
+
+
+def test_repeated_points_count_and_rows_without_a_vector_or_an_id_disturb_nothing(spark):
+    # The cells of the first two vectors touch only by way of the third, which is not the leftmost of its cell.
+    vectors = [[0.01, 0.0], [0.7, 0.0], [0.24, 0.0], [5.0, 5.0]]
+    rows = [(point_id, vector, 0) for point_id, vector in enumerate(vectors)] * 3 + [(9, [1.1, 0.0], 0)]
+    odd = [(10, None, 0), *[(None, [20.0, 20.0], 0), (None, [20.3, 20.0], 0)] * 5]
+    found = density_clusters(frame(spark, rows + odd, "point_id long, features array<double>, cluster_id int"), 0.5, 4)
+    named = rows_of(found.where("point_id IS NOT NULL").drop("features"))
+    assert sorted(row[:2] for row in named) == [row[:2] for row in by_brute_force(rows, 0.5, 4)]
+    assert len({label for point_id, _, label in named if point_id != 3}) == 1
+
+
 def test_the_job_equals_brute_force_and_delivers_its_clustering(spark, medium_dir, tmp_path):
     rows = rows_of(usable_points(load_table(spark, medium_dir, "map_points"), 2))
     expected = by_brute_force(rows, queries.DENSE_RADIUS, queries.DENSE_POINTS)

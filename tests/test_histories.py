@@ -61,6 +61,20 @@ def test_late_ratings_start_extend_and_join_closed_sessions(spark, tmp_path):
     assert rows_of(table.open_sessions().select("started_at", "ended_at", "n_ratings")) == [(at(92), at(100), 18)]
 
 
+def test_sessions_count_repeats_and_skip_unusable_rows_whoever_is_hot(spark, tmp_path, either_plan):
+    unusable = [(None, "u", 1.0, at(0)), ("p", None, 1.0, at(0)), ("p", "u", None, at(0)), ("p", "u", 1.0, None)]
+    batches = [
+        [],
+        [(product, "u", 2.0, at(0)) for product in "pqrs"] + [("", "", 1.0, at(0)), ("p", "v", 3.0, at(50))] * 2,
+        # One late rating reopens enough to make its user hot.
+        [("p", "u", 5.0, at(0.5)), ("", "", 4.0, at(-0.5)), ("p", "v", 3.0, at(50))],
+    ]
+    table = LiveRaterSessions(spark, str(tmp_path))
+    for number, rows in enumerate(batches):
+        table.apply(ratings_of(spark, rows + unusable), f"batch-{number}")
+    assert_same_rows(table.read(), plain_sessions(sum(batches, [])))
+
+
 def test_punctual_ratings_keep_the_state_small_and_never_read_the_archive(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(BucketedTable, "look_up_unmerged")
     chance, table, so_far = random.Random(1), LiveRaterSessions(spark, str(tmp_path), delay=timedelta(hours=1)), []

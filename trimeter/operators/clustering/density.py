@@ -17,11 +17,15 @@ from trimeter.operators.clustering.points import checked_points
 from trimeter.plans.components import connected_components
 from trimeter.plans.ranking import number_rows
 from trimeter.plans.scratch import Store, materialize, working_tables
+from trimeter.plans.sieve import thin_out
 from trimeter.plans.skew import join_lookup, join_summary
 
 # A box that leaves open whether two cells touch is cut into this many parts along each axis.
 SPLIT = 4
 
+# The bounds of the spots in a box. One of them lies at (low_x, its_y).
+BOUNDS = "struct(min(x) AS low_x, min_by(y, x) AS its_y, max(x) AS high_x, min(y) AS low_y, max(y) AS high_y)"
+
 
 def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     """Every point of two dimensions with its ``role`` and its ``cluster_id``.
@@ -81,6 +85,13 @@ class _Grid:
         is_near = F.expr("hypot(x - from_x, y - from_y)") <= self.radius
         return join_lookup(hosts, visits, ["cell"], "inner").where(is_near)
 
+    def within_reach(self, pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` whose bounds ``one`` and ``other`` are not too far apart, and whether they surely ``touch``."""
+        gap = "greatest(one.low_{0} - other.high_{0}, other.low_{0} - one.high_{0}, 0D)"
+        may_touch = F.expr(f"hypot({gap.format('x')}, {gap.format('y')})") <= self.radius
+        touch = F.expr("hypot(one.low_x - other.low_x, one.its_y - other.its_y)") <= self.radius
+        return pairs.where(may_touch).withColumn("touch", touch).drop("one", "other")
+
 
 def _corner(side: float) -> Column:
     """The lower left corner of the square of this side that holds a spot."""
@@ -90,35 +101,51 @@ def _corner(side: float) -> Column:
 
 def _cell_clusters(cores: DataFrame, grid: _Grid, store: Store) -> DataFrame:
     """``cluster_id`` and ``n_spots`` of each cell with core spots. A cell goes by its lowest core point."""
-    cells = store(cores.groupBy("cell").agg(F.min("spot").alias("node"), F.count("*").alias("n_spots")))
-    roots = connected_components(_touching_cells(cores, cells, grid, store))
+    summary = F.min("spot").alias("node"), F.count("*").alias("n_spots"), F.expr(BOUNDS).alias("bounds")
+    cells = store(cores.groupBy("cell").agg(*summary))
+    roots = _connect_cells(cores, cells, grid, store)
     cells = cells.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     clusters = number_rows(cells.groupBy("root").count(), ["root"])
     numbered = join_summary(cells, clusters, ["root"], "count")
     return store(numbered.select("cell", "n_spots", (F.col("rank") - 1).cast("int").alias("cluster_id")))
 
 
-def _touching_cells(cores: DataFrame, cells: DataFrame, grid: _Grid, store: Store) -> DataFrame:
-    """The pairs of cells that have core spots within the radius of each other.
+def _connect_cells(cores: DataFrame, cells: DataFrame, grid: _Grid, store: Store) -> DataFrame:
+    """The ``connected_components`` of the cells that have core spots within the radius of each other.
+
+    Whole cells are compared first, at one row a pair, which connects nearly all of a dense area. A pair that is left
+    open needs a closer look, at up to ``SPLIT``^4 rows, only if its cells are not connected by way of others.
+    """
+    near = cells.select("node", "cell", "bounds", grid.cells_around()).toDF("node", "box", "one", "other_box")
+    others = cells.selectExpr("node AS other_node", "cell AS other_box", "bounds AS other")
+    pairs = near.where("box < other_box").join(others, "other_box").where("node != other_node")
+    pairs = store(grid.within_reach(pairs))
+    roots = connected_components(pairs.where("touch").select("node", "other_node"))
+
+    undecided = pairs.where("NOT touch").join(roots, "node", "left")
+    undecided = undecided.join(roots.toDF("other_node", "other_root"), "other_node", "left")
+    apart = undecided.where("coalesce(root, node) != coalesce(other_root, other_node)")
+    apart = store(apart.select("node", "other_node", "box", "other_box"))
+    if apart.isEmpty():
+        return roots
+    return connected_components(roots.union(_touching_cells(cores, apart, grid, store)))
+
+
+def _touching_cells(cores: DataFrame, pairs: DataFrame, grid: _Grid, store: Store) -> DataFrame:
+    """Those of the ``pairs`` of cells that have core spots within the radius of each other.
 
     Two boxes of spots settle this if one spot of each is near enough, and drop out if their bounds are too far apart.
     Only the pairs in between are split further, so spots are only ever aggregated, and never joined.
     """
-    near = cells.select("node", F.col("cell").alias("box"), grid.cells_around()).withColumnRenamed("near", "other_box")
-    others = cells.selectExpr("node AS other_node", "cell AS other_box")
-    pairs = near.join(others, "other_box").where("node < other_node")
-    gaps = (f"greatest(one.low_{axis} - other.high_{axis}, other.low_{axis} - one.high_{axis}, 0D)" for axis in "xy")
-    may_touch = F.expr(f"hypot({', '.join(gaps)})") <= grid.radius
-    touch = F.expr("hypot(one.low_x - other.low_x, one.its_y - other.its_y)") <= grid.radius
-    bounds = "struct(min(x) AS low_x, min_by(y, x) AS its_y, max(x) AS high_x, min(y) AS low_y, max(y) AS high_y)"
+    spots = store(thin_out(cores.select("cell", "x", "y"), pairs.selectExpr("explode(array(box, other_box)) AS cell")))
     side, links = grid.side, []
     while True:
-        boxes = cores.groupBy(_corner(side), _corner(side / SPLIT)).agg(F.expr(bounds))
+        boxes = spots.groupBy(_corner(side), _corner(side / SPLIT)).agg(F.expr(BOUNDS))
         parts = pairs.join(boxes.toDF("box", "part", "one"), "box")
-        parts = parts.join(boxes.toDF("other_box", "other_part", "other"), "other_box").where(may_touch)
-        parts = store(parts.select("node", "other_node", "part", "other_part", touch.alias("touch")))
-        links.append(parts.where("touch").select("node", "other_node"))
-        undecided = parts.drop("touch").join(links[-1], ["node", "other_node"], "anti")
+        parts = parts.join(boxes.toDF("other_box", "other_part", "other"), "other_box")
+        parts = store(grid.within_reach(parts).drop("box", "other_box"))
+        links.append(parts.where("touch").select("node", "other_node").distinct())
+        undecided = parts.where("NOT touch").drop("touch").join(links[-1], ["node", "other_node"], "anti")
         pairs = undecided.withColumnsRenamed({"part": "box", "other_part": "other_box"})
         if pairs.isEmpty():
             return reduce(DataFrame.union, links)

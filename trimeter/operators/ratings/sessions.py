@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from trimeter.functions.dates import Duration
 from trimeter.operators.ratings.normalize import usable_ratings
 from trimeter.plans.intervals import with_spans, with_spans_by_key
+from trimeter.plans.partitions import estimated_bytes
+from trimeter.plans.scratch import Store
 from trimeter.plans.skew import gather_unless_hot
 
 GAP = timedelta(minutes=30)
@@ -32,11 +34,24 @@ def as_visits(ratings: DataFrame) -> DataFrame:
     return timed.selectExpr("user_id", *own_session, "product_id", "1L AS n_ratings", "double(rating) AS total")
 
 
-def unite_visits(visits: DataFrame, gap: Duration) -> DataFrame:
-    """The visits after all of a user's sessions that are at most ``gap`` apart have become one."""
-    ordinary, hot = gather_unless_hot(visits, ["user_id"])
+def unite_visits(
+    visits: DataFrame,
+    gap: Duration,
+    counts: DataFrame | None = None,
+    n_visits: int | None = None,
+    store: Store | None = None,
+) -> DataFrame:
+    """The visits after all of a user's sessions that are at most ``gap`` apart have become one.
+
+    ``counts`` and ``n_visits`` are as for ``gather_unless_hot``. With a ``store``, the visits of hot users are picked
+    out once, and their sessions worked out once.
+    """
+    ordinary, hot = gather_unless_hot(visits, ["user_id"], counts, n_visits)
+    # Without hot users, the optimizer knows that this part is empty and leaves it out.
+    store = store if estimated_bytes(hot) else None
+    hot = store(hot) if store else hot
     chains = ["user_id"], "started_at", "ended_at", gap
-    return _per_span(with_spans_by_key(ordinary, *chains)).union(_per_span(with_spans(hot, *chains)))
+    return _per_span(with_spans_by_key(ordinary, *chains)).union(_per_span(with_spans(hot, *chains, store)))
 
 
 def _per_span(spanned: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trimeter.arguments import require_distinct_columns
 from trimeter.functions.conditions import none_null
 from trimeter.functions.dates import Duration, duration_ticks, ticks_of
+from trimeter.plans.scratch import Store
 from trimeter.plans.skew import hot_keys, join_lookup, join_summary, row_salt
 
 # From one level to the next, intervals are 2^4 times as long. A level's bins are 2^2 times its shortest intervals.
@@ -80,10 +81,16 @@ def unite_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end:
     return _slots(intervals, keys, start, end, gap).select(*keys, "span_start", "span_end").distinct()
 
 
-def with_spans(intervals: DataFrame, keys: Sequence[str], start: str, end: str, gap: Duration) -> DataFrame:
-    """Each interval with the ``span_start`` and ``span_end`` that ``unite_intervals`` gives its chain."""
+def with_spans(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, gap: Duration, store: Store | None = None
+) -> DataFrame:
+    """Each interval with the ``span_start`` and ``span_end`` that ``unite_intervals`` gives its chain.
+
+    Without a ``store``, a shuffle join works the chains out twice: for itself, and in its search for crowded slots.
+    """
+    slots = _slots(intervals, keys, start, end, gap)
     slotted = intervals.withColumn("_slot", _slot(intervals, start, gap))
-    spanned = join_summary(slotted, _slots(intervals, keys, start, end, gap), [*keys, "_slot"], "_n")
+    spanned = join_summary(slotted, store(slots) if store else slots, [*keys, "_slot"], "_n")
     return spanned.select(*intervals.columns, "span_start", "span_end")
 
 

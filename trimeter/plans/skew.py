@@ -49,15 +49,18 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     return heaviest.limit(most).select(*keys, slice_count(spark, count).alias(_N_SLICES))
 
 
-def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def gather_unless_hot(
+    rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None, n_rows: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, shuffled so that each key lies in one task, and those of ``hot_keys``, left in place.
 
     Any number of windows and groupings within a key can then run on the first part without another shuffle.
+    ``counts`` (each key's ``count``; of several, the largest holds) and ``n_rows`` each spare a pass over the rows.
     """
-    listed = hot_keys(rows.groupBy(*keys).count(), keys, "count").select(*keys)
+    listed = hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys, "count").select(*keys)
     hot = F.broadcast(rows.sparkSession.createDataFrame(listed.toArrow(), listed.schema))
-    ordinary = rows.join(hot, list(keys), "anti").repartition(counted_partitions_for(rows, rows.count()), *keys)
-    return ordinary, rows.join(hot, list(keys), "semi")
+    n_tasks = counted_partitions_for(rows, rows.count() if n_rows is None else n_rows)
+    return rows.join(hot, list(keys), "anti").repartition(n_tasks, *keys), rows.join(hot, list(keys), "semi")
 
 
 def deal_into_slices(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

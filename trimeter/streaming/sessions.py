@@ -60,26 +60,35 @@ class LiveRaterSessions(LiveTable):
 
     def _next_state(self, fresh: DataFrame, store: Store) -> DataFrame:
         held = self._state.read().where("is_open").drop("is_open") if self._state.loads else fresh.limit(0)
-        visits = fresh.withColumn("origin", F.lit("batch")).unionByName(held.withColumn("origin", F.lit("state")))
-        end = F.unix_micros("ended_at")
-        earliest, latest_before, latest = visits.agg(
-            F.min(F.when(F.col("origin") == "batch", end)), F.max(F.when(F.col("origin") == "state", end)), F.max(end)
-        ).first()
-        if None not in (earliest, latest_before) and earliest < (watermark := latest_before - self._delay):
-            reopened = store(self._archived_near(fresh.where(end < watermark), earliest, store))
-            visits = visits.unionByName(reopened.withColumn("origin", F.lit("archive")))
-        is_open = end + self._gap + self._delay >= F.lit(latest)
+        users = store(self._summarize_users(fresh, held))
+        earliest, latest, n_visits = users.agg(F.min("first_late"), F.max("latest"), F.sum("count")).first()
+        counts, reopened = users.select("user_id", "count"), fresh.limit(0)
+        if earliest is not None:
+            late = users.where("first_late IS NOT NULL")
+            reopened = store(self._archived_near(late, earliest))
+            n_visits += reopened.count()
+            grown = late.select("user_id", "count").union(reopened.select("user_id", F.lit(1)))
+            counts = counts.union(grown.groupBy("user_id").sum("count"))
+        united = unite_visits(fresh.unionByName(held).unionByName(reopened), self._gap, counts, n_visits or 0, store)
+        is_open = F.unix_micros("ended_at") + self._gap + self._delay >= F.lit(latest)
         taken_back = {"n_ratings": -F.col("n_ratings"), "total": -F.col("total"), "is_open": F.lit(False)}
-        withdrawn = visits.where("origin = 'archive'").drop("origin").withColumns(taken_back)
-        return unite_visits(visits, self._gap).withColumn("is_open", is_open).unionByName(withdrawn)
+        return united.withColumn("is_open", is_open).unionByName(reopened.withColumns(taken_back))
+
+    def _summarize_users(self, fresh: DataFrame, held: DataFrame) -> DataFrame:
+        """All that planning a batch needs, in one pass: each user's visits, latest time and span of late ratings."""
+        end = F.unix_micros("ended_at")
+        watermark = held.agg(F.max(end) - self._delay).first()[0] if self._state.loads else None
+        marked = fresh.withColumn("late", F.when(end < F.lit(watermark), end))
+        visits = marked.unionByName(held, allowMissingColumns=True)
+        late_span = F.min("late").alias("first_late"), F.max("late").alias("last_late")
+        return visits.groupBy("user_id").agg(F.count("*").alias("count"), F.max(end).alias("latest"), *late_span)
 
-    def _archived_near(self, late: DataFrame, earliest: int, store: Store) -> DataFrame:
+    def _archived_near(self, late: DataFrame, earliest: int) -> DataFrame:
         """The visits of the closed sessions that come within a gap of the time that their user's late ratings span."""
         start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
-        reach = late.groupBy("user_id").agg(F.min(end - self._gap).alias("from"), F.max(end + self._gap).alias("to"))
-        reach = store(reach)
+        reach = late.select("user_id", "first_late", "last_late")
         recent = self._archive.look_up_unmerged(reach).where(f"ended_at >= timestamp_micros({earliest - self._gap})")
-        is_near = (end >= F.col("from")) & (start <= F.col("to"))
+        is_near = (end >= F.col("first_late") - self._gap) & (start <= F.col("last_late") + self._gap)
         return _net_visits(join_lookup(recent, reach, ["user_id"], "inner", condition=is_near))
 
     def _is_current(self) -> Column:
