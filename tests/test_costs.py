@@ -71,6 +71,24 @@ def test_a_large_load_is_shuffled_once_for_each_index_and_once_for_its_scores(sp
     assert shuffled(tasks, "Records") < 4 * N_RATINGS
 
 
+def test_the_user_totals_of_a_large_load_are_added_up_once(spark, ratings, tmp_path):
+    table = ProductScores(spark, f"{tmp_path}/scores")
+    with task_metrics(spark, tmp_path) as tasks:
+        table.apply(ratings, "load")
+    # One pass copies the load, three fill the history, and two score and count the products.
+    assert rows_read(tasks) < 6.5 * N_RATINGS
+
+
+def test_stored_user_totals_count_repeats_and_empty_ids_but_no_unusable_rows(spark, tmp_path):
+    schema = "user_id string, product_id string, rating double"
+    unusable = [(None, "a", 1.0), ("", None, 1.0), ("", "a", None), ("", "a", float("nan"))]
+    loads = {"empty": [], "odd": [("", "a", 5.0), ("", "a", 5.0), *unusable], "last": [("", "", 2.0)]}
+    table = ProductScores(spark, f"{tmp_path}/scores")
+    for load, rows in loads.items():
+        table.apply(spark.createDataFrame(rows, schema), load)
+    assert sorted(map(tuple, table.read().collect())) == [("", 1, -2.0, "last"), ("a", 2, 1.0, "last")]
+
+
 def joined_to_intervals(spark):
     """10,000 rows of as many keys, each joined to one interval, which lies in one bin."""
     rows = spark.range(10_000).selectExpr("id AS key", "id * 4 AS time")

@@ -91,13 +91,16 @@ class RatingHistory:
         """Store a load. While that runs, ``meanwhile`` is called with all pairs and ``users``, the load's included."""
         pairs = totals.select("user_id", "product_id", "best")
         users = totals.withColumn("favourite", F.xxhash64("product_id")).drop("product_id")
-        changes = {**dict.fromkeys(self._pairs.values(), pairs), self._users: users}
-        actions = [partial(table.merge, rows, load) for table, rows in changes.items()]
-        if meanwhile:
-            all_pairs = self._pairs["user_id"].read_including(pairs, load)
-            all_users = self._add_up_users(self._users.read_including(users, load))
-            actions.append(partial(meanwhile, all_pairs, all_users.withColumn("mean_rating", mean_of_totals())))
-        run_together(totals.sparkSession, *actions)
+        all_pairs = self._pairs["user_id"].read_including(pairs, load) if meanwhile else None
+
+        def add_users() -> None:
+            # Their totals are stored first and read back, so that the load is added up only once.
+            self._users.merge(users, load)
+            if meanwhile:
+                meanwhile(all_pairs, self._users.read().withColumn("mean_rating", mean_of_totals()))
+
+        add_pairs = [partial(table.merge, pairs, load) for table in self._pairs.values()]
+        run_together(totals.sparkSession, *add_pairs, add_users)
 
     def pairs_of(self, wanted: DataFrame, key: str) -> DataFrame:
         """All pairs of at least the users, or the products, that ``wanted`` has in its column ``key``.
